@@ -1,0 +1,43 @@
+"""The selections of orders, lines and events that several reports start from."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from cartwright.functions.text import is_any_of
+from cartwright.model.shop import ORDER_EVENTS, ORDER_ITEMS, ORDERS, PRODUCTS
+from cartwright.sources.warehouse import Shop
+
+
+def paid_orders(shop: Shop) -> DataFrame:
+    """``order_id``, ``customer_id``, ``total_amount`` and the possibly null ``paid_at``."""
+    orders = shop.read(ORDERS).where(F.col("payment_status") == "paid")
+    return orders.select(F.col("id").alias("order_id"), "customer_id", "total_amount", "paid_at")
+
+
+def dated_paid_orders(shop: Shop) -> DataFrame:
+    """The paid orders that can be placed in a period."""
+    return paid_orders(shop).where(F.col("paid_at").isNotNull())
+
+
+def lines_of(shop: Shop, orders: DataFrame) -> DataFrame:
+    """The lines of the given orders, each with its order's columns."""
+    return shop.read(ORDER_ITEMS).drop("id").join(orders, "order_id")
+
+
+def product_columns(shop: Shop, *columns: str) -> DataFrame:
+    """Columns of the catalogue, ready to be joined on ``product_id``."""
+    return shop.read(PRODUCTS).select(F.col("id").alias("product_id"), *columns)
+
+
+def products_of(shop: Shop, categories: Sequence[str]) -> DataFrame:
+    """The ``product_id`` of every product in the categories."""
+    products = product_columns(shop, "category")
+    return products.where(F.col("category").isin(*categories)).drop("category")
+
+
+def event_counts(shop: Shop, event_types: Sequence[str]) -> DataFrame:
+    """``events_count`` for each order that has events of the types, however they are spelled."""
+    events = shop.read(ORDER_EVENTS).where(is_any_of(F.col("event_type"), event_types))
+    return events.groupBy("order_id").agg(F.count("*").alias("events_count"))
