@@ -1,7 +1,8 @@
 """The ``.sql`` files that state, independently of Spark, what the jobs return.
 
 They are written for DuckDB, over the input tables as views, and the tests hold the jobs to them.
-A file whose name begins with an underscore is a fragment, which others include as ``{{name}}``.
+A file whose name begins with an underscore is a fragment. Others include it as ``{{name}}``, or as
+``{{name expression}}`` to fill in the fragment's ``$value``.
 """
 
 import re
@@ -9,14 +10,16 @@ from pathlib import Path
 
 PACKAGE_FOLDER = Path(__file__).parent
 
+_INCLUDE = re.compile(r"\{\{(\w+) ?(.*?)\}\}")
+
 
 def load_definitions(folder: Path = PACKAGE_FOLDER) -> dict[str, str]:
     """The complete statements below a folder, by file name."""
     fragments = {path.stem[1:]: path.read_text("utf-8") for path in PACKAGE_FOLDER.rglob("_*.sql")}
 
-    def completed(text: str) -> str:
-        return re.sub(r"\{\{(\w+)\}\}", lambda name: completed(fragments[name[1]].strip()), text)
+    def included(include: re.Match) -> str:
+        name, value = include.groups()
+        return _INCLUDE.sub(included, fragments[name].strip()).replace("$value", value)
 
-    return {
-        path.stem: completed(path.read_text("utf-8")) for path in sorted(folder.rglob("[!_]*.sql"))
-    }
+    statements = sorted(folder.rglob("[!_]*.sql"))
+    return {path.stem: _INCLUDE.sub(included, path.read_text("utf-8")) for path in statements}

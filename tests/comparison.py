@@ -1,0 +1,46 @@
+"""Comparing a job's rows with those that DuckDB computes from the same files."""
+
+import math
+from pathlib import Path
+
+import duckdb
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+from cartwright.model.raw import RAW_TABLES
+from cartwright.model.shop import SHOP_TABLES
+
+
+def run_sql(sql: str, data_dir: str) -> pa.Table:
+    """Run a statement over the folder's tables."""
+    with duckdb.connect() as database:
+        for table in SHOP_TABLES + RAW_TABLES:
+            path = Path(data_dir, f"{table.name}.parquet")
+            database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table.name)
+        return database.execute(sql).to_arrow_table()
+
+
+def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
+    """The rows in a fixed order, with instants in UTC."""
+    table = result.toArrow() if isinstance(result, DataFrame) else result
+    columns = [
+        column.cast(pa.timestamp("us")) if pa.types.is_timestamp(column.type) else column
+        for column in table.columns
+    ]
+    rows = zip(*(column.to_pylist() for column in columns))
+    return sorted(rows, key=lambda row: [(value is None, value) for value in row])
+
+
+def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
+    """Both have the same columns and rows. Only floating-point values may differ, and barely."""
+    assert actual.schema.names == expected.schema.names
+    actual_rows, expected_rows = rows_of(actual), rows_of(expected)
+    for got, wanted in zip(actual_rows, expected_rows):
+        assert got == wanted or all(map(_agree, got, wanted)), f"{got} != {wanted}"
+    assert len(actual_rows) == len(expected_rows)
+
+
+def _agree(got: object, wanted: object) -> bool:
+    if isinstance(got, float) and isinstance(wanted, float):
+        return math.isclose(got, wanted, rel_tol=1e-9)
+    return got == wanted

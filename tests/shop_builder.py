@@ -1,0 +1,171 @@
+"""Small folders of tables, in which a test states only the values that matter to it.
+
+All names, addresses and contact details in the tests are made up.
+"""
+
+import json
+from collections import defaultdict
+from datetime import datetime
+from decimal import Decimal
+from pathlib import Path
+
+import pyarrow as pa
+import pyarrow.parquet as pq
+
+from cartwright.model import raw
+from cartwright.model.shop import CUSTOMERS, ORDER_EVENTS, ORDER_ITEMS, ORDERS, PRODUCTS, SHOP_TABLES
+from cartwright.model.table import Table
+
+NOON = datetime(2026, 5, 3, 12)
+
+_ARROW_TYPES = {
+    "bigint": pa.int64(),
+    "int": pa.int32(),
+    "smallint": pa.int16(),
+    "boolean": pa.bool_(),
+    "string": pa.string(),
+    "binary": pa.binary(),
+    "date": pa.date32(),
+    "timestamp": pa.timestamp("us", "UTC"),
+    "timestamp_ntz": pa.timestamp("us"),
+    **{f"decimal({digits},2)": pa.decimal128(digits, 2) for digits in (5, 10, 12)},
+}
+
+
+def arrow_schema(table: Table) -> pa.Schema:
+    """The schema of the table's export."""
+
+    def arrow_type(data_type):
+        return _ARROW_TYPES.get(data_type) or pa.list_(pa.struct(arrow_schema(raw.INTAKE_LINE)))
+
+    return pa.schema((column.name, arrow_type(column.data_type)) for column in table.fields)
+
+
+def read_export(data_dir, table: Table) -> list[dict]:
+    """A table's rows, read without Spark."""
+    return pq.read_table(Path(data_dir, f"{table.name}.parquet")).to_pylist()
+
+
+def basket(*lines) -> str:
+    """The JSON of a request's items, from pairs of product id and quantity."""
+    return json.dumps([{"product_id": product, "quantity": count} for product, count in lines])
+
+
+def intake_line(product_id=1, quantity=1, unit_price="10", discount_percent="0") -> dict:
+    """One element of an intake order's lines."""
+    return {
+        "product_id": product_id,
+        "quantity": quantity,
+        "unit_price": unit_price and Decimal(unit_price),
+        "discount_percent": discount_percent and Decimal(discount_percent),
+    }
+
+
+class ShopBuilder:
+    """Collects rows, each valid unless the test says otherwise, and writes them as exports."""
+
+    def __init__(self, folder: Path):
+        self.folder = folder
+        self._rows = defaultdict(list)
+
+    def customer(self, key, **values):
+        stored = {"id": key, "loyalty_points": 0, "is_active": True, "registered_at": NOON}
+        self._add(CUSTOMERS, _buyer(f"c{key}") | stored | values)
+
+    def customer_intake(self, row_id, **values):
+        self._add(raw.CUSTOMER_INTAKE, _buyer(f"n{row_id}") | {"row_id": row_id} | values)
+
+    def product(self, key, **values):
+        self._add(PRODUCTS, _article(f"p{key}") | {"id": key, "created_at": NOON} | values)
+
+    def product_intake(self, row_id, **values):
+        self._add(raw.PRODUCT_INTAKE, _article(f"n{row_id}") | {"row_id": row_id} | values)
+
+    def order(self, key, customer_id=1, **values):
+        stored = {"id": key, "total_amount": 0, "created_at": NOON}
+        self._add(ORDERS, _order(f"O-{key}", customer_id) | stored | values)
+
+    def order_intake(self, row_id, customer_id=1, **values):
+        arriving = {"row_id": row_id, "order_lines": [intake_line()]}
+        self._add(raw.ORDER_INTAKE, _order(f"N-{row_id}", customer_id) | arriving | values)
+
+    def line(self, order_id, product_id, quantity=1, unit_price="10", discount_percent="0"):
+        keys = {"id": len(self._rows[ORDER_ITEMS]) + 1, "order_id": order_id}
+        self._add(ORDER_ITEMS, keys | intake_line(product_id, quantity, unit_price, discount_percent))
+
+    def event(self, order_id, event_type="paid", **values):
+        key = len(self._rows[ORDER_EVENTS]) + 1
+        self._add(ORDER_EVENTS, _event(order_id, event_type) | {"id": key} | values)
+
+    def message(self, message_id, order_id=1, event_type="paid", **values):
+        arriving = {"message_id": message_id, "received_at": NOON}
+        self._add(raw.EVENT_FEED, _event(order_id, event_type) | arriving | values)
+
+    def request(self, request_id, items_json, customer_id=1, **values):
+        request = {
+            "request_id": request_id,
+            "customer_id": customer_id,
+            "items_json": items_json,
+            "delivery_details": "{}",
+            "requested_at": NOON,
+        }
+        self._add(raw.ORDER_REQUESTS, request | values)
+
+    def csv_file(self, file_path, *lines):
+        for line_no, line in enumerate(lines, start=1):
+            self._add(raw.USER_CSV_LINES, {"file_path": file_path, "line_no": line_no, "raw_line": line})
+
+    def search(self, search_id, query_text):
+        self._add(raw.SAVED_SEARCHES, {"search_id": search_id, "query_text": query_text})
+
+    def write(self) -> str:
+        """Write every table, empty or not, and return the folder."""
+        self.folder.mkdir(parents=True, exist_ok=True)
+        for table in SHOP_TABLES + raw.RAW_TABLES:
+            rows = pa.Table.from_pylist(self._rows[table], arrow_schema(table))
+            pq.write_table(rows, self.folder / f"{table.name}.parquet")
+        return str(self.folder)
+
+    def _add(self, table, row):
+        for name, value in row.items():
+            if table[name].data_type.startswith("decimal") and value is not None:
+                row[name] = Decimal(value)
+        self._rows[table].append(row)
+
+
+def _buyer(code):
+    return {
+        "public_code": code,
+        "email": f"{code}@shop.test",
+        "full_name": f"Buyer {code}",
+        "rating": 5,
+        "preferences": "{}",
+    }
+
+
+def _article(sku):
+    return {
+        "sku": sku,
+        "title": f"Item {sku}",
+        "category": "electronics",
+        "tags": "",
+        "price": "10",
+        "stock_quantity": 100,
+        "is_digital": False,
+        "attributes": "{}",
+    }
+
+
+def _order(order_number, customer_id):
+    return {
+        "order_number": order_number,
+        "customer_id": customer_id,
+        "status": "paid",
+        "payment_status": "paid",
+        "paid_at": NOON,
+        "delivery_details": "{}",
+    }
+
+
+def _event(order_id, event_type):
+    return {"order_id": order_id, "event_type": event_type, "payload": "{}", "created_at": NOON}
