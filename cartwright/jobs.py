@@ -7,19 +7,30 @@ import inspect
 import pkgutil
 from collections.abc import Callable
 from importlib import import_module
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
 from cartwright import plans, streaming
 
+Job = Callable[..., DataFrame]
 
-def all_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every job, in the order of packages and modules."""
-    jobs = {}
-    for package in (plans, streaming):
-        for module in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
-            for name, function in inspect.getmembers(import_module(module.name), inspect.isfunction):
-                is_own = function.__module__ == module.name and not name.startswith("_")
-                if is_own and next(iter(inspect.signature(function).parameters), None) == "spark":
-                    jobs[name] = function
-    return jobs
+
+def all_jobs() -> dict[str, Job]:
+    """Every job, in the order of packages, modules and definitions."""
+    modules = (
+        import_module(found.name)
+        for package in (plans, streaming)
+        for found in pkgutil.walk_packages(package.__path__, f"{package.__name__}.")
+    )
+    return {
+        name: member
+        for module in modules
+        for name, member in vars(module).items()
+        if not name.startswith("_") and _is_job_of(module, member)
+    }
+
+
+def _is_job_of(module: ModuleType, member: object) -> bool:
+    is_defined_here = inspect.isfunction(member) and member.__module__ == module.__name__
+    return is_defined_here and list(inspect.signature(member).parameters)[:1] == ["spark"]
