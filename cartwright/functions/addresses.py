@@ -16,21 +16,8 @@ _IPV4_MAPPED_PREFIX = bytes(10) + b"\xff\xff"
 
 def pack_address(text: Column) -> Column:
     """The address as bytes. Text with spaces, a port, a zone or a prefix length gives null."""
-    has_dotted_tail = text.contains(".")
-    dotted_digits = _dotted_digits(F.substring_index(text, ":", -1))
-    tail = F.when(has_dotted_tail, dotted_digits).otherwise("")
-    groups = F.regexp_replace(text, r"\d+\.[\d.]+", "")
-
-    before_gap = _group_digits(F.substring_index(groups, "::", 1))
-    after_gap = F.concat(_group_digits(F.substring_index(groups, "::", -1)), tail)
-    gap_filled = F.concat(before_gap, F.lpad(after_gap, 32 - F.length(before_gap), "0"))
-    groups_written = F.regexp_count(text, F.lit("[^:]+")) + has_dotted_tail.cast("int")
-
-    return F.unhex(
-        F.when(matches_whole(text, _DOTTED), dotted_digits)
-        .when(matches_whole(text, _FULL_IPV6), F.concat(_group_digits(groups), tail))
-        .when(matches_whole(text, _SHORT_IPV6) & (groups_written < 8), gap_filled)
-    )
+    digits = F.when(matches_whole(text, _DOTTED), _dotted_digits(text))
+    return F.unhex(digits.when(_is_ipv6(text), _ipv6_digits(text)))
 
 
 def format_address(packed: Column) -> Column:
@@ -54,6 +41,21 @@ def format_network(prefix: Column) -> Column:
     return F.when(F.length(prefix) == 3, ipv4).otherwise(ipv6)
 
 
+def _is_ipv6(text: Column) -> Column:
+    """A dotted tail stands for two groups, and ``::`` for at least one."""
+    groups_written = F.regexp_count(text, F.lit("[^:]+")) + text.contains(".").cast("int")
+    is_short_form = matches_whole(text, _SHORT_IPV6) & (groups_written < 8)
+    return is_short_form | matches_whole(text, _FULL_IPV6)
+
+
+def _ipv6_digits(text: Column) -> Column:
+    """The 32 hexadecimal digits of a valid address: its two sides, with zeros between them."""
+    tail = F.when(text.contains("."), _dotted_digits(F.substring_index(text, ":", -1)))
+    groups = F.regexp_replace(text, r"\d+\.[\d.]+", "")
+    before, after = (_group_digits(F.split_part(groups, F.lit("::"), F.lit(at))) for at in (1, 2))
+    return F.overlay(F.lpad(F.concat_ws("", after, tail), 32, "0"), before, 1)
+
+
 def _dotted_digits(dotted: Column) -> Column:
     """Eight hexadecimal digits for four dotted decimals."""
     octets = (F.split_part(dotted, F.lit("."), F.lit(at)).try_cast("int") for at in (1, 2, 3, 4))
@@ -72,7 +74,7 @@ def _dotted_text(packed: Column, byte_positions: tuple[int, ...]) -> Column:
 
 def _ipv6_text(packed: Column) -> Column:
     # With a colon before every group and leading zeros gone, ":0" can only be a zero group.
-    groups = F.regexp_replace(F.lower(F.hex(packed)), r"(?:000(.)|00(..)|0(...)|(....))", ":$1$2$3$4")
+    groups = F.regexp_replace(F.lower(F.hex(packed)), r"000(.)|00(..)|0(...)|(....)", ":$1$2$3$4")
     # The first run of zero groups that no longer run follows is the first of the longest.
     shortened = F.regexp_replace(groups, r"^(.*?)((?::0){2,}+)(?!.*\2:0):?", "$1::")
     return F.regexp_replace(shortened, r"^:(?!:)", "")

@@ -92,13 +92,14 @@ def compact(value: Column) -> Column:
 
 def string_value(value: Column) -> Column:
     """A JSON string's content; null for any other value."""
-    return F.when(F.to_json(value).startswith('"'), value.cast("string"))
+    # Every variant casts to a string, but only a string casts to bytes.
+    return value.try_cast("binary").cast("string")
 
 
 def number_text(value: Column) -> Column:
     """A JSON number's digits; null for any other value, quoted numbers included."""
-    text = F.to_json(value)
-    return F.when(text.rlike(r"^[-\d]"), text)
+    text = value.cast("string")
+    return F.when(text.substr(1, 1).isin(*"-0123456789") & string_value(value).isNull(), text)
 
 
 def unquoted(value: Column) -> Column:
@@ -118,7 +119,7 @@ def quoted(string: Column) -> Column:
 
 def strings_in(values: Column) -> Column:
     """The distinct strings in an array of variants."""
-    return F.array_distinct(F.array_compact(F.transform(values, string_value)))
+    return F.array_distinct(F.array_compact(values.try_cast("array<binary>").cast("array<string>")))
 
 
 def holds(value: Column, string: str) -> Column:
@@ -133,7 +134,7 @@ def holds_anywhere(value: Column, string: str) -> Column:
 
 
 def append_to_member(document: Column, name: str, string: str) -> Column:
-    """The document's text with the string appended to a top-level member.
+    """The document's compact text with the string appended to a top-level member.
 
     A member that is not an array is wrapped in one first; an absent member stays absent.
     """
@@ -143,7 +144,7 @@ def append_to_member(document: Column, name: str, string: str) -> Column:
         return F.when(key == name, longer.cast("variant")).otherwise(value)
 
     members = F.try_variant_get(document, "$", "map<string,variant>")
-    return F.to_json(F.transform_values(members, extended))
+    return compact(F.transform_values(members, extended))
 
 
 def indented(text: Column) -> Column:

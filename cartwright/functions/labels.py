@@ -8,7 +8,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cartwright.functions.text import fold, is_any_of
+from cartwright.functions.text import fold, fold_value, is_any_of
+
+
+def has_label(column: str, *labels: str) -> Column:
+    """Whether a stored label is one of these, however the caller spells them.
+
+    Only the arguments are folded, so the filter reaches the Parquet scan.
+    """
+    return F.col(column).isin([fold_value(label) for label in labels])
 
 
 def label_number(value: Column, labels: Sequence[str]) -> Column:

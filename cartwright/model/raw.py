@@ -57,7 +57,7 @@ INTAKE_LINE = Table(
         ORDER_ITEMS["unit_price"],
         ORDER_ITEMS["discount_percent"],
     ),
-    checks=ORDER_ITEMS.checks,
+    checks=ORDER_ITEMS.checks_named("quantity_min", "unit_price_min", "discount_range"),
 )
 """One element of an intake order's ``order_lines``."""
 
@@ -78,7 +78,7 @@ ORDER_INTAKE = Table(
         Field("order_lines", f"array<struct<{INTAKE_LINE.schema}>>"),
     ),
     key=("row_id",),
-    checks={name: ORDERS.checks[name] for name in ("delivery_window", "delivery_details_object")},
+    checks=ORDERS.checks_named("delivery_window", "delivery_details_object"),
     exported=True,
 )
 

@@ -47,8 +47,7 @@ def _color(attributes: Column) -> Column:
 
 def _search_properties(product: Record) -> Column:
     attributes = F.try_parse_json(product("attributes"))
-    values = F.array(*(member(attributes, name) for name in SEARCHED_ATTRIBUTES))
-    return F.array_join(F.transform(values, unquoted), " ")
+    return F.concat_ws(" ", *(unquoted(member(attributes, name)) for name in SEARCHED_ATTRIBUTES))
 
 
 def line_total(line: Record) -> Column:
@@ -84,7 +83,7 @@ CUSTOMERS = Table(
         "rating_max": lambda row: row("rating") <= 5,
         "preferences_object": lambda row: is_object_text(row("preferences")),
     },
-    unique_texts=("public_code", "email"),
+    unique_keys=(("public_code",), ("email",)),
     exported=True,
 )
 
@@ -111,7 +110,7 @@ PRODUCTS = Table(
         "stock_min": lambda row: row("stock_quantity") >= 0,
         "attributes_object": lambda row: is_object_text(row("attributes")),
     },
-    unique_texts=("sku",),
+    unique_keys=(("sku",),),
     derived=(
         Derived("color", "string", lambda row: _color(row("attributes"))),
         Derived("search_properties", "string", _search_properties),
@@ -142,7 +141,7 @@ ORDERS = Table(
         "delivery_window": _window_is_ordered,
         "delivery_details_object": lambda row: is_object_text(row("delivery_details")),
     },
-    unique_texts=("order_number",),
+    unique_keys=(("order_number",),),
     foreign_keys=(ForeignKey("customer_id", CUSTOMERS),),
     exported=True,
 )
@@ -162,7 +161,9 @@ ORDER_ITEMS = Table(
         "quantity_min": lambda row: row("quantity") > 0,
         "unit_price_min": lambda row: row("unit_price") >= 0,
         "discount_range": lambda row: row("discount_percent").between(0, 100),
+        "line_total_range": lambda row: line_total(row).isNotNull(),
     },
+    unique_keys=(("order_id", "product_id"),),
     foreign_keys=(
         ForeignKey("order_id", ORDERS, cascades=True),
         ForeignKey("product_id", PRODUCTS),
@@ -187,8 +188,18 @@ ORDER_EVENTS = Table(
     exported=True,
 )
 
-SHOP_TABLES = (CUSTOMERS, PRODUCTS, ORDERS, ORDER_ITEMS, ORDER_EVENTS)
-"""Parents come before their children."""
+GENERATIONS = ((CUSTOMERS, PRODUCTS), (ORDERS,), (ORDER_ITEMS, ORDER_EVENTS))
+"""A table's parents are all in earlier generations."""
+
+SHOP_TABLES = tuple(table for generation in GENERATIONS for table in generation)
+
+
+def shop_table(name: str) -> Table:
+    """The stored table of that name."""
+    tables = {table.name: table for table in SHOP_TABLES}
+    if name not in tables:
+        raise ValueError(f"{name} is none of the shop's tables: {', '.join(tables)}")
+    return tables[name]
 
 
 def children_of(parent: Table) -> list[tuple[Table, ForeignKey]]:

@@ -12,6 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cartwright.functions.text import fold
 from cartwright.functions.times import moment
 
 Record = Callable[[str], Column]
@@ -56,6 +57,10 @@ class Field:
         """This field in a raw batch, where it has a looser type and may need further rules."""
         return replace(self, data_type=data_type, rules=self.rules + rules)
 
+    def compared(self) -> Column:
+        """The column as the shop compares it, which for text ignores case and accents."""
+        return fold(F.col(self.name)) if self.data_type == "string" else F.col(self.name)
+
     def default_at(self, now: datetime) -> Column:
         """The default as a typed literal."""
         if self.default is NOW:
@@ -93,7 +98,7 @@ class Table:
     fields: tuple[Field, ...]
     key: tuple[str, ...] = ()
     checks: Mapping[str, Callable[[Record], Column]] = field(default_factory=dict)
-    unique_texts: tuple[str, ...] = ()
+    unique_keys: tuple[tuple[str, ...], ...] = ()
     foreign_keys: tuple[ForeignKey, ...] = ()
     derived: tuple[Derived, ...] = ()
     exported: bool = False
@@ -108,6 +113,21 @@ class Table:
         """The columns without the derived ones."""
         return [column.name for column in self.fields]
 
+    @property
+    def columns(self) -> dict[str, str]:
+        """The type of every column of the written table."""
+        return {column.name: column.data_type for column in self.fields + self.derived}
+
+    @property
+    def unique_columns(self) -> list[str]:
+        """The columns, other than the id, that are a unique key on their own."""
+        return [key[0] for key in self.unique_keys if len(key) == 1]
+
+    @property
+    def export_name(self) -> str:
+        """The name of the table's file, or folder of files, among the exports."""
+        return f"{self.name}.parquet"
+
     @property
     def export_schema(self) -> str:
         """The DDL of an export, which lacks the derived columns."""
@@ -118,6 +138,10 @@ class Table:
         """The DDL of the written table."""
         return _ddl(self.fields + self.derived)
 
+    def checks_named(self, *names: str) -> dict[str, Callable[[Record], Column]]:
+        """Some of the checks, for a raw input that lacks the columns of the others."""
+        return {name: self.checks[name] for name in names}
+
     def column_violations(self, record: Record = F.col) -> list[Violation]:
         """One predicate per rule of each column."""
         return [

@@ -20,7 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartwright.operators.keys import union_all
-from cartwright.operators.ordered import with_position, with_sum_before
+from cartwright.operators.ordered import with_position
+from cartwright.operators.running import with_sum_before
 from cartwright.sources.scratch import materialize
 
 REPLAY_LIMIT = 500_000
@@ -105,7 +106,8 @@ def _replayed_verdicts(claims: DataFrame) -> DataFrame:
             if verdicts[request]:
                 remaining.update(after)
         if verdicts:
-            yield pa.record_batch({"request_id": list(verdicts), "accepted": list(verdicts.values())})
+            columns = {"request_id": list(verdicts), "accepted": list(verdicts.values())}
+            yield pa.record_batch(columns)
 
     in_order = claims.repartition(1).sortWithinPartitions("request_id")
     return materialize(in_order.mapInArrow(serve, "request_id bigint, accepted boolean"))

@@ -1,22 +1,38 @@
 """Each item's most frequent partners in baskets, exact for baskets of any size.
 
-Pairs are counted directly only in baskets of a checked size, which bounds the work per input row.
+Pairs of items are counted only in baskets of a checked size, which bounds the work per input row.
 Larger baskets are never expanded into item pairs. Items that lie in exactly the same large baskets
 are interchangeable there, so those baskets are counted once per such *class* of items, and only a
 class's lowest few items can be anybody's best partners through large baskets alone.
+
+Large baskets are taken in *tiers* of similar size, and a tier's classes ignore all smaller
+baskets. A basket that holds the whole catalogue is thus one class, whatever else its items are in.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cartwright.operators.keys import union_all
 from cartwright.operators.ordered import first_rows_per_key
 from cartwright.sources.scratch import materialize
 
 MAX_DIRECT_BASKET = 512
 
+TIER_GROWTH = 8.0
+"""How many times larger than those of the tier below a tier's baskets may be."""
+
 _CLASS_JOIN_SALTS = 32
 
 
+class _Tier(NamedTuple):
+    """Each item's class, and the tier's baskets that any two classes have ``shared``."""
+
+    classes: DataFrame
+    shared: DataFrame
+
+
 def items_after(items: Column, index: Column) -> Column:
     """The elements of an array that follow the one at a zero-based index."""
     return F.slice(items, index + 2, F.size(items))
@@ -30,14 +46,12 @@ def top_partners(
     ``members`` holds each ``basket`` and ``item`` once. ``together`` counts the baskets holding
     both items and must reach ``min_together``. The lower partner wins a tie.
     """
-    sizes = members.groupBy("basket").count()
-    large = sizes.where(F.col("count") > max_direct_basket).select("basket")
+    tier = F.ceil(F.log(TIER_GROWTH, F.count("*") / max_direct_basket)).alias("tier")
+    large = members.groupBy("basket").agg(tier).where(F.col("tier") > 0)
     if large.isEmpty():
         candidates = _both_ways(_direct_pairs(members))
     else:
-        large = materialize(large)
-        pairs = _direct_pairs(members.join(large, "basket", "left_anti"))
-        candidates = _with_large_baskets(pairs, members.join(large, "basket", "left_semi"), count)
+        candidates = _tiered_candidates(members, materialize(large), count)
     frequent = candidates.where(F.col("together") >= min_together)
     return first_rows_per_key(frequent, ["item"], [F.desc("together"), "partner"], count)
 
@@ -57,46 +71,76 @@ def _both_ways(pairs: DataFrame) -> DataFrame:
     return pairs.select(F.inline(F.array(F.struct("item", "partner"), mirrored)), "together")
 
 
-def _with_large_baskets(pairs: DataFrame, large_members: DataFrame, count: int) -> DataFrame:
-    """Complete the direct pairs' counts, and add the best partners that only large baskets give."""
-    # A 128-bit digest names an item's set of large baskets without gathering the set.
-    digest = F.struct(*(F.bit_xor(F.xxhash64(F.lit(half), "basket")).alias(half) for half in "ab"))
-    classes = materialize(large_members.groupBy("item").agg(digest.alias("item_class")))
-    leaders = materialize(first_rows_per_key(classes, ["item_class"], ["item"], count + 1))
-    shared = materialize(
-        _shared_baskets(large_members.join(leaders.where(F.col("pos") == 1), "item"))
-    )
+def _tiered_candidates(members: DataFrame, large: DataFrame, count: int) -> DataFrame:
+    """Pairs that include each item's best partners, and give at least those their true count.
 
-    completed = (
-        pairs.join(classes, "item", "left")
-        .join(classes.toDF("partner", "partner_class"), "partner", "left")
-        .join(shared, ["item_class", "partner_class"], "left")
-        .withColumn("together", F.col("together") + F.zeroifnull("shared"))
+    A pair is counted in full where its smallest common basket is. If it is not among an item's
+    best there, then enough partners beat it even without their own smaller baskets.
+    """
+    large_members = materialize(members.join(large, "basket"))
+    tiers, candidates = [], []
+    for number in sorted(large.agg(F.collect_set("tier")).first()[0], reverse=True):
+        classes = materialize(_item_classes(large_members.where(F.col("tier") >= number)))
+        # One more than asked for, since an item may find itself among its class's best partners.
+        leaders = materialize(first_rows_per_key(classes, ["item_class"], ["item"], count + 1))
+        delegates = large_members.join(leaders.where(F.col("pos") == 1), "item")
+        met = materialize(_class_pairs(delegates.where(F.col("tier") == number)))
+        candidates.append(_best_by_class(_with_tiers(met, tiers), classes, leaders, count + 1))
+        shared = met.select("item_class", "partner_class", "together")
+        tiers.append(_Tier(classes, shared.toDF("one_class", "other_class", "shared")))
+
+    direct = _direct_pairs(members.join(large, "basket", "left_anti"))
+    candidates.append(_both_ways(_with_tiers(direct, tiers)))
+    return union_all(candidates).groupBy("item", "partner").agg(F.max("together").alias("together"))
+
+
+def _item_classes(members: DataFrame) -> DataFrame:
+    """A 128-bit digest names each item's set of baskets without gathering the set."""
+    halves = (F.bit_xor(F.xxhash64(F.lit(half), "basket")).alias(half) for half in ("high", "low"))
+    return members.groupBy("item").agg(F.struct(*halves).alias("item_class"))
+
+
+def _class_pairs(delegates: DataFrame) -> DataFrame:
+    """Count common baskets for one item per class. The salt spreads a basket over many tasks."""
+    own = delegates.select(
+        "basket", "item", "item_class", F.pmod(F.hash("item"), _CLASS_JOIN_SALTS).alias("salt")
     )
-
-    # One more than asked for, since an item may find itself among its class's best partners.
-    partners = leaders.select("item", "item_class").toDF("partner", "partner_class")
-    best_of_class = first_rows_per_key(
-        shared.join(partners, "partner_class"), ["item_class"], [F.desc("shared"), "partner"], count + 1
+    others = delegates.select(
+        "basket",
+        F.col("item").alias("partner"),
+        F.col("item_class").alias("partner_class"),
+        F.explode(F.sequence(F.lit(0), F.lit(_CLASS_JOIN_SALTS - 1))).alias("salt"),
     )
-    through_large = (
-        classes.join(materialize(best_of_class), "item_class")
-        .where(F.col("item") != F.col("partner"))
-        .select("item", "partner", F.col("shared").alias("together"))
+    return (
+        own.repartition("basket", "salt")
+        .join(others, ["basket", "salt"])
+        .groupBy("item", "item_class", "partner", "partner_class")
+        .agg(F.count("*").alias("together"))
     )
-    candidates = _both_ways(completed).unionByName(through_large)
-    return candidates.groupBy("item", "partner").agg(F.max("together").alias("together"))
 
 
-def _shared_baskets(class_members: DataFrame) -> DataFrame:
-    """Count the baskets that two classes share. The salt spreads one basket over many tasks."""
-    left = class_members.select(
-        "basket", "item_class", F.pmod(F.hash("item_class"), _CLASS_JOIN_SALTS).alias("salt")
-    )
-    right = class_members.select(
-        "basket",
-        F.col("item_class").alias("partner_class"),
-        F.explode(F.sequence(F.lit(0), F.lit(_CLASS_JOIN_SALTS - 1))).alias("salt"),
+def _with_tiers(pairs: DataFrame, tiers: list[_Tier]) -> DataFrame:
+    """Add to each pair's count the baskets that it shares in the given tiers."""
+    for classes, shared in tiers:
+        pairs = (
+            pairs.join(classes.toDF("item", "one_class"), "item", "left")
+            .join(classes.toDF("partner", "other_class"), "partner", "left")
+            .join(shared, ["one_class", "other_class"], "left")
+            .withColumn("together", F.col("together") + F.zeroifnull("shared"))
+            .drop("one_class", "other_class", "shared")
+        )
+    return pairs
+
+
+def _best_by_class(
+    class_pairs: DataFrame, classes: DataFrame, leaders: DataFrame, count: int
+) -> DataFrame:
+    """Find the best partners once per class, and hand them to each of its items."""
+    partners = leaders.select("item", "item_class").toDF("partner", "partner_class")
+    offers = class_pairs.drop("item", "partner").join(partners, "partner_class")
+    best = first_rows_per_key(offers, ["item_class"], [F.desc("together"), "partner"], count)
+    return (
+        classes.join(materialize(best), "item_class")
+        .where(F.col("item") != F.col("partner"))
+        .select("item", "partner", "together")
     )
-    met = left.repartition("basket", "salt").join(right, ["basket", "salt"])
-    return met.groupBy("item_class", "partner_class").agg(F.count("*").alias("shared"))

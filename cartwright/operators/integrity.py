@@ -1,8 +1,13 @@
-"""Foreign keys as set operations: finding orphans, guarding deletes and changing ids."""
+"""Integrity rules as set operations: orphans, repeated keys, guarded deletes and changed ids."""
+
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartwright.model.table import Table
+from cartwright.operators.keys import with_match
+
 
 def naming(children: DataFrame, column: str, parents: DataFrame) -> DataFrame:
     """The children whose ``column`` is the id of one of the parents."""
@@ -14,6 +19,27 @@ def not_naming(children: DataFrame, column: str, parents: DataFrame) -> DataFram
     return children.join(parents.select(F.col("id").alias(column)), column, "left_anti")
 
 
+def with_broken_rule(
+    rows: DataFrame, table: Table, read_parent: Callable[[Table], DataFrame]
+) -> DataFrame:
+    """Add ``broken_rule``: the first row rule or foreign key of the table that a row breaks."""
+    rows = rows.withColumn("broken_rule", table.first_violation())
+    for key in table.foreign_keys:
+        missing = F.when(~F.col("has_parent"), f"{key.column}_parent")
+        rows = (
+            with_match(rows, "has_parent", key.column, read_parent(key.parent).select("id"))
+            .withColumn("broken_rule", F.coalesce("broken_rule", missing))
+            .drop("has_parent")
+        )
+    return rows
+
+
+def repeated_values(rows: DataFrame, table: Table, key: tuple[str, ...]) -> DataFrame:
+    """The values of a unique key that several rows hold, with their ``count``."""
+    holders = rows.groupBy(*(table[name].compared().alias(name) for name in key)).count()
+    return holders.where(F.col("count") > 1)
+
+
 def with_child_rows(parents: DataFrame, named_ids: DataFrame) -> DataFrame:
     """Add ``child_rows``: how often a one-column frame names each parent."""
     counts = named_ids.toDF("id").groupBy("id").agg(F.count("*").alias("child_rows"))

@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 
 from cartwright.functions.text import fold
 from cartwright.operators.ordered import Order, with_position
+from cartwright.sources.scratch import materialize
+
+MAX_LISTED_VALUES = 1_000
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -31,6 +34,18 @@ def with_match(rows: DataFrame, name: str, column: str, distinct_values: DataFra
     return rows.join(matches, column, "left").withColumn(name, F.col(name).isNotNull())
 
 
+def restricted_to(rows: DataFrame, distinct_values: DataFrame) -> DataFrame:
+    """The rows that hold a value of a one-column frame in the column of the same name.
+
+    Few values become a filter, which can skip data in the scan. Any larger number is joined.
+    """
+    (column,) = distinct_values.columns
+    listed = [value for (value,) in distinct_values.take(MAX_LISTED_VALUES + 1)]
+    if len(listed) <= MAX_LISTED_VALUES:
+        return rows.where(F.col(column).isin(listed))
+    return rows.join(materialize(distinct_values), column, "left_semi")
+
+
 def first_holders(
     candidates: DataFrame, row_key: str, unique_texts: Sequence[str], stored: DataFrame
 ) -> DataFrame:
@@ -39,7 +54,8 @@ def first_holders(
     Texts compare ignoring case and accents. Each text is reduced to its winner by an aggregate
     and nothing is joined back on the text, so a value that is repeated very often costs nothing.
     """
-    texts = F.posexplode(F.array(*(fold(F.col(name)) for name in unique_texts))).alias("nth", "text")
+    folded = F.array(*(fold(F.col(name)) for name in unique_texts))
+    texts = F.posexplode(folded).alias("nth", "text")
     claims = candidates.select(row_key, texts).unionByName(
         stored.select(texts), allowMissingColumns=True
     )

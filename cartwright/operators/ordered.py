@@ -1,25 +1,18 @@
-"""Ranks and running values that never put a whole table, or a whole key, into one task.
-
-A plain window sends all rows of a key to one task. The operators here sort the rows into *runs*
-instead: the range partitions of a total order, which are equally large however skewed the keys
-are. Each run is worked on alone, and only one small summary per run crosses to the later ones.
-"""
+"""Top rows and row numbers that never put a whole table, or a whole key, into one task."""
 
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartwright.sources.scratch import materialize
 
 Order = Sequence[Column | str]
 
-_RUN = "_run"
-_PLACE = "_place_in_run"
-_VALUE = "_value"
-_CARRIED = "_carried"
+RUN = "_run"
+PLACE = "_place_in_run"
 
 # monotonically_increasing_id counts a partition's rows in its lower 33 bits.
 _PLACE_MASK = 2**33 - 1
@@ -41,90 +34,26 @@ def first_rows_per_key(rows: DataFrame, keys: Sequence[str], order: Order, count
 
 
 def with_position(rows: DataFrame, order: Order, name: str = "pos", start: int = 1) -> DataFrame:
-    """Number all rows consecutively from ``start``. The order must leave no ties."""
-    runs = _sorted_runs(rows, order)
-    sizes = dict(runs.groupBy(_RUN).count().collect())
-    run_starts = accumulate((sizes.get(run, 0) for run in range(max(sizes, default=0))), initial=start)
-    starts = F.from_json(F.lit(json.dumps(list(run_starts))), "array<bigint>")
-    return runs.withColumn(name, starts[F.col(_RUN)] + F.col(_PLACE)).drop(_RUN, _PLACE)
-
-
-def with_sum_before(
-    rows: DataFrame, name: str, value: Column, keys: Sequence[str], order: Order
-) -> DataFrame:
-    """Add the sum of ``value`` over the key's earlier rows, 0 for its first. Keys are not null."""
-    return _with_running(
-        rows.withColumn(_VALUE, value),
-        name,
-        keys,
-        order,
-        running=F.sum(_VALUE),
-        run_summary=F.sum(_VALUE),
-        combine=lambda own, carried: F.zeroifnull(own) + F.zeroifnull(carried),
-    )
-
-
-def with_last_before(
-    rows: DataFrame, name: str, value: Column, keys: Sequence[str], order: Order
-) -> DataFrame:
-    """Add the last non-null ``value`` among the key's earlier rows. Keys are not null."""
-    return _with_running(
-        rows.withColumn(_VALUE, value),
-        name,
-        keys,
-        order,
-        running=F.last(_VALUE, ignorenulls=True),
-        run_summary=F.max_by(_VALUE, F.when(F.col(_VALUE).isNotNull(), F.col(_PLACE))),
-        combine=F.coalesce,
-    )
-
-
-def lower_median(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
-    """Per key, the exact value at place ceil(n/2) of its n values in ascending order."""
-    histogram = materialize(rows.groupBy(*keys, column).agg(F.count("*").alias("_repeats")))
-    totals = histogram.groupBy(*keys).agg(F.sum("_repeats").alias("_total"))
-    counted = with_sum_before(histogram, "_below", F.col("_repeats"), keys, [column])
-    below, through, total = F.col("_below"), F.col("_below") + F.col("_repeats"), F.col("_total")
-    holds_middle = (below * 2 < total) & (total <= through * 2)
-    return counted.join(totals, list(keys)).where(holds_middle).select(*keys, column)
-
-
-def _sorted_runs(rows: DataFrame, order: Order) -> DataFrame:
-    """Sort, and record each row's run and place. Range bounds are sampled, so this is written."""
+    """Number all rows consecutively from ``start``. The order must leave no ties.
+
+    A row's number is its place in its run plus the sizes of the runs before. Only those sizes,
+    one number per shuffle partition, are collected.
+    """
+    runs = sorted_runs(rows, order)
+    sizes = dict(runs.groupBy(RUN).count().collect())
+    earlier_sizes = (sizes.get(run, 0) for run in range(max(sizes, default=0)))
+    run_starts = list(accumulate(earlier_sizes, initial=start))
+    # As text the array is one literal, where a list would take a JVM call per element.
+    starts = F.from_json(F.lit(json.dumps(run_starts)), "array<bigint>")
+    return runs.withColumn(name, starts[F.col(RUN)] + F.col(PLACE)).drop(RUN, PLACE)
+
+
+def sorted_runs(rows: DataFrame, order: Order) -> DataFrame:
+    """Sort the rows into *runs*, and add each row's ``RUN`` and its ``PLACE`` in it, both from 0.
+
+    Runs are the range partitions of a total order, so they are about equally large however skewed
+    its leading columns are. Their bounds are sampled, which is why the result has to be written.
+    """
     place = F.monotonically_increasing_id().bitwiseAND(_PLACE_MASK)
-    return materialize(rows.orderBy(*order).withColumns({_RUN: F.spark_partition_id(), _PLACE: place}))
-
-
-def _with_running(
-    rows: DataFrame,
-    name: str,
-    keys: Sequence[str],
-    order: Order,
-    *,
-    running: Column,
-    run_summary: Column,
-    combine: Callable[[Column, Column], Column],
-) -> DataFrame:
-    runs = _sorted_runs(rows, [*keys, *order])
-
-    # Only the key that opens a run can have rows in earlier runs. Both broadcasts therefore hold
-    # at most one row per run.
-    opening_keys = runs.where((F.col(_PLACE) == 0) & (F.col(_RUN) > 0)).select(*keys)
-    carried = (
-        runs.join(F.broadcast(opening_keys), list(keys), "left_semi")
-        .groupBy(_RUN, *keys)
-        .agg(run_summary.alias(_VALUE))
-        .select(_RUN, *keys, running.over(_rows_before(keys, _RUN)).alias(_CARRIED))
-        .where(F.col(_CARRIED).isNotNull())
-    )
-
-    own = running.over(_rows_before([_RUN, *keys], _PLACE))
-    return (
-        runs.join(F.broadcast(carried), [_RUN, *keys], "left")
-        .withColumn(name, combine(own, F.col(_CARRIED)))
-        .drop(_RUN, _PLACE, _VALUE, _CARRIED)
-    )
-
-
-def _rows_before(keys: Sequence[str], order: str) -> WindowSpec:
-    return Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    in_order = rows.orderBy(*order)
+    return materialize(in_order.withColumns({RUN: F.spark_partition_id(), PLACE: place}))

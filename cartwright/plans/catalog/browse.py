@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwright.functions.json_values import as_list, member, parse_once, string_value, strings_in
-from cartwright.functions.labels import list_pieces
+from cartwright.functions.labels import has_label, list_pieces
+from cartwright.functions.text import is_any_of
+from cartwright.model.layouts import PRODUCTS_BY_CATEGORY
 from cartwright.model.shop import PRODUCTS
 from cartwright.operators.ordered import with_position
 from cartwright.operators.paging import page_after, page_at
@@ -24,16 +26,23 @@ def products_in_price_band(
     spark: SparkSession, data_dir: str, band: tuple[Decimal, Decimal] = BUDGET
 ) -> DataFrame:
     """The products within a price band, both ends included, numbered from the cheapest."""
-    products = Shop(spark, data_dir).read(PRODUCTS).where(F.col("price").between(*band))
-    return _numbered(products, "sku", "title", "price")
+    products = Shop(spark, data_dir).read_arranged(PRODUCTS_BY_CATEGORY)
+    return _numbered(products.where(F.col("price").between(*band)), "sku", "title", "price")
 
 
 def products_in_categories(
     spark: SparkSession, data_dir: str, categories: Sequence[str] = ("electronics", "digital")
 ) -> DataFrame:
     """The products of several categories."""
-    products = Shop(spark, data_dir).read(PRODUCTS).where(F.col("category").isin(*categories))
-    return products.select("id", "sku", "title", "category")
+    products = Shop(spark, data_dir).read_arranged(PRODUCTS_BY_CATEGORY)
+    wanted = products.where(has_label("category", *categories))
+    return wanted.select("id", "sku", "title", "category")
+
+
+def products_in_color(spark: SparkSession, data_dir: str, color: str = "teal") -> DataFrame:
+    """The products of one colour, however it is spelled. A warehouse parses no JSON for this."""
+    products = Shop(spark, data_dir).read(PRODUCTS).select("id", "sku", "title", "color")
+    return products.where(is_any_of(F.col("color"), [color]))
 
 
 def catalog_filter(
@@ -43,8 +52,8 @@ def catalog_filter(
     band: tuple[Decimal, Decimal] = BUDGET,
 ) -> DataFrame:
     """One category within a price band, numbered from the cheapest."""
-    is_wanted = (F.col("category") == category) & F.col("price").between(*band)
-    products = Shop(spark, data_dir).read(PRODUCTS).where(is_wanted)
+    is_wanted = has_label("category", category) & F.col("price").between(*band)
+    products = Shop(spark, data_dir).read_arranged(PRODUCTS_BY_CATEGORY).where(is_wanted)
     return _numbered(products, "sku", "title", "category", "price")
 
 
@@ -58,7 +67,7 @@ def catalog_page_after_cursor(
 ) -> DataFrame:
     """The pages that follow a product's price and id, or without an id, all of that price."""
     cursor = [last_price] if last_id is None else [last_price, last_id]
-    products = Shop(spark, data_dir).read(PRODUCTS).select("id", "sku", "title", "price")
+    products = Shop(spark, data_dir).read_arranged(PRODUCTS_BY_CATEGORY)
     before = F.col("pos") - 1
     return page_after(products, CHEAPEST_FIRST, cursor, pages * page_size).select(
         "id",
@@ -80,7 +89,7 @@ def catalog_page_at_offset(
 
 
 def catalog_page_index(spark: SparkSession, data_dir: str, page_size: int = PAGE_SIZE) -> DataFrame:
-    """Every page's offset and its first and last product, which turn a page number into a cursor."""
+    """Every page's offset and first and last product, which turn a page number into a cursor."""
     products = Shop(spark, data_dir).read(PRODUCTS).select(*CHEAPEST_FIRST)
     page_no = F.floor(F.col("place") / page_size) + 1
     return (

@@ -7,6 +7,7 @@ from cartwright.functions.json_values import holds_anywhere, may_hold
 from cartwright.functions.text import fold, fold_value
 from cartwright.model.raw import SAVED_SEARCHES
 from cartwright.model.shop import PRODUCTS
+from cartwright.operators.keys import restricted_to
 from cartwright.operators.ordered import first_rows_per_key, with_position
 from cartwright.operators.relevance import (
     best_first,
@@ -68,11 +69,12 @@ def relevance_scores(shop: Shop, searches: DataFrame) -> DataFrame:
     wanted = term_occurrences(searches, "search_id", F.col("query_text")).distinct()
     wanted_terms = wanted.select("term").distinct()
     if shop.is_current(POSTINGS, derived_from=PRODUCTS):
-        postings = shop.read(POSTINGS).join(wanted_terms, "term")
+        postings = restricted_to(shop.read(POSTINGS), wanted_terms)
         products_count = shop.read(INDEX_SIZE).scalar()
     else:
         products = shop.read(PRODUCTS)
-        postings = materialize(term_frequencies(product_terms(products).join(wanted_terms, "term")))
+        occurrences = restricted_to(product_terms(products), wanted_terms)
+        postings = materialize(term_frequencies(occurrences))
         products_count = products.agg(F.count("*")).scalar()
 
     weights = document_frequencies(postings).select(

@@ -7,15 +7,17 @@ from cartwright.functions.text import fold
 from cartwright.model.raw import PRODUCT_INTAKE
 from cartwright.model.shop import PRODUCTS
 from cartwright.model.table import Table, fields
-from cartwright.operators.integrity import naming, not_naming
+from cartwright.operators.integrity import naming
 from cartwright.operators.relevance import document_frequencies, term_frequencies, term_occurrences
 from cartwright.sources.scratch import materialize
-from cartwright.sources.warehouse import Change, Warehouse, merge, replace
+from cartwright.sources.warehouse import Change, Planned, Shop, Warehouse, merge, replace
 
 POSTINGS = Table("search_postings", fields(term="string", product_id="bigint", tf="bigint"))
 TERMS = Table("search_terms", fields(term="string", df="bigint"))
 INDEX_SIZE = Table("search_index_size", fields(products_count="bigint"))
 
+_ENTRY = ["term", "product_id"]
+
 
 def searchable_text() -> Column:
     """All that a product is found by: title, description and the searched attributes."""
@@ -30,22 +32,21 @@ def product_terms(products: DataFrame) -> DataFrame:
 
 def product_postings(products: DataFrame) -> DataFrame:
     """The index entries of the given products."""
-    return term_frequencies(product_terms(products))
+    # Shuffling the texts by product is much cheaper than shuffling their words to count them.
+    return term_frequencies(product_terms(products.repartition("id")))
 
 
-def index_changes(postings: DataFrame, products: DataFrame) -> list[Change]:
-    """Replace the index. One term's rows lie together, and a common term spans several files."""
-    return [
-        replace(POSTINGS, postings.orderBy("term", "product_id")),
-        replace(TERMS, document_frequencies(postings).orderBy("term")),
-        replace(INDEX_SIZE, products.agg(F.count("*").alias("products_count"))),
-    ]
+def plan_index(shop: Shop) -> Planned:
+    """The postings of the whole catalogue, and the changes that make them the index."""
+    products = shop.read(PRODUCTS)
+    postings = materialize(product_postings(products))
+    return Planned(postings, _index_changes(postings, document_frequencies(postings), products))
 
 
 def build_search_index(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Index the whole catalogue, and return each posting with its term's document frequency."""
     warehouse = Warehouse(spark, data_dir, out_dir)
-    _build(warehouse)
+    warehouse.carry_out(plan_index(warehouse))
     return warehouse.read(POSTINGS).join(warehouse.read(TERMS), "term")
 
 
@@ -59,21 +60,40 @@ def refresh_search_index(
     """
     warehouse = Warehouse(spark, data_dir, out_dir)
     if not warehouse.is_current(POSTINGS, derived_from=PRODUCTS):
-        _build(warehouse)
+        warehouse.carry_out(plan_index(warehouse))
     products, postings = warehouse.read(PRODUCTS), warehouse.read(POSTINGS)
     edited = materialize(_edited_products(products, warehouse.read(PRODUCT_INTAKE)))
-    new = materialize(product_postings(edited))
-    refreshed = not_naming(postings, "product_id", edited).unionByName(new)
-    warehouse.publish([merge(PRODUCTS, edited), *index_changes(refreshed, products)])
 
     old = naming(postings, "product_id", edited).withColumnRenamed("tf", "old_tf")
-    compared = old.join(new.withColumnRenamed("tf", "new_tf"), ["term", "product_id"], "full")
-    return compared.fillna(0, ["old_tf", "new_tf"]).where(F.col("old_tf") != F.col("new_tf"))
+    new = product_postings(edited).withColumnRenamed("tf", "new_tf")
+    compared = old.join(new, _ENTRY, "full").fillna(0, ["old_tf", "new_tf"])
+    changed = materialize(compared.where(F.col("old_tf") != F.col("new_tf")))
+
+    index = _index_changes(
+        _postings_after(postings, changed), _terms_after(warehouse.read(TERMS), changed), products
+    )
+    warehouse.publish([merge(PRODUCTS, edited), *index])
+    return changed
+
+
+def _index_changes(postings: DataFrame, terms: DataFrame, products: DataFrame) -> list[Change]:
+    """Replace the index. One term's rows lie together, and a common term spans several files."""
+    return [
+        replace(POSTINGS, postings.orderBy(*_ENTRY)),
+        replace(TERMS, terms.orderBy("term")),
+        replace(INDEX_SIZE, products.agg(F.count("*").alias("products_count"))),
+    ]
+
+
+def _postings_after(postings: DataFrame, changed: DataFrame) -> DataFrame:
+    remaining = changed.where(F.col("new_tf") > 0).select(*_ENTRY, F.col("new_tf").alias("tf"))
+    return postings.join(changed, _ENTRY, "left_anti").unionByName(remaining)
 
 
-def _build(warehouse: Warehouse) -> None:
-    products = warehouse.read(PRODUCTS)
-    warehouse.publish(index_changes(materialize(product_postings(products)), products))
+def _terms_after(terms: DataFrame, changed: DataFrame) -> DataFrame:
+    gained = F.when(F.col("old_tf") == 0, 1).when(F.col("new_tf") == 0, -1).otherwise(0)
+    counts = terms.unionByName(changed.select("term", gained.alias("df")))
+    return counts.groupBy("term").agg(F.sum("df").alias("df")).where(F.col("df") > 0)
 
 
 def _edited_products(products: DataFrame, batch: DataFrame) -> DataFrame:

@@ -1,10 +1,11 @@
 """Guarded writes, which change nothing when run again, and the job that chains them to exports."""
 
 import json
+from collections.abc import Sequence
 from datetime import datetime
 from ipaddress import ip_address
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwright.functions.json_values import append_to_member, compact, holds, member, parse_once
@@ -15,6 +16,7 @@ from cartwright.model.table import Table, fields
 from cartwright.operators.keys import union_all, with_new_ids
 from cartwright.plans.documents import queries
 from cartwright.plans.documents.exports import EVENT_LOG_EXPORT, readable_event_log
+from cartwright.plans.reports.sales_lines import events_of
 from cartwright.sources.scratch import materialize
 from cartwright.sources.warehouse import Planned, Shop, Warehouse, append, replace
 
@@ -30,20 +32,26 @@ NEW_FAVORITE = "books"
 
 
 def mark_orders_checked(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, now: datetime | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    order_numbers: Sequence[str] | None = None,
+    now: datetime | None = None,
 ) -> DataFrame:
-    """Log a marker event for every order that has none yet, and return the added events."""
+    """Log a marker event for every order that has none yet, and return the added events.
+
+    With ``order_numbers``, only those orders are marked.
+    """
     warehouse = Warehouse(spark, data_dir, out_dir)
-    return warehouse.carry_out(plan_markers(warehouse, batch_time(now)))
+    return warehouse.carry_out(plan_markers(warehouse, batch_time(now), order_numbers))
 
 
-def plan_markers(shop: Shop, now: datetime) -> Planned:
+def plan_markers(shop: Shop, now: datetime, order_numbers: Sequence[str] | None = None) -> Planned:
     """The report and the changes of ``mark_orders_checked``."""
-    events = shop.read(ORDER_EVENTS)
-    marked = events.where(is_any_of(F.col("event_type"), [MARKER_TYPE])).select("order_id")
-    orders = shop.read(ORDERS).select(F.col("id").alias("order_id"))
-    unmarked = orders.join(marked.distinct(), "order_id", "left_anti")
-    markers = with_new_ids(unmarked, ["order_id"], events).select(
+    marked = events_of(shop, [MARKER_TYPE]).select("order_id").distinct()
+    orders = shop.read(ORDERS).where(_is_chosen("order_number", order_numbers))
+    unmarked = orders.select(F.col("id").alias("order_id")).join(marked, "order_id", "left_anti")
+    markers = with_new_ids(unmarked, ["order_id"], shop.read(ORDER_EVENTS)).select(
         "order_id",
         "id",
         F.lit(MARKER_TYPE).alias("event_type"),
@@ -58,24 +66,30 @@ def plan_markers(shop: Shop, now: datetime) -> Planned:
 
 
 def add_favorite_category(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, category: str = NEW_FAVORITE
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    category: str = NEW_FAVORITE,
+    emails: Sequence[str] | None = None,
 ) -> DataFrame:
     """Append a category to the favourites of every customer who has favourites but not this one.
 
-    A lone value becomes a list first. Returns every customer's preferences afterwards.
+    A lone value becomes a list first. With ``emails``, only those customers can change. Returns
+    every customer's preferences afterwards.
     """
     warehouse = Warehouse(spark, data_dir, out_dir)
-    return warehouse.carry_out(plan_new_favorite(warehouse, category))
+    return warehouse.carry_out(plan_new_favorite(warehouse, category, emails))
 
 
-def plan_new_favorite(shop: Shop, category: str) -> Planned:
+def plan_new_favorite(shop: Shop, category: str, emails: Sequence[str] | None = None) -> Planned:
     """The report and the changes of ``add_favorite_category``."""
     name, document = "favorite_categories", F.col("document")
+    lacks_category = holds(member(document, name), category).eqNullSafe(False)
     extended = F.when(F.col("changed"), append_to_member(document, name, category))
     customers = materialize(
         shop.read(CUSTOMERS)
         .withColumn("document", parse_once("preferences"))
-        .withColumn("changed", holds(member(document, name), category).eqNullSafe(False))
+        .withColumn("changed", _is_chosen("email", emails) & lacks_category)
         .withColumn("preferences", F.coalesce(extended, "preferences"))
         .drop("document")
     )
@@ -107,12 +121,16 @@ def run_json_maintenance(
         "feature_products": queries.products_with_feature(spark, warehouse.path),
         EVENT_LOG_EXPORT.name: readable_event_log(warehouse),
     }
-    changes = [replace(Table(name, fields(**dict(rows.dtypes))), rows) for name, rows in exports.items()]
-    warehouse.publish(changes)
+    tables = [Table(name, fields(**dict(rows.dtypes))) for name, rows in exports.items()]
+    warehouse.publish(replace(table, exports[table.name]) for table in tables)
 
     steps = {"events_added": markers.result, "customers_updated": favorites.result.where("changed")}
-    steps |= {change.table.name: warehouse.read(change.table) for change in changes}
+    steps |= {table.name: warehouse.read(table) for table in tables}
     return union_all(
         rows.select(F.lit(name).alias("step_name"), F.count("*").alias("row_count"))
         for name, rows in steps.items()
     )
+
+
+def _is_chosen(column: str, values: Sequence[str] | None) -> Column:
+    return F.lit(True) if values is None else is_any_of(F.col(column), values)

@@ -18,12 +18,12 @@ def judge(batch: DataFrame, broken_rule: Column, has_parents: Column | None = No
 
 
 def admit(judged: DataFrame, intake: Table, target: Table, stored: DataFrame) -> DataFrame:
-    """Settle the open outcomes as ``duplicate`` or ``loaded``, and give loaded rows their ``id``."""
+    """Settle the open outcomes as ``duplicate`` or ``loaded``, and give loaded rows an ``id``."""
     (row_key,) = intake.key
     judged = materialize(judged)
     admitted = judged.where(F.col("outcome").isNull())
-    if target.unique_texts:
-        admitted = first_holders(admitted, row_key, target.unique_texts, stored)
+    if target.unique_columns:
+        admitted = first_holders(admitted, row_key, target.unique_columns, stored)
     ids = with_new_ids(admitted.select(row_key), [row_key], stored)
     settled = F.when(F.col("id").isNull(), "duplicate").otherwise("loaded")
     return judged.join(ids, row_key, "left").withColumn("outcome", F.coalesce("outcome", settled))

@@ -4,56 +4,52 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwright.functions.money import TOTAL
-from cartwright.model.shop import ORDER_ITEMS, SHOP_TABLES
+from cartwright.model.shop import GENERATIONS, ORDER_ITEMS, SHOP_TABLES
 from cartwright.model.table import Table
-from cartwright.operators.keys import union_all, with_match
+from cartwright.operators.integrity import with_broken_rule
+from cartwright.operators.keys import union_all
+from cartwright.session import run_concurrently
 from cartwright.sources.scratch import materialize
 from cartwright.sources.warehouse import Shop, Warehouse, replace
 
 QUARANTINES = {table: table.quarantine("broken_rule") for table in SHOP_TABLES}
 
 
-def rebuild_shop_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def rebuild_shop_tables(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Replace the five shop tables by the sound rows of the exports, with derived columns.
 
     A row is quarantined if it breaks a rule, or if a parent is absent or was itself refused.
     Returns what was written for each table.
     """
     exports, warehouse = Shop(spark, data_dir), Warehouse(spark, data_dir, out_dir)
-    sound, changes = {}, []
-    for table in SHOP_TABLES:
-        rows = exports.read(table)
-        rejected = materialize(_rejections(table, rows, sound))
-        sound[table] = rows.join(rejected, "id", "left_anti")
-        changes += [
-            replace(table, table.with_stored_spelling(sound[table])),
-            replace(QUARANTINES[table], rows.join(rejected, "id")),
-        ]
-    warehouse.publish(changes)
-    return union_all(_summary(warehouse, table) for table in SHOP_TABLES)
+    is_sound = F.col("broken_rule").isNull()
+    judged: dict[Table, DataFrame] = {}
+
+    def judge(table: Table) -> DataFrame:
+        rows = exports.read(table).select(*table.field_names)
+        return materialize(with_broken_rule(rows, table, lambda each: judged[each].where(is_sound)))
 
+    for tables in GENERATIONS:
+        judged.update(zip(tables, run_concurrently(spark, judge, tables)))
 
-def _rejections(table: Table, rows: DataFrame, sound: dict[Table, DataFrame]) -> DataFrame:
-    """The ``id`` and ``broken_rule`` of refused rows. Only keys take part in the joins."""
-    parent_columns = [foreign_key.column for foreign_key in table.foreign_keys]
-    judged = rows.select("id", *parent_columns, table.first_violation().alias("broken_rule"))
-    for foreign_key in table.foreign_keys:
-        parents = sound[foreign_key.parent].select("id")
-        missing = F.when(~F.col("has_parent"), f"{foreign_key.column}_parent")
-        judged = (
-            with_match(judged, "has_parent", foreign_key.column, parents)
-            .withColumn("broken_rule", F.coalesce("broken_rule", missing))
-            .drop("has_parent")
-        )
-    return judged.where(F.col("broken_rule").isNotNull()).select("id", "broken_rule")
+    changes = []
+    for table, rows in judged.items():
+        changes.append(replace(table, table.with_stored_spelling(rows.where(is_sound))))
+        changes.append(replace(QUARANTINES[table], rows.where(~is_sound)))
+    warehouse.publish(changes)
+    return union_all(_summary(warehouse, table) for table in SHOP_TABLES)
 
 
 def _summary(shop: Shop, table: Table) -> DataFrame:
     line_totals = F.sum("line_total") if table is ORDER_ITEMS else F.lit(None)
-    return shop.read(table).select(
+    rejections = shop.read(QUARANTINES[table]).select("broken_rule")
+    written = shop.read(table).unionByName(rejections, allowMissingColumns=True)
+    return written.select(
         F.lit(table.name).alias("table_name"),
-        F.count("*").alias("rows_loaded"),
-        shop.read(QUARANTINES[table]).agg(F.count("*")).scalar().alias("rows_rejected"),
+        F.count("id").alias("rows_loaded"),
+        F.count("broken_rule").alias("rows_rejected"),
         (F.zeroifnull(F.max("id")) + 1).alias("next_id"),
         line_totals.cast(TOTAL).alias("line_total_sum"),
     )

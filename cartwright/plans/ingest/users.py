@@ -25,7 +25,9 @@ LOADED_USERS = Table(
 LOADED_USERS_QUARANTINE = Table("load_data_users_quarantine", _REJECTED_LINE)
 
 IMPORTED_USERS = Table(
-    "imported_users", LOADED_USERS.fields + fields(table_name="string"), partition_by=("table_name",)
+    "imported_users",
+    LOADED_USERS.fields + fields(table_name="string"),
+    partition_by=("table_name",),
 )
 """All target tables of the import. Each is a folder of its own, holding ``email`` and ``city``."""
 IMPORTED_USERS_QUARANTINE = Table(

@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 from cartwright.functions.times import moment, utc_date
 from cartwright.model.shop import CUSTOMERS, ORDER_ITEMS, ORDERS
 from cartwright.model.table import Table, fields
-from cartwright.plans.insights.metrics import report_metric
+from cartwright.plans.insights.metrics import Measure, report_metric
 from cartwright.sources.scratch import materialize
 from cartwright.sources.warehouse import Shop, Warehouse
 
 CANCELLATION_RISKS = Table(
-    "cancellation_risks", fields(order_id="bigint", cancelled="boolean", cancel_probability="double")
+    "cancellation_risks",
+    fields(order_id="bigint", cancelled="boolean", cancel_probability="double"),
 )
 
 
@@ -36,7 +37,7 @@ def predict_order_cancellation(
     risks = warehouse.store(
         CANCELLATION_RISKS, _scored(examples.where(~is_learned), examples.where(is_learned))
     )
-    report_metric(warehouse, "predict_order_cancellation", "area_under_roc", *_area_under_roc(risks))
+    report_metric(warehouse, "predict_order_cancellation", "area_under_roc", _area_under_roc(risks))
     return risks
 
 
@@ -47,7 +48,7 @@ def _examples(shop: Shop) -> DataFrame:
         .groupBy("order_id")
         .agg(F.count("*").alias("lines"), F.sum("line_total").alias("lines_amount"))
     )
-    buyers = shop.read(CUSTOMERS).select(F.col("id").alias("customer_id"), "rating", "registered_at")
+    buyers = shop.read(CUSTOMERS).withColumnRenamed("id", "customer_id")
     account_days = F.date_diff(F.col("created_at").cast("date"), utc_date(F.col("registered_at")))
     features = [
         F.col("rating"),
@@ -86,10 +87,11 @@ def _scored(orders: DataFrame, training: DataFrame) -> DataFrame:
     return orders.withColumn("cancel_probability", 1 / (1 + F.exp(-sum(terms, model.intercept))))
 
 
-def _area_under_roc(risks: DataFrame) -> tuple[float | None, int]:
-    """The area, which needs both outcomes to exist, and the number of orders."""
+def _area_under_roc(risks: DataFrame) -> Measure:
+    """The area is defined only if both outcomes occur."""
     orders, cancelled = risks.agg(F.count("*"), F.count_if("cancelled")).first()
     if cancelled in (0, orders):
-        return None, orders
+        return Measure(None, orders)
     evaluator = BinaryClassificationEvaluator(rawPredictionCol="cancel_probability")
-    return evaluator.evaluate(risks.withColumn("label", F.col("cancelled").cast("double"))), orders
+    labelled = risks.withColumn("label", F.col("cancelled").cast("double"))
+    return Measure(evaluator.evaluate(labelled), orders)

@@ -10,7 +10,7 @@ from cartwright.functions.text import fold, words
 from cartwright.model.raw import PRODUCT_INTAKE
 from cartwright.model.shop import CATEGORIES, PRODUCTS
 from cartwright.model.table import Table, fields
-from cartwright.plans.insights.metrics import report_metric
+from cartwright.plans.insights.metrics import Measure, report_metric
 from cartwright.sources.warehouse import Warehouse
 
 FEATURE_BUCKETS = 2**16
@@ -19,7 +19,8 @@ FEATURE_BUCKETS = 2**16
 TITLE_WEIGHT = 3
 
 CATEGORY_SUGGESTIONS = Table(
-    "category_suggestions", fields(row_id="bigint", predicted_category="string", confidence="double")
+    "category_suggestions",
+    fields(row_id="bigint", predicted_category="string", confidence="double"),
 )
 
 
@@ -43,14 +44,15 @@ def classify_product_category(
         .join(suggestions, "row_id")
     )
     is_right = F.col("predicted_category") == F.col("stated")
-    accuracy, rows = held_out.agg(F.avg(is_right.cast("int")), F.count("*")).first()
-    report_metric(warehouse, "classify_product_category", "accuracy", accuracy, rows)
+    accuracy = Measure(*held_out.agg(F.avg(is_right.cast("int")), F.count("*")).first())
+    report_metric(warehouse, "classify_product_category", "accuracy", accuracy)
     return suggestions
 
 
 def _classified(batch: DataFrame, products: DataFrame, categories: list[str]) -> DataFrame:
     if not categories:
-        return batch.withColumns({"predicted_category": F.lit(CATEGORIES[0]), "confidence": F.lit(0.0)})
+        guess = {"predicted_category": F.lit(CATEGORIES[0]), "confidence": F.lit(0.0)}
+        return batch.withColumns(guess)
     names = F.lit(categories)
     examples = products.withColumn("label", F.array_position(names, F.col("category")) - 1)
     predictions = NaiveBayes().fit(_with_features(examples)).transform(_with_features(batch))

@@ -49,9 +49,8 @@ def _mean(value: Column, window: WindowSpec) -> Column:
 
 def _daily_demand(shop: Shop, first_day: date, last_day: date) -> DataFrame:
     """Live orders per date since the shop's first order, for each category that has a history."""
-    orders = shop.read(ORDERS).select(
-        F.col("id").alias("order_id"), "status", F.col("created_at").cast("date").alias("demand_date")
-    )
+    demand_date = F.col("created_at").cast("date").alias("demand_date")
+    orders = shop.read(ORDERS).select(F.col("id").alias("order_id"), "status", demand_date)
     live = orders.where((F.col("status") != "cancelled") & (F.col("demand_date") <= last_day))
     opening_day = orders.agg(F.min("demand_date")).scalar()
     return (

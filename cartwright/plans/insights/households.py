@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cartwright.functions.text import is_any_of
-from cartwright.model.shop import CUSTOMERS, ORDER_EVENTS, ORDERS
+from cartwright.model.shop import CUSTOMERS, ORDERS
 from cartwright.operators.components import connected_components
 from cartwright.operators.integrity import naming
 from cartwright.operators.ordered import first_rows_per_key
+from cartwright.plans.reports.sales_lines import events_of
 from cartwright.sources.scratch import materialize
 from cartwright.sources.warehouse import Shop
 
@@ -49,8 +49,7 @@ def _identifiers(shop: Shop) -> DataFrame:
     orders = naming(shop.read(ORDERS), "customer_id", customers)
     phones = customers.select(F.lit("phone"), F.col("phone").cast("binary"), "id")
     addresses = (
-        shop.read(ORDER_EVENTS)
-        .where(is_any_of(F.col("event_type"), ["created"]))
+        events_of(shop, ["created"])
         .join(orders.select(F.col("id").alias("order_id"), "customer_id"), "order_id")
         .select(F.lit("address"), "source_ip", "customer_id")
     )

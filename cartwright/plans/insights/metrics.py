@@ -1,6 +1,7 @@
 """Where the learning jobs report how well they did on data that they did not learn from."""
 
 import logging
+from typing import NamedTuple
 
 from pyspark.sql import functions as F
 
@@ -11,16 +12,21 @@ logger = logging.getLogger(__name__)
 
 MODEL_METRICS = Table(
     "model_metrics",
-    fields(job="string", metric="string", value="double", rows_judged="bigint"),
+    fields(job="string", metric="string", value="double", rows_measured="bigint"),
     key=("job", "metric"),
 )
 
 
-def report_metric(
-    warehouse: Warehouse, job: str, metric: str, value: float | None, rows_judged: int
-) -> None:
-    """Log a job's latest measure and keep it in ``model_metrics``; null if it is undefined."""
-    logger.info("%s: %s is %s over %d rows", job, metric, value, rows_judged)
-    values = (F.lit(each) for each in (job, metric, value, rows_judged))
-    row = warehouse.spark.range(1, numPartitions=1).select(*values).toDF(*MODEL_METRICS.field_names)
+class Measure(NamedTuple):
+    """A metric's value, or None where it is undefined, and the rows that it was taken over."""
+
+    value: float | None
+    rows: int
+
+
+def report_metric(warehouse: Warehouse, job: str, metric: str, measure: Measure) -> None:
+    """Log a job's latest measure and keep it in ``model_metrics``."""
+    logger.info("%s: %s is %s over %d rows", job, metric, *measure)
+    values = (F.lit(each) for each in (job, metric, *measure))
+    row = warehouse.spark.range(1, numPartitions=1).select(*values).toDF(*MODEL_METRICS.columns)
     warehouse.publish([merge(MODEL_METRICS, row)])

@@ -1,7 +1,7 @@
-"""Suggesting products from what was bought together with a customer's own purchases.
+"""Suggesting products from what customers with similar purchases have bought.
 
-This is item-to-item filtering in the manner of Linden, Smith and York (2003). Its work grows with
-the purchases, whereas scoring with a factor model grows with customers times products.
+Customers are grouped by taste, and each group ranks the catalogue once. The work therefore grows
+with the purchases, whereas scoring with a factor model grows with customers times products.
 """
 
 from datetime import datetime
@@ -12,28 +12,26 @@ from pyspark.sql import functions as F
 from cartwright.functions.times import moment
 from cartwright.model.shop import CUSTOMERS, ORDERS
 from cartwright.model.table import Table, fields
-from cartwright.operators.cooccurrence import top_partners
+from cartwright.operators.coclustering import buyer_groups
 from cartwright.operators.integrity import naming
-from cartwright.operators.ordered import first_rows_per_key, with_position
-from cartwright.plans.insights.baskets import basket_members
-from cartwright.plans.insights.metrics import report_metric
+from cartwright.operators.ordered import first_rows_per_key
+from cartwright.operators.running import with_sum_before
+from cartwright.plans.insights.metrics import Measure, report_metric
 from cartwright.plans.reports.sales_lines import lines_of, product_columns
 from cartwright.sources.scratch import materialize
 from cartwright.sources.warehouse import Shop, Warehouse
 
-NEIGHBOURS = 20
-"""The size of the model: how many partners of each product it keeps."""
-
-MIN_ORDERS_TOGETHER = 2
-
-POPULARITY_WEIGHT = 0.5
-"""What plain popularity counts for, measured in purchases of the customer's own."""
-
 RECOMMENDATIONS = Table(
     "product_recommendations",
     fields(customer_id="bigint", pos="int", product_id="bigint", score="double"),
 )
 
+GROUPING_PASSES = 3
+
+PRIOR_CUSTOMERS = 100
+"""Every group is joined by this many average customers, which steadies the small ones."""
+
+_NO_GROUP = 0
 _PAIR = ["customer_id", "product_id"]
 _RANKS_PER_BLOCK = 1_000
 
@@ -44,81 +42,89 @@ def recommend_products(
     out_dir: str | None = None,
     learn_before: datetime = datetime(2026, 6, 1),
     count: int = 10,
+    taste_groups: int = 64,
 ) -> DataFrame:
-    """Suggest to every buyer ``count`` products that they have not bought.
+    """Suggest to every buyer the ``count`` best products that they have not bought.
 
-    A product's score estimates the chance that it is in an order, averaged over the customer's
-    purchases and smoothed by its popularity. Orders from ``learn_before`` on are used only to
-    report the hit rate: the share of customers buying something new who were suggested any of it.
+    A product's score is the number of customers in the buyer's taste group who bought it, smoothed
+    by its share of all customers. A product that none of them bought scores that share alone.
+
+    Orders from ``learn_before`` on are used only to report the hit rate: the share of customers
+    buying something new who were suggested any of it.
     """
     warehouse = Warehouse(spark, data_dir, out_dir)
-    purchases = _purchases(warehouse)
-    is_learned = F.col("created_at") < moment(learn_before, "timestamp_ntz")
-    learned = materialize(purchases.where(is_learned).select("order_id", *_PAIR))
-    owned = materialize(learned.select(*_PAIR).distinct())
-
-    suggestions = warehouse.store(RECOMMENDATIONS, _suggestions(learned, owned, count))
-    hit_rate, customers = _hit_rate(suggestions, owned, purchases.where(~is_learned))
-    report_metric(warehouse, "recommend_products", "hit_rate", hit_rate, customers)
+    purchases = materialize(_first_purchases(warehouse))
+    is_learned = F.col("first_bought_at") < moment(learn_before, "timestamp_ntz")
+    owned = purchases.where(is_learned).select(*_PAIR)
+
+    customers = materialize(
+        owned.groupBy("customer_id")
+        .agg((F.count("*") + count).alias("ranks_needed"))
+        .join(buyer_groups(owned, taste_groups, GROUPING_PASSES), "customer_id", "left")
+        .fillna({"group": _NO_GROUP})
+    )
+    offers = _offers(customers, materialize(_rankings(owned, customers)))
+    new_to_them = offers.join(owned, _PAIR, "left_anti")
+    best = first_rows_per_key(new_to_them, ["customer_id"], [F.desc("score"), "product_id"], count)
+
+    suggestions = warehouse.store(RECOMMENDATIONS, best)
+    hit_rate = _hit_rate(suggestions, purchases.where(~is_learned).join(customers, "customer_id"))
+    report_metric(warehouse, "recommend_products", "hit_rate", hit_rate)
     return suggestions
 
 
-def _purchases(shop: Shop) -> DataFrame:
+def _first_purchases(shop: Shop) -> DataFrame:
+    """When each stored customer first bought each stored product on an order that stands."""
     live = shop.read(ORDERS).where(F.col("status") != "cancelled")
-    orders = naming(live, "customer_id", shop.read(CUSTOMERS)).select(
-        F.col("id").alias("order_id"), "customer_id", "created_at"
+    orders = naming(live, "customer_id", shop.read(CUSTOMERS)).withColumnRenamed("id", "order_id")
+    return (
+        lines_of(shop, orders)
+        .join(product_columns(shop), "product_id", "left_semi")
+        .groupBy(*_PAIR)
+        .agg(F.min("created_at").alias("first_bought_at"))
     )
-    return lines_of(shop, orders).join(product_columns(shop), "product_id", "left_semi")
-
 
-def _suggestions(learned: DataFrame, owned: DataFrame, count: int) -> DataFrame:
-    order_counts = learned.groupBy("product_id").agg(F.count("*").alias("orders"))
-    popular = with_position(order_counts, [F.desc("orders"), "product_id"], "rank", start=0)
-    owned_counts = owned.groupBy("customer_id").agg(F.count("*").alias("owned"))
 
-    neighbours = materialize(
-        top_partners(basket_members(learned), NEIGHBOURS, MIN_ORDERS_TOGETHER)
-        .withColumnRenamed("item", "product_id")
-        .join(popular, "product_id")
-        .select("product_id", "partner", (F.col("together") / F.col("orders")).alias("vote"))
-    )
-    neighbour_votes = owned.join(neighbours, "product_id").select(
-        "customer_id", F.col("partner").alias("product_id"), "vote"
-    )
-    all_orders = learned.agg(F.count_distinct("order_id")).scalar()
-    popular_votes = (
-        _ranks_to_offer(owned_counts, count)
-        .join(popular, "rank")
-        .select(*_PAIR, (POPULARITY_WEIGHT * F.col("orders") / all_orders).alias("vote"))
+def _rankings(owned: DataFrame, customers: DataFrame) -> DataFrame:
+    """Each group's products with ``score`` and ``rank`` from 0. ``_NO_GROUP`` has all products."""
+    all_customers = customers.agg(F.count("*")).scalar()
+    owned_by_group = owned.join(customers, "customer_id")
+    buyers = materialize(owned_by_group.groupBy("group", "product_id").count())
+    shares = buyers.groupBy("product_id").agg((F.sum("count") / all_customers).alias("score"))
+    smoothed = F.col("count") + PRIOR_CUSTOMERS * F.col("score")
+    scores = materialize(
+        buyers.where(F.col("group") != _NO_GROUP)
+        .join(shares, "product_id")
+        .select("group", "product_id", smoothed.alias("score"))
+        .unionByName(shares.withColumn("group", F.lit(_NO_GROUP)))
     )
-
-    votes = (
-        neighbour_votes.unionByName(popular_votes)
-        .groupBy(*_PAIR)
-        .agg(F.round(F.sum("vote"), 12).alias("votes"))
-        .join(owned, _PAIR, "left_anti")
-    )
-    best = first_rows_per_key(votes, ["customer_id"], [F.desc("votes"), "product_id"], count)
-    score = F.col("votes") / (F.col("owned") + POPULARITY_WEIGHT)
-    return best.join(owned_counts, "customer_id").withColumn("score", score)
+    return with_sum_before(scores, "rank", F.lit(1), ["group"], [F.desc("score"), "product_id"])
 
 
-def _ranks_to_offer(owned_counts: DataFrame, count: int) -> DataFrame:
-    """Popularity ranks that are sure to include ``count`` products that the customer lacks.
+def _offers(customers: DataFrame, rankings: DataFrame) -> DataFrame:
+    """Scored products that are sure to include the best ones that each customer lacks.
 
-    They are spread in blocks, since a reseller may own most of the catalogue.
+    Where a group has bought too few products for that, the ranking of all products joins in.
     """
-    last, first = F.col("owned") + (count - 1), F.col("first_rank")
+    lengths = materialize(rankings.groupBy("group").agg(F.count("*").alias("ranks")))
+    short = customers.join(lengths, "group").where(F.col("ranks") < F.col("ranks_needed"))
+    askers = customers.unionByName(short.drop("ranks").withColumn("group", F.lit(_NO_GROUP)))
+
+    # A reseller may own most of the catalogue, so their ranks are spread over tasks in blocks.
+    first, last = F.col("first_rank"), F.col("ranks_needed") - 1
     blocks = F.sequence(F.lit(0), last, F.lit(_RANKS_PER_BLOCK))
     ranks = F.sequence(first, F.least(first + (_RANKS_PER_BLOCK - 1), last))
     return (
-        owned_counts.withColumn("first_rank", F.explode(blocks))
+        askers.withColumn("first_rank", F.explode(blocks))
         .repartition("customer_id", "first_rank")
-        .select("customer_id", F.explode(ranks).alias("rank"))
+        .select("customer_id", "group", F.explode(ranks).alias("rank"))
+        .join(rankings, ["group", "rank"])
+        .groupBy(*_PAIR)
+        .agg(F.max("score").alias("score"))
     )
 
 
-def _hit_rate(suggestions: DataFrame, owned: DataFrame, later: DataFrame) -> tuple[float | None, int]:
-    new = later.join(owned, _PAIR, "left_anti").join(suggestions, "customer_id", "left_semi")
-    hits = new.join(suggestions, _PAIR, "left").groupBy("customer_id").agg(F.count("pos").alias("hits"))
-    return tuple(hits.agg(F.avg((F.col("hits") > 0).cast("int")), F.count("*")).first())
+def _hit_rate(suggestions: DataFrame, later: DataFrame) -> Measure:
+    was_suggested = F.col("pos").isNotNull().cast("int")
+    hits = later.join(suggestions, _PAIR, "left").groupBy("customer_id").agg(F.max(was_suggested))
+    return Measure(*hits.toDF("customer_id", "hit").agg(F.avg("hit"), F.count("*")).first())

@@ -55,9 +55,10 @@ def _standardised(customers: DataFrame) -> Column:
     """The logarithms of the measures at mean 0 and variance 1; a constant one becomes 0."""
     logs = [F.log1p(name) for name in _MEASURES]
     scales = customers.agg(*(F.struct(F.avg(log), F.stddev_pop(log)) for log in logs)).first()
-    return F.array(
-        *((log - mean) / spread if spread else F.lit(0.0) for log, (mean, spread) in zip(logs, scales))
-    )
+    axes = [
+        (log - mean) / spread if spread else F.lit(0.0) for log, (mean, spread) in zip(logs, scales)
+    ]
+    return F.array(*axes)
 
 
 def _nearest(centres: Sequence[Point]) -> Column:

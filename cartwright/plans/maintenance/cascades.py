@@ -88,7 +88,8 @@ def renumber_keys_cascade(
     warehouse = Warehouse(spark, data_dir, out_dir)
 
     def id_map(table: Table) -> DataFrame:
-        return with_position(warehouse.read(table).select("id").toDF("old_id"), ["old_id"], "new_id")
+        old_ids = warehouse.read(table).select(F.col("id").alias("old_id"))
+        return with_position(old_ids, ["old_id"], "new_id")
 
     maps = dict(zip(ID_MAPS, run_concurrently(spark, id_map, ID_MAPS)))
     changes = [replace(ID_MAPS[table], rows) for table, rows in maps.items()]

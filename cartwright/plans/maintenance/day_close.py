@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 
 from cartwright.functions.times import batch_time
 from cartwright.model.raw import ORDER_REQUESTS
-from cartwright.model.shop import PRODUCTS
 from cartwright.model.table import Table, fields
 from cartwright.operators.keys import with_match
-from cartwright.plans.catalog.search_index import index_changes, product_postings
+from cartwright.plans.catalog.search_index import plan_index
 from cartwright.plans.ingest.customers import plan_customer_load
 from cartwright.plans.ingest.events import plan_event_load
 from cartwright.plans.ingest.orders import plan_order_load
@@ -24,7 +23,9 @@ from cartwright.sources.warehouse import Planned, Shop, Warehouse, append, repla
 
 CLOSE_LOG = Table(
     "day_close_log",
-    fields(run_id="string", step_no="int", step_name="string", outcome="string", row_count="bigint"),
+    fields(
+        run_id="string", step_no="int", step_name="string", outcome="string", row_count="bigint"
+    ),
 )
 
 
@@ -52,7 +53,7 @@ def close_shop_day(
         "load_orders": lambda shop: plan_order_load(shop, now),
         "load_events": plan_event_load,
         "place_orders": lambda shop: _plan_placement(shop, now),
-        "search_index": _plan_index,
+        "search_index": plan_index,
         "statistics": lambda shop: _plan_table(TABLE_STATISTICS, exact_statistics(shop)),
         "revenue_report": lambda shop: _plan_table(REVENUE_REPORT, revenue_report(shop, terms)),
     }
@@ -63,8 +64,7 @@ def close_shop_day(
             continue
         with scratch_scope(spark):
             result, changes = plan(warehouse)
-            entry = result.groupBy("outcome").agg(F.count("*").alias("row_count"))
-            entry = entry.withColumns(
+            entry = _outcome_counts(result).withColumns(
                 {"run_id": F.lit(run_id), "step_no": F.lit(step_no), "step_name": F.lit(step_name)}
             )
             warehouse.publish([*changes, append(CLOSE_LOG, entry)], {mark: step_no})
@@ -74,23 +74,18 @@ def close_shop_day(
 def _plan_placement(shop: Shop, now: datetime) -> Planned:
     requests = shop.read(ORDER_REQUESTS)
     receipts, changes = plan_placement(shop, requests, now)
-    served = with_match(
-        requests.select("request_id").distinct(), "is_placed", "request_id", receipts.select("request_id")
-    )
+    request_ids = requests.select("request_id").distinct()
+    served = with_match(request_ids, "is_placed", "request_id", receipts.select("request_id"))
     outcome = F.when(F.col("is_placed"), "placed").otherwise("rejected")
     return Planned(served.withColumn("outcome", outcome), changes)
 
 
-def _plan_index(shop: Shop) -> Planned:
-    products = shop.read(PRODUCTS)
-    postings = materialize(product_postings(products))
-    return Planned(_as_written(postings), index_changes(postings, products))
-
-
 def _plan_table(table: Table, rows: DataFrame) -> Planned:
     rows = materialize(rows)
-    return Planned(_as_written(rows), [replace(table, rows)])
+    return Planned(rows, [replace(table, rows)])
 
 
-def _as_written(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("outcome", F.lit("written"))
+def _outcome_counts(result: DataFrame) -> DataFrame:
+    """A step whose rows have no outcome of their own has simply written them."""
+    outcome = F.col("outcome") if "outcome" in result.columns else F.lit("written")
+    return result.groupBy(outcome.alias("outcome")).agg(F.count("*").alias("row_count"))

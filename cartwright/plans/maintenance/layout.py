@@ -1,100 +1,68 @@
-"""Sorted copies of tables, which do for Parquet what secondary indexes do for a database.
-
-Within a copy every file covers a narrow range of the sort columns, so a filter on the leading
-ones skips most files by their min/max statistics. Declared labels also become folders.
-"""
-
-from collections.abc import Callable, Mapping
-from dataclasses import dataclass, field
+"""Arranging the warehouse's files so that the usual queries read little."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwright.functions.text import fold
-from cartwright.model.shop import ACCEPTED_EVENT_TYPES, ORDER_EVENTS, ORDERS, PRODUCTS
-from cartwright.model.table import Field, Table
+from cartwright.model.layouts import (
+    EVENTS_BY_TYPE,
+    ORDERS_BY_PAYMENT,
+    ORDERS_BY_STATUS,
+    PRODUCTS_BY_CATEGORY,
+    Layout,
+)
+from cartwright.model.shop import ACCEPTED_EVENT_TYPES
 from cartwright.operators.keys import union_all
 from cartwright.plans.catalog.browse import BUDGET
 from cartwright.plans.reports.revenue import REPORT_PERIOD
-from cartwright.sources.warehouse import Warehouse, replace
-
-
-@dataclass(frozen=True)
-class Layout:
-    """A copy of ``source`` in the order of ``columns``, and a typical filter that it serves.
-
-    ``folded`` adds folded copies of free-text columns. Sorting by those keeps all spellings of a
-    value together and lets a plain equality find them.
-    """
-
-    name: str
-    source: Table
-    columns: tuple[str, ...]
-    probe: Callable[[], Column]
-    partition_by: tuple[str, ...] = ()
-    folded: Mapping[str, str] = field(default_factory=dict)
-
-    @property
-    def table(self) -> Table:
-        """The copy as a warehouse table."""
-        return Table(
-            self.name,
-            self.source.fields + tuple(Field(name, "string") for name in self.folded),
-            derived=self.source.derived,
-            partition_by=self.partition_by,
-        )
-
-    def arrange(self, rows: DataFrame) -> DataFrame:
-        """Sort the rows. The id comes last, so that one frequent value can span many files."""
-        keys = {name: fold(F.col(text)) for name, text in self.folded.items()}
-        return rows.withColumns(keys).orderBy(*self.columns, "id")
-
-
-LAYOUTS = (
-    Layout(
-        "products_category_price",
-        PRODUCTS,
-        ("category", "price"),
-        lambda: (F.col("category") == "electronics") & F.col("price").between(*BUDGET),
-        partition_by=("category",),
-    ),
-    Layout(
-        "orders_status_created",
-        ORDERS,
-        ("status", "created_at"),
-        lambda: F.col("status") == "paid",
-        partition_by=("status",),
-    ),
-    Layout(
-        "orders_payment_paid",
-        ORDERS,
-        ("payment_status", "paid_at", "customer_id"),
-        lambda: (F.col("payment_status") == "paid") & REPORT_PERIOD.contains(F.col("paid_at")),
-        partition_by=("payment_status",),
-    ),
-    Layout(
-        "events_type_order",
-        ORDER_EVENTS,
-        ("event_type_key", "order_id"),
-        lambda: F.col("event_type_key").isin(*ACCEPTED_EVENT_TYPES),
-        folded={"event_type_key": "event_type"},
-    ),
-)
+from cartwright.sources.warehouse import Shop, Warehouse, replace
 
 
 def write_clustered_tables(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Replace the sorted copies, then answer each one's typical filter from what was written."""
+    """Replace the sorted copies, then answer each one's typical filter from what was written.
+
+    Catalogue filters, order lists and revenue reports on the warehouse use a copy by themselves,
+    for as long as its table stays unchanged.
+    """
     warehouse = Warehouse(spark, data_dir, out_dir)
+    is_affordable = F.col("price").between(*BUDGET)
+    was_paid_in_period = REPORT_PERIOD.contains(F.col("paid_at"))
+    probes = {
+        PRODUCTS_BY_CATEGORY: (F.col("category") == "electronics") & is_affordable,
+        ORDERS_BY_STATUS: F.col("status") == "paid",
+        ORDERS_BY_PAYMENT: (F.col("payment_status") == "paid") & was_paid_in_period,
+        EVENTS_BY_TYPE: F.col("event_type_key").isin(*ACCEPTED_EVENT_TYPES),
+    }
     warehouse.publish(
-        replace(layout.table, layout.arrange(warehouse.read(layout.source))) for layout in LAYOUTS
+        replace(layout.table, layout.arrange(warehouse.read(layout.source))) for layout in probes
     )
-    return union_all(_probed(layout, warehouse.read(layout.table)) for layout in LAYOUTS)
+    return union_all(_probed(warehouse, layout, probe) for layout, probe in probes.items())
 
 
-def _probed(layout: Layout, copy: DataFrame) -> DataFrame:
-    found = copy.where(layout.probe()).agg(
+def compact_tables(spark: SparkSession, warehouse_dir: str, max_parts: int = 16) -> DataFrame:
+    """Rewrite the tables that loads and streams have left in many small parts.
+
+    No row changes, but sorted copies and the search index count as outdated afterwards, so run
+    this before refreshing them. Returns the rewritten tables, with the parts that they had.
+    """
+    warehouse = Warehouse(spark, warehouse_dir, warehouse_dir)
+    changes, report = [], []
+    for name, published in warehouse.release.tables.items():
+        parts = len(published.parts) + len(published.updates)
+        if parts > max(max_parts, 1):
+            table = published.as_table(name)
+            evened_out = warehouse.read(table).hint("rebalance", *table.partition_by)
+            changes.append(replace(table, evened_out))
+            report.append((name, parts))
+    if changes:
+        warehouse.publish(changes)
+    return spark.createDataFrame(report, "table_name string, parts_before int")
+
+
+def _probed(shop: Shop, layout: Layout, probe: Column) -> DataFrame:
+    copy = shop.read(layout.table)
+    found = copy.where(probe).agg(
         F.count("*").alias("probe_rows"),
         F.min("id").alias("probe_min_id"),
         F.max("id").alias("probe_max_id"),

@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartwright.functions.labels import has_label
 from cartwright.functions.money import AMOUNT, loyalty_points, total
+from cartwright.model.layouts import ORDERS_BY_STATUS
 from cartwright.model.shop import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS
 from cartwright.model.table import Table, fields
 from cartwright.operators.integrity import naming
@@ -36,7 +38,7 @@ def deduct_stock(
     """
     warehouse = Warehouse(spark, data_dir, out_dir)
     products = warehouse.read(PRODUCTS)
-    orders = warehouse.read(ORDERS).where(F.col("status") == status)
+    orders = warehouse.read_arranged(ORDERS_BY_STATUS).where(has_label("status", status))
     demands = (
         naming(warehouse.read(ORDER_ITEMS), "order_id", orders)
         .groupBy("product_id")
@@ -46,7 +48,8 @@ def deduct_stock(
     before, demand = F.col("stock_before"), F.col("demand")
     outcome = F.when(demand == 0, "untouched").when(demand <= before, "deducted").otherwise("short")
     movements = materialize(
-        products.select(F.col("id").alias("product_id"), F.col("stock_quantity").alias("stock_before"))
+        products.select("id", "stock_quantity")
+        .toDF("product_id", "stock_before")
         .join(demands, "product_id", "full")
         .fillna({"demand": 0})
         .withColumn("stock_after", F.when(demand <= before, before - demand).otherwise(before))
@@ -67,7 +70,9 @@ def deduct_stock(
     return movements.where(before.isNotNull())
 
 
-def rollup_order_totals(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def rollup_order_totals(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Set each order's total to the sum of its lines, and return the orders whose total differed.
 
     A sum that is too large for the column is listed, but that order keeps its stored total.

@@ -3,12 +3,18 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwright.functions.json_values import elements, is_array_text, is_object_text, member
+from cartwright.functions.json_values import (
+    elements,
+    is_array_text,
+    is_object_text,
+    member,
+    number_text,
+)
 from cartwright.model.raw import ORDER_REQUESTS
 from cartwright.model.shop import CUSTOMERS, PRODUCTS, QUANTITY_BITS
 from cartwright.operators.allocation import refused_requests
 from cartwright.operators.keys import with_match
-from cartwright.operators.ordered import with_sum_before
+from cartwright.operators.running import with_sum_before
 from cartwright.sources.scratch import materialize
 from cartwright.sources.warehouse import Shop
 
@@ -79,20 +85,22 @@ def basket_lines(requests: DataFrame) -> DataFrame:
 
     Numbers beyond ``bigint`` are held at its maximum, which gets their request refused.
     """
-    names = ("product_id", "quantity")
     items = F.when(is_array_text(F.col("items_json")), elements(F.try_parse_json("items_json")))
-    texts = F.transform(
-        items, lambda item: F.struct(*(F.to_json(member(item, name)).alias(name) for name in names))
-    )
+    numbers = {
+        name: _positive_whole_number(member(F.col("item"), name))
+        for name in ("product_id", "quantity")
+    }
+    is_complete = F.col("product_id").isNotNull() & F.col("quantity").isNotNull()
+    # Filtering on the aggregate keeps Catalyst from reading each element's numbers twice.
     return (
-        requests.select("request_id", F.inline(texts))
-        .withColumns({name: _positive_whole_number(F.col(name)) for name in names})
-        .dropna()
+        requests.select("request_id", F.explode(items).alias("item"))
+        .withColumns(numbers)
         .groupBy("request_id", "product_id")
         .agg(
             F.coalesce(F.try_sum("quantity"), F.lit(_LARGEST_BIGINT)).alias("quantity"),
-            F.count("*").cast("int").alias("elements_merged"),
+            F.count_if(is_complete).cast("int").alias("elements_merged"),
         )
+        .where(F.col("elements_merged") > 0)
     )
 
 
@@ -143,10 +151,10 @@ def checked_requests(requests: DataFrame, lines: DataFrame, shop: Shop) -> DataF
         shop.read(CUSTOMERS).where("is_active").select("id"),
     )
 
+    why_empty = F.when(is_array_text(F.col("items_json")), EMPTY_BASKET).otherwise(NOT_AN_ARRAY)
     fault = (
-        F.when(~is_array_text(F.col("items_json")).eqNullSafe(True), NOT_AN_ARRAY)
+        F.when(F.col("items_count") == 0, why_empty)
         .when(F.col("max_quantity") > MAX_QUANTITY, QUANTITY_OUT_OF_RANGE)
-        .when(F.col("items_count") == 0, EMPTY_BASKET)
         .when(~F.col("has_active_customer"), NO_ACTIVE_CUSTOMER)
         .when(F.col("missing_products") > 0, UNKNOWN_PRODUCTS)
     )
@@ -163,10 +171,10 @@ def checked_requests(requests: DataFrame, lines: DataFrame, shop: Shop) -> DataF
     )
 
 
-def _positive_whole_number(json_text: Column) -> Column:
-    """The value of a JSON number, as Spark writes it, if that is positive and whole."""
+def _positive_whole_number(value: Column) -> Column:
+    """The value of a JSON number if that is positive and whole; null for anything else."""
     # Spark writes whole decimals as bare digits, and numbers given with an exponent as doubles.
-    as_double = json_text.try_cast("double")
-    is_whole = json_text.rlike(r"^\d+$|\.0$|E") & (as_double == F.rint(as_double))
-    exact = json_text.try_cast("decimal(38,0)").try_cast("bigint")
-    return F.when(is_whole & (as_double > 0), F.coalesce(exact, F.lit(_LARGEST_BIGINT)))
+    is_written_whole = number_text(value).rlike(r"^\d+$|\.0$|E")
+    as_double = value.try_cast("double")
+    is_wanted = is_written_whole & (as_double > 0) & (as_double == F.rint(as_double))
+    return F.when(is_wanted, F.coalesce(value.try_cast("bigint"), F.lit(_LARGEST_BIGINT)))

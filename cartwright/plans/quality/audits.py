@@ -69,9 +69,8 @@ def audit_check_rules(
         )
         for table in (CUSTOMER_INTAKE, PRODUCT_INTAKE, ORDER_INTAKE, EVENT_FEED)
     ]
-    lines = warehouse.read(ORDER_INTAKE).select("row_id", F.posexplode("order_lines").alias("index", "line"))
     found.append(
-        lines.select(
+        _intake_lines(warehouse).select(
             _name_of(ORDER_INTAKE),
             F.col("row_id").alias("row_key"),
             (F.col("index") + 1).alias("line_no"),
@@ -89,20 +88,20 @@ def audit_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     shop = Shop(spark, data_dir)
     texts = [
-        _repeated_texts(shop.read(table), shop.read(intake), table.unique_texts)
+        _repeated_texts(shop.read(table), shop.read(intake), table.unique_columns)
         for table, intake in _INTAKE_OF.items()
     ]
     is_repeated, nobody = F.col("count") > 1, F.lit(0).cast("bigint")
     prices = shop.read(PRODUCTS).groupBy("price").count().where(is_repeated)
-    lines = shop.read(ORDER_INTAKE).select("row_id", F.explode("order_lines.product_id").alias("product_id"))
-    products = lines.dropna().groupBy("row_id", "product_id").count().where(is_repeated)
+    lines = _intake_lines(shop).select("row_id", "line.product_id").dropna()
+    products = lines.groupBy("row_id", "product_id").count().where(is_repeated)
+    order_and_product = F.concat_ws(":", "row_id", "product_id")
     others = [
         prices.select(F.lit("price"), F.col("price").cast("string"), "count", nobody),
-        products.select(F.lit("order_product"), F.concat_ws(":", "row_id", "product_id"), nobody, "count"),
+        products.select(F.lit("order_product"), order_and_product, nobody, "count"),
     ]
-    return union_all(
-        found.toDF("key_name", "key_value", "stored_count", "intake_count") for found in texts + others
-    )
+    columns = ("key_name", "key_value", "stored_count", "intake_count")
+    return union_all(found.toDF(*columns) for found in texts + others)
 
 
 def audit_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,6 +133,11 @@ def normalize_product_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _intake_lines(shop: Shop) -> DataFrame:
+    lines = F.posexplode("order_lines").alias("index", "line")
+    return shop.read(ORDER_INTAKE).select("row_id", lines)
+
+
 def _name_of(table: Table) -> Column:
     return F.lit(table.name).alias("table_name")
 

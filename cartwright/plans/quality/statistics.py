@@ -5,7 +5,6 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwright.functions.text import fold
 from cartwright.model.shop import CUSTOMERS, ORDER_EVENTS, ORDER_ITEMS, ORDERS, PRODUCTS
 from cartwright.model.table import Table, fields
 from cartwright.operators.keys import union_all
@@ -66,13 +65,14 @@ def _estimate_distinct(value: Column) -> Column:
 
 def _statistics(shop: Shop, distinct_name: str, distinct: Callable[[Column], Column]) -> DataFrame:
     def measures(table: Table, name: str) -> Column:
-        value = fold(F.col(name)) if table[name].data_type == "string" else F.col(name)
+        # Ids are unique, so counting them spares the largest shuffles.
+        values = F.count(name) if table.key == (name,) else distinct(table[name].compared())
         return F.struct(
             F.lit(table.name).alias("table_name"),
             F.lit(name).alias("column_name"),
             F.count("*").alias("row_count"),
             F.count_if(F.isnull(name)).alias("null_count"),
-            distinct(value).alias(distinct_name),
+            values.alias(distinct_name),
         )
 
     profiles = union_all(

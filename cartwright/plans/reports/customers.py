@@ -8,7 +8,9 @@ from cartwright.model.shop import CUSTOMERS
 from cartwright.sources.warehouse import Shop
 
 
-def customers_on_domain(spark: SparkSession, data_dir: str, domain: str = "example.com") -> DataFrame:
+def customers_on_domain(
+    spark: SparkSession, data_dir: str, domain: str = "example.com"
+) -> DataFrame:
     """The customers whose e-mail ends in the domain, however it is spelled; subdomains match."""
     customers = Shop(spark, data_dir).read(CUSTOMERS)
     on_domain = fold(F.col("email")).endswith(fold_value(domain))

@@ -17,7 +17,8 @@ def city_courier_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     Orders without a city or courier, such as digital ones, form groups with a null there.
     """
     details, status = F.col("document"), F.col("status")
-    lacks_tracking = string_value(member(details, "courier.tracking")).isNull()
+    tracking = string_value(member(details, "courier.tracking"))
+    is_untracked = status.isin("shipped", "completed") & tracking.isNull()
     paid = F.when(F.col("payment_status") == "paid", F.col("total_amount"))
     return (
         Shop(spark, data_dir)
@@ -30,7 +31,7 @@ def city_courier_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(
             F.count("*").alias("orders_count"),
             F.count_if(status == "cancelled").alias("cancelled_count"),
-            F.count_if(status.isin("shipped", "completed") & lacks_tracking).alias("untracked_count"),
+            F.count_if(is_untracked).alias("untracked_count"),
             total(paid).alias("paid_amount"),
         )
     )
@@ -60,11 +61,11 @@ def delivery_hour_load(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.count("*").alias("orders"), F.sum(F.zeroifnull("weight")).alias("weight"))
     )
 
-    first_second = second_of_day(F.col("delivery_time_from"))
-    last_second = second_of_day(F.col("delivery_time_to")) - 1
-    hours = F.sequence(*((second / SECONDS_PER_HOUR).cast("int") for second in (first_second, last_second)))
+    first = second_of_day(F.col("delivery_time_from"))
+    last = second_of_day(F.col("delivery_time_to")) - 1
+    hours = F.sequence(*((second / SECONDS_PER_HOUR).cast("int") for second in (first, last)))
     return (
-        windows.withColumn("hour_of_day", F.explode(F.when(first_second <= last_second, hours)))
+        windows.withColumn("hour_of_day", F.explode(F.when(first <= last, hours)))
         .groupBy("delivery_date", "hour_of_day")
         .agg(F.sum("orders").alias("orders_count"), F.sum("weight").alias("weight_grams"))
     )

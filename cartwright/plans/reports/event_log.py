@@ -7,7 +7,7 @@ from cartwright.functions.addresses import format_network, network_prefix
 from cartwright.functions.text import fold
 from cartwright.functions.times import micros_between
 from cartwright.model.shop import ORDER_EVENTS, ORDERS
-from cartwright.operators.ordered import lower_median, with_last_before
+from cartwright.operators.running import lower_median, with_last_before
 from cartwright.sources.scratch import materialize
 from cartwright.sources.warehouse import Shop
 

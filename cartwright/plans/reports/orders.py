@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from cartwright.functions.addresses import format_address
 from cartwright.functions.json_values import member, number_text, parse_once, string_value
-from cartwright.functions.labels import label_number
+from cartwright.functions.labels import has_label, label_number
 from cartwright.functions.money import AMOUNT, TOTAL, total
-from cartwright.functions.text import fold, is_any_of
+from cartwright.functions.text import is_any_of
+from cartwright.model.layouts import ORDERS_BY_STATUS
 from cartwright.model.shop import (
     ACCEPTED_EVENT_TYPES,
     CUSTOMERS,
@@ -18,6 +19,7 @@ from cartwright.model.shop import (
     ORDERS,
 )
 from cartwright.operators.ordered import first_rows_per_key
+from cartwright.plans.reports.sales_lines import events_of
 from cartwright.sources.warehouse import Shop
 
 
@@ -52,8 +54,10 @@ def orders_with_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def orders_ready_to_pack(spark: SparkSession, data_dir: str, status: str = "paid") -> DataFrame:
     """The orders in one status: by default those that are paid and wait for packing."""
-    orders = _orders(Shop(spark, data_dir)).where(F.col("status") == status)
-    return orders.select("order_id", "order_number", "status", "payment_status", "total_amount")
+    orders = Shop(spark, data_dir).read_arranged(ORDERS_BY_STATUS)
+    return orders.where(has_label("status", status)).select(
+        F.col("id").alias("order_id"), "order_number", "status", "payment_status", "total_amount"
+    )
 
 
 def latest_orders_by_status(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFrame:
@@ -95,7 +99,7 @@ def reconcile_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     shop = Shop(spark, data_dir)
     signed = F.when(F.col("kind") == "paid", F.col("amount")).otherwise(-F.col("amount"))
     logged = (
-        _transactions(shop.read(ORDER_EVENTS))
+        _transactions(shop)
         .groupBy("order_id")
         .agg(F.count("*").alias("transactions_count"), total(signed).alias("logged_amount"))
     )
@@ -114,12 +118,12 @@ def _orders(shop: Shop) -> DataFrame:
     return shop.read(ORDERS).withColumnRenamed("id", "order_id")
 
 
-def _transactions(events: DataFrame) -> DataFrame:
+def _transactions(shop: Shop) -> DataFrame:
     """Each payment and refund once, with the amount of the first event that reports it."""
     payload = F.col("document")
     return (
-        events.withColumn("kind", fold(F.col("event_type")))
-        .where(F.col("kind").isin("paid", "refunded"))
+        events_of(shop, ["paid", "refunded"])
+        .withColumnRenamed("event_type_key", "kind")
         .withColumn("document", parse_once("payload"))
         .withColumn("transaction_id", string_value(member(payload, "transaction_id")))
         .withColumn("amount", number_text(member(payload, "amount")))

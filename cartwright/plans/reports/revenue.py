@@ -157,10 +157,16 @@ def revenue_report(shop: Shop, terms: ReportTerms, form: _Form = _ORIGINAL) -> D
     """The rows of the report."""
     measures = _customer_measures(shop, terms)
     admitted = _candidates(shop, measures, terms).where(_reaches_threshold(measures, form, terms))
-    best = first_rows(admitted, [F.desc("revenue"), F.desc("last_paid_at"), "customer_id"], terms.limit)
-    best = best.withColumn("product_id", F.col(form.top_line)["product_id"])
-    titled = product_columns(shop, "title").join(F.broadcast(best), "product_id")
-    report = titled.withColumnsRenamed({"title": "top_product", form.events: "accepted_events_count"})
+    best_first = [F.desc("revenue"), F.desc("last_paid_at"), "customer_id"]
+    best = first_rows(admitted, best_first, terms.limit).withColumns(
+        {
+            "product_id": F.col(form.top_line)["product_id"],
+            "accepted_events_count": F.col(form.events),
+        }
+    )
+    # Titles are looked up last, for at most `limit` rows.
+    titles = product_columns(shop, "title").withColumnRenamed("title", "top_product")
+    report = titles.join(F.broadcast(best), "product_id")
     return REVENUE_REPORT.conform(report).orderBy("pos").limit(terms.limit)
 
 
@@ -230,7 +236,8 @@ def _customer_measures(shop: Shop, terms: ReportTerms) -> DataFrame:
 
 
 def _eligible_customers(shop: Shop, terms: ReportTerms) -> DataFrame:
-    customers = shop.read(CUSTOMERS).where(F.col("is_active") & (F.col("rating") >= terms.min_rating))
+    is_eligible = F.col("is_active") & (F.col("rating") >= terms.min_rating)
+    customers = shop.read(CUSTOMERS).where(is_eligible)
     return customers.select(F.col("id").alias("customer_id"), "full_name", "email")
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from cartwright.functions.json_values import elements, member, strings_in
 from cartwright.functions.money import TOTAL, total
 from cartwright.functions.times import utc_date, utc_month
-from cartwright.model.shop import CUSTOMERS, ORDERS
+from cartwright.model.shop import CUSTOMERS, ORDER_ITEMS, ORDERS
 from cartwright.operators.ordered import first_rows_per_key
 from cartwright.plans.reports.sales_lines import (
     dated_paid_orders,
@@ -44,20 +44,31 @@ def category_revenue_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     Lines of products that are not stored count under ``unknown``.
     """
     shop = Shop(spark, data_dir)
-    orders = dated_paid_orders(shop).withColumn("month_start", utc_month(F.col("paid_at")))
-    lines = lines_of(shop, orders).join(product_columns(shop, "category"), "product_id", "left")
-    undiscounted = F.col("quantity") * F.col("unit_price")
-    return (
-        lines.fillna({"category": "unknown"})
-        .groupingSets([["month_start", "category"], ["month_start"]], "month_start", "category")
-        .agg(
-            F.count_distinct("order_id").alias("orders_count"),
-            F.count_distinct("customer_id").alias("buyers_count"),
-            F.sum("quantity").alias("units"),
-            total("line_total").alias("revenue"),
-            total(undiscounted - F.col("line_total")).alias("discount_amount"),
+    # Lines are summed per order first. Two distinct counts at once would triple the rows.
+    sums = [F.sum(name).alias(name) for name in ("units", "revenue", "undiscounted")]
+    per_order = (
+        shop.read(ORDER_ITEMS)
+        .join(product_columns(shop, "category"), "product_id", "left")
+        .join(dated_paid_orders(shop), "order_id")
+        .select(
+            "order_id",
+            "customer_id",
+            utc_month(F.col("paid_at")).alias("month_start"),
+            F.array(F.coalesce("category", F.lit("unknown")), F.lit("all")).alias("category"),
+            F.col("quantity").alias("units"),
+            F.col("line_total").alias("revenue"),
+            (F.col("quantity") * F.col("unit_price")).alias("undiscounted"),
         )
-        .fillna({"category": "all"})
+        .withColumn("category", F.explode("category"))
+        .groupBy("month_start", "category", "customer_id", "order_id")
+        .agg(*sums)
+    )
+    return per_order.groupBy("month_start", "category").agg(
+        F.count("*").alias("orders_count"),
+        F.count_distinct("customer_id").alias("buyers_count"),
+        F.sum("units").alias("units"),
+        total("revenue").alias("revenue"),
+        total(F.col("undiscounted") - F.col("revenue")).alias("discount_amount"),
     )
 
 

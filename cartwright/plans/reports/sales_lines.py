@@ -5,14 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartwright.functions.text import is_any_of
-from cartwright.model.shop import ORDER_EVENTS, ORDER_ITEMS, ORDERS, PRODUCTS
+from cartwright.functions.labels import has_label
+from cartwright.model.layouts import EVENTS_BY_TYPE, ORDERS_BY_PAYMENT, PRODUCTS_BY_CATEGORY
+from cartwright.model.shop import ORDER_ITEMS, PRODUCTS
 from cartwright.sources.warehouse import Shop
 
 
 def paid_orders(shop: Shop) -> DataFrame:
     """``order_id``, ``customer_id``, ``total_amount`` and the possibly null ``paid_at``."""
-    orders = shop.read(ORDERS).where(F.col("payment_status") == "paid")
+    orders = shop.read_arranged(ORDERS_BY_PAYMENT).where(F.col("payment_status") == "paid")
     return orders.select(F.col("id").alias("order_id"), "customer_id", "total_amount", "paid_at")
 
 
@@ -33,11 +34,15 @@ def product_columns(shop: Shop, *columns: str) -> DataFrame:
 
 def products_of(shop: Shop, categories: Sequence[str]) -> DataFrame:
     """The ``product_id`` of every product in the categories."""
-    products = product_columns(shop, "category")
-    return products.where(F.col("category").isin(*categories)).drop("category")
+    products = shop.read_arranged(PRODUCTS_BY_CATEGORY).where(has_label("category", *categories))
+    return products.select(F.col("id").alias("product_id"))
+
+
+def events_of(shop: Shop, event_types: Sequence[str]) -> DataFrame:
+    """The events of the types, however they are spelled. ``event_type_key`` is the folded type."""
+    return shop.read_arranged(EVENTS_BY_TYPE).where(has_label("event_type_key", *event_types))
 
 
 def event_counts(shop: Shop, event_types: Sequence[str]) -> DataFrame:
-    """``events_count`` for each order that has events of the types, however they are spelled."""
-    events = shop.read(ORDER_EVENTS).where(is_any_of(F.col("event_type"), event_types))
-    return events.groupBy("order_id").agg(F.count("*").alias("events_count"))
+    """``events_count`` for each order that has events of the types."""
+    return events_of(shop, event_types).groupBy("order_id").agg(F.count("*").alias("events_count"))

@@ -1,30 +1,32 @@
 """Reading the shop's tables, and publishing changes to several of them at once.
 
-A folder of exports holds one ``<table>.parquet`` per table and is never written to. Jobs publish
-to a warehouse folder instead::
+A folder of exports holds one ``<table>.parquet`` per table, and jobs never change those files.
+They publish to a warehouse folder instead::
 
     <warehouse>/<table>/part=<id>/...     plain Parquet, written once and never changed
     <warehouse>/_releases/<number>.json   the parts that make up each table
-
-Parquet has no commit across tables, so a job writes new parts first and the release file last.
-Readers follow the newest release and therefore see all of a job's changes or none.
 """
 
-import json
+import dataclasses
+import logging
 from collections.abc import Iterable, Mapping
-from dataclasses import asdict, dataclass, field
+from functools import reduce
 from typing import Literal, NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cartwright.model.layouts import Layout
 from cartwright.model.table import Table
 from cartwright.session import apply_job_settings, run_concurrently
 from cartwright.sources.files import Folder
+from cartwright.sources.releases import Published, commit_release, newest_release
 from cartwright.sources.scratch import new_folder
 
+logger = logging.getLogger(__name__)
+
 MAX_UPDATE_PARTS = 8
-"""Merges that a table gathers before it is rewritten; each one costs its readers a join."""
+"""The merges that a table gathers before it is written whole again."""
 
 
 class Change(NamedTuple):
@@ -57,23 +59,6 @@ def merge(table: Table, rows: DataFrame) -> Change:
     return Change("merge", table, rows)
 
 
-@dataclass(frozen=True)
-class Release:
-    """One published state of a warehouse.
-
-    ``parts`` and ``updates`` list each table's folders, oldest first, and ``changed_in`` has the
-    release that last changed it. ``marks`` records how far restartable jobs have come. Tables
-    without parts are still those of the ``source`` folder.
-    """
-
-    source: str
-    number: int = 0
-    parts: dict[str, list[str]] = field(default_factory=dict)
-    updates: dict[str, list[str]] = field(default_factory=dict)
-    changed_in: dict[str, int] = field(default_factory=dict)
-    marks: dict[str, int] = field(default_factory=dict)
-
-
 class Shop:
     """The tables of a folder of exports, or of a warehouse as it was when it was opened."""
 
@@ -82,51 +67,67 @@ class Shop:
         self.spark = spark
         self._folder = Folder(spark, folder)
         self.path = self._folder.qualified_path()
-        self.release = self._newest_release()
+        self.release = newest_release(self._folder)
+        self._source = self._open_source()
 
     def read(self, table: Table) -> DataFrame:
         """The table's rows under its declared schema, derived columns included."""
-        if table.name in self.release.parts:
-            rows = self._read_parts(table, self.release.parts[table.name])
-            for part in self.release.updates[table.name]:
-                rows = _merged(table, rows, self._read_parts(table, [part]))
-            return rows
-        if self.release.source != self.path:
-            return Shop(self.spark, self.release.source).read(table)
+        if table.name in self.release.tables:
+            return self._read_published(table)
+        if self._source:
+            return self._source.read(table)
         if table.exported:
-            export = f"{self.path}/{table.name}.parquet"
+            export = f"{self.path}/{table.export_name}"
             return table.with_derived(self.spark.read.schema(table.export_schema).parquet(export))
+        # The limit lets Catalyst see that the table is empty and drop the joins with it.
         return self.spark.createDataFrame([], table.schema).limit(0)
 
+    def read_arranged(self, layout: Layout) -> DataFrame:
+        """A table's rows from its sorted copy, or from the table if that copy is not up to date."""
+        if self.is_current(layout.table, derived_from=layout.source):
+            return self.read(layout.table)
+        return layout.with_folded_keys(self.read(layout.source))
+
     def is_current(self, table: Table, derived_from: Table) -> bool:
-        """Whether a derived table has been published, and its origin not changed since."""
-        changed_in = self.release.changed_in
-        return changed_in.get(table.name, -1) >= changed_in.get(derived_from.name, 0)
+        """Whether a derived table has been published, and its origin has not changed since."""
+        derived, origin = (self.release.tables.get(each.name) for each in (table, derived_from))
+        if derived:
+            origin_changed_in = origin.changed_in if origin else self.release.source_since
+            return derived.changed_in >= origin_changed_in
+        return bool(not origin and self._source and self._source.is_current(table, derived_from))
+
+    def published_tables(self) -> dict[str, Table]:
+        """Every table that a job has published here or in the source, by name."""
+        inherited = self._source.published_tables() if self._source else {}
+        return inherited | {name: each.as_table(name) for name, each in self.release.tables.items()}
+
+    def exports_path(self) -> str:
+        """The folder in which the raw inputs arrive."""
+        return self._source.exports_path() if self._source else self.path
+
+    def _open_source(self) -> "Shop | None":
+        return None if self.release.source == self.path else Shop(self.spark, self.release.source)
+
+    def _read_published(self, table: Table) -> DataFrame:
+        published = self.release.tables[table.name]
+        rows = self._read_parts(table, published.parts)
+        if not published.updates:
+            return rows
+        # The updates are settled among themselves, so that the bulk of the table is joined once.
+        updates = (self._read_parts(table, [part]) for part in published.updates)
+        newest = reduce(lambda older, newer: _merged(table, older, newer), updates)
+        kept = rows.join(self._read_parts(table, published.updates), list(table.key), "left_anti")
+        return newest.unionByName(kept)
 
     def _read_parts(self, table: Table, parts: list[str]) -> DataFrame:
         base = f"{self.path}/{table.name}"
         reader = self.spark.read.schema(table.schema).format(table.file_format)
         rows = reader.option("basePath", base).load([f"{base}/{part}" for part in parts])
-        return rows.select(*(column.name for column in table.fields + table.derived))
-
-    def _newest_release(self) -> Release:
-        # Releases are numbered without gaps, so bisection finds the newest without a listing.
-        present, absent = 0, 1
-        while self._folder.holds(_release_file(absent)):
-            present, absent = absent, absent * 2
-        while absent - present > 1:
-            middle = (present + absent) // 2
-            if self._folder.holds(_release_file(middle)):
-                present = middle
-            else:
-                absent = middle
-        if not present:
-            return Release(source=self.path)
-        return Release(**json.loads(self._folder.read_text(_release_file(present))))
+        return rows.select(*table.columns)
 
 
 class Warehouse(Shop):
-    """A warehouse opened for writing, which takes the tables it lacks from ``data_dir``.
+    """A warehouse opened for writing, which takes the tables that it lacks from ``data_dir``.
 
     Without ``out_dir`` it is a new one in the shared folder. It has one writer at a time: a job
     that finds a release it has not read fails with ``FileExistsError`` and publishes nothing.
@@ -135,7 +136,11 @@ class Warehouse(Shop):
     def __init__(self, spark: SparkSession, data_dir: str, out_dir: str | None = None) -> None:
         super().__init__(spark, out_dir or new_folder(spark, "warehouse"))
         source = Folder(spark, data_dir).qualified_path()
-        self.release = Release(**asdict(self.release) | {"source": source})
+        if source not in (self.path, self.release.source):
+            self.release = dataclasses.replace(
+                self.release, source=source, source_since=self._next_number
+            )
+            self._source = self._open_source()
 
     def publish(self, changes: Iterable[Change], marks: Mapping[str, int] | None = None) -> None:
         """Write the changes, at most one per table, and make them visible together."""
@@ -143,17 +148,16 @@ class Warehouse(Shop):
         names = [change.table.name for change in changes]
         if len(set(names)) < len(names):
             raise ValueError(f"A release can change a table only once, but got {names}")
-        written = dict(zip(names, run_concurrently(self.spark, self._write, changes)))
-        release = Release(
-            source=self.release.source,
-            number=self.release.number + 1,
-            parts=self.release.parts | {name: parts for name, (parts, _) in written.items()},
-            updates=self.release.updates | {name: parts for name, (_, parts) in written.items()},
-            changed_in=self.release.changed_in | dict.fromkeys(names, self.release.number + 1),
+        written = run_concurrently(self.spark, self._write, changes)
+        release = dataclasses.replace(
+            self.release,
+            number=self._next_number,
+            tables=self.release.tables | dict(zip(names, written)),
             marks=self.release.marks | dict(marks or {}),
         )
-        self._folder.create_text(_release_file(release.number), json.dumps(asdict(release)))
+        commit_release(self._folder, release)
         self.release = release
+        logger.info("Published release %d of %s: %s", release.number, self.path, ", ".join(names))
 
     def carry_out(self, planned: Planned) -> DataFrame:
         """Publish a step's changes and return its result."""
@@ -165,36 +169,44 @@ class Warehouse(Shop):
         self.publish([replace(table, rows)])
         return self.read(table)
 
-    def _write(self, change: Change) -> tuple[list[str], list[str]]:
-        """Write one part and return the parts and updates that the table then consists of.
+    @property
+    def _next_number(self) -> int:
+        return self.release.number + 1
+
+    def _write(self, change: Change) -> Published:
+        """Write one part, and return what the table then consists of.
 
-        A table is written whole the first time. Later appends and merges write only their rows.
+        A table is written whole the first time, so that it no longer depends on its export. Later
+        appends and merges write only their own rows.
         """
         mode, table, rows = change
-        rows = table.conform(rows)
-        if table.name in self.release.parts:
-            parts, updates = self.release.parts[table.name], self.release.updates[table.name]
+        rows, before = table.conform(rows), self.release.tables.get(table.name)
+        if before and mode == "append":
+            parts, updates = [*before.parts, self._write_part(table, rows)], before.updates
+        elif before and mode == "merge" and len(before.updates) < MAX_UPDATE_PARTS:
+            parts, updates = before.parts, [*before.updates, self._write_part(table, rows)]
+        else:
             if mode == "append":
-                return [*parts, self._write_part(table, rows)], updates
-            if mode == "merge" and len(updates) < MAX_UPDATE_PARTS:
-                return parts, [*updates, self._write_part(table, rows)]
-        if mode == "append":
-            rows = self.read(table).unionByName(rows)
-        elif mode == "merge":
-            rows = _merged(table, self.read(table), rows)
-        return [self._write_part(table, rows)], []
+                rows = self.read(table).unionByName(rows)
+            elif mode == "merge":
+                rows = _merged(table, self.read(table), rows)
+            parts, updates = [self._write_part(table, rows)], []
+        return Published(
+            columns=table.columns,
+            key=list(table.key),
+            partition_by=list(table.partition_by),
+            file_format=table.file_format,
+            parts=parts,
+            updates=updates,
+            changed_in=self._next_number,
+        )
 
     def _write_part(self, table: Table, rows: DataFrame) -> str:
-        part = f"part=r{self.release.number + 1}-{uuid4().hex}"
+        part = f"part=r{self._next_number}-{uuid4().hex}"
         writer = rows.write.format(table.file_format).partitionBy(*table.partition_by)
         writer.save(f"{self.path}/{table.name}/{part}")
         return part
 
 
 def _merged(table: Table, rows: DataFrame, newer: DataFrame) -> DataFrame:
-    kept = rows.join(newer, list(table.key), "left_anti")
-    return newer.unionByName(kept)
-
-
-def _release_file(number: int) -> str:
-    return f"_releases/{number:012d}.json"
+    return newer.unionByName(rows.join(newer, list(table.key), "left_anti"))

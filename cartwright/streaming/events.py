@@ -141,10 +141,10 @@ def stream_customer_revenue(
     """
     warehouse = Warehouse(spark, data_dir, out_dir)
     is_accepted = is_any_of(F.col("event_type"), terms.event_types)
-    confirmed = read_stream(warehouse, EVENT_FEED, pace).where(is_accepted).select("order_id").dropna()
-    sales = materialize(wanted_sales(warehouse, terms))
-    revenue = monthly_customer_revenue(first_deliveries(confirmed, "order_id").join(sales, "order_id"))
-    return _keep_current(warehouse, CONFIRMED_REVENUE, revenue, pace)
+    accepted = read_stream(warehouse, EVENT_FEED, pace).where(is_accepted)
+    confirmed = first_deliveries(accepted.select("order_id").dropna(), "order_id")
+    sales = confirmed.join(materialize(wanted_sales(warehouse, terms)), "order_id")
+    return _keep_current(warehouse, CONFIRMED_REVENUE, monthly_customer_revenue(sales), pace)
 
 
 def _keep_current(warehouse: Warehouse, table: Table, groups: DataFrame, pace: Pace) -> DataFrame:

@@ -45,6 +45,10 @@ def stream_price_updates(
         )
         return [merge(PRODUCTS, updated), merge(PRICE_SOURCES, updated)]
 
-    usable = read_stream(warehouse, PRODUCT_INTAKE, pace).where(_PRICE_UPDATE.first_violation().isNull())
-    run_stream(warehouse, "price_updates", usable.select("row_id", sku_key, *values), plan_batch, pace)
+    usable = (
+        read_stream(warehouse, PRODUCT_INTAKE, pace)
+        .where(_PRICE_UPDATE.first_violation().isNull())
+        .select("row_id", sku_key, *values)
+    )
+    run_stream(warehouse, "price_updates", usable, plan_batch, pace)
     return catalogue().select("product_id", *values, "source_row_id")

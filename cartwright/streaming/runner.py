@@ -45,7 +45,7 @@ class Pace:
 def read_stream(warehouse: Warehouse, table: Table, pace: Pace) -> DataFrame:
     """A raw input as a stream, under its declared schema. New rows arrive as new files."""
     # As a pattern, the path may name a single file as well as a folder of files.
-    path = f"{warehouse.release.source}/{{{table.name}.parquet}}"
+    path = f"{warehouse.exports_path()}/{{{table.export_name}}}"
     return pace.reader(warehouse.spark).schema(table.export_schema).parquet(path)
 
 

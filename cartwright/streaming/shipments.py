@@ -13,7 +13,7 @@ from cartwright.functions.text import fold
 from cartwright.functions.times import MICROS_PER_SECOND, micros_between
 from cartwright.model.raw import EVENT_FEED
 from cartwright.model.table import Table, fields
-from cartwright.operators.ordered import with_last_before
+from cartwright.operators.running import with_last_before
 from cartwright.sources.scratch import materialize
 from cartwright.sources.warehouse import Change, Warehouse, append, merge
 from cartwright.streaming.runner import Pace, first_deliveries, read_stream, run_stream
@@ -48,8 +48,8 @@ def stream_paid_to_shipped(
     warehouse = Warehouse(spark, data_dir, out_dir)
 
     def plan_batch(new: DataFrame) -> list[Change]:
-        known = warehouse.read(MILESTONES).unionByName(new)
-        return [append(MILESTONES, new), merge(PAYMENT_SHIPMENTS, _paired_again(known, new, within))]
+        paired = _paired_again(warehouse.read(MILESTONES).unionByName(new), new, within)
+        return [append(MILESTONES, new), merge(PAYMENT_SHIPMENTS, paired)]
 
     milestones = (
         read_stream(warehouse, EVENT_FEED, pace)
@@ -70,7 +70,8 @@ def _paired_again(known: DataFrame, new: DataFrame, within: timedelta) -> DataFr
     spans = materialize(
         new.groupBy("order_id").agg((F.min(at) - within).alias("since"), F.max(at).alias("until"))
     )
-    nearby = known.join(spans, "order_id").where(at.between(F.col("since"), F.col("until") + within))
+    is_nearby = at.between(F.col("since"), F.col("until") + within)
+    nearby = materialize(known.join(spans, "order_id").where(is_nearby))
 
     # Going back in time, the last shipment seen is the first one at or after the payment.
     latest_first = [at.desc(), "is_payment", "message_id"]

@@ -15,9 +15,10 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run a statement over the folder's tables."""
     with duckdb.connect() as database:
         for table in SHOP_TABLES + RAW_TABLES:
-            path = Path(data_dir, f"{table.name}.parquet")
-            database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table.name)
-        return database.execute(sql).to_arrow_table()
+            path = Path(data_dir, table.export_name)
+            files = path / "*.parquet" if path.is_dir() else path
+            database.read_parquet(str(files)).create_view(table.name)
+        return database.sql(sql).to_arrow_table()
 
 
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
