@@ -15,7 +15,7 @@ from cartwright.model.shop import shop_table
 from cartwright.model.table import Table
 from cartwright.operators.integrity import not_naming, repeated_values, with_broken_rule
 from cartwright.operators.keys import union_all, with_new_ids
-from cartwright.plans.adhoc.queries import run_query
+from cartwright.plans.adhoc.queries import query_result
 from cartwright.plans.maintenance.cascades import plan_delete
 from cartwright.sources.scratch import materialize
 from cartwright.sources.warehouse import Shop, Warehouse, append, merge
@@ -39,7 +39,7 @@ def insert_rows(
     address may be given as text.
     """
     warehouse, table = Warehouse(spark, data_dir, out_dir), shop_table(table_name)
-    given = run_query(spark, data_dir, query)
+    given = query_result(warehouse, query)
     _require_settable(table, given.columns)
     numbered = with_new_ids(given, given.columns, warehouse.read(table))
     rows = _checked(warehouse, table, _typed(table, table.with_defaults(numbered, batch_time(now))))

@@ -28,7 +28,11 @@ def run_query(spark: SparkSession, data_dir: str, query: str) -> DataFrame:
     A view with a packed ``source_ip`` also shows it as ``source_ip_text``. Spark compares text
     exactly; write ``COLLATE UNICODE_CI_AI`` to ignore case and accents.
     """
-    shop = Shop(spark, data_dir)
+    return query_result(Shop(spark, data_dir), query)
+
+
+def query_result(shop: Shop, query: str) -> DataFrame:
+    """The rows of ``run_query``."""
     for name, table in _tables_of(shop).items():
         # Opening a table lists its files, so tables that the query cannot name are left alone.
         if name in query.lower():
@@ -36,7 +40,7 @@ def run_query(spark: SparkSession, data_dir: str, query: str) -> DataFrame:
             if table.columns.get("source_ip") == "binary":
                 rows = rows.withColumn("source_ip_text", format_address(F.col("source_ip")))
             rows.createOrReplaceTempView(name)
-    return spark.sql(query)
+    return shop.spark.sql(query)
 
 
 def _tables_of(shop: Shop) -> dict[str, Table]:

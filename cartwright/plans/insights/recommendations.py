@@ -31,7 +31,7 @@ GROUPING_PASSES = 3
 PRIOR_CUSTOMERS = 100
 """Every group is joined by this many average customers, which steadies the small ones."""
 
-_NO_GROUP = 0
+_EVERYONE = 0
 _PAIR = ["customer_id", "product_id"]
 _RANKS_PER_BLOCK = 1_000
 
@@ -47,7 +47,7 @@ def recommend_products(
     """Suggest to every buyer the ``count`` best products that they have not bought.
 
     A product's score is the number of customers in the buyer's taste group who bought it, smoothed
-    by its share of all customers. A product that none of them bought scores that share alone.
+    by its share of all customers.
 
     Orders from ``learn_before`` on are used only to report the hit rate: the share of customers
     buying something new who were suggested any of it.
@@ -61,7 +61,6 @@ def recommend_products(
         owned.groupBy("customer_id")
         .agg((F.count("*") + count).alias("ranks_needed"))
         .join(buyer_groups(owned, taste_groups, GROUPING_PASSES), "customer_id", "left")
-        .fillna({"group": _NO_GROUP})
     )
     offers = _offers(customers, materialize(_rankings(owned, customers)))
     new_to_them = offers.join(owned, _PAIR, "left_anti")
@@ -86,17 +85,20 @@ def _first_purchases(shop: Shop) -> DataFrame:
 
 
 def _rankings(owned: DataFrame, customers: DataFrame) -> DataFrame:
-    """Each group's products with ``score`` and ``rank`` from 0. ``_NO_GROUP`` has all products."""
+    """The products that each group has bought, with ``score`` and ``rank`` from 0.
+
+    ``_EVERYONE`` ranks all products by the score that they have for a group that has not.
+    """
     all_customers = customers.agg(F.count("*")).scalar()
     owned_by_group = owned.join(customers, "customer_id")
     buyers = materialize(owned_by_group.groupBy("group", "product_id").count())
-    shares = buyers.groupBy("product_id").agg((F.sum("count") / all_customers).alias("score"))
-    smoothed = F.col("count") + PRIOR_CUSTOMERS * F.col("score")
+    prior = PRIOR_CUSTOMERS * F.sum("count") / all_customers
+    priors = buyers.groupBy("product_id").agg(prior.alias("score"))
     scores = materialize(
-        buyers.where(F.col("group") != _NO_GROUP)
-        .join(shares, "product_id")
-        .select("group", "product_id", smoothed.alias("score"))
-        .unionByName(shares.withColumn("group", F.lit(_NO_GROUP)))
+        buyers.dropna()
+        .join(priors, "product_id")
+        .select("group", "product_id", (F.col("count") + F.col("score")).alias("score"))
+        .unionByName(priors.withColumn("group", F.lit(_EVERYONE)))
     )
     return with_sum_before(scores, "rank", F.lit(1), ["group"], [F.desc("score"), "product_id"])
 
@@ -104,11 +106,9 @@ def _rankings(owned: DataFrame, customers: DataFrame) -> DataFrame:
 def _offers(customers: DataFrame, rankings: DataFrame) -> DataFrame:
     """Scored products that are sure to include the best ones that each customer lacks.
 
-    Where a group has bought too few products for that, the ranking of all products joins in.
+    Both of a customer's rankings are read deeply enough to get past everything that they own.
     """
-    lengths = materialize(rankings.groupBy("group").agg(F.count("*").alias("ranks")))
-    short = customers.join(lengths, "group").where(F.col("ranks") < F.col("ranks_needed"))
-    askers = customers.unionByName(short.drop("ranks").withColumn("group", F.lit(_NO_GROUP)))
+    askers = customers.withColumn("group", F.explode(F.array("group", F.lit(_EVERYONE)))).dropna()
 
     # A reseller may own most of the catalogue, so their ranks are spread over tasks in blocks.
     first, last = F.col("first_rank"), F.col("ranks_needed") - 1

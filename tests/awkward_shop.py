@@ -10,7 +10,8 @@ ACUTE = "\N{COMBINING ACUTE ACCENT}"
 MICROSECOND = timedelta(microseconds=1)
 UNKNOWN_ID = 999_999
 
-NOT_OBJECTS = (None, "", " ", "null", "[]", "7", '"text"', "true", "{", '{"a": 1} x', "{}{}", "{},1", "{}]")
+MALFORMED = ("", " ", "{", '{"a": 1} x', "{}{}", "{},1", "{}]")
+NOT_OBJECTS = (None, "null", "[]", "7", '"text"', "true", *MALFORMED)
 ODD_OBJECTS = (" {} ", '\r\n\t{"a": [1, {"b": null}]}\n', '{"a": 1, "a": 2}')
 
 ODD_VALUES = (
@@ -63,7 +64,8 @@ def _customers(shop):
     shop.customer(5, is_active=False, phone="abcd")
     shop.customer(2**33, loyalty_points=2**32 - 1)
     for key, value in enumerate(ODD_VALUES, start=10):
-        shop.customer(key, phone="public", preferences=f'{{"n": 1.5, "favorite_categories": {value}}}')
+        preferences = f'{{"n": 1.5, "favorite_categories": {value}}}'
+        shop.customer(key, phone="public", preferences=preferences)
 
 
 def _products(shop):
@@ -74,7 +76,8 @@ def _products(shop):
     shop.product(5, price="99999999.99", stock_quantity=2**32 - 1, description="")
     shop.product(6, price="2490", stock_quantity=0, title="Йод CAFÉ")
     for key, value in enumerate(ODD_VALUES, start=10):
-        attributes = f'{{"color": {value}, "features": {value}, "dimensions": {{"width_mm": {value}}}}}'
+        dimensions = f'{{"width_mm": {value}}}'
+        attributes = f'{{"color": {value}, "features": {value}, "dimensions": {dimensions}}}'
         shop.product(key, attributes=attributes, category="books")
         shop.product(key + 40, attributes=f'{{"dimensions": {value}, "material": {value}}}')
     for key in range(100, 170):
@@ -84,7 +87,7 @@ def _products(shop):
 def _orders(shop):
     may, june, day = datetime(2026, 5, 1), datetime(2026, 6, 1), date(2026, 5, 5)
     shop.order(1, 1, paid_at=may, total_amount="150", order_number="ord-9999999998")
-    shop.order(2, 1, paid_at=june - MICROSECOND, total_amount="199.99", order_number="ORD-0000000001")
+    shop.order(2, paid_at=june - MICROSECOND, total_amount="199.99", order_number="ORD-0000000001")
     shop.order(3, 2, paid_at=june, created_at=june)
     shop.order(4, 2, paid_at=may - MICROSECOND, created_at=may - MICROSECOND, status="shipped")
     shop.order(5, 2, paid_at=None, status="new")
@@ -99,7 +102,12 @@ def _orders(shop):
         shop.order(key + 40, 1, delivery_details=f'{{"city": {value}, "courier": {value}}}')
         for product in (1, 2, 3, 10, UNKNOWN_ID):
             shop.line(key, product, unit_price="0" if key == 10 else "10")
-    windows = [("09:30:00", "11:00:00"), ("00:00:00", "23:59:59"), ("10:59:59", "11:00:01"), ("08:00:00", None)]
+    windows = [
+        ("09:30:00", "11:00:00"),
+        ("00:00:00", "23:59:59"),
+        ("10:59:59", "11:00:01"),
+        ("08:00:00", None),
+    ]
     for key, (start, end) in enumerate(windows, start=100):
         shop.order(key, 4, delivery_date=day, delivery_time_from=start, delivery_time_to=end)
     shop.line(100, 1, quantity=65_535, unit_price="0.01")
@@ -111,16 +119,18 @@ def _orders(shop):
 
 
 def _events(shop):
-    for order, event_type in enumerate(("PAID", "paid ", f"pa{ACUTE}id", "Access_Granted", "paid"), 1):
+    spellings = ("PAID", "paid ", f"pa{ACUTE}id", "Access_Granted", "paid")
+    for order, event_type in enumerate(spellings, start=1):
         shop.event(order, event_type)
     for order in (1, 6, 7, 9, 50, UNKNOWN_ID, *range(10, 30)):
         shop.event(order)
     shop.event(1, "JSON_CHECKED")
     shop.event(2, "json_checked ", created_at=datetime(1969, 12, 31, 23, 59, 59, 5))
-    addresses = ("::", "::1", "1::", "1:0:0:2:0:0:3:4", "1:0:0:2:0:0:0:4", "1:0:2:3:4:5:6:7", "0:0:1::")
-    for text in (*addresses, "::ffff:1.2.3.4", "::1.2.3.4", "10:0:0:100::a0", "0.0.0.0"):
+    addresses = ("::", "::1", "1::", "1:0:0:2:0:0:3:4", "1:0:0:2:0:0:0:4", "1:0:2:3:4:5:6:7")
+    for text in (*addresses, "0:0:1::", "::ffff:1.2.3.4", "::1.2.3.4", "10:0:0:100::a0", "0.0.0.0"):
         shop.event(UNKNOWN_ID, "", source_ip=ip_address(text).packed)
-    for order, packed in ((3, b"abcd"), (8, b"abcd"), (6, b"abcd"), (7, b""), (100, b""), (1, b"12345")):
+    sources = {3: b"abcd", 8: b"abcd", 6: b"abcd", 7: b"", 100: b"", 1: b"12345"}
+    for order, packed in sources.items():
         shop.event(order, "Created", source_ip=packed)
     for kind, transaction, amount in (
         ("paid", '"a"', '"150"'),
@@ -131,9 +141,11 @@ def _events(shop):
         ("refunded", '"a"', "0.014"),
         ("refunded", '"b"', "null"),
     ):
+        payload = f'{{"transaction_id": {transaction}, "amount": {amount}}}'
         for order in (1, 7):
-            shop.event(order, kind, payload=f'{{"transaction_id": {transaction}, "amount": {amount}}}')
-    shop.event(2, "note", payload='{"a":{"b":[[],{ },[{"c":"x, y: {z}"}]]},"\\u00e9":"\\ud83c\\udf81"}')
+            shop.event(order, kind, payload=payload)
+    nested = '{"a":{"b":[[],{ },[{"c":"x, y: {z}"}]]},"\\u00e9":"\\ud83c\\udf81"}'
+    shop.event(2, "note", payload=nested)
 
 
 def _intake(shop):
@@ -161,7 +173,7 @@ def _intake(shop):
     shop.customer_intake(next(row_ids), public_code="retry", rating=9)
     shop.customer_intake(next(row_ids), public_code="retry")
 
-    prices = (None, "0", "-0.00", "-1", "-0.001", "1.", ".5", "1.005", "99999999.99", "1" * 9, "5\n", "1e2")
+    unreadable_prices = ("-0.001", "1.", ".5", "1.005", "1" * 9, "5\n", "1e2")
     vary(
         shop.product_intake,
         sku=(None, "P1", "p1", "p1 ", "x" * 33, "twice", "TWICE"),
@@ -169,12 +181,16 @@ def _intake(shop):
         description=("é" * 32_767 + "x", "é" * 32_768),
         category=(None, "", "HOME", "böoks", "home ", "toys"),
         tags=(None, "heavy,NEW,heavy", "frágile", ",", "new,", "b,a,B,b, new"),
-        price=prices,
+        price=(None, "0", "-0.00", "-1", "99999999.99", *unreadable_prices),
         weight_grams=(-1, 2**24 - 1, 2**24, 2**40),
         stock_quantity=(None, -1, 2**32 - 1, 2**32),
         is_digital=(None,),
         manufactured_year=(0, 1900, 1901, 2155, 2156, 2**20),
-        attributes=(*documents, f'{{"color": "{"x" * 32}"}}', f'{{"color": "{"x" * 33}"}}', '{"color": null}'),
+        attributes=(
+            *documents,
+            *(f'{{"color": "{"x" * length}"}}' for length in (32, 33)),
+            '{"color": null}',
+        ),
     )
     shop.product_intake(next(row_ids), sku="p4", title="of", price="bad")
     shop.product_intake(next(row_ids), sku="p4", title=None, price="7.5")
@@ -210,8 +226,10 @@ def _feed(shop):
         shop.message(next(message_ids), 2, "created", source_ip=text)
     for payload in NOT_OBJECTS + ODD_OBJECTS:
         shop.message(next(message_ids), 3, f"PA{ACUTE}ID", payload=payload)
-    for order, event_type in ((None, "paid"), (UNKNOWN_ID, "paid"), (4, None), (4, "x" * 41), (4, "paid ")):
-        shop.message(next(message_ids), order, event_type)
+    for order in (None, UNKNOWN_ID):
+        shop.message(next(message_ids), order)
+    for event_type in (None, "x" * 41, "paid "):
+        shop.message(next(message_ids), 4, event_type)
     shop.message(next(message_ids), 9, created_at=None)
     shop.message(next(message_ids), 5, created_at=datetime(1969, 12, 31, 23, 30, 0, 1))
     two_days, ten_minutes = timedelta(hours=48), timedelta(minutes=10)
@@ -253,12 +271,11 @@ def _requests(shop):
 
 
 def _files(shop):
-    shop.csv_file(
-        "day 1/users.csv",
-        *("email,city", "RENE@example.com,Lyon\r", "rene@example.com,\\N\r", "rene@example.com,", ""),
-        *("\r\r", ",", "\\N,Oslo", "lone", "lone\r", '"a,b",c', "a\rb,NULL,extra", " c4@shop.test, x "),
-    )
-    shop.csv_file("day 2/users.late.txt", "rene@example.com,Nice", "rene@example.com,Nice", "d@examplexcom")
+    buyer = "rene@example.com"
+    matching = ("RENE@example.com,Lyon\r", f"{buyer},\\N\r", f"{buyer},", " c4@shop.test, x ")
+    short = ("", "\r\r", ",", "\\N,Oslo", "lone", "lone\r")
+    shop.csv_file("day 1/users.csv", "email,city", *matching, *short, '"a,b",c', "a\rb,NULL,extra")
+    shop.csv_file("day 2/users.late.txt", f"{buyer},Nice", f"{buyer},Nice", "d@examplexcom")
     shop.csv_file("a=b/Café+100%25.csv", f"{'x' * 320},{'y' * 160}\r", f"a,{'y' * 161}")
     shop.csv_file("007", "a,b")
     shop.csv_file("day 2/refused.csv", "x" * 321)

@@ -1,14 +1,18 @@
-"""Comparing a job's rows with those that DuckDB computes from the same files."""
+"""Getting rows into and out of Spark, and comparing them with those that DuckDB computes."""
 
 import math
+from collections.abc import Callable, Sequence
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cartwright.model.raw import RAW_TABLES
 from cartwright.model.shop import SHOP_TABLES
+from cartwright.model.table import Table
+from cartwright.sources.warehouse import Shop
 
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
@@ -21,17 +25,40 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return database.sql(sql).to_arrow_table()
 
 
-def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
-    """The rows in a fixed order, with instants in UTC."""
+def frame(spark: SparkSession, rows: Sequence[tuple], *names: str) -> DataFrame:
+    """A frame of whole numbers."""
+    columns = [pa.array([row[at] for row in rows], pa.int64()) for at in range(len(names))]
+    return spark.createDataFrame(pa.table(columns, names))
+
+
+def evaluate(spark: SparkSession, function: Callable[[Column], Column], values: Sequence) -> list:
+    """What a column function gives for each of the values."""
+    given = spark.createDataFrame(pa.table({"value": list(values)}))
+    results = given.select(function(F.col("value")).alias("result"))
+    return [row["result"] for row in dicts_of(results)]
+
+
+def dicts_of(result: DataFrame | pa.Table) -> list[dict]:
+    """The rows in their own order, with instants in UTC."""
     table = result.toArrow() if isinstance(result, DataFrame) else result
     columns = [
         column.cast(pa.timestamp("us")) if pa.types.is_timestamp(column.type) else column
         for column in table.columns
     ]
-    rows = zip(*(column.to_pylist() for column in columns))
+    return pa.table(columns, table.column_names).to_pylist()
+
+
+def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
+    """The rows in a fixed order."""
+    rows = (tuple(row.values()) for row in dicts_of(result))
     return sorted(rows, key=lambda row: [(value is None, value) for value in row])
 
 
+def stored(spark: SparkSession, folder: str, table: Table, *columns: str) -> list[tuple]:
+    """A table's rows, or some of their columns, as a new reader of the folder finds them."""
+    return rows_of(Shop(spark, folder).read(table).select(*(columns or table.columns)))
+
+
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Both have the same columns and rows. Only floating-point values may differ, and barely."""
     assert actual.schema.names == expected.schema.names

@@ -1,11 +1,14 @@
 """The Spark session and the folders of tables that the tests share."""
 
 import os
+from contextlib import contextmanager
+from itertools import count
 from pathlib import Path
 
 import pytest
 
 from cartwright.session import build_session
+from cartwright.sources import warehouse
 from tests.awkward_shop import awkward_shop
 from tests.shop_builder import ShopBuilder
 
@@ -90,3 +93,26 @@ def shop(tmp_path):
 @pytest.fixture
 def out_dir(tmp_path):
     return str(tmp_path / "warehouse")
+
+
+@pytest.fixture
+def crashing(monkeypatch):
+    """A block in which the job dies at its nth commit: just before it, or just after it."""
+    commit = warehouse.commit_release
+
+    @contextmanager
+    def block(nth=1, committed=False):
+        attempts = count(1)
+
+        def failing_commit(folder, release):
+            is_fatal = next(attempts) == nth
+            if committed or not is_fatal:
+                commit(folder, release)
+            if is_fatal:
+                raise OSError("simulated crash")
+
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="simulated crash"):
+            patch.setattr(warehouse, "commit_release", failing_commit)
+            yield
+
+    return block

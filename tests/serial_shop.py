@@ -1,0 +1,82 @@
+"""A shop that serves order requests one at a time in plain Python, to hold the jobs to."""
+
+import json
+from collections import Counter
+from dataclasses import dataclass
+from decimal import Decimal
+
+from cartwright.model.raw import ORDER_REQUESTS
+from cartwright.model.shop import CUSTOMERS, PRODUCTS
+from tests.shop_builder import read_export
+
+
+@dataclass
+class Served:
+    """A request that only a lack of stock could refuse, and the stock that it met."""
+
+    request: dict
+    basket: Counter
+    total: Decimal
+    stock_before: dict[int, int]
+
+    @property
+    def accepted(self) -> bool:
+        return all(count <= self.stock_before[product] for product, count in self.basket.items())
+
+
+class SerialShop:
+    """The state of a folder's shop after all its requests have been served."""
+
+    def __init__(self, data_dir: str):
+        products, customers = read_export(data_dir, PRODUCTS), read_export(data_dir, CUSTOMERS)
+        self.prices = {row["id"]: row["price"] for row in products}
+        self.stock = {row["id"]: row["stock_quantity"] for row in products}
+        self.points = {row["id"]: row["loyalty_points"] for row in customers}
+        self.active = {row["id"] for row in customers if row["is_active"]}
+        self.served: list[Served] = []
+
+        requests = {row["request_id"]: row for row in read_export(data_dir, ORDER_REQUESTS)}
+        for request_id in sorted(requests):
+            self._serve(requests[request_id])
+        self.placed = [each for each in self.served if each.accepted]
+
+    def sales_and_stock(self) -> list[tuple]:
+        """Each product with its new orders, the units that they took and the units left."""
+        rows = []
+        for product, left in sorted(self.stock.items()):
+            sold = [each.basket[product] for each in self.placed if product in each.basket]
+            rows.append((product, len(sold), sum(sold), left))
+        return rows
+
+    def _serve(self, request: dict) -> None:
+        basket = _basket(request["items_json"])
+        if not basket or basket.keys() - self.prices.keys() or max(basket.values()) > 65_535:
+            return
+        total = sum(count * self.prices[product] for product, count in basket.items())
+        has_details = isinstance(_parsed(request["delivery_details"]), dict)
+        if request["customer_id"] not in self.active or not has_details or total >= 10**10:
+            return
+
+        served = Served(request, basket, total, {each: self.stock[each] for each in basket})
+        self.served.append(served)
+        if served.accepted:
+            self.points[request["customer_id"]] += int(total // 100)
+            for product, count in basket.items():
+                self.stock[product] -= count
+
+
+def _parsed(text: str | None) -> object:
+    try:
+        return json.loads(text or "", parse_int=Decimal, parse_float=Decimal)
+    except ValueError:
+        return None
+
+
+def _basket(items_json: str | None) -> Counter:
+    items, basket = _parsed(items_json), Counter()
+    for item in items if isinstance(items, list) else []:
+        if isinstance(item, dict):
+            numbers = item.get("product_id"), item.get("quantity")
+            if all(isinstance(each, Decimal) and each == int(each) > 0 for each in numbers):
+                basket[int(numbers[0])] += int(numbers[1])
+    return basket

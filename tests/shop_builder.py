@@ -13,7 +13,14 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from cartwright.model import raw
-from cartwright.model.shop import CUSTOMERS, ORDER_EVENTS, ORDER_ITEMS, ORDERS, PRODUCTS, SHOP_TABLES
+from cartwright.model.shop import (
+    CUSTOMERS,
+    ORDER_EVENTS,
+    ORDER_ITEMS,
+    ORDERS,
+    PRODUCTS,
+    SHOP_TABLES,
+)
 from cartwright.model.table import Table
 
 NOON = datetime(2026, 5, 3, 12)
@@ -43,7 +50,7 @@ def arrow_schema(table: Table) -> pa.Schema:
 
 def read_export(data_dir, table: Table) -> list[dict]:
     """A table's rows, read without Spark."""
-    return pq.read_table(Path(data_dir, f"{table.name}.parquet")).to_pylist()
+    return pq.read_table(Path(data_dir, table.export_name)).to_pylist()
 
 
 def basket(*lines) -> str:
@@ -91,7 +98,8 @@ class ShopBuilder:
 
     def line(self, order_id, product_id, quantity=1, unit_price="10", discount_percent="0"):
         keys = {"id": len(self._rows[ORDER_ITEMS]) + 1, "order_id": order_id}
-        self._add(ORDER_ITEMS, keys | intake_line(product_id, quantity, unit_price, discount_percent))
+        values = intake_line(product_id, quantity, unit_price, discount_percent)
+        self._add(ORDER_ITEMS, keys | values)
 
     def event(self, order_id, event_type="paid", **values):
         key = len(self._rows[ORDER_EVENTS]) + 1
@@ -113,7 +121,8 @@ class ShopBuilder:
 
     def csv_file(self, file_path, *lines):
         for line_no, line in enumerate(lines, start=1):
-            self._add(raw.USER_CSV_LINES, {"file_path": file_path, "line_no": line_no, "raw_line": line})
+            row = {"file_path": file_path, "line_no": line_no, "raw_line": line}
+            self._add(raw.USER_CSV_LINES, row)
 
     def search(self, search_id, query_text):
         self._add(raw.SAVED_SEARCHES, {"search_id": search_id, "query_text": query_text})
@@ -123,7 +132,7 @@ class ShopBuilder:
         self.folder.mkdir(parents=True, exist_ok=True)
         for table in SHOP_TABLES + raw.RAW_TABLES:
             rows = pa.Table.from_pylist(self._rows[table], arrow_schema(table))
-            pq.write_table(rows, self.folder / f"{table.name}.parquet")
+            pq.write_table(rows, self.folder / table.export_name)
         return str(self.folder)
 
     def _add(self, table, row):
