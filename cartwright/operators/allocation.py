@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from cartwright.operators.keys import union_all
 from cartwright.operators.ordered import with_position
-from cartwright.operators.running import with_sum_before
+from cartwright.operators.running import sum_before, with_running
 from cartwright.sources.scratch import materialize
 
 REPLAY_LIMIT = 500_000
@@ -72,13 +72,9 @@ def _contested(claims: DataFrame) -> DataFrame:
 
 def _certain_verdicts(claims: DataFrame) -> DataFrame:
     hopeless = claims.where(F.col("quantity") > F.col("stock")).select("request_id").distinct()
-    queued = with_sum_before(
-        claims.join(hopeless, "request_id", "left_anti"),
-        "ahead",
-        F.col("quantity"),
-        keys=["product_id"],
-        order=["request_id"],
-    )
+    hopeful = materialize(claims.join(hopeless, "request_id", "left_anti"))
+    ahead = sum_before(F.col("quantity"))
+    queued = with_running(hopeful, ["product_id"], ["request_id"], ahead=ahead)
     fits = F.col("ahead") + F.col("quantity") <= F.col("stock")
     safe = queued.groupBy("request_id").agg(F.bool_and(fits).alias("accepted")).where("accepted")
     return materialize(safe.unionByName(hopeless.withColumn("accepted", F.lit(False))))

@@ -7,7 +7,7 @@ per run crosses to the later ones.
 The rows are read more than once, so pass a scan or a materialized frame. Keys must not be null.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -19,36 +19,52 @@ from cartwright.sources.scratch import materialize
 MAX_WINDOW_ROWS = 20_000
 """A key with more rows than this is hot."""
 
-_VALUE = "_value"
-_CARRIED = "_carried"
 
+class Running(NamedTuple):
+    """An aggregate of a value over the earlier rows of a key.
 
-class _Running(NamedTuple):
-    """An aggregate over earlier rows, the same over a whole run, and how to join two results."""
+    ``of_run`` is the same aggregate over a whole, unordered run. ``combine`` joins the result
+    within a run to the result over the runs before, either of which may be null.
+    """
 
-    over_rows: Column
-    over_run: Column
+    value: Column
+    aggregate: Callable[[Column], Column]
+    of_run: Column
     combine: Callable[[Column, Column], Column]
 
 
-def with_sum_before(
-    rows: DataFrame, name: str, value: Column, keys: Sequence[str], order: Order
-) -> DataFrame:
-    """Add the sum of ``value`` over the key's earlier rows, 0 for its first."""
-    running = _Running(
-        F.sum(_VALUE), F.sum(_VALUE), lambda own, carried: F.coalesce(own + carried, own, carried)
+def sum_before(value: Column) -> Running:
+    """The sum over the earlier rows; 0 if there are none."""
+    return Running(
+        value, F.sum, F.sum(value), lambda own, carried: F.zeroifnull(own) + F.zeroifnull(carried)
     )
-    summed = _with_running(rows.withColumn(_VALUE, value), name, running, list(keys), order)
-    return summed.withColumn(name, F.zeroifnull(name))
 
 
-def with_last_before(
-    rows: DataFrame, name: str, value: Column, keys: Sequence[str], order: Order
+def last_before(value: Column) -> Running:
+    """The last value that is not null among the earlier rows."""
+    last_of_run = F.max_by(value, F.when(value.isNotNull(), F.col(PLACE)))
+    return Running(value, lambda each: F.last(each, ignorenulls=True), last_of_run, F.coalesce)
+
+
+def with_running(
+    rows: DataFrame, keys: Sequence[str], order: Order, **columns: Running
 ) -> DataFrame:
-    """Add the last non-null ``value`` among the key's earlier rows."""
-    last_of_run = F.max_by(_VALUE, F.when(F.col(_VALUE).isNotNull(), F.col(PLACE)))
-    running = _Running(F.last(_VALUE, ignorenulls=True), last_of_run, F.coalesce)
-    return _with_running(rows.withColumn(_VALUE, value), name, running, list(keys), order)
+    """Add running values per key. The order must leave no ties within a key."""
+    keys = list(keys)
+    earlier = _rows_before(keys, order)
+    in_one_window = {
+        name: each.combine(each.aggregate(each.value).over(earlier), F.lit(None))
+        for name, each in columns.items()
+    }
+    hot_keys = rows.groupBy(*keys).count().where(F.col("count") > MAX_WINDOW_ROWS)
+    if hot_keys.isEmpty():
+        return rows.withColumns(in_one_window)
+
+    hot_keys = materialize(hot_keys)
+    modest = rows.join(hot_keys, keys, "left_anti").withColumns(in_one_window)
+    runs = sorted_runs(rows.join(hot_keys, keys, "left_semi"), [*keys, *order])
+    hot = _across_runs(runs, keys, columns).drop(RUN, PLACE)
+    return modest.unionByName(hot).select(*rows.columns, *columns)
 
 
 def lower_median(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
@@ -56,54 +72,40 @@ def lower_median(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame
 
     A coarse histogram shows which bin holds that place. Only the values in that bin are sorted.
     """
-    # Any non-decreasing function gives exact results. This one gives a few thousand bins.
+    # Any non-decreasing function gives exact results. This one gives a bigint at most 110,217
+    # bins, which bounds the windows over a key's bins.
     binned = rows.withColumn("_bin", F.signum(column) * F.floor(F.sqrt(F.sqrt(F.abs(column)))))
-    repeats = F.count("*").alias("_repeats")
-    bins = materialize(binned.groupBy(*keys, "_bin").agg(repeats))
-    middles = bins.groupBy(*keys).agg(F.shiftright(F.sum("_repeats") + 1, 1).alias("_place"))
-    middle_bins = materialize(_holding_place(bins.join(middles, list(keys)), keys, "_bin"))
+    repeats, all_bins = F.count("*").alias("_repeats"), Window.partitionBy(*keys)
+    middle = F.shiftright(F.sum("_repeats").over(all_bins) + 1, 1)
+    below = F.zeroifnull(F.sum("_repeats").over(_rows_before(keys, ["_bin"])))
+    bins = binned.groupBy(*keys, "_bin").agg(repeats).withColumn("_place", middle - below)
+    middle_bins = materialize(bins.where(F.col("_place").between(1, F.col("_repeats"))))
 
     values = binned.join(middle_bins, [*keys, "_bin"]).groupBy(*keys, column, "_place").agg(repeats)
-    return _holding_place(materialize(values), keys, column).drop("_place")
-
+    smaller = sum_before(F.col("_repeats"))
+    counted = with_running(materialize(values), keys, [column], _below=smaller)
+    holds_place = (F.col("_place") - F.col("_below")).between(1, F.col("_repeats"))
+    return counted.where(holds_place).select(*keys, column)
 
-def _holding_place(histogram: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
-    """Each key's entry that covers ``_place``, with that place now counted within the entry."""
-    counted = with_sum_before(histogram, "_below", F.col("_repeats"), keys, [column])
-    within = F.col("_place") - F.col("_below")
-    covering = counted.where(within.between(1, F.col("_repeats")))
-    return covering.select(*keys, column, within.alias("_place"))
 
-
-def _with_running(
-    rows: DataFrame, name: str, running: _Running, keys: list[str], order: Order
-) -> DataFrame:
-    in_one_window = running.over_rows.over(_rows_before(keys, order))
-    hot_keys = rows.groupBy(*keys).count().where(F.col("count") > MAX_WINDOW_ROWS)
-    if hot_keys.isEmpty():
-        return rows.withColumn(name, in_one_window).drop(_VALUE)
-
-    hot_keys = materialize(hot_keys)
-    modest = rows.join(hot_keys, keys, "left_anti").withColumn(name, in_one_window)
-    runs = sorted_runs(rows.join(hot_keys, keys, "left_semi"), [*keys, *order])
-    return modest.unionByName(_across_runs(runs, name, running, keys)).drop(_VALUE)
-
-
-def _across_runs(runs: DataFrame, name: str, running: _Running, keys: list[str]) -> DataFrame:
+def _across_runs(runs: DataFrame, keys: list[str], columns: Mapping[str, Running]) -> DataFrame:
     # Only the key that opens a run can have rows in earlier runs. That bounds both broadcasts by
     # two rows per run.
     opening_keys = runs.where((F.col(PLACE) == 0) & (F.col(RUN) > 0)).select(*keys)
-    carried = (
+    summaries = (
         runs.join(F.broadcast(opening_keys), keys, "left_semi")
         .groupBy(RUN, *keys)
-        .agg(running.over_run.alias(_VALUE))
-        .select(RUN, *keys, running.over_rows.over(_rows_before(keys, [RUN])).alias(_CARRIED))
+        .agg(*(each.of_run.alias(name) for name, each in columns.items()))
+    )
+    earlier_runs, earlier_in_run = _rows_before(keys, [RUN]), _rows_before([RUN, *keys], [PLACE])
+    carried = summaries.withColumns(
+        {name: each.aggregate(F.col(name)).over(earlier_runs) for name, each in columns.items()}
     )
-    own = running.over_rows.over(_rows_before([RUN, *keys], [PLACE]))
-    return (
-        runs.join(F.broadcast(carried), [RUN, *keys], "left")
-        .withColumn(name, running.combine(own, F.col(_CARRIED)))
-        .drop(RUN, PLACE, _CARRIED)
+    return runs.join(F.broadcast(carried), [RUN, *keys], "left").withColumns(
+        {
+            name: each.combine(each.aggregate(each.value).over(earlier_in_run), F.col(name))
+            for name, each in columns.items()
+        }
     )
 
 

@@ -15,7 +15,7 @@ from cartwright.model.table import Table, fields
 from cartwright.operators.coclustering import buyer_groups
 from cartwright.operators.integrity import naming
 from cartwright.operators.ordered import first_rows_per_key
-from cartwright.operators.running import with_sum_before
+from cartwright.operators.running import sum_before, with_running
 from cartwright.plans.insights.metrics import Measure, report_metric
 from cartwright.plans.reports.sales_lines import lines_of, product_columns
 from cartwright.sources.scratch import materialize
@@ -100,7 +100,8 @@ def _rankings(owned: DataFrame, customers: DataFrame) -> DataFrame:
         .select("group", "product_id", (F.col("count") + F.col("score")).alias("score"))
         .unionByName(priors.withColumn("group", F.lit(_EVERYONE)))
     )
-    return with_sum_before(scores, "rank", F.lit(1), ["group"], [F.desc("score"), "product_id"])
+    best_first = [F.desc("score"), "product_id"]
+    return with_running(scores, ["group"], best_first, rank=sum_before(F.lit(1)))
 
 
 def _offers(customers: DataFrame, rankings: DataFrame) -> DataFrame:

@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartwright.functions.money import total
+from cartwright.functions.times import utc_month
 from cartwright.model.layouts import (
     EVENTS_BY_TYPE,
     ORDERS_BY_PAYMENT,
@@ -14,6 +16,7 @@ from cartwright.model.shop import ACCEPTED_EVENT_TYPES
 from cartwright.operators.keys import union_all
 from cartwright.plans.catalog.browse import BUDGET
 from cartwright.plans.reports.revenue import REPORT_PERIOD
+from cartwright.plans.reports.sales_lines import PAID_LINES, paid_lines
 from cartwright.sources.warehouse import Shop, Warehouse, replace
 
 
@@ -40,6 +43,22 @@ def write_clustered_tables(
     return union_all(_probed(warehouse, layout, probe) for layout, probe in probes.items())
 
 
+def write_paid_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the lines of paid orders with their buyer, sorted by the time of payment.
+
+    Lines have no time of their own, so a report on one month has to join all of them to orders.
+    While this table is up to date, the sales reports read only their period and skip that join.
+    Returns the lines and revenue written per month.
+    """
+    warehouse = Warehouse(spark, data_dir, out_dir)
+    in_order = paid_lines(warehouse).orderBy("paid_at", "order_id", "product_id")
+    return (
+        warehouse.store(PAID_LINES, in_order)
+        .groupBy(utc_month(F.col("paid_at")).alias("month_start"))
+        .agg(F.count("*").alias("lines_count"), total("line_total").alias("revenue"))
+    )
+
+
 def compact_tables(spark: SparkSession, warehouse_dir: str, max_parts: int = 16) -> DataFrame:
     """Rewrite the tables that loads and streams have left in many small parts.
 

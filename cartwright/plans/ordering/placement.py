@@ -12,6 +12,7 @@ from cartwright.model.raw import ORDER_REQUESTS
 from cartwright.model.shop import CUSTOMERS, ORDER_EVENTS, ORDER_ITEMS, ORDERS, PRODUCTS
 from cartwright.model.table import Table, fields
 from cartwright.operators.allocation import refused_requests
+from cartwright.operators.integrity import increased_by
 from cartwright.operators.keys import next_id, with_match, with_new_ids
 from cartwright.operators.ordered import with_position
 from cartwright.plans.ordering.numbers import with_order_numbers
@@ -44,9 +45,7 @@ RECEIPTS = Table(
 )
 
 REJECTED_REQUESTS = Table(
-    "rejected_requests",
-    fields(request_id="bigint", customer_id="bigint", requested_at="timestamp", reason="string"),
-    key=("request_id",),
+    "rejected_requests", ORDER_REQUESTS.fields + fields(reason="string"), key=("request_id",)
 )
 
 
@@ -85,6 +84,7 @@ def plan_placement(shop: Shop, requests: DataFrame, now: datetime) -> Planned:
         shop.read(ORDER_ITEMS),
     )
     receipts = RECEIPTS.conform(placed)
+    earnings = receipts.select("customer_id", "points_earned")
     return Planned(
         receipts.unionByName(old_receipts.join(requests, "request_id", "left_semi")),
         [
@@ -92,7 +92,7 @@ def plan_placement(shop: Shop, requests: DataFrame, now: datetime) -> Planned:
             append(ORDER_ITEMS, ORDER_ITEMS.with_defaults(lines, now)),
             append(ORDER_EVENTS, ORDER_EVENTS.with_defaults(_placed_events(placed, shop), now)),
             merge(PRODUCTS, _products_after_sale(shop.read(PRODUCTS), lines)),
-            merge(CUSTOMERS, _credited_customers(shop.read(CUSTOMERS), placed)),
+            merge(CUSTOMERS, increased_by(shop.read(CUSTOMERS), "loyalty_points", earnings)),
             append(RECEIPTS, receipts),
             append(REJECTED_REQUESTS, decided.where(F.col("reason").isNotNull())),
         ],
@@ -108,7 +108,7 @@ def _decided(checked: DataFrame, basket: DataFrame) -> DataFrame:
 
 
 def _numbered(accepted: DataFrame, stored_orders: DataFrame) -> DataFrame:
-    in_order = with_position(accepted, ["request_id"])
+    in_order = with_position(accepted.drop("items_json"), ["request_id"])
     return with_order_numbers(in_order, in_order.count(), stored_orders).withColumns(
         {
             "order_id": F.col("pos") + (next_id(stored_orders) - 1),
@@ -130,19 +130,10 @@ def _placed_events(placed: DataFrame, shop: Shop) -> DataFrame:
 
 def _products_after_sale(products: DataFrame, lines: DataFrame) -> DataFrame:
     """The sold products with their new stock, after a last check that none is oversold."""
-    sold = lines.groupBy(F.col("product_id").alias("id")).agg(F.sum("quantity").alias("sold"))
-    after = sold.join(products, "id", "left").withColumn(
-        "stock_quantity", F.col("stock_quantity") - F.col("sold")
-    )
-    expected, covered = after.agg(F.count("*"), F.count_if(F.col("stock_quantity") >= 0)).first()
+    after = increased_by(products, "stock_quantity", lines.select("product_id", -F.col("quantity")))
+    products_sold = lines.agg(F.count_distinct("product_id")).scalar()
+    is_covered = F.col("stock_quantity") >= 0
+    covered, expected = after.agg(F.count_if(is_covered), products_sold).first()
     if covered != expected:
         raise StockMismatchError(f"Stock covers only {covered} of {expected} sold products")
     return after
-
-
-def _credited_customers(customers: DataFrame, placed: DataFrame) -> DataFrame:
-    earned = placed.groupBy(F.col("customer_id").alias("id")).agg(
-        F.sum("points_earned").alias("earned")
-    )
-    balance = F.col("loyalty_points") + F.col("earned")
-    return customers.join(earned, "id").withColumn("loyalty_points", balance)

@@ -14,7 +14,7 @@ from cartwright.model.raw import ORDER_REQUESTS
 from cartwright.model.shop import CUSTOMERS, PRODUCTS, QUANTITY_BITS
 from cartwright.operators.allocation import refused_requests
 from cartwright.operators.keys import with_match
-from cartwright.operators.running import with_sum_before
+from cartwright.operators.running import sum_before, with_running
 from cartwright.sources.scratch import materialize
 from cartwright.sources.warehouse import Shop
 
@@ -64,9 +64,9 @@ def allocate_stock(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
 
-    decided = with_match(claims, "is_refused", "request_id", refused_requests(claims))
-    taken = F.when(~F.col("is_refused"), F.col("quantity"))
-    return with_sum_before(decided, "taken", taken, ["product_id"], ["request_id"]).select(
+    decided = materialize(with_match(claims, "is_refused", "request_id", refused_requests(claims)))
+    taken = sum_before(F.when(~F.col("is_refused"), F.col("quantity")))
+    return with_running(decided, ["product_id"], ["request_id"], taken=taken).select(
         "request_id",
         "product_id",
         F.col("quantity").cast("int"),
@@ -75,6 +75,26 @@ def allocate_stock(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def stock_shortfalls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The products that the waiting requests ask more of than there is, for restocking.
+
+    ``requests_blocked`` met too little of the product. Adding every product's ``units_missing`` to
+    its stock would let all otherwise sound requests through.
+    """
+    is_short = F.col("quantity") > F.col("stock_before")
+    return (
+        allocate_stock(spark, data_dir)
+        .groupBy("product_id")
+        .agg(
+            F.sum("quantity").alias("units_requested"),
+            (F.sum("quantity") - F.max("stock_before")).alias("units_missing"),
+            F.count_if(is_short).alias("requests_blocked"),
+            F.min(F.when(is_short, F.col("request_id"))).alias("first_blocked_request_id"),
+        )
+        .where(F.col("units_missing") > 0)
+    )
+
+
 def distinct_requests(requests: DataFrame) -> DataFrame:
     """Each request once, however often it was delivered."""
     return requests.dropDuplicates(["request_id"])
@@ -167,7 +187,7 @@ def checked_requests(requests: DataFrame, lines: DataFrame, shop: Shop) -> DataF
     return (
         checked.withColumns({"fault": fault, "is_storable": is_storable.eqNullSafe(True)})
         .withColumns({"reason": reason, "is_eligible": F.isnull("fault") & F.col("is_storable")})
-        .drop("items_json", "fault", "is_storable", "has_active_customer", "max_quantity")
+        .drop("fault", "is_storable", "has_active_customer", "max_quantity")
     )
 
 

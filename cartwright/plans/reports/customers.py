@@ -1,10 +1,13 @@
-"""Looking customers up."""
+"""Looking customers up, and following their orders over time."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartwright.functions.json_values import member, number_text
+from cartwright.functions.money import TOTAL
 from cartwright.functions.text import fold, fold_value
-from cartwright.model.shop import CUSTOMERS
+from cartwright.model.shop import CUSTOMERS, ORDERS
+from cartwright.operators.running import last_before, sum_before, with_running
 from cartwright.sources.warehouse import Shop
 
 
@@ -15,3 +18,47 @@ def customers_on_domain(
     customers = Shop(spark, data_dir).read(CUSTOMERS)
     on_domain = fold(F.col("email")).endswith(fold_value(domain))
     return customers.where(on_domain).select("id", "full_name", "email")
+
+
+def customer_order_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every order in its customer's history: its place, the pause before it and the spend so far.
+
+    Orders in any status have a place, but only paid ones count as spent.
+    """
+    orders = Shop(spark, data_dir).read(ORDERS)
+    paid = F.when(F.col("payment_status") == "paid", F.col("total_amount")).otherwise(0)
+    history = with_running(
+        orders.select("customer_id", "id", "created_at", paid.alias("paid")),
+        ["customer_id"],
+        ["created_at", "id"],
+        earlier_orders=sum_before(F.lit(1)),
+        earlier_spend=sum_before(F.col("paid")),
+        previous_at=last_before(F.col("created_at")),
+    )
+    return history.select(
+        "customer_id",
+        F.col("id").alias("order_id"),
+        (F.col("earlier_orders") + 1).alias("pos"),
+        "created_at",
+        F.date_diff("created_at", "previous_at").alias("days_since_previous"),
+        (F.col("earlier_spend") + F.col("paid")).cast(TOTAL).alias("spend_to_date"),
+    )
+
+
+def orders_over_customer_limit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The orders that stand although they exceed the limit in their customer's preferences.
+
+    Placing an order does not enforce ``limits.max_order_amount``. It counts if it is a number.
+    """
+    shop = Shop(spark, data_dir)
+    limit = number_text(member(F.try_parse_json("preferences"), "limits.max_order_amount"))
+    limits = shop.read(CUSTOMERS).select(
+        F.col("id").alias("customer_id"), limit.try_cast(TOTAL).alias("order_limit")
+    )
+    return (
+        shop.read(ORDERS)
+        .where(F.col("status") != "cancelled")
+        .join(limits, "customer_id")
+        .where(F.col("total_amount") > F.col("order_limit"))
+        .select(F.col("id").alias("order_id"), "customer_id", "total_amount", "order_limit")
+    )

@@ -7,7 +7,7 @@ from cartwright.functions.addresses import format_network, network_prefix
 from cartwright.functions.text import fold
 from cartwright.functions.times import micros_between
 from cartwright.model.shop import ORDER_EVENTS, ORDERS
-from cartwright.operators.running import lower_median, with_last_before
+from cartwright.operators.running import last_before, lower_median, with_running
 from cartwright.sources.scratch import materialize
 from cartwright.sources.warehouse import Shop
 
@@ -19,9 +19,8 @@ def order_event_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     events = Shop(spark, data_dir).read(ORDER_EVENTS)
     events = events.select("id", "order_id", "created_at", fold(F.col("event_type")).alias("type"))
-    followed = with_last_before(
-        events, "previous", F.struct("type", "created_at"), ["order_id"], ["created_at", "id"]
-    )
+    previous = last_before(F.struct("type", "created_at"))
+    followed = with_running(events, ["order_id"], ["created_at", "id"], previous=previous)
     transitions = materialize(
         followed.where(F.col("previous").isNotNull()).select(
             "order_id",

@@ -32,6 +32,7 @@ from cartwright.operators.ordered import first_rows, first_rows_per_key
 from cartwright.plans.reports.sales_lines import (
     dated_paid_orders,
     event_counts,
+    paid_lines,
     paid_orders,
     product_columns,
     products_of,
@@ -193,8 +194,8 @@ def monthly_customer_revenue(sales: DataFrame) -> DataFrame:
 
 def _order_measures(shop: Shop, terms: ReportTerms) -> DataFrame:
     """One row per period order. Measures are null for an order without such lines or events."""
-    orders = paid_orders(shop).where(terms.period.contains(F.col("paid_at")))
-    lines = shop.read(ORDER_ITEMS).join(orders, "order_id", "left_semi")
+    in_period = terms.period.contains(F.col("paid_at"))
+    orders, lines = paid_orders(shop).where(in_period), paid_lines(shop).where(in_period)
     lines = with_match(lines, "is_wanted", "product_id", products_of(shop, terms.categories))
 
     def wanted(value: Column) -> Column:

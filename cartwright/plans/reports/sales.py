@@ -6,14 +6,9 @@ from pyspark.sql import functions as F
 from cartwright.functions.json_values import elements, member, strings_in
 from cartwright.functions.money import TOTAL, total
 from cartwright.functions.times import utc_date, utc_month
-from cartwright.model.shop import CUSTOMERS, ORDER_ITEMS, ORDERS
+from cartwright.model.shop import CUSTOMERS, ORDERS
 from cartwright.operators.ordered import first_rows_per_key
-from cartwright.plans.reports.sales_lines import (
-    dated_paid_orders,
-    lines_of,
-    paid_orders,
-    product_columns,
-)
+from cartwright.plans.reports.sales_lines import paid_lines, product_columns
 from cartwright.sources.warehouse import Shop
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
@@ -28,7 +23,7 @@ def top_product_per_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer's largest single paid line and its product; nulls if they have none."""
     shop = Shop(spark, data_dir)
     products = product_columns(shop, "title").withColumnRenamed("title", "top_product")
-    lines = lines_of(shop, paid_orders(shop)).join(products, "product_id", "left_semi")
+    lines = paid_lines(shop).join(products, "product_id", "left_semi")
     largest = first_rows_per_key(
         lines, ["customer_id"], [F.desc("line_total"), "product_id", "order_id"], 1
     )
@@ -47,9 +42,9 @@ def category_revenue_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     # Lines are summed per order first. Two distinct counts at once would triple the rows.
     sums = [F.sum(name).alias(name) for name in ("units", "revenue", "undiscounted")]
     per_order = (
-        shop.read(ORDER_ITEMS)
+        paid_lines(shop)
+        .where(F.col("paid_at").isNotNull())
         .join(product_columns(shop, "category"), "product_id", "left")
-        .join(dated_paid_orders(shop), "order_id")
         .select(
             "order_id",
             "customer_id",
@@ -76,7 +71,7 @@ def favorite_category_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of each customer's paid spending that goes to their favourite categories."""
     shop = Shop(spark, data_dir)
     spending = (
-        lines_of(shop, paid_orders(shop))
+        paid_lines(shop)
         .join(product_columns(shop, "category"), "product_id")
         .groupBy("customer_id", "category")
         .agg(F.sum("line_total").cast(TOTAL).alias("amount"))
@@ -114,9 +109,10 @@ def distinct_buyers_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     shop = Shop(spark, data_dir)
     week_start = F.trunc(utc_date(F.col("paid_at")), "week")
     weeks = (
-        lines_of(shop, dated_paid_orders(shop).withColumn("week_start", week_start))
+        paid_lines(shop)
+        .where(F.col("paid_at").isNotNull())
         .join(product_columns(shop, "category"), "product_id")
-        .groupBy("category", "week_start")
+        .groupBy("category", week_start.alias("week_start"))
         .agg(
             F.count("*").alias("lines"),
             F.hll_sketch_agg("customer_id", BUYER_SKETCH_PRECISION).alias("buyers"),

@@ -6,10 +6,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartwright.functions.labels import has_label
+from cartwright.functions.money import AMOUNT, PRICE
 from cartwright.model.layouts import EVENTS_BY_TYPE, ORDERS_BY_PAYMENT, PRODUCTS_BY_CATEGORY
-from cartwright.model.shop import ORDER_ITEMS, PRODUCTS
+from cartwright.model.shop import ORDER_ITEMS, ORDERS, PRODUCTS
+from cartwright.model.table import Table, fields
 from cartwright.sources.warehouse import Shop
 
+PAID_LINES = Table(
+    "paid_lines",
+    fields(
+        paid_at="timestamp",
+        order_id="bigint",
+        customer_id="bigint",
+        product_id="bigint",
+        quantity="int",
+        unit_price=PRICE,
+        line_total=AMOUNT,
+    ),
+)
+
 
 def paid_orders(shop: Shop) -> DataFrame:
     """``order_id``, ``customer_id``, ``total_amount`` and the possibly null ``paid_at``."""
@@ -27,6 +42,13 @@ def lines_of(shop: Shop, orders: DataFrame) -> DataFrame:
     return shop.read(ORDER_ITEMS).drop("id").join(orders, "order_id")
 
 
+def paid_lines(shop: Shop) -> DataFrame:
+    """The lines of paid orders with buyer and ``paid_at``; as written, if that is up to date."""
+    if all(shop.is_current(PAID_LINES, derived_from=table) for table in (ORDERS, ORDER_ITEMS)):
+        return shop.read(PAID_LINES)
+    return PAID_LINES.conform(lines_of(shop, paid_orders(shop)))
+
+
 def product_columns(shop: Shop, *columns: str) -> DataFrame:
     """Columns of the catalogue, ready to be joined on ``product_id``."""
     return shop.read(PRODUCTS).select(F.col("id").alias("product_id"), *columns)

@@ -31,6 +31,8 @@ STARTUP_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every expression dominates the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Placing a batch of orders compiles more classes than the default cache of 100 keeps.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 MAX_CONCURRENT_ACTIONS = 8

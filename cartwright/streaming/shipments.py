@@ -13,7 +13,7 @@ from cartwright.functions.text import fold
 from cartwright.functions.times import MICROS_PER_SECOND, micros_between
 from cartwright.model.raw import EVENT_FEED
 from cartwright.model.table import Table, fields
-from cartwright.operators.running import with_last_before
+from cartwright.operators.running import last_before, with_running
 from cartwright.sources.scratch import materialize
 from cartwright.sources.warehouse import Change, Warehouse, append, merge
 from cartwright.streaming.runner import Pace, first_deliveries, read_stream, run_stream
@@ -75,9 +75,8 @@ def _paired_again(known: DataFrame, new: DataFrame, within: timedelta) -> DataFr
 
     # Going back in time, the last shipment seen is the first one at or after the payment.
     latest_first = [at.desc(), "is_payment", "message_id"]
-    followed = with_last_before(
-        nearby, "next_shipment", F.when(~F.col("is_payment"), at), ["order_id"], latest_first
-    )
+    shipment = last_before(F.when(~F.col("is_payment"), at))
+    followed = with_running(nearby, ["order_id"], latest_first, next_shipment=shipment)
     shipped_at = F.when(F.col("next_shipment") <= at + within, F.col("next_shipment"))
     return followed.where(F.col("is_payment") & (at <= F.col("until"))).select(
         "message_id",

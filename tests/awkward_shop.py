@@ -62,7 +62,8 @@ def _customers(shop):
     shop.customer(3, email="c@example.com ", phone="", is_active=False)
     shop.customer(4, email="d@exampleXcom", phone="", rating=2)
     shop.customer(5, is_active=False, phone="abcd")
-    shop.customer(2**33, loyalty_points=2**32 - 1)
+    limited = '{"limits": {"max_order_amount": 99.99}}'
+    shop.customer(2**33, loyalty_points=2**32 - 1, preferences=limited)
     for key, value in enumerate(ODD_VALUES, start=10):
         preferences = f'{{"n": 1.5, "favorite_categories": {value}}}'
         shop.customer(key, phone="public", preferences=preferences)
@@ -95,6 +96,7 @@ def _orders(shop):
     shop.order(7, 3, status="cancelled", payment_status="refunded")
     shop.order(8, 2**33, total_amount="100")
     shop.order(9, 2)
+    shop.order(200, UNKNOWN_ID, status="new", payment_status="waiting", total_amount="199.99")
     for key, value in enumerate(ODD_VALUES, start=10):
         courier = f'{{"company": {value}, "tracking": {value}}}'
         nested = f'{{"city": "Moscow", "courier": {courier}, "coordinates": {{"lat": {value}}}}}'
@@ -125,6 +127,7 @@ def _events(shop):
     for order in (1, 6, 7, 9, 50, UNKNOWN_ID, *range(10, 30)):
         shop.event(order)
     shop.event(1, "JSON_CHECKED")
+    shop.event(1, "JSON_CHECKED")
     shop.event(2, "json_checked ", created_at=datetime(1969, 12, 31, 23, 59, 59, 5))
     addresses = ("::", "::1", "1::", "1:0:0:2:0:0:3:4", "1:0:0:2:0:0:0:4", "1:0:2:3:4:5:6:7")
     for text in (*addresses, "0:0:1::", "::ffff:1.2.3.4", "::1.2.3.4", "10:0:0:100::a0", "0.0.0.0"):

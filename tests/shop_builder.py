@@ -127,12 +127,12 @@ class ShopBuilder:
     def search(self, search_id, query_text):
         self._add(raw.SAVED_SEARCHES, {"search_id": search_id, "query_text": query_text})
 
-    def write(self) -> str:
+    def write(self, row_group_size: int | None = None) -> str:
         """Write every table, empty or not, and return the folder."""
         self.folder.mkdir(parents=True, exist_ok=True)
         for table in SHOP_TABLES + raw.RAW_TABLES:
             rows = pa.Table.from_pylist(self._rows[table], arrow_schema(table))
-            pq.write_table(rows, self.folder / table.export_name)
+            pq.write_table(rows, self.folder / table.export_name, row_group_size)
         return str(self.folder)
 
     def _add(self, table, row):

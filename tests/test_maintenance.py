@@ -13,6 +13,7 @@ from cartwright.model.shop import (
 from cartwright.plans.catalog.search_index import POSTINGS
 from cartwright.plans.maintenance import cascades, updates
 from cartwright.plans.maintenance.day_close import close_shop_day
+from cartwright.plans.maintenance.retries import purge_retried_events
 from cartwright.plans.reports.revenue import REVENUE_REPORT
 from cartwright.sources.warehouse import Shop
 from tests.comparison import dicts_of, rows_of, stored
@@ -46,7 +47,9 @@ def test_deducting_reconciles_changed_with_demanded_products(spark, awkward_dir,
     assert stored(spark, out_dir, updates.STOCK_RECONCILIATION, *columns) == [(4, 1, 1)]
 
 
-@pytest.mark.parametrize("job", [updates.rollup_order_totals, cascades.purge_cancelled_orders])
+@pytest.mark.parametrize(
+    "job", [updates.rollup_order_totals, cascades.purge_cancelled_orders, purge_retried_events]
+)
 def test_a_second_run_finds_nothing_to_do(spark, awkward_dir, out_dir, job):
     assert not job(spark, awkward_dir, out_dir).isEmpty()
     assert job(spark, awkward_dir, out_dir).isEmpty()
@@ -65,6 +68,13 @@ def test_a_delete_removes_the_reported_rows_and_no_others(spark, awkward_dir, ou
     assert {table.name: by_id(spark, out_dir, table) for table in SHOP_TABLES} == expected
 
 
+def test_only_exact_retries_leave_the_log(spark, shop, out_dir):
+    for values in ({}, {}, {"event_type": "PAID"}, {"source_ip": b"1234"}, {"payload": "{ }"}, {}):
+        shop.event(1, **values)
+    assert rows_of(purge_retried_events(spark, shop.write(), out_dir)) == [(1, 1, "paid", 2)]
+    assert stored(spark, out_dir, ORDER_EVENTS, "id") == [(1,), (3,), (4,), (5,)]
+
+
 def test_renumbering_carries_the_new_keys_into_every_table(spark, awkward_dir, out_dir):
     cascades.renumber_keys_cascade(spark, awkward_dir, out_dir)
     maps = {table: dict(stored(spark, out_dir, ids)) for table, ids in cascades.ID_MAPS.items()}

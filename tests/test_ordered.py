@@ -63,7 +63,7 @@ def test_each_key_keeps_its_first_rows(spark):
 def test_sums_cover_the_earlier_rows_of_the_key(spark):
     rows = skewed_rows(null_share=0.3)
     given = frame(spark, rows, "key", "step", "value")
-    summed = running.with_sum_before(given, "sum", F.col("value"), ["key"], ["step"])
+    summed = running.with_running(given, ["key"], ["step"], sum=running.sum_before(F.col("value")))
     assert rows_of(summed) == [(*row, sum(values)) for row, values in with_earlier_values(rows)]
 
 
@@ -71,7 +71,8 @@ def test_sums_cover_the_earlier_rows_of_the_key(spark):
 def test_the_last_value_is_carried_through_long_gaps(spark):
     rows = skewed_rows(null_share=0.98)
     given = frame(spark, rows, "key", "step", "value")
-    carried = running.with_last_before(given, "last", F.col("value"), ["key"], ["step"])
+    last = running.last_before(F.col("value"))
+    carried = running.with_running(given, ["key"], ["step"], last=last)
     expected = [(*row, values[-1] if values else None) for row, values in with_earlier_values(rows)]
     assert rows_of(carried) == expected
 

@@ -2,6 +2,9 @@
 
 import json
 import re
+from collections import defaultdict
+from datetime import timedelta
+from decimal import Decimal
 
 import pytest
 
@@ -14,6 +17,7 @@ from cartwright.model.shop import (
     SHOP_TABLES,
 )
 from cartwright.plans.ordering import placement, requests
+from cartwright.plans.ordering.cancellation import cancel_unpaid_orders
 from cartwright.plans.ordering.placement import REJECTED_REQUESTS, place_orders
 from cartwright.sources.warehouse import Shop
 from tests.comparison import dicts_of, rows_of, stored
@@ -71,7 +75,7 @@ def test_receipts_and_all_five_tables_match_a_serial_shop(spark, data_dir, out_d
 
         assert (event["order_id"], event["event_type"]) == (order["id"], "created_by_procedure")
         assert (event["source_ip"], event["created_at"]) == (bytes([127, 0, 0, 1]), NOON)
-        payload = json.loads(event["payload"], parse_float=type(served.total))
+        payload = json.loads(event["payload"], parse_float=Decimal)
         assert payload == summary | {"actor": "place_orders"}
         for product, quantity in sorted(served.basket.items()):
             price = serial.prices[product]
@@ -110,6 +114,45 @@ def test_overselling_is_caught_before_anything_is_published(
     assert not Shop(spark, out_dir).published_tables()
 
 
+def test_cancelling_unpaid_orders_undoes_their_placement(spark, scarce_shop, out_dir):
+    scarce_shop.order(1, status="new", payment_status="waiting", created_at=NOON + timedelta(1))
+    data_dir = scarce_shop.write()
+    place_orders(spark, data_dir, out_dir, NOON)
+    for expected in ([(2, 1, 3, 2, 3), (3, 1, 4, 1, 1)], []):
+        cancelled = cancel_unpaid_orders(spark, data_dir, out_dir, NOON + timedelta(1))
+        assert rows_of(cancelled) == expected
+
+    for table in (PRODUCTS, CUSTOMERS):
+        assert stored(spark, out_dir, table) == stored(spark, data_dir, table)
+    statuses = stored(spark, out_dir, ORDERS, "id", "status")
+    assert statuses == [(1, "new"), (2, "cancelled"), (3, "cancelled")]
+    log = stored(spark, out_dir, ORDER_EVENTS, "id", "order_id", "event_type")
+    assert log[2:] == [(3, 2, "cancelled"), (4, 3, "cancelled")]
+
+
+def test_cancelling_takes_no_more_points_than_a_customer_has(spark, shop, out_dir):
+    shop.customer(1, loyalty_points=2)
+    shop.order(1, status="new", payment_status="waiting", total_amount=500)
+    cancel_unpaid_orders(spark, shop.write(), out_dir)
+    assert stored(spark, out_dir, CUSTOMERS, "loyalty_points") == [(0,)]
+
+
+def test_shortfalls_are_the_demand_beyond_the_opening_stock(spark, data_dir):
+    claims = defaultdict(list)
+    for each in SerialShop(data_dir).served:
+        for product, met in each.stock_before.items():
+            claims[product].append((each.request["request_id"], each.basket[product], met))
+
+    expected = []
+    for product, stock in stored(spark, data_dir, PRODUCTS, "id", "stock_quantity"):
+        demand = sum(quantity for _, quantity, _ in claims[product])
+        blocked = [request for request, quantity, met in claims[product] if quantity > met]
+        if demand > stock:
+            first_blocked = min(blocked, default=None)
+            expected.append((product, demand, demand - stock, len(blocked), first_blocked))
+    assert rows_of(requests.stock_shortfalls(spark, data_dir)) == expected
+
+
 def test_numbers_too_large_for_any_column_refuse_their_request(spark, shop):
     shop.customer(1)
     shop.product(1)

@@ -7,9 +7,9 @@ import pytest
 from cartwright.jobs import all_jobs
 from cartwright.model import layouts
 from cartwright.plans.catalog.search_index import build_search_index
-from cartwright.plans.maintenance.layout import write_clustered_tables
+from cartwright.plans.maintenance.layout import write_clustered_tables, write_paid_lines
 from cartwright.plans.reports.revenue import REPORT_PERIOD
-from cartwright.plans.reports.sales_lines import event_counts, paid_orders
+from cartwright.plans.reports.sales_lines import event_counts, paid_lines, paid_orders
 from cartwright.sources.warehouse import Shop
 from tests.comparison import assert_same_rows, stored
 
@@ -29,8 +29,8 @@ def plan_of(capsys):
 def arranged_dir(spark, tiny_dir, tmp_path_factory):
     """A warehouse with sorted copies and a search index."""
     folder = str(tmp_path_factory.mktemp("arranged"))
-    write_clustered_tables(spark, tiny_dir, folder)
-    build_search_index(spark, tiny_dir, folder)
+    for job in (write_clustered_tables, write_paid_lines, build_search_index):
+        job(spark, tiny_dir, folder)
     return folder
 
 
@@ -77,6 +77,7 @@ def test_filters_reach_the_sorted_copies_and_the_index(spark, arranged_dir, plan
     assert re.search(r"PartitionFilters: .*payment_status#\d+ = paid", in_period)
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(paid_at", in_period)
     assert "EqualTo(event_type_key,paid)" in plan_of(event_counts(shop, ["PAID"]))
+    assert "Join" not in plan_of(paid_lines(shop))
     assert "In(term" in plan_of(JOBS["run_saved_searches"](spark, arranged_dir))
 
 
