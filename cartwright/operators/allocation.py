@@ -24,7 +24,8 @@ from cartwright.operators.ordered import with_position
 from cartwright.operators.running import sum_before, with_running
 from cartwright.sources.scratch import materialize
 
-REPLAY_LIMIT = 500_000
+REPLAY_LIMIT = 20_000
+"""The most open claims that one task serves in order. Any more go through parallel passes."""
 
 _CLAIM = ("request_id", "product_id", "quantity", "stock")
 

@@ -47,11 +47,11 @@ def top_partners(
     both items and must reach ``min_together``. The lower partner wins a tie.
     """
     tier = F.ceil(F.log(TIER_GROWTH, F.count("*") / max_direct_basket)).alias("tier")
-    large = members.groupBy("basket").agg(tier).where(F.col("tier") > 0)
+    large = materialize(members.groupBy("basket").agg(tier).where(F.col("tier") > 0))
     if large.isEmpty():
         candidates = _both_ways(_direct_pairs(members))
     else:
-        candidates = _tiered_candidates(members, materialize(large), count)
+        candidates = _tiered_candidates(members, large, count)
     frequent = candidates.where(F.col("together") >= min_together)
     return first_rows_per_key(frequent, ["item"], [F.desc("together"), "partner"], count)
 

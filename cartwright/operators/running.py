@@ -1,4 +1,4 @@
-"""Running values and exact medians per key, for keys of any size.
+"""Running values, joined texts and exact medians per key, for keys of any size.
 
 A window sends all rows of a key to one task, so only keys of a counted, modest size get one. The
 rows of *hot* keys are sorted into runs instead. Each run is worked on alone, and just one summary
@@ -56,15 +56,29 @@ def with_running(
         name: each.combine(each.aggregate(each.value).over(earlier), F.lit(None))
         for name, each in columns.items()
     }
-    hot_keys = rows.groupBy(*keys).count().where(F.col("count") > MAX_WINDOW_ROWS)
-    if hot_keys.isEmpty():
-        return rows.withColumns(in_one_window)
+    modest, hot_runs = _split_by_size(rows, keys, order)
+    if hot_runs is None:
+        return modest.withColumns(in_one_window)
+    hot = _across_runs(hot_runs, keys, columns).drop(RUN, PLACE)
+    return modest.withColumns(in_one_window).unionByName(hot)
+
 
-    hot_keys = materialize(hot_keys)
-    modest = rows.join(hot_keys, keys, "left_anti").withColumns(in_one_window)
-    runs = sorted_runs(rows.join(hot_keys, keys, "left_semi"), [*keys, *order])
-    hot = _across_runs(runs, keys, columns).drop(RUN, PLACE)
-    return modest.unionByName(hot).select(*rows.columns, *columns)
+def joined_texts(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], column: str, separator: str
+) -> DataFrame:
+    """Per key, the ``count`` of its rows and their texts joined in ascending order.
+
+    A hot key is sorted and joined run by run, so its last task only has to link a few pieces.
+    """
+    keys = list(keys)
+    texts = F.sort_array(F.collect_list(F.struct(*order, column)))[column]
+    joined = [F.array_join(texts, separator).alias(column), F.sum("count").alias("count")]
+    pieces, hot_runs = _split_by_size(rows.withColumn("count", F.lit(1)), keys, order)
+    if hot_runs is not None:
+        start = F.min(F.struct(*order)).alias("start")
+        hot_pieces = hot_runs.groupBy(*keys, RUN).agg(start, *joined).select("*", "start.*")
+        pieces = pieces.unionByName(hot_pieces, allowMissingColumns=True)
+    return pieces.groupBy(*keys).agg(*joined)
 
 
 def lower_median(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
@@ -88,6 +102,17 @@ def lower_median(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame
     return counted.where(holds_place).select(*keys, column)
 
 
+def _split_by_size(
+    rows: DataFrame, keys: list[str], order: Order
+) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of modest keys, and those of hot keys, if there are any, as sorted runs."""
+    hot_keys = materialize(rows.groupBy(*keys).count().where(F.col("count") > MAX_WINDOW_ROWS))
+    if hot_keys.isEmpty():
+        return rows, None
+    modest = rows.join(hot_keys, keys, "left_anti").select(*rows.columns)
+    return modest, sorted_runs(rows.join(hot_keys, keys, "left_semi"), [*keys, *order])
+
+
 def _across_runs(runs: DataFrame, keys: list[str], columns: Mapping[str, Running]) -> DataFrame:
     # Only the key that opens a run can have rows in earlier runs. That bounds both broadcasts by
     # two rows per run.

@@ -7,6 +7,7 @@ from cartwright.functions.addresses import format_address
 from cartwright.functions.json_values import indented
 from cartwright.model.shop import CUSTOMERS, ORDER_EVENTS, ORDER_ITEMS, ORDERS
 from cartwright.model.table import Table, fields
+from cartwright.operators.running import joined_texts
 from cartwright.sources.scratch import materialize
 from cartwright.sources.warehouse import Shop, Warehouse, replace
 
@@ -38,28 +39,34 @@ def export_order_documents(
 ) -> DataFrame:
     """Write one line of JSON per order, with its buyer and its lines nested inside.
 
-    A document is a single value, so an order's lines do meet in one task, as four numbers each.
-    An order names a product at most once, which bounds them by the size of the catalogue.
+    Lines are sorted by product, amounts have two decimals, and an unknown buyer's name is null.
+    Returns each order's document.
     """
     warehouse = Warehouse(spark, data_dir, out_dir)
-    line = F.struct("product_id", "id", "quantity", "line_total")
-    lines = warehouse.read(ORDER_ITEMS).groupBy("order_id").agg(F.collect_list(line).alias("lines"))
-    names = warehouse.read(CUSTOMERS).select(F.col("id").alias("customer_id"), "full_name")
+    documents = materialize(_order_documents(warehouse))
+    warehouse.publish([replace(ORDER_DOCUMENTS, documents)])
+    return documents
+
 
-    own_lines = F.coalesce("lines", F.array())
-    document = F.struct(
+def _order_documents(shop: Shop) -> DataFrame:
+    """Lines become text before they are gathered, so a huge order is written by many tasks."""
+    line = F.to_json(F.struct("product_id", "quantity", "line_total")).alias("items")
+    lines = shop.read(ORDER_ITEMS).select("order_id", "product_id", "id", line)
+    items = joined_texts(lines, ["order_id"], ["product_id", "id"], "items", separator=",")
+    names = shop.read(CUSTOMERS).select(F.col("id").alias("customer_id"), "full_name")
+
+    head = F.struct(
         "order_number",
         "status",
         F.struct(F.col("customer_id").alias("id"), "full_name").alias("customer"),
-        F.size(own_lines).alias("items_count"),
-        F.transform(F.sort_array(own_lines), lambda each: each.dropFields("id")).alias("items"),
+        F.zeroifnull("count").alias("items_count"),
     )
-    documents = materialize(
-        warehouse.read(ORDERS)
+    opened = F.rtrim(F.to_json(head, {"ignoreNullFields": "false"}), F.lit("}"))
+    document = F.concat_ws("", opened, F.lit(',"items":['), "items", F.lit("]}"))
+    return (
+        shop.read(ORDERS)
         .withColumnRenamed("id", "order_id")
         .join(names, "customer_id", "left")
-        .join(lines, "order_id", "left")
-        .select("order_id", F.to_json(document, {"ignoreNullFields": "false"}).alias("document"))
+        .join(items, "order_id", "left")
+        .select("order_id", document.alias("document"))
     )
-    warehouse.publish([replace(ORDER_DOCUMENTS, documents)])
-    return documents

@@ -29,6 +29,7 @@ JOB_NAMES = (
     "customer_order_history",
     "customer_revenue_report",
     "event_traffic_by_network",
+    "export_order_documents",
     "linked_customer_groups",
     "load_customers",
     "load_order_events",

@@ -77,6 +77,16 @@ def test_the_last_value_is_carried_through_long_gaps(spark):
     assert rows_of(carried) == expected
 
 
+@pytest.mark.usefixtures("window_limit")
+def test_texts_are_joined_in_order(spark):
+    rows, texts = skewed_rows(), defaultdict(list)
+    for key, _, value in sorted(rows):
+        texts[key].append(str(value))
+    given = frame(spark, rows, "key", "step", "value").selectExpr("key", "step", "string(value)")
+    joined = running.joined_texts(given, ["key"], ["step"], "value", separator=";")
+    assert rows_of(joined) == [(key, ";".join(each), len(each)) for key, each in texts.items()]
+
+
 @pytest.mark.usefixtures("window_limit")
 def test_medians_are_exact(spark):
     rng = random.Random(2)
