@@ -6,11 +6,14 @@ variant, in which SQL null means "absent" and is different from JSON null.
 
 import json
 import re
+from functools import cache
 
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from cartwright.functions.evaluation import once
+
 _STRING_TOKEN = r'"(?:[^"\\]++|\\.)*+"'
 
 
@@ -61,12 +64,8 @@ def may_hold(text: Column, string: str) -> Column:
 
 
 def parse_once(text: Column | str) -> Column:
-    """The parsed document, to be added as a column of its own.
-
-    Catalyst copies an ordinary expression into each filter that uses it, which would parse the
-    text again every time. It cannot push filters below a generator.
-    """
-    return F.explode(F.array(F.try_parse_json(text)))
+    """The parsed document, to be added as a column of its own."""
+    return once(F.try_parse_json(text))
 
 
 def member(value: Column, path: str) -> Column:
@@ -178,6 +177,7 @@ def indented(text: Column) -> Column:
 
     @F.pandas_udf("string")
     def indent_json(documents: pd.Series) -> pd.Series:
-        return documents.map(indent, na_action="ignore")
+        # Logs repeat a few payloads very often. The cache lasts for one batch.
+        return documents.map(cache(indent), na_action="ignore")
 
     return indent_json(text)

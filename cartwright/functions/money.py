@@ -14,8 +14,11 @@ SPEND_PER_POINT = 100
 
 def line_amount(quantity: Column, unit_price: Column, discount_percent: Column) -> Column:
     """A line's discounted amount, rounded half up to cents; null if it does not fit ``AMOUNT``."""
-    exact = quantity * unit_price * (100 - discount_percent) * F.lit(Decimal("0.01"))
-    return F.round(exact, 2).try_cast(AMOUNT)
+    full = quantity * unit_price
+    discounted = F.round(full * (100 - discount_percent) * F.lit(Decimal("0.01")), 2)
+    # Most lines have no discount, and wide decimal arithmetic costs more than reading them.
+    undiscounted = F.when(discount_percent == 0, full.try_cast(AMOUNT))
+    return undiscounted.otherwise(discounted.try_cast(AMOUNT))
 
 
 def total(amount: Column | str) -> Column:

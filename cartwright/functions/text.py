@@ -60,10 +60,12 @@ def matches_whole(text: Column, pattern: str) -> Column:
 
 
 def words(text: Column) -> Column:
-    """The folded runs of letters, digits and underscores that are long enough to be terms."""
-    return F.regexp_extract_all(fold(text), F.lit(rf"[\p{{L}}\p{{N}}_]{{{MIN_TERM_LENGTH},}}"), 0)
+    """The runs of letters, accents, digits and underscores that may be long enough for terms."""
+    word = r"[\w\p{L}\p{M}\p{N}]" + f"{{{MIN_TERM_LENGTH},}}+"
+    return F.regexp_extract_all(text, F.lit(word), 0)
 
 
-def is_term(word: Column) -> Column:
-    """Whether one of ``words`` is indexed: neither over-long nor a stop word."""
-    return (F.length(word) <= MAX_TERM_LENGTH) & ~word.isin(STOP_WORDS)
+def is_term(folded_word: Column) -> Column:
+    """Whether a word is indexed: neither too short, nor too long, nor a stop word."""
+    has_length = F.length(folded_word).between(MIN_TERM_LENGTH, MAX_TERM_LENGTH)
+    return has_length & ~folded_word.isin(STOP_WORDS)

@@ -27,7 +27,7 @@ from cartwright.sources.scratch import materialize
 REPLAY_LIMIT = 20_000
 """The most open claims that one task serves in order. Any more go through parallel passes."""
 
-_CLAIM = ("request_id", "product_id", "quantity", "stock")
+CLAIM_COLUMNS = ("request_id", "product_id", "quantity", "stock")
 
 
 def refused_requests(claims: DataFrame, replay_limit: int = REPLAY_LIMIT) -> DataFrame:
@@ -68,7 +68,7 @@ def _contested(claims: DataFrame) -> DataFrame:
     )
     # Written first, because Spark splits a hot product only in a join of two plain inputs.
     contested = claims.where(is_open).drop("stock").join(materialize(scarce), "product_id")
-    return materialize(contested.select(*_CLAIM))
+    return materialize(contested.select(*CLAIM_COLUMNS))
 
 
 def _certain_verdicts(claims: DataFrame) -> DataFrame:
@@ -85,7 +85,7 @@ def _earliest(claims: DataFrame, count: int) -> DataFrame:
     """The earliest ``count`` claims and the rest of the last request among them."""
     numbered = with_position(claims, ["request_id", "product_id"])
     last_request = numbered.where(F.col("pos") == count).first()["request_id"]
-    return numbered.where(F.col("request_id") <= last_request).select(*_CLAIM)
+    return numbered.where(F.col("request_id") <= last_request).select(*CLAIM_COLUMNS)
 
 
 def _replayed_verdicts(claims: DataFrame) -> DataFrame:

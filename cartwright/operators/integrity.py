@@ -9,12 +9,12 @@ from cartwright.model.table import Table
 from cartwright.operators.keys import with_match
 
 
-def naming(children: DataFrame, column: str, parents: DataFrame) -> DataFrame:
+def having_parent(children: DataFrame, column: str, parents: DataFrame) -> DataFrame:
     """The children whose ``column`` is the id of one of the parents."""
     return children.join(parents.select(F.col("id").alias(column)), column, "left_semi")
 
 
-def not_naming(children: DataFrame, column: str, parents: DataFrame) -> DataFrame:
+def lacking_parent(children: DataFrame, column: str, parents: DataFrame) -> DataFrame:
     """The children whose ``column`` is the id of none of the parents."""
     return children.join(parents.select(F.col("id").alias(column)), column, "left_anti")
 

@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartwright.functions.text import is_term, words
+from cartwright.functions.evaluation import once
+from cartwright.functions.text import fold, is_term, words
 
 # Stands in for documents / df when every document holds the term, so that it still scores.
 UBIQUITOUS_TERM_RATIO = 1.0001
@@ -13,7 +14,9 @@ RANKING_DECIMALS = 6
 
 def term_occurrences(rows: DataFrame, key: str, text: Column) -> DataFrame:
     """One row of ``key`` and ``term`` for each time that the text holds an indexed word."""
-    return rows.select(key, F.explode(words(text)).alias("term")).where(is_term(F.col("term")))
+    # Folding word by word lets all but the few accented words take the fast path.
+    found = rows.select(key, F.explode(words(text)).alias("word"))
+    return found.select(key, once(fold(F.col("word"))).alias("term")).where(is_term(F.col("term")))
 
 
 def term_frequencies(occurrences: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from cartwright.functions.text import fold
 from cartwright.model.raw import PRODUCT_INTAKE
 from cartwright.model.shop import PRODUCTS
 from cartwright.model.table import Table, fields
-from cartwright.operators.integrity import naming
+from cartwright.operators.integrity import having_parent
 from cartwright.operators.relevance import document_frequencies, term_frequencies, term_occurrences
 from cartwright.sources.scratch import materialize
 from cartwright.sources.warehouse import Change, Planned, Shop, Warehouse, merge, replace
@@ -64,7 +64,7 @@ def refresh_search_index(
     products, postings = warehouse.read(PRODUCTS), warehouse.read(POSTINGS)
     edited = materialize(_edited_products(products, warehouse.read(PRODUCT_INTAKE)))
 
-    old = naming(postings, "product_id", edited).withColumnRenamed("tf", "old_tf")
+    old = having_parent(postings, "product_id", edited).withColumnRenamed("tf", "old_tf")
     new = product_postings(edited).withColumnRenamed("tf", "new_tf")
     compared = old.join(new, _ENTRY, "full").fillna(0, ["old_tf", "new_tf"])
     changed = materialize(compared.where(F.col("old_tf") != F.col("new_tf")))

@@ -3,6 +3,7 @@
 import json
 from collections import Counter
 from collections.abc import Iterator
+from functools import cache
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -95,7 +96,7 @@ def _path_counts(rows: DataFrame, column: str) -> DataFrame:
     def count_paths(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             value_counts, row_counts = Counter(), Counter()
-            for entries, documents in Counter(map(shape, batch[column].dropna())).items():
+            for entries, documents in Counter(map(cache(shape), batch[column].dropna())).items():
                 for entry, repeats in Counter(entries).items():
                     value_counts[entry] += documents * repeats
                     row_counts[entry] += documents

@@ -16,7 +16,7 @@ from cartwright.model.table import Table, fields
 from cartwright.operators.keys import union_all, with_new_ids
 from cartwright.plans.documents import queries
 from cartwright.plans.documents.exports import EVENT_LOG_EXPORT, readable_event_log
-from cartwright.plans.reports.sales_lines import events_of
+from cartwright.plans.selections import events_of
 from cartwright.sources.scratch import materialize
 from cartwright.sources.warehouse import Planned, Shop, Warehouse, append, replace
 

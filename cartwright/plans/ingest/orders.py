@@ -9,7 +9,7 @@ from cartwright.functions.money import AMOUNT
 from cartwright.functions.times import batch_time
 from cartwright.model.raw import INTAKE_LINE, ORDER_INTAKE
 from cartwright.model.shop import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, line_total
-from cartwright.operators.integrity import not_naming
+from cartwright.operators.integrity import lacking_parent
 from cartwright.operators.keys import with_match, with_new_ids
 from cartwright.plans.ingest.admission import admit, if_loaded, is_loaded, judge, quarantine
 from cartwright.sources.warehouse import Planned, Shop, Warehouse, append
@@ -50,9 +50,9 @@ def plan_order_load(shop: Shop, now: datetime) -> Planned:
 def _judged_batch(shop: Shop) -> DataFrame:
     batch = shop.read(ORDER_INTAKE)
     products = batch.select("row_id", F.explode("order_lines.product_id").alias("product_id"))
-    unknown = not_naming(products, "product_id", shop.read(PRODUCTS)).select("row_id").distinct()
+    unknown = lacking_parent(products, "product_id", shop.read(PRODUCTS))
     batch = with_match(batch, "has_customer", "customer_id", shop.read(CUSTOMERS).select("id"))
-    batch = with_match(batch, "lacks_product", "row_id", unknown)
+    batch = with_match(batch, "lacks_product", "row_id", unknown.select("row_id").distinct())
 
     broken_rule = F.coalesce(
         ORDER_INTAKE.first_violation(),

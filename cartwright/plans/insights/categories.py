@@ -66,7 +66,8 @@ def _classified(batch: DataFrame, products: DataFrame, categories: list[str]) ->
 def _with_features(rows: DataFrame) -> DataFrame:
     """A word counts once per text, so that a long description cannot drown out the title."""
     title, description = (
-        F.array_distinct(words(F.coalesce(name, F.lit("")))) for name in ("title", "description")
+        F.array_distinct(words(fold(F.coalesce(name, F.lit("")))))
+        for name in ("title", "description")
     )
     bag = F.concat(F.flatten(F.array_repeat(title, TITLE_WEIGHT)), description)
     hasher = HashingTF(numFeatures=FEATURE_BUCKETS, inputCol="words", outputCol="features")

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cartwright.model.shop import ORDERS
-from cartwright.plans.reports.sales_lines import lines_of, product_columns
+from cartwright.plans.selections import lines_of, product_columns
 from cartwright.sources.warehouse import Shop
 
 HALF_LIFE_DAYS = 180

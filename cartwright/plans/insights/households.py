@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from cartwright.model.shop import CUSTOMERS, ORDERS
 from cartwright.operators.components import connected_components
-from cartwright.operators.integrity import naming
+from cartwright.operators.integrity import having_parent
 from cartwright.operators.ordered import first_rows_per_key
-from cartwright.plans.reports.sales_lines import events_of
+from cartwright.plans.selections import events_of
 from cartwright.sources.scratch import materialize
 from cartwright.sources.warehouse import Shop
 
@@ -46,7 +46,7 @@ def linked_customer_groups(spark: SparkSession, data_dir: str, max_holders: int
 def _identifiers(shop: Shop) -> DataFrame:
     """Each stored customer's distinct phone and addresses from which their orders were created."""
     customers = shop.read(CUSTOMERS)
-    orders = naming(shop.read(ORDERS), "customer_id", customers)
+    orders = having_parent(shop.read(ORDERS), "customer_id", customers)
     phones = customers.select(F.lit("phone"), F.col("phone").cast("binary"), "id")
     addresses = (
         events_of(shop, ["created"])

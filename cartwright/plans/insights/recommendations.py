@@ -13,11 +13,11 @@ from cartwright.functions.times import moment
 from cartwright.model.shop import CUSTOMERS, ORDERS
 from cartwright.model.table import Table, fields
 from cartwright.operators.coclustering import buyer_groups
-from cartwright.operators.integrity import naming
+from cartwright.operators.integrity import having_parent
 from cartwright.operators.ordered import first_rows_per_key
 from cartwright.operators.running import sum_before, with_running
 from cartwright.plans.insights.metrics import Measure, report_metric
-from cartwright.plans.reports.sales_lines import lines_of, product_columns
+from cartwright.plans.selections import lines_of, product_columns
 from cartwright.sources.scratch import materialize
 from cartwright.sources.warehouse import Shop, Warehouse
 
@@ -75,9 +75,9 @@ def recommend_products(
 def _first_purchases(shop: Shop) -> DataFrame:
     """When each stored customer first bought each stored product on an order that stands."""
     live = shop.read(ORDERS).where(F.col("status") != "cancelled")
-    orders = naming(live, "customer_id", shop.read(CUSTOMERS)).withColumnRenamed("id", "order_id")
+    orders = having_parent(live, "customer_id", shop.read(CUSTOMERS))
     return (
-        lines_of(shop, orders)
+        lines_of(shop, orders.withColumnRenamed("id", "order_id"))
         .join(product_columns(shop), "product_id", "left_semi")
         .groupBy(*_PAIR)
         .agg(F.min("created_at").alias("first_bought_at"))

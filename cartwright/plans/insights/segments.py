@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from cartwright.functions.money import total
 from cartwright.functions.times import utc_date
 from cartwright.model.shop import CUSTOMERS
-from cartwright.operators.integrity import naming
-from cartwright.plans.reports.sales_lines import dated_paid_orders
+from cartwright.operators.integrity import having_parent
+from cartwright.plans.selections import dated_paid_orders
 from cartwright.sources.scratch import materialize
 from cartwright.sources.warehouse import Shop
 
@@ -47,7 +47,7 @@ def _customer_measures(shop: Shop) -> DataFrame:
         total("total_amount").alias("spend"),
     )
     recency = F.date_diff(orders.agg(last_day).scalar(), "last_day")
-    stored = naming(buyers, "customer_id", shop.read(CUSTOMERS))
+    stored = having_parent(buyers, "customer_id", shop.read(CUSTOMERS))
     return stored.withColumn("recency_days", recency).select("customer_id", *_MEASURES)
 
 

@@ -5,7 +5,12 @@ from pyspark.sql import functions as F
 
 from cartwright.model.shop import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, SHOP_TABLES, children_of
 from cartwright.model.table import Table, fields
-from cartwright.operators.integrity import naming, not_naming, with_changed_ids, with_child_rows
+from cartwright.operators.integrity import (
+    having_parent,
+    lacking_parent,
+    with_changed_ids,
+    with_child_rows,
+)
 from cartwright.operators.keys import union_all
 from cartwright.operators.ordered import with_position
 from cartwright.session import run_concurrently
@@ -33,13 +38,13 @@ def plan_delete(shop: Shop, table: Table, condition: Column) -> Planned:
     if blocking:
         candidates = with_child_rows(candidates, union_all(blocking))
         deleted = candidates.where(F.col("child_rows") == 0)
-        kept = not_naming(rows, "id", deleted)
+        kept = rows.join(deleted, "id", "left_anti")
     else:
         deleted = candidates = candidates.withColumn("child_rows", F.lit(0).cast("bigint"))
         kept = rows.where(~condition.eqNullSafe(True))
 
     cascades = [
-        replace(child, not_naming(shop.read(child), key.column, deleted))
+        replace(child, lacking_parent(shop.read(child), key.column, deleted))
         for child, key in children_of(table)
         if key.cascades
     ]
@@ -55,7 +60,7 @@ def purge_cancelled_orders(
     planned = plan_delete(warehouse, ORDERS, F.col("status") == "cancelled")
     deleted = {ORDERS: planned.result.withColumn("order_id", F.col("id"))}
     for child, key in children_of(ORDERS):
-        deleted[child] = naming(warehouse.read(child), key.column, planned.result)
+        deleted[child] = having_parent(warehouse.read(child), key.column, planned.result)
     warehouse.publish(planned.changes)
     return union_all(
         rows.select(F.lit(table.name).alias("table_name"), "id", "order_id")

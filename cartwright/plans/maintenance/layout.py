@@ -16,7 +16,7 @@ from cartwright.model.shop import ACCEPTED_EVENT_TYPES
 from cartwright.operators.keys import union_all
 from cartwright.plans.catalog.browse import BUDGET
 from cartwright.plans.reports.revenue import REPORT_PERIOD
-from cartwright.plans.reports.sales_lines import PAID_LINES, paid_lines
+from cartwright.plans.selections import PAID_LINES, paid_lines
 from cartwright.sources.warehouse import Shop, Warehouse, replace
 
 

@@ -8,7 +8,7 @@ from cartwright.functions.money import AMOUNT, loyalty_points, total
 from cartwright.model.layouts import ORDERS_BY_STATUS
 from cartwright.model.shop import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS
 from cartwright.model.table import Table, fields
-from cartwright.operators.integrity import naming
+from cartwright.operators.integrity import having_parent
 from cartwright.sources.scratch import materialize
 from cartwright.sources.warehouse import Warehouse, replace
 
@@ -40,7 +40,7 @@ def deduct_stock(
     products = warehouse.read(PRODUCTS)
     orders = warehouse.read_arranged(ORDERS_BY_STATUS).where(has_label("status", status))
     demands = (
-        naming(warehouse.read(ORDER_ITEMS), "order_id", orders)
+        having_parent(warehouse.read(ORDER_ITEMS), "order_id", orders)
         .groupBy("product_id")
         .agg(F.sum("quantity").alias("demand"))
     )

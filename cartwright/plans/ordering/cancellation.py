@@ -10,7 +10,7 @@ from cartwright.functions.money import loyalty_points
 from cartwright.functions.times import batch_time, moment
 from cartwright.model.layouts import ORDERS_BY_STATUS
 from cartwright.model.shop import CUSTOMERS, ORDER_EVENTS, ORDER_ITEMS, ORDERS, PRODUCTS
-from cartwright.operators.integrity import increased_by, naming
+from cartwright.operators.integrity import having_parent, increased_by
 from cartwright.operators.keys import with_new_ids
 from cartwright.sources.scratch import materialize
 from cartwright.sources.warehouse import Warehouse, append, merge
@@ -36,7 +36,7 @@ def cancel_unpaid_orders(
     is_unpaid = (F.col("status") == "new") & (F.col("payment_status") == "waiting")
     is_old = F.col("created_at") < moment(placed_before, "timestamp_ntz")
     overdue = materialize(warehouse.read_arranged(ORDERS_BY_STATUS).where(is_unpaid & is_old))
-    lines = materialize(naming(warehouse.read(ORDER_ITEMS), "order_id", overdue))
+    lines = materialize(having_parent(warehouse.read(ORDER_ITEMS), "order_id", overdue))
 
     points = loyalty_points(F.col("total_amount")).alias("points_forfeited")
     events = with_new_ids(

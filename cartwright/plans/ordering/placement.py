@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwright.functions.money import AMOUNT, loyalty_points
-from cartwright.functions.times import batch_time
+from cartwright.functions.times import batch_time, moment
 from cartwright.model.raw import ORDER_REQUESTS
 from cartwright.model.shop import CUSTOMERS, ORDER_EVENTS, ORDER_ITEMS, ORDERS, PRODUCTS
 from cartwright.model.table import Table, fields
@@ -15,13 +15,9 @@ from cartwright.operators.allocation import refused_requests
 from cartwright.operators.integrity import increased_by
 from cartwright.operators.keys import next_id, with_match, with_new_ids
 from cartwright.operators.ordered import with_position
+from cartwright.plans.ordering.baskets import distinct_requests, priced_lines
 from cartwright.plans.ordering.numbers import with_order_numbers
-from cartwright.plans.ordering.requests import (
-    NOT_ENOUGH_STOCK,
-    checked_requests,
-    distinct_requests,
-    priced_lines,
-)
+from cartwright.plans.ordering.requests import NOT_ENOUGH_STOCK, checked_requests
 from cartwright.sources.scratch import materialize
 from cartwright.sources.warehouse import Planned, Shop, Warehouse, append, merge
 
@@ -48,6 +44,12 @@ REJECTED_REQUESTS = Table(
     "rejected_requests", ORDER_REQUESTS.fields + fields(reason="string"), key=("request_id",)
 )
 
+STOCK_DEDUCTIONS = Table(
+    "stock_deductions",
+    fields(product_id="bigint", orders_count="bigint", units_sold="bigint", sold_at="timestamp"),
+)
+"""What each run has taken from each product's stock."""
+
 
 class StockMismatchError(RuntimeError):
     """Fewer products can be deducted than were sold. Nothing has been published."""
@@ -83,6 +85,9 @@ def plan_placement(shop: Shop, requests: DataFrame, now: datetime) -> Planned:
         ["order_id", "product_id"],
         shop.read(ORDER_ITEMS),
     )
+    sold = lines.groupBy("product_id").agg(
+        F.count("*").alias("orders_count"), F.sum("quantity").alias("units_sold")
+    )
     receipts = RECEIPTS.conform(placed)
     earnings = receipts.select("customer_id", "points_earned")
     return Planned(
@@ -91,9 +96,10 @@ def plan_placement(shop: Shop, requests: DataFrame, now: datetime) -> Planned:
             append(ORDERS, ORDERS.with_defaults(placed.withColumnRenamed("order_id", "id"), now)),
             append(ORDER_ITEMS, ORDER_ITEMS.with_defaults(lines, now)),
             append(ORDER_EVENTS, ORDER_EVENTS.with_defaults(_placed_events(placed, shop), now)),
-            merge(PRODUCTS, _products_after_sale(shop.read(PRODUCTS), lines)),
+            merge(PRODUCTS, _products_after_sale(shop.read(PRODUCTS), sold)),
             merge(CUSTOMERS, increased_by(shop.read(CUSTOMERS), "loyalty_points", earnings)),
             append(RECEIPTS, receipts),
+            append(STOCK_DEDUCTIONS, sold.withColumn("sold_at", moment(now))),
             append(REJECTED_REQUESTS, decided.where(F.col("reason").isNotNull())),
         ],
     )
@@ -128,12 +134,12 @@ def _placed_events(placed: DataFrame, shop: Shop) -> DataFrame:
     )
 
 
-def _products_after_sale(products: DataFrame, lines: DataFrame) -> DataFrame:
+def _products_after_sale(products: DataFrame, sold: DataFrame) -> DataFrame:
     """The sold products with their new stock, after a last check that none is oversold."""
-    after = increased_by(products, "stock_quantity", lines.select("product_id", -F.col("quantity")))
-    products_sold = lines.agg(F.count_distinct("product_id")).scalar()
+    taken = sold.select("product_id", -F.col("units_sold"))
+    after = increased_by(products, "stock_quantity", taken)
     is_covered = F.col("stock_quantity") >= 0
-    covered, expected = after.agg(F.count_if(is_covered), products_sold).first()
+    covered, expected = after.agg(F.count_if(is_covered), sold.agg(F.count("*")).scalar()).first()
     if covered != expected:
         raise StockMismatchError(f"Stock covers only {covered} of {expected} sold products")
     return after

@@ -1,24 +1,16 @@
-"""Reading, pricing and checking order requests, and sharing out the stock among them."""
+"""Checking order requests, each on its own, before any stock moves."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwright.functions.json_values import (
-    elements,
-    is_array_text,
-    is_object_text,
-    member,
-    number_text,
-)
+from cartwright.functions.json_values import is_array_text, is_object_text
 from cartwright.model.raw import ORDER_REQUESTS
-from cartwright.model.shop import CUSTOMERS, PRODUCTS, QUANTITY_BITS
-from cartwright.operators.allocation import refused_requests
+from cartwright.model.shop import CUSTOMERS, QUANTITY_BITS
 from cartwright.operators.keys import with_match
-from cartwright.operators.running import sum_before, with_running
-from cartwright.sources.scratch import materialize
+from cartwright.plans.ordering.baskets import distinct_requests, priced_lines
 from cartwright.sources.warehouse import Shop
 
-# The reasons that a caller is given for a refused request, in the order they are tested.
+# The reasons that a caller is given for a refused request. The first that applies counts.
 NOT_AN_ARRAY = "Order items must be a JSON array"
 QUANTITY_OUT_OF_RANGE = "Quantity out of range"
 EMPTY_BASKET = "Order items are empty"
@@ -29,123 +21,18 @@ CONSTRAINT_VIOLATED = "Constraint violated"
 
 MAX_QUANTITY = 2**QUANTITY_BITS - 1
 TOTAL_LIMIT = 10**10
-
-_LARGEST_BIGINT = 2**63 - 1
-
-
-def price_basket_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each request's merged lines at current prices, marked ``ok``, ``short`` or ``unknown``."""
-    shop = Shop(spark, data_dir)
-    return priced_lines(distinct_requests(shop.read(ORDER_REQUESTS)), shop).drop("stock")
+"""The smallest total that an order cannot store."""
 
 
 def validate_order_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each request's first failure reason, or null, when judged alone against the stored stock."""
-    shop = Shop(spark, data_dir)
-    requests = distinct_requests(shop.read(ORDER_REQUESTS))
-    return checked_requests(requests, priced_lines(requests, shop), shop).select(
-        "request_id", "reason", "items_count", "missing_products", "short_products"
-    )
-
-
-def allocate_stock(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Serve the otherwise sound requests in order, showing the stock that each line met.
+    """Each request's first failure reason, or null, when judged alone against the stored stock.
 
-    A request is accepted only if all its lines are covered. A refused one takes nothing, so a
-    later, smaller request may still succeed.
+    The counts of its products, and of the unknown and short ones, are given whatever the reason.
     """
     shop = Shop(spark, data_dir)
     requests = distinct_requests(shop.read(ORDER_REQUESTS))
-    lines = materialize(priced_lines(requests, shop))
-    eligible = checked_requests(requests, lines, shop).where("is_eligible")
-    claims = materialize(
-        lines.join(eligible, "request_id", "left_semi").select(
-            "request_id", "product_id", "quantity", "stock"
-        )
-    )
-
-    decided = materialize(with_match(claims, "is_refused", "request_id", refused_requests(claims)))
-    taken = sum_before(F.when(~F.col("is_refused"), F.col("quantity")))
-    return with_running(decided, ["product_id"], ["request_id"], taken=taken).select(
-        "request_id",
-        "product_id",
-        F.col("quantity").cast("int"),
-        (F.col("stock") - F.col("taken")).alias("stock_before"),
-        (~F.col("is_refused")).alias("accepted"),
-    )
-
-
-def stock_shortfalls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The products that the waiting requests ask more of than there is, for restocking.
-
-    ``requests_blocked`` met too little of the product. Adding every product's ``units_missing`` to
-    its stock would let all otherwise sound requests through.
-    """
-    is_short = F.col("quantity") > F.col("stock_before")
-    return (
-        allocate_stock(spark, data_dir)
-        .groupBy("product_id")
-        .agg(
-            F.sum("quantity").alias("units_requested"),
-            (F.sum("quantity") - F.max("stock_before")).alias("units_missing"),
-            F.count_if(is_short).alias("requests_blocked"),
-            F.min(F.when(is_short, F.col("request_id"))).alias("first_blocked_request_id"),
-        )
-        .where(F.col("units_missing") > 0)
-    )
-
-
-def distinct_requests(requests: DataFrame) -> DataFrame:
-    """Each request once, however often it was delivered."""
-    return requests.dropDuplicates(["request_id"])
-
-
-def basket_lines(requests: DataFrame) -> DataFrame:
-    """Sum ``quantity`` per request and product; elements without both are ignored.
-
-    Numbers beyond ``bigint`` are held at its maximum, which gets their request refused.
-    """
-    items = F.when(is_array_text(F.col("items_json")), elements(F.try_parse_json("items_json")))
-    numbers = {
-        name: _positive_whole_number(member(F.col("item"), name))
-        for name in ("product_id", "quantity")
-    }
-    is_complete = F.col("product_id").isNotNull() & F.col("quantity").isNotNull()
-    # Filtering on the aggregate keeps Catalyst from reading each element's numbers twice.
-    return (
-        requests.select("request_id", F.explode(items).alias("item"))
-        .withColumns(numbers)
-        .groupBy("request_id", "product_id")
-        .agg(
-            F.coalesce(F.try_sum("quantity"), F.lit(_LARGEST_BIGINT)).alias("quantity"),
-            F.count_if(is_complete).cast("int").alias("elements_merged"),
-        )
-        .where(F.col("elements_merged") > 0)
-    )
-
-
-def priced_lines(requests: DataFrame, shop: Shop) -> DataFrame:
-    """Basket lines with the product's price and ``stock``."""
-    products = shop.read(PRODUCTS).select(
-        F.col("id").alias("product_id"),
-        F.col("price").alias("unit_price"),
-        F.col("stock_quantity").alias("stock"),
-    )
-    quantity, stock = F.col("quantity"), F.col("stock")
-    availability = F.when(stock.isNull(), "unknown").when(quantity > stock, "short").otherwise("ok")
-    return (
-        basket_lines(requests)
-        .join(products, "product_id", "left")
-        .select(
-            "request_id",
-            "product_id",
-            "quantity",
-            "elements_merged",
-            "unit_price",
-            (quantity * F.col("unit_price")).cast("decimal(30,2)").alias("line_total"),
-            availability.alias("availability"),
-            "stock",
-        )
+    return checked_requests(requests, priced_lines(requests, shop), shop).select(
+        "request_id", "reason", "items_count", "missing_products", "short_products"
     )
 
 
@@ -154,28 +41,14 @@ def checked_requests(requests: DataFrame, lines: DataFrame, shop: Shop) -> DataF
 
     A request is eligible if nothing but a lack of stock could refuse it.
     """
-    counts = {
-        "items_count": F.count("*"),
-        "missing_products": F.count_if(F.col("availability") == "unknown"),
-        "short_products": F.count_if(F.col("availability") == "short"),
-    }
-    baskets = lines.groupBy("request_id").agg(
-        *(count.cast("int").alias(name) for name, count in counts.items()),
-        F.max("quantity").alias("max_quantity"),
-        F.sum("line_total").alias("total_amount"),
-    )
-    checked = with_match(
-        requests.join(baskets, "request_id", "left").fillna(0, list(counts)),
-        "has_active_customer",
-        "customer_id",
-        shop.read(CUSTOMERS).where("is_active").select("id"),
-    )
+    active = shop.read(CUSTOMERS).where("is_active").select("id")
+    checked = with_match(_with_baskets(requests, lines), "is_active", "customer_id", active)
 
     why_empty = F.when(is_array_text(F.col("items_json")), EMPTY_BASKET).otherwise(NOT_AN_ARRAY)
     fault = (
         F.when(F.col("items_count") == 0, why_empty)
         .when(F.col("max_quantity") > MAX_QUANTITY, QUANTITY_OUT_OF_RANGE)
-        .when(~F.col("has_active_customer"), NO_ACTIVE_CUSTOMER)
+        .when(~F.col("is_active"), NO_ACTIVE_CUSTOMER)
         .when(F.col("missing_products") > 0, UNKNOWN_PRODUCTS)
     )
     is_storable = is_object_text(F.col("delivery_details")) & (F.col("total_amount") < TOTAL_LIMIT)
@@ -187,14 +60,19 @@ def checked_requests(requests: DataFrame, lines: DataFrame, shop: Shop) -> DataF
     return (
         checked.withColumns({"fault": fault, "is_storable": is_storable.eqNullSafe(True)})
         .withColumns({"reason": reason, "is_eligible": F.isnull("fault") & F.col("is_storable")})
-        .drop("fault", "is_storable", "has_active_customer", "max_quantity")
+        .drop("fault", "is_storable", "is_active", "max_quantity")
     )
 
 
-def _positive_whole_number(value: Column) -> Column:
-    """The value of a JSON number if that is positive and whole; null for anything else."""
-    # Spark writes whole decimals as bare digits, and numbers given with an exponent as doubles.
-    is_written_whole = number_text(value).rlike(r"^\d+$|\.0$|E")
-    as_double = value.try_cast("double")
-    is_wanted = is_written_whole & (as_double > 0) & (as_double == F.rint(as_double))
-    return F.when(is_wanted, F.coalesce(value.try_cast("bigint"), F.lit(_LARGEST_BIGINT)))
+def _with_baskets(requests: DataFrame, lines: DataFrame) -> DataFrame:
+    counts = {
+        "items_count": F.count("*"),
+        "missing_products": F.count_if(F.col("availability") == "unknown"),
+        "short_products": F.count_if(F.col("availability") == "short"),
+    }
+    baskets = lines.groupBy("request_id").agg(
+        *(count.cast("int").alias(name) for name, count in counts.items()),
+        F.max("quantity").alias("max_quantity"),
+        F.sum("line_total").alias("total_amount"),
+    )
+    return requests.join(baskets, "request_id", "left").fillna(0, list(counts))

@@ -21,7 +21,7 @@ from cartwright.model.raw import (
 )
 from cartwright.model.shop import CATEGORIES, CUSTOMERS, ORDERS, PRODUCTS, SHOP_TABLES, TAGS
 from cartwright.model.table import Table, Violation, fields
-from cartwright.operators.integrity import not_naming
+from cartwright.operators.integrity import lacking_parent
 from cartwright.operators.keys import union_all
 from cartwright.sources.warehouse import Shop, Warehouse
 
@@ -109,7 +109,7 @@ def audit_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     shop = Shop(spark, data_dir)
     rows = {table: shop.read(table) for table in SHOP_TABLES}
     return union_all(
-        not_naming(rows[table], foreign_key.column, rows[foreign_key.parent]).select(
+        lacking_parent(rows[table], foreign_key.column, rows[foreign_key.parent]).select(
             _name_of(table),
             F.lit(foreign_key.column).alias("column_name"),
             F.col("id").alias("child_id"),

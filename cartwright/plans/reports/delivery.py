@@ -7,7 +7,7 @@ from cartwright.functions.json_values import member, parse_once, string_value
 from cartwright.functions.money import total
 from cartwright.functions.times import SECONDS_PER_HOUR, second_of_day
 from cartwright.model.shop import ORDER_ITEMS, ORDERS
-from cartwright.plans.reports.sales_lines import product_columns
+from cartwright.plans.selections import product_columns
 from cartwright.sources.warehouse import Shop
 
 

@@ -19,7 +19,7 @@ from cartwright.model.shop import (
     ORDERS,
 )
 from cartwright.operators.ordered import first_rows_per_key
-from cartwright.plans.reports.sales_lines import events_of
+from cartwright.plans.selections import events_of
 from cartwright.sources.warehouse import Shop
 
 

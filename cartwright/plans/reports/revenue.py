@@ -29,7 +29,7 @@ from cartwright.model.shop import ACCEPTED_EVENT_TYPES, CUSTOMERS, ORDER_ITEMS
 from cartwright.model.table import Table, fields
 from cartwright.operators.keys import with_match
 from cartwright.operators.ordered import first_rows, first_rows_per_key
-from cartwright.plans.reports.sales_lines import (
+from cartwright.plans.selections import (
     dated_paid_orders,
     event_counts,
     paid_lines,

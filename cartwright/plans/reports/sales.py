@@ -8,7 +8,7 @@ from cartwright.functions.money import TOTAL, total
 from cartwright.functions.times import utc_date, utc_month
 from cartwright.model.shop import CUSTOMERS, ORDERS
 from cartwright.operators.ordered import first_rows_per_key
-from cartwright.plans.reports.sales_lines import paid_lines, product_columns
+from cartwright.plans.selections import paid_lines, product_columns
 from cartwright.sources.warehouse import Shop
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}

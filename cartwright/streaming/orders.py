@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from cartwright.functions.times import batch_time
 from cartwright.model.raw import ORDER_REQUESTS
-from cartwright.model.shop import ORDER_ITEMS, PRODUCTS
-from cartwright.plans.ordering.placement import RECEIPTS, plan_placement
+from cartwright.model.shop import PRODUCTS
+from cartwright.plans.ordering.placement import STOCK_DEDUCTIONS, plan_placement
 from cartwright.sources.warehouse import Change, Shop, Warehouse
 from cartwright.streaming.runner import Pace, run_stream
 
@@ -36,12 +36,8 @@ def stream_order_requests(
 
 
 def _sales_and_stock(shop: Shop) -> DataFrame:
-    sales = (
-        shop.read(ORDER_ITEMS)
-        .join(shop.read(RECEIPTS), "order_id", "left_semi")
-        .groupBy("product_id")
-        .agg(F.count("*").alias("orders_count"), F.sum("quantity").alias("units_sold"))
-    )
+    sums = (F.sum(name).alias(name) for name in ("orders_count", "units_sold"))
+    sales = shop.read(STOCK_DEDUCTIONS).groupBy("product_id").agg(*sums)
     return (
         shop.read(PRODUCTS)
         .withColumnRenamed("id", "product_id")

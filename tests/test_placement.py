@@ -19,6 +19,7 @@ from cartwright.model.shop import (
 from cartwright.plans.ordering import placement, requests
 from cartwright.plans.ordering.cancellation import cancel_unpaid_orders
 from cartwright.plans.ordering.placement import REJECTED_REQUESTS, place_orders
+from cartwright.plans.ordering.stock import allocate_stock, stock_shortfalls
 from cartwright.sources.warehouse import Shop
 from tests.comparison import dicts_of, rows_of, stored
 from tests.serial_shop import SerialShop
@@ -41,7 +42,7 @@ def test_allocation_shows_the_stock_that_each_request_met(spark, data_dir):
         for each in SerialShop(data_dir).served
         for product, quantity in each.basket.items()
     ]
-    assert rows_of(requests.allocate_stock(spark, data_dir)) == sorted(expected)
+    assert rows_of(allocate_stock(spark, data_dir)) == sorted(expected)
 
 
 def test_receipts_and_all_five_tables_match_a_serial_shop(spark, data_dir, out_dir):
@@ -150,7 +151,7 @@ def test_shortfalls_are_the_demand_beyond_the_opening_stock(spark, data_dir):
         if demand > stock:
             first_blocked = min(blocked, default=None)
             expected.append((product, demand, demand - stock, len(blocked), first_blocked))
-    assert rows_of(requests.stock_shortfalls(spark, data_dir)) == expected
+    assert rows_of(stock_shortfalls(spark, data_dir)) == expected
 
 
 def test_numbers_too_large_for_any_column_refuse_their_request(spark, shop):

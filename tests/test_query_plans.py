@@ -9,7 +9,7 @@ from cartwright.model import layouts
 from cartwright.plans.catalog.search_index import build_search_index
 from cartwright.plans.maintenance.layout import write_clustered_tables, write_paid_lines
 from cartwright.plans.reports.revenue import REPORT_PERIOD
-from cartwright.plans.reports.sales_lines import event_counts, paid_lines, paid_orders
+from cartwright.plans.selections import event_counts, paid_lines, paid_orders
 from cartwright.sources.warehouse import Shop
 from tests.comparison import assert_same_rows, stored
 

@@ -22,7 +22,7 @@ from cartwright.streaming.shipments import stream_paid_to_shipped
 from cartwright.streaming.users import stream_user_files
 from tests.comparison import assert_same_rows, rows_of, run_sql, stored
 from tests.serial_shop import SerialShop
-from tests.shop_builder import arrow_schema, read_export
+from tests.shop_builder import arrow_schema, basket, read_export
 
 FILE_BY_FILE = Pace(max_files=1)
 
@@ -115,6 +115,17 @@ def test_streamed_requests_are_served_as_if_one_by_one(
     assert sorted(placed + rejected) == sorted({(row["request_id"],) for row in requests})
 
 
+def test_an_orphan_line_that_names_a_new_order_is_no_sale(spark, shop, tmp_path):
+    shop.customer(1)
+    shop.product(1)
+    shop.line(1, 1, quantity=50)
+    shop.request(1, basket((1, 2)))
+    data_dir = shop.write()
+    inbox = Inbox(tmp_path / "inbox", data_dir, ORDER_REQUESTS)
+    inbox.deliver(read_export(data_dir, ORDER_REQUESTS))
+    assert rows_of(stream_order_requests(spark, data_dir, str(inbox.path))) == [(1, 1, 2, 98)]
+
+
 def test_each_arriving_csv_file_is_loaded_once(spark, tmp_path, out_dir, crashing):
     folder = tmp_path / "watched"
     (folder / "later").mkdir(parents=True)

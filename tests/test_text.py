@@ -6,10 +6,11 @@ import unicodedata
 from pyspark.sql import functions as F
 
 from cartwright.functions.labels import declared_labels, label_number, unknown_labels
-from cartwright.functions.text import fold, fold_value, is_term, matches_whole, words
+from cartwright.functions.text import fold, fold_value, matches_whole, words
 from cartwright.model.shop import CATEGORIES, TAGS
+from cartwright.operators.relevance import term_occurrences
 from tests.awkward_shop import ACUTE
-from tests.comparison import evaluate
+from tests.comparison import evaluate, rows_of
 
 
 def test_fold_ignores_case_and_accents_but_not_white_space(spark):
@@ -30,15 +31,10 @@ def test_fold_agrees_with_canonical_decomposition_for_european_scripts(spark):
 
 
 def test_terms_are_whole_runs_without_stop_words(spark):
-    def terms(text):
-        return F.filter(words(text), is_term)
-
-    text = f"The USB_C hub, 4K: semi-mécanique {'x' * 84} {'y' * 85} 2024 ab"
-    assert evaluate(spark, terms, [text, "", None]) == [
-        ["usb_c", "hub", "semi", "mecanique", "x" * 84, "2024"],
-        [],
-        None,
-    ]
+    text = f"The USB_C hub, 4K: semi-me{ACUTE}canique {'x' * 84} {'y' * 85} 2024 de{ACUTE}"
+    texts = spark.createDataFrame([(1, text), (2, ""), (3, None)], "id int, text string")
+    terms = ["usb_c", "hub", "semi", "mecanique", "x" * 84, "2024"]
+    assert rows_of(term_occurrences(texts, "id", F.col("text"))) == sorted((1, t) for t in terms)
 
 
 def test_words_reach_the_end_of_a_long_text(spark):
