@@ -18,14 +18,19 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
-def next_id(stored: DataFrame) -> int:
-    """The id after the largest stored one; 1 for an empty table."""
-    return stored.agg(F.zeroifnull(F.max("id"))).first()[0] + 1
+def with_new_ids(rows: DataFrame, order: Order, stored: DataFrame) -> DataFrame:
+    """Give the rows consecutive ``id`` values after the largest stored one, or from 1."""
+    (last_id,) = stored.agg(F.zeroifnull(F.max("id"))).first()
+    return with_position(rows, order, "id", start=last_id + 1)
 
 
-def with_new_ids(rows: DataFrame, order: Order, stored: DataFrame) -> DataFrame:
-    """Give the rows consecutive ``id`` values after the largest stored one."""
-    return with_position(rows, order, "id", start=next_id(stored))
+def within_range_of(history: DataFrame, key: str, batch: DataFrame) -> DataFrame:
+    """The part of a history that a batch could match: the range between its least and greatest key.
+
+    Keys grow over time, so Parquet statistics let the scan skip most of a long history.
+    """
+    least, greatest = batch.agg(F.min(key), F.max(key)).first()
+    return history.where(F.col(key).between(least, greatest))
 
 
 def with_match(rows: DataFrame, name: str, column: str, distinct_values: DataFrame) -> DataFrame:

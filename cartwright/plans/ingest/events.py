@@ -7,7 +7,7 @@ from cartwright.functions.addresses import pack_address
 from cartwright.model.raw import EVENT_FEED
 from cartwright.model.shop import ORDER_EVENTS, ORDERS
 from cartwright.model.table import Table, fields
-from cartwright.operators.keys import with_match
+from cartwright.operators.keys import with_match, within_range_of
 from cartwright.plans.ingest.admission import admit, if_loaded, is_loaded, judge, quarantine
 from cartwright.sources.warehouse import Planned, Shop, Warehouse, append
 
@@ -31,16 +31,17 @@ def load_order_events(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def plan_event_load(shop: Shop) -> Planned:
     """The report and the changes of ``load_order_events``."""
-    feed, handled = shop.read(EVENT_FEED), shop.read(MESSAGE_OUTCOMES)
-    messages = feed.dropDuplicates(["message_id"]).join(handled, "message_id", "left_anti")
-    judged = judge_messages(messages, shop.read(ORDERS))
+    feed = shop.read(EVENT_FEED)
+    handled = within_range_of(shop.read(MESSAGE_OUTCOMES), "message_id", feed)
+    messages = feed.dropDuplicates(["message_id"])
+    judged = judge_messages(messages.join(handled, "message_id", "left_anti"), shop.read(ORDERS))
     decided = admit(judged, EVENT_FEED, ORDER_EVENTS, shop.read(ORDER_EVENTS))
 
     events = decided.where(is_loaded()).withColumn("source_ip", F.col("packed_ip"))
     shown = if_loaded(event_id=F.col("id"), ip_hex=F.lower(F.hex("packed_ip")))
     outcomes = decided.select("message_id", "outcome", *shown)
     return Planned(
-        outcomes.unionByName(handled.join(feed, "message_id", "left_semi")),
+        outcomes.unionByName(handled.join(messages, "message_id", "left_semi")),
         [
             append(ORDER_EVENTS, events),
             append(MESSAGE_OUTCOMES, outcomes),

@@ -1,35 +1,81 @@
-"""Order numbers: ``ORD-`` and ten digits, derived from position so that retried tasks agree."""
+"""Ids and order numbers for new orders. They follow from position, so that retried tasks agree."""
+
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartwright.functions.text import fold
+from cartwright.model.shop import ORDER_EVENTS, ORDER_ITEMS, ORDERS
+from cartwright.model.table import Table, fields
 from cartwright.operators.ordered import with_position
+from cartwright.sources.warehouse import Shop
 
+# An order number is this prefix and a serial of this many digits.
 PREFIX = "ORD-"
 DIGITS = 10
 
 
-def with_order_numbers(new_orders: DataFrame, count: int, stored: DataFrame) -> DataFrame:
-    """Give ``count`` orders, numbered from 1 in ``pos``, an ``order_number`` that none has yet.
+class Counters(NamedTuple):
+    """The highest ids, and the highest serial of an order number, that are in use."""
+
+    order_id: int = 0
+    line_id: int = 0
+    event_id: int = 0
+    serial: int = 0
+
+
+COUNTERS = Table("placement_counters", fields(**dict.fromkeys(Counters._fields, "bigint")))
+"""The counters as the last placement left them, which spare the next one three full scans."""
+
+
+def read_counters(shop: Shop) -> Counters:
+    """The counters from their table, or from the tables themselves if those have changed since."""
+    tables = (ORDERS, ORDER_ITEMS, ORDER_EVENTS)
+    if all(shop.is_current(COUNTERS, derived_from=table) for table in tables):
+        return Counters(*shop.read(COUNTERS).first())
+    return Counters(*counters_after(Counters(), *map(shop.read, tables)).first())
+
+
+def counters_after(
+    before: Counters, orders: DataFrame, lines: DataFrame, events: DataFrame
+) -> DataFrame:
+    """The one row of counters once the given rows have been added."""
+    last_line, last_event = (rows.agg(F.max("id")).scalar() for rows in (lines, events))
+    return orders.agg(
+        F.coalesce(F.max("id"), F.lit(before.order_id)).alias("order_id"),
+        F.coalesce(last_line, F.lit(before.line_id)).alias("line_id"),
+        F.coalesce(last_event, F.lit(before.event_id)).alias("event_id"),
+        F.greatest(F.max(_serial()), F.lit(before.serial)).alias("serial"),
+    )
+
+
+def with_order_numbers(new_orders: DataFrame, counters: Counters, stored: DataFrame) -> DataFrame:
+    """Give orders that are numbered from 1 in ``pos`` an ``order_number`` that none has yet.
 
     Numbers continue after the highest stored one. If that leaves too few, the lowest free ones
     are used instead.
     """
-    pattern = rf"\A{PREFIX.lower()}(\d{{{DIGITS}}})\z"
-    serial = F.regexp_extract(fold(F.col("order_number")), pattern, 1).try_cast("bigint")
-    taken = stored.select(serial.alias("serial"))
-    highest, taken_count = taken.agg(F.zeroifnull(F.max("serial")), F.count("serial")).first()
-    if highest + count < 10**DIGITS:
-        return new_orders.withColumn("order_number", _order_number(F.col("pos") + highest))
+    count = new_orders.count()
+    if counters.serial + count < 10**DIGITS:
+        return new_orders.withColumn("order_number", _order_number(F.col("pos") + counters.serial))
 
-    if taken_count + count > 10**DIGITS:
+    taken = stored.select(_serial().alias("serial")).dropna()
+    enough = taken.count() + count
+    if enough > 10**DIGITS:
         raise OverflowError(f"Fewer than {count} order numbers are free")
-    candidates = stored.sparkSession.range(taken_count + count).toDF("serial")
+    candidates = stored.sparkSession.range(enough).toDF("serial")
     free = with_position(candidates.join(taken, "serial", "left_anti"), ["serial"])
     numbers = free.select("pos", _order_number(F.col("serial")).alias("order_number"))
     return new_orders.join(numbers, "pos")
 
 
+def _serial() -> Column:
+    """The serial in an ``order_number``; null for a number of any other form."""
+    pattern = rf"\A{PREFIX.lower()}(\d{{{DIGITS}}})\z"
+    digits = F.regexp_extract(fold(F.col("order_number")), pattern, 1)
+    return F.nullif(digits, F.lit("")).cast("bigint")
+
+
 def _order_number(serial: Column) -> Column:
     return F.concat(F.lit(PREFIX), F.lpad(serial.cast("string"), DIGITS, "0"))

@@ -13,13 +13,19 @@ from cartwright.model.shop import CUSTOMERS, ORDER_EVENTS, ORDER_ITEMS, ORDERS,
 from cartwright.model.table import Table, fields
 from cartwright.operators.allocation import refused_requests
 from cartwright.operators.integrity import increased_by
-from cartwright.operators.keys import next_id, with_match, with_new_ids
+from cartwright.operators.keys import with_match, within_range_of
 from cartwright.operators.ordered import with_position
 from cartwright.plans.ordering.baskets import distinct_requests, priced_lines
-from cartwright.plans.ordering.numbers import with_order_numbers
+from cartwright.plans.ordering.numbers import (
+    COUNTERS,
+    Counters,
+    counters_after,
+    read_counters,
+    with_order_numbers,
+)
 from cartwright.plans.ordering.requests import NOT_ENOUGH_STOCK, checked_requests
 from cartwright.sources.scratch import materialize
-from cartwright.sources.warehouse import Planned, Shop, Warehouse, append, merge
+from cartwright.sources.warehouse import Planned, Shop, Warehouse, append, merge, replace
 
 # The event that is logged for every placed order.
 PLACED_EVENT_TYPE = "created_by_procedure"
@@ -70,41 +76,43 @@ def place_orders(
 
 def plan_placement(shop: Shop, requests: DataFrame, now: datetime) -> Planned:
     """The receipts and the changes for serving the given requests."""
-    old_receipts = shop.read(RECEIPTS)
-    waiting = (
-        distinct_requests(requests)
-        .join(old_receipts, "request_id", "left_anti")
-        .join(shop.read(REJECTED_REQUESTS), "request_id", "left_anti")
-    )
+    waiting, old_receipts = _split_off_served(requests, shop)
     basket = materialize(priced_lines(waiting, shop))
     decided = _decided(materialize(checked_requests(waiting, basket, shop)), basket)
 
-    placed = _numbered(decided.where(F.col("reason").isNull()), shop.read(ORDERS))
-    lines = with_new_ids(
-        basket.join(placed.select("request_id", "order_id"), "request_id"),
-        ["order_id", "product_id"],
-        shop.read(ORDER_ITEMS),
-    )
+    counters = read_counters(shop)
+    orders = _new_orders(decided.where(F.col("reason").isNull()), counters, shop.read(ORDERS))
+    lines, events = _new_lines(orders, basket, counters), _new_events(orders, counters)
+    receipts = RECEIPTS.conform(orders.withColumnRenamed("id", "order_id"))
+    earnings = receipts.select("customer_id", "points_earned")
     sold = lines.groupBy("product_id").agg(
         F.count("*").alias("orders_count"), F.sum("quantity").alias("units_sold")
     )
-    receipts = RECEIPTS.conform(placed)
-    earnings = receipts.select("customer_id", "points_earned")
     return Planned(
-        receipts.unionByName(old_receipts.join(requests, "request_id", "left_semi")),
+        receipts.unionByName(old_receipts),
         [
-            append(ORDERS, ORDERS.with_defaults(placed.withColumnRenamed("order_id", "id"), now)),
+            append(ORDERS, ORDERS.with_defaults(orders, now)),
             append(ORDER_ITEMS, ORDER_ITEMS.with_defaults(lines, now)),
-            append(ORDER_EVENTS, ORDER_EVENTS.with_defaults(_placed_events(placed, shop), now)),
+            append(ORDER_EVENTS, ORDER_EVENTS.with_defaults(events, now)),
             merge(PRODUCTS, _products_after_sale(shop.read(PRODUCTS), sold)),
             merge(CUSTOMERS, increased_by(shop.read(CUSTOMERS), "loyalty_points", earnings)),
             append(RECEIPTS, receipts),
-            append(STOCK_DEDUCTIONS, sold.withColumn("sold_at", moment(now))),
             append(REJECTED_REQUESTS, decided.where(F.col("reason").isNotNull())),
+            append(STOCK_DEDUCTIONS, sold.withColumn("sold_at", moment(now))),
+            replace(COUNTERS, counters_after(counters, orders, lines, events)),
         ],
     )
 
 
+def _split_off_served(requests: DataFrame, shop: Shop) -> tuple[DataFrame, DataFrame]:
+    """The requests that are new, each once, and the receipts of those that were placed before."""
+    rejections = shop.read(REJECTED_REQUESTS).select("request_id")
+    history = shop.read(RECEIPTS).unionByName(rejections, allowMissingColumns=True)
+    served, distinct = within_range_of(history, "request_id", requests), distinct_requests(requests)
+    receipts = served.where(F.col("order_id").isNotNull()).join(distinct, "request_id", "left_semi")
+    return distinct.join(served, "request_id", "left_anti"), receipts
+
+
 def _decided(checked: DataFrame, basket: DataFrame) -> DataFrame:
     """Also give a ``reason`` to sound requests whose stock has gone to earlier ones."""
     claims = basket.join(checked.where(F.col("reason").isNull()), "request_id", "left_semi")
@@ -113,20 +121,26 @@ def _decided(checked: DataFrame, basket: DataFrame) -> DataFrame:
     return decided.withColumn("reason", F.coalesce("reason", sold_out))
 
 
-def _numbered(accepted: DataFrame, stored_orders: DataFrame) -> DataFrame:
+def _new_orders(accepted: DataFrame, counters: Counters, stored: DataFrame) -> DataFrame:
     in_order = with_position(accepted.drop("items_json"), ["request_id"])
-    return with_order_numbers(in_order, in_order.count(), stored_orders).withColumns(
+    return with_order_numbers(in_order, counters, stored).withColumns(
         {
-            "order_id": F.col("pos") + (next_id(stored_orders) - 1),
+            "id": F.col("pos") + counters.order_id,
             "points_earned": loyalty_points(F.col("total_amount")),
         }
     )
 
 
-def _placed_events(placed: DataFrame, shop: Shop) -> DataFrame:
+def _new_lines(orders: DataFrame, basket: DataFrame, counters: Counters) -> DataFrame:
+    lines = basket.join(orders.select("request_id", F.col("id").alias("order_id")), "request_id")
+    lines = lines.select("order_id", "product_id", "quantity", "unit_price")
+    return with_position(lines, ["order_id", "product_id"], "id", start=counters.line_id + 1)
+
+
+def _new_events(orders: DataFrame, counters: Counters) -> DataFrame:
     payload = F.struct(F.lit(PLACED_EVENT_ACTOR).alias("actor"), "items_count", "total_amount")
-    return placed.select(
-        (F.col("pos") + (next_id(shop.read(ORDER_EVENTS)) - 1)).alias("id"),
+    return orders.withColumnRenamed("id", "order_id").select(
+        (F.col("pos") + counters.event_id).alias("id"),
         "order_id",
         F.lit(PLACED_EVENT_TYPE).alias("event_type"),
         F.lit(ip_address(PLACED_EVENT_SOURCE).packed).alias("source_ip"),

@@ -66,7 +66,10 @@ def stream_ingest_events(
     warehouse = Warehouse(spark, data_dir, out_dir)
 
     def plan_batch(messages: DataFrame) -> list[Change]:
-        judged = materialize(judge_messages(messages, warehouse.read(ORDERS)))
+        # A small batch finds its orders in one scan this way, without shuffling all the others.
+        named = messages.select(F.col("order_id").alias("id")).distinct()
+        orders = materialize(warehouse.read(ORDERS).select("id").join(named, "id", "left_semi"))
+        judged = materialize(judge_messages(messages, orders))
         is_sound = F.col("outcome").isNull()
         return [
             append(FEED_LOG, judged.where(is_sound).withColumn("source_ip", F.col("packed_ip"))),

@@ -7,6 +7,7 @@ from cartwright.functions.text import fold
 from cartwright.model.raw import PRODUCT_INTAKE
 from cartwright.model.shop import PRODUCTS
 from cartwright.model.table import Table, fields
+from cartwright.plans.selections import product_columns
 from cartwright.sources.scratch import materialize
 from cartwright.sources.warehouse import Change, Warehouse, merge
 from cartwright.streaming.runner import Pace, read_stream, run_stream
@@ -29,21 +30,19 @@ def stream_price_updates(
     warehouse = Warehouse(spark, data_dir, out_dir)
     sku_key, values = fold(F.col("sku")).alias("sku_key"), _PRICE_UPDATE.field_names
 
-    def catalogue() -> DataFrame:
-        products = warehouse.read(PRODUCTS).withColumn("product_id", F.col("id"))
-        return products.join(warehouse.read(PRICE_SOURCES), "product_id", "left")
-
     def plan_batch(rows: DataFrame) -> list[Change]:
         newest = rows.groupBy("sku_key").agg(F.max(F.struct("row_id", *values)).alias("row"))
-        updated = materialize(
-            catalogue()
-            .select("*", sku_key)
+        offered = materialize(
+            warehouse.read(PRODUCTS)
+            .select("*", sku_key, F.col("id").alias("product_id"))
             .drop(*values)
             .join(newest.select("sku_key", "row.*"), "sku_key")
-            .where(F.col("source_row_id").isNull() | (F.col("row_id") > F.col("source_row_id")))
-            .withColumn("source_row_id", F.col("row_id"))
         )
-        return [merge(PRODUCTS, updated), merge(PRICE_SOURCES, updated)]
+        known = offered.join(warehouse.read(PRICE_SOURCES), "product_id")
+        outdated = known.where(F.col("row_id") <= F.col("source_row_id")).select("product_id")
+        updated = offered.join(outdated, "product_id", "left_anti")
+        sources = updated.withColumnRenamed("row_id", "source_row_id")
+        return [merge(PRODUCTS, updated), merge(PRICE_SOURCES, sources)]
 
     usable = (
         read_stream(warehouse, PRODUCT_INTAKE, pace)
@@ -51,4 +50,5 @@ def stream_price_updates(
         .select("row_id", sku_key, *values)
     )
     run_stream(warehouse, "price_updates", usable, plan_batch, pace)
-    return catalogue().select("product_id", *values, "source_row_id")
+    catalogue = product_columns(warehouse, *values)
+    return catalogue.join(warehouse.read(PRICE_SOURCES), "product_id", "left")

@@ -16,6 +16,7 @@ from cartwright.model.shop import (
     PRODUCTS,
     SHOP_TABLES,
 )
+from cartwright.plans.ingest.orders import load_orders_with_lines
 from cartwright.plans.ordering import placement, requests
 from cartwright.plans.ordering.cancellation import cancel_unpaid_orders
 from cartwright.plans.ordering.placement import REJECTED_REQUESTS, place_orders
@@ -106,6 +107,22 @@ def test_a_crash_changes_nothing_and_reruns_place_nothing_twice(
     assert reasons == [(2, requests.NOT_ENOUGH_STOCK)]
 
 
+def test_ids_and_numbers_go_on_after_any_other_job(spark, shop, out_dir):
+    shop.customer(1)
+    shop.product(1)
+    shop.order_intake(1, order_number="ord-0000000040")
+    for request_id in (1, 2, 3):
+        shop.request(request_id, basket((1, 1)))
+        place_orders(spark, shop.write(), out_dir)
+        if request_id == 2:
+            load_orders_with_lines(spark, shop.write(), out_dir)
+
+    numbers = stored(spark, out_dir, ORDERS, "id", "order_number")
+    assert [int(number[4:]) for _, number in numbers] == [1, 2, 40, 41]
+    assert stored(spark, out_dir, ORDER_ITEMS, "id", "order_id") == [(n, n) for n in (1, 2, 3, 4)]
+    assert stored(spark, out_dir, ORDER_EVENTS, "id", "order_id") == [(1, 1), (2, 2), (3, 4)]
+
+
 def test_overselling_is_caught_before_anything_is_published(
     spark, scarce_shop, out_dir, monkeypatch
 ):

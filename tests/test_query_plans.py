@@ -6,6 +6,8 @@ import pytest
 
 from cartwright.jobs import all_jobs
 from cartwright.model import layouts
+from cartwright.model.shop import ORDERS
+from cartwright.operators.keys import within_range_of
 from cartwright.plans.catalog.search_index import build_search_index
 from cartwright.plans.maintenance.layout import write_clustered_tables, write_paid_lines
 from cartwright.plans.reports.revenue import REPORT_PERIOD
@@ -81,6 +83,11 @@ def test_filters_reach_the_sorted_copies_and_the_index(spark, arranged_dir, plan
     assert "In(term" in plan_of(JOBS["run_saved_searches"](spark, arranged_dir))
 
 
+def test_a_batch_reads_only_its_own_range_of_a_history(spark, tiny_dir, plan_of):
+    history = within_range_of(Shop(spark, tiny_dir).read(ORDERS), "id", spark.range(5, 9))
+    assert "GreaterThanOrEqual(id,5), LessThanOrEqual(id,8)" in plan_of(history)
+
+
 @pytest.mark.parametrize(
     "name",
     ["catalog_filter", "customer_revenue_report", "orders_ready_to_pack", "reconcile_payments"],
