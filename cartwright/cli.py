@@ -17,6 +17,7 @@ from typing import Any, NamedTuple, get_args, get_origin
 import pandas as pd
 from pyspark.sql import SparkSession
 
+from cartwright.errors import JobError
 from cartwright.jobs import Job, all_jobs
 from cartwright.session import build_session
 from cartwright.sources.scratch import scratch_scope
@@ -42,7 +43,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("cartwright").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session()
     with scratch_scope(spark):
-        result = job(spark, **_arguments(_job_parameters(job), given))
+        try:
+            result = job(spark, **_arguments(_job_parameters(job), given))
+        except JobError as error:
+            raise SystemExit(f"{job.__name__}: {error}") from None
         if given["save_to"]:
             result.write.format(given["save_format"]).option("header", True).save(given["save_to"])
         else:

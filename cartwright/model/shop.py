@@ -3,6 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from cartwright.errors import JobError
 from cartwright.functions.json_values import is_object_text, member, unquoted
 from cartwright.functions.money import AMOUNT, PRICE, line_amount
 from cartwright.functions.times import is_time_of_day
@@ -198,7 +199,7 @@ def shop_table(name: str) -> Table:
     """The stored table of that name."""
     tables = {table.name: table for table in SHOP_TABLES}
     if name not in tables:
-        raise ValueError(f"{name} is none of the shop's tables: {', '.join(tables)}")
+        raise JobError(f"{name} is none of the shop's tables: {', '.join(tables)}")
     return tables[name]
 
 

@@ -9,6 +9,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartwright.errors import IntegrityError, JobError
 from cartwright.functions.addresses import pack_address
 from cartwright.functions.times import batch_time
 from cartwright.model.shop import shop_table
@@ -21,10 +22,6 @@ from cartwright.sources.scratch import materialize
 from cartwright.sources.warehouse import Shop, Warehouse, append, merge
 
 
-class IntegrityError(ValueError):
-    """An edit would break rules of its table. Nothing has been published."""
-
-
 def insert_rows(
     spark: SparkSession,
     data_dir: str,
@@ -81,7 +78,7 @@ def delete_rows(
 
 def _require_settable(table: Table, names: list[str]) -> None:
     if refused := [name for name in names if name == "id" or name not in table.field_names]:
-        raise ValueError(f"{table.name} has no settable column {', '.join(refused)}")
+        raise JobError(f"{table.name} has no settable column {', '.join(refused)}")
 
 
 def _typed(table: Table, rows: DataFrame) -> DataFrame:

@@ -65,7 +65,11 @@ def catalog_page_after_cursor(
     pages: int = 2,
     page_size: int = PAGE_SIZE,
 ) -> DataFrame:
-    """The pages that follow a product's price and id, or without an id, all of that price."""
+    """The pages of the catalogue that follow a price, or a price and an id, cheapest first.
+
+    Pass the last row of one page to get the next. No product is skipped or repeated where prices
+    tie, and the filter on price reaches the scan however deep the page is.
+    """
     cursor = [last_price] if last_id is None else [last_price, last_id]
     products = Shop(spark, data_dir).read_arranged(PRODUCTS_BY_CATEGORY)
     before = F.col("pos") - 1
@@ -107,7 +111,11 @@ def catalog_page_index(spark: SparkSession, data_dir: str, page_size: int = PAGE
 
 
 def catalog_facets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Products, stock and price range per category for each tag, colour and feature."""
+    """Products, stock and price range per category for each tag, colour and feature.
+
+    It fills the catalogue's filter panel. Only JSON strings count as colours and features, they
+    compare exactly, and a value that a product repeats counts once.
+    """
     attributes = F.col("document")
     facets = F.create_map(
         F.lit("tag"),

@@ -42,7 +42,12 @@ def search_substring(spark: SparkSession, data_dir: str, word: str = "mechanical
 def search_ranked(
     spark: SparkSession, data_dir: str, query: str = "mechanical backlight"
 ) -> DataFrame:
-    """All products that hold any word of the query, numbered from the most relevant."""
+    """All products that hold any word of the query, numbered from the most relevant.
+
+    Title, description and the searched attributes count alike. Each occurrence of a query word adds
+    ``log10(products / products holding it)`` squared to the score. Words are not stemmed, and case,
+    accents and stop words do not count.
+    """
     shop = Shop(spark, data_dir)
     search = spark.range(1, numPartitions=1).select(
         F.col("id").alias("search_id"), F.lit(query).alias("query_text")
@@ -53,7 +58,10 @@ def search_ranked(
 
 
 def run_saved_searches(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFrame:
-    """The best products for every saved search, from one pass over the catalogue or its index."""
+    """The best products for every saved search, from one pass over the catalogue or its index.
+
+    Products are scored as in ``search_ranked``. A search that matches nothing gives no rows.
+    """
     shop = Shop(spark, data_dir)
     scores = relevance_scores(shop, shop.read(SAVED_SEARCHES))
     best = first_rows_per_key(scores, ["search_id"], best_first("product_id"), limit)

@@ -38,7 +38,11 @@ STORED_JSON_COLUMNS = (
 
 
 def json_document_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the rows of each raw JSON column by the kind of its top-level value."""
+    """Count the rows of each raw JSON column by the kind of its top-level value.
+
+    It shows what a load would refuse. A null column is ``MISSING``, and text that is not exactly
+    one JSON value is ``MALFORMED``.
+    """
     shop = Shop(spark, data_dir)
     documents = union_all(
         shop.read(table).select(

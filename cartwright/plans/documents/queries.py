@@ -22,7 +22,10 @@ FEATURE = "mechanical"
 
 
 def product_attribute_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each product's colour and width as text, and its features as JSON."""
+    """Each product's colour and width as text, and its features as JSON.
+
+    An absent member gives null, whereas a JSON null gives the text ``null``.
+    """
     attributes = F.col("document")
     products = Shop(spark, data_dir).read(PRODUCTS)
     return products.withColumn("document", parse_once("attributes")).select(
@@ -55,7 +58,10 @@ def orders_to_city(spark: SparkSession, data_dir: str, city: str = CITY) -> Data
 
 
 def favorite_categories(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per element of each customer's list of favourites; any other value gives none."""
+    """One row per element of each customer's list of favourites; any other value gives none.
+
+    Elements keep their order and repeats. One that is null, an array or an object has no category.
+    """
     favorites = elements(member(F.try_parse_json("preferences"), "favorite_categories"))
     customers = Shop(spark, data_dir).read(CUSTOMERS)
     return customers.select("*", F.posexplode(favorites).alias("index", "favorite")).select(

@@ -36,7 +36,11 @@ IMPORTED_USERS_QUARANTINE = Table(
 
 
 def load_user_files(spark: SparkSession, csv_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Replace ``load_data_users`` by the sound lines of all files below a folder, and return it."""
+    """Replace ``load_data_users`` by the sound lines of all files below a folder, and return it.
+
+    Blank lines and lines with a null e-mail or an over-long value are quarantined. Repeated lines
+    stay repeated, and fields after the second are ignored.
+    """
     warehouse = Warehouse(spark, csv_dir, out_dir)
     loaded, rejected = split_lines(judge_lines(read_lines(spark.read, csv_dir)))
     warehouse.publish([replace(LOADED_USERS, loaded), replace(LOADED_USERS_QUARANTINE, rejected)])
@@ -93,7 +97,10 @@ def split_lines(judged: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def match_imported_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the customers among the CSV lines by e-mail, however spelled, with their latest city."""
+    """Find the customers among the CSV lines by e-mail, however spelled, with their latest city.
+
+    The latest city is that of the last line that has one, by file path and then line number.
+    """
     shop = Shop(spark, data_dir)
     email_key = fold(F.col("email")).alias("email_key")
     place_if_city = F.when(F.col("city") != "", F.struct("file_path", "line_no"))

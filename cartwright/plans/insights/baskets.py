@@ -15,7 +15,10 @@ from cartwright.sources.warehouse import Shop
 def products_bought_together(
     spark: SparkSession, data_dir: str, partners: int = 5, min_orders: int = 2
 ) -> DataFrame:
-    """For every product, those most often bought with it, and how far that exceeds chance."""
+    """For every product, those most often bought with it, and how far that exceeds chance.
+
+    Every order counts, however large. A ``lift`` of 1 is what independent choices would give.
+    """
     members = basket_members(Shop(spark, data_dir).read(ORDER_ITEMS))
     popularity = materialize(members.groupBy("item").agg(F.count("*").alias("item_baskets")))
     all_baskets = members.agg(F.count_distinct("basket")).scalar()
@@ -41,7 +44,10 @@ def frequent_product_sets(
     min_share: Fraction = Fraction(1, 1000),
     max_size: int = 4,
 ) -> DataFrame:
-    """The sets of two or more products that enough orders hold, as candidates for bundles."""
+    """The sets of two or more products that enough orders hold, as candidates for bundles.
+
+    A set needs both ``min_orders`` orders and ``min_share`` of all orders. Subsets are listed too.
+    """
     members = basket_members(Shop(spark, data_dir).read(ORDER_ITEMS))
     return frequent_itemsets(members, min_orders, min_share, max_size).select(
         F.array_join(F.col("items").cast("array<string>"), ",").alias("product_ids"),

@@ -1,5 +1,6 @@
 """The daily close: every load, the waiting orders, and the tables that are derived from them."""
 
+import logging
 from collections.abc import Callable
 from datetime import datetime
 
@@ -21,6 +22,8 @@ from cartwright.plans.reports.revenue import REVENUE_REPORT, ReportTerms, revenu
 from cartwright.sources.scratch import materialize, scratch_scope
 from cartwright.sources.warehouse import Planned, Shop, Warehouse, append, replace
 
+logger = logging.getLogger(__name__)
+
 CLOSE_LOG = Table(
     "day_close_log",
     fields(
@@ -61,6 +64,7 @@ def close_shop_day(
     mark = f"close_shop_day:{run_id}"
     for step_no, (step_name, plan) in enumerate(steps.items(), start=1):
         if step_no <= warehouse.release.marks.get(mark, 0):
+            logger.info("Run %s has already published step %s", run_id, step_name)
             continue
         with scratch_scope(spark):
             result, changes = plan(warehouse)
@@ -68,7 +72,8 @@ def close_shop_day(
                 {"run_id": F.lit(run_id), "step_no": F.lit(step_no), "step_name": F.lit(step_name)}
             )
             warehouse.publish([*changes, append(CLOSE_LOG, entry)], {mark: step_no})
-    return warehouse.read(CLOSE_LOG).where(F.col("run_id") == run_id).drop("run_id")
+    entries = warehouse.read(CLOSE_LOG).where(F.col("run_id") == run_id)
+    return entries.drop("run_id").orderBy("step_no", "outcome")
 
 
 def _plan_placement(shop: Shop, now: datetime) -> Planned:

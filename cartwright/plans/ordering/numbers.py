@@ -5,6 +5,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cartwright.errors import IntegrityError
 from cartwright.functions.text import fold
 from cartwright.model.shop import ORDER_EVENTS, ORDER_ITEMS, ORDERS
 from cartwright.model.table import Table, fields
@@ -63,7 +64,7 @@ def with_order_numbers(new_orders: DataFrame, counters: Counters, stored: DataFr
     taken = stored.select(_serial().alias("serial")).dropna()
     enough = taken.count() + count
     if enough > 10**DIGITS:
-        raise OverflowError(f"Fewer than {count} order numbers are free")
+        raise IntegrityError(f"Fewer than {count} order numbers are free")
     candidates = stored.sparkSession.range(enough).toDF("serial")
     free = with_position(candidates.join(taken, "serial", "left_anti"), ["serial"])
     numbers = free.select("pos", _order_number(F.col("serial")).alias("order_number"))

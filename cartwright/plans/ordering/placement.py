@@ -6,6 +6,7 @@ from ipaddress import ip_address
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartwright.errors import IntegrityError
 from cartwright.functions.money import AMOUNT, loyalty_points
 from cartwright.functions.times import batch_time, moment
 from cartwright.model.raw import ORDER_REQUESTS
@@ -57,10 +58,6 @@ STOCK_DEDUCTIONS = Table(
 """What each run has taken from each product's stock."""
 
 
-class StockMismatchError(RuntimeError):
-    """Fewer products can be deducted than were sold. Nothing has been published."""
-
-
 def place_orders(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, now: datetime | None = None
 ) -> DataFrame:
@@ -155,5 +152,5 @@ def _products_after_sale(products: DataFrame, sold: DataFrame) -> DataFrame:
     is_covered = F.col("stock_quantity") >= 0
     covered, expected = after.agg(F.count_if(is_covered), sold.agg(F.count("*")).scalar()).first()
     if covered != expected:
-        raise StockMismatchError(f"Stock covers only {covered} of {expected} sold products")
+        raise IntegrityError(f"Stock covers only {covered} of {expected} sold products")
     return after

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartwright.errors import AuditError
 from cartwright.functions.labels import (
     declared_label,
     declared_labels,
@@ -39,14 +40,14 @@ CHECK_VIOLATIONS = Table(
 _INTAKE_OF = {CUSTOMERS: CUSTOMER_INTAKE, PRODUCTS: PRODUCT_INTAKE, ORDERS: ORDER_INTAKE}
 
 
-class AuditError(ValueError):
-    """A strict audit found violations. They have been written all the same."""
-
-
 def audit_column_rules(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
-    """List the missing, over-long, out-of-range and unreadable values of buyers and products."""
+    """List the missing, over-long, out-of-range and unreadable values of buyers and products.
+
+    The findings in the two raw batches replace ``column_violations``. With ``strict``, any of them
+    then fails the run.
+    """
     warehouse = Warehouse(spark, data_dir, out_dir)
     found = []
     for table in (CUSTOMER_INTAKE, PRODUCT_INTAKE):
@@ -58,7 +59,11 @@ def audit_column_rules(
 def audit_check_rules(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
-    """List the failed row checks of all raw batches. ``line_no`` is 0 unless a line failed."""
+    """List the failed row checks of all raw batches. ``line_no`` is 0 unless a line failed.
+
+    A null passes every check. The findings replace ``check_violations``. With ``strict``, any of
+    them then fails the run.
+    """
     warehouse = Warehouse(spark, data_dir, out_dir)
     found = [
         warehouse.read(table).select(
@@ -121,7 +126,10 @@ def audit_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def normalize_product_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Map each raw product's category and tags onto the declared labels, showing what is left."""
+    """Map each raw product's category and tags onto the declared labels, showing what is left.
+
+    ``category_no`` is the category's place among the declared ones, or 0 if it is none of them.
+    """
     category, tags = F.col("category"), F.col("tags")
     batch = Shop(spark, data_dir).read(PRODUCT_INTAKE)
     return batch.select(

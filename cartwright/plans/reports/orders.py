@@ -94,7 +94,9 @@ def paid_orders_without_event(
 def reconcile_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders for which logged payments minus refunds differ from what should have been paid.
 
-    A paid order should have been paid its total, and any other order nothing.
+    A paid order should have been paid its total, and any other order nothing. An event counts if
+    its payload has a text ``transaction_id`` and a numeric ``amount``, and each transaction counts
+    once.
     """
     shop = Shop(spark, data_dir)
     signed = F.when(F.col("kind") == "paid", F.col("amount")).otherwise(-F.col("amount"))

@@ -89,7 +89,9 @@ def customer_revenue_report(
 ) -> DataFrame:
     """The best active, well-rated customers by confirmed revenue in the chosen categories.
 
-    A customer has to reach a share of what the average buyer spent in the period on anything.
+    Revenue comes from orders that were paid in the period and that the log confirms by one of the
+    event types. A customer has to reach ``ratio`` times what the average buyer spent in the period
+    on anything. Ties go to the later payment, then to the lower id.
     """
     return revenue_report(Shop(spark, data_dir), terms)
 

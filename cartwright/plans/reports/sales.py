@@ -20,7 +20,10 @@ TRAILING_WEEKS = 4
 
 
 def top_product_per_customer(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every customer's largest single paid line and its product; nulls if they have none."""
+    """Every customer's largest single paid line and its product; nulls if they have none.
+
+    Ties go to the lower product id, then to the lower order id.
+    """
     shop = Shop(spark, data_dir)
     products = product_columns(shop, "title").withColumnRenamed("title", "top_product")
     lines = paid_lines(shop).join(products, "product_id", "left_semi")
@@ -68,7 +71,10 @@ def category_revenue_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def favorite_category_spend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The share of each customer's paid spending that goes to their favourite categories."""
+    """The share of each customer's paid spending that goes to their favourite categories.
+
+    Favourites are the strings in the list in their preferences, and match a category exactly.
+    """
     shop = Shop(spark, data_dir)
     spending = (
         paid_lines(shop)

@@ -1,4 +1,4 @@
-"""The selections of orders, lines and events that several reports start from."""
+"""The selections of orders, lines and events that several jobs start from."""
 
 from collections.abc import Sequence
 

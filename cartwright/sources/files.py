@@ -11,7 +11,7 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._jvm = spark.sparkContext._jvm
         self._hadoop_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
-        self._path = self._hadoop_path(path)
+        self._path = self._hadoop_path(str(path))
         self._files = self._path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
     def qualified_path(self) -> str:

@@ -85,7 +85,11 @@ def stream_ingest_events(
 def stream_hourly_event_counts(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
-    """Count messages per type and hour in which they happened, and how many of them came late."""
+    """Count messages per type and hour in which they happened, and how many of them came late.
+
+    A message is late if it was received more than ten minutes after it happened. It still counts
+    in its own hour. Types are folded, and the counts are kept in ``hourly_event_counts``.
+    """
     warehouse = Warehouse(spark, data_dir, out_dir)
     delay = micros_between("created_at", "received_at")
     messages = (

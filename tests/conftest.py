@@ -9,8 +9,8 @@ import pytest
 
 from cartwright.session import build_session
 from cartwright.sources import warehouse
-from tests.awkward_shop import awkward_shop
-from tests.shop_builder import ShopBuilder
+from tests.support.awkward_shop import awkward_shop
+from tests.support.shop_builder import ShopBuilder
 
 
 @pytest.fixture(scope="session")

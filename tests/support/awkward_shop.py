@@ -4,7 +4,7 @@ from datetime import date, datetime, timedelta
 from ipaddress import ip_address
 from itertools import count
 
-from tests.shop_builder import NOON, ShopBuilder, basket, intake_line
+from tests.support.shop_builder import NOON, ShopBuilder, basket, intake_line
 
 ACUTE = "\N{COMBINING ACUTE ACCENT}"
 MICROSECOND = timedelta(microseconds=1)

@@ -7,7 +7,7 @@ from decimal import Decimal
 
 from cartwright.model.raw import ORDER_REQUESTS
 from cartwright.model.shop import CUSTOMERS, PRODUCTS
-from tests.shop_builder import read_export
+from tests.support.shop_builder import read_export
 
 
 @dataclass

@@ -10,7 +10,7 @@ from cartwright.functions.addresses import (
     network_prefix,
     pack_address,
 )
-from tests.comparison import evaluate
+from tests.support.comparison import evaluate
 
 
 def addresses():

@@ -2,13 +2,14 @@
 
 import pytest
 
+from cartwright.errors import IntegrityError, JobError
 from cartwright.model.shop import CUSTOMERS, ORDER_EVENTS, ORDER_ITEMS, PRODUCTS
-from cartwright.plans.adhoc.edits import IntegrityError, delete_rows, insert_rows, update_rows
+from cartwright.plans.adhoc.edits import delete_rows, insert_rows, update_rows
 from cartwright.plans.adhoc.queries import describe_tables, run_query
 from cartwright.plans.quality.statistics import profile_tables
 from cartwright.sources.warehouse import Shop
-from tests.comparison import rows_of, stored
-from tests.shop_builder import NOON
+from tests.support.comparison import rows_of, stored
+from tests.support.shop_builder import NOON
 
 
 @pytest.fixture
@@ -77,7 +78,7 @@ def test_an_edit_that_breaks_a_rule_changes_nothing(spark, exports, out_dir, tab
 
 @pytest.mark.parametrize("column", ["id", "color", "nothing"])
 def test_ids_and_derived_columns_cannot_be_set(spark, exports, column):
-    with pytest.raises(ValueError, match=f"no settable column {column}"):
+    with pytest.raises(JobError, match=f"no settable column {column}"):
         update_rows(spark, exports, PRODUCTS.name, {column: "1"})
 
 
@@ -89,5 +90,5 @@ def test_deletes_cascade_or_are_restricted_as_declared(spark, exports, out_dir):
     assert delete("shop_orders") == [(1, 0, True)]
     assert stored(spark, out_dir, ORDER_ITEMS) == stored(spark, out_dir, ORDER_EVENTS) == []
     assert delete("shop_customers") == [(1, 0, True)]
-    with pytest.raises(ValueError, match="none of the shop's tables"):
+    with pytest.raises(JobError, match="none of the shop's tables"):
         delete("event_feed")

@@ -6,7 +6,7 @@ import pytest
 
 from cartwright.operators import running
 from cartwright.operators.allocation import refused_requests
-from tests.comparison import frame, rows_of
+from tests.support.comparison import frame, rows_of
 
 
 def refused_one_by_one(baskets, stock):

@@ -1,5 +1,6 @@
 """The command line hands its arguments to the jobs in the types that they expect."""
 
+import re
 from datetime import datetime, timedelta
 from decimal import Decimal
 from fractions import Fraction
@@ -11,7 +12,7 @@ from cartwright.cli import build_parser, main
 from cartwright.jobs import all_jobs
 from cartwright.model.shop import CUSTOMERS
 from cartwright.sources.scratch import shared_folder
-from tests.comparison import rows_of, stored
+from tests.support.comparison import rows_of, stored
 
 JOBS = all_jobs()
 
@@ -24,6 +25,11 @@ def test_every_job_explains_itself(capsys):
         assert job.__doc__.splitlines()[0] in capsys.readouterr().out
 
 
+def test_the_documentation_lists_exactly_the_jobs_that_exist():
+    listing = (Path(__file__).parent.parent / "docs" / "jobs.md").read_text("utf-8")
+    assert set(re.findall(r"^\| `(\w+)`", listing, re.MULTILINE)) == JOBS.keys()
+
+
 @pytest.mark.parametrize(
     ("command", "name", "value"),
     [
@@ -46,6 +52,11 @@ def test_an_unreadable_number_is_a_usage_error(capsys):
     assert "'most' is not a number" in capsys.readouterr().err
 
 
+def test_a_refused_job_exits_with_its_reason(spark, awkward_dir):
+    with pytest.raises(SystemExit, match=r"audit_check_rules: \d+ violations"):
+        main(["audit_check_rules", awkward_dir, "--strict"])
+
+
 def test_a_report_takes_all_its_terms_and_saves_its_result(spark, shop, tmp_path):
     shop.product(1, category="books")
     for key in (1, 2, 3):

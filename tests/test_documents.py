@@ -9,8 +9,8 @@ import pyarrow.parquet as pq
 from cartwright.model.shop import CUSTOMERS, ORDER_EVENTS
 from cartwright.plans.documents import exports, upkeep
 from cartwright.sources.warehouse import Shop
-from tests.comparison import rows_of, stored
-from tests.shop_builder import NOON, read_export
+from tests.support.comparison import rows_of, stored
+from tests.support.shop_builder import NOON, read_export
 
 
 def test_the_log_export_reads_back_as_the_stored_log(spark, data_dir):

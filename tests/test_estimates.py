@@ -8,8 +8,8 @@ from cartwright.model.shop import ORDER_ITEMS, ORDERS, PRODUCTS
 from cartwright.plans.quality.statistics import profile_tables_approx
 from cartwright.plans.reports.sales import QUANTILES, distinct_buyers_approx, order_value_quantiles
 from cartwright.sql_definitions import load_definitions
-from tests.comparison import rows_of, run_sql
-from tests.shop_builder import read_export
+from tests.support.comparison import rows_of, run_sql
+from tests.support.shop_builder import read_export
 
 
 def is_close(estimate, exact):

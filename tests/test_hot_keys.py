@@ -18,7 +18,7 @@ import pytest
 from cartwright.jobs import all_jobs
 from cartwright.operators import running
 from cartwright.session import build_session
-from tests.shop_builder import NOON, ShopBuilder, basket
+from tests.support.shop_builder import NOON, ShopBuilder, basket
 
 ROWS = 18_000
 HOT_ROWS = ROWS // 3

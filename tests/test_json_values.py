@@ -8,8 +8,8 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from cartwright.functions import json_values
-from tests.awkward_shop import MALFORMED
-from tests.comparison import evaluate
+from tests.support.awkward_shop import MALFORMED
+from tests.support.comparison import evaluate
 
 VALUES = st.recursive(
     st.none() | st.booleans() | st.integers(-(10**18), 10**18) | st.text(),

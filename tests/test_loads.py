@@ -5,6 +5,7 @@ from decimal import Decimal
 
 import pytest
 
+from cartwright.errors import AuditError
 from cartwright.model import raw
 from cartwright.model.shop import CUSTOMERS, ORDER_EVENTS, ORDER_ITEMS, ORDERS, PRODUCTS
 from cartwright.plans.ingest import users
@@ -15,8 +16,8 @@ from cartwright.plans.ingest.orders import load_orders_with_lines
 from cartwright.plans.ingest.products import load_products, upsert_products
 from cartwright.plans.ingest.rebuild import QUARANTINES, rebuild_shop_tables
 from cartwright.plans.quality import audits
-from tests.comparison import rows_of, stored
-from tests.shop_builder import NOON, intake_line
+from tests.support.comparison import rows_of, stored
+from tests.support.shop_builder import NOON, intake_line
 
 NOW = datetime(2026, 7, 1, 8, 30, 0, 123_456)
 
@@ -203,6 +204,6 @@ def test_a_strict_audit_fails_after_writing_its_findings(spark, shop, out_dir, a
     shop.customer_intake(1)
     assert audit(spark, shop.write(), out_dir, strict=True).isEmpty()
     shop.customer_intake(2, rating=300)
-    with pytest.raises(audits.AuditError):
+    with pytest.raises(AuditError):
         audit(spark, shop.write(), out_dir, strict=True)
     assert len(stored(spark, out_dir, table)) == 1

@@ -8,7 +8,7 @@ import pytest
 
 from cartwright.jobs import all_jobs
 from cartwright.operators import running
-from tests.comparison import rows_of
+from tests.support.comparison import rows_of
 
 JOBS = all_jobs()
 

@@ -16,8 +16,8 @@ from cartwright.plans.maintenance.day_close import close_shop_day
 from cartwright.plans.maintenance.retries import purge_retried_events
 from cartwright.plans.reports.revenue import REVENUE_REPORT
 from cartwright.sources.warehouse import Shop
-from tests.comparison import dicts_of, rows_of, stored
-from tests.shop_builder import basket, intake_line
+from tests.support.comparison import dicts_of, rows_of, stored
+from tests.support.shop_builder import basket, intake_line
 
 
 def by_id(spark, folder, table):

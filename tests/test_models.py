@@ -15,8 +15,8 @@ from cartwright.plans.insights.forecast import forecast_category_demand
 from cartwright.plans.insights.metrics import MODEL_METRICS
 from cartwright.plans.insights.recommendations import recommend_products
 from cartwright.plans.insights.segments import segment_customers
-from tests.comparison import rows_of, stored
-from tests.shop_builder import read_export
+from tests.support.comparison import rows_of, stored
+from tests.support.shop_builder import read_export
 
 MAY, JUNE = datetime(2026, 5, 1), datetime(2026, 6, 1)
 

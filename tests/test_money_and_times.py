@@ -7,7 +7,7 @@ from decimal import ROUND_HALF_UP, Decimal
 from cartwright.functions import times
 from cartwright.functions.money import loyalty_points
 from cartwright.model.shop import ORDER_ITEMS
-from tests.comparison import evaluate, stored
+from tests.support.comparison import evaluate, stored
 
 CENT = Decimal("0.01")
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cartwright.operators import keys, paging, running
 from cartwright.operators.ordered import first_rows_per_key, with_position
-from tests.comparison import frame, rows_of
+from tests.support.comparison import frame, rows_of
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
 

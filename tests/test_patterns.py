@@ -12,7 +12,7 @@ from cartwright.operators.coclustering import buyer_groups
 from cartwright.operators.components import connected_components
 from cartwright.operators.cooccurrence import top_partners
 from cartwright.operators.itemsets import frequent_itemsets
-from tests.comparison import frame, rows_of
+from tests.support.comparison import frame, rows_of
 
 
 def members_of(spark, baskets):

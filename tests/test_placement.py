@@ -8,6 +8,7 @@ from decimal import Decimal
 
 import pytest
 
+from cartwright.errors import IntegrityError
 from cartwright.model.shop import (
     CUSTOMERS,
     ORDER_EVENTS,
@@ -22,9 +23,9 @@ from cartwright.plans.ordering.cancellation import cancel_unpaid_orders
 from cartwright.plans.ordering.placement import REJECTED_REQUESTS, place_orders
 from cartwright.plans.ordering.stock import allocate_stock, stock_shortfalls
 from cartwright.sources.warehouse import Shop
-from tests.comparison import dicts_of, rows_of, stored
-from tests.serial_shop import SerialShop
-from tests.shop_builder import NOON, basket
+from tests.support.comparison import dicts_of, rows_of, stored
+from tests.support.serial_shop import SerialShop
+from tests.support.shop_builder import NOON, basket
 
 
 @pytest.fixture
@@ -127,7 +128,7 @@ def test_overselling_is_caught_before_anything_is_published(
     spark, scarce_shop, out_dir, monkeypatch
 ):
     monkeypatch.setattr(placement, "refused_requests", lambda claims: spark.range(0))
-    with pytest.raises(placement.StockMismatchError):
+    with pytest.raises(IntegrityError):
         place_orders(spark, scarce_shop.write(), out_dir)
     assert not Shop(spark, out_dir).published_tables()
 

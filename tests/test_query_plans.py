@@ -13,7 +13,7 @@ from cartwright.plans.maintenance.layout import write_clustered_tables, write_pa
 from cartwright.plans.reports.revenue import REPORT_PERIOD
 from cartwright.plans.selections import event_counts, paid_lines, paid_orders
 from cartwright.sources.warehouse import Shop
-from tests.comparison import assert_same_rows, stored
+from tests.support.comparison import assert_same_rows, stored
 
 JOBS = all_jobs()
 

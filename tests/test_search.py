@@ -13,7 +13,7 @@ from cartwright.plans.catalog.search_index import (
     refresh_search_index,
 )
 from cartwright.plans.ingest.products import load_products
-from tests.comparison import assert_same_rows, rows_of, stored
+from tests.support.comparison import assert_same_rows, rows_of, stored
 
 
 def test_a_refreshed_index_equals_one_built_anew(spark, data_dir, out_dir, tmp_path):

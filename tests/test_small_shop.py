@@ -10,8 +10,8 @@ from cartwright.model.shop import CUSTOMERS, PRODUCTS
 from cartwright.plans.catalog import browse, search
 from cartwright.plans.ordering.placement import place_orders
 from cartwright.plans.reports import orders, revenue
-from tests.comparison import dicts_of, rows_of, stored
-from tests.shop_builder import basket
+from tests.support.comparison import dicts_of, rows_of, stored
+from tests.support.shop_builder import basket
 
 
 def fill(shop, cups=1, cup_category="home"):

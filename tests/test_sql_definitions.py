@@ -4,7 +4,7 @@ import pytest
 
 from cartwright.jobs import all_jobs
 from cartwright.sql_definitions import load_definitions
-from tests.comparison import assert_same_rows, run_sql
+from tests.support.comparison import assert_same_rows, run_sql
 
 DEFINITIONS = load_definitions()
 JOBS = all_jobs()

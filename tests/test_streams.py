@@ -20,9 +20,9 @@ from cartwright.streaming.prices import stream_price_updates
 from cartwright.streaming.runner import Pace
 from cartwright.streaming.shipments import stream_paid_to_shipped
 from cartwright.streaming.users import stream_user_files
-from tests.comparison import assert_same_rows, rows_of, run_sql, stored
-from tests.serial_shop import SerialShop
-from tests.shop_builder import arrow_schema, basket, read_export
+from tests.support.comparison import assert_same_rows, rows_of, run_sql, stored
+from tests.support.serial_shop import SerialShop
+from tests.support.shop_builder import arrow_schema, basket, read_export
 
 FILE_BY_FILE = Pace(max_files=1)
 

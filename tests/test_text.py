@@ -9,8 +9,8 @@ from cartwright.functions.labels import declared_labels, label_number, unknown_l
 from cartwright.functions.text import fold, fold_value, matches_whole, words
 from cartwright.model.shop import CATEGORIES, TAGS
 from cartwright.operators.relevance import term_occurrences
-from tests.awkward_shop import ACUTE
-from tests.comparison import evaluate, rows_of
+from tests.support.awkward_shop import ACUTE
+from tests.support.comparison import evaluate, rows_of
 
 
 def test_fold_ignores_case_and_accents_but_not_white_space(spark):

@@ -13,7 +13,7 @@ from cartwright.session import apply_job_settings
 from cartwright.sources import warehouse as warehouse_module
 from cartwright.sources.scratch import materialize, scratch_scope, shared_folder
 from cartwright.sources.warehouse import Shop, Warehouse, append, merge, replace
-from tests.comparison import frame, rows_of, stored
+from tests.support.comparison import frame, rows_of, stored
 
 LEFT = Table("left_side", fields(id="bigint", value="bigint"), key=("id",))
 RIGHT = Table("right_side", LEFT.fields, key=("id",))
