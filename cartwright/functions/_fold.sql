@@ -1 +1,2 @@
+-- Text without case and accents.
 strip_accents(lower($value))

@@ -1,6 +1,9 @@
+-- The catalogue's index entries, and what each adds to a score.
 {{searchable_products}},
 occurrences AS (
-    SELECT id AS product_id, unnest({{terms concat_ws(' ', title, description, search_properties)}}) AS term
+    SELECT
+        id AS product_id,
+        unnest({{terms concat_ws(' ', title, description, search_properties)}}) AS term
     FROM searchable_products
 ),
 postings AS (
@@ -11,6 +14,7 @@ postings AS (
 term_scores AS (
     SELECT
         *,
-        tf * log10(coalesce(nullif((SELECT count(*) FROM shop_products) / df, 1), 1.0001)) ** 2 AS term_score
+        tf * log10(coalesce(nullif((SELECT count(*) FROM shop_products) / df, 1), 1.0001)) ** 2
+            AS term_score
     FROM postings
 )

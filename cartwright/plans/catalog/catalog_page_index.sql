@@ -1,4 +1,6 @@
-WITH numbered AS (SELECT id, price, row_number() OVER (ORDER BY price, id) - 1 AS place FROM shop_products)
+WITH numbered AS (
+    SELECT id, price, row_number() OVER (ORDER BY price, id) - 1 AS place FROM shop_products
+)
 SELECT
     place // 50 + 1 AS page_no,
     min(place) AS row_offset,

@@ -8,7 +8,8 @@ scores AS (
 )
 SELECT
     search_id,
-    (row_number() OVER (PARTITION BY search_id ORDER BY round(score, 6) DESC, product_id))::INT AS pos,
+    (row_number() OVER (PARTITION BY search_id ORDER BY round(score, 6) DESC, product_id))::INT
+        AS pos,
     product_id,
     score
 FROM scores

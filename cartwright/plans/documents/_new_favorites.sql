@@ -1,3 +1,4 @@
+-- Each customer's favourites once 'books' has been added.
 old_favorites AS (
     SELECT id, preferences, preferences -> 'favorite_categories' AS favorites FROM shop_customers
 ),
@@ -6,6 +7,7 @@ new_favorites AS (
         id AS customer_id,
         preferences,
         coalesce(NOT list_contains({{strings_in favorites}}, 'books'), false) AS changed,
-        if(changed, to_json(list_append({{as_list favorites}}, '"books"'::JSON)), favorites) AS afterwards
+        if(changed, to_json(list_append({{as_list favorites}}, '"books"'::JSON)), favorites)
+            AS afterwards
     FROM old_favorites
 )

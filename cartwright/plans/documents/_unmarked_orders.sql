@@ -1,3 +1,4 @@
+-- The orders that have no marker event.
 unmarked_orders AS (
     SELECT id AS order_id FROM shop_orders
     EXCEPT

@@ -1,6 +1,8 @@
 WITH {{new_favorites}},
 patched AS (
-    SELECT *, json_merge_patch(preferences, json_object('favorite_categories', afterwards)) AS document
+    SELECT
+        *,
+        json_merge_patch(preferences, json_object('favorite_categories', afterwards)) AS document
     FROM new_favorites
 )
 SELECT

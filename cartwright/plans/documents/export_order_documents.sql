@@ -15,7 +15,8 @@ WITH items AS (
 SELECT
     shop_orders.id AS order_id,
     printf(
-        '{"order_number":%s,"status":%s,"customer":{"id":%d,"full_name":%s},"items_count":%d,"items":[%s]}',
+        '{"order_number":%s,"status":%s,"customer":{"id":%d,"full_name":%s},'
+            || '"items_count":%d,"items":[%s]}',
         to_json(order_number)::VARCHAR,
         to_json(status)::VARCHAR,
         customer_id,

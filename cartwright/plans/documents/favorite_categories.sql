@@ -9,5 +9,6 @@ SELECT
     id AS customer_id,
     place::INT AS element_no,
     full_name,
-    CASE WHEN json_type(favorite) NOT IN ('NULL', 'ARRAY', 'OBJECT') THEN {{unquoted favorite}} END AS category
+    CASE WHEN json_type(favorite) NOT IN ('NULL', 'ARRAY', 'OBJECT') THEN {{unquoted favorite}} END
+        AS category
 FROM elements

@@ -6,9 +6,11 @@ SELECT 'customers_updated', count(*) FROM new_favorites WHERE changed
 UNION ALL
 SELECT 'product_sheet', count(*) FROM shop_products
 UNION ALL
-SELECT 'city_orders', count(*) FROM shop_orders WHERE {{string_value delivery_details -> 'city'}} = 'Moscow'
+SELECT 'city_orders', count(*) FROM shop_orders
+WHERE {{string_value delivery_details -> 'city'}} = 'Moscow'
 UNION ALL
-SELECT 'favorite_categories', coalesce(sum(json_array_length(afterwards)), 0)::BIGINT FROM new_favorites
+SELECT 'favorite_categories', coalesce(sum(json_array_length(afterwards)), 0)::BIGINT
+FROM new_favorites
 UNION ALL
 SELECT 'feature_products', count(*) FROM shop_products
 WHERE list_contains({{strings_in attributes -> 'features'}}, 'mechanical')

@@ -1,10 +1,12 @@
+-- Each feed message once, with its outcome and its packed address in hexadecimal.
 messages AS (SELECT DISTINCT * FROM event_feed),
 dotted_tails AS (
     SELECT
         message_id,
         regexp_replace(lower(source_ip), '(^|:)\d{1,3}(\.\d{1,3}){3}$', '\1') AS head,
-        string_split(nullif(regexp_extract(source_ip, '(^|:)(\d{1,3}(\.\d{1,3}){3})$', 2), ''), '.')::INT[]
-            AS octets
+        string_split(
+            nullif(regexp_extract(source_ip, '(^|:)(\d{1,3}(\.\d{1,3}){3})$', 2), ''), '.'
+        )::INT[] AS octets
     FROM messages
 ),
 halves AS (
@@ -13,7 +15,9 @@ halves AS (
         head = '' AS is_ipv4,
         list_transform(
             string_split(
-                head || coalesce(printf('%02x%02x:%02x%02x', octets[1], octets[2], octets[3], octets[4]), ''),
+                head || coalesce(
+                    printf('%02x%02x:%02x%02x', octets[1], octets[2], octets[3], octets[4]), ''
+                ),
                 '::'
             ),
             lambda half: CASE WHEN half = '' THEN [] ELSE string_split(half, ':') END

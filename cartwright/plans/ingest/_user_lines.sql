@@ -1,3 +1,4 @@
+-- CSV lines with their target, their fields and whether they are loaded.
 user_lines AS (
     SELECT
         file_path,

@@ -1,3 +1,4 @@
+-- The rows of product_intake that break no rule.
 valid_products AS (
     SELECT * REPLACE ({{fold category}} AS category, try_cast(price AS DECIMAL(10, 2)) AS price)
     FROM product_intake

@@ -19,7 +19,8 @@ free AS (
 loaded AS (
     SELECT
         row_id,
-        (SELECT coalesce(max(id), 0) FROM shop_customers) + row_number() OVER (ORDER BY row_id) AS id,
+        (SELECT coalesce(max(id), 0) FROM shop_customers) + row_number() OVER (ORDER BY row_id)
+            AS id,
         email,
         try_cast(birth_date AS DATE) AS birth_date,
         0::BIGINT AS loyalty_points,

@@ -19,7 +19,8 @@ judged AS (
             WHEN (
                 length(order_number) <= 14
                 AND customer_id IS NOT NULL
-                AND {{fold status}} IN ('new', 'paid', 'packed', 'shipped', 'completed', 'cancelled')
+                AND {{fold status}}
+                    IN ('new', 'paid', 'packed', 'shipped', 'completed', 'cancelled')
                 AND {{fold payment_status}} IN ('waiting', 'paid', 'refunded')
                 AND coalesce({{is_time delivery_time_from}}, true)
                 AND coalesce({{is_time delivery_time_to}}, true)
@@ -28,20 +29,23 @@ judged AS (
                 AND coalesce(length(customer_comment), 0) <= 500
                 AND coalesce(lines_are_valid AND total_amount < 1e10, true)
             ) IS NOT TRUE THEN 'invalid'
-            WHEN customer_id NOT IN (SELECT id FROM shop_customers) OR NOT products_are_stored THEN 'orphan'
+            WHEN customer_id NOT IN (SELECT id FROM shop_customers) OR NOT products_are_stored
+                THEN 'orphan'
         END AS fault
     FROM order_intake
     LEFT JOIN baskets USING (row_id)
 ),
 free AS (
     FROM judged
-    WHERE fault IS NULL AND {{fold order_number}} NOT IN (SELECT {{fold order_number}} FROM shop_orders)
+    WHERE fault IS NULL
+        AND {{fold order_number}} NOT IN (SELECT {{fold order_number}} FROM shop_orders)
     QUALIFY row_id = min(row_id) OVER (PARTITION BY {{fold order_number}})
 ),
 loaded AS (
     SELECT
         row_id,
-        (SELECT coalesce(max(id), 0) FROM shop_orders) + row_number() OVER (ORDER BY row_id) AS order_id,
+        (SELECT coalesce(max(id), 0) FROM shop_orders) + row_number() OVER (ORDER BY row_id)
+            AS order_id,
         coalesce(lines_count, 0)::INT AS lines_count,
         coalesce(total_amount, 0)::DECIMAL(12, 2) AS total_amount
     FROM free

@@ -7,7 +7,8 @@ free AS (
 loaded AS (
     SELECT
         row_id,
-        (SELECT coalesce(max(id), 0) FROM shop_products) + row_number() OVER (ORDER BY row_id) AS id,
+        (SELECT coalesce(max(id), 0) FROM shop_products) + row_number() OVER (ORDER BY row_id)
+            AS id,
         sku,
         category,
         list_filter(

@@ -17,6 +17,9 @@ reached (customer_id, other_id) AS (
     JOIN private AS holder ON holder.customer_id = reached.other_id
     JOIN private AS neighbour USING (identifier)
 )
-SELECT customer_id, min(other_id) AS group_id, count(*) OVER (PARTITION BY min(other_id)) AS group_size
+SELECT
+    customer_id,
+    min(other_id) AS group_id,
+    count(*) OVER (PARTITION BY min(other_id)) AS group_size
 FROM reached
 GROUP BY customer_id

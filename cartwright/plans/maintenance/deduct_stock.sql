@@ -9,7 +9,10 @@ SELECT
     stock_quantity AS stock_before,
     coalesce(units, 0)::BIGINT AS demand,
     if(demand <= stock_before, stock_before - demand, stock_before) AS stock_after,
-    CASE WHEN demand = 0 THEN 'untouched' WHEN demand <= stock_before THEN 'deducted' ELSE 'short' END
-        AS outcome
+    CASE
+        WHEN demand = 0 THEN 'untouched'
+        WHEN demand <= stock_before THEN 'deducted'
+        ELSE 'short'
+    END AS outcome
 FROM shop_products
 LEFT JOIN demands USING (id)

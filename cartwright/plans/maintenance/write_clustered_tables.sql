@@ -4,7 +4,10 @@ WITH copies (layout_name, id, is_found) AS (
     UNION ALL
     SELECT 'orders_status_created', id, status = 'paid' FROM shop_orders
     UNION ALL
-    SELECT 'orders_payment_paid', id, payment_status = 'paid' AND {{utc_month paid_at}} = '2026-05-01'
+    SELECT
+        'orders_payment_paid',
+        id,
+        payment_status = 'paid' AND {{utc_month paid_at}} = '2026-05-01'
     FROM shop_orders
     UNION ALL
     SELECT 'events_type_order', id, {{fold event_type}} IN ('paid', 'access_granted')

@@ -1,3 +1,4 @@
+-- Each request's merged basket lines at current prices.
 requests AS (
     SELECT DISTINCT
         *, CASE WHEN json_valid(items_json) THEN json_type(items_json) = 'ARRAY' END AS is_array
@@ -22,7 +23,8 @@ basket_lines AS (
         sum(quantity)::BIGINT AS quantity,
         count(*)::INT AS elements_merged
     FROM numbers
-    WHERE product_id > 0 AND product_id = floor(product_id) AND quantity > 0 AND quantity = floor(quantity)
+    WHERE product_id > 0 AND product_id = floor(product_id)
+        AND quantity > 0 AND quantity = floor(quantity)
     GROUP BY ALL
 ),
 priced_lines AS (
@@ -30,8 +32,11 @@ priced_lines AS (
         basket_lines.*,
         price AS unit_price,
         (quantity * price)::DECIMAL(30, 2) AS line_total,
-        CASE WHEN id IS NULL THEN 'unknown' WHEN quantity > stock_quantity THEN 'short' ELSE 'ok' END
-            AS availability
+        CASE
+            WHEN id IS NULL THEN 'unknown'
+            WHEN quantity > stock_quantity THEN 'short'
+            ELSE 'ok'
+        END AS availability
     FROM basket_lines
     LEFT JOIN shop_products ON id = product_id
 )

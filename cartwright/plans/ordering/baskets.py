@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwright.functions.json_values import elements, is_array_text, member, number_text
+from cartwright.functions.json_values import elements, is_array_text, member
 from cartwright.model.raw import ORDER_REQUESTS
 from cartwright.plans.selections import product_columns
 from cartwright.sources.warehouse import Shop
@@ -74,7 +74,9 @@ def _merged_lines(requests: DataFrame) -> DataFrame:
 def _positive_whole_number(value: Column) -> Column:
     """The value of a JSON number if that is positive and whole; null for anything else."""
     # Spark writes whole decimals as bare digits, and numbers given with an exponent as doubles.
-    is_written_whole = number_text(value).rlike(r"^\d+$|\.0$|E")
-    as_double = value.try_cast("double")
-    is_wanted = is_written_whole & (as_double > 0) & (as_double == F.rint(as_double))
-    return F.when(is_wanted, F.coalesce(value.try_cast("bigint"), F.lit(_LARGEST_BIGINT)))
+    text = F.to_json(value)
+    as_double = text.try_cast("double")
+    is_whole = text.rlike(r"^\d+$|\.0$|E") & (as_double == F.rint(as_double))
+    unusual = F.coalesce(value.try_cast("bigint"), F.lit(_LARGEST_BIGINT))
+    usual = F.when(text.rlike(r"^[1-9]\d{0,17}$"), text.cast("bigint"))
+    return usual.when(is_whole & (as_double > 0), unusual)

@@ -1,3 +1,4 @@
+-- Rows, nulls and distinct values for every column of the given relation.
 SELECT
     'shop_$value' AS table_name,
     column_name,

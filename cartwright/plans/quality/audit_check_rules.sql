@@ -5,7 +5,8 @@ WITH lines AS (
 documents (table_name, row_key, rule_name, document) AS (
     SELECT 'customer_intake', row_id, 'preferences_object', preferences FROM customer_intake
     UNION SELECT 'product_intake', row_id, 'attributes_object', attributes FROM product_intake
-    UNION SELECT 'order_intake', row_id, 'delivery_details_object', delivery_details FROM order_intake
+    UNION SELECT 'order_intake', row_id, 'delivery_details_object', delivery_details
+    FROM order_intake
     UNION SELECT 'event_feed', message_id, 'payload_object', payload FROM event_feed
 )
 SELECT table_name, row_key, 0 AS line_no, rule_name

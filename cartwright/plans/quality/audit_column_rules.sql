@@ -1,13 +1,16 @@
 WITH customer_rules AS (
     SELECT
         row_id,
-        CASE WHEN public_code IS NULL THEN 'required' WHEN length(public_code) > 12 THEN 'length' END
-            AS public_code,
+        CASE
+            WHEN public_code IS NULL THEN 'required'
+            WHEN length(public_code) > 12 THEN 'length'
+        END AS public_code,
         CASE WHEN email IS NULL THEN 'required' WHEN length(email) > 320 THEN 'length' END AS email,
         CASE WHEN length(phone) > 11 THEN 'length' END AS phone,
         CASE WHEN full_name IS NULL THEN 'required' WHEN length(full_name) > 160 THEN 'length' END
             AS full_name,
-        CASE WHEN birth_date IS NOT NULL AND NOT {{is_date birth_date}} THEN 'format' END AS birth_date,
+        CASE WHEN birth_date IS NOT NULL AND NOT {{is_date birth_date}} THEN 'format' END
+            AS birth_date,
         CASE WHEN rating IS NULL THEN 'required' WHEN rating NOT BETWEEN 0 AND 255 THEN 'range' END
             AS rating,
         CASE WHEN preferences IS NULL THEN 'required' END AS preferences
@@ -31,8 +34,9 @@ product_rules AS (
             WHEN stock_quantity NOT BETWEEN 0 AND 4294967295 THEN 'range'
         END AS stock_quantity,
         CASE WHEN is_digital IS NULL THEN 'required' END AS is_digital,
-        CASE WHEN manufactured_year <> 0 AND manufactured_year NOT BETWEEN 1901 AND 2155 THEN 'range' END
-            AS manufactured_year,
+        CASE
+            WHEN manufactured_year <> 0 AND manufactured_year NOT BETWEEN 1901 AND 2155 THEN 'range'
+        END AS manufactured_year,
         CASE WHEN attributes IS NULL THEN 'required' END AS attributes
     FROM product_intake
 )

@@ -1,4 +1,8 @@
-SELECT 'shop_orders' AS table_name, 'customer_id' AS column_name, id AS child_id, customer_id AS parent_id
+SELECT
+    'shop_orders' AS table_name,
+    'customer_id' AS column_name,
+    id AS child_id,
+    customer_id AS parent_id
 FROM shop_orders WHERE customer_id NOT IN (SELECT id FROM shop_customers)
 UNION ALL
 SELECT 'shop_order_items', 'order_id', id, order_id

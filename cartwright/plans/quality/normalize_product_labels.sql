@@ -9,13 +9,15 @@ WITH split AS (
 )
 SELECT
     row_id,
-    CASE WHEN category IS NOT NULL THEN coalesce(list_position(categories, category), 0) END AS category_no,
+    CASE WHEN category IS NOT NULL THEN coalesce(list_position(categories, category), 0) END
+        AS category_no,
     categories[list_position(categories, category)] AS category,
     CASE WHEN pieces IS NOT NULL THEN list_filter(
         labels, lambda tag: list_contains(list_transform(pieces, lambda piece: {{fold piece}}), tag)
     ) END AS tags,
     list_filter(
         pieces,
-        lambda piece, place: NOT list_contains(labels, {{fold piece}}) AND list_position(pieces, piece) = place
+        lambda piece, place: NOT list_contains(labels, {{fold piece}})
+            AND list_position(pieces, piece) = place
     ) AS unknown_tags
 FROM split

@@ -3,7 +3,14 @@ WITH customers AS (
 ),
 products AS (SELECT id, {{fold sku}} AS sku, category, price FROM shop_products),
 orders AS (
-    SELECT id, {{fold order_number}} AS order_number, customer_id, status, payment_status, created_at, paid_at
+    SELECT
+        id,
+        {{fold order_number}} AS order_number,
+        customer_id,
+        status,
+        payment_status,
+        created_at,
+        paid_at
     FROM shop_orders
 ),
 order_items AS (SELECT id, order_id, product_id FROM shop_order_items),

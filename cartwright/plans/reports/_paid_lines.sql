@@ -1,3 +1,4 @@
+-- Paid orders with their accepted events, and their lines with product and amount.
 paid_orders AS (
     SELECT
         id AS order_id,
@@ -6,7 +7,8 @@ paid_orders AS (
         {{utc_month paid_at}} AS month_start,
         (
             SELECT count(*) FROM shop_order_events AS event
-            WHERE event.order_id = shop_orders.id AND {{fold event_type}} IN ('paid', 'access_granted')
+            WHERE event.order_id = shop_orders.id
+                AND {{fold event_type}} IN ('paid', 'access_granted')
         ) AS accepted_events
     FROM shop_orders
     WHERE payment_status = 'paid'

@@ -1,3 +1,4 @@
+-- The customers whom either form of the report may list, with the measures of both.
 {{paid_lines}},
 buyers AS (
     SELECT

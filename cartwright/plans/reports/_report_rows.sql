@@ -1,3 +1,4 @@
+-- The rows of one form of the report: original or rewritten.
 WITH {{report_candidates}}
 SELECT
     (row_number() OVER (ORDER BY revenue DESC, last_paid_at DESC, customer_id))::INT AS pos,

@@ -1,2 +1,3 @@
 WITH {{report_candidates}}
-SELECT customer_id, revenue, in_original, in_rewritten, events_original, events_rewritten FROM candidates
+SELECT customer_id, revenue, in_original, in_rewritten, events_original, events_rewritten
+FROM candidates

@@ -14,7 +14,11 @@ order_hours AS (
     FROM shop_orders
     WHERE status <> 'cancelled' AND delivery_date IS NOT NULL
 )
-SELECT delivery_date, hour_of_day, count(*) AS orders_count, coalesce(sum(weight), 0)::BIGINT AS weight_grams
+SELECT
+    delivery_date,
+    hour_of_day,
+    count(*) AS orders_count,
+    coalesce(sum(weight), 0)::BIGINT AS weight_grams
 FROM order_hours
 LEFT JOIN weights USING (id)
 WHERE from_second < (hour_of_day + 1) * 3600 AND to_second > hour_of_day * 3600

@@ -1,4 +1,9 @@
-SELECT shop_orders.id AS order_id, order_number, paid_at, total_amount, count(event.id) AS other_events
+SELECT
+    shop_orders.id AS order_id,
+    order_number,
+    paid_at,
+    total_amount,
+    count(event.id) AS other_events
 FROM shop_orders
 LEFT JOIN shop_order_events AS event ON event.order_id = shop_orders.id
 WHERE payment_status = 'paid'

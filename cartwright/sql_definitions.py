@@ -15,11 +15,16 @@ _INCLUDE = re.compile(r"\{\{(\w+) ?(.*?)\}\}")
 
 def load_definitions(folder: Path = PACKAGE_FOLDER) -> dict[str, str]:
     """The complete statements below a folder, by file name."""
-    fragments = {path.stem[1:]: path.read_text("utf-8") for path in PACKAGE_FOLDER.rglob("_*.sql")}
+    fragments = {path.stem[1:]: _code_of(path) for path in PACKAGE_FOLDER.rglob("_*.sql")}
 
     def included(include: re.Match) -> str:
         name, value = include.groups()
-        return _INCLUDE.sub(included, fragments[name].strip()).replace("$value", value)
+        return _INCLUDE.sub(included, fragments[name]).replace("$value", value)
 
     statements = sorted(folder.rglob("[!_]*.sql"))
-    return {path.stem: _INCLUDE.sub(included, path.read_text("utf-8")) for path in statements}
+    return {path.stem: _INCLUDE.sub(included, _code_of(path)) for path in statements}
+
+
+def _code_of(path: Path) -> str:
+    lines = path.read_text("utf-8").splitlines()
+    return "\n".join(line for line in lines if not line.startswith("--"))

@@ -1,3 +1,4 @@
+-- Each feed message that has a time and a type, once, with its type folded.
 messages AS (
     SELECT DISTINCT * REPLACE ({{fold event_type}} AS event_type)
     FROM event_feed

@@ -9,5 +9,7 @@ SELECT
 FROM paid_lines
 WHERE is_wanted
     AND paid_at IS NOT NULL
-    AND order_id IN (SELECT order_id FROM event_feed WHERE {{fold event_type}} IN ('paid', 'access_granted'))
+    AND order_id IN (
+        SELECT order_id FROM event_feed WHERE {{fold event_type}} IN ('paid', 'access_granted')
+    )
 GROUP BY month_start, customer_id

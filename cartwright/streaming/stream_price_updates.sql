@@ -1,6 +1,7 @@
 WITH winners AS (
     FROM product_intake
-    WHERE regexp_full_match(price, '\d{1,8}(\.\d{1,2})?') AND stock_quantity BETWEEN 0 AND 4294967295
+    WHERE regexp_full_match(price, '\d{1,8}(\.\d{1,2})?')
+        AND stock_quantity BETWEEN 0 AND 4294967295
     QUALIFY row_id = max(row_id) OVER (PARTITION BY {{fold sku}})
 )
 SELECT
