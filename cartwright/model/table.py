@@ -91,7 +91,8 @@ class Table:
     """A table's columns, integrity rules and layout.
 
     An ``exported`` table is read from the input folder until a job has published it. Any other
-    table is made by the jobs and is empty until then.
+    table is made by the jobs and is empty until then. A ``sparse`` table gets a few rows from each
+    of many tasks, so they are gathered before writing rather than left in as many tiny files.
     """
 
     name: str
@@ -102,6 +103,7 @@ class Table:
     foreign_keys: tuple[ForeignKey, ...] = ()
     derived: tuple[Derived, ...] = ()
     exported: bool = False
+    sparse: bool = False
     partition_by: tuple[str, ...] = ()
     file_format: str = "parquet"
 
@@ -189,7 +191,7 @@ class Table:
     def quarantine(self, *reason_columns: str) -> "Table":
         """The table that keeps refused rows of this one, unchanged, with the reason."""
         reasons = tuple(Field(name, "string") for name in reason_columns)
-        return Table(f"{self.name}_quarantine", self.fields + reasons, self.key)
+        return Table(f"{self.name}_quarantine", self.fields + reasons, self.key, sparse=True)
 
 
 def fields(**data_types: str) -> tuple[Field, ...]:

@@ -38,8 +38,8 @@ def insert_rows(
     warehouse, table = Warehouse(spark, data_dir, out_dir), shop_table(table_name)
     given = query_result(warehouse, query)
     _require_settable(table, given.columns)
-    numbered = with_new_ids(given, given.columns, warehouse.read(table))
-    rows = _checked(warehouse, table, _typed(table, table.with_defaults(numbered, batch_time(now))))
+    typed = _typed(table, table.with_defaults(given, batch_time(now)))
+    rows = _checked(warehouse, table, with_new_ids(typed, given.columns, warehouse.read(table)))
     warehouse.publish([append(table, rows)])
     return rows
 

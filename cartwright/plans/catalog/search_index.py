@@ -59,7 +59,7 @@ def refresh_search_index(
     Returns the entries whose count changed, with 0 for a term that was or now is absent.
     """
     warehouse = Warehouse(spark, data_dir, out_dir)
-    if not warehouse.is_current(POSTINGS, derived_from=PRODUCTS):
+    if not warehouse.is_current(POSTINGS, PRODUCTS):
         warehouse.carry_out(plan_index(warehouse))
     products, postings = warehouse.read(PRODUCTS), warehouse.read(POSTINGS)
     edited = materialize(_edited_products(products, warehouse.read(PRODUCT_INTAKE)))

@@ -22,7 +22,7 @@ LOADED_USERS = Table(
         Field("city", "string", (max_characters(160),)),
     ),
 )
-LOADED_USERS_QUARANTINE = Table("load_data_users_quarantine", _REJECTED_LINE)
+LOADED_USERS_QUARANTINE = Table("load_data_users_quarantine", _REJECTED_LINE, sparse=True)
 
 IMPORTED_USERS = Table(
     "imported_users",
@@ -31,7 +31,7 @@ IMPORTED_USERS = Table(
 )
 """All target tables of the import. Each is a folder of its own, holding ``email`` and ``city``."""
 IMPORTED_USERS_QUARANTINE = Table(
-    "imported_users_quarantine", _REJECTED_LINE + fields(table_name="string")
+    "imported_users_quarantine", _REJECTED_LINE + fields(table_name="string"), sparse=True
 )
 
 

@@ -5,8 +5,8 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from cartwright.model.shop import ORDERS
-from cartwright.plans.selections import lines_of, product_columns
+from cartwright.model.shop import ORDER_ITEMS, ORDERS
+from cartwright.plans.selections import category_sales
 from cartwright.sources.warehouse import Shop
 
 HALF_LIFE_DAYS = 180
@@ -54,10 +54,11 @@ def _daily_demand(shop: Shop, first_day: date, last_day: date) -> DataFrame:
     live = orders.where((F.col("status") != "cancelled") & (F.col("demand_date") <= last_day))
     opening_day = orders.agg(F.min("demand_date")).scalar()
     return (
-        lines_of(shop, live)
-        .join(product_columns(shop, "category"), "product_id")
+        category_sales(shop, shop.read(ORDER_ITEMS))
+        .where(F.isnotnull("category"))
+        .join(live, "order_id")
         .groupBy("category", "demand_date")
-        .agg(F.count_distinct("order_id").alias("orders"))
+        .agg(F.count("*").alias("orders"))
         .groupBy("category")
         .agg(F.map_from_entries(F.collect_list(F.struct("demand_date", "orders"))).alias("by_date"))
         .where(F.array_min(F.map_keys("by_date")) < first_day)

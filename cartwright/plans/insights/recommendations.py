@@ -10,14 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwright.functions.times import moment
-from cartwright.model.shop import CUSTOMERS, ORDERS
+from cartwright.model.shop import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS
 from cartwright.model.table import Table, fields
 from cartwright.operators.coclustering import buyer_groups
 from cartwright.operators.integrity import having_parent
 from cartwright.operators.ordered import first_rows_per_key
 from cartwright.operators.running import sum_before, with_running
 from cartwright.plans.insights.metrics import Measure, report_metric
-from cartwright.plans.selections import lines_of, product_columns
 from cartwright.sources.scratch import materialize
 from cartwright.sources.warehouse import Shop, Warehouse
 
@@ -77,8 +76,8 @@ def _first_purchases(shop: Shop) -> DataFrame:
     live = shop.read(ORDERS).where(F.col("status") != "cancelled")
     orders = having_parent(live, "customer_id", shop.read(CUSTOMERS))
     return (
-        lines_of(shop, orders.withColumnRenamed("id", "order_id"))
-        .join(product_columns(shop), "product_id", "left_semi")
+        having_parent(shop.read(ORDER_ITEMS), "product_id", shop.read(PRODUCTS))
+        .join(orders.withColumnRenamed("id", "order_id"), "order_id")
         .groupBy(*_PAIR)
         .agg(F.min("created_at").alias("first_bought_at"))
     )

@@ -11,7 +11,7 @@ from cartwright.functions.money import total
 from cartwright.functions.times import utc_date
 from cartwright.model.shop import CUSTOMERS
 from cartwright.operators.integrity import having_parent
-from cartwright.plans.selections import dated_paid_orders
+from cartwright.plans.selections import paid_orders
 from cartwright.sources.scratch import materialize
 from cartwright.sources.warehouse import Shop
 
@@ -39,7 +39,7 @@ def segment_customers(
 
 
 def _customer_measures(shop: Shop) -> DataFrame:
-    orders = dated_paid_orders(shop)
+    orders = paid_orders(shop).where(F.col("paid_at").isNotNull())
     last_day = utc_date(F.max("paid_at"))
     buyers = orders.groupBy("customer_id").agg(
         last_day.alias("last_day"),

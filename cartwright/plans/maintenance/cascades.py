@@ -88,7 +88,8 @@ def renumber_keys_cascade(
     """Number customers, products and orders from 1 without gaps, and update all their children.
 
     A foreign key without a parent becomes null, so that it cannot meet a renumbered row. The maps
-    from old to new ids are published with the tables. Returns the new keys of every order line.
+    from old to new ids are published with the five tables; receipts and other records of earlier
+    runs keep the old ids. Returns the new keys of every order line.
     """
     warehouse = Warehouse(spark, data_dir, out_dir)
 

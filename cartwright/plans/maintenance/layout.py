@@ -16,7 +16,7 @@ from cartwright.model.shop import ACCEPTED_EVENT_TYPES
 from cartwright.operators.keys import union_all
 from cartwright.plans.catalog.browse import BUDGET
 from cartwright.plans.reports.revenue import REPORT_PERIOD
-from cartwright.plans.selections import PAID_LINES, paid_lines
+from cartwright.plans.selections import PAID_SALES, paid_sales
 from cartwright.sources.warehouse import Shop, Warehouse, replace
 
 
@@ -43,19 +43,18 @@ def write_clustered_tables(
     return union_all(_probed(warehouse, layout, probe) for layout, probe in probes.items())
 
 
-def write_paid_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the lines of paid orders with their buyer, sorted by the time of payment.
+def write_paid_sales(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write what each paid order bought per category, sorted by the time of payment.
 
     Lines have no time of their own, so a report on one month has to join all of them to orders.
-    While this table is up to date, the sales reports read only their period and skip that join.
-    Returns the lines and revenue written per month.
+    While this table is up to date, the sales reports read only their period, and no lines at all.
+    Returns the lines and revenue that it covers per month.
     """
     warehouse = Warehouse(spark, data_dir, out_dir)
-    in_order = paid_lines(warehouse).orderBy("paid_at", "order_id", "product_id")
     return (
-        warehouse.store(PAID_LINES, in_order)
+        warehouse.store(PAID_SALES, paid_sales(warehouse).orderBy("paid_at", "order_id"))
         .groupBy(utc_month(F.col("paid_at")).alias("month_start"))
-        .agg(F.count("*").alias("lines_count"), total("line_total").alias("revenue"))
+        .agg(F.sum("lines_count").alias("lines_count"), total("revenue").alias("revenue"))
     )
 
 

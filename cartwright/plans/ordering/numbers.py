@@ -33,7 +33,7 @@ COUNTERS = Table("placement_counters", fields(**dict.fromkeys(Counters._fields,
 def read_counters(shop: Shop) -> Counters:
     """The counters from their table, or from the tables themselves if those have changed since."""
     tables = (ORDERS, ORDER_ITEMS, ORDER_EVENTS)
-    if all(shop.is_current(COUNTERS, derived_from=table) for table in tables):
+    if shop.is_current(COUNTERS, *tables):
         return Counters(*shop.read(COUNTERS).first())
     return Counters(*counters_after(Counters(), *map(shop.read, tables)).first())
 

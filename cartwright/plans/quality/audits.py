@@ -31,10 +31,12 @@ COLUMN_RULES = ("required", "length", "range", "format")
 COLUMN_VIOLATIONS = Table(
     "column_violations",
     fields(table_name="string", row_id="bigint", column_name="string", rule_name="string"),
+    sparse=True,
 )
 CHECK_VIOLATIONS = Table(
     "check_violations",
     fields(table_name="string", row_key="bigint", line_no="int", rule_name="string"),
+    sparse=True,
 )
 
 _INTAKE_OF = {CUSTOMERS: CUSTOMER_INTAKE, PRODUCTS: PRODUCT_INTAKE, ORDERS: ORDER_INTAKE}

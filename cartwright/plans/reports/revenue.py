@@ -12,7 +12,7 @@ Top product           among wanted lines                  among qualifying lines
 Accepted events       each once, for all period orders    once per qualifying line
 ====================  ==================================  ==================================
 
-Each large table is read once and reduced to one row per order, then to one row per customer that
+Lines and events are read once and reduced to one row per order, then to one per customer that
 holds the measures of both forms. Nothing fans out, so no count has to be made distinct.
 """
 
@@ -23,20 +23,13 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartwright.functions.labels import has_label
 from cartwright.functions.money import TOTAL, total
 from cartwright.functions.times import Period, utc_month
-from cartwright.model.shop import ACCEPTED_EVENT_TYPES, CUSTOMERS, ORDER_ITEMS
+from cartwright.model.shop import ACCEPTED_EVENT_TYPES, CUSTOMERS
 from cartwright.model.table import Table, fields
-from cartwright.operators.keys import with_match
 from cartwright.operators.ordered import first_rows, first_rows_per_key
-from cartwright.plans.selections import (
-    dated_paid_orders,
-    event_counts,
-    paid_lines,
-    paid_orders,
-    product_columns,
-    products_of,
-)
+from cartwright.plans.selections import event_counts, paid_orders, paid_sales, product_columns
 from cartwright.sources.scratch import materialize
 from cartwright.sources.warehouse import Shop
 
@@ -163,7 +156,7 @@ def revenue_report(shop: Shop, terms: ReportTerms, form: _Form = _ORIGINAL) -> D
     best_first = [F.desc("revenue"), F.desc("last_paid_at"), "customer_id"]
     best = first_rows(admitted, best_first, terms.limit).withColumns(
         {
-            "product_id": F.col(form.top_line)["product_id"],
+            "product_id": F.col(form.top_line)["top_product_id"],
             "accepted_events_count": F.col(form.events),
         }
     )
@@ -176,11 +169,10 @@ def revenue_report(shop: Shop, terms: ReportTerms, form: _Form = _ORIGINAL) -> D
 def wanted_sales(shop: Shop, terms: ReportTerms) -> DataFrame:
     """The ``units`` and ``amount`` in the chosen categories, per paid order that has any."""
     return (
-        shop.read(ORDER_ITEMS)
-        .join(products_of(shop, terms.categories), "product_id", "left_semi")
-        .groupBy("order_id")
-        .agg(F.sum("quantity").alias("units"), F.sum("line_total").alias("amount"))
-        .join(dated_paid_orders(shop).drop("total_amount"), "order_id")
+        paid_sales(shop)
+        .where(has_label("category", *terms.categories) & F.col("paid_at").isNotNull())
+        .groupBy("order_id", "customer_id", "paid_at")
+        .agg(F.sum("units").alias("units"), total("revenue").alias("amount"))
     )
 
 
@@ -196,23 +188,24 @@ def monthly_customer_revenue(sales: DataFrame) -> DataFrame:
 
 def _order_measures(shop: Shop, terms: ReportTerms) -> DataFrame:
     """One row per period order. Measures are null for an order without such lines or events."""
-    in_period = terms.period.contains(F.col("paid_at"))
-    orders, lines = paid_orders(shop).where(in_period), paid_lines(shop).where(in_period)
-    lines = with_match(lines, "is_wanted", "product_id", products_of(shop, terms.categories))
 
     def wanted(value: Column) -> Column:
-        return F.when(F.col("is_wanted"), value)
-
-    largest_first = F.struct((-F.col("line_total")).alias("negated_total"), "product_id")
-    line_measures = lines.groupBy("order_id").agg(
-        F.sum("line_total").alias("spend"),
-        F.count_if("is_wanted").alias("wanted_lines"),
-        F.sum(wanted(F.col("quantity"))).alias("units"),
-        F.sum(wanted(F.col("line_total"))).alias("amount"),
+        return F.when(has_label("category", *terms.categories), value)
+
+    largest_first = F.struct((-F.col("top_line_total")).alias("negated_total"), "top_product_id")
+    sales = paid_sales(shop, terms.period).groupBy("order_id")
+    line_measures = sales.agg(
+        F.sum("revenue").alias("spend"),
+        F.sum(wanted(F.col("lines_count"))).alias("wanted_lines"),
+        F.sum(wanted(F.col("units"))).alias("units"),
+        F.sum(wanted(F.col("revenue"))).alias("amount"),
         F.min(wanted(largest_first)).alias("top_line"),
     )
-    events = event_counts(shop, terms.event_types)
-    return orders.join(line_measures, "order_id", "left").join(events, "order_id", "left")
+    return (
+        paid_orders(shop, terms.period)
+        .join(line_measures, "order_id", "left")
+        .join(event_counts(shop, terms.event_types), "order_id", "left")
+    )
 
 
 def _customer_measures(shop: Shop, terms: ReportTerms) -> DataFrame:

@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwright.functions.json_values import elements, member, strings_in
-from cartwright.functions.money import TOTAL, total
+from cartwright.functions.money import total
 from cartwright.functions.times import utc_date, utc_month
 from cartwright.model.shop import CUSTOMERS, ORDERS
 from cartwright.operators.ordered import first_rows_per_key
-from cartwright.plans.selections import paid_lines, product_columns
+from cartwright.plans.selections import paid_sales, product_columns
 from cartwright.sources.warehouse import Shop
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
@@ -25,13 +25,16 @@ def top_product_per_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     Ties go to the lower product id, then to the lower order id.
     """
     shop = Shop(spark, data_dir)
-    products = product_columns(shop, "title").withColumnRenamed("title", "top_product")
-    lines = paid_lines(shop).join(products, "product_id", "left_semi")
-    largest = first_rows_per_key(
-        lines, ["customer_id"], [F.desc("line_total"), "product_id", "order_id"], 1
+    top_lines = (
+        paid_sales(shop)
+        .where(F.isnotnull("category"))
+        .withColumnsRenamed({"top_product_id": "product_id", "top_line_total": "line_total"})
     )
+    largest_first = [F.desc("line_total"), "product_id", "order_id"]
+    largest = first_rows_per_key(top_lines, ["customer_id"], largest_first, 1)
+    titles = product_columns(shop, "title").withColumnRenamed("title", "top_product")
     customers = shop.read(CUSTOMERS).select(F.col("id").alias("customer_id"))
-    return customers.join(largest.join(products, "product_id"), "customer_id", "left").select(
+    return customers.join(largest.join(titles, "product_id"), "customer_id", "left").select(
         "customer_id", "order_id", "product_id", "top_product", "line_total"
     )
 
@@ -41,25 +44,15 @@ def category_revenue_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Lines of products that are not stored count under ``unknown``.
     """
-    shop = Shop(spark, data_dir)
-    # Lines are summed per order first. Two distinct counts at once would triple the rows.
-    sums = [F.sum(name).alias(name) for name in ("units", "revenue", "undiscounted")]
+    # Sales are summed per order first. Two distinct counts at once would triple the rows.
+    own_and_all = F.array(F.coalesce("category", F.lit("unknown")), F.lit("all"))
     per_order = (
-        paid_lines(shop)
-        .where(F.col("paid_at").isNotNull())
-        .join(product_columns(shop, "category"), "product_id", "left")
-        .select(
-            "order_id",
-            "customer_id",
-            utc_month(F.col("paid_at")).alias("month_start"),
-            F.array(F.coalesce("category", F.lit("unknown")), F.lit("all")).alias("category"),
-            F.col("quantity").alias("units"),
-            F.col("line_total").alias("revenue"),
-            (F.col("quantity") * F.col("unit_price")).alias("undiscounted"),
-        )
-        .withColumn("category", F.explode("category"))
+        paid_sales(Shop(spark, data_dir))
+        .where(F.isnotnull("paid_at"))
+        .withColumn("month_start", utc_month(F.col("paid_at")))
+        .withColumn("category", F.explode(own_and_all))
         .groupBy("month_start", "category", "customer_id", "order_id")
-        .agg(*sums)
+        .agg(*(F.sum(name).alias(name) for name in ("units", "revenue", "undiscounted")))
     )
     return per_order.groupBy("month_start", "category").agg(
         F.count("*").alias("orders_count"),
@@ -77,10 +70,10 @@ def favorite_category_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     shop = Shop(spark, data_dir)
     spending = (
-        paid_lines(shop)
-        .join(product_columns(shop, "category"), "product_id")
+        paid_sales(shop)
+        .where(F.isnotnull("category"))
         .groupBy("customer_id", "category")
-        .agg(F.sum("line_total").cast(TOTAL).alias("amount"))
+        .agg(total("revenue").alias("amount"))
     )
     favorites = strings_in(elements(member(F.try_parse_json("preferences"), "favorite_categories")))
     customers = shop.read(CUSTOMERS).select(
@@ -115,12 +108,11 @@ def distinct_buyers_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     shop = Shop(spark, data_dir)
     week_start = F.trunc(utc_date(F.col("paid_at")), "week")
     weeks = (
-        paid_lines(shop)
-        .where(F.col("paid_at").isNotNull())
-        .join(product_columns(shop, "category"), "product_id")
+        paid_sales(shop)
+        .where(F.isnotnull("paid_at") & F.isnotnull("category"))
         .groupBy("category", week_start.alias("week_start"))
         .agg(
-            F.count("*").alias("lines"),
+            F.sum("lines_count").alias("lines"),
             F.hll_sketch_agg("customer_id", BUYER_SKETCH_PRECISION).alias("buyers"),
         )
     )

@@ -1,4 +1,4 @@
-"""The selections of orders, lines and events that several jobs start from."""
+"""The selections of orders, sales and events that several jobs start from."""
 
 from collections.abc import Sequence
 
@@ -6,47 +6,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartwright.functions.labels import has_label
-from cartwright.functions.money import AMOUNT, PRICE
-from cartwright.model.layouts import EVENTS_BY_TYPE, ORDERS_BY_PAYMENT, PRODUCTS_BY_CATEGORY
+from cartwright.functions.money import AMOUNT, TOTAL
+from cartwright.functions.times import Period
+from cartwright.model.layouts import EVENTS_BY_TYPE, ORDERS_BY_PAYMENT
 from cartwright.model.shop import ORDER_ITEMS, ORDERS, PRODUCTS
 from cartwright.model.table import Table, fields
 from cartwright.sources.warehouse import Shop
 
-PAID_LINES = Table(
-    "paid_lines",
+PAID_SALES = Table(
+    "paid_sales",
     fields(
         paid_at="timestamp",
         order_id="bigint",
         customer_id="bigint",
-        product_id="bigint",
-        quantity="int",
-        unit_price=PRICE,
-        line_total=AMOUNT,
+        category="string",
+        lines_count="bigint",
+        units="bigint",
+        revenue=TOTAL,
+        undiscounted=TOTAL,
+        top_line_total=AMOUNT,
+        top_product_id="bigint",
     ),
 )
-
-
-def paid_orders(shop: Shop) -> DataFrame:
-    """``order_id``, ``customer_id``, ``total_amount`` and the possibly null ``paid_at``."""
-    orders = shop.read_arranged(ORDERS_BY_PAYMENT).where(F.col("payment_status") == "paid")
-    return orders.select(F.col("id").alias("order_id"), "customer_id", "total_amount", "paid_at")
-
-
-def dated_paid_orders(shop: Shop) -> DataFrame:
-    """The paid orders that can be placed in a period."""
-    return paid_orders(shop).where(F.col("paid_at").isNotNull())
-
-
-def lines_of(shop: Shop, orders: DataFrame) -> DataFrame:
-    """The lines of the given orders, each with its order's columns."""
-    return shop.read(ORDER_ITEMS).drop("id").join(orders, "order_id")
-
-
-def paid_lines(shop: Shop) -> DataFrame:
-    """The lines of paid orders with buyer and ``paid_at``; as written, if that is up to date."""
-    if all(shop.is_current(PAID_LINES, derived_from=table) for table in (ORDERS, ORDER_ITEMS)):
-        return shop.read(PAID_LINES)
-    return PAID_LINES.conform(lines_of(shop, paid_orders(shop)))
+"""The ``category_sales`` of paid orders, with their buyer and their possibly null ``paid_at``."""
 
 
 def product_columns(shop: Shop, *columns: str) -> DataFrame:
@@ -54,10 +36,43 @@ def product_columns(shop: Shop, *columns: str) -> DataFrame:
     return shop.read(PRODUCTS).select(F.col("id").alias("product_id"), *columns)
 
 
-def products_of(shop: Shop, categories: Sequence[str]) -> DataFrame:
-    """The ``product_id`` of every product in the categories."""
-    products = shop.read_arranged(PRODUCTS_BY_CATEGORY).where(has_label("category", *categories))
-    return products.select(F.col("id").alias("product_id"))
+def paid_orders(shop: Shop, period: Period | None = None) -> DataFrame:
+    """``order_id``, ``customer_id``, ``total_amount`` and the possibly null ``paid_at``."""
+    orders = shop.read_arranged(ORDERS_BY_PAYMENT).where(F.col("payment_status") == "paid")
+    orders = orders.select(F.col("id").alias("order_id"), "customer_id", "total_amount", "paid_at")
+    return _paid_within(orders, period)
+
+
+def category_sales(shop: Shop, lines: DataFrame) -> DataFrame:
+    """Sum lines per order and ``category``, which is null for products that are not stored.
+
+    However many lines an order has, it is a handful of rows from here on. The top line is the one
+    with the largest total, and of those the one with the lowest product id.
+    """
+    top_line = F.min(F.struct((-F.col("line_total")).alias("negated_total"), "product_id"))
+    return (
+        lines.join(product_columns(shop, "category"), "product_id", "left")
+        .groupBy("order_id", "category")
+        .agg(
+            F.count("*").alias("lines_count"),
+            F.sum("quantity").alias("units"),
+            F.sum("line_total").alias("revenue"),
+            F.sum(F.col("quantity") * F.col("unit_price")).alias("undiscounted"),
+            F.max("line_total").alias("top_line_total"),
+            top_line["product_id"].alias("top_product_id"),
+        )
+    )
+
+
+def paid_sales(shop: Shop, period: Period | None = None) -> DataFrame:
+    """The rows of ``PAID_SALES``: as written if that table is up to date, and else computed."""
+    if shop.is_current(PAID_SALES, ORDERS, ORDER_ITEMS, PRODUCTS):
+        return _paid_within(shop.read(PAID_SALES), period)
+    orders, lines = paid_orders(shop, period), shop.read(ORDER_ITEMS)
+    if period:
+        # Few orders lie in one period, so it pays to thin the lines out first.
+        lines = lines.join(orders, "order_id", "left_semi")
+    return PAID_SALES.conform(category_sales(shop, lines).join(orders, "order_id"))
 
 
 def events_of(shop: Shop, event_types: Sequence[str]) -> DataFrame:
@@ -68,3 +83,7 @@ def events_of(shop: Shop, event_types: Sequence[str]) -> DataFrame:
 def event_counts(shop: Shop, event_types: Sequence[str]) -> DataFrame:
     """``events_count`` for each order that has events of the types."""
     return events_of(shop, event_types).groupBy("order_id").agg(F.count("*").alias("events_count"))
+
+
+def _paid_within(rows: DataFrame, period: Period | None) -> DataFrame:
+    return rows.where(period.contains(F.col("paid_at"))) if period else rows

@@ -16,6 +16,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cartwright.errors import JobError
 from cartwright.model.layouts import Layout
 from cartwright.model.table import Table
 from cartwright.session import apply_job_settings, run_concurrently
@@ -84,17 +85,19 @@ class Shop:
 
     def read_arranged(self, layout: Layout) -> DataFrame:
         """A table's rows from its sorted copy, or from the table if that copy is not up to date."""
-        if self.is_current(layout.table, derived_from=layout.source):
+        if self.is_current(layout.table, layout.source):
             return self.read(layout.table)
         return layout.with_folded_keys(self.read(layout.source))
 
-    def is_current(self, table: Table, derived_from: Table) -> bool:
-        """Whether a derived table has been published, and its origin has not changed since."""
-        derived, origin = (self.release.tables.get(each.name) for each in (table, derived_from))
-        if derived:
-            origin_changed_in = origin.changed_in if origin else self.release.source_since
-            return derived.changed_in >= origin_changed_in
-        return bool(not origin and self._source and self._source.is_current(table, derived_from))
+    def is_current(self, derived: Table, *origins: Table) -> bool:
+        """Whether a derived table has been published, and none of its origins has changed since."""
+        changed_in = {name: each.changed_in for name, each in self.release.tables.items()}
+        if derived.name in changed_in:
+            changes = (changed_in.get(each.name, self.release.source_since) for each in origins)
+            return changed_in[derived.name] >= max(changes)
+        if self._source and not any(each.name in changed_in for each in origins):
+            return self._source.is_current(derived, *origins)
+        return False
 
     def published_tables(self) -> dict[str, Table]:
         """Every table that a job has published here or in the source, by name."""
@@ -103,7 +106,11 @@ class Shop:
 
     def exports_path(self) -> str:
         """The folder in which the raw inputs arrive."""
-        return self._source.exports_path() if self._source else self.path
+        return self._lineage()[-1]
+
+    def _lineage(self) -> list[str]:
+        """This folder, its source, that one's source, and so on."""
+        return [self.path, *(self._source._lineage() if self._source else [])]
 
     def _open_source(self) -> "Shop | None":
         return None if self.release.source == self.path else Shop(self.spark, self.release.source)
@@ -141,6 +148,8 @@ class Warehouse(Shop):
                 self.release, source=source, source_since=self._next_number
             )
             self._source = self._open_source()
+            if self.path in self._source._lineage():
+                raise JobError(f"{source} is built on {self.path}, so it cannot become its source")
 
     def publish(self, changes: Iterable[Change], marks: Mapping[str, int] | None = None) -> None:
         """Write the changes, at most one per table, and make them visible together."""
@@ -203,6 +212,8 @@ class Warehouse(Shop):
 
     def _write_part(self, table: Table, rows: DataFrame) -> str:
         part = f"part=r{self._next_number}-{uuid4().hex}"
+        if table.sparse:
+            rows = rows.hint("rebalance")
         writer = rows.write.format(table.file_format).partitionBy(*table.partition_by)
         writer.save(f"{self.path}/{table.name}/{part}")
         return part

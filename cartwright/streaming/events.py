@@ -24,7 +24,7 @@ FEED_LOG = Table(
     key=("message_id",),
     derived=(Derived("event_date", "date", lambda row: utc_date(row("created_at"))),),
 )
-FEED_LOG_QUARANTINE = Table("feed_log_quarantine", quarantine_of(EVENT_FEED).fields)
+FEED_LOG_QUARANTINE = Table("feed_log_quarantine", quarantine_of(EVENT_FEED).fields, sparse=True)
 
 HOURLY_EVENT_COUNTS = Table(
     "hourly_event_counts",

@@ -36,7 +36,10 @@ def test_queries_see_exports_and_published_tables(spark, exports, out_dir):
 
 
 def test_inserted_rows_get_ids_defaults_and_stored_spellings(spark, exports, out_dir):
-    query = "SELECT 'x' sku, 'Mug' title, 'HOME' category, 6.9 price, '{\"color\": 7}' attributes"
+    query = """
+        VALUES ('x', 'Mug', NULL, 'HOME', 6.9, '{"color": 7}')
+        AS given (sku, title, description, category, price, attributes)
+    """
     insert_rows(spark, exports, PRODUCTS.name, query, out_dir, NOON)
     columns = ("id", "category", "tags", "stock_quantity", "color", "created_at")
     assert stored(spark, out_dir, PRODUCTS, *columns)[-1] == (3, "home", "", 0, "7", NOON)

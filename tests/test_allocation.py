@@ -55,6 +55,18 @@ def test_contended_stock_is_shared_out_as_if_one_by_one(spark, monkeypatch, repl
     assert refused_by_spark(spark, baskets, stock, replay_limit=replay_limit) == expected
 
 
+def test_parallel_passes_alone_settle_hundreds_of_small_shops_correctly(spark):
+    rng, baskets, stock = random.Random(2), {}, {}
+    for first in range(0, 30_000, 100):
+        products = range(first, first + 4)
+        stock |= {product: rng.randrange(9) for product in products}
+        for request in range(first, first + 8):
+            chosen = rng.sample(products, rng.randint(1, 3))
+            baskets[request] = {product: rng.randint(1, 4) for product in chosen}
+    expected = refused_one_by_one(baskets, stock)
+    assert refused_by_spark(spark, baskets, stock, replay_limit=1) == expected
+
+
 def test_a_chain_in_which_each_request_depends_on_the_last_is_settled(spark):
     baskets = {request: {request: 1, request + 1: 1} for request in range(60)}
     stock = dict.fromkeys(range(61), 1)

@@ -9,9 +9,9 @@ from cartwright.model import layouts
 from cartwright.model.shop import ORDERS
 from cartwright.operators.keys import within_range_of
 from cartwright.plans.catalog.search_index import build_search_index
-from cartwright.plans.maintenance.layout import write_clustered_tables, write_paid_lines
+from cartwright.plans.maintenance.layout import write_clustered_tables, write_paid_sales
 from cartwright.plans.reports.revenue import REPORT_PERIOD
-from cartwright.plans.selections import event_counts, paid_lines, paid_orders
+from cartwright.plans.selections import event_counts, paid_orders, paid_sales
 from cartwright.sources.warehouse import Shop
 from tests.support.comparison import assert_same_rows, stored
 
@@ -31,7 +31,7 @@ def plan_of(capsys):
 def arranged_dir(spark, tiny_dir, tmp_path_factory):
     """A warehouse with sorted copies and a search index."""
     folder = str(tmp_path_factory.mktemp("arranged"))
-    for job in (write_clustered_tables, write_paid_lines, build_search_index):
+    for job in (write_clustered_tables, write_paid_sales, build_search_index):
         job(spark, tiny_dir, folder)
     return folder
 
@@ -79,7 +79,7 @@ def test_filters_reach_the_sorted_copies_and_the_index(spark, arranged_dir, plan
     assert re.search(r"PartitionFilters: .*payment_status#\d+ = paid", in_period)
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(paid_at", in_period)
     assert "EqualTo(event_type_key,paid)" in plan_of(event_counts(shop, ["PAID"]))
-    assert "Join" not in plan_of(paid_lines(shop))
+    assert "Join" not in plan_of(paid_sales(shop))
     assert "In(term" in plan_of(JOBS["run_saved_searches"](spark, arranged_dir))
 
 

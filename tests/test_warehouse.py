@@ -6,6 +6,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from cartwright.errors import JobError
 from cartwright.model.shop import CUSTOMERS, PRODUCTS
 from cartwright.model.table import Table, fields
 from cartwright.plans.maintenance.layout import compact_tables
@@ -77,20 +78,28 @@ def test_unpublished_tables_come_from_the_source(spark, warehouse, awkward_dir,
     assert stored(spark, out_dir, LEFT) == [(1, 1)]
 
 
+def test_two_warehouses_cannot_be_each_others_source(spark, warehouse, out_dir, pairs):
+    warehouse.store(LEFT, pairs())
+    branch = Warehouse(spark, out_dir)
+    branch.store(RIGHT, pairs())
+    with pytest.raises(JobError, match="cannot become its source"):
+        Warehouse(spark, branch.path, out_dir)
+
+
 def test_a_derived_table_is_current_until_its_origin_changes(spark, warehouse, out_dir, pairs):
-    assert not warehouse.is_current(RIGHT, derived_from=LEFT)
+    assert not warehouse.is_current(RIGHT, LEFT)
     warehouse.publish([replace(LEFT, pairs()), replace(RIGHT, pairs())])
     branch = Warehouse(spark, out_dir)
     for each in (branch, warehouse):
-        assert each.is_current(RIGHT, derived_from=LEFT)
+        assert each.is_current(RIGHT, LEFT)
         each.store(LEFT, pairs((1, 1)))
-        assert not each.is_current(RIGHT, derived_from=LEFT)
+        assert not each.is_current(RIGHT, LEFT)
 
 
 def test_new_exports_outdate_what_was_derived_from_the_old(spark, warehouse, empty_dir, pairs):
     warehouse.store(RIGHT, pairs())
-    assert warehouse.is_current(RIGHT, derived_from=PRODUCTS)
-    assert not Warehouse(spark, empty_dir, warehouse.path).is_current(RIGHT, derived_from=PRODUCTS)
+    assert warehouse.is_current(RIGHT, PRODUCTS)
+    assert not Warehouse(spark, empty_dir, warehouse.path).is_current(RIGHT, PRODUCTS)
 
 
 def test_compaction_keeps_the_rows_and_leaves_tidy_tables_alone(spark, warehouse, out_dir, pairs):
