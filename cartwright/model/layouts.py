@@ -36,6 +36,7 @@ class Layout:
             self.name,
             self.source.fields + tuple(Field(name, "string") for name in self.folded),
             derived=self.source.derived,
+            built_from=(self.source,),
             partition_by=self.partition_by,
         )
 

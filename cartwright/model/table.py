@@ -92,7 +92,8 @@ class Table:
 
     An ``exported`` table is read from the input folder until a job has published it. Any other
     table is made by the jobs and is empty until then. A ``sparse`` table gets a few rows from each
-    of many tasks, so they are gathered before writing rather than left in as many tiny files.
+    of many tasks, so they are gathered before writing rather than left in as many tiny files. A
+    table that is ``built_from`` others, such as an index, is outdated once any of them changes.
     """
 
     name: str
@@ -102,6 +103,7 @@ class Table:
     unique_keys: tuple[tuple[str, ...], ...] = ()
     foreign_keys: tuple[ForeignKey, ...] = ()
     derived: tuple[Derived, ...] = ()
+    built_from: tuple["Table", ...] = ()
     exported: bool = False
     sparse: bool = False
     partition_by: tuple[str, ...] = ()
@@ -166,16 +168,18 @@ class Table:
         omitted = [column for column in self.fields if column.name not in rows.columns]
         return rows.withColumns({column.name: column.default_at(now) for column in omitted})
 
+    def stored_spellings(self) -> dict[str, Column]:
+        """The columns whose valid values are respelled when stored, such as labels."""
+        return {
+            column.name: rule.stored_as(F.col(column.name))
+            for column in self.fields
+            for rule in column.rules
+            if rule.stored_as
+        }
+
     def with_stored_spelling(self, rows: DataFrame) -> DataFrame:
-        """Respell valid values as they are stored, such as labels as they are declared."""
-        return rows.withColumns(
-            {
-                column.name: rule.stored_as(F.col(column.name))
-                for column in self.fields
-                for rule in column.rules
-                if rule.stored_as
-            }
-        )
+        """Respell the values of valid rows as they are stored."""
+        return rows.withColumns(self.stored_spellings())
 
     def with_derived(self, rows: DataFrame) -> DataFrame:
         """Compute the derived columns anew."""

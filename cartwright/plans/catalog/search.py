@@ -76,7 +76,7 @@ def relevance_scores(shop: Shop, searches: DataFrame) -> DataFrame:
     """
     wanted = term_occurrences(searches, "search_id", F.col("query_text")).distinct()
     wanted_terms = wanted.select("term").distinct()
-    if shop.is_current(POSTINGS, PRODUCTS):
+    if shop.is_current(POSTINGS):
         postings = restricted_to(shop.read(POSTINGS), wanted_terms)
         products_count = shop.read(INDEX_SIZE).scalar()
     else:

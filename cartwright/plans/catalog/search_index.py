@@ -12,7 +12,11 @@ from cartwright.operators.relevance import document_frequencies, term_frequencie
 from cartwright.sources.scratch import materialize
 from cartwright.sources.warehouse import Change, Planned, Shop, Warehouse, merge, replace
 
-POSTINGS = Table("search_postings", fields(term="string", product_id="bigint", tf="bigint"))
+POSTINGS = Table(
+    "search_postings",
+    fields(term="string", product_id="bigint", tf="bigint"),
+    built_from=(PRODUCTS,),
+)
 TERMS = Table("search_terms", fields(term="string", df="bigint"))
 INDEX_SIZE = Table("search_index_size", fields(products_count="bigint"))
 
@@ -59,7 +63,7 @@ def refresh_search_index(
     Returns the entries whose count changed, with 0 for a term that was or now is absent.
     """
     warehouse = Warehouse(spark, data_dir, out_dir)
-    if not warehouse.is_current(POSTINGS, PRODUCTS):
+    if not warehouse.is_current(POSTINGS):
         warehouse.carry_out(plan_index(warehouse))
     products, postings = warehouse.read(PRODUCTS), warehouse.read(POSTINGS)
     edited = materialize(_edited_products(products, warehouse.read(PRODUCT_INTAKE)))

@@ -8,8 +8,6 @@ from cartwright.model.shop import GENERATIONS, ORDER_ITEMS, SHOP_TABLES
 from cartwright.model.table import Table
 from cartwright.operators.integrity import with_broken_rule
 from cartwright.operators.keys import union_all
-from cartwright.session import run_concurrently
-from cartwright.sources.scratch import materialize
 from cartwright.sources.warehouse import Shop, Warehouse, replace
 
 QUARANTINES = {table: table.quarantine("broken_rule") for table in SHOP_TABLES}
@@ -21,27 +19,27 @@ def rebuild_shop_tables(
     """Replace the five shop tables by the sound rows of the exports, with derived columns.
 
     A row is quarantined if it breaks a rule, or if a parent is absent or was itself refused.
-    Returns what was written for each table.
+    Each export is read once and written once. Returns what was written for each table.
     """
     exports, warehouse = Shop(spark, data_dir), Warehouse(spark, data_dir, out_dir)
-    is_sound = F.col("broken_rule").isNull()
-    judged: dict[Table, DataFrame] = {}
-
-    def judge(table: Table) -> DataFrame:
-        rows = exports.read(table).select(*table.field_names)
-        return materialize(with_broken_rule(rows, table, lambda each: judged[each].where(is_sound)))
-
     for tables in GENERATIONS:
-        judged.update(zip(tables, run_concurrently(spark, judge, tables)))
-
-    changes = []
-    for table, rows in judged.items():
-        changes.append(replace(table, table.with_stored_spelling(rows.where(is_sound))))
-        changes.append(replace(QUARANTINES[table], rows.where(~is_sound)))
-    warehouse.publish(changes)
+        warehouse.stage(
+            replace(table, _judged(exports.read(table), table, warehouse), QUARANTINES[table])
+            for table in tables
+        )
+    warehouse.publish()
     return union_all(_summary(warehouse, table) for table in SHOP_TABLES)
 
 
+def _judged(rows: DataFrame, table: Table, rebuilt: Shop) -> DataFrame:
+    """The rows with their ``broken_rule``. Only the sound ones are respelled."""
+    respelled = {
+        name: F.when(F.isnull("broken_rule"), spelling).otherwise(F.col(name))
+        for name, spelling in table.stored_spellings().items()
+    }
+    return with_broken_rule(rows, table, rebuilt.read).withColumns(respelled)
+
+
 def _summary(shop: Shop, table: Table) -> DataFrame:
     line_totals = F.sum("line_total") if table is ORDER_ITEMS else F.lit(None)
     rejections = shop.read(QUARANTINES[table]).select("broken_rule")

@@ -41,7 +41,7 @@ def load_user_files(spark: SparkSession, csv_dir: str, out_dir: str | None = Non
     Blank lines and lines with a null e-mail or an over-long value are quarantined. Repeated lines
     stay repeated, and fields after the second are ignored.
     """
-    warehouse = Warehouse(spark, csv_dir, out_dir)
+    warehouse = Warehouse(spark, out_dir=out_dir)
     loaded, rejected = split_lines(judge_lines(read_lines(spark.read, csv_dir)))
     warehouse.publish([replace(LOADED_USERS, loaded), replace(LOADED_USERS_QUARANTINE, rejected)])
     return warehouse.read(LOADED_USERS)
@@ -52,7 +52,7 @@ def import_user_files(spark: SparkSession, csv_dir: str, out_dir: str | None = N
 
     Tables that a file names are replaced, and the others stay. Returns the counts per table.
     """
-    warehouse = Warehouse(spark, csv_dir, out_dir)
+    warehouse = Warehouse(spark, out_dir=out_dir)
     lines = materialize(judge_lines(read_lines(spark.read, csv_dir)))
     is_sound = F.col("broken_rule").isNull()
     summary = materialize(

@@ -1,5 +1,6 @@
 """The daily close: every load, the waiting orders, and the tables that are derived from them."""
 
+import hashlib
 import logging
 from collections.abc import Callable
 from datetime import datetime
@@ -8,7 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwright.functions.times import batch_time
-from cartwright.model.raw import ORDER_REQUESTS
+from cartwright.model.raw import (
+    CUSTOMER_INTAKE,
+    EVENT_FEED,
+    ORDER_INTAKE,
+    ORDER_REQUESTS,
+    PRODUCT_INTAKE,
+)
 from cartwright.model.table import Table, fields
 from cartwright.operators.keys import with_match
 from cartwright.plans.catalog.search_index import plan_index
@@ -24,6 +31,8 @@ from cartwright.sources.warehouse import Planned, Shop, Warehouse, append, repla
 
 logger = logging.getLogger(__name__)
 
+DAILY_INPUTS = (CUSTOMER_INTAKE, PRODUCT_INTAKE, ORDER_INTAKE, EVENT_FEED, ORDER_REQUESTS)
+
 CLOSE_LOG = Table(
     "day_close_log",
     fields(
@@ -43,13 +52,13 @@ def close_shop_day(
     """Load all raw batches parents first, place orders, and refresh index, statistics and report.
 
     Each step is published together with its entry in ``day_close_log``. Calling the job again
-    with the same ``out_dir`` and ``run_id`` resumes after the last published step. ``run_id`` is
-    the input folder by default; give each day its own if the folder is reused.
+    with the same ``out_dir`` and ``run_id`` resumes after the last published step. By default the
+    raw input files name the run, so the next day's files start a new one.
 
     Returns the number of rows per step and outcome.
     """
     warehouse = Warehouse(spark, data_dir, out_dir)
-    run_id, now = run_id or warehouse.release.source, batch_time(now)
+    run_id, now = run_id or _digest_of_inputs(warehouse), batch_time(now)
     steps: dict[str, Callable[[Shop], Planned]] = {
         "load_customers": lambda shop: plan_customer_load(shop, now),
         "load_products": lambda shop: plan_product_load(shop, now),
@@ -76,6 +85,10 @@ def close_shop_day(
     return entries.drop("run_id").orderBy("step_no", "outcome")
 
 
+def _digest_of_inputs(shop: Shop) -> str:
+    return hashlib.sha256("\n".join(shop.versions(DAILY_INPUTS).values()).encode()).hexdigest()[:16]
+
+
 def _plan_placement(shop: Shop, now: datetime) -> Planned:
     requests = shop.read(ORDER_REQUESTS)
     receipts, changes = plan_placement(shop, requests, now)

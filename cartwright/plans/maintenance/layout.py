@@ -17,7 +17,7 @@ from cartwright.operators.keys import union_all
 from cartwright.plans.catalog.browse import BUDGET
 from cartwright.plans.reports.revenue import REPORT_PERIOD
 from cartwright.plans.selections import PAID_SALES, paid_sales
-from cartwright.sources.warehouse import Shop, Warehouse, replace
+from cartwright.sources.warehouse import Shop, Warehouse, replace, rewrite
 
 
 def write_clustered_tables(
@@ -61,17 +61,17 @@ def write_paid_sales(spark: SparkSession, data_dir: str, out_dir: str | None = N
 def compact_tables(spark: SparkSession, warehouse_dir: str, max_parts: int = 16) -> DataFrame:
     """Rewrite the tables that loads and streams have left in many small parts.
 
-    No row changes, but sorted copies and the search index count as outdated afterwards, so run
-    this before refreshing them. Returns the rewritten tables, with the parts that they had.
+    No row changes, so sorted copies and the search index stay up to date. Returns the rewritten
+    tables, with the parts that they had.
     """
-    warehouse = Warehouse(spark, warehouse_dir, warehouse_dir)
+    warehouse = Warehouse(spark, out_dir=warehouse_dir)
     changes, report = [], []
     for name, published in warehouse.release.tables.items():
         parts = len(published.parts) + len(published.updates)
         if parts > max(max_parts, 1):
             table = published.as_table(name)
             evened_out = warehouse.read(table).hint("rebalance", *table.partition_by)
-            changes.append(replace(table, evened_out))
+            changes.append(rewrite(table, evened_out))
             report.append((name, parts))
     if changes:
         warehouse.publish(changes)

@@ -26,16 +26,19 @@ class Counters(NamedTuple):
     serial: int = 0
 
 
-COUNTERS = Table("placement_counters", fields(**dict.fromkeys(Counters._fields, "bigint")))
+COUNTERS = Table(
+    "placement_counters",
+    fields(**dict.fromkeys(Counters._fields, "bigint")),
+    built_from=(ORDERS, ORDER_ITEMS, ORDER_EVENTS),
+)
 """The counters as the last placement left them, which spare the next one three full scans."""
 
 
 def read_counters(shop: Shop) -> Counters:
     """The counters from their table, or from the tables themselves if those have changed since."""
-    tables = (ORDERS, ORDER_ITEMS, ORDER_EVENTS)
-    if shop.is_current(COUNTERS, *tables):
+    if shop.is_current(COUNTERS):
         return Counters(*shop.read(COUNTERS).first())
-    return Counters(*counters_after(Counters(), *map(shop.read, tables)).first())
+    return Counters(*counters_after(Counters(), *map(shop.read, COUNTERS.built_from)).first())
 
 
 def counters_after(

@@ -27,6 +27,7 @@ PAID_SALES = Table(
         top_line_total=AMOUNT,
         top_product_id="bigint",
     ),
+    built_from=(ORDERS, ORDER_ITEMS, PRODUCTS),
 )
 """The ``category_sales`` of paid orders, with their buyer and their possibly null ``paid_at``."""
 
@@ -66,7 +67,7 @@ def category_sales(shop: Shop, lines: DataFrame) -> DataFrame:
 
 def paid_sales(shop: Shop, period: Period | None = None) -> DataFrame:
     """The rows of ``PAID_SALES``: as written if that table is up to date, and else computed."""
-    if shop.is_current(PAID_SALES, ORDERS, ORDER_ITEMS, PRODUCTS):
+    if shop.is_current(PAID_SALES):
         return _paid_within(shop.read(PAID_SALES), period)
     orders, lines = paid_orders(shop, period), shop.read(ORDER_ITEMS)
     if period:

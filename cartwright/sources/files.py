@@ -19,9 +19,15 @@ class Folder:
         return self._files.makeQualified(self._path).toString()
 
     def holds(self, name: str) -> bool:
-        """Whether the folder has a file of that name."""
+        """Whether the folder has a file or subfolder of that name."""
         return self._files.exists(self._hadoop_path(self._path, name))
 
+    def stamp(self, name: str) -> str:
+        """A text that changes when a file or subfolder is written anew: its path, time and size."""
+        status = self._files.getFileStatus(self._hadoop_path(self._path, name))
+        size = self._files.getContentSummary(status.getPath()).getLength()
+        return f"{status.getPath().toString()} {status.getModificationTime()} {size}"
+
     def read_text(self, name: str) -> str:
         """The content of a small file."""
         stream = self._files.open(self._hadoop_path(self._path, name))

@@ -5,7 +5,9 @@ next release file last. Readers follow the newest release, and see all of a job'
 """
 
 import json
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field
+from uuid import uuid4
 
 from cartwright.model.table import Table, fields
 from cartwright.sources.files import Folder
@@ -13,9 +15,10 @@ from cartwright.sources.files import Folder
 
 @dataclass(frozen=True)
 class Published:
-    """A table's shape, its folders, oldest first, and the release that last changed it.
+    """A table's shape and its folders within the warehouse, oldest first.
 
-    A row in ``updates`` takes the place of any earlier row with the same key.
+    A row in ``updates`` takes the place of any earlier row with the same key. ``version`` changes
+    whenever the rows may have. ``built_from`` has the versions that a derived table was made of.
     """
 
     columns: dict[str, str]
@@ -24,7 +27,21 @@ class Published:
     file_format: str
     parts: list[str]
     updates: list[str]
-    changed_in: int
+    version: str
+    built_from: dict[str, str] = field(default_factory=dict)
+
+    @classmethod
+    def of(cls, table: Table, parts: Sequence[str], updates: Sequence[str] = ()) -> "Published":
+        """A new version of the table."""
+        return cls(
+            columns=table.columns,
+            key=list(table.key),
+            partition_by=list(table.partition_by),
+            file_format=table.file_format,
+            parts=list(parts),
+            updates=list(updates),
+            version=uuid4().hex,
+        )
 
     def as_table(self, name: str) -> Table:
         """A declaration that is enough to read the table and write it back, without its rules."""
@@ -41,12 +58,11 @@ class Published:
 class Release:
     """One state of a warehouse. A folder in which nothing was published is at release 0.
 
-    Tables that are not listed are those of the ``source`` folder, which has been the source since
-    release ``source_since``. ``marks`` records how far restartable jobs have come.
+    Tables that are not listed are those of the ``source`` folder, if there is one. ``marks``
+    records how far restartable jobs have come.
     """
 
-    source: str
-    source_since: int = 0
+    source: str | None = None
     number: int = 0
     tables: dict[str, Published] = field(default_factory=dict)
     marks: dict[str, int] = field(default_factory=dict)
@@ -64,7 +80,7 @@ def newest_release(folder: Folder) -> Release:
         else:
             absent = middle
     if not present:
-        return Release(source=folder.qualified_path())
+        return Release()
 
     stored = json.loads(folder.read_text(_file_name(present)))
     tables = {name: Published(**entry) for name, entry in stored.pop("tables").items()}

@@ -15,6 +15,7 @@ from typing import Literal, NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cartwright.errors import JobError
 from cartwright.model.layouts import Layout
@@ -33,9 +34,10 @@ MAX_UPDATE_PARTS = 8
 class Change(NamedTuple):
     """Rows that are to be written to a table."""
 
-    mode: Literal["replace", "append", "merge"]
+    mode: Literal["replace", "append", "merge", "rewrite"]
     table: Table
     rows: DataFrame
+    quarantine: Table | None = None
 
 
 class Planned(NamedTuple):
@@ -45,9 +47,12 @@ class Planned(NamedTuple):
     changes: list[Change]
 
 
-def replace(table: Table, rows: DataFrame) -> Change:
-    """The rows become the table's whole content."""
-    return Change("replace", table, rows)
+def replace(table: Table, rows: DataFrame, quarantine: Table | None = None) -> Change:
+    """The rows become the table's whole content.
+
+    With a ``quarantine``, those that have a ``broken_rule`` become its content instead.
+    """
+    return Change("replace", table, rows, quarantine)
 
 
 def append(table: Table, rows: DataFrame) -> Change:
@@ -60,6 +65,11 @@ def merge(table: Table, rows: DataFrame) -> Change:
     return Change("merge", table, rows)
 
 
+def rewrite(table: Table, rows: DataFrame) -> Change:
+    """The table's own rows move to new files. What was derived from them stays up to date."""
+    return Change("rewrite", table, rows)
+
+
 class Shop:
     """The tables of a folder of exports, or of a warehouse as it was when it was opened."""
 
@@ -80,24 +90,26 @@ class Shop:
         if table.exported:
             export = f"{self.path}/{table.export_name}"
             return table.with_derived(self.spark.read.schema(table.export_schema).parquet(export))
-        # The limit lets Catalyst see that the table is empty and drop the joins with it.
-        return self.spark.createDataFrame([], table.schema).limit(0)
+        return self._read_parts(table, [])
 
     def read_arranged(self, layout: Layout) -> DataFrame:
         """A table's rows from its sorted copy, or from the table if that copy is not up to date."""
-        if self.is_current(layout.table, layout.source):
+        if self.is_current(layout.table):
             return self.read(layout.table)
         return layout.with_folded_keys(self.read(layout.source))
 
-    def is_current(self, derived: Table, *origins: Table) -> bool:
-        """Whether a derived table has been published, and none of its origins has changed since."""
-        changed_in = {name: each.changed_in for name, each in self.release.tables.items()}
-        if derived.name in changed_in:
-            changes = (changed_in.get(each.name, self.release.source_since) for each in origins)
-            return changed_in[derived.name] >= max(changes)
-        if self._source and not any(each.name in changed_in for each in origins):
-            return self._source.is_current(derived, *origins)
-        return False
+    def is_published(self, table: Table) -> bool:
+        """Whether a job has written the table, here or in the source."""
+        return self._published(table) is not None
+
+    def is_current(self, derived: Table) -> bool:
+        """Whether a derived table is published, and nothing it is built from has changed since."""
+        published = self._published(derived)
+        return published is not None and published.built_from == self.versions(derived.built_from)
+
+    def versions(self, tables: Iterable[Table]) -> dict[str, str]:
+        """For each table's name, a text that changes whenever its rows may have."""
+        return {table.name: self._version(table) for table in tables}
 
     def published_tables(self) -> dict[str, Table]:
         """Every table that a job has published here or in the source, by name."""
@@ -113,7 +125,17 @@ class Shop:
         return [self.path, *(self._source._lineage() if self._source else [])]
 
     def _open_source(self) -> "Shop | None":
-        return None if self.release.source == self.path else Shop(self.spark, self.release.source)
+        return Shop(self.spark, self.release.source) if self.release.source else None
+
+    def _published(self, table: Table) -> Published | None:
+        inherited = self._source._published(table) if self._source else None
+        return self.release.tables.get(table.name, inherited)
+
+    def _version(self, table: Table) -> str:
+        if published := self._published(table):
+            return published.version
+        exports = Folder(self.spark, self.exports_path())
+        return exports.stamp(table.export_name) if table.exported else "empty"
 
     def _read_published(self, table: Table) -> DataFrame:
         published = self.release.tables[table.name]
@@ -127,46 +149,62 @@ class Shop:
         return newest.unionByName(kept)
 
     def _read_parts(self, table: Table, parts: list[str]) -> DataFrame:
-        base = f"{self.path}/{table.name}"
+        if not parts:
+            nulls = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in table.columns.items())
+            # The limit lets Catalyst see that the table is empty and drop the joins with it.
+            return self.spark.range(0).selectExpr(*nulls).limit(0)
         reader = self.spark.read.schema(table.schema).format(table.file_format)
-        rows = reader.option("basePath", base).load([f"{base}/{part}" for part in parts])
-        return rows.select(*table.columns)
+        if table.partition_by:
+            reader = reader.option("basePath", f"{self.path}/{table.name}")
+        return reader.load([f"{self.path}/{part}" for part in parts]).selectExpr(*table.columns)
 
 
 class Warehouse(Shop):
     """A warehouse opened for writing, which takes the tables that it lacks from ``data_dir``.
 
-    Without ``out_dir`` it is a new one in the shared folder. It has one writer at a time: a job
-    that finds a release it has not read fails with ``FileExistsError`` and publishes nothing.
+    Without ``data_dir`` it keeps the source that it has. Without ``out_dir`` it is a new one in the
+    shared folder. It has one writer at a time: a job that finds a release it has not read fails
+    with ``FileExistsError`` and publishes nothing.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, out_dir: str | None = None) -> None:
+    def __init__(
+        self, spark: SparkSession, data_dir: str | None = None, out_dir: str | None = None
+    ) -> None:
         super().__init__(spark, out_dir or new_folder(spark, "warehouse"))
-        source = Folder(spark, data_dir).qualified_path()
+        source = Folder(spark, data_dir).qualified_path() if data_dir else self.path
         if source not in (self.path, self.release.source):
-            self.release = dataclasses.replace(
-                self.release, source=source, source_since=self._next_number
-            )
-            self._source = self._open_source()
+            self.release = dataclasses.replace(self.release, source=source)
+            self.follow_source()
             if self.path in self._source._lineage():
                 raise JobError(f"{source} is built on {self.path}, so it cannot become its source")
 
-    def publish(self, changes: Iterable[Change], marks: Mapping[str, int] | None = None) -> None:
-        """Write the changes, at most one per table, and make them visible together."""
+    def follow_source(self) -> None:
+        """See what has been published in the source since it was opened."""
+        self._source = self._open_source()
+
+    def stage(self, changes: Iterable[Change]) -> None:
+        """Write the changes, at most one per table. Only this object sees them until ``publish``."""
         changes = list(changes)
         names = [change.table.name for change in changes]
         if len(set(names)) < len(names):
-            raise ValueError(f"A release can change a table only once, but got {names}")
-        written = run_concurrently(self.spark, self._write, changes)
-        release = dataclasses.replace(
-            self.release,
-            number=self._next_number,
-            tables=self.release.tables | dict(zip(names, written)),
-            marks=self.release.marks | dict(marks or {}),
-        )
+            raise ValueError(f"A step can change a table only once, but got {names}")
+        for written in run_concurrently(self.spark, self._write, changes):
+            self._list(written)
+        # Origins may be among the changes, so their versions are known only now.
+        for table in (change.table for change in changes if change.table.built_from):
+            written, origins = self.release.tables[table.name], self.versions(table.built_from)
+            self._list({table.name: dataclasses.replace(written, built_from=origins)})
+
+    def publish(
+        self, changes: Iterable[Change] = (), marks: Mapping[str, int] | None = None
+    ) -> None:
+        """Write the changes, and make them visible together with all that were staged."""
+        self.stage(changes)
+        marks = self.release.marks | dict(marks or {})
+        release = dataclasses.replace(self.release, number=self._next_number, marks=marks)
         commit_release(self._folder, release)
         self.release = release
-        logger.info("Published release %d of %s: %s", release.number, self.path, ", ".join(names))
+        logger.info("Published release %d of %s", release.number, self.path)
 
     def carry_out(self, planned: Planned) -> DataFrame:
         """Publish a step's changes and return its result."""
@@ -182,42 +220,62 @@ class Warehouse(Shop):
     def _next_number(self) -> int:
         return self.release.number + 1
 
-    def _write(self, change: Change) -> Published:
-        """Write one part, and return what the table then consists of.
+    def _list(self, tables: dict[str, Published]) -> None:
+        self.release = dataclasses.replace(self.release, tables=self.release.tables | tables)
 
-        A table is written whole the first time, so that it no longer depends on its export. Later
-        appends and merges write only their own rows.
+    def _write(self, change: Change) -> dict[str, Published]:
+        """Write one part, and return what the tables that it belongs to then consist of."""
+        mode, table, rows, quarantine = change
+        logger.info("Writing %s (%s)", table.name, mode)
+        if quarantine:
+            return self._write_divided(table, quarantine, rows)
+        return {table.name: self._write_table(mode, table, table.conform(rows))}
+
+    def _write_table(self, mode: str, table: Table, rows: DataFrame) -> Published:
+        """A table is written whole the first time, so that it no longer depends on its export.
+
+        Later appends and merges write only their own rows.
         """
-        mode, table, rows = change
-        rows, before = table.conform(rows), self.release.tables.get(table.name)
+        before = self.release.tables.get(table.name)
+        if mode == "rewrite":
+            return dataclasses.replace(before, parts=[self._write_part(table, rows)], updates=[])
         if before and mode == "append":
-            parts, updates = [*before.parts, self._write_part(table, rows)], before.updates
-        elif before and mode == "merge" and len(before.updates) < MAX_UPDATE_PARTS:
-            parts, updates = before.parts, [*before.updates, self._write_part(table, rows)]
-        else:
-            if mode == "append":
-                rows = self.read(table).unionByName(rows)
-            elif mode == "merge":
-                rows = _merged(table, self.read(table), rows)
-            parts, updates = [self._write_part(table, rows)], []
-        return Published(
-            columns=table.columns,
-            key=list(table.key),
-            partition_by=list(table.partition_by),
-            file_format=table.file_format,
-            parts=parts,
-            updates=updates,
-            changed_in=self._next_number,
-        )
+            parts = [*before.parts, self._write_part(table, rows)]
+            return Published.of(table, parts, before.updates)
+        if before and mode == "merge" and len(before.updates) < MAX_UPDATE_PARTS:
+            updates = [*before.updates, self._write_part(table, rows)]
+            return Published.of(table, before.parts, updates)
+        if mode == "append":
+            rows = self.read(table).unionByName(rows)
+        elif mode == "merge":
+            rows = _merged(table, self.read(table), rows)
+        return Published.of(table, [self._write_part(table, rows)])
+
+    def _write_divided(
+        self, table: Table, quarantine: Table, rows: DataFrame
+    ) -> dict[str, Published]:
+        """One pass over the rows fills both tables, as two subfolders of one part."""
+        part = self._new_part(table)
+        rows = table.with_derived(quarantine.conform(rows))
+        writer = rows.withColumn("refused", F.isnotnull("broken_rule")).write
+        writer.partitionBy("refused").parquet(f"{self.path}/{part}")
+        folders = {table: f"{part}/refused=false", quarantine: f"{part}/refused=true"}
+        return {
+            each.name: Published.of(each, [folder] if self._folder.holds(folder) else [])
+            for each, folder in folders.items()
+        }
 
     def _write_part(self, table: Table, rows: DataFrame) -> str:
-        part = f"part=r{self._next_number}-{uuid4().hex}"
+        part = self._new_part(table)
         if table.sparse:
             rows = rows.hint("rebalance")
         writer = rows.write.format(table.file_format).partitionBy(*table.partition_by)
-        writer.save(f"{self.path}/{table.name}/{part}")
+        writer.save(f"{self.path}/{part}")
         return part
 
+    def _new_part(self, table: Table) -> str:
+        return f"{table.name}/part=r{self._next_number}-{uuid4().hex}"
+
 
 def _merged(table: Table, rows: DataFrame, newer: DataFrame) -> DataFrame:
     return newer.unionByName(rows.join(newer, list(table.key), "left_anti"))

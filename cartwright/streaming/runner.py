@@ -79,6 +79,7 @@ def run_stream(
             # Even a replayed batch has to be computed, or Spark's own state would miss it.
             rows = materialize(batch, warehouse.spark)
             if batch_id > warehouse.release.marks.get(mark, -1):
+                warehouse.follow_source()
                 warehouse.publish(plan_batch(rows), {mark: batch_id})
 
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}

@@ -21,7 +21,7 @@ def stream_user_files(
 
     Files have to be moved into the folder whole. Returns the users loaded per table and city.
     """
-    warehouse = Warehouse(spark, csv_dir, out_dir)
+    warehouse = Warehouse(spark, out_dir=out_dir)
 
     def plan_batch(lines: DataFrame) -> list[Change]:
         loaded, rejected = split_lines(lines)

@@ -121,7 +121,7 @@ def test_the_daily_close_loads_parents_first_and_resumes_after_crashes(
     for child in (ORDER_ITEMS, ORDER_EVENTS):
         assert stored(spark, out_dir, child, "id", "order_id") == [(1, 1), (2, 2)]
     assert stored(spark, out_dir, REVENUE_REPORT, "revenue", "top_product") == [(400, "Desk lamp")]
-    assert Shop(spark, out_dir).is_current(POSTINGS, PRODUCTS)
+    assert Shop(spark, out_dir).is_current(POSTINGS)
 
     release = Shop(spark, out_dir).release
     close_shop_day(spark, data_dir, out_dir)

@@ -18,6 +18,7 @@ from tests.support.comparison import frame, rows_of, stored
 
 LEFT = Table("left_side", fields(id="bigint", value="bigint"), key=("id",))
 RIGHT = Table("right_side", LEFT.fields, key=("id",))
+SUMMARY = Table("summary", LEFT.fields, built_from=(LEFT, PRODUCTS))
 
 
 @pytest.fixture
@@ -86,30 +87,73 @@ def test_two_warehouses_cannot_be_each_others_source(spark, warehouse, out_dir,
         Warehouse(spark, branch.path, out_dir)
 
 
+def test_staged_changes_are_seen_by_their_writer_alone(spark, warehouse, out_dir, pairs):
+    warehouse.stage([replace(LEFT, pairs((1, 1)))])
+    warehouse.stage([append(LEFT, pairs((2, 2)))])
+    assert (warehouse.read(LEFT).count(), stored(spark, out_dir, LEFT)) == (2, [])
+    warehouse.publish()
+    assert stored(spark, out_dir, LEFT) == [(1, 1), (2, 2)]
+
+
+@pytest.mark.parametrize("sound", [0, 1, 2])
+def test_one_write_fills_a_table_and_its_quarantine(spark, warehouse, out_dir, pairs, sound):
+    rows, quarantine = [(1, 10), (2, 20)], LEFT.quarantine("broken_rule")
+    judged = pairs(*rows).withColumn("broken_rule", F.when(F.col("id") > sound, "too_high"))
+    warehouse.publish([replace(LEFT, judged, quarantine)])
+    warehouse.publish([append(LEFT, pairs((3, 30)))])
+    assert stored(spark, out_dir, LEFT) == [*rows[:sound], (3, 30)]
+    assert stored(spark, out_dir, quarantine) == [(*row, "too_high") for row in rows[sound:]]
+
+
+def test_a_job_that_reads_no_tables_keeps_the_source(spark, warehouse, awkward_dir, out_dir, pairs):
+    warehouse.store(LEFT, pairs())
+    Warehouse(spark, out_dir=out_dir).store(RIGHT, pairs())
+    assert stored(spark, out_dir, CUSTOMERS) == stored(spark, awkward_dir, CUSTOMERS)
+
+
 def test_a_derived_table_is_current_until_its_origin_changes(spark, warehouse, out_dir, pairs):
-    assert not warehouse.is_current(RIGHT, LEFT)
-    warehouse.publish([replace(LEFT, pairs()), replace(RIGHT, pairs())])
+    assert not warehouse.is_current(SUMMARY)
+    warehouse.publish([replace(SUMMARY, pairs()), replace(LEFT, pairs())])
     branch = Warehouse(spark, out_dir)
     for each in (branch, warehouse):
-        assert each.is_current(RIGHT, LEFT)
+        assert each.is_current(SUMMARY)
         each.store(LEFT, pairs((1, 1)))
-        assert not each.is_current(RIGHT, LEFT)
+        assert not each.is_current(SUMMARY)
 
 
 def test_new_exports_outdate_what_was_derived_from_the_old(spark, warehouse, empty_dir, pairs):
-    warehouse.store(RIGHT, pairs())
-    assert warehouse.is_current(RIGHT, PRODUCTS)
-    assert not Warehouse(spark, empty_dir, warehouse.path).is_current(RIGHT, PRODUCTS)
+    warehouse.store(SUMMARY, pairs())
+    assert warehouse.is_current(SUMMARY)
+    assert not Warehouse(spark, empty_dir, warehouse.path).is_current(SUMMARY)
+
+
+def test_an_export_that_is_replaced_in_its_folder_outdates_it_too(spark, shop, out_dir, pairs):
+    Warehouse(spark, shop.write(), out_dir).store(SUMMARY, pairs())
+    assert Shop(spark, out_dir).is_current(SUMMARY)
+    shop.product(1)
+    shop.write()
+    assert not Shop(spark, out_dir).is_current(SUMMARY)
+
+
+def test_a_change_in_the_source_warehouse_outdates_it_too(spark, warehouse, out_dir, pairs):
+    warehouse.store(LEFT, pairs())
+    branch = Warehouse(spark, out_dir)
+    branch.store(SUMMARY, pairs())
+    warehouse.store(LEFT, pairs((1, 1)))
+    branch.follow_source()
+    assert not branch.is_current(SUMMARY)
+    assert rows_of(branch.read(LEFT)) == [(1, 1)]
 
 
 def test_compaction_keeps_the_rows_and_leaves_tidy_tables_alone(spark, warehouse, out_dir, pairs):
     warehouse.publish([append(LEFT, pairs((1, 1))), append(RIGHT, pairs((9, 9)))])
     warehouse.publish([append(LEFT, pairs((2, 2)))])
-    warehouse.publish([merge(LEFT, pairs((1, 5)))])
+    warehouse.publish([merge(LEFT, pairs((1, 5))), replace(SUMMARY, pairs())])
 
     assert rows_of(compact_tables(spark, out_dir, max_parts=2)) == [(LEFT.name, 3)]
     assert stored(spark, out_dir, LEFT) == [(1, 5), (2, 2)]
     assert len(Shop(spark, out_dir).read(LEFT).inputFiles()) == 1
+    assert Shop(spark, out_dir).is_current(SUMMARY)
 
 
 def test_intermediate_results_go_to_the_checkpoint_folder(spark):
