@@ -73,8 +73,12 @@ def _dotted_text(packed: Column, byte_positions: tuple[int, ...]) -> Column:
 
 
 def _ipv6_text(packed: Column) -> Column:
-    # With a colon before every group and leading zeros gone, ":0" can only be a zero group.
-    groups = F.regexp_replace(F.lower(F.hex(packed)), r"000(.)|00(..)|0(...)|(....)", ":$1$2$3$4")
-    # The first run of zero groups that no longer run follows is the first of the longest.
-    shortened = F.regexp_replace(groups, r"^(.*?)((?::0){2,}+)(?!.*\2:0):?", "$1::")
-    return F.regexp_replace(shortened, r"^:(?!:)", "")
+    # Without leading zeros a zero group is empty, so a run of them is a run of colons.
+    groups = (F.ltrim(F.hex(packed.substr(at, 2)), F.lit("0")) for at in range(1, 16, 2))
+    text = F.lower(F.concat_ws(":", F.lit(""), *groups, F.lit("")))
+    # The first run that no longer run follows is the first of the longest. A dash marks its place.
+    text = F.regexp_replace(text, r"(:::++)(?!.*\1:)(.*)", "-$2")
+    # The other zero groups get their digit back. Neighbours share a colon, hence the second pass.
+    for _ in range(2):
+        text = F.replace(text, F.lit("::"), F.lit(":0:"))
+    return F.replace(F.trim(text, F.lit(":")), F.lit("-"), F.lit("::"))

@@ -9,7 +9,7 @@ import re
 from functools import cache
 
 import pandas as pd
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartwright.functions.evaluation import once
@@ -63,9 +63,21 @@ def may_hold(text: Column, string: str) -> Column:
     return text.contains(string) | text.contains("\\")
 
 
-def parse_once(text: Column | str) -> Column:
-    """The parsed document, to be added as a column of its own."""
-    return once(F.try_parse_json(text))
+def with_members(rows: DataFrame, column: str, **paths: str) -> DataFrame:
+    """Add the values at dotted paths of a JSON column, parsing each document once."""
+    parsed = rows.withColumn("_document", once(F.try_parse_json(column)))
+    found = {name: member(F.col("_document"), path) for name, path in paths.items()}
+    return parsed.withColumns(found).drop("_document")
+
+
+def member_of(text: Column, path: str) -> Column:
+    """The value at one dotted path of a document."""
+    return member(F.try_parse_json(text), path)
+
+
+def elements_of(text: Column) -> Column:
+    """The elements of a text that is exactly one JSON array; null for any other text."""
+    return F.when(is_array_text(text), elements(F.try_parse_json(text)))
 
 
 def member(value: Column, path: str) -> Column:
@@ -132,18 +144,17 @@ def holds_anywhere(value: Column, string: str) -> Column:
     return F.array_contains(tokens, quoted(F.lit(string)))
 
 
-def append_to_member(document: Column, name: str, string: str) -> Column:
-    """The document's compact text with the string appended to a top-level member.
+def appended(value: Column, string: str) -> Column:
+    """The array with the string at its end. Any other value is wrapped in an array first."""
+    return F.array_append(as_list(value), F.lit(string).cast("variant")).cast("variant")
 
-    A member that is not an array is wrapped in one first; an absent member stays absent.
-    """
-
-    def extended(key: Column, value: Column) -> Column:
-        longer = F.array_append(as_list(value), F.lit(string).cast("variant"))
-        return F.when(key == name, longer.cast("variant")).otherwise(value)
 
-    members = F.try_variant_get(document, "$", "map<string,variant>")
-    return compact(F.transform_values(members, extended))
+def replace_member(text: Column, name: str, value: Column) -> Column:
+    """An object's compact text with a new value for one top-level member, if it has that member."""
+    members = F.try_variant_get(F.try_parse_json(text), "$", "map<string,variant>")
+    return compact(
+        F.transform_values(members, lambda key, old: F.when(key == name, value).otherwise(old))
+    )
 
 
 def indented(text: Column) -> Column:

@@ -83,9 +83,9 @@ def _certain_verdicts(claims: DataFrame) -> DataFrame:
 
 def _earliest(claims: DataFrame, count: int) -> DataFrame:
     """The earliest ``count`` claims and the rest of the last request among them."""
-    numbered = with_position(claims, ["request_id", "product_id"])
-    last_request = numbered.where(F.col("pos") == count).first()["request_id"]
-    return numbered.where(F.col("request_id") <= last_request).select(*CLAIM_COLUMNS)
+    in_order = with_position(claims, ["request_id", "product_id"])
+    last_request = in_order.where(F.col("pos") == count).first()["request_id"]
+    return in_order.where(F.col("request_id") <= last_request).select(*CLAIM_COLUMNS)
 
 
 def _replayed_verdicts(claims: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwright.functions.text import fold
@@ -18,19 +18,26 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
+def single_row(spark: SparkSession, **values: object) -> DataFrame:
+    """One row of a job's own values. As literals they need no Python worker to be read."""
+    literals = (F.lit(value).alias(name) for name, value in values.items())
+    return spark.range(1, numPartitions=1).select(*literals)
+
+
 def with_new_ids(rows: DataFrame, order: Order, stored: DataFrame) -> DataFrame:
     """Give the rows consecutive ``id`` values after the largest stored one, or from 1."""
     (last_id,) = stored.agg(F.zeroifnull(F.max("id"))).first()
     return with_position(rows, order, "id", start=last_id + 1)
 
 
-def within_range_of(history: DataFrame, key: str, batch: DataFrame) -> DataFrame:
-    """The part of a history that a batch could match: the range between its least and greatest key.
+def key_range(rows: DataFrame, key: str) -> Column:
+    """A filter that keeps all that the rows could match: their least to their greatest key.
 
-    Keys grow over time, so Parquet statistics let the scan skip most of a long history.
+    Keys mostly grow over time, so Parquet statistics let a scan skip most of a long history. Where
+    they do not, the filter merely keeps more.
     """
-    least, greatest = batch.agg(F.min(key), F.max(key)).first()
-    return history.where(F.col(key).between(least, greatest))
+    least, greatest = rows.agg(F.min(key), F.max(key)).first()
+    return F.col(key).between(least, greatest)
 
 
 def with_match(rows: DataFrame, name: str, column: str, distinct_values: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 import json
 from collections.abc import Sequence
 from itertools import accumulate
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,6 +19,13 @@ PLACE = "_place_in_run"
 _PLACE_MASK = 2**33 - 1
 
 
+class Numbered(NamedTuple):
+    """Consecutively numbered rows, and their number."""
+
+    rows: DataFrame
+    size: int
+
+
 def first_rows(rows: DataFrame, order: Order, count: int) -> DataFrame:
     """The first ``count`` rows, numbered from 1 in ``pos``. Each task keeps only its own best."""
     first = rows.orderBy(*order).limit(count)
@@ -34,7 +42,12 @@ def first_rows_per_key(rows: DataFrame, keys: Sequence[str], order: Order, count
 
 
 def with_position(rows: DataFrame, order: Order, name: str = "pos", start: int = 1) -> DataFrame:
-    """Number all rows consecutively from ``start``. The order must leave no ties.
+    """Number all rows consecutively from ``start``. The order must leave no ties."""
+    return numbered(rows, order, name, start).rows
+
+
+def numbered(rows: DataFrame, order: Order, name: str = "pos", start: int = 1) -> Numbered:
+    """The rows of ``with_position``, and how many they are.
 
     A row's number is its place in its run plus the sizes of the runs before. Only those sizes,
     one number per shuffle partition, are collected.
@@ -45,7 +58,8 @@ def with_position(rows: DataFrame, order: Order, name: str = "pos", start: int =
     run_starts = list(accumulate(earlier_sizes, initial=start))
     # As text the array is one literal, where a list would take a JVM call per element.
     starts = F.from_json(F.lit(json.dumps(run_starts)), "array<bigint>")
-    return runs.withColumn(name, starts[F.col(RUN)] + F.col(PLACE)).drop(RUN, PLACE)
+    placed = runs.withColumn(name, starts[F.col(RUN)] + F.col(PLACE)).drop(RUN, PLACE)
+    return Numbered(placed, sum(sizes.values()))
 
 
 def sorted_runs(rows: DataFrame, order: Order) -> DataFrame:

@@ -6,7 +6,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwright.functions.json_values import as_list, member, parse_once, string_value, strings_in
+from cartwright.functions.json_values import as_list, string_value, strings_in, with_members
 from cartwright.functions.labels import has_label, list_pieces
 from cartwright.functions.text import is_any_of
 from cartwright.model.layouts import PRODUCTS_BY_CATEGORY
@@ -116,19 +116,17 @@ def catalog_facets(spark: SparkSession, data_dir: str) -> DataFrame:
     It fills the catalogue's filter panel. Only JSON strings count as colours and features, they
     compare exactly, and a value that a product repeats counts once.
     """
-    attributes = F.col("document")
     facets = F.create_map(
         F.lit("tag"),
         F.array_distinct(list_pieces(F.col("tags"))),
         F.lit("color"),
-        F.array_compact(F.array(string_value(member(attributes, "color")))),
+        F.array_compact(F.array(string_value(F.col("color")))),
         F.lit("feature"),
-        strings_in(as_list(member(attributes, "features"))),
+        strings_in(as_list(F.col("features"))),
     )
+    products = Shop(spark, data_dir).read(PRODUCTS)
     return (
-        Shop(spark, data_dir)
-        .read(PRODUCTS)
-        .withColumn("document", parse_once("attributes"))
+        with_members(products, "attributes", color="color", features="features")
         .select("category", "price", "stock_quantity", F.explode(facets).alias("facet", "values"))
         .withColumn("facet_value", F.explode("values"))
         .groupBy("category", "facet", "facet_value")

@@ -7,7 +7,7 @@ from cartwright.functions.json_values import holds_anywhere, may_hold
 from cartwright.functions.text import fold, fold_value
 from cartwright.model.raw import SAVED_SEARCHES
 from cartwright.model.shop import PRODUCTS
-from cartwright.operators.keys import restricted_to
+from cartwright.operators.keys import restricted_to, single_row
 from cartwright.operators.ordered import first_rows_per_key, with_position
 from cartwright.operators.relevance import (
     best_first,
@@ -49,9 +49,7 @@ def search_ranked(
     accents and stop words do not count.
     """
     shop = Shop(spark, data_dir)
-    search = spark.range(1, numPartitions=1).select(
-        F.col("id").alias("search_id"), F.lit(query).alias("query_text")
-    )
+    search = single_row(spark, search_id=1, query_text=query)
     scores = relevance_scores(shop, search).select(F.col("product_id").alias("id"), "score")
     found = shop.read(PRODUCTS).select("id", "sku", "title").join(scores, "id")
     return with_position(found, best_first("id")).select("id", "pos", "sku", "title", "score")

@@ -8,11 +8,11 @@ from cartwright.functions.json_values import (
     elements,
     holds,
     may_hold,
-    member,
-    parse_once,
+    member_of,
     scalar_text,
     string_value,
     unquoted,
+    with_members,
 )
 from cartwright.model.shop import CUSTOMERS, ORDERS, PRODUCTS
 from cartwright.sources.warehouse import Shop
@@ -26,33 +26,31 @@ def product_attribute_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
 
     An absent member gives null, whereas a JSON null gives the text ``null``.
     """
-    attributes = F.col("document")
     products = Shop(spark, data_dir).read(PRODUCTS)
-    return products.withColumn("document", parse_once("attributes")).select(
+    paths = {"color": "color", "width": "dimensions.width_mm", "features": "features"}
+    return with_members(products, "attributes", **paths).select(
         "id",
         "sku",
         "title",
-        F.col("color").alias("indexed_color"),
-        unquoted(member(attributes, "dimensions.width_mm")).alias("width_mm"),
-        compact(member(attributes, "features")).alias("features"),
+        unquoted(F.col("color")).alias("indexed_color"),
+        unquoted(F.col("width")).alias("width_mm"),
+        compact(F.col("features")).alias("features"),
     )
 
 
 def orders_to_city(spark: SparkSession, data_dir: str, city: str = CITY) -> DataFrame:
     """The orders delivered to a city, spelled exactly so, with their courier and latitude."""
-    details = F.col("document")
+    orders = Shop(spark, data_dir).read(ORDERS).where(may_hold(F.col("delivery_details"), city))
+    paths = {"city": "city", "company": "courier.company", "latitude": "coordinates.lat"}
     return (
-        Shop(spark, data_dir)
-        .read(ORDERS)
-        .where(may_hold(F.col("delivery_details"), city))
-        .withColumn("document", parse_once("delivery_details"))
-        .where(string_value(member(details, "city")) == city)
+        with_members(orders, "delivery_details", **paths)
+        .where(string_value(F.col("city")) == city)
         .select(
             F.col("id").alias("order_id"),
             "order_number",
             F.lit(city).alias("city"),
-            unquoted(member(details, "courier.company")).alias("courier_company"),
-            unquoted(member(details, "coordinates.lat")).alias("latitude"),
+            unquoted(F.col("company")).alias("courier_company"),
+            unquoted(F.col("latitude")).alias("latitude"),
         )
     )
 
@@ -62,7 +60,7 @@ def favorite_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Elements keep their order and repeats. One that is null, an array or an object has no category.
     """
-    favorites = elements(member(F.try_parse_json("preferences"), "favorite_categories"))
+    favorites = elements(member_of(F.col("preferences"), "favorite_categories"))
     customers = Shop(spark, data_dir).read(CUSTOMERS)
     return customers.select("*", F.posexplode(favorites).alias("index", "favorite")).select(
         F.col("id").alias("customer_id"),
@@ -74,12 +72,9 @@ def favorite_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def products_with_feature(spark: SparkSession, data_dir: str, feature: str = FEATURE) -> DataFrame:
     """The products whose ``features`` is, or directly holds, exactly this string."""
-    features = member(F.col("document"), "features")
+    products = Shop(spark, data_dir).read(PRODUCTS).where(may_hold(F.col("attributes"), feature))
     return (
-        Shop(spark, data_dir)
-        .read(PRODUCTS)
-        .where(may_hold(F.col("attributes"), feature))
-        .withColumn("document", parse_once("attributes"))
-        .where(holds(features, feature))
-        .select("id", "sku", "title", compact(features).alias("features"))
+        with_members(products, "attributes", features="features")
+        .where(holds(F.col("features"), feature))
+        .select("id", "sku", "title", compact(F.col("features")).alias("features"))
     )

@@ -8,7 +8,7 @@ from ipaddress import ip_address
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwright.functions.json_values import append_to_member, compact, holds, member, parse_once
+from cartwright.functions.json_values import appended, compact, holds, replace_member, with_members
 from cartwright.functions.text import is_any_of
 from cartwright.functions.times import batch_time
 from cartwright.model.shop import CUSTOMERS, ORDER_EVENTS, ORDERS
@@ -83,22 +83,19 @@ def add_favorite_category(
 
 def plan_new_favorite(shop: Shop, category: str, emails: Sequence[str] | None = None) -> Planned:
     """The report and the changes of ``add_favorite_category``."""
-    name, document = "favorite_categories", F.col("document")
-    lacks_category = holds(member(document, name), category).eqNullSafe(False)
-    extended = F.when(F.col("changed"), append_to_member(document, name, category))
+    name, favorites, changed = "favorite_categories", F.col("favorites"), F.col("changed")
+    lacks_category = holds(favorites, category).eqNullSafe(False)
+    extended = F.when(changed, appended(favorites, category))
+    rewritten = F.when(changed, replace_member(F.col("preferences"), name, favorites))
     customers = materialize(
-        shop.read(CUSTOMERS)
-        .withColumn("document", parse_once("preferences"))
+        with_members(shop.read(CUSTOMERS), "preferences", favorites=name)
         .withColumn("changed", _is_chosen("email", emails) & lacks_category)
-        .withColumn("preferences", F.coalesce(extended, "preferences"))
-        .drop("document")
-    )
-    report = customers.select(
-        F.col("id").alias("customer_id"),
-        "changed",
-        compact(member(F.try_parse_json("preferences"), name)).alias(name),
-        "preferences",
+        .withColumn("favorites", F.coalesce(extended, favorites))
+        .withColumn("preferences", F.coalesce(rewritten, "preferences"))
+        .withColumn(name, compact(favorites))
+        .drop("favorites")
     )
+    report = customers.select(F.col("id").alias("customer_id"), "changed", name, "preferences")
     return Planned(report, [replace(CUSTOMERS, customers)])
 
 

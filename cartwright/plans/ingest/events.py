@@ -7,8 +7,9 @@ from cartwright.functions.addresses import pack_address
 from cartwright.model.raw import EVENT_FEED
 from cartwright.model.shop import ORDER_EVENTS, ORDERS
 from cartwright.model.table import Table, fields
-from cartwright.operators.keys import with_match, within_range_of
+from cartwright.operators.keys import with_match
 from cartwright.plans.ingest.admission import admit, if_loaded, is_loaded, judge, quarantine
+from cartwright.plans.selections import history_near
 from cartwright.sources.warehouse import Planned, Shop, Warehouse, append
 
 MESSAGE_OUTCOMES = Table(
@@ -32,7 +33,7 @@ def load_order_events(spark: SparkSession, data_dir: str, out_dir: str | None =
 def plan_event_load(shop: Shop) -> Planned:
     """The report and the changes of ``load_order_events``."""
     feed = shop.read(EVENT_FEED)
-    handled = within_range_of(shop.read(MESSAGE_OUTCOMES), "message_id", feed)
+    handled = history_near(shop, MESSAGE_OUTCOMES, feed)
     messages = feed.dropDuplicates(["message_id"])
     judged = judge_messages(messages.join(handled, "message_id", "left_anti"), shop.read(ORDERS))
     decided = admit(judged, EVENT_FEED, ORDER_EVENTS, shop.read(ORDER_EVENTS))

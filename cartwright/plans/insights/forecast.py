@@ -5,7 +5,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from cartwright.model.shop import ORDER_ITEMS, ORDERS
+from cartwright.model.shop import ORDERS
 from cartwright.plans.selections import category_sales
 from cartwright.sources.warehouse import Shop
 
@@ -54,7 +54,7 @@ def _daily_demand(shop: Shop, first_day: date, last_day: date) -> DataFrame:
     live = orders.where((F.col("status") != "cancelled") & (F.col("demand_date") <= last_day))
     opening_day = orders.agg(F.min("demand_date")).scalar()
     return (
-        category_sales(shop, shop.read(ORDER_ITEMS))
+        category_sales(shop)
         .where(F.isnotnull("category"))
         .join(live, "order_id")
         .groupBy("category", "demand_date")

@@ -3,9 +3,8 @@
 import logging
 from typing import NamedTuple
 
-from pyspark.sql import functions as F
-
 from cartwright.model.table import Table, fields
+from cartwright.operators.keys import single_row
 from cartwright.sources.warehouse import Warehouse, merge
 
 logger = logging.getLogger(__name__)
@@ -27,6 +26,6 @@ class Measure(NamedTuple):
 def report_metric(warehouse: Warehouse, job: str, metric: str, measure: Measure) -> None:
     """Log a job's latest measure and keep it in ``model_metrics``."""
     logger.info("%s: %s is %s over %d rows", job, metric, *measure)
-    values = (F.lit(each) for each in (job, metric, *measure))
-    row = warehouse.spark.range(1, numPartitions=1).select(*values).toDF(*MODEL_METRICS.columns)
+    value, rows = measure
+    row = single_row(warehouse.spark, job=job, metric=metric, value=value, rows_measured=rows)
     warehouse.publish([merge(MODEL_METRICS, row)])

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwright.functions.json_values import elements, is_array_text, member
+from cartwright.functions.json_values import elements_of, member
 from cartwright.model.raw import ORDER_REQUESTS
 from cartwright.plans.selections import product_columns
 from cartwright.sources.warehouse import Shop
@@ -52,7 +52,6 @@ def _merged_lines(requests: DataFrame) -> DataFrame:
 
     Numbers beyond ``bigint`` are held at its maximum, which gets their request refused.
     """
-    items = F.when(is_array_text(F.col("items_json")), elements(F.try_parse_json("items_json")))
     numbers = {
         name: _positive_whole_number(member(F.col("item"), name))
         for name in ("product_id", "quantity")
@@ -60,7 +59,7 @@ def _merged_lines(requests: DataFrame) -> DataFrame:
     is_complete = F.col("product_id").isNotNull() & F.col("quantity").isNotNull()
     # Filtering on the aggregate keeps Catalyst from reading each element's numbers twice.
     return (
-        requests.select("request_id", F.explode(items).alias("item"))
+        requests.select("request_id", F.explode(elements_of(F.col("items_json"))).alias("item"))
         .withColumns(numbers)
         .groupBy("request_id", "product_id")
         .agg(

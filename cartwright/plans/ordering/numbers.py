@@ -9,7 +9,7 @@ from cartwright.errors import IntegrityError
 from cartwright.functions.text import fold
 from cartwright.model.shop import ORDER_EVENTS, ORDER_ITEMS, ORDERS
 from cartwright.model.table import Table, fields
-from cartwright.operators.ordered import with_position
+from cartwright.operators.ordered import Numbered, with_position
 from cartwright.sources.warehouse import Shop
 
 # An order number is this prefix and a serial of this many digits.
@@ -18,12 +18,21 @@ DIGITS = 10
 
 
 class Counters(NamedTuple):
-    """The highest ids, and the highest serial of an order number, that are in use."""
+    """The highest ids in use, and a serial that no order number exceeds."""
 
-    order_id: int = 0
-    line_id: int = 0
-    event_id: int = 0
-    serial: int = 0
+    order_id: int
+    line_id: int
+    event_id: int
+    serial: int
+
+    def after(self, orders: int, lines: int) -> "Counters":
+        """The counters once so many orders, each with one event, and lines have been added."""
+        return Counters(
+            order_id=self.order_id + orders,
+            line_id=self.line_id + lines,
+            event_id=self.event_id + orders,
+            serial=min(self.serial + orders, 10**DIGITS - 1),
+        )
 
 
 COUNTERS = Table(
@@ -38,29 +47,22 @@ def read_counters(shop: Shop) -> Counters:
     """The counters from their table, or from the tables themselves if those have changed since."""
     if shop.is_current(COUNTERS):
         return Counters(*shop.read(COUNTERS).first())
-    return Counters(*counters_after(Counters(), *map(shop.read, COUNTERS.built_from)).first())
-
-
-def counters_after(
-    before: Counters, orders: DataFrame, lines: DataFrame, events: DataFrame
-) -> DataFrame:
-    """The one row of counters once the given rows have been added."""
-    last_line, last_event = (rows.agg(F.max("id")).scalar() for rows in (lines, events))
-    return orders.agg(
-        F.coalesce(F.max("id"), F.lit(before.order_id)).alias("order_id"),
-        F.coalesce(last_line, F.lit(before.line_id)).alias("line_id"),
-        F.coalesce(last_event, F.lit(before.event_id)).alias("event_id"),
-        F.greatest(F.max(_serial()), F.lit(before.serial)).alias("serial"),
+    orders, lines, events = map(shop.read, COUNTERS.built_from)
+    in_use = (
+        orders.select(F.col("id").alias("order_id"), _serial().alias("serial"))
+        .unionByName(lines.select(F.col("id").alias("line_id")), allowMissingColumns=True)
+        .unionByName(events.select(F.col("id").alias("event_id")), allowMissingColumns=True)
     )
+    return Counters(*in_use.agg(*(F.zeroifnull(F.max(name)) for name in Counters._fields)).first())
 
 
-def with_order_numbers(new_orders: DataFrame, counters: Counters, stored: DataFrame) -> DataFrame:
+def with_order_numbers(in_order: Numbered, counters: Counters, stored: DataFrame) -> DataFrame:
     """Give orders that are numbered from 1 in ``pos`` an ``order_number`` that none has yet.
 
     Numbers continue after the highest stored one. If that leaves too few, the lowest free ones
     are used instead.
     """
-    count = new_orders.count()
+    new_orders, count = in_order
     if counters.serial + count < 10**DIGITS:
         return new_orders.withColumn("order_number", _order_number(F.col("pos") + counters.serial))
 

@@ -14,17 +14,12 @@ from cartwright.model.shop import CUSTOMERS, ORDER_EVENTS, ORDER_ITEMS, ORDERS,
 from cartwright.model.table import Table, fields
 from cartwright.operators.allocation import refused_requests
 from cartwright.operators.integrity import increased_by
-from cartwright.operators.keys import with_match, within_range_of
-from cartwright.operators.ordered import with_position
+from cartwright.operators.keys import single_row, with_match
+from cartwright.operators.ordered import Numbered, numbered
 from cartwright.plans.ordering.baskets import distinct_requests, priced_lines
-from cartwright.plans.ordering.numbers import (
-    COUNTERS,
-    Counters,
-    counters_after,
-    read_counters,
-    with_order_numbers,
-)
+from cartwright.plans.ordering.numbers import COUNTERS, Counters, read_counters, with_order_numbers
 from cartwright.plans.ordering.requests import NOT_ENOUGH_STOCK, checked_requests
+from cartwright.plans.selections import history_near
 from cartwright.sources.scratch import materialize
 from cartwright.sources.warehouse import Planned, Shop, Warehouse, append, merge, replace
 
@@ -78,35 +73,36 @@ def plan_placement(shop: Shop, requests: DataFrame, now: datetime) -> Planned:
     decided = _decided(materialize(checked_requests(waiting, basket, shop)), basket)
 
     counters = read_counters(shop)
-    orders = _new_orders(decided.where(F.col("reason").isNull()), counters, shop.read(ORDERS))
-    lines, events = _new_lines(orders, basket, counters), _new_events(orders, counters)
+    accepted = numbered(decided.where(F.col("reason").isNull()).drop("items_json"), ["request_id"])
+    orders = _new_orders(accepted, counters, shop.read(ORDERS))
+    lines, lines_count = _new_lines(orders, basket, counters)
+    counters_after = counters.after(accepted.size, lines_count)
+
     receipts = RECEIPTS.conform(orders.withColumnRenamed("id", "order_id"))
     earnings = receipts.select("customer_id", "points_earned")
-    sold = lines.groupBy("product_id").agg(
-        F.count("*").alias("orders_count"), F.sum("quantity").alias("units_sold")
-    )
+    sold = materialize(_sales_by_product(lines))
     return Planned(
         receipts.unionByName(old_receipts),
         [
             append(ORDERS, ORDERS.with_defaults(orders, now)),
             append(ORDER_ITEMS, ORDER_ITEMS.with_defaults(lines, now)),
-            append(ORDER_EVENTS, ORDER_EVENTS.with_defaults(events, now)),
+            append(ORDER_EVENTS, ORDER_EVENTS.with_defaults(_new_events(orders, counters), now)),
             merge(PRODUCTS, _products_after_sale(shop.read(PRODUCTS), sold)),
             merge(CUSTOMERS, increased_by(shop.read(CUSTOMERS), "loyalty_points", earnings)),
             append(RECEIPTS, receipts),
             append(REJECTED_REQUESTS, decided.where(F.col("reason").isNotNull())),
             append(STOCK_DEDUCTIONS, sold.withColumn("sold_at", moment(now))),
-            replace(COUNTERS, counters_after(counters, orders, lines, events)),
+            replace(COUNTERS, single_row(shop.spark, **counters_after._asdict())),
         ],
     )
 
 
 def _split_off_served(requests: DataFrame, shop: Shop) -> tuple[DataFrame, DataFrame]:
     """The requests that are new, each once, and the receipts of those that were placed before."""
-    rejections = shop.read(REJECTED_REQUESTS).select("request_id")
-    history = shop.read(RECEIPTS).unionByName(rejections, allowMissingColumns=True)
-    served, distinct = within_range_of(history, "request_id", requests), distinct_requests(requests)
-    receipts = served.where(F.col("order_id").isNotNull()).join(distinct, "request_id", "left_semi")
+    distinct, placed = distinct_requests(requests), history_near(shop, RECEIPTS, requests)
+    rejected = history_near(shop, REJECTED_REQUESTS, requests)
+    served = placed.select("request_id").union(rejected.select("request_id"))
+    receipts = placed.join(distinct, "request_id", "left_semi")
     return distinct.join(served, "request_id", "left_anti"), receipts
 
 
@@ -118,9 +114,8 @@ def _decided(checked: DataFrame, basket: DataFrame) -> DataFrame:
     return decided.withColumn("reason", F.coalesce("reason", sold_out))
 
 
-def _new_orders(accepted: DataFrame, counters: Counters, stored: DataFrame) -> DataFrame:
-    in_order = with_position(accepted.drop("items_json"), ["request_id"])
-    return with_order_numbers(in_order, counters, stored).withColumns(
+def _new_orders(accepted: Numbered, counters: Counters, stored: DataFrame) -> DataFrame:
+    return with_order_numbers(accepted, counters, stored).withColumns(
         {
             "id": F.col("pos") + counters.order_id,
             "points_earned": loyalty_points(F.col("total_amount")),
@@ -128,10 +123,10 @@ def _new_orders(accepted: DataFrame, counters: Counters, stored: DataFrame) -> D
     )
 
 
-def _new_lines(orders: DataFrame, basket: DataFrame, counters: Counters) -> DataFrame:
+def _new_lines(orders: DataFrame, basket: DataFrame, counters: Counters) -> Numbered:
     lines = basket.join(orders.select("request_id", F.col("id").alias("order_id")), "request_id")
     lines = lines.select("order_id", "product_id", "quantity", "unit_price")
-    return with_position(lines, ["order_id", "product_id"], "id", start=counters.line_id + 1)
+    return numbered(lines, ["order_id", "product_id"], "id", start=counters.line_id + 1)
 
 
 def _new_events(orders: DataFrame, counters: Counters) -> DataFrame:
@@ -145,6 +140,12 @@ def _new_events(orders: DataFrame, counters: Counters) -> DataFrame:
     )
 
 
+def _sales_by_product(lines: DataFrame) -> DataFrame:
+    return lines.groupBy("product_id").agg(
+        F.count("*").alias("orders_count"), F.sum("quantity").alias("units_sold")
+    )
+
+
 def _products_after_sale(products: DataFrame, sold: DataFrame) -> DataFrame:
     """The sold products with their new stock, after a last check that none is oversold."""
     taken = sold.select("product_id", -F.col("units_sold"))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwright.functions.json_values import member, number_text
+from cartwright.functions.json_values import number_text, with_members
 from cartwright.functions.money import TOTAL
 from cartwright.functions.text import fold, fold_value
 from cartwright.model.shop import CUSTOMERS, ORDERS
@@ -51,14 +51,12 @@ def orders_over_customer_limit(spark: SparkSession, data_dir: str) -> DataFrame:
     Placing an order does not enforce ``limits.max_order_amount``. It counts if it is a number.
     """
     shop = Shop(spark, data_dir)
-    limit = number_text(member(F.try_parse_json("preferences"), "limits.max_order_amount"))
-    limits = shop.read(CUSTOMERS).select(
-        F.col("id").alias("customer_id"), limit.try_cast(TOTAL).alias("order_limit")
-    )
+    limits = with_members(shop.read(CUSTOMERS), "preferences", limit="limits.max_order_amount")
+    order_limit = number_text(F.col("limit")).try_cast(TOTAL).alias("order_limit")
     return (
         shop.read(ORDERS)
         .where(F.col("status") != "cancelled")
-        .join(limits, "customer_id")
+        .join(limits.select(F.col("id").alias("customer_id"), order_limit), "customer_id")
         .where(F.col("total_amount") > F.col("order_limit"))
         .select(F.col("id").alias("order_id"), "customer_id", "total_amount", "order_limit")
     )

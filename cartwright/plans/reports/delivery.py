@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwright.functions.json_values import member, parse_once, string_value
+from cartwright.functions.json_values import string_value, with_members
 from cartwright.functions.money import total
 from cartwright.functions.times import SECONDS_PER_HOUR, second_of_day
 from cartwright.model.shop import ORDER_ITEMS, ORDERS
@@ -16,17 +16,15 @@ def city_courier_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Orders without a city or courier, such as digital ones, form groups with a null there.
     """
-    details, status = F.col("document"), F.col("status")
-    tracking = string_value(member(details, "courier.tracking"))
-    is_untracked = status.isin("shipped", "completed") & tracking.isNull()
+    orders, status = Shop(spark, data_dir).read(ORDERS), F.col("status")
+    paths = {"city": "city", "company": "courier.company", "tracking": "courier.tracking"}
+    is_untracked = status.isin("shipped", "completed") & string_value(F.col("tracking")).isNull()
     paid = F.when(F.col("payment_status") == "paid", F.col("total_amount"))
     return (
-        Shop(spark, data_dir)
-        .read(ORDERS)
-        .withColumn("document", parse_once("delivery_details"))
+        with_members(orders, "delivery_details", **paths)
         .groupBy(
-            string_value(member(details, "city")).alias("city"),
-            string_value(member(details, "courier.company")).alias("courier_company"),
+            string_value(F.col("city")).alias("city"),
+            string_value(F.col("company")).alias("courier_company"),
         )
         .agg(
             F.count("*").alias("orders_count"),

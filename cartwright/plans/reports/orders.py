@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwright.functions.addresses import format_address
-from cartwright.functions.json_values import member, number_text, parse_once, string_value
+from cartwright.functions.json_values import number_text, string_value, with_members
 from cartwright.functions.labels import has_label, label_number
 from cartwright.functions.money import AMOUNT, TOTAL, total
 from cartwright.functions.text import is_any_of
@@ -122,13 +122,11 @@ def _orders(shop: Shop) -> DataFrame:
 
 def _transactions(shop: Shop) -> DataFrame:
     """Each payment and refund once, with the amount of the first event that reports it."""
-    payload = F.col("document")
+    events = events_of(shop, ["paid", "refunded"]).withColumnRenamed("event_type_key", "kind")
     return (
-        events_of(shop, ["paid", "refunded"])
-        .withColumnRenamed("event_type_key", "kind")
-        .withColumn("document", parse_once("payload"))
-        .withColumn("transaction_id", string_value(member(payload, "transaction_id")))
-        .withColumn("amount", number_text(member(payload, "amount")))
+        with_members(events, "payload", transaction_id="transaction_id", amount="amount")
+        .withColumn("transaction_id", string_value(F.col("transaction_id")))
+        .withColumn("amount", number_text(F.col("amount")))
         .dropna(subset=["transaction_id", "amount"])
         .groupBy("order_id", "kind", "transaction_id")
         .agg(F.min_by(F.col("amount").try_cast(TOTAL), "id").alias("amount"))

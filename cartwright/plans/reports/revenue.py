@@ -12,8 +12,9 @@ Top product           among wanted lines                  among qualifying lines
 Accepted events       each once, for all period orders    once per qualifying line
 ====================  ==================================  ==================================
 
-Lines and events are read once and reduced to one row per order, then to one per customer that
-holds the measures of both forms. Nothing fans out, so no count has to be made distinct.
+Lines and events are read only within the range of the period orders' ids. They are reduced to one
+row per order, then to one per customer that holds the measures of both forms. Nothing fans out, so
+no count has to be made distinct.
 """
 
 from dataclasses import dataclass
@@ -28,8 +29,16 @@ from cartwright.functions.money import TOTAL, total
 from cartwright.functions.times import Period, utc_month
 from cartwright.model.shop import ACCEPTED_EVENT_TYPES, CUSTOMERS
 from cartwright.model.table import Table, fields
+from cartwright.operators.keys import key_range
 from cartwright.operators.ordered import first_rows, first_rows_per_key
-from cartwright.plans.selections import event_counts, paid_orders, paid_sales, product_columns
+from cartwright.plans.selections import (
+    events_of,
+    largest_line_first,
+    paid_orders,
+    paid_sales,
+    product_columns,
+    sales_covering,
+)
 from cartwright.sources.scratch import materialize
 from cartwright.sources.warehouse import Shop
 
@@ -121,9 +130,8 @@ def monthly_revenue_leaders(
     earlier rank is the number of that month's customers who did at least as well.
     """
     shop = Shop(spark, data_dir)
-    confirmed = wanted_sales(shop, terms).join(
-        event_counts(shop, terms.event_types), "order_id", "left_semi"
-    )
+    accepted = events_of(shop, terms.event_types).select("order_id").distinct()
+    confirmed = wanted_sales(shop, terms).join(accepted, "order_id", "left_semi")
     standing = F.struct("revenue", "last_paid_at", F.bitwise_not("customer_id").alias("precedence"))
     monthly = materialize(
         monthly_customer_revenue(confirmed)
@@ -186,25 +194,34 @@ def monthly_customer_revenue(sales: DataFrame) -> DataFrame:
     )
 
 
-def _order_measures(shop: Shop, terms: ReportTerms) -> DataFrame:
-    """One row per period order. Measures are null for an order without such lines or events."""
+def order_measures(shop: Shop, terms: ReportTerms) -> DataFrame:
+    """One row per period order. Measures are null for an order without such lines or events.
+
+    Orders, sales and events meet in one aggregate instead of being joined. That takes one shuffle,
+    before which each task has reduced even the largest order to one row.
+    """
 
     def wanted(value: Column) -> Column:
         return F.when(has_label("category", *terms.categories), value)
 
-    largest_first = F.struct((-F.col("top_line_total")).alias("negated_total"), "top_product_id")
-    sales = paid_sales(shop, terms.period).groupBy("order_id")
-    line_measures = sales.agg(
-        F.sum("revenue").alias("spend"),
-        F.sum(wanted(F.col("lines_count"))).alias("wanted_lines"),
-        F.sum(wanted(F.col("units"))).alias("units"),
-        F.sum(wanted(F.col("revenue"))).alias("amount"),
-        F.min(wanted(largest_first)).alias("top_line"),
-    )
+    orders = paid_orders(shop, terms.period)
+    events = events_of(shop, terms.event_types).select("order_id", F.lit(1).alias("events"))
     return (
-        paid_orders(shop, terms.period)
-        .join(line_measures, "order_id", "left")
-        .join(event_counts(shop, terms.event_types), "order_id", "left")
+        orders.unionByName(sales_covering(shop, terms.period), allowMissingColumns=True)
+        .unionByName(events, allowMissingColumns=True)
+        .where(key_range(orders, "order_id"))
+        .groupBy("order_id")
+        .agg(
+            F.max("customer_id").alias("customer_id"),
+            F.max("paid_at").alias("paid_at"),
+            F.sum("revenue").alias("spend"),
+            F.sum(wanted(F.col("lines_count"))).alias("wanted_lines"),
+            F.sum(wanted(F.col("units"))).alias("units"),
+            F.sum(wanted(F.col("revenue"))).alias("amount"),
+            F.min(wanted(largest_line_first())).alias("top_line"),
+            F.sum("events").alias("events_count"),
+        )
+        .where(F.col("paid_at").isNotNull())
     )
 
 
@@ -215,7 +232,7 @@ def _customer_measures(shop: Shop, terms: ReportTerms) -> DataFrame:
         return F.when((F.col("wanted_lines") > 0) & (F.col("events_count") > 0), F.col(name))
 
     return materialize(
-        _order_measures(shop, terms)
+        order_measures(shop, terms)
         .groupBy("customer_id")
         .agg(
             F.count(qualifying("order_id")).alias("orders_count"),

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwright.functions.json_values import elements, member, strings_in
+from cartwright.functions.json_values import elements, member_of, strings_in
 from cartwright.functions.money import total
 from cartwright.functions.times import utc_date, utc_month
 from cartwright.model.shop import CUSTOMERS, ORDERS
@@ -75,7 +75,7 @@ def favorite_category_spend(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("customer_id", "category")
         .agg(total("revenue").alias("amount"))
     )
-    favorites = strings_in(elements(member(F.try_parse_json("preferences"), "favorite_categories")))
+    favorites = strings_in(elements(member_of(F.col("preferences"), "favorite_categories")))
     customers = shop.read(CUSTOMERS).select(
         F.col("id").alias("customer_id"), favorites.alias("favorites")
     )

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartwright.functions.labels import has_label
@@ -11,6 +11,7 @@ from cartwright.functions.times import Period
 from cartwright.model.layouts import EVENTS_BY_TYPE, ORDERS_BY_PAYMENT
 from cartwright.model.shop import ORDER_ITEMS, ORDERS, PRODUCTS
 from cartwright.model.table import Table, fields
+from cartwright.operators.keys import key_range
 from cartwright.sources.warehouse import Shop
 
 PAID_SALES = Table(
@@ -44,36 +45,62 @@ def paid_orders(shop: Shop, period: Period | None = None) -> DataFrame:
     return _paid_within(orders, period)
 
 
-def category_sales(shop: Shop, lines: DataFrame) -> DataFrame:
+def line_sales(shop: Shop) -> DataFrame:
+    """Every order line as a sale of its own, in the columns of ``category_sales``."""
+    lines = shop.read(ORDER_ITEMS).join(product_columns(shop, "category"), "product_id", "left")
+    return lines.select(
+        "order_id",
+        "category",
+        F.lit(1).alias("lines_count"),
+        F.col("quantity").alias("units"),
+        F.col("line_total").alias("revenue"),
+        (F.col("quantity") * F.col("unit_price")).alias("undiscounted"),
+        F.col("line_total").alias("top_line_total"),
+        F.col("product_id").alias("top_product_id"),
+    )
+
+
+def largest_line_first() -> Column:
+    """Orders sales by their top line: the largest total, and of those the lowest product id."""
+    return F.struct((-F.col("top_line_total")).alias("negated_total"), "top_product_id")
+
+
+def category_sales(shop: Shop) -> DataFrame:
     """Sum lines per order and ``category``, which is null for products that are not stored.
 
-    However many lines an order has, it is a handful of rows from here on. The top line is the one
-    with the largest total, and of those the one with the lowest product id.
+    However many lines an order has, it is a handful of rows from here on.
     """
-    top_line = F.min(F.struct((-F.col("line_total")).alias("negated_total"), "product_id"))
+    sums = (F.sum(name).alias(name) for name in ("lines_count", "units", "revenue", "undiscounted"))
     return (
-        lines.join(product_columns(shop, "category"), "product_id", "left")
+        line_sales(shop)
         .groupBy("order_id", "category")
         .agg(
-            F.count("*").alias("lines_count"),
-            F.sum("quantity").alias("units"),
-            F.sum("line_total").alias("revenue"),
-            F.sum(F.col("quantity") * F.col("unit_price")).alias("undiscounted"),
-            F.max("line_total").alias("top_line_total"),
-            top_line["product_id"].alias("top_product_id"),
+            *sums,
+            F.max("top_line_total").alias("top_line_total"),
+            F.min(largest_line_first())["top_product_id"].alias("top_product_id"),
         )
     )
 
 
-def paid_sales(shop: Shop, period: Period | None = None) -> DataFrame:
+def paid_sales(shop: Shop) -> DataFrame:
     """The rows of ``PAID_SALES``: as written if that table is up to date, and else computed."""
     if shop.is_current(PAID_SALES):
-        return _paid_within(shop.read(PAID_SALES), period)
-    orders, lines = paid_orders(shop, period), shop.read(ORDER_ITEMS)
-    if period:
-        # Few orders lie in one period, so it pays to thin the lines out first.
-        lines = lines.join(orders, "order_id", "left_semi")
-    return PAID_SALES.conform(category_sales(shop, lines).join(orders, "order_id"))
+        return shop.read(PAID_SALES)
+    return PAID_SALES.conform(category_sales(shop).join(paid_orders(shop), "order_id"))
+
+
+def sales_covering(shop: Shop, period: Period) -> DataFrame:
+    """Sales that include all of the orders paid in the period, from the cheapest table for it."""
+    if shop.is_current(PAID_SALES):
+        return _paid_within(shop.read(PAID_SALES), period).drop("paid_at", "customer_id")
+    return line_sales(shop)
+
+
+def history_near(shop: Shop, history: Table, batch: DataFrame) -> DataFrame:
+    """The records of earlier runs that could have the key of a row of the batch."""
+    (key,) = history.key
+    rows = shop.read(history)
+    return rows.where(key_range(batch, key)) if shop.is_published(history) else rows
 
 
 def events_of(shop: Shop, event_types: Sequence[str]) -> DataFrame:
@@ -81,10 +108,5 @@ def events_of(shop: Shop, event_types: Sequence[str]) -> DataFrame:
     return shop.read_arranged(EVENTS_BY_TYPE).where(has_label("event_type_key", *event_types))
 
 
-def event_counts(shop: Shop, event_types: Sequence[str]) -> DataFrame:
-    """``events_count`` for each order that has events of the types."""
-    return events_of(shop, event_types).groupBy("order_id").agg(F.count("*").alias("events_count"))
-
-
 def _paid_within(rows: DataFrame, period: Period | None) -> DataFrame:
     return rows.where(period.contains(F.col("paid_at"))) if period else rows

@@ -183,7 +183,7 @@ class Warehouse(Shop):
         self._source = self._open_source()
 
     def stage(self, changes: Iterable[Change]) -> None:
-        """Write the changes, at most one per table. Only this object sees them until ``publish``."""
+        """Write the changes, at most one per table. Nobody else sees them until ``publish``."""
         changes = list(changes)
         names = [change.table.name for change in changes]
         if len(set(names)) < len(names):

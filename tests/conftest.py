@@ -10,6 +10,7 @@ import pytest
 from cartwright.session import build_session
 from cartwright.sources import warehouse
 from tests.support.awkward_shop import awkward_shop
+from tests.support.jvm import QUICK_START_JVM
 from tests.support.shop_builder import ShopBuilder
 
 
@@ -18,6 +19,7 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "8g",
+        "spark.driver.extraJavaOptions": QUICK_START_JVM,
         "spark.stage.maxConsecutiveAttempts": "100",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
     }

@@ -18,6 +18,7 @@ import pytest
 from cartwright.jobs import all_jobs
 from cartwright.operators import running
 from cartwright.session import build_session
+from tests.support.jvm import QUICK_START_JVM
 from tests.support.shop_builder import NOON, ShopBuilder, basket
 
 ROWS = 18_000
@@ -86,6 +87,7 @@ def run_jobs(data_dir: str, scratch: Path) -> None:
         "spark.eventLog.compress": "false",
         "spark.eventLog.rolling.enabled": "false",
         "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": QUICK_START_JVM,
     }
     spark = build_session("local[8]", AS_IF_HUGE | logged)
     running.MAX_WINDOW_ROWS = HOT_ROWS // 10

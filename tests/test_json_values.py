@@ -47,6 +47,30 @@ def test_only_exactly_one_value_is_well_formed(spark):
     assert evaluate(spark, json_values.top_level_type, texts) == ["MALFORMED"] * len(texts)
 
 
+def test_an_object_is_checked_to_its_full_depth_and_length(spark):
+    values = ("'a'", "NaN", "01", '"a\tb"', '"\\x"', '"\\u12"', "[1,]", "[1}", "tru", "1 2", "")
+    broken = [f'{{"a": {{"b": {value}}}}}' for value in values]
+    texts = [*MALFORMED, *broken, "{}, {}", "{}, 0", "{}]", "{} x", "[{}]", "null"]
+    assert evaluate(spark, json_values.is_object_text, texts) == [False] * len(texts)
+
+    objects = ["{}", ' \n{"a": 1, "a": [null]} ', None]
+    assert evaluate(spark, json_values.is_object_text, objects) == [True, True, None]
+
+
+def test_a_member_is_found_by_its_exact_path_and_its_last_value(spark):
+    expected = {
+        '{"a": {"b": 1}, "a": {"b": 2, "b": 3}}': "3",
+        '{"a": {"b": null}}': "null",
+        '{"\\u0061": {"b": ""}}': '""',
+        '{"A": {"b": 1}}': None,
+        '{"a": [{"b": 1}]}': None,
+        '{"a.b": 1}': None,
+        '[{"a": {"b": 1}}]': None,
+    }
+    found = evaluate(spark, lambda text: F.to_json(json_values.member_of(text, "a.b")), expected)
+    assert found == list(expected.values())
+
+
 def test_holding_a_string_is_exact_and_direct(spark):
     texts = ['"1"', '["0", "1"]', "1", "[1]", '[["1"]]', '{"1": "1"}', "null", None]
     found = on_parsed(spark, lambda value: json_values.holds(value, "1"), texts)
@@ -83,7 +107,12 @@ def test_indenting_keeps_every_digit(spark):
 @given(st.lists(st.tuples(VALUES, VALUES), min_size=10, max_size=20))
 def test_appending_to_a_member_keeps_the_other_members(spark, pairs):
     documents = [json.dumps({"list": value, "other": other}) for value, other in pairs]
-    texts = on_parsed(spark, lambda doc: json_values.append_to_member(doc, "list", "z"), documents)
+
+    def with_longer_list(text):
+        longer = json_values.appended(json_values.member_of(text, "list"), "z")
+        return json_values.replace_member(text, "list", longer)
+
+    texts = evaluate(spark, with_longer_list, documents)
     assert [json.loads(text) for text in texts] == [
         {"list": [*value, "z"] if isinstance(value, list) else [value, "z"], "other": other}
         for value, other in pairs

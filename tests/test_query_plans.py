@@ -7,11 +7,11 @@ import pytest
 from cartwright.jobs import all_jobs
 from cartwright.model import layouts
 from cartwright.model.shop import ORDERS
-from cartwright.operators.keys import within_range_of
+from cartwright.operators.keys import key_range
 from cartwright.plans.catalog.search_index import build_search_index
 from cartwright.plans.maintenance.layout import write_clustered_tables, write_paid_sales
-from cartwright.plans.reports.revenue import REPORT_PERIOD
-from cartwright.plans.selections import event_counts, paid_orders, paid_sales
+from cartwright.plans.reports.revenue import REPORT_PERIOD, ReportTerms, order_measures
+from cartwright.plans.selections import events_of, paid_orders, paid_sales
 from cartwright.sources.warehouse import Shop
 from tests.support.comparison import assert_same_rows, stored
 
@@ -78,13 +78,20 @@ def test_filters_reach_the_sorted_copies_and_the_index(spark, arranged_dir, plan
     in_period = plan_of(orders.where(REPORT_PERIOD.contains(orders["paid_at"])))
     assert re.search(r"PartitionFilters: .*payment_status#\d+ = paid", in_period)
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(paid_at", in_period)
-    assert "EqualTo(event_type_key,paid)" in plan_of(event_counts(shop, ["PAID"]))
+    assert "EqualTo(event_type_key,paid)" in plan_of(events_of(shop, ["PAID"]))
     assert "Join" not in plan_of(paid_sales(shop))
     assert "In(term" in plan_of(JOBS["run_saved_searches"](spark, arranged_dir))
 
 
+def test_the_report_reads_lines_and_events_only_near_its_orders(spark, shop, plan_of):
+    for key in (3, 5, 8, 13):
+        shop.order(key, payment_status="paid" if key in (5, 8) else "waiting")
+    plan = plan_of(order_measures(Shop(spark, shop.write()), ReportTerms()))
+    assert plan.count("GreaterThanOrEqual(order_id,5), LessThanOrEqual(order_id,8)") == 2
+
+
 def test_a_batch_reads_only_its_own_range_of_a_history(spark, tiny_dir, plan_of):
-    history = within_range_of(Shop(spark, tiny_dir).read(ORDERS), "id", spark.range(5, 9))
+    history = Shop(spark, tiny_dir).read(ORDERS).where(key_range(spark.range(5, 9), "id"))
     assert "GreaterThanOrEqual(id,5), LessThanOrEqual(id,8)" in plan_of(history)
 
 
