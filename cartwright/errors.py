@@ -11,3 +11,7 @@ class AuditError(JobError):
 
 class IntegrityError(JobError):
     """A change would break rules of the shop's tables. Nothing has been published."""
+
+
+class RefusedOrderError(JobError):
+    """A single order cannot be placed. The message is the reason, and nothing has changed."""

@@ -57,10 +57,6 @@ class Field:
         """This field in a raw batch, where it has a looser type and may need further rules."""
         return replace(self, data_type=data_type, rules=self.rules + rules)
 
-    def compared(self) -> Column:
-        """The column as the shop compares it, which for text ignores case and accents."""
-        return fold(F.col(self.name)) if self.data_type == "string" else F.col(self.name)
-
     def default_at(self, now: datetime) -> Column:
         """The default as a typed literal."""
         if self.default is NOW:
@@ -142,6 +138,10 @@ class Table:
         """The DDL of the written table."""
         return _ddl(self.fields + self.derived)
 
+    def compared(self, name: str) -> Column:
+        """A column as the shop compares it, which for text ignores case and accents."""
+        return fold(F.col(name)) if self.columns[name] == "string" else F.col(name)
+
     def checks_named(self, *names: str) -> dict[str, Callable[[Record], Column]]:
         """Some of the checks, for a raw input that lacks the columns of the others."""
         return {name: self.checks[name] for name in names}

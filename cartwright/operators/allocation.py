@@ -7,8 +7,9 @@ a refused request leaves its stock to later ones. The work is cut down in three
 2. A parallel pass settles every request whose fate is certain: it is refused if a claim exceeds
    the stock that is left, and accepted if its claims would fit even if all earlier open requests
    were accepted too.
-3. At most ``replay_limit`` of the earliest open claims are served in order by one task. That ends
-   the work, and it guarantees progress on chains in which each request depends on the one before.
+3. A counted *stretch* of the earliest open claims is served in order by one task. That ends the
+   work, and it guarantees progress on chains in which each request depends on the one before. No
+   pass can shorten such a chain, so the stretch grows, up to a bound, while passes achieve little.
 """
 
 from collections.abc import Iterator
@@ -25,7 +26,9 @@ from cartwright.operators.running import sum_before, with_running
 from cartwright.sources.scratch import materialize
 
 REPLAY_LIMIT = 20_000
-"""The most open claims that one task serves in order. Any more go through parallel passes."""
+"""The open claims that one task serves in order. Any more go through parallel passes."""
+
+MAX_STRETCH_GROWTH = 32
 
 CLAIM_COLUMNS = ("request_id", "product_id", "quantity", "stock")
 
@@ -38,16 +41,17 @@ def refused_requests(claims: DataFrame, replay_limit: int = REPLAY_LIMIT) -> Dat
     """
     settled = []
     open_claims = _contested(claims.withColumn("accepted", F.lit(None).cast("boolean")))
-    size, stalled = open_claims.count(), False
-    while size > replay_limit:
+    size, stretch, stalled = open_claims.count(), replay_limit, False
+    while size > stretch:
         if stalled:
-            verdicts = _replayed_verdicts(_earliest(open_claims, replay_limit))
+            verdicts = _replayed_verdicts(_earliest(open_claims, stretch))
+            stretch = min(2 * stretch, MAX_STRETCH_GROWTH * replay_limit)
         else:
             verdicts = _certain_verdicts(open_claims)
         settled.append(verdicts)
         open_claims = _contested(open_claims.join(verdicts, "request_id", "left"))
         size_before, size = size, open_claims.count()
-        stalled = not stalled and size_before - size < replay_limit
+        stalled = not stalled and size_before - size < stretch
     settled.append(_replayed_verdicts(open_claims))
     return union_all(settled).where(~F.col("accepted")).select("request_id")
 

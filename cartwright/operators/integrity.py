@@ -34,10 +34,17 @@ def with_broken_rule(
     return rows
 
 
-def repeated_values(rows: DataFrame, table: Table, key: tuple[str, ...]) -> DataFrame:
-    """The values of a unique key that several rows hold, with their ``count``."""
-    holders = rows.groupBy(*(table[name].compared().alias(name) for name in key)).count()
-    return holders.where(F.col("count") > 1)
+def colliding_values(
+    rows: DataFrame, others: DataFrame, table: Table, key: tuple[str, ...]
+) -> DataFrame:
+    """The values of a unique key that the rows share with each other or with the other rows.
+
+    A few rows find their rivals in one scan, without shuffling the table.
+    """
+    compared = [table.compared(name).alias(name) for name in key]
+    own, taken = rows.select(*compared), others.select(*compared)
+    holders = own.unionByName(taken.join(own.distinct(), list(key), "left_semi"))
+    return holders.groupBy(*key).count().where(F.col("count") > 1)
 
 
 def with_child_rows(parents: DataFrame, named_ids: DataFrame) -> DataFrame:
@@ -53,6 +60,12 @@ def increased_by(parents: DataFrame, column: str, amounts: DataFrame) -> DataFra
     return increased.drop("amount")
 
 
+def updated_from(rows: DataFrame, column: str, new_values: DataFrame) -> DataFrame:
+    """Set a column from a frame of ids and values. Rows without a value keep their own."""
+    joined = rows.join(new_values.toDF("id", "new_value"), "id", "left")
+    return joined.withColumn(column, F.coalesce("new_value", column)).drop("new_value")
+
+
 def with_changed_ids(rows: DataFrame, column: str, id_map: DataFrame) -> DataFrame:
     """Translate ``column`` from ``old_id`` to ``new_id``; a value outside the map becomes null."""
     translated = rows.join(id_map.withColumnRenamed("old_id", column), column, "left")

@@ -40,6 +40,11 @@ def sum_before(value: Column) -> Running:
     )
 
 
+def max_before(value: Column) -> Running:
+    """The greatest value among the earlier rows; null if there are none."""
+    return Running(value, F.max, F.max(value), F.greatest)
+
+
 def last_before(value: Column) -> Running:
     """The last value that is not null among the earlier rows."""
     last_of_run = F.max_by(value, F.when(value.isNotNull(), F.col(PLACE)))
@@ -59,10 +64,15 @@ def with_running(
     modest, hot_runs = _split_by_size(rows, keys, order)
     if hot_runs is None:
         return modest.withColumns(in_one_window)
-    hot = _across_runs(hot_runs, keys, columns).drop(RUN, PLACE)
+    hot = _across_runs(hot_runs, keys, columns)
     return modest.withColumns(in_one_window).unionByName(hot)
 
 
+def with_running_overall(rows: DataFrame, order: Order, **columns: Running) -> DataFrame:
+    """Add running values over all rows, as if they had one hot key."""
+    return _across_runs(sorted_runs(rows, order), [], columns)
+
+
 def joined_texts(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], column: str, separator: str
 ) -> DataFrame:
@@ -114,24 +124,25 @@ def _split_by_size(
 
 
 def _across_runs(runs: DataFrame, keys: list[str], columns: Mapping[str, Running]) -> DataFrame:
-    # Only the key that opens a run can have rows in earlier runs. That bounds both broadcasts by
-    # two rows per run.
-    opening_keys = runs.where((F.col(PLACE) == 0) & (F.col(RUN) > 0)).select(*keys)
-    summaries = (
-        runs.join(F.broadcast(opening_keys), keys, "left_semi")
-        .groupBy(RUN, *keys)
-        .agg(*(each.of_run.alias(name) for name, each in columns.items()))
+    # Only the key that opens a run can have rows in earlier runs. That bounds both broadcasts, and
+    # the window over the summaries, by two rows per run.
+    crossing = runs
+    if keys:
+        opening_keys = runs.where((F.col(PLACE) == 0) & (F.col(RUN) > 0)).select(*keys)
+        crossing = runs.join(F.broadcast(opening_keys), keys, "left_semi")
+    summaries = crossing.groupBy(RUN, *keys).agg(
+        *(each.of_run.alias(name) for name, each in columns.items())
     )
     earlier_runs, earlier_in_run = _rows_before(keys, [RUN]), _rows_before([RUN, *keys], [PLACE])
     carried = summaries.withColumns(
         {name: each.aggregate(F.col(name)).over(earlier_runs) for name, each in columns.items()}
     )
-    return runs.join(F.broadcast(carried), [RUN, *keys], "left").withColumns(
-        {
-            name: each.combine(each.aggregate(each.value).over(earlier_in_run), F.col(name))
-            for name, each in columns.items()
-        }
-    )
+    combined = {
+        name: each.combine(each.aggregate(each.value).over(earlier_in_run), F.col(name))
+        for name, each in columns.items()
+    }
+    with_carried = runs.join(F.broadcast(carried), [RUN, *keys], "left")
+    return with_carried.withColumns(combined).drop(RUN, PLACE)
 
 
 def _rows_before(keys: Sequence[str], order: Order) -> WindowSpec:

@@ -14,7 +14,7 @@ from cartwright.functions.addresses import pack_address
 from cartwright.functions.times import batch_time
 from cartwright.model.shop import shop_table
 from cartwright.model.table import Table
-from cartwright.operators.integrity import repeated_values, with_broken_rule
+from cartwright.operators.integrity import colliding_values, with_broken_rule
 from cartwright.operators.keys import union_all, with_new_ids
 from cartwright.plans.adhoc.queries import query_result
 from cartwright.plans.maintenance.cascades import plan_delete
@@ -89,11 +89,11 @@ def _typed(table: Table, rows: DataFrame) -> DataFrame:
 
 def _checked(shop: Shop, table: Table, rows: DataFrame) -> DataFrame:
     """The rows in their stored spelling, if the table can take every one of them."""
-    afterwards = shop.read(table).join(rows, "id", "left_anti").unionByName(rows)
+    others = shop.read(table).join(rows, "id", "left_anti")
     broken = [with_broken_rule(rows, table, shop.read).select("broken_rule").dropna()]
     for key in table.unique_keys:
         rule = F.lit("_".join([*key, "unique"])).alias("broken_rule")
-        broken.append(repeated_values(afterwards, table, key).select(rule))
+        broken.append(colliding_values(rows, others, table, key).select(rule))
     if counts := sorted(union_all(broken).groupBy("broken_rule").count().collect()):
         listing = ", ".join(f"{rule} ({count})" for rule, count in counts)
         raise IntegrityError(f"The edit breaks rules of {table.name}: {listing}")

@@ -1,22 +1,48 @@
-"""Set-based updates: each joins a table to one pre-aggregated row per key and writes it anew."""
+"""Set-based updates: each joins a table to one pre-aggregated row per key and writes it anew.
+
+Two of them add to stored values. Their report is published with the change and stays current for
+as long as the orders do, so a retry finds it and adds nothing a second time.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartwright.errors import JobError
 from cartwright.functions.labels import has_label
 from cartwright.functions.money import AMOUNT, loyalty_points, total
+from cartwright.functions.text import fold_value
 from cartwright.model.layouts import ORDERS_BY_STATUS
-from cartwright.model.shop import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS
+from cartwright.model.shop import CUSTOMERS, ORDER_ITEMS, ORDER_STATUSES, ORDERS, PRODUCTS
 from cartwright.model.table import Table, fields
-from cartwright.operators.integrity import having_parent
+from cartwright.operators.integrity import having_parent, updated_from
 from cartwright.sources.scratch import materialize
-from cartwright.sources.warehouse import Warehouse, replace
+from cartwright.sources.warehouse import Shop, Warehouse, replace
 
 STOCK_RECONCILIATION = Table(
     "stock_reconciliation",
     fields(products_demanded="bigint", products_changed="bigint", products_unknown="bigint"),
 )
 
+LOYALTY_BALANCES = Table(
+    "loyalty_balances",
+    fields(
+        customer_id="bigint",
+        orders_count="bigint",
+        points_before="bigint",
+        points_earned="bigint",
+        points_after="bigint",
+    ),
+    built_from=(ORDERS,),
+)
+
+_MOVEMENT = fields(
+    product_id="bigint",
+    stock_before="bigint",
+    demand="bigint",
+    stock_after="bigint",
+    outcome="string",
+)
+
 
 def backfill_search_columns(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
@@ -33,41 +59,22 @@ def deduct_stock(
     """Deduct the demand of all orders in a status from each product whose stock covers it.
 
     Nothing is deducted in part. Returns every product as ``untouched``, ``deducted`` or ``short``.
-    ``stock_reconciliation`` sets the products changed against those demanded. Orders are not
-    marked, so a second run deducts again.
+    ``stock_reconciliation`` sets the products changed against those demanded. A retry deducts
+    nothing, but orders are not marked: once any has changed, a run deducts all of them again.
     """
-    warehouse = Warehouse(spark, data_dir, out_dir)
-    products = warehouse.read(PRODUCTS)
-    orders = warehouse.read_arranged(ORDERS_BY_STATUS).where(has_label("status", status))
-    demands = (
-        having_parent(warehouse.read(ORDER_ITEMS), "order_id", orders)
-        .groupBy("product_id")
-        .agg(F.sum("quantity").alias("demand"))
-    )
-
-    before, demand = F.col("stock_before"), F.col("demand")
-    outcome = F.when(demand == 0, "untouched").when(demand <= before, "deducted").otherwise("short")
-    movements = materialize(
-        products.select("id", "stock_quantity")
-        .toDF("product_id", "stock_before")
-        .join(demands, "product_id", "full")
-        .fillna({"demand": 0})
-        .withColumn("stock_after", F.when(demand <= before, before - demand).otherwise(before))
-        .withColumn("outcome", outcome)
-    )
-    reconciliation = movements.agg(
-        F.count_if(demand > 0).alias("products_demanded"),
-        F.count_if(F.col("outcome") == "deducted").alias("products_changed"),
-        F.count_if(before.isNull()).alias("products_unknown"),
-    )
-    new_stock = movements.select("product_id", "stock_after")
-    warehouse.publish(
-        [
-            replace(PRODUCTS, updated_from(products, "stock_quantity", new_stock)),
-            replace(STOCK_RECONCILIATION, reconciliation),
-        ]
-    )
-    return movements.where(before.isNotNull())
+    warehouse, report = Warehouse(spark, data_dir, out_dir), _movements_table(status)
+    if not warehouse.is_current(report):
+        warehouse.stage([replace(report, _stock_movements(warehouse, status))])
+        movements = warehouse.read(report)
+        reconciliation = movements.agg(
+            F.count_if(F.col("demand") > 0).alias("products_demanded"),
+            F.count_if(F.col("outcome") == "deducted").alias("products_changed"),
+            F.count_if(F.isnull("stock_before")).alias("products_unknown"),
+        )
+        new_stock = movements.select("product_id", "stock_after")
+        after = updated_from(warehouse.read(PRODUCTS), "stock_quantity", new_stock)
+        warehouse.publish([replace(PRODUCTS, after), replace(STOCK_RECONCILIATION, reconciliation)])
+    return warehouse.read(report).where(F.isnotnull("stock_before"))
 
 
 def rollup_order_totals(
@@ -98,37 +105,58 @@ def rollup_order_totals(
 def accrue_loyalty(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Credit every customer the points of all their orders, and return the balances.
 
-    Points are floored per order: two orders of 150.00 earn 2, not 3. Orders are not marked, so a
-    second run credits again.
+    Points are floored per order: two orders of 150.00 earn 2, not 3. A retry credits nothing, but
+    orders are not marked: once any has changed, a run credits all of them again.
     """
     warehouse = Warehouse(spark, data_dir, out_dir)
-    customers = warehouse.read(CUSTOMERS)
+    if not warehouse.is_current(LOYALTY_BALANCES):
+        warehouse.stage([replace(LOYALTY_BALANCES, _balances(warehouse))])
+        new_points = warehouse.read(LOYALTY_BALANCES).select("customer_id", "points_after")
+        credited = updated_from(warehouse.read(CUSTOMERS), "loyalty_points", new_points)
+        warehouse.publish([replace(CUSTOMERS, credited)])
+    return warehouse.read(LOYALTY_BALANCES)
+
+
+def _movements_table(status: str) -> Table:
+    label = fold_value(status)
+    if label not in ORDER_STATUSES:
+        raise JobError(f"{status} is none of the order statuses: {', '.join(ORDER_STATUSES)}")
+    return Table(f"stock_movements_{label}", _MOVEMENT, built_from=(ORDERS, ORDER_ITEMS))
+
+
+def _stock_movements(shop: Shop, status: str) -> DataFrame:
+    """One row per product that is stored or demanded. An unknown one has no ``stock_before``."""
+    orders = shop.read_arranged(ORDERS_BY_STATUS).where(has_label("status", status))
+    demands = (
+        having_parent(shop.read(ORDER_ITEMS), "order_id", orders)
+        .groupBy("product_id")
+        .agg(F.sum("quantity").alias("demand"))
+    )
+    before, demand = F.col("stock_before"), F.col("demand")
+    outcome = F.when(demand == 0, "untouched").when(demand <= before, "deducted").otherwise("short")
+    return (
+        shop.read(PRODUCTS)
+        .select(F.col("id").alias("product_id"), F.col("stock_quantity").alias("stock_before"))
+        .join(demands, "product_id", "full")
+        .fillna({"demand": 0})
+        .withColumn("stock_after", F.when(demand <= before, before - demand).otherwise(before))
+        .withColumn("outcome", outcome)
+    )
+
+
+def _balances(shop: Shop) -> DataFrame:
     earnings = (
-        warehouse.read(ORDERS)
+        shop.read(ORDERS)
         .groupBy("customer_id")
         .agg(
             F.count("*").alias("orders_count"),
             F.sum(loyalty_points(F.col("total_amount"))).alias("points_earned"),
         )
     )
-    earned = F.zeroifnull("points_earned")
-    balances = materialize(
-        customers.withColumnRenamed("id", "customer_id")
+    return (
+        shop.read(CUSTOMERS)
+        .select(F.col("id").alias("customer_id"), F.col("loyalty_points").alias("points_before"))
         .join(earnings, "customer_id", "left")
-        .select(
-            "customer_id",
-            F.zeroifnull("orders_count").alias("orders_count"),
-            F.col("loyalty_points").alias("points_before"),
-            earned.alias("points_earned"),
-            (F.col("loyalty_points") + earned).alias("points_after"),
-        )
+        .fillna(0, ["orders_count", "points_earned"])
+        .withColumn("points_after", F.col("points_before") + F.col("points_earned"))
     )
-    new_points = balances.select("customer_id", "points_after")
-    warehouse.publish([replace(CUSTOMERS, updated_from(customers, "loyalty_points", new_points))])
-    return balances
-
-
-def updated_from(rows: DataFrame, column: str, new_values: DataFrame) -> DataFrame:
-    """Set a column from a frame of ids and values. Rows without a value keep their own."""
-    joined = rows.join(new_values.toDF("id", "new_value"), "id", "left")
-    return joined.withColumn(column, F.coalesce("new_value", column)).drop("new_value")

@@ -6,7 +6,7 @@ from ipaddress import ip_address
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwright.errors import IntegrityError
+from cartwright.errors import IntegrityError, RefusedOrderError
 from cartwright.functions.money import AMOUNT, loyalty_points
 from cartwright.functions.times import batch_time, moment
 from cartwright.model.raw import ORDER_REQUESTS
@@ -66,6 +66,39 @@ def place_orders(
     return warehouse.carry_out(plan_placement(warehouse, requests, batch_time(now)))
 
 
+def place_order(
+    spark: SparkSession,
+    data_dir: str,
+    request_id: int,
+    customer_id: int,
+    items_json: str,
+    delivery_details: str,
+    comment: str | None = None,
+    out_dir: str | None = None,
+    now: datetime | None = None,
+) -> DataFrame:
+    """Place one order by hand and return its receipt, or fail with the reason and change nothing.
+
+    ``items_json`` is an array of objects with a ``product_id`` and a ``quantity``. ``request_id``
+    must be one that ``order_requests`` does not use. Repeating it returns the same receipt.
+    """
+    warehouse, now = Warehouse(spark, data_dir, out_dir), batch_time(now)
+    request = single_row(
+        spark,
+        request_id=request_id,
+        customer_id=customer_id,
+        items_json=items_json,
+        delivery_details=delivery_details,
+        customer_comment=comment,
+        requested_at=moment(now),
+    )
+    planned = plan_placement(warehouse, materialize(ORDER_REQUESTS.conform(request)), now)
+    if planned.result.isEmpty():
+        rejection = planned.rows_for(REJECTED_REQUESTS).first()
+        raise RefusedOrderError(rejection["reason"] if rejection else "Refused by an earlier run")
+    return warehouse.carry_out(planned)
+
+
 def plan_placement(shop: Shop, requests: DataFrame, now: datetime) -> Planned:
     """The receipts and the changes for serving the given requests."""
     waiting, old_receipts = _split_off_served(requests, shop)

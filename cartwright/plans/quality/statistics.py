@@ -26,6 +26,14 @@ KEY_COLUMNS = {
     ORDER_EVENTS: ("id", "order_id", "event_type", "created_at"),
 }
 
+LOOKUP_KEYS = {
+    PRODUCTS: [("category",), ("category", "price"), ("color",)],
+    ORDERS: [("customer_id",), ("customer_id", "created_at"), ("status",), ("payment_status",)],
+    ORDER_ITEMS: [("order_id",), ("product_id",)],
+    ORDER_EVENTS: [("order_id",), ("event_type",), ("event_type", "order_id"), ("source_ip",)],
+}
+"""The keys, other than the unique ones, by which tables are joined, filtered or sorted."""
+
 SKETCH_PRECISION = 15
 """2**15 HyperLogLog registers, for a standard error of about 0.6 percent."""
 
@@ -52,11 +60,42 @@ def profile_tables_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return _statistics(Shop(spark, data_dir), "distinct_estimate", _estimate_distinct)
 
 
+def profile_lookup_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each lookup key, how many values it has and how many rows the most frequent one holds.
+
+    It shows which sorted copies narrow a search down, and which joins have a hot key. Null is a
+    value like any other here, and texts that differ only in case or accents are one.
+    """
+    shop = Shop(spark, data_dir)
+    return union_all(_key_sizes(shop, table, keys) for table, keys in LOOKUP_KEYS.items())
+
+
 def exact_statistics(shop: Shop) -> DataFrame:
     """The rows of the statistics table."""
     return _statistics(shop, "distinct_count", F.count_distinct)
 
 
+def _key_sizes(shop: Shop, table: Table, keys: list[tuple[str, ...]]) -> DataFrame:
+    """One scan counts the rows per value of all the keys."""
+    names = sorted({name for key in keys for name in key})
+    grouped_by = F.array(*(F.grouping(name) == 0 for name in names))
+    key_columns = F.coalesce(
+        *(F.when(grouped_by == F.lit([n in key for n in names]), ", ".join(key)) for key in keys)
+    )
+    return (
+        shop.read(table)
+        .select(*(table.compared(name).alias(name) for name in names))
+        .groupingSets(keys, *names)
+        .agg(key_columns.alias("key_columns"), F.count("*").alias("rows"))
+        .groupBy(F.lit(table.name).alias("table_name"), "key_columns")
+        .agg(
+            F.count("*").alias("values_count"),
+            F.max("rows").alias("largest_rows"),
+            (F.max("rows") / F.sum("rows")).alias("largest_share"),
+        )
+    )
+
+
 def _estimate_distinct(value: Column) -> Column:
     # Hashing first lets the sketch take any type, and the empty string, which it would skip.
     sketch = F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), SKETCH_PRECISION)
@@ -66,7 +105,7 @@ def _estimate_distinct(value: Column) -> Column:
 def _statistics(shop: Shop, distinct_name: str, distinct: Callable[[Column], Column]) -> DataFrame:
     def measures(table: Table, name: str) -> Column:
         # Ids are unique, so counting them spares the largest shuffles.
-        values = F.count(name) if table.key == (name,) else distinct(table[name].compared())
+        values = F.count(name) if table.key == (name,) else distinct(table.compared(name))
         return F.struct(
             F.lit(table.name).alias("table_name"),
             F.lit(name).alias("column_name"),

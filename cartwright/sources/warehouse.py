@@ -46,6 +46,10 @@ class Planned(NamedTuple):
     result: DataFrame
     changes: list[Change]
 
+    def rows_for(self, table: Table) -> DataFrame:
+        """The rows that the step would write to one of its tables."""
+        return next(change.rows for change in self.changes if change.table is table)
+
 
 def replace(table: Table, rows: DataFrame, quarantine: Table | None = None) -> Change:
     """The rows become the table's whole content.
@@ -80,17 +84,16 @@ class Shop:
         self.path = self._folder.qualified_path()
         self.release = newest_release(self._folder)
         self._source = self._open_source()
+        self._opened: dict[tuple, DataFrame] = {}
 
     def read(self, table: Table) -> DataFrame:
         """The table's rows under its declared schema, derived columns included."""
-        if table.name in self.release.tables:
-            return self._read_published(table)
-        if self._source:
-            return self._source.read(table)
-        if table.exported:
-            export = f"{self.path}/{table.export_name}"
-            return table.with_derived(self.spark.read.schema(table.export_schema).parquet(export))
-        return self._read_parts(table, [])
+        # Opening a table lists its files, which is slow for a large one, so it is done once.
+        published = self._published(table)
+        state = (table.name, table.schema, published and (*published.parts, *published.updates))
+        if state not in self._opened:
+            self._opened[state] = self._open(table)
+        return self._opened[state]
 
     def read_arranged(self, layout: Layout) -> DataFrame:
         """A table's rows from its sorted copy, or from the table if that copy is not up to date."""
@@ -137,6 +140,16 @@ class Shop:
         exports = Folder(self.spark, self.exports_path())
         return exports.stamp(table.export_name) if table.exported else "empty"
 
+    def _open(self, table: Table) -> DataFrame:
+        if table.name in self.release.tables:
+            return self._read_published(table)
+        if self._source:
+            return self._source.read(table)
+        if table.exported:
+            export = f"{self.path}/{table.export_name}"
+            return table.with_derived(self.spark.read.schema(table.export_schema).parquet(export))
+        return self._read_parts(table, [])
+
     def _read_published(self, table: Table) -> DataFrame:
         published = self.release.tables[table.name]
         rows = self._read_parts(table, published.parts)
@@ -181,6 +194,7 @@ class Warehouse(Shop):
     def follow_source(self) -> None:
         """See what has been published in the source since it was opened."""
         self._source = self._open_source()
+        self._opened.clear()
 
     def stage(self, changes: Iterable[Change]) -> None:
         """Write the changes, at most one per table. Nobody else sees them until ``publish``."""

@@ -67,10 +67,12 @@ def test_parallel_passes_alone_settle_hundreds_of_small_shops_correctly(spark):
     assert refused_by_spark(spark, baskets, stock, replay_limit=1) == expected
 
 
-def test_a_chain_in_which_each_request_depends_on_the_last_is_settled(spark):
+@pytest.mark.parametrize("replay_limit", [40, 10])
+def test_a_chain_in_which_each_request_depends_on_the_last_is_settled(spark, replay_limit):
     baskets = {request: {request: 1, request + 1: 1} for request in range(60)}
     stock = dict.fromkeys(range(61), 1)
-    assert refused_by_spark(spark, baskets, stock, replay_limit=40) == list(range(1, 60, 2))
+    refused = refused_by_spark(spark, baskets, stock, replay_limit=replay_limit)
+    assert refused == list(range(1, 60, 2))
 
 
 def test_nobody_is_refused_without_requests_or_with_exactly_enough(spark):

@@ -46,6 +46,19 @@ JOB_NAMES = (
     "top_product_per_customer",
 )
 
+DELIVERY = {
+    "delivery_date": NOON.date(),
+    "delivery_time_from": "09:00:00",
+    "delivery_time_to": "11:00:00",
+}
+ORDER_KINDS = (
+    {"status": "cancelled"},
+    DELIVERY,
+    {"status": "new", "payment_status": "waiting"},
+    DELIVERY,
+    DELIVERY,
+)
+
 AS_IF_HUGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.shuffle.partitions": "32",
@@ -58,7 +71,7 @@ AS_IF_HUGE = {
 
 
 def lopsided_shop(folder: Path) -> str:
-    """Customer 1, product 1, order 1, one address and one message each hold a third."""
+    """In every table, one value of each key and of each grouped column holds a third."""
     shop, rng = ShopBuilder(folder), random.Random(1)
     for key in range(1, ROWS + 1):
         hot_or_own = 1 if key % 3 == 0 else key
@@ -66,8 +79,10 @@ def lopsided_shop(folder: Path) -> str:
         event_type = rng.choice(("created", "paid", "shipped"))
         shop.customer(key, phone=str(hot_or_own))
         shop.customer_intake(key, email=f"new{hot_or_own}@shop.test")
-        shop.product(key, stock_quantity=ROWS)
-        shop.order(key, hot_or_own, created_at=at)
+        shop.product(key, title=f"Mechanical m{key}", price=1_000 + hot_or_own, stock_quantity=ROWS)
+        shop.product_intake(key, sku=f"p{hot_or_own}" if key % 3 < 2 else f"n{key}")
+        shop.order(key, hot_or_own, created_at=at, **ORDER_KINDS[key % len(ORDER_KINDS)])
+        shop.order_intake(key, hot_or_own, order_number=f"N-{hot_or_own}")
         shop.line(hot_or_own, 1 if key % 3 == 1 else key)
         shop.event(hot_or_own, event_type, created_at=at, source_ip=hot_or_own.to_bytes(4))
         shop.request(key, basket((hot_or_own, 1)), hot_or_own)
@@ -75,6 +90,8 @@ def lopsided_shop(folder: Path) -> str:
             shop.message(0)
         else:
             shop.message(key, hot_or_own, event_type, created_at=at)
+    shop.csv_file("users.csv", *(f"c{n if n % 3 else 1}@shop.test,Oslo" for n in range(ROWS)))
+    shop.search(1, "mechanical")
     return shop.write(row_group_size=ROWS // 16)
 
 

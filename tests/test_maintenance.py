@@ -2,6 +2,7 @@
 
 import pytest
 
+from cartwright.errors import JobError
 from cartwright.model.shop import (
     CUSTOMERS,
     ORDER_EVENTS,
@@ -41,6 +42,32 @@ def test_an_update_writes_what_it_reports_and_nothing_else(
     assert by_id(spark, out_dir, table) == expected != by_id(spark, awkward_dir, table)
 
 
+@pytest.mark.parametrize(
+    ("job", "table"), [(updates.deduct_stock, PRODUCTS), (updates.accrue_loyalty, CUSTOMERS)]
+)
+def test_a_retried_addition_is_applied_once(spark, awkward_dir, out_dir, crashing, job, table):
+    undisturbed = f"{out_dir}-undisturbed"
+    expected = rows_of(job(spark, awkward_dir, undisturbed))
+    for committed in (False, True):
+        with crashing(committed=committed):
+            job(spark, awkward_dir, out_dir)
+    assert rows_of(job(spark, awkward_dir, out_dir)) == expected
+    assert stored(spark, out_dir, table) == stored(spark, undisturbed, table)
+
+
+def test_each_status_is_deducted_in_a_run_of_its_own(spark, shop, out_dir):
+    shop.product(1, stock_quantity=10)
+    for key, status in enumerate(("new", "packed"), start=1):
+        shop.order(key, status=status)
+        shop.line(key, 1, quantity=key)
+    data_dir = shop.write()
+    for status in ("new", "PACKED", "New"):
+        updates.deduct_stock(spark, data_dir, out_dir, status)
+    assert stored(spark, out_dir, PRODUCTS, "stock_quantity") == [(7,)]
+    with pytest.raises(JobError, match="none of the order statuses"):
+        updates.deduct_stock(spark, data_dir, out_dir, "lost")
+
+
 def test_deducting_reconciles_changed_with_demanded_products(spark, awkward_dir, out_dir):
     updates.deduct_stock(spark, awkward_dir, out_dir)
     columns = ("products_demanded", "products_changed", "products_unknown")
@@ -126,3 +153,8 @@ def test_the_daily_close_loads_parents_first_and_resumes_after_crashes(
     release = Shop(spark, out_dir).release
     close_shop_day(spark, data_dir, out_dir)
     assert Shop(spark, out_dir).release == release
+
+    shop.customer_intake(3)
+    with crashing(committed=True):
+        close_shop_day(spark, shop.write(), out_dir)
+    assert stored(spark, out_dir, CUSTOMERS, "id") == [(1,), (2,)]

@@ -77,6 +77,13 @@ def test_the_last_value_is_carried_through_long_gaps(spark):
     assert rows_of(carried) == expected
 
 
+def test_the_greatest_value_so_far_runs_through_the_whole_table(spark):
+    rows = [(0, step, value and value + step) for _, step, value in skewed_rows(null_share=0.3)]
+    given, highest = frame(spark, rows, "key", "step", "value"), running.max_before(F.col("value"))
+    expected = [(*row, max(values, default=None)) for row, values in with_earlier_values(rows)]
+    assert rows_of(running.with_running_overall(given, ["step"], highest=highest)) == expected
+
+
 @pytest.mark.usefixtures("window_limit")
 def test_texts_are_joined_in_order(spark):
     rows, texts = skewed_rows(), defaultdict(list)

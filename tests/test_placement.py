@@ -8,7 +8,7 @@ from decimal import Decimal
 
 import pytest
 
-from cartwright.errors import IntegrityError
+from cartwright.errors import IntegrityError, RefusedOrderError
 from cartwright.model.shop import (
     CUSTOMERS,
     ORDER_EVENTS,
@@ -108,6 +108,21 @@ def test_a_crash_changes_nothing_and_reruns_place_nothing_twice(
     assert reasons == [(2, requests.NOT_ENOUGH_STOCK)]
 
 
+def test_a_single_order_is_placed_once_or_refused_with_its_reason(spark, scarce_shop, out_dir):
+    data_dir = scarce_shop.write()
+
+    def place(request_id):
+        order = (request_id, 1, basket((1, 1), (1, 1)), '{"city": "Oslo"}')
+        return rows_of(placement.place_order(spark, data_dir, *order, out_dir=out_dir))
+
+    assert place(-1) == place(-1) == [(-1, 1, 1, "ORD-0000000001", 1, 300, 3)]
+    release = Shop(spark, out_dir).release
+    with pytest.raises(RefusedOrderError, match=requests.NOT_ENOUGH_STOCK):
+        place(-2)
+    assert Shop(spark, out_dir).release == release
+    assert stored(spark, out_dir, PRODUCTS, "stock_quantity") == [(1,)]
+
+
 def test_ids_and_numbers_go_on_after_any_other_job(spark, shop, out_dir):
     shop.customer(1)
     shop.product(1)
