@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartwright.operators.keys import union_all
+from cartwright.operators.frames import union_all
 from cartwright.operators.ordered import with_position
 from cartwright.operators.running import sum_before, with_running
 from cartwright.sources.scratch import materialize

@@ -14,7 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartwright.operators.keys import union_all
+from cartwright.operators.frames import union_all
 from cartwright.operators.ordered import first_rows_per_key
 from cartwright.sources.scratch import materialize
 

@@ -53,19 +53,6 @@ def with_child_rows(parents: DataFrame, named_ids: DataFrame) -> DataFrame:
     return parents.join(counts, "id", "left").fillna({"child_rows": 0})
 
 
-def increased_by(parents: DataFrame, column: str, amounts: DataFrame) -> DataFrame:
-    """The parents that a frame of ids and amounts names, with their amounts added to a column."""
-    sums = amounts.toDF("id", "amount").groupBy("id").agg(F.sum("amount").alias("amount"))
-    increased = parents.join(sums, "id").withColumn(column, F.col(column) + F.col("amount"))
-    return increased.drop("amount")
-
-
-def updated_from(rows: DataFrame, column: str, new_values: DataFrame) -> DataFrame:
-    """Set a column from a frame of ids and values. Rows without a value keep their own."""
-    joined = rows.join(new_values.toDF("id", "new_value"), "id", "left")
-    return joined.withColumn(column, F.coalesce("new_value", column)).drop("new_value")
-
-
 def with_changed_ids(rows: DataFrame, column: str, id_map: DataFrame) -> DataFrame:
     """Translate ``column`` from ``old_id`` to ``new_id``; a value outside the map becomes null."""
     translated = rows.join(id_map.withColumnRenamed("old_id", column), column, "left")

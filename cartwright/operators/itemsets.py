@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartwright.operators.cooccurrence import items_after
-from cartwright.operators.keys import union_all
+from cartwright.operators.frames import union_all
 from cartwright.sources.scratch import materialize
 
 

@@ -1,29 +1,18 @@
 """New ids, unique keys and membership tests."""
 
-from collections.abc import Iterable, Sequence
-from functools import reduce
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartwright.functions.text import fold
+from cartwright.operators.frames import stacked
 from cartwright.operators.ordered import Order, with_position
 from cartwright.sources.scratch import materialize
 
 MAX_LISTED_VALUES = 1_000
 
 
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """The rows of one or more frames with the same columns."""
-    return reduce(DataFrame.unionByName, frames)
-
-
-def single_row(spark: SparkSession, **values: object) -> DataFrame:
-    """One row of a job's own values. As literals they need no Python worker to be read."""
-    literals = (F.lit(value).alias(name) for name, value in values.items())
-    return spark.range(1, numPartitions=1).select(*literals)
-
-
 def with_new_ids(rows: DataFrame, order: Order, stored: DataFrame) -> DataFrame:
     """Give the rows consecutive ``id`` values after the largest stored one, or from 1."""
     (last_id,) = stored.agg(F.zeroifnull(F.max("id"))).first()
@@ -68,9 +57,7 @@ def first_holders(
     """
     folded = F.array(*(fold(F.col(name)) for name in unique_texts))
     texts = F.posexplode(folded).alias("nth", "text")
-    claims = candidates.select(row_key, texts).unionByName(
-        stored.select(texts), allowMissingColumns=True
-    )
+    claims = stacked(candidates.select(row_key, texts), stored.select(texts))
     winners = (
         claims.groupBy("nth", "text")
         .agg(F.min(row_key).alias(row_key), F.bool_or(F.col(row_key).isNull()).alias("is_stored"))

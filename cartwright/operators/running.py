@@ -13,6 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from cartwright.operators.frames import stacked
 from cartwright.operators.ordered import PLACE, RUN, Order, sorted_runs
 from cartwright.sources.scratch import materialize
 
@@ -87,7 +88,7 @@ def joined_texts(
     if hot_runs is not None:
         start = F.min(F.struct(*order)).alias("start")
         hot_pieces = hot_runs.groupBy(*keys, RUN).agg(start, *joined).select("*", "start.*")
-        pieces = pieces.unionByName(hot_pieces, allowMissingColumns=True)
+        pieces = stacked(pieces, hot_pieces)
     return pieces.groupBy(*keys).agg(*joined)
 
 

@@ -14,8 +14,9 @@ from cartwright.functions.addresses import pack_address
 from cartwright.functions.times import batch_time
 from cartwright.model.shop import shop_table
 from cartwright.model.table import Table
+from cartwright.operators.frames import union_all
 from cartwright.operators.integrity import colliding_values, with_broken_rule
-from cartwright.operators.keys import union_all, with_new_ids
+from cartwright.operators.keys import with_new_ids
 from cartwright.plans.adhoc.queries import query_result
 from cartwright.plans.maintenance.cascades import plan_delete
 from cartwright.sources.scratch import materialize

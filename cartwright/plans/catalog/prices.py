@@ -6,12 +6,12 @@ from pyspark.sql import functions as F
 from cartwright.errors import IntegrityError
 from cartwright.functions.money import CENT, PRICE
 from cartwright.model.shop import PRODUCTS
-from cartwright.operators.integrity import updated_from
+from cartwright.operators.adjustments import updated_from
 from cartwright.operators.ordered import with_position
 from cartwright.operators.running import max_before, with_running_overall
 from cartwright.plans.catalog.browse import CHEAPEST_FIRST
 from cartwright.sources.scratch import materialize
-from cartwright.sources.warehouse import Warehouse, replace
+from cartwright.sources.warehouse import Warehouse, update
 
 
 def separate_equal_prices(
@@ -29,7 +29,7 @@ def separate_equal_prices(
     if unfit := raised.where(F.isnull("new_price")).count():
         raise IntegrityError(f"{unfit} products would get a price beyond {PRICE}")
     new_prices = raised.select("product_id", "new_price")
-    warehouse.publish([replace(PRODUCTS, updated_from(products, "price", new_prices))])
+    warehouse.publish([update(PRODUCTS, updated_from(products, "price", new_prices))])
     return raised
 
 

@@ -7,7 +7,8 @@ from cartwright.functions.json_values import holds_anywhere, may_hold
 from cartwright.functions.text import fold, fold_value
 from cartwright.model.raw import SAVED_SEARCHES
 from cartwright.model.shop import PRODUCTS
-from cartwright.operators.keys import restricted_to, single_row
+from cartwright.operators.frames import single_row
+from cartwright.operators.keys import restricted_to
 from cartwright.operators.ordered import first_rows_per_key, with_position
 from cartwright.operators.relevance import (
     best_first,

@@ -18,7 +18,7 @@ from cartwright.model.raw import (
     PRODUCT_INTAKE,
 )
 from cartwright.model.shop import CUSTOMERS, ORDER_EVENTS, ORDERS, PRODUCTS
-from cartwright.operators.keys import union_all
+from cartwright.operators.frames import union_all
 from cartwright.sources.warehouse import Shop
 
 RAW_JSON_COLUMNS = (

@@ -13,12 +13,13 @@ from cartwright.functions.text import is_any_of
 from cartwright.functions.times import batch_time
 from cartwright.model.shop import CUSTOMERS, ORDER_EVENTS, ORDERS
 from cartwright.model.table import Table, fields
-from cartwright.operators.keys import union_all, with_new_ids
+from cartwright.operators.frames import union_all
+from cartwright.operators.keys import with_new_ids
 from cartwright.plans.documents import queries
 from cartwright.plans.documents.exports import EVENT_LOG_EXPORT, readable_event_log
 from cartwright.plans.selections import events_of
 from cartwright.sources.scratch import materialize
-from cartwright.sources.warehouse import Planned, Shop, Warehouse, append, replace
+from cartwright.sources.warehouse import Planned, Shop, Warehouse, append, replace, update
 
 # The event that marks an order as checked.
 MARKER_TYPE = "json_checked"
@@ -96,7 +97,7 @@ def plan_new_favorite(shop: Shop, category: str, emails: Sequence[str] | None =
         .drop("favorites")
     )
     report = customers.select(F.col("id").alias("customer_id"), "changed", name, "preferences")
-    return Planned(report, [replace(CUSTOMERS, customers)])
+    return Planned(report, [update(CUSTOMERS, customers)])
 
 
 def run_json_maintenance(

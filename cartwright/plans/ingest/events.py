@@ -33,7 +33,7 @@ def load_order_events(spark: SparkSession, data_dir: str, out_dir: str | None =
 def plan_event_load(shop: Shop) -> Planned:
     """The report and the changes of ``load_order_events``."""
     feed = shop.read(EVENT_FEED)
-    handled = history_near(shop, MESSAGE_OUTCOMES, feed)
+    handled = history_near(shop, MESSAGE_OUTCOMES, "message_id", feed)
     messages = feed.dropDuplicates(["message_id"])
     judged = judge_messages(messages.join(handled, "message_id", "left_anti"), shop.read(ORDERS))
     decided = admit(judged, EVENT_FEED, ORDER_EVENTS, shop.read(ORDER_EVENTS))

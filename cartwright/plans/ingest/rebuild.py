@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from cartwright.functions.money import TOTAL
 from cartwright.model.shop import GENERATIONS, ORDER_ITEMS, SHOP_TABLES
 from cartwright.model.table import Table
+from cartwright.operators.frames import stacked, union_all
 from cartwright.operators.integrity import with_broken_rule
-from cartwright.operators.keys import union_all
 from cartwright.sources.warehouse import Shop, Warehouse, replace
 
 QUARANTINES = {table: table.quarantine("broken_rule") for table in SHOP_TABLES}
@@ -43,8 +43,7 @@ def _judged(rows: DataFrame, table: Table, rebuilt: Shop) -> DataFrame:
 def _summary(shop: Shop, table: Table) -> DataFrame:
     line_totals = F.sum("line_total") if table is ORDER_ITEMS else F.lit(None)
     rejections = shop.read(QUARANTINES[table]).select("broken_rule")
-    written = shop.read(table).unionByName(rejections, allowMissingColumns=True)
-    return written.select(
+    return stacked(shop.read(table), rejections).select(
         F.lit(table.name).alias("table_name"),
         F.count("id").alias("rows_loaded"),
         F.count("broken_rule").alias("rows_rejected"),

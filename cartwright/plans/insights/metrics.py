@@ -4,7 +4,7 @@ import logging
 from typing import NamedTuple
 
 from cartwright.model.table import Table, fields
-from cartwright.operators.keys import single_row
+from cartwright.operators.frames import single_row
 from cartwright.sources.warehouse import Warehouse, merge
 
 logger = logging.getLogger(__name__)

@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 
 from cartwright.model.shop import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, SHOP_TABLES, children_of
 from cartwright.model.table import Table, fields
+from cartwright.operators.frames import union_all
 from cartwright.operators.integrity import (
     having_parent,
     lacking_parent,
     with_changed_ids,
     with_child_rows,
 )
-from cartwright.operators.keys import union_all
 from cartwright.operators.ordered import with_position
 from cartwright.session import run_concurrently
 from cartwright.sources.warehouse import Planned, Shop, Warehouse, replace

@@ -1,4 +1,4 @@
-"""Set-based updates: each joins a table to one pre-aggregated row per key and writes it anew.
+"""Set-based updates: each joins a table to one pre-aggregated row per key.
 
 Two of them add to stored values. Their report is published with the change and stays current for
 as long as the orders do, so a retry finds it and adds nothing a second time.
@@ -14,9 +14,10 @@ from cartwright.functions.text import fold_value
 from cartwright.model.layouts import ORDERS_BY_STATUS
 from cartwright.model.shop import CUSTOMERS, ORDER_ITEMS, ORDER_STATUSES, ORDERS, PRODUCTS
 from cartwright.model.table import Table, fields
-from cartwright.operators.integrity import having_parent, updated_from
+from cartwright.operators.adjustments import updated_from
+from cartwright.operators.integrity import having_parent
 from cartwright.sources.scratch import materialize
-from cartwright.sources.warehouse import Shop, Warehouse, replace
+from cartwright.sources.warehouse import Shop, Warehouse, replace, update
 
 STOCK_RECONCILIATION = Table(
     "stock_reconciliation",
@@ -65,15 +66,15 @@ def deduct_stock(
     warehouse, report = Warehouse(spark, data_dir, out_dir), _movements_table(status)
     if not warehouse.is_current(report):
         warehouse.stage([replace(report, _stock_movements(warehouse, status))])
-        movements = warehouse.read(report)
+        movements, is_deducted = warehouse.read(report), F.col("outcome") == "deducted"
         reconciliation = movements.agg(
             F.count_if(F.col("demand") > 0).alias("products_demanded"),
-            F.count_if(F.col("outcome") == "deducted").alias("products_changed"),
+            F.count_if(is_deducted).alias("products_changed"),
             F.count_if(F.isnull("stock_before")).alias("products_unknown"),
         )
-        new_stock = movements.select("product_id", "stock_after")
+        new_stock = movements.where(is_deducted).select("product_id", "stock_after")
         after = updated_from(warehouse.read(PRODUCTS), "stock_quantity", new_stock)
-        warehouse.publish([replace(PRODUCTS, after), replace(STOCK_RECONCILIATION, reconciliation)])
+        warehouse.publish([update(PRODUCTS, after), replace(STOCK_RECONCILIATION, reconciliation)])
     return warehouse.read(report).where(F.isnotnull("stock_before"))
 
 
@@ -98,7 +99,7 @@ def rollup_order_totals(
         .where(F.col("old_total") != F.col("new_total"))
     )
     new_totals = corrections.select("order_id", F.col("new_total").try_cast(AMOUNT))
-    warehouse.publish([replace(ORDERS, updated_from(orders, "total_amount", new_totals))])
+    warehouse.publish([update(ORDERS, updated_from(orders, "total_amount", new_totals))])
     return corrections
 
 
@@ -111,9 +112,10 @@ def accrue_loyalty(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     warehouse = Warehouse(spark, data_dir, out_dir)
     if not warehouse.is_current(LOYALTY_BALANCES):
         warehouse.stage([replace(LOYALTY_BALANCES, _balances(warehouse))])
-        new_points = warehouse.read(LOYALTY_BALANCES).select("customer_id", "points_after")
+        earners = warehouse.read(LOYALTY_BALANCES).where(F.col("points_earned") > 0)
+        new_points = earners.select("customer_id", "points_after")
         credited = updated_from(warehouse.read(CUSTOMERS), "loyalty_points", new_points)
-        warehouse.publish([replace(CUSTOMERS, credited)])
+        warehouse.publish([update(CUSTOMERS, credited)])
     return warehouse.read(LOYALTY_BALANCES)
 
 

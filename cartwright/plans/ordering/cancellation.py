@@ -10,10 +10,11 @@ from cartwright.functions.money import loyalty_points
 from cartwright.functions.times import batch_time, moment
 from cartwright.model.layouts import ORDERS_BY_STATUS
 from cartwright.model.shop import CUSTOMERS, ORDER_EVENTS, ORDER_ITEMS, ORDERS, PRODUCTS
-from cartwright.operators.integrity import having_parent, increased_by
+from cartwright.operators.adjustments import increased_by
+from cartwright.operators.integrity import having_parent
 from cartwright.operators.keys import with_new_ids
 from cartwright.sources.scratch import materialize
-from cartwright.sources.warehouse import Warehouse, append, merge
+from cartwright.sources.warehouse import Warehouse, append, merge, update
 
 # The event that is logged for every order that this job cancels.
 CANCELLED_EVENT_TYPE = "cancelled"
@@ -57,8 +58,8 @@ def cancel_unpaid_orders(
     warehouse.publish(
         [
             merge(ORDERS, overdue.withColumn("status", F.lit("cancelled"))),
-            merge(PRODUCTS, increased_by(warehouse.read(PRODUCTS), "stock_quantity", returned)),
-            merge(CUSTOMERS, debited.withColumn("loyalty_points", balance)),
+            update(PRODUCTS, increased_by(warehouse.read(PRODUCTS), "stock_quantity", returned)),
+            update(CUSTOMERS, debited.withColumn("loyalty_points", balance)),
             append(ORDER_EVENTS, ORDER_EVENTS.with_defaults(events, batch_time(now))),
         ]
     )

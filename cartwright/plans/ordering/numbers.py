@@ -9,6 +9,7 @@ from cartwright.errors import IntegrityError
 from cartwright.functions.text import fold
 from cartwright.model.shop import ORDER_EVENTS, ORDER_ITEMS, ORDERS
 from cartwright.model.table import Table, fields
+from cartwright.operators.frames import stacked
 from cartwright.operators.ordered import Numbered, with_position
 from cartwright.sources.warehouse import Shop
 
@@ -48,10 +49,10 @@ def read_counters(shop: Shop) -> Counters:
     if shop.is_current(COUNTERS):
         return Counters(*shop.read(COUNTERS).first())
     orders, lines, events = map(shop.read, COUNTERS.built_from)
-    in_use = (
-        orders.select(F.col("id").alias("order_id"), _serial().alias("serial"))
-        .unionByName(lines.select(F.col("id").alias("line_id")), allowMissingColumns=True)
-        .unionByName(events.select(F.col("id").alias("event_id")), allowMissingColumns=True)
+    in_use = stacked(
+        orders.select(F.col("id").alias("order_id"), _serial().alias("serial")),
+        lines.select(F.col("id").alias("line_id")),
+        events.select(F.col("id").alias("event_id")),
     )
     return Counters(*in_use.agg(*(F.zeroifnull(F.max(name)) for name in Counters._fields)).first())
 

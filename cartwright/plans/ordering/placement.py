@@ -12,16 +12,17 @@ from cartwright.functions.times import batch_time, moment
 from cartwright.model.raw import ORDER_REQUESTS
 from cartwright.model.shop import CUSTOMERS, ORDER_EVENTS, ORDER_ITEMS, ORDERS, PRODUCTS
 from cartwright.model.table import Table, fields
+from cartwright.operators.adjustments import increased_by
 from cartwright.operators.allocation import refused_requests
-from cartwright.operators.integrity import increased_by
-from cartwright.operators.keys import single_row, with_match
+from cartwright.operators.frames import single_row
+from cartwright.operators.keys import with_match
 from cartwright.operators.ordered import Numbered, numbered
 from cartwright.plans.ordering.baskets import distinct_requests, priced_lines
 from cartwright.plans.ordering.numbers import COUNTERS, Counters, read_counters, with_order_numbers
 from cartwright.plans.ordering.requests import NOT_ENOUGH_STOCK, checked_requests
 from cartwright.plans.selections import history_near
 from cartwright.sources.scratch import materialize
-from cartwright.sources.warehouse import Planned, Shop, Warehouse, append, merge, replace
+from cartwright.sources.warehouse import Planned, Shop, Warehouse, append, replace, update
 
 # The event that is logged for every placed order.
 PLACED_EVENT_TYPE = "created_by_procedure"
@@ -120,8 +121,8 @@ def plan_placement(shop: Shop, requests: DataFrame, now: datetime) -> Planned:
             append(ORDERS, ORDERS.with_defaults(orders, now)),
             append(ORDER_ITEMS, ORDER_ITEMS.with_defaults(lines, now)),
             append(ORDER_EVENTS, ORDER_EVENTS.with_defaults(_new_events(orders, counters), now)),
-            merge(PRODUCTS, _products_after_sale(shop.read(PRODUCTS), sold)),
-            merge(CUSTOMERS, increased_by(shop.read(CUSTOMERS), "loyalty_points", earnings)),
+            update(PRODUCTS, _products_after_sale(shop.read(PRODUCTS), sold)),
+            update(CUSTOMERS, increased_by(shop.read(CUSTOMERS), "loyalty_points", earnings)),
             append(RECEIPTS, receipts),
             append(REJECTED_REQUESTS, decided.where(F.col("reason").isNotNull())),
             append(STOCK_DEDUCTIONS, sold.withColumn("sold_at", moment(now))),
@@ -132,8 +133,9 @@ def plan_placement(shop: Shop, requests: DataFrame, now: datetime) -> Planned:
 
 def _split_off_served(requests: DataFrame, shop: Shop) -> tuple[DataFrame, DataFrame]:
     """The requests that are new, each once, and the receipts of those that were placed before."""
-    distinct, placed = distinct_requests(requests), history_near(shop, RECEIPTS, requests)
-    rejected = history_near(shop, REJECTED_REQUESTS, requests)
+    distinct = distinct_requests(requests)
+    placed = history_near(shop, RECEIPTS, "request_id", requests)
+    rejected = history_near(shop, REJECTED_REQUESTS, "request_id", requests)
     served = placed.select("request_id").union(rejected.select("request_id"))
     receipts = placed.join(distinct, "request_id", "left_semi")
     return distinct.join(served, "request_id", "left_anti"), receipts
@@ -180,10 +182,10 @@ def _sales_by_product(lines: DataFrame) -> DataFrame:
 
 
 def _products_after_sale(products: DataFrame, sold: DataFrame) -> DataFrame:
-    """The sold products with their new stock, after a last check that none is oversold."""
+    """The products with their new stock, after a last check that none is oversold."""
     taken = sold.select("product_id", -F.col("units_sold"))
     after = increased_by(products, "stock_quantity", taken)
-    is_covered = F.col("stock_quantity") >= 0
+    is_covered = F.col("changed") & (F.col("stock_quantity") >= 0)
     covered, expected = after.agg(F.count_if(is_covered), sold.agg(F.count("*")).scalar()).first()
     if covered != expected:
         raise IntegrityError(f"Stock covers only {covered} of {expected} sold products")

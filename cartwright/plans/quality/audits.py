@@ -22,8 +22,8 @@ from cartwright.model.raw import (
 )
 from cartwright.model.shop import CATEGORIES, CUSTOMERS, ORDERS, PRODUCTS, SHOP_TABLES, TAGS
 from cartwright.model.table import Table, Violation, fields
+from cartwright.operators.frames import union_all
 from cartwright.operators.integrity import lacking_parent
-from cartwright.operators.keys import union_all
 from cartwright.sources.warehouse import Shop, Warehouse
 
 COLUMN_RULES = ("required", "length", "range", "format")

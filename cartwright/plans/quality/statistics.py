@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cartwright.model.shop import CUSTOMERS, ORDER_EVENTS, ORDER_ITEMS, ORDERS, PRODUCTS
 from cartwright.model.table import Table, fields
-from cartwright.operators.keys import union_all
+from cartwright.operators.frames import union_all
 from cartwright.sources.warehouse import Shop, Warehouse
 
 KEY_COLUMNS = {

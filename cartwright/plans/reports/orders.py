@@ -18,6 +18,7 @@ from cartwright.model.shop import (
     ORDER_STATUSES,
     ORDERS,
 )
+from cartwright.operators.frames import stacked
 from cartwright.operators.ordered import first_rows_per_key
 from cartwright.plans.selections import events_of
 from cartwright.sources.warehouse import Shop
@@ -45,8 +46,7 @@ def orders_with_events(spark: SparkSession, data_dir: str) -> DataFrame:
     # Spark can split one order's many events over tasks in an inner join, but not in a left join.
     without_events = orders.join(events.select("order_id").distinct(), "order_id", "left_anti")
     return (
-        orders.join(events, "order_id")
-        .unionByName(without_events, allowMissingColumns=True)
+        stacked(orders.join(events, "order_id"), without_events)
         .orderBy("order_id", "event_id")
         .withColumn("source_ip", format_address(F.col("source_ip")))
     )

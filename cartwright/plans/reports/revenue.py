@@ -29,6 +29,7 @@ from cartwright.functions.money import TOTAL, total
 from cartwright.functions.times import Period, utc_month
 from cartwright.model.shop import ACCEPTED_EVENT_TYPES, CUSTOMERS
 from cartwright.model.table import Table, fields
+from cartwright.operators.frames import stacked
 from cartwright.operators.keys import key_range
 from cartwright.operators.ordered import first_rows, first_rows_per_key
 from cartwright.plans.selections import (
@@ -207,8 +208,7 @@ def order_measures(shop: Shop, terms: ReportTerms) -> DataFrame:
     orders = paid_orders(shop, terms.period)
     events = events_of(shop, terms.event_types).select("order_id", F.lit(1).alias("events"))
     return (
-        orders.unionByName(sales_covering(shop, terms.period), allowMissingColumns=True)
-        .unionByName(events, allowMissingColumns=True)
+        stacked(orders, sales_covering(shop, terms.period), events)
         .where(key_range(orders, "order_id"))
         .groupBy("order_id")
         .agg(

@@ -96,9 +96,8 @@ def sales_covering(shop: Shop, period: Period) -> DataFrame:
     return line_sales(shop)
 
 
-def history_near(shop: Shop, history: Table, batch: DataFrame) -> DataFrame:
-    """The records of earlier runs that could have the key of a row of the batch."""
-    (key,) = history.key
+def history_near(shop: Shop, history: Table, key: str, batch: DataFrame) -> DataFrame:
+    """The records of earlier runs that could share a key with a row of the batch."""
     rows = shop.read(history)
     return rows.where(key_range(batch, key)) if shop.is_published(history) else rows
 

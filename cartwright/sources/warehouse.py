@@ -34,7 +34,7 @@ MAX_UPDATE_PARTS = 8
 class Change(NamedTuple):
     """Rows that are to be written to a table."""
 
-    mode: Literal["replace", "append", "merge", "rewrite"]
+    mode: Literal["replace", "append", "merge", "update", "rewrite"]
     table: Table
     rows: DataFrame
     quarantine: Table | None = None
@@ -69,6 +69,11 @@ def merge(table: Table, rows: DataFrame) -> Change:
     return Change("merge", table, rows)
 
 
+def update(table: Table, rows: DataFrame) -> Change:
+    """The rows are the table's whole next state. Their column ``changed`` marks what differs."""
+    return Change("update", table, rows)
+
+
 def rewrite(table: Table, rows: DataFrame) -> Change:
     """The table's own rows move to new files. What was derived from them stays up to date."""
     return Change("rewrite", table, rows)
@@ -243,12 +248,12 @@ class Warehouse(Shop):
         logger.info("Writing %s (%s)", table.name, mode)
         if quarantine:
             return self._write_divided(table, quarantine, rows)
-        return {table.name: self._write_table(mode, table, table.conform(rows))}
+        return {table.name: self._write_table(mode, table, rows)}
 
     def _write_table(self, mode: str, table: Table, rows: DataFrame) -> Published:
         """A table is written whole the first time, so that it no longer depends on its export.
 
-        Later appends and merges write only their own rows.
+        Later appends, merges and updates write only their own rows.
         """
         before = self.release.tables.get(table.name)
         if mode == "rewrite":
@@ -256,13 +261,13 @@ class Warehouse(Shop):
         if before and mode == "append":
             parts = [*before.parts, self._write_part(table, rows)]
             return Published.of(table, parts, before.updates)
-        if before and mode == "merge" and len(before.updates) < MAX_UPDATE_PARTS:
-            updates = [*before.updates, self._write_part(table, rows)]
-            return Published.of(table, before.parts, updates)
+        if before and mode in ("merge", "update") and len(before.updates) < MAX_UPDATE_PARTS:
+            part = self._write_part(table, rows.where("changed") if mode == "update" else rows)
+            return Published.of(table, before.parts, [*before.updates, part])
         if mode == "append":
-            rows = self.read(table).unionByName(rows)
+            rows = self.read(table).unionByName(table.conform(rows))
         elif mode == "merge":
-            rows = _merged(table, self.read(table), rows)
+            rows = _merged(table, self.read(table), table.conform(rows))
         return Published.of(table, [self._write_part(table, rows)])
 
     def _write_divided(
@@ -280,7 +285,7 @@ class Warehouse(Shop):
         }
 
     def _write_part(self, table: Table, rows: DataFrame) -> str:
-        part = self._new_part(table)
+        part, rows = self._new_part(table), table.conform(rows)
         if table.sparse:
             rows = rows.hint("rebalance")
         writer = rows.write.format(table.file_format).partitionBy(*table.partition_by)

@@ -9,6 +9,7 @@ from cartwright.functions.times import MICROS_PER_SECOND, micros_between, utc_da
 from cartwright.model.raw import EVENT_FEED
 from cartwright.model.shop import ACCEPTED_EVENT_TYPES, ORDER_EVENTS, ORDERS
 from cartwright.model.table import Derived, Table, fields
+from cartwright.operators.keys import key_range
 from cartwright.plans.ingest.admission import quarantine_of
 from cartwright.plans.ingest.events import judge_messages
 from cartwright.plans.reports.revenue import ReportTerms, monthly_customer_revenue, wanted_sales
@@ -66,9 +67,10 @@ def stream_ingest_events(
     warehouse = Warehouse(spark, data_dir, out_dir)
 
     def plan_batch(messages: DataFrame) -> list[Change]:
-        # A small batch finds its orders in one scan this way, without shuffling all the others.
-        named = messages.select(F.col("order_id").alias("id")).distinct()
-        orders = materialize(warehouse.read(ORDERS).select("id").join(named, "id", "left_semi"))
+        # A small batch finds its orders in a short scan this way, without shuffling all the others.
+        named = messages.select(F.col("order_id").alias("id"))
+        nearby = warehouse.read(ORDERS).select("id").where(key_range(named, "id"))
+        orders = materialize(nearby.join(named.distinct(), "id", "left_semi"))
         judged = materialize(judge_messages(messages, orders))
         is_sound = F.col("outcome").isNull()
         return [

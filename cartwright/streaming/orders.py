@@ -16,12 +16,13 @@ def stream_order_requests(
     data_dir: str,
     requests_dir: str,
     out_dir: str | None = None,
-    pace: Pace = Pace(),
+    pace: Pace = Pace(max_bytes=None),
 ) -> DataFrame:
     """Serve the Parquet files of requests that arrive in ``requests_dir``, without overselling.
 
     Each batch is placed like a run of ``place_orders``, against the stock that the batches before
-    it left. If files arrive in request order, the outcome is that of one run over all of them.
+    it left. If files arrive in request order, the outcome is that of one run over all of them. By
+    default a batch takes all waiting files, so the order among those does not matter.
 
     Returns what has been sold of every product through requests, and its remaining stock.
     """

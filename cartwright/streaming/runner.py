@@ -27,19 +27,20 @@ class Pace:
 
     Without ``interval``, a stream handles the files that have arrived and returns, and the next
     call goes on from there. With one, such as ``"1 minute"``, it runs until it is stopped.
-    ``max_files`` takes the place of ``max_bytes`` if it is given.
+    ``max_files`` takes the place of ``max_bytes`` if it is given. Without either, a batch holds
+    all the files that are waiting.
     """
 
     interval: str | None = None
     max_files: int | None = None
-    max_bytes: int = 64 * 2**30
+    max_bytes: int | None = 64 * 2**30
 
     def reader(self, spark: SparkSession) -> DataStreamReader:
         """A reader of arriving files that does not pass over files with an old timestamp."""
         reader = spark.readStream.option("maxFileAge", "36500d")
         if self.max_files:
             return reader.option("maxFilesPerTrigger", self.max_files)
-        return reader.option("maxBytesPerTrigger", self.max_bytes)
+        return reader.option("maxBytesPerTrigger", self.max_bytes) if self.max_bytes else reader
 
 
 def read_stream(warehouse: Warehouse, table: Table, pace: Pace) -> DataFrame:

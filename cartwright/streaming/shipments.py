@@ -14,6 +14,7 @@ from cartwright.functions.times import MICROS_PER_SECOND, micros_between
 from cartwright.model.raw import EVENT_FEED
 from cartwright.model.table import Table, fields
 from cartwright.operators.running import last_before, with_running
+from cartwright.plans.selections import history_near
 from cartwright.sources.scratch import materialize
 from cartwright.sources.warehouse import Change, Warehouse, append, merge
 from cartwright.streaming.runner import Pace, first_deliveries, read_stream, run_stream
@@ -48,7 +49,8 @@ def stream_paid_to_shipped(
     warehouse = Warehouse(spark, data_dir, out_dir)
 
     def plan_batch(new: DataFrame) -> list[Change]:
-        paired = _paired_again(warehouse.read(MILESTONES).unionByName(new), new, within)
+        known = history_near(warehouse, MILESTONES, "order_id", new).unionByName(new)
+        paired = _paired_again(known, new, within)
         return [append(MILESTONES, new), merge(PAYMENT_SHIPMENTS, paired)]
 
     milestones = (

@@ -9,10 +9,13 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from cartwright.model.raw import EVENT_FEED, ORDER_REQUESTS, PRODUCT_INTAKE
+from cartwright.model.raw import EVENT_FEED, ORDER_REQUESTS, PRODUCT_INTAKE, RAW_TABLES
 from cartwright.model.shop import CUSTOMERS, SHOP_TABLES
+from cartwright.plans.ingest.events import judge_messages
+from cartwright.plans.ingest.orders import load_orders_with_lines
 from cartwright.plans.ingest.users import IMPORTED_USERS, IMPORTED_USERS_QUARANTINE
 from cartwright.plans.ordering.placement import RECEIPTS, REJECTED_REQUESTS
+from cartwright.sources.warehouse import Warehouse
 from cartwright.sql_definitions import load_definitions
 from cartwright.streaming import events
 from cartwright.streaming.orders import stream_order_requests
@@ -28,13 +31,13 @@ FILE_BY_FILE = Pace(max_files=1)
 
 
 class Inbox:
-    """A folder with a shop's stored tables, in which one raw input arrives file by file."""
+    """A folder with a shop's tables, in which one raw input arrives file by file."""
 
     def __init__(self, folder, data_dir, table):
         self.data_dir, self.table = str(folder), table
         self.path = folder / table.export_name
         self.path.mkdir(parents=True)
-        for each in SHOP_TABLES:
+        for each in {*SHOP_TABLES, *RAW_TABLES} - {table}:
             (folder / each.export_name).symlink_to(Path(data_dir, each.export_name))
 
     def deliver(self, rows):
@@ -88,6 +91,39 @@ def test_each_message_is_logged_or_quarantined_once(spark, awkward_dir, tmp_path
     assert sorted(logged + quarantined) == sorted({(each["message_id"],) for each in messages})
 
 
+def test_a_running_stream_sees_orders_that_its_source_publishes(
+    spark, shop, tmp_path, out_dir, monkeypatch
+):
+    shop.customer(1)
+    shop.order_intake(1, order_lines=[])
+    for message_id in (1, 2):
+        shop.message(message_id, order_id=1)
+    inbox, source = Inbox(tmp_path / "inbox", shop.write(), EVENT_FEED), str(tmp_path / "source")
+    for message in read_export(shop.folder, EVENT_FEED):
+        inbox.deliver([message])
+    Warehouse(spark, inbox.data_dir, source).publish()
+
+    def judge_while_orders_are_loaded(messages, orders):
+        load_orders_with_lines(spark, source, source)
+        return judge_messages(messages, orders)
+
+    monkeypatch.setattr(events, "judge_messages", judge_while_orders_are_loaded)
+    assert events.stream_ingest_events(spark, source, out_dir, FILE_BY_FILE).count() == 1
+    assert stored(spark, out_dir, events.FEED_LOG_QUARANTINE, "outcome") == [("orphan",)]
+
+
+def test_files_of_requests_that_wait_together_may_be_in_any_order(spark, shop, tmp_path, out_dir):
+    shop.customer(1)
+    shop.product(1, stock_quantity=1)
+    for request_id in (2, 1):
+        shop.request(request_id, basket((1, 1)))
+    inbox = Inbox(tmp_path / "inbox", shop.write(), ORDER_REQUESTS)
+    for request in read_export(shop.folder, ORDER_REQUESTS):
+        inbox.deliver([request])
+    stream_order_requests(spark, inbox.data_dir, str(inbox.path), out_dir)
+    assert stored(spark, out_dir, RECEIPTS, "request_id") == [(1,)]
+
+
 def test_streamed_requests_are_served_as_if_one_by_one(
     spark, sample_dir, tmp_path, out_dir, crashing
 ):

@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 from cartwright.errors import JobError
 from cartwright.model.shop import CUSTOMERS, PRODUCTS
 from cartwright.model.table import Table, fields
+from cartwright.operators.adjustments import increased_by
 from cartwright.plans.maintenance.layout import compact_tables
 from cartwright.session import apply_job_settings
 from cartwright.sources import warehouse as warehouse_module
 from cartwright.sources.scratch import materialize, scratch_scope, shared_folder
-from cartwright.sources.warehouse import Shop, Warehouse, append, merge, replace
+from cartwright.sources.warehouse import Shop, Warehouse, append, merge, replace, update
 from tests.support.comparison import frame, rows_of, stored
 
 LEFT = Table("left_side", fields(id="bigint", value="bigint"), key=("id",))
@@ -41,6 +42,17 @@ def test_appends_and_merges_add_up_across_a_rewrite(spark, warehouse, out_dir, p
         assert stored(spark, out_dir, LEFT) == sorted(expected.items())
 
 
+def test_an_update_writes_everything_once_and_then_only_what_changed(spark, shop, out_dir, pairs):
+    for key in (1, 2, 3):
+        shop.customer(key)
+    warehouse = Warehouse(spark, shop.write(), out_dir)
+    for _ in range(2):
+        credited = increased_by(warehouse.read(CUSTOMERS), "loyalty_points", pairs((2, 5), (2, 1)))
+        warehouse.publish([update(CUSTOMERS, credited)])
+    assert stored(spark, out_dir, CUSTOMERS, "id", "loyalty_points") == [(1, 0), (2, 12), (3, 0)]
+    assert spark.read.parquet(f"{out_dir}/{CUSTOMERS.name}").count() == 3 + 1
+
+
 def test_a_failed_write_publishes_none_of_the_tables(spark, warehouse, out_dir, pairs):
     warehouse.publish([replace(LEFT, pairs((1, 1)))])
     failing = spark.range(1).withColumn("value", F.raise_error(F.lit("simulated failure")))
@@ -156,6 +168,13 @@ def test_compaction_keeps_the_rows_and_leaves_tidy_tables_alone(spark, warehouse
     assert Shop(spark, out_dir).is_current(SUMMARY)
 
 
+def test_compaction_restores_the_order_of_keys(spark, warehouse, out_dir, pairs):
+    shuffled = pairs((3, 0), (1, 0), (2, 0))
+    warehouse.publish([replace(LEFT, shuffled), replace(SUMMARY, shuffled)])
+    assert rows_of(compact_tables(spark, out_dir, max_parts=0)) == [(LEFT.name, 1)]
+    assert [row.id for row in Shop(spark, out_dir).read(LEFT).collect()] == [1, 2, 3]
+
+
 def test_intermediate_results_go_to_the_checkpoint_folder(spark):
     (file,) = materialize(spark.range(3, numPartitions=1)).inputFiles()
     assert spark.conf.get("spark.checkpoint.dir") in file
