@@ -160,35 +160,42 @@ def replace_member(text: Column, name: str, value: Column) -> Column:
 def indented(text: Column) -> Column:
     """Well-formed JSON with one member or element per line and two spaces per level.
 
-    Spark cannot indent a variant, so this runs in Python. It moves tokens rather than parsing
-    values, which keeps every digit of a number and the order of members.
+    Spark cannot indent a variant, so this runs in Python. Names and scalars are lifted out as they
+    are spelled, which keeps every digit of a number. What is left is the document's shape, and a
+    batch has few of those to lay out.
     """
-    tokens = re.compile(r'"[^"\\]*(?:\\.[^"\\]*)*"|\{\s*\}|\[\s*\]|[{}\[\],:]|[^\s{}\[\],:]+')
+    scalars = re.compile(r'("[^"\\]*(?:\\.[^"\\]*)*"|[^\s{}\[\],:]+)')
 
-    def indent(document: str) -> str:
+    def laid_out(shape: str) -> str:
         pieces, line_break = [], "\n"
-        for token in tokens.findall(document):
-            if token == ":":
-                token = ": "
-            elif token == ",":
-                token += line_break
-            elif token in ("{", "["):
+        for token in re.findall(r"\{\}|\[\]|.", "".join(shape.split())):
+            if token in ("{", "["):
                 line_break += "  "
                 token += line_break
             elif token in ("}", "]"):
                 line_break = line_break[:-2]
                 token = line_break + token
-            elif token[0] in "{[":
-                token = token[0] + token[-1]
-            elif "\\u" in token:
-                unescaped = json.dumps(json.loads(token), ensure_ascii=False)
-                token = unescaped.encode(errors="backslashreplace").decode()
+            elif token == ",":
+                token += line_break
             pieces.append(token)
-        return "".join(pieces)
+        return "".join(pieces).replace(":", ": ")
+
+    def unescaped(scalar: str) -> str:
+        if "\\u" not in scalar:
+            return scalar
+        readable = json.dumps(json.loads(scalar), ensure_ascii=False)
+        return readable.encode(errors="backslashreplace").decode()
 
     @F.pandas_udf("string")
     def indent_json(documents: pd.Series) -> pd.Series:
-        # Logs repeat a few payloads very often. The cache lasts for one batch.
+        template_for = cache(laid_out)
+
+        def indent(document: str) -> str:
+            pieces = scalars.split(document)
+            values = map(unescaped, pieces[1::2]) if "\\u" in document else pieces[1::2]
+            return template_for("%s".join(pieces[::2])) % tuple(values)
+
+        # Logs also repeat a few whole payloads very often.
         return documents.map(cache(indent), na_action="ignore")
 
     return indent_json(text)

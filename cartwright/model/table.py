@@ -89,6 +89,7 @@ class Table:
     An ``exported`` table is read from the input folder until a job has published it. Any other
     table is made by the jobs and is empty until then. A ``sparse`` table gets a few rows from each
     of many tasks, so they are gathered before writing rather than left in as many tiny files. A
+    table ``in_key_order`` is sorted before writing, so that a lookup can skip most of its files. A
     table that is ``built_from`` others, such as an index, is outdated once any of them changes.
     """
 
@@ -102,6 +103,7 @@ class Table:
     built_from: tuple["Table", ...] = ()
     exported: bool = False
     sparse: bool = False
+    in_key_order: bool = False
     partition_by: tuple[str, ...] = ()
     file_format: str = "parquet"
 

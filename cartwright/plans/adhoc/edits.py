@@ -19,8 +19,9 @@ from cartwright.operators.integrity import colliding_values, with_broken_rule
 from cartwright.operators.keys import with_new_ids
 from cartwright.plans.adhoc.queries import query_result
 from cartwright.plans.maintenance.cascades import plan_delete
+from cartwright.sources.changes import append, merge
 from cartwright.sources.scratch import materialize
-from cartwright.sources.warehouse import Shop, Warehouse, append, merge
+from cartwright.sources.warehouse import Shop, Warehouse
 
 
 def insert_rows(

@@ -10,8 +10,9 @@ from cartwright.operators.adjustments import updated_from
 from cartwright.operators.ordered import with_position
 from cartwright.operators.running import max_before, with_running_overall
 from cartwright.plans.catalog.browse import CHEAPEST_FIRST
+from cartwright.sources.changes import update
 from cartwright.sources.scratch import materialize
-from cartwright.sources.warehouse import Warehouse, update
+from cartwright.sources.warehouse import Warehouse
 
 
 def separate_equal_prices(

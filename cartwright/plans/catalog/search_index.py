@@ -9,18 +9,21 @@ from cartwright.model.shop import PRODUCTS
 from cartwright.model.table import Table, fields
 from cartwright.operators.integrity import having_parent
 from cartwright.operators.relevance import document_frequencies, term_frequencies, term_occurrences
+from cartwright.sources.changes import Change, Planned, merge, replace
 from cartwright.sources.scratch import materialize
-from cartwright.sources.warehouse import Change, Planned, Shop, Warehouse, merge, replace
+from cartwright.sources.warehouse import Shop, Warehouse
 
 POSTINGS = Table(
     "search_postings",
     fields(term="string", product_id="bigint", tf="bigint"),
+    key=("term", "product_id"),
     built_from=(PRODUCTS,),
+    in_key_order=True,
 )
-TERMS = Table("search_terms", fields(term="string", df="bigint"))
-INDEX_SIZE = Table("search_index_size", fields(products_count="bigint"))
+"""One term's rows lie together, and a common term spans several files."""
 
-_ENTRY = ["term", "product_id"]
+TERMS = Table("search_terms", fields(term="string", df="bigint"), key=("term",), in_key_order=True)
+INDEX_SIZE = Table("search_index_size", fields(products_count="bigint"))
 
 
 def searchable_text() -> Column:
@@ -44,7 +47,14 @@ def plan_index(shop: Shop) -> Planned:
     """The postings of the whole catalogue, and the changes that make them the index."""
     products = shop.read(PRODUCTS)
     postings = materialize(product_postings(products))
-    return Planned(postings, _index_changes(postings, document_frequencies(postings), products))
+    return Planned(
+        postings,
+        [
+            replace(POSTINGS, postings),
+            replace(TERMS, document_frequencies(postings)),
+            _index_size(products),
+        ],
+    )
 
 
 def build_search_index(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -59,8 +69,9 @@ def refresh_search_index(
 ) -> DataFrame:
     """Apply the new titles and descriptions of ``product_intake`` to catalogue and index.
 
-    Only the edited products are tokenised again; a warehouse without an index gets one first.
-    Returns the entries whose count changed, with 0 for a term that was or now is absent.
+    Only the edited products are tokenised again, and only the entries that differ are written. A
+    warehouse without an index gets one first. Returns the entries whose count changed, with 0 for
+    a term that was or now is absent.
     """
     warehouse = Warehouse(spark, data_dir, out_dir)
     if not warehouse.is_current(POSTINGS):
@@ -70,34 +81,30 @@ def refresh_search_index(
 
     old = having_parent(postings, "product_id", edited).withColumnRenamed("tf", "old_tf")
     new = product_postings(edited).withColumnRenamed("tf", "new_tf")
-    compared = old.join(new, _ENTRY, "full").fillna(0, ["old_tf", "new_tf"])
+    compared = old.join(new, list(POSTINGS.key), "full").fillna(0, ["old_tf", "new_tf"])
     changed = materialize(compared.where(F.col("old_tf") != F.col("new_tf")))
 
-    index = _index_changes(
-        _postings_after(postings, changed), _terms_after(warehouse.read(TERMS), changed), products
+    terms = _affected_terms(warehouse.read(TERMS), changed)
+    warehouse.publish(
+        [
+            merge(PRODUCTS, edited),
+            merge(POSTINGS, changed.withColumnRenamed("new_tf", "tf"), remove_if=F.col("tf") == 0),
+            merge(TERMS, terms, remove_if=F.col("df") == 0),
+            _index_size(products),
+        ]
     )
-    warehouse.publish([merge(PRODUCTS, edited), *index])
     return changed
 
 
-def _index_changes(postings: DataFrame, terms: DataFrame, products: DataFrame) -> list[Change]:
-    """Replace the index. One term's rows lie together, and a common term spans several files."""
-    return [
-        replace(POSTINGS, postings.orderBy(*_ENTRY)),
-        replace(TERMS, terms.orderBy("term")),
-        replace(INDEX_SIZE, products.agg(F.count("*").alias("products_count"))),
-    ]
-
-
-def _postings_after(postings: DataFrame, changed: DataFrame) -> DataFrame:
-    remaining = changed.where(F.col("new_tf") > 0).select(*_ENTRY, F.col("new_tf").alias("tf"))
-    return postings.join(changed, _ENTRY, "left_anti").unionByName(remaining)
+def _index_size(products: DataFrame) -> Change:
+    return replace(INDEX_SIZE, products.agg(F.count("*").alias("products_count")))
 
 
-def _terms_after(terms: DataFrame, changed: DataFrame) -> DataFrame:
-    gained = F.when(F.col("old_tf") == 0, 1).when(F.col("new_tf") == 0, -1).otherwise(0)
-    counts = terms.unionByName(changed.select("term", gained.alias("df")))
-    return counts.groupBy("term").agg(F.sum("df").alias("df")).where(F.col("df") > 0)
+def _affected_terms(terms: DataFrame, changed: DataFrame) -> DataFrame:
+    """The new ``df`` of each term that has gained or lost products."""
+    gain = F.count_if(F.col("old_tf") == 0) - F.count_if(F.col("new_tf") == 0)
+    gains = changed.groupBy("term").agg(gain.alias("gain")).where(F.col("gain") != 0)
+    return gains.join(terms, "term", "left").withColumn("df", F.zeroifnull("df") + F.col("gain"))
 
 
 def _edited_products(products: DataFrame, batch: DataFrame) -> DataFrame:

@@ -8,8 +8,9 @@ from cartwright.functions.json_values import indented
 from cartwright.model.shop import CUSTOMERS, ORDER_EVENTS, ORDER_ITEMS, ORDERS
 from cartwright.model.table import Table, fields
 from cartwright.operators.running import joined_texts
+from cartwright.sources.changes import replace
 from cartwright.sources.scratch import materialize
-from cartwright.sources.warehouse import Shop, Warehouse, replace
+from cartwright.sources.warehouse import Shop, Warehouse
 
 EVENT_LOG_EXPORT = Table(
     "event_log", fields(id="bigint", event_type="string", source_ip="string", payload="string")

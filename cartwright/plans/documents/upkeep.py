@@ -18,8 +18,9 @@ from cartwright.operators.keys import with_new_ids
 from cartwright.plans.documents import queries
 from cartwright.plans.documents.exports import EVENT_LOG_EXPORT, readable_event_log
 from cartwright.plans.selections import events_of
+from cartwright.sources.changes import Planned, append, replace, update
 from cartwright.sources.scratch import materialize
-from cartwright.sources.warehouse import Planned, Shop, Warehouse, append, replace, update
+from cartwright.sources.warehouse import Shop, Warehouse
 
 # The event that marks an order as checked.
 MARKER_TYPE = "json_checked"

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from cartwright.model.table import Table
 from cartwright.operators.keys import first_holders, with_new_ids
+from cartwright.sources.changes import Change, merge
 from cartwright.sources.scratch import materialize
-from cartwright.sources.warehouse import Change, merge
 
 
 def judge(batch: DataFrame, broken_rule: Column, has_parents: Column | None = None) -> DataFrame:

@@ -9,7 +9,8 @@ from cartwright.functions.times import batch_time, parse_date
 from cartwright.model.raw import CUSTOMER_INTAKE
 from cartwright.model.shop import CUSTOMERS
 from cartwright.plans.ingest.admission import admit, if_loaded, is_loaded, judge, quarantine
-from cartwright.sources.warehouse import Planned, Shop, Warehouse, append
+from cartwright.sources.changes import Planned, append
+from cartwright.sources.warehouse import Shop, Warehouse
 
 
 def load_customers(

@@ -10,7 +10,8 @@ from cartwright.model.table import Table, fields
 from cartwright.operators.keys import with_match
 from cartwright.plans.ingest.admission import admit, if_loaded, is_loaded, judge, quarantine
 from cartwright.plans.selections import history_near
-from cartwright.sources.warehouse import Planned, Shop, Warehouse, append
+from cartwright.sources.changes import Planned, append
+from cartwright.sources.warehouse import Shop, Warehouse
 
 MESSAGE_OUTCOMES = Table(
     "message_outcomes",

@@ -12,7 +12,8 @@ from cartwright.model.shop import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, line
 from cartwright.operators.integrity import lacking_parent
 from cartwright.operators.keys import with_match, with_new_ids
 from cartwright.plans.ingest.admission import admit, if_loaded, is_loaded, judge, quarantine
-from cartwright.sources.warehouse import Planned, Shop, Warehouse, append
+from cartwright.sources.changes import Planned, append
+from cartwright.sources.warehouse import Shop, Warehouse
 
 
 def load_orders_with_lines(

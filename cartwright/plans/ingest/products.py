@@ -13,8 +13,9 @@ from cartwright.model.raw import PRODUCT_INTAKE
 from cartwright.model.shop import PRODUCTS
 from cartwright.operators.keys import with_new_ids
 from cartwright.plans.ingest.admission import admit, if_loaded, is_loaded, judge, quarantine
+from cartwright.sources.changes import Planned, append, merge
 from cartwright.sources.scratch import materialize
-from cartwright.sources.warehouse import Planned, Shop, Warehouse, append, merge
+from cartwright.sources.warehouse import Shop, Warehouse
 
 
 def load_products(

@@ -8,7 +8,8 @@ from cartwright.model.shop import GENERATIONS, ORDER_ITEMS, SHOP_TABLES
 from cartwright.model.table import Table
 from cartwright.operators.frames import stacked, union_all
 from cartwright.operators.integrity import with_broken_rule
-from cartwright.sources.warehouse import Shop, Warehouse, replace
+from cartwright.sources.changes import replace
+from cartwright.sources.warehouse import Shop, Warehouse
 
 QUARANTINES = {table: table.quarantine("broken_rule") for table in SHOP_TABLES}
 

@@ -8,9 +8,10 @@ from cartwright.model.raw import USER_CSV_LINES
 from cartwright.model.rules import max_characters
 from cartwright.model.shop import CUSTOMERS
 from cartwright.model.table import Field, Rule, Table, fields
+from cartwright.sources.changes import replace
 from cartwright.sources.scratch import materialize
 from cartwright.sources.user_csv import NULL_MARKER, read_lines, target_table, with_user_fields
-from cartwright.sources.warehouse import Shop, Warehouse, replace
+from cartwright.sources.warehouse import Shop, Warehouse
 
 _EMAIL_GIVEN = Rule("required", lambda email: email != NULL_MARKER)
 _REJECTED_LINE = fields(file_path="string", raw_line="string", broken_rule="string")

@@ -5,7 +5,8 @@ from typing import NamedTuple
 
 from cartwright.model.table import Table, fields
 from cartwright.operators.frames import single_row
-from cartwright.sources.warehouse import Warehouse, merge
+from cartwright.sources.changes import merge
+from cartwright.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 

@@ -6,15 +6,13 @@ from pyspark.sql import functions as F
 from cartwright.model.shop import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, SHOP_TABLES, children_of
 from cartwright.model.table import Table, fields
 from cartwright.operators.frames import union_all
-from cartwright.operators.integrity import (
-    having_parent,
-    lacking_parent,
-    with_changed_ids,
-    with_child_rows,
-)
+from cartwright.operators.integrity import having_parent, with_changed_ids, with_child_rows
+from cartwright.operators.keys import with_match
 from cartwright.operators.ordered import with_position
 from cartwright.session import run_concurrently
-from cartwright.sources.warehouse import Planned, Shop, Warehouse, replace
+from cartwright.sources.changes import Change, Planned, delete, replace
+from cartwright.sources.scratch import materialize
+from cartwright.sources.warehouse import Shop, Warehouse
 
 ID_MAPS = {
     table: Table(f"{table.name}_id_map", fields(old_id="bigint", new_id="bigint"), key=("old_id",))
@@ -36,20 +34,22 @@ def plan_delete(shop: Shop, table: Table, condition: Column) -> Planned:
         if not key.cascades
     ]
     if blocking:
-        candidates = with_child_rows(candidates, union_all(blocking))
+        candidates = materialize(with_child_rows(candidates, union_all(blocking)))
         deleted = candidates.where(F.col("child_rows") == 0)
-        kept = rows.join(deleted, "id", "left_anti")
+        changes = [_delete_naming(shop, table, "id", deleted)]
     else:
         deleted = candidates = candidates.withColumn("child_rows", F.lit(0).cast("bigint"))
-        kept = rows.where(~condition.eqNullSafe(True))
+        changes = [delete(table, rows, condition)]
 
-    cascades = [
-        replace(child, lacking_parent(shop.read(child), key.column, deleted))
-        for child, key in children_of(table)
-        if key.cascades
-    ]
-    result = candidates.withColumn("deleted", F.col("child_rows") == 0)
-    return Planned(result, [replace(table, kept), *cascades])
+    for child, key in children_of(table):
+        if key.cascades:
+            changes.append(_delete_naming(shop, child, key.column, deleted))
+    return Planned(candidates.withColumn("deleted", F.col("child_rows") == 0), changes)
+
+
+def _delete_naming(shop: Shop, table: Table, column: str, deleted: DataFrame) -> Change:
+    rows = with_match(shop.read(table), "is_named", column, deleted.select("id"))
+    return delete(table, rows, F.col("is_named"))
 
 
 def purge_cancelled_orders(

@@ -26,8 +26,9 @@ from cartwright.plans.ingest.products import plan_product_load
 from cartwright.plans.ordering.placement import plan_placement
 from cartwright.plans.quality.statistics import TABLE_STATISTICS, exact_statistics
 from cartwright.plans.reports.revenue import REVENUE_REPORT, ReportTerms, revenue_report
+from cartwright.sources.changes import Planned, append, replace
 from cartwright.sources.scratch import materialize, scratch_scope
-from cartwright.sources.warehouse import Planned, Shop, Warehouse, append, replace
+from cartwright.sources.warehouse import Shop, Warehouse
 
 logger = logging.getLogger(__name__)
 

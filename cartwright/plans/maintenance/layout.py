@@ -13,12 +13,12 @@ from cartwright.model.layouts import (
     Layout,
 )
 from cartwright.model.shop import ACCEPTED_EVENT_TYPES
-from cartwright.model.table import Table
 from cartwright.operators.frames import union_all
 from cartwright.plans.catalog.browse import BUDGET
 from cartwright.plans.reports.revenue import REPORT_PERIOD
 from cartwright.plans.selections import PAID_SALES, paid_sales
-from cartwright.sources.warehouse import Shop, Warehouse, replace, rewrite
+from cartwright.sources.changes import replace
+from cartwright.sources.warehouse import Shop, Warehouse
 
 
 def write_clustered_tables(
@@ -59,31 +59,6 @@ def write_paid_sales(spark: SparkSession, data_dir: str, out_dir: str | None = N
     )
 
 
-def compact_tables(spark: SparkSession, warehouse_dir: str, max_parts: int = 16) -> DataFrame:
-    """Rewrite the tables that loads and streams have left in many small parts, in key order.
-
-    That order lets a filter on a range of ids skip most files. With ``max_parts`` 0 every table
-    that has a key is put into it. No row changes, so sorted copies and the search index stay up to
-    date. Returns the rewritten tables, with the parts that they had.
-    """
-    warehouse = Warehouse(spark, out_dir=warehouse_dir)
-    changes, report = [], []
-    for name, published in warehouse.release.tables.items():
-        table, parts = published.as_table(name), len(published.parts) + len(published.updates)
-        if parts > max_parts and (parts > 1 or table.key):
-            changes.append(rewrite(table, _evened_out(warehouse.read(table), table)))
-            report.append((name, parts))
-    if changes:
-        warehouse.publish(changes)
-    return spark.createDataFrame(report, "table_name string, parts_before int")
-
-
-def _evened_out(rows: DataFrame, table: Table) -> DataFrame:
-    if table.key:
-        return rows.orderBy(*table.partition_by, *table.key)
-    return rows.hint("rebalance", *table.partition_by)
-
-
 def _probed(shop: Shop, layout: Layout, probe: Column) -> DataFrame:
     copy = shop.read(layout.table)
     found = copy.where(probe).agg(

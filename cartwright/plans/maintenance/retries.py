@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwright.model.shop import ORDER_EVENTS
+from cartwright.sources.changes import replace
 from cartwright.sources.scratch import materialize
-from cartwright.sources.warehouse import Warehouse, replace
+from cartwright.sources.warehouse import Warehouse
 
 
 def purge_retried_events(

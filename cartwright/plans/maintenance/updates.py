@@ -16,8 +16,9 @@ from cartwright.model.shop import CUSTOMERS, ORDER_ITEMS, ORDER_STATUSES, ORDERS
 from cartwright.model.table import Table, fields
 from cartwright.operators.adjustments import updated_from
 from cartwright.operators.integrity import having_parent
+from cartwright.sources.changes import replace, update
 from cartwright.sources.scratch import materialize
-from cartwright.sources.warehouse import Shop, Warehouse, replace, update
+from cartwright.sources.warehouse import Shop, Warehouse
 
 STOCK_RECONCILIATION = Table(
     "stock_reconciliation",

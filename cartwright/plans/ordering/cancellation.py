@@ -13,8 +13,9 @@ from cartwright.model.shop import CUSTOMERS, ORDER_EVENTS, ORDER_ITEMS, ORDERS,
 from cartwright.operators.adjustments import increased_by
 from cartwright.operators.integrity import having_parent
 from cartwright.operators.keys import with_new_ids
+from cartwright.sources.changes import append, merge, update
 from cartwright.sources.scratch import materialize
-from cartwright.sources.warehouse import Warehouse, append, merge, update
+from cartwright.sources.warehouse import Warehouse
 
 # The event that is logged for every order that this job cancels.
 CANCELLED_EVENT_TYPE = "cancelled"

@@ -21,8 +21,9 @@ from cartwright.plans.ordering.baskets import distinct_requests, priced_lines
 from cartwright.plans.ordering.numbers import COUNTERS, Counters, read_counters, with_order_numbers
 from cartwright.plans.ordering.requests import NOT_ENOUGH_STOCK, checked_requests
 from cartwright.plans.selections import history_near
+from cartwright.sources.changes import Planned, append, replace, update
 from cartwright.sources.scratch import materialize
-from cartwright.sources.warehouse import Planned, Shop, Warehouse, append, replace, update
+from cartwright.sources.warehouse import Shop, Warehouse
 
 # The event that is logged for every placed order.
 PLACED_EVENT_TYPE = "created_by_procedure"

@@ -60,9 +60,13 @@ def orders_ready_to_pack(spark: SparkSession, data_dir: str, status: str = "paid
     )
 
 
-def latest_orders_by_status(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFrame:
+def latest_orders_by_status(
+    spark: SparkSession, data_dir: str, limit: int = 10, statuses: Sequence[str] | None = None
+) -> DataFrame:
     """The newest orders in each status, with the status's place in an order's life."""
-    orders = Shop(spark, data_dir).read(ORDERS)
+    orders = Shop(spark, data_dir).read_arranged(ORDERS_BY_STATUS)
+    if statuses is not None:
+        orders = orders.where(has_label("status", *statuses))
     newest = first_rows_per_key(orders, ["status"], [F.desc("created_at"), F.desc("id")], limit)
     status_no = label_number(F.col("status"), ORDER_STATUSES).alias("status_no")
     return newest.select("id", status_no, "status", "pos", "order_number", "created_at")

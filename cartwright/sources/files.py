@@ -22,6 +22,11 @@ class Folder:
         """Whether the folder has a file or subfolder of that name."""
         return self._files.exists(self._hadoop_path(self._path, name))
 
+    def subfolders(self) -> list[str]:
+        """The names of the folders directly inside."""
+        entries = self._files.listStatus(self._path)
+        return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
+
     def stamp(self, name: str) -> str:
         """A text that changes when a file or subfolder is written anew: its path, time and size."""
         status = self._files.getFileStatus(self._hadoop_path(self._path, name))

@@ -5,8 +5,7 @@ next release file last. Readers follow the newest release, and see all of a job'
 """
 
 import json
-from collections.abc import Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from uuid import uuid4
 
 from cartwright.model.table import Table, fields
@@ -17,8 +16,9 @@ from cartwright.sources.files import Folder
 class Published:
     """A table's shape and its folders within the warehouse, oldest first.
 
-    A row in ``updates`` takes the place of any earlier row with the same key. ``version`` changes
-    whenever the rows may have. ``built_from`` has the versions that a derived table was made of.
+    A row in ``updates`` takes the place of any earlier row with the same key, or removes it.
+    ``version`` changes whenever the rows may have. ``built_from`` has the versions that a derived
+    table was made of.
     """
 
     columns: dict[str, str]
@@ -26,23 +26,32 @@ class Published:
     partition_by: list[str]
     file_format: str
     parts: list[str]
-    updates: list[str]
     version: str
+    updates: list[str] = field(default_factory=list)
+    has_removals: bool = False
     built_from: dict[str, str] = field(default_factory=dict)
 
     @classmethod
-    def of(cls, table: Table, parts: Sequence[str], updates: Sequence[str] = ()) -> "Published":
-        """A new version of the table."""
+    def of(cls, table: Table, parts: list[str]) -> "Published":
+        """A new version of the table that consists of these parts alone."""
         return cls(
             columns=table.columns,
             key=list(table.key),
             partition_by=list(table.partition_by),
             file_format=table.file_format,
-            parts=list(parts),
-            updates=list(updates),
+            parts=parts,
             version=uuid4().hex,
         )
 
+    def with_part(self, part: str) -> "Published":
+        """The next version, with rows appended."""
+        return replace(self, parts=[*self.parts, part], version=uuid4().hex)
+
+    def with_update(self, part: str, removes: bool) -> "Published":
+        """The next version, with rows merged in."""
+        updates, has_removals = [*self.updates, part], self.has_removals or removes
+        return replace(self, updates=updates, has_removals=has_removals, version=uuid4().hex)
+
     def as_table(self, name: str) -> Table:
         """A declaration that is enough to read the table and write it back, without its rules."""
         return Table(

@@ -11,7 +11,6 @@ import dataclasses
 import logging
 from collections.abc import Iterable, Mapping
 from functools import reduce
-from typing import Literal, NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,8 +18,9 @@ from pyspark.sql import functions as F
 
 from cartwright.errors import JobError
 from cartwright.model.layouts import Layout
-from cartwright.model.table import Table
+from cartwright.model.table import Table, fields
 from cartwright.session import apply_job_settings, run_concurrently
+from cartwright.sources.changes import REMOVED, Change, Planned, replace
 from cartwright.sources.files import Folder
 from cartwright.sources.releases import Published, commit_release, newest_release
 from cartwright.sources.scratch import new_folder
@@ -30,53 +30,8 @@ logger = logging.getLogger(__name__)
 MAX_UPDATE_PARTS = 8
 """The merges that a table gathers before it is written whole again."""
 
-
-class Change(NamedTuple):
-    """Rows that are to be written to a table."""
-
-    mode: Literal["replace", "append", "merge", "update", "rewrite"]
-    table: Table
-    rows: DataFrame
-    quarantine: Table | None = None
-
-
-class Planned(NamedTuple):
-    """What a step reports, and the changes that make it true once they are published."""
-
-    result: DataFrame
-    changes: list[Change]
-
-    def rows_for(self, table: Table) -> DataFrame:
-        """The rows that the step would write to one of its tables."""
-        return next(change.rows for change in self.changes if change.table is table)
-
-
-def replace(table: Table, rows: DataFrame, quarantine: Table | None = None) -> Change:
-    """The rows become the table's whole content.
-
-    With a ``quarantine``, those that have a ``broken_rule`` become its content instead.
-    """
-    return Change("replace", table, rows, quarantine)
-
-
-def append(table: Table, rows: DataFrame) -> Change:
-    """The rows, whose keys must be new, are added to the table."""
-    return Change("append", table, rows)
-
-
-def merge(table: Table, rows: DataFrame) -> Change:
-    """The rows take the place of those with the same key, or are added if there are none."""
-    return Change("merge", table, rows)
-
-
-def update(table: Table, rows: DataFrame) -> Change:
-    """The rows are the table's whole next state. Their column ``changed`` marks what differs."""
-    return Change("update", table, rows)
-
-
-def rewrite(table: Table, rows: DataFrame) -> Change:
-    """The table's own rows move to new files. What was derived from them stays up to date."""
-    return Change("rewrite", table, rows)
+MAX_UPDATED_ROWS = 1_000_000
+"""An update of more rows writes its table whole, or every reader would have a large join to do."""
 
 
 class Shop:
@@ -161,10 +116,10 @@ class Shop:
         if not published.updates:
             return rows
         # The updates are settled among themselves, so that the bulk of the table is joined once.
-        updates = (self._read_parts(table, [part]) for part in published.updates)
+        updates = (self._read_parts(_as_updates(table), [part]) for part in published.updates)
         newest = reduce(lambda older, newer: _merged(table, older, newer), updates)
         kept = rows.join(self._read_parts(table, published.updates), list(table.key), "left_anti")
-        return newest.unionByName(kept)
+        return _without_removed(newest).unionByName(kept)
 
     def _read_parts(self, table: Table, parts: list[str]) -> DataFrame:
         if not parts:
@@ -253,22 +208,33 @@ class Warehouse(Shop):
     def _write_table(self, mode: str, table: Table, rows: DataFrame) -> Published:
         """A table is written whole the first time, so that it no longer depends on its export.
 
-        Later appends, merges and updates write only their own rows.
+        Later appends, merges and small updates write only their own rows.
         """
         before = self.release.tables.get(table.name)
+        if not before or mode == "replace":
+            return self._write_whole(mode, table, rows)
         if mode == "rewrite":
-            return dataclasses.replace(before, parts=[self._write_part(table, rows)], updates=[])
-        if before and mode == "append":
-            parts = [*before.parts, self._write_part(table, rows)]
-            return Published.of(table, parts, before.updates)
-        if before and mode in ("merge", "update") and len(before.updates) < MAX_UPDATE_PARTS:
-            part = self._write_part(table, rows.where("changed") if mode == "update" else rows)
-            return Published.of(table, before.parts, [*before.updates, part])
+            moved = self._write_whole(mode, table, rows)
+            return dataclasses.replace(moved, version=before.version, built_from=before.built_from)
+        # A new row may have the key of a removed one, and then has to override that removal.
+        if mode == "append" and not before.has_removals:
+            return before.with_part(self._write_part(table, table.conform(rows)))
+
+        own_rows = rows.where("changed") if mode == "update" else rows
+        is_crowded = len(before.updates) >= MAX_UPDATE_PARTS
+        if is_crowded or (mode == "update" and own_rows.count() > MAX_UPDATED_ROWS):
+            return self._write_whole(mode, table, rows)
+        removes = REMOVED in rows.columns
+        updates = _as_updates(table) if removes else table
+        return before.with_update(self._write_part(updates, updates.conform(own_rows)), removes)
+
+    def _write_whole(self, mode: str, table: Table, rows: DataFrame) -> Published:
+        content = table.conform(_without_removed(rows))
         if mode == "append":
-            rows = self.read(table).unionByName(table.conform(rows))
+            content = self.read(table).unionByName(content)
         elif mode == "merge":
-            rows = _merged(table, self.read(table), table.conform(rows))
-        return Published.of(table, [self._write_part(table, rows)])
+            content = content.unionByName(self.read(table).join(rows, list(table.key), "left_anti"))
+        return Published.of(table, [self._write_part(table, content)])
 
     def _write_divided(
         self, table: Table, quarantine: Table, rows: DataFrame
@@ -285,8 +251,10 @@ class Warehouse(Shop):
         }
 
     def _write_part(self, table: Table, rows: DataFrame) -> str:
-        part, rows = self._new_part(table), table.conform(rows)
-        if table.sparse:
+        part = self._new_part(table)
+        if table.in_key_order:
+            rows = rows.orderBy(*table.key)
+        elif table.sparse:
             rows = rows.hint("rebalance")
         writer = rows.write.format(table.file_format).partitionBy(*table.partition_by)
         writer.save(f"{self.path}/{part}")
@@ -298,3 +266,14 @@ class Warehouse(Shop):
 
 def _merged(table: Table, rows: DataFrame, newer: DataFrame) -> DataFrame:
     return newer.unionByName(rows.join(newer, list(table.key), "left_anti"))
+
+
+def _as_updates(table: Table) -> Table:
+    """The table with the mark of removal, which reads as null from a part that removes nothing."""
+    return dataclasses.replace(table, fields=table.fields + fields(**{REMOVED: "boolean"}))
+
+
+def _without_removed(rows: DataFrame) -> DataFrame:
+    if REMOVED not in rows.columns:
+        return rows
+    return rows.where(~F.col(REMOVED).eqNullSafe(True)).drop(REMOVED)

@@ -13,8 +13,9 @@ from cartwright.operators.keys import key_range
 from cartwright.plans.ingest.admission import quarantine_of
 from cartwright.plans.ingest.events import judge_messages
 from cartwright.plans.reports.revenue import ReportTerms, monthly_customer_revenue, wanted_sales
+from cartwright.sources.changes import Change, append, merge
 from cartwright.sources.scratch import materialize
-from cartwright.sources.warehouse import Change, Warehouse, append, merge
+from cartwright.sources.warehouse import Warehouse
 from cartwright.streaming.runner import Pace, first_deliveries, read_stream, run_stream
 
 LATE_AFTER_SECONDS = 600

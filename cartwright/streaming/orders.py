@@ -7,7 +7,8 @@ from cartwright.functions.times import batch_time
 from cartwright.model.raw import ORDER_REQUESTS
 from cartwright.model.shop import PRODUCTS
 from cartwright.plans.ordering.placement import STOCK_DEDUCTIONS, plan_placement
-from cartwright.sources.warehouse import Change, Shop, Warehouse
+from cartwright.sources.changes import Change
+from cartwright.sources.warehouse import Shop, Warehouse
 from cartwright.streaming.runner import Pace, run_stream
 
 

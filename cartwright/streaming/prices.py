@@ -8,8 +8,9 @@ from cartwright.model.raw import PRODUCT_INTAKE
 from cartwright.model.shop import PRODUCTS
 from cartwright.model.table import Table, fields
 from cartwright.plans.selections import product_columns
+from cartwright.sources.changes import Change, merge
 from cartwright.sources.scratch import materialize
-from cartwright.sources.warehouse import Change, Warehouse, merge
+from cartwright.sources.warehouse import Warehouse
 from cartwright.streaming.runner import Pace, read_stream, run_stream
 
 PRICE_SOURCES = Table(

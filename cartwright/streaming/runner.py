@@ -17,8 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from cartwright.model.table import Table
+from cartwright.sources.changes import Change
 from cartwright.sources.scratch import materialize, scratch_scope
-from cartwright.sources.warehouse import Change, Warehouse
+from cartwright.sources.warehouse import Warehouse
 
 
 @dataclass(frozen=True)

@@ -15,8 +15,9 @@ from cartwright.model.raw import EVENT_FEED
 from cartwright.model.table import Table, fields
 from cartwright.operators.running import last_before, with_running
 from cartwright.plans.selections import history_near
+from cartwright.sources.changes import Change, append, merge
 from cartwright.sources.scratch import materialize
-from cartwright.sources.warehouse import Change, Warehouse, append, merge
+from cartwright.sources.warehouse import Warehouse
 from cartwright.streaming.runner import Pace, first_deliveries, read_stream, run_stream
 
 MILESTONES = Table(

@@ -9,8 +9,9 @@ from cartwright.plans.ingest.users import (
     judge_lines,
     split_lines,
 )
+from cartwright.sources.changes import Change, append
 from cartwright.sources.user_csv import read_lines
-from cartwright.sources.warehouse import Change, Warehouse, append
+from cartwright.sources.warehouse import Warehouse
 from cartwright.streaming.runner import Pace, run_stream
 
 

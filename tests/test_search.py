@@ -31,6 +31,16 @@ def test_searches_give_the_same_answer_from_the_index(spark, tiny_dir, out_dir,
     assert_same_rows(search(spark, out_dir), search(spark, tiny_dir))
 
 
+def test_a_refresh_writes_only_the_entries_that_differ(spark, shop, out_dir):
+    shop.product(1, title="Steel kettle")
+    shop.product(2, title="Steel lamp")
+    shop.product_intake(1, sku="P2", title="Steel torch")
+    refresh_search_index(spark, shop.write(), out_dir)
+    assert spark.read.parquet(f"{out_dir}/{POSTINGS.name}").count() == 4 + 2
+    assert stored(spark, out_dir, TERMS) == [("kettle", 1), ("steel", 2), ("torch", 1)]
+    assert rows_of(search_ranked(spark, out_dir, "torch").select("id")) == [(2,)]
+
+
 def test_an_outdated_index_is_not_used(spark, shop, out_dir):
     shop.product(1)
     shop.product_intake(1, title="Kettle")

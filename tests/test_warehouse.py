@@ -1,5 +1,6 @@
 """Publishing tables: all together or not at all, and without touching what readers hold."""
 
+import random
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -7,14 +8,20 @@ import pytest
 from pyspark.sql import functions as F
 
 from cartwright.errors import JobError
-from cartwright.model.shop import CUSTOMERS, PRODUCTS
+from cartwright.model.shop import CUSTOMERS, PRODUCTS, SHOP_TABLES
 from cartwright.model.table import Table, fields
 from cartwright.operators.adjustments import increased_by
-from cartwright.plans.maintenance.layout import compact_tables
+from cartwright.plans.ingest.rebuild import rebuild_shop_tables
+from cartwright.plans.maintenance.storage import (
+    compact_tables,
+    export_shop_tables,
+    list_unused_parts,
+)
 from cartwright.session import apply_job_settings
 from cartwright.sources import warehouse as warehouse_module
+from cartwright.sources.changes import append, delete, merge, replace, update
 from cartwright.sources.scratch import materialize, scratch_scope, shared_folder
-from cartwright.sources.warehouse import Shop, Warehouse, append, merge, replace, update
+from cartwright.sources.warehouse import Shop, Warehouse
 from tests.support.comparison import frame, rows_of, stored
 
 LEFT = Table("left_side", fields(id="bigint", value="bigint"), key=("id",))
@@ -53,6 +60,31 @@ def test_an_update_writes_everything_once_and_then_only_what_changed(spark, shop
     assert spark.read.parquet(f"{out_dir}/{CUSTOMERS.name}").count() == 3 + 1
 
 
+@pytest.mark.parametrize("max_updated_rows", [100, 1])
+def test_any_sequence_of_changes_does_what_it_would_to_a_dictionary(
+    spark, warehouse, out_dir, pairs, monkeypatch, max_updated_rows
+):
+    monkeypatch.setattr(warehouse_module, "MAX_UPDATE_PARTS", 3)
+    monkeypatch.setattr(warehouse_module, "MAX_UPDATED_ROWS", max_updated_rows)
+    rng, expected = random.Random(1), {}
+    for step, kind in enumerate(["append", "delete", "append", "merge", "update"] * 2):
+        one, other = rng.sample(range(5), 2)
+        if kind == "append":
+            free = {key: step for key in range(5) if key not in expected}
+            change, expected = append(LEFT, pairs(*free.items())), expected | free
+        elif kind == "delete":
+            change = delete(LEFT, warehouse.read(LEFT), F.col("id").isin(one, other, None))
+            expected = {key: value for key, value in expected.items() if key not in (one, other)}
+        elif kind == "merge":
+            change = merge(LEFT, pairs((one, step), (other, -1)), remove_if=F.col("value") < 0)
+            expected = {key: value for key, value in expected.items() if key != other} | {one: step}
+        else:
+            change = update(LEFT, increased_by(warehouse.read(LEFT), "value", pairs((one, 50))))
+            expected = {key: value + 50 * (key == one) for key, value in expected.items()}
+        warehouse.publish([change])
+        assert stored(spark, out_dir, LEFT) == sorted(expected.items())
+
+
 def test_a_failed_write_publishes_none_of_the_tables(spark, warehouse, out_dir, pairs):
     warehouse.publish([replace(LEFT, pairs((1, 1)))])
     failing = spark.range(1).withColumn("value", F.raise_error(F.lit("simulated failure")))
@@ -175,6 +207,22 @@ def test_compaction_restores_the_order_of_keys(spark, warehouse, out_dir, pairs)
     assert [row.id for row in Shop(spark, out_dir).read(LEFT).collect()] == [1, 2, 3]
 
 
+def test_exported_tables_are_the_published_ones_and_unused_parts_are_the_rest(
+    spark, awkward_dir, out_dir, tmp_path, crashing
+):
+    with crashing():
+        rebuild_shop_tables(spark, awkward_dir, out_dir)
+    abandoned = [(part.parent.name, f"file:{part}") for part in Path(out_dir).glob("*/part=*")]
+    rebuild_shop_tables(spark, awkward_dir, out_dir)
+    assert rows_of(list_unused_parts(spark, out_dir)) == sorted(abandoned) != []
+
+    exports = str(tmp_path / "exports")
+    counts = dict(rows_of(export_shop_tables(spark, out_dir, exports)))
+    for table in SHOP_TABLES:
+        published = stored(spark, out_dir, table)
+        assert (stored(spark, exports, table), counts[table.name]) == (published, len(published))
+
+
 def test_intermediate_results_go_to_the_checkpoint_folder(spark):
     (file,) = materialize(spark.range(3, numPartitions=1)).inputFiles()
     assert spark.conf.get("spark.checkpoint.dir") in file
