@@ -43,8 +43,8 @@ def top_partners(
 ) -> DataFrame:
     """Each ``item``'s best partners as ``partner``, ``together`` and ``pos``.
 
-    ``members`` holds each ``basket`` and ``item`` once. ``together`` counts the baskets holding
-    both items and must reach ``min_together``. The lower partner wins a tie.
+    ``members`` has rows of ``basket`` and ``item``, which may repeat. ``together`` counts the
+    baskets holding both items and must reach ``min_together``. The lower partner wins a tie.
     """
     tier = F.ceil(F.log(TIER_GROWTH, F.count("*") / max_direct_basket)).alias("tier")
     large = materialize(members.groupBy("basket").agg(tier).where(F.col("tier") > 0))
@@ -57,7 +57,7 @@ def top_partners(
 
 
 def _direct_pairs(members: DataFrame) -> DataFrame:
-    baskets = members.groupBy("basket").agg(F.sort_array(F.collect_list("item")).alias("items"))
+    baskets = members.groupBy("basket").agg(F.sort_array(F.collect_set("item")).alias("items"))
     return (
         baskets.select("items", F.posexplode("items").alias("index", "item"))
         .select("item", F.explode(items_after(F.col("items"), F.col("index"))).alias("partner"))
@@ -77,7 +77,7 @@ def _tiered_candidates(members: DataFrame, large: DataFrame, count: int) -> Data
     A pair is counted in full where its smallest common basket is. If it is not among an item's
     best there, then enough partners beat it even without their own smaller baskets.
     """
-    large_members = materialize(members.join(large, "basket"))
+    large_members = materialize(members.join(large, "basket").distinct())
     tiers, candidates = [], []
     for number in sorted(large.agg(F.collect_set("tier")).first()[0], reverse=True):
         classes = materialize(_item_classes(large_members.where(F.col("tier") >= number)))

@@ -21,9 +21,9 @@ def frequent_itemsets(
 ) -> DataFrame:
     """The sets of two to ``max_size`` items that enough baskets hold.
 
-    ``members`` holds each ``basket`` and ``item`` once. The result has ``items`` in ascending
-    order, ``baskets`` and ``support``. Baskets are gathered only after rare items have left them;
-    at most ``mean basket size / min_share`` items are frequent, whatever the size of the data.
+    ``members`` has rows of ``basket`` and ``item``, which may repeat. The result has ``items`` in
+    ascending order, ``baskets`` and ``support``. Baskets are gathered only after rare items have
+    left them; at most ``rows per basket / min_share`` items remain, whatever the size of the data.
     """
     all_baskets = members.select("basket").distinct().count()
     needed = max(min_baskets, math.ceil(all_baskets * min_share))
@@ -33,7 +33,7 @@ def frequent_itemsets(
     projected = materialize(
         members.join(frequent_items, "item", "left_semi")
         .groupBy("basket")
-        .agg(F.sort_array(F.collect_list("item")).alias("rest"))
+        .agg(F.sort_array(F.collect_set("item")).alias("rest"))
         .where(F.size("rest") > 1)
         .groupBy("rest")
         .agg(F.count("*").alias("baskets"))

@@ -20,7 +20,9 @@ def products_bought_together(
     Every order counts, however large. A ``lift`` of 1 is what independent choices would give.
     """
     members = basket_members(Shop(spark, data_dir).read(ORDER_ITEMS))
-    popularity = materialize(members.groupBy("item").agg(F.count("*").alias("item_baskets")))
+    popularity = materialize(
+        members.groupBy("item").agg(F.count_distinct("basket").alias("item_baskets"))
+    )
     all_baskets = members.agg(F.count_distinct("basket")).scalar()
     lift = F.col("together") / F.col("item_baskets") * all_baskets / F.col("partner_baskets")
     return (
@@ -58,5 +60,5 @@ def frequent_product_sets(
 
 
 def basket_members(lines: DataFrame) -> DataFrame:
-    """Order lines as ``basket`` and ``item``. An order names each product only once."""
+    """Order lines as ``basket`` and ``item``."""
     return lines.select(F.col("order_id").alias("basket"), F.col("product_id").alias("item"))

@@ -1,5 +1,8 @@
 """One-off queries and edits."""
 
+import re
+from pathlib import Path
+
 import pytest
 
 from cartwright.errors import IntegrityError, JobError
@@ -35,6 +38,28 @@ def test_queries_see_exports_and_published_tables(spark, exports, out_dir):
     assert ("table_statistics", 1, "table_name", "string") in columns
 
 
+def test_the_documented_queries_find_what_they_are_said_to(spark, shop):
+    shop.customer(1, email="one@ÉXAMPLE.com", preferences='{"favorite_categories": ["food"]}')
+    shop.customer(2)
+    shop.product(1, tags="fragile,new", attributes='{"features": ["quiet"]}')
+    shop.product(2, attributes='{"features": 5}')
+    shop.order(1, delivery_details='{"city": "Oslo", "courier": {"company": "Swift"}}')
+    shop.order(2)
+    shop.event(1, source_ip=bytes([10, 0, 0, 1]))
+    data_dir = shop.write()
+
+    guide = (Path(__file__).parent.parent / "docs" / "sql.md").read_text("utf-8")
+    queries = re.findall(r"```sql(.*?)```", guide, re.DOTALL)
+    assert [rows_of(run_query(spark, data_dir, query)) for query in queries] == [
+        [(1,)],
+        [("O-1", "Swift")],
+        [(1, "food")],
+        [("p1",)],
+        [("p1",)],
+        [("paid", "10.0.0.1")],
+    ]
+
+
 def test_inserted_rows_get_ids_defaults_and_stored_spellings(spark, exports, out_dir):
     query = """
         VALUES ('x', 'Mug', NULL, 'HOME', 6.9, '{"color": 7}')

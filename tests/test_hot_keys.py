@@ -17,7 +17,7 @@ import pytest
 
 from cartwright.jobs import all_jobs
 from cartwright.operators import running
-from cartwright.session import build_session
+from cartwright.session import build_session, run_concurrently
 from tests.support.jvm import QUICK_START_JVM
 from tests.support.shop_builder import NOON, ShopBuilder, basket
 
@@ -25,25 +25,36 @@ ROWS = 18_000
 HOT_ROWS = ROWS // 3
 
 JOB_NAMES = (
+    "accrue_loyalty",
+    "allocate_stock",
     "audit_foreign_keys",
+    "audit_unique_keys",
+    "catalog_page_index",
     "category_revenue_by_month",
     "customer_order_history",
     "customer_revenue_report",
+    "delivery_hour_load",
     "event_traffic_by_network",
     "export_order_documents",
+    "frequent_product_sets",
     "linked_customer_groups",
     "load_customers",
     "load_order_events",
+    "match_imported_users",
     "order_event_transitions",
     "orders_with_customer",
     "orders_with_events",
     "place_orders",
     "products_bought_together",
+    "profile_lookup_keys",
+    "purge_cancelled_orders",
     "rebuild_shop_tables",
     "renumber_keys_cascade",
+    "separate_equal_prices",
     "stream_order_state",
     "stream_paid_to_shipped",
     "top_product_per_customer",
+    "upsert_products",
 )
 
 DELIVERY = {
@@ -108,9 +119,13 @@ def run_jobs(data_dir: str, scratch: Path) -> None:
     }
     spark = build_session("local[8]", AS_IF_HUGE | logged)
     running.MAX_WINDOW_ROWS = HOT_ROWS // 10
-    for name in JOB_NAMES:
+    jobs = all_jobs()
+
+    def run(name):
         spark.sparkContext.setLocalProperty("job_name", name)
-        all_jobs()[name](spark, data_dir).write.format("noop").mode("overwrite").save()
+        jobs[name](spark, data_dir).write.format("noop").mode("overwrite").save()
+
+    run_concurrently(spark, run, JOB_NAMES)
     spark.stop()
 
 

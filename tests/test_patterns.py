@@ -17,7 +17,8 @@ from tests.support.comparison import frame, rows_of
 
 def members_of(spark, baskets):
     rows = [(number, item) for number, items in enumerate(baskets) for item in items]
-    return frame(spark, rows, "basket", "item")
+    repeats = rows[::3]
+    return frame(spark, rows + repeats, "basket", "item")
 
 
 def random_baskets(sizes, items):
