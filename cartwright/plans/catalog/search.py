@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartwright.functions.evaluation import once
 from cartwright.functions.json_values import holds_anywhere, may_hold
 from cartwright.functions.text import fold, fold_value
 from cartwright.model.raw import SAVED_SEARCHES
@@ -36,8 +37,9 @@ def search_substring(spark: SparkSession, data_dir: str, word: str = "mechanical
         "in_attributes": in_attributes,
     }
     flags = (F.coalesce(found, F.lit(False)).alias(name) for name, found in places.items())
-    products = Shop(spark, data_dir).read(PRODUCTS).select("id", "sku", "title", *flags)
-    return products.where(F.col("in_title") | F.col("in_description") | F.col("in_attributes"))
+    products = Shop(spark, data_dir).read(PRODUCTS).withColumn("found", once(F.struct(*flags)))
+    searched = products.select("id", "sku", "title", "found.*")
+    return searched.where(F.col("in_title") | F.col("in_description") | F.col("in_attributes"))
 
 
 def search_ranked(

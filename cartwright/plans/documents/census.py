@@ -61,7 +61,8 @@ def json_document_types(spark: SparkSession, data_dir: str) -> DataFrame:
 def json_member_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count values, and rows holding any, per path and type in the stored JSON columns.
 
-    It shows which members are common and regular enough to deserve a column of their own.
+    It shows which members are common and regular enough to deserve a column of their own. As in
+    the other jobs, a malformed document has no members.
     """
     shop = Shop(spark, data_dir)
     partial_counts = union_all(
@@ -89,7 +90,10 @@ def _path_counts(rows: DataFrame, column: str) -> DataFrame:
     }
 
     def shape(text: str) -> tuple[tuple[str, str], ...]:
-        values = [("$", json.loads(text))]
+        try:
+            values = [("$", json.loads(text))]
+        except ValueError:
+            return ()
         for path, value in values:
             if isinstance(value, dict):
                 values += [(f"{path}.{name}", child) for name, child in value.items()]

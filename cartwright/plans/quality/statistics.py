@@ -30,7 +30,7 @@ LOOKUP_KEYS = {
     PRODUCTS: [("category",), ("category", "price"), ("color",)],
     ORDERS: [("customer_id",), ("customer_id", "created_at"), ("status",), ("payment_status",)],
     ORDER_ITEMS: [("order_id",), ("product_id",)],
-    ORDER_EVENTS: [("order_id",), ("event_type",), ("event_type", "order_id"), ("source_ip",)],
+    ORDER_EVENTS: [("event_type",), ("event_type", "order_id"), ("order_id",), ("source_ip",)],
 }
 """The keys, other than the unique ones, by which tables are joined, filtered or sorted."""
 
@@ -77,11 +77,8 @@ def exact_statistics(shop: Shop) -> DataFrame:
 
 def _key_sizes(shop: Shop, table: Table, keys: list[tuple[str, ...]]) -> DataFrame:
     """One scan counts the rows per value of all the keys."""
-    names = sorted({name for key in keys for name in key})
-    grouped_by = F.array(*(F.grouping(name) == 0 for name in names))
-    key_columns = F.coalesce(
-        *(F.when(grouped_by == F.lit([n in key for n in names]), ", ".join(key)) for key in keys)
-    )
+    names = list(dict.fromkeys(name for key in keys for name in key))
+    key_columns = F.concat_ws(", ", *(F.when(F.grouping(name) == 0, name) for name in names))
     return (
         shop.read(table)
         .select(*(table.compared(name).alias(name) for name in names))

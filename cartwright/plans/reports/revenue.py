@@ -186,7 +186,7 @@ def wanted_sales(shop: Shop, terms: ReportTerms) -> DataFrame:
 
 
 def monthly_customer_revenue(sales: DataFrame) -> DataFrame:
-    """Sum ``wanted_sales``, a table or a stream, per month of payment and customer."""
+    """Sum ``wanted_sales`` per month of payment and customer."""
     return sales.groupBy(utc_month(F.col("paid_at")).alias("month_start"), "customer_id").agg(
         F.count("*").alias("orders_count"),
         F.sum("units").alias("items_count"),

@@ -146,15 +146,34 @@ def stream_customer_revenue(
 ) -> DataFrame:
     """Keep monthly customer revenue in the report's categories current as orders are confirmed.
 
-    An order counts once, from its first accepted message, and as it was stored when the stream
-    was started. Only the categories and event types of the terms apply.
+    An order counts once, as it is stored when its first accepted message arrives. Only the
+    categories and event types of the terms apply.
     """
     warehouse = Warehouse(spark, data_dir, out_dir)
+
+    # Joined to the stream itself, all sales would be shuffled for every batch, however small.
+    def plan_batch(confirmed: DataFrame) -> list[Change]:
+        nearby = wanted_sales(warehouse, terms).where(key_range(confirmed, "order_id"))
+        gained = monthly_customer_revenue(nearby.join(confirmed, "order_id", "left_semi"))
+        so_far = warehouse.read(CONFIRMED_REVENUE)
+        return [merge(CONFIRMED_REVENUE, _revenue_after(so_far, materialize(gained)))]
+
     is_accepted = is_any_of(F.col("event_type"), terms.event_types)
     accepted = read_stream(warehouse, EVENT_FEED, pace).where(is_accepted)
-    confirmed = first_deliveries(accepted.select("order_id").dropna(), "order_id")
-    sales = confirmed.join(materialize(wanted_sales(warehouse, terms)), "order_id")
-    return _keep_current(warehouse, CONFIRMED_REVENUE, monthly_customer_revenue(sales), pace)
+    orders = first_deliveries(accepted.select("order_id").dropna(), "order_id")
+    run_stream(warehouse, CONFIRMED_REVENUE.name, orders, plan_batch, pace)
+    return warehouse.read(CONFIRMED_REVENUE)
+
+
+def _revenue_after(so_far: DataFrame, gained: DataFrame) -> DataFrame:
+    """The new figures of the months and customers that have gained revenue."""
+    keys = list(CONFIRMED_REVENUE.key)
+    sums = (F.sum(name).alias(name) for name in ("orders_count", "items_count", "revenue"))
+    return (
+        gained.unionByName(so_far.join(gained, keys, "left_semi"))
+        .groupBy(*keys)
+        .agg(*sums, F.max("last_paid_at").alias("last_paid_at"))
+    )
 
 
 def _keep_current(warehouse: Warehouse, table: Table, groups: DataFrame, pace: Pace) -> DataFrame:

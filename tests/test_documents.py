@@ -7,7 +7,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 
 from cartwright.model.shop import CUSTOMERS, ORDER_EVENTS
-from cartwright.plans.documents import exports, upkeep
+from cartwright.plans.documents import census, exports, upkeep
 from cartwright.sources.warehouse import Shop
 from tests.support.comparison import rows_of, stored
 from tests.support.shop_builder import NOON, read_export
@@ -79,3 +79,11 @@ def test_json_maintenance_repeats_no_change_after_a_crash(spark, awkward_dir, ou
     written = Shop(spark, out_dir).published_tables()
     for name in resumed.keys() - {"events_added", "customers_updated"}:
         assert len(stored(spark, out_dir, written[name])) == resumed[name] > 0
+
+
+def test_a_malformed_document_does_not_stop_the_census(spark, shop):
+    shop.event(1, payload='{"a": 1}')
+    # Made up for the test: a payload that was cut off.
+    shop.event(1, payload='{"a": ')
+    counted = rows_of(census.json_member_census(spark, shop.write()))
+    assert counted == [(ORDER_EVENTS.name, "$.a", "NUMBER", 1, 1)]

@@ -80,6 +80,8 @@ def test_filters_reach_the_sorted_copies_and_the_index(spark, arranged_dir, plan
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(paid_at", in_period)
     assert "EqualTo(event_type_key,paid)" in plan_of(events_of(shop, ["PAID"]))
     assert "Join" not in plan_of(paid_sales(shop))
+    one_status = JOBS["latest_orders_by_status"](spark, arranged_dir, statuses=["PAID"])
+    assert re.search(r"PartitionFilters: .*status#\d+ = paid", plan_of(one_status))
     assert "In(term" in plan_of(JOBS["run_saved_searches"](spark, arranged_dir))
 
 
