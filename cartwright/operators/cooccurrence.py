@@ -14,7 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartwright.operators.frames import union_all
+from cartwright.operators.frames import spread, union_all
 from cartwright.operators.ordered import first_rows_per_key
 from cartwright.sources.scratch import materialize
 
@@ -57,7 +57,8 @@ def top_partners(
 
 
 def _direct_pairs(members: DataFrame) -> DataFrame:
-    baskets = members.groupBy("basket").agg(F.sort_array(F.collect_set("item")).alias("items"))
+    items = F.sort_array(F.collect_set("item")).alias("items")
+    baskets = spread(members, "basket").groupBy("basket").agg(items)
     return (
         baskets.select("items", F.posexplode("items").alias("index", "item"))
         .select("item", F.explode(items_after(F.col("items"), F.col("index"))).alias("partner"))
@@ -112,8 +113,8 @@ def _class_pairs(delegates: DataFrame) -> DataFrame:
         F.explode(F.sequence(F.lit(0), F.lit(_CLASS_JOIN_SALTS - 1))).alias("salt"),
     )
     return (
-        own.repartition("basket", "salt")
-        .join(others, ["basket", "salt"])
+        spread(own, "basket", "salt")
+        .join(spread(others, "basket", "salt"), ["basket", "salt"])
         .groupBy("item", "item_class", "partner", "partner_class")
         .agg(F.count("*").alias("together"))
     )

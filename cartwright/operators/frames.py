@@ -1,4 +1,4 @@
-"""Making one frame out of several, or out of a few values."""
+"""Making a frame out of several or out of a few values, and spreading one over tasks."""
 
 from collections.abc import Iterable
 from functools import partial, reduce
@@ -17,6 +17,16 @@ def stacked(*frames: DataFrame) -> DataFrame:
     return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), frames)
 
 
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Partition rows that are about to multiply.
+
+    The number of partitions is stated, or Spark would merge them for being small as they are.
+    """
+    spark = rows.sparkSession
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return rows.repartition(int(initial or spark.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def single_row(spark: SparkSession, **values: object) -> DataFrame:
     """One row of a job's own values. As literals they need no Python worker to be read."""
     literals = (F.lit(value).alias(name) for name, value in values.items())

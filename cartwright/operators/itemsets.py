@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartwright.operators.cooccurrence import items_after
-from cartwright.operators.frames import union_all
+from cartwright.operators.frames import spread, union_all
 from cartwright.sources.scratch import materialize
 
 
@@ -29,15 +29,16 @@ def frequent_itemsets(
     needed = max(min_baskets, math.ceil(all_baskets * min_share))
     frequent_items = materialize(members.groupBy("item").count().where(F.col("count") >= needed))
 
-    # A row stands for the baskets that hold `prefix` and whose later candidate items are `rest`.
-    projected = materialize(
+    alike = (
         members.join(frequent_items, "item", "left_semi")
         .groupBy("basket")
         .agg(F.sort_array(F.collect_set("item")).alias("rest"))
         .where(F.size("rest") > 1)
         .groupBy("rest")
         .agg(F.count("*").alias("baskets"))
-    ).withColumn("prefix", F.slice("rest", 1, 0))
+    )
+    # A row stands for the baskets that hold `prefix` and whose later candidate items are `rest`.
+    projected = materialize(spread(alike, "rest")).withColumn("prefix", F.slice("rest", 1, 0))
 
     levels = []
     for _ in range(2, max_size + 1):

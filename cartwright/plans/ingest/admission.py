@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartwright.model.table import Table
+from cartwright.operators.frames import stacked
 from cartwright.operators.keys import first_holders, with_new_ids
 from cartwright.sources.changes import Change, merge
 from cartwright.sources.scratch import materialize
@@ -21,17 +22,20 @@ def admit(judged: DataFrame, intake: Table, target: Table, stored: DataFrame) ->
     """Settle the open outcomes as ``duplicate`` or ``loaded``, and give loaded rows an ``id``."""
     (row_key,) = intake.key
     judged = materialize(judged)
-    admitted = judged.where(F.col("outcome").isNull())
-    if target.unique_columns:
-        admitted = first_holders(admitted, row_key, target.unique_columns, stored)
-    ids = with_new_ids(admitted.select(row_key), [row_key], stored)
+    sound = judged.where(F.col("outcome").isNull())
+    if not target.unique_columns:
+        loaded = with_new_ids(sound, [row_key], stored).withColumn("outcome", F.lit("loaded"))
+        return stacked(loaded, judged.where(F.col("outcome").isNotNull()))
+
+    winners = first_holders(sound, row_key, target.unique_columns, stored)
+    ids = with_new_ids(winners, [row_key], stored)
     settled = F.when(F.col("id").isNull(), "duplicate").otherwise("loaded")
     return judged.join(ids, row_key, "left").withColumn("outcome", F.coalesce("outcome", settled))
 
 
 def is_loaded() -> Column:
     """Whether an admitted row goes into the table."""
-    return F.col("id").isNotNull()
+    return F.col("outcome") == "loaded"
 
 
 def if_loaded(**values: Column) -> list[Column]:

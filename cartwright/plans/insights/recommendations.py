@@ -13,6 +13,7 @@ from cartwright.functions.times import moment
 from cartwright.model.shop import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS
 from cartwright.model.table import Table, fields
 from cartwright.operators.coclustering import buyer_groups
+from cartwright.operators.frames import spread
 from cartwright.operators.integrity import having_parent
 from cartwright.operators.ordered import first_rows_per_key
 from cartwright.operators.running import sum_before, with_running
@@ -115,8 +116,7 @@ def _offers(customers: DataFrame, rankings: DataFrame) -> DataFrame:
     blocks = F.sequence(F.lit(0), last, F.lit(_RANKS_PER_BLOCK))
     ranks = F.sequence(first, F.least(first + (_RANKS_PER_BLOCK - 1), last))
     return (
-        askers.withColumn("first_rank", F.explode(blocks))
-        .repartition("customer_id", "first_rank")
+        spread(askers.withColumn("first_rank", F.explode(blocks)), "customer_id", "first_rank")
         .select("customer_id", "group", F.explode(ranks).alias("rank"))
         .join(rankings, ["group", "rank"])
         .groupBy(*_PAIR)

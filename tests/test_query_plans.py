@@ -3,10 +3,12 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from cartwright.jobs import all_jobs
 from cartwright.model import layouts
 from cartwright.model.shop import ORDERS
+from cartwright.operators.frames import spread
 from cartwright.operators.keys import key_range
 from cartwright.plans.catalog.search_index import build_search_index
 from cartwright.plans.maintenance.layout import write_clustered_tables, write_paid_sales
@@ -92,6 +94,11 @@ def test_the_report_reads_lines_and_events_only_near_its_orders(spark, shop, pla
     assert plan.count("GreaterThanOrEqual(order_id,5), LessThanOrEqual(order_id,8)") == 2
 
 
+def test_few_rows_that_are_about_to_multiply_stay_in_many_tasks(spark):
+    tasks = spread(spark.range(100), "id").select(F.spark_partition_id()).distinct()
+    assert tasks.count() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_a_batch_reads_only_its_own_range_of_a_history(spark, tiny_dir, plan_of):
     history = Shop(spark, tiny_dir).read(ORDERS).where(key_range(spark.range(5, 9), "id"))
     assert "GreaterThanOrEqual(id,5), LessThanOrEqual(id,8)" in plan_of(history)
