@@ -41,12 +41,12 @@ class Folder:
         finally:
             stream.close()
 
-    def create_text(self, name: str, text: str) -> None:
+    def create_file(self, name: str, content: bytes) -> None:
         """Make a small file appear whole or not at all; raise ``FileExistsError`` if it exists."""
         draft = self._hadoop_path(self._path, f".{uuid4().hex}.draft")
         stream = self._files.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self.holds(name) or not self._files.rename(draft, self._hadoop_path(self._path, name)):

@@ -98,7 +98,7 @@ def newest_release(folder: Folder) -> Release:
 
 def commit_release(folder: Folder, release: Release) -> None:
     """Make the release the newest; raise ``FileExistsError`` if another writer got there first."""
-    folder.create_text(_file_name(release.number), json.dumps(asdict(release), indent=2))
+    folder.create_file(_file_name(release.number), json.dumps(asdict(release), indent=2).encode())
 
 
 def _file_name(number: int) -> str:
