@@ -33,6 +33,7 @@ class ToxicityTraining:
     The ratios are counted over all labelled rows. ``smoothing`` is a number of imagined texts that
     hold every n-gram, shared out in proportion to the classes. An n-gram becomes a feature if its
     absolute log ratio reaches ``min_ratio``, since scaling would leave it no say below that.
+    The ``min_features`` strongest are taken in any case, as few labels give only weak ratios.
 
     The weights are fitted on a sample of at most ``max_rows`` rows, and fewer if that many are
     expected to hold more than ``max_entries`` features together.
@@ -40,7 +41,7 @@ class ToxicityTraining:
 
     smoothing: float = 20.0
     min_ratio: float = 1.0
-    min_features: int = 256
+    min_features: int = 512
     penalty: float = 0.3
     max_rows: int = 100_000
     max_entries: int = 4_000_000
