@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartwright.functions.text import fold
-from cartwright.model.shop import ORDER_EVENTS, ORDERS, PRODUCTS
+from cartwright.model.shop import ORDER_EVENTS, ORDER_ITEMS, ORDERS, PRODUCTS
 from cartwright.model.table import Field, Table
 
 
@@ -68,3 +68,15 @@ EVENTS_BY_TYPE = Layout(
     ("event_type_key", "order_id"),
     folded={"event_type_key": "event_type"},
 )
+FILTER_LAYOUTS = (PRODUCTS_BY_CATEGORY, ORDERS_BY_STATUS, ORDERS_BY_PAYMENT, EVENTS_BY_TYPE)
+
+PRODUCTS_BY_COLOR = Layout("products_color", PRODUCTS, ("color_key",), folded={"color_key": "color"})
+REFERENCE_LAYOUTS = (
+    Layout("orders_customer_created", ORDERS, ("customer_id", "created_at")),
+    Layout("items_order_product", ORDER_ITEMS, ("order_id", "product_id")),
+    Layout("items_product", ORDER_ITEMS, ("product_id",)),
+    Layout("events_order_created", ORDER_EVENTS, ("order_id", "created_at")),
+)
+"""One copy per foreign key, led by that key."""
+
+LOOKUP_LAYOUTS = (PRODUCTS_BY_COLOR, *REFERENCE_LAYOUTS)

@@ -1,5 +1,7 @@
 """The five stored tables of the shop."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -40,6 +42,7 @@ SEARCHED_ATTRIBUTES = (
 
 MAX_COLOR_LENGTH = 32
 QUANTITY_BITS = 16
+POINTS_BITS = 32
 
 
 def _color(attributes: Column) -> Column:
@@ -73,7 +76,7 @@ CUSTOMERS = Table(
         Field("phone", "string", (max_characters(11),)),
         Field("full_name", "string", (REQUIRED, max_characters(160))),
         Field("birth_date", "date"),
-        Field("loyalty_points", "bigint", (REQUIRED, unsigned(32)), default=0),
+        Field("loyalty_points", "bigint", (REQUIRED, unsigned(POINTS_BITS)), default=0),
         Field("rating", "smallint", (REQUIRED, unsigned(8)), default=0),
         Field("is_active", "boolean", (REQUIRED,), default=True),
         Field("registered_at", "timestamp", (REQUIRED,), default=NOW),
@@ -112,6 +115,7 @@ PRODUCTS = Table(
         "attributes_object": lambda row: is_object_text(row("attributes")),
     },
     unique_keys=(("sku",),),
+    optional_unique=("price",),
     derived=(
         Derived("color", "string", lambda row: _color(row("attributes"))),
         Derived("search_properties", "string", _search_properties),
@@ -194,6 +198,13 @@ GENERATIONS = ((CUSTOMERS, PRODUCTS), (ORDERS,), (ORDER_ITEMS, ORDER_EVENTS))
 
 SHOP_TABLES = tuple(table for generation in GENERATIONS for table in generation)
 
+STORED_JSON_COLUMNS = (
+    (CUSTOMERS, "preferences"),
+    (PRODUCTS, "attributes"),
+    (ORDERS, "delivery_details"),
+    (ORDER_EVENTS, "payload"),
+)
+
 
 def shop_table(name: str) -> Table:
     """The stored table of that name."""
@@ -203,11 +214,13 @@ def shop_table(name: str) -> Table:
     return tables[name]
 
 
-def children_of(parent: Table) -> list[tuple[Table, ForeignKey]]:
+def children_of(
+    parent: Table, among: Iterable[Table] = SHOP_TABLES
+) -> list[tuple[Table, ForeignKey]]:
     """The tables that name rows of ``parent``, each with the key that does."""
     return [
         (table, foreign_key)
-        for table in SHOP_TABLES
+        for table in among
         for foreign_key in table.foreign_keys
         if foreign_key.parent is parent
     ]

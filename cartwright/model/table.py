@@ -91,6 +91,7 @@ class Table:
     of many tasks, so they are gathered before writing rather than left in as many tiny files. A
     table ``in_key_order`` is sorted before writing, so that a lookup can skip most of its files. A
     table that is ``built_from`` others, such as an index, is outdated once any of them changes.
+    A column in ``optional_unique`` may repeat until a job has put its unique key in force.
     """
 
     name: str
@@ -98,6 +99,7 @@ class Table:
     key: tuple[str, ...] = ()
     checks: Mapping[str, Callable[[Record], Column]] = field(default_factory=dict)
     unique_keys: tuple[tuple[str, ...], ...] = ()
+    optional_unique: tuple[str, ...] = ()
     foreign_keys: tuple[ForeignKey, ...] = ()
     derived: tuple[Derived, ...] = ()
     built_from: tuple["Table", ...] = ()

@@ -1,5 +1,6 @@
 """What a job wants done to tables. A warehouse carries several such changes out together."""
 
+from collections.abc import Sequence
 from typing import Literal, NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -13,10 +14,11 @@ REMOVED = "_removed"
 class Change(NamedTuple):
     """Rows that are to be written to a table."""
 
-    mode: Literal["replace", "append", "merge", "update", "rewrite"]
+    mode: Literal["replace", "replace_partitions", "append", "merge", "update", "rewrite"]
     table: Table
     rows: DataFrame
     quarantine: Table | None = None
+    partitions: Sequence[str] = ()
 
 
 class Planned(NamedTuple):
@@ -38,6 +40,11 @@ def replace(table: Table, rows: DataFrame, quarantine: Table | None = None) -> C
     return Change("replace", table, rows, quarantine)
 
 
+def replace_partitions(table: Table, rows: DataFrame, partitions: Sequence[str]) -> Change:
+    """The rows become the content of those values of the table's one partition column."""
+    return Change("replace_partitions", table, rows, partitions=partitions)
+
+
 def append(table: Table, rows: DataFrame) -> Change:
     """The rows, whose keys must be new, are added to the table."""
     return Change("append", table, rows)

@@ -1,5 +1,6 @@
 """The few file operations that Spark has no API for, on any file system that Hadoop knows."""
 
+from collections.abc import Iterator
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -27,6 +28,22 @@ class Folder:
         entries = self._files.listStatus(self._path)
         return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
 
+    def file_paths(self) -> Iterator[str]:
+        """The paths of all files at any depth, from this folder on."""
+        pending = [("", self._path)]
+        while pending:
+            prefix, folder = pending.pop()
+            for entry in self._files.listStatus(folder):
+                path = entry.getPath()
+                if entry.isDirectory():
+                    pending.append((f"{prefix}{path.getName()}/", path))
+                else:
+                    yield prefix + path.getName()
+
+    def create(self) -> None:
+        """Make the folder, unless it exists."""
+        self._files.mkdirs(self._path)
+
     def stamp(self, name: str) -> str:
         """A text that changes when a file or subfolder is written anew: its path, time and size."""
         status = self._files.getFileStatus(self._hadoop_path(self._path, name))

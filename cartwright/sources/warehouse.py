@@ -9,14 +9,15 @@ They publish to a warehouse folder instead::
 
 import dataclasses
 import logging
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwright.errors import JobError
+from cartwright.errors import IntegrityError, JobError
 from cartwright.model.layouts import Layout
 from cartwright.model.table import Table, fields
 from cartwright.session import apply_job_settings, run_concurrently
@@ -28,11 +29,13 @@ from cartwright.sources.scratch import new_folder
 logger = logging.getLogger(__name__)
 
 MAX_UPDATE_PARTS = 8
-"""The merges that a table gathers before it is written whole again."""
+"""The merges that a table gathers before they are folded into one."""
 
 MAX_UPDATED_ROWS = 1_000_000
 """An update of more rows writes its table whole, or every reader would have a large join to do."""
 
+_EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 class Shop:
     """The tables of a folder of exports, or of a warehouse as it was when it was opened."""
@@ -70,6 +73,11 @@ class Shop:
         published = self._published(derived)
         return published is not None and published.built_from == self.versions(derived.built_from)
 
+    def enforces_unique(self, table: Table, column: str) -> bool:
+        """Whether one of the table's optional unique keys is in force, here or in the source."""
+        is_inherited = bool(self._source and self._source.enforces_unique(table, column))
+        return is_inherited or unique_mark(table, column) in self.release.marks
+
     def versions(self, tables: Iterable[Table]) -> dict[str, str]:
         """For each table's name, a text that changes whenever its rows may have."""
         return {table.name: self._version(table) for table in tables}
@@ -116,11 +124,14 @@ class Shop:
         if not published.updates:
             return rows
         # The updates are settled among themselves, so that the bulk of the table is joined once.
-        updates = (self._read_parts(_as_updates(table), [part]) for part in published.updates)
-        newest = reduce(lambda older, newer: _merged(table, older, newer), updates)
+        newest = self._newest_updates(table, published.updates)
         kept = rows.join(self._read_parts(table, published.updates), list(table.key), "left_anti")
         return _without_removed(newest).unionByName(kept)
 
+    def _newest_updates(self, table: Table, parts: list[str]) -> DataFrame:
+        updates = (self._read_parts(_as_updates(table), [part]) for part in parts)
+        return reduce(lambda older, newer: _merged(table, older, newer), updates)
+
     def _read_parts(self, table: Table, parts: list[str]) -> DataFrame:
         if not parts:
             nulls = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in table.columns.items())
@@ -164,6 +175,8 @@ class Warehouse(Shop):
             raise ValueError(f"A step can change a table only once, but got {names}")
         for written in run_concurrently(self.spark, self._write, changes):
             self._list(written)
+        for change in changes:
+            self._require_optional_keys(change.table)
         # Origins may be among the changes, so their versions are known only now.
         for table in (change.table for change in changes if change.table.built_from):
             written, origins = self.release.tables[table.name], self.versions(table.built_from)
@@ -197,12 +210,21 @@ class Warehouse(Shop):
     def _list(self, tables: dict[str, Published]) -> None:
         self.release = dataclasses.replace(self.release, tables=self.release.tables | tables)
 
+    def _require_optional_keys(self, table: Table) -> None:
+        for column in table.optional_unique:
+            if self.enforces_unique(table, column):
+                holders = self.read(table).groupBy(column).count()
+                if repeated := holders.where(F.col("count") > 1).count():
+                    raise IntegrityError(f"{repeated} values of {table.name}.{column} would repeat")
+
     def _write(self, change: Change) -> dict[str, Published]:
         """Write one part, and return what the tables that it belongs to then consist of."""
-        mode, table, rows, quarantine = change
+        mode, table, rows, quarantine, partitions = change
         logger.info("Writing %s (%s)", table.name, mode)
         if quarantine:
             return self._write_divided(table, quarantine, rows)
+        if mode == "replace_partitions":
+            return {table.name: self._write_partitions(table, rows, partitions)}
         return {table.name: self._write_table(mode, table, rows)}
 
     def _write_table(self, mode: str, table: Table, rows: DataFrame) -> Published:
@@ -221,12 +243,31 @@ class Warehouse(Shop):
             return before.with_part(self._write_part(table, table.conform(rows)))
 
         own_rows = rows.where("changed") if mode == "update" else rows
-        is_crowded = len(before.updates) >= MAX_UPDATE_PARTS
-        if is_crowded or (mode == "update" and own_rows.count() > MAX_UPDATED_ROWS):
+        if mode == "update" and own_rows.count() > MAX_UPDATED_ROWS:
             return self._write_whole(mode, table, rows)
         removes = REMOVED in rows.columns
         updates = _as_updates(table) if removes else table
-        return before.with_update(self._write_part(updates, updates.conform(own_rows)), removes)
+        after = before.with_update(self._write_part(updates, updates.conform(own_rows)), removes)
+        if len(after.updates) <= MAX_UPDATE_PARTS:
+            return after
+        folded = self._newest_updates(table, after.updates).hint("rebalance")
+        return dataclasses.replace(after, updates=[self._write_part(table, folded)])
+
+    def _write_partitions(self, table: Table, rows: DataFrame, values: Sequence[str]) -> Published:
+        """The folders of all other values stay where they are."""
+        before = self.release.tables.get(table.name)
+        if not before and self.is_published(table):
+            before = self._write_whole("replace", table, self.read(table))
+        replaced = {value or _EMPTY_PARTITION for value in values}
+        folders = [each for part in (before.parts if before else []) for each in self._leaves(part)]
+        kept = [each for each in folders if unquote(each.rpartition("=")[2]) not in replaced]
+        return Published.of(table, kept + self._leaves(self._write_part(table, table.conform(rows))))
+
+    def _leaves(self, part: str) -> list[str]:
+        """The partition folders of a part, which may be one of them itself."""
+        if part.count("/") > 1:
+            return [part]
+        return [f"{part}/{name}" for name in Folder(self.spark, f"{self.path}/{part}").subfolders()]
 
     def _write_whole(self, mode: str, table: Table, rows: DataFrame) -> Published:
         content = table.conform(_without_removed(rows))
@@ -264,6 +305,11 @@ class Warehouse(Shop):
         return f"{table.name}/part=r{self._next_number}-{uuid4().hex}"
 
 
+def unique_mark(table: Table, column: str) -> str:
+    """The mark that a release carries from the time an optional unique key is in force."""
+    return f"unique:{table.name}.{column}"
+
+
 def _merged(table: Table, rows: DataFrame, newer: DataFrame) -> DataFrame:
     return newer.unionByName(rows.join(newer, list(table.key), "left_anti"))
 

@@ -39,7 +39,7 @@ def warehouse(spark, awkward_dir, out_dir):
     return Warehouse(spark, awkward_dir, out_dir)
 
 
-def test_appends_and_merges_add_up_across_a_rewrite(spark, warehouse, out_dir, pairs, monkeypatch):
+def test_appends_and_merges_add_up_when_merges_are_folded(spark, warehouse, out_dir, pairs, monkeypatch):
     monkeypatch.setattr(warehouse_module, "MAX_UPDATE_PARTS", 2)
     expected = {}
     for step in range(1, 6):
@@ -49,6 +49,16 @@ def test_appends_and_merges_add_up_across_a_rewrite(spark, warehouse, out_dir, p
         assert stored(spark, out_dir, LEFT) == sorted(expected.items())
 
 
+def test_small_merges_never_rewrite_the_bulk_of_a_table(spark, warehouse, out_dir, pairs):
+    warehouse.store(LEFT, pairs(*((key, 0) for key in range(30))))
+    bulk = warehouse.release.tables[LEFT.name].parts
+    for key in range(20):
+        warehouse.publish([merge(LEFT, pairs((key, 1)))])
+        published = warehouse.release.tables[LEFT.name]
+        assert published.parts == bulk and len(published.updates) <= 8
+    assert stored(spark, out_dir, LEFT) == [(key, int(key < 20)) for key in range(30)]
+
+
 def test_an_update_writes_everything_once_and_then_only_what_changed(spark, shop, out_dir, pairs):
     for key in (1, 2, 3):
         shop.customer(key)
