@@ -8,9 +8,15 @@ from cartwright.model.raw import USER_CSV_LINES
 from cartwright.model.rules import max_characters
 from cartwright.model.shop import CUSTOMERS
 from cartwright.model.table import Field, Rule, Table, fields
-from cartwright.sources.changes import replace
+from cartwright.sources.changes import replace, replace_partitions
 from cartwright.sources.scratch import materialize
-from cartwright.sources.user_csv import NULL_MARKER, read_lines, target_table, with_user_fields
+from cartwright.sources.user_csv import (
+    NULL_MARKER,
+    read_lines,
+    require_readable,
+    target_table,
+    with_user_fields,
+)
 from cartwright.sources.warehouse import Shop, Warehouse
 
 _EMAIL_GIVEN = Rule("required", lambda email: email != NULL_MARKER)
@@ -32,29 +38,40 @@ IMPORTED_USERS = Table(
 )
 """All target tables of the import. Each is a folder of its own, holding ``email`` and ``city``."""
 IMPORTED_USERS_QUARANTINE = Table(
-    "imported_users_quarantine", _REJECTED_LINE + fields(table_name="string"), sparse=True
+    "imported_users_quarantine",
+    _REJECTED_LINE + fields(table_name="string"),
+    sparse=True,
+    partition_by=("table_name",),
 )
 
 
-def load_user_files(spark: SparkSession, csv_dir: str, out_dir: str | None = None) -> DataFrame:
+def load_user_files(
+    spark: SparkSession, csv_dir: str, out_dir: str | None = None, escaped_names: bool = False
+) -> DataFrame:
     """Replace ``load_data_users`` by the sound lines of all files below a folder, and return it.
 
     Blank lines and lines with a null e-mail or an over-long value are quarantined. Repeated lines
-    stay repeated, and fields after the second are ignored.
+    stay repeated, and fields after the second are ignored. A file that Spark would not read fails
+    the run by its name; ``escaped_names`` says that names are percent-escaped to avoid that.
     """
+    require_readable(spark, csv_dir)
     warehouse = Warehouse(spark, out_dir=out_dir)
-    loaded, rejected = split_lines(judge_lines(read_lines(spark.read, csv_dir)))
+    loaded, rejected = split_lines(judge_lines(read_lines(spark.read, csv_dir, escaped_names)))
     warehouse.publish([replace(LOADED_USERS, loaded), replace(LOADED_USERS_QUARANTINE, rejected)])
     return warehouse.read(LOADED_USERS)
 
 
-def import_user_files(spark: SparkSession, csv_dir: str, out_dir: str | None = None) -> DataFrame:
+def import_user_files(
+    spark: SparkSession, csv_dir: str, out_dir: str | None = None, escaped_names: bool = False
+) -> DataFrame:
     """Load each file below a folder into the table that its name names.
 
     Tables that a file names are replaced, and the others stay. Returns the counts per table.
+    Lines and file names are treated as by ``load_user_files``.
     """
+    require_readable(spark, csv_dir)
     warehouse = Warehouse(spark, out_dir=out_dir)
-    lines = materialize(judge_lines(read_lines(spark.read, csv_dir)))
+    lines = materialize(judge_lines(read_lines(spark.read, csv_dir, escaped_names)))
     is_sound = F.col("broken_rule").isNull()
     summary = materialize(
         lines.groupBy("table_name").agg(
@@ -66,20 +83,24 @@ def import_user_files(spark: SparkSession, csv_dir: str, out_dir: str | None = N
         )
     )
 
-    changes = []
-    for table, rows in zip((IMPORTED_USERS, IMPORTED_USERS_QUARANTINE), split_lines(lines)):
-        other_targets = warehouse.read(table).join(summary, "table_name", "left_anti")
-        changes.append(replace(table, other_targets.unionByName(table.conform(rows))))
-    warehouse.publish(changes)
+    # There are at most as many targets as files, whose names Spark has listed already.
+    targets = [name for (name,) in summary.select("table_name").collect()]
+    tables = zip((IMPORTED_USERS, IMPORTED_USERS_QUARANTINE), split_lines(lines))
+    warehouse.publish(replace_partitions(table, rows, targets) for table, rows in tables)
     return summary
 
 
 def read_imported_table(spark: SparkSession, data_dir: str, table_name: str) -> DataFrame:
     """The ``email`` and ``city`` of one target table of the import."""
-    users = Shop(spark, data_dir).read(IMPORTED_USERS)
+    users = imported_users(Shop(spark, data_dir))
     return users.where(F.col("table_name") == table_name).drop("table_name")
 
 
+def imported_users(shop: Shop) -> DataFrame:
+    """The rows of all targets. The folder of an empty ``table_name`` reads as null by itself."""
+    return shop.read(IMPORTED_USERS).fillna({"table_name": ""})
+
+
 def judge_lines(lines: DataFrame) -> DataFrame:
     """Add each line's fields, its target ``table_name`` and the ``broken_rule``, if any."""
     blank = F.when(matches_whole(F.col("raw_line"), r"\r*"), "line_blank")

@@ -2,24 +2,57 @@
 
 They are read as lines of text. Spark's CSV reader would turn empty fields into nulls and skip
 blank lines, whereas here only ``\\N`` means null and every line has to be accounted for.
+
+Spark passes over names that begin with a dot or an underscore, cannot open one with a colon, and
+takes a suffix such as ``.gz`` for compression. Files that may have any name are therefore stored
+under their ``escaped_path``, and read with ``escaped_names``.
 """
 
-from pyspark.sql import Column, DataFrame, DataFrameReader
+import re
+from itertools import islice
+
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from cartwright.errors import JobError
+from cartwright.sources.files import Folder
+
 NULL_MARKER = "\\N"
 
+_UNREADABLE = re.compile(r"(^|/)[._]|:|\._COPYING_(/|\Z)")
+_EMPTY_NAME = "%--"
+_PATHS_SHOWN = 10
+
+
+def escaped_path(path: Column) -> Column:
+    """The path with percent escapes for whatever Spark or a file system would interpret."""
+    for character in "%:\\*?[]{}\0":
+        path = F.replace(path, F.lit(character), F.lit(f"%{ord(character):02X}"))
+    starts_name = "(?<![^/])"
+    path = F.regexp_replace(path, rf"{starts_name}\.|\.(?!csv\z)", "%2E")
+    path = F.regexp_replace(path, f"{starts_name}_", "%5F")
+    return F.regexp_replace(path, f"{starts_name}(?![^/])", _EMPTY_NAME)
 
-def read_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
+
+def require_readable(spark: SparkSession, folder: str) -> None:
+    """Refuse a folder that holds files which Spark would leave out, and name them."""
+    unreadable = filter(_UNREADABLE.search, Folder(spark, folder).file_paths())
+    if shown := sorted(islice(unreadable, _PATHS_SHOWN)):
+        raise JobError(f"Rename or escape these files, which Spark cannot read: {', '.join(shown)}")
+
+
+def read_lines(
+    reader: DataFrameReader | DataStreamReader, folder: str, escaped_names: bool = False
+) -> DataFrame:
     """The ``file_path`` and ``raw_line`` of every line below the folder, as a batch or a stream.
 
-    Only a line feed ends a line. As everywhere in Spark, names that begin with a dot or an
-    underscore mark files that are still being written, and these are left out.
+    Only a line feed ends a line. One byte order mark at the start of a file is not part of it.
     """
     lines = reader.schema("raw_line string").text(folder, lineSep="\n", recursiveFileLookup=True)
-    # The path is a URI, in which a plus sign stands for itself and not for a space.
-    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    path = _percent_decoded(F.col("_metadata.file_path"))
+    if escaped_names:
+        path = _percent_decoded(F.replace(path, F.lit(_EMPTY_NAME)))
     return lines.select(path.alias("file_path"), "raw_line")
 
 
@@ -37,3 +70,8 @@ def clean_last_field(text: Column) -> Column:
 def target_table(file_path: Column) -> Column:
     """The table that a file is meant for: its name up to the first dot."""
     return F.substring_index(F.substring_index(file_path, "/", -1), ".", 1)
+
+
+def _percent_decoded(path: Column) -> Column:
+    # In a path, a plus sign stands for itself and not for a space.
+    return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))

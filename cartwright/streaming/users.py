@@ -6,29 +6,37 @@ from pyspark.sql import functions as F
 from cartwright.plans.ingest.users import (
     IMPORTED_USERS,
     IMPORTED_USERS_QUARANTINE,
+    imported_users,
     judge_lines,
     split_lines,
 )
 from cartwright.sources.changes import Change, append
-from cartwright.sources.user_csv import read_lines
+from cartwright.sources.user_csv import read_lines, require_readable
 from cartwright.sources.warehouse import Warehouse
 from cartwright.streaming.runner import Pace, run_stream
 
 
 def stream_user_files(
-    spark: SparkSession, csv_dir: str, out_dir: str | None = None, pace: Pace = Pace()
+    spark: SparkSession,
+    csv_dir: str,
+    out_dir: str | None = None,
+    pace: Pace = Pace(),
+    escaped_names: bool = False,
 ) -> DataFrame:
     """Append each file that arrives below a folder, once, to the table that its name names.
 
     Files have to be moved into the folder whole. Returns the users loaded per table and city.
+    A name that ``load_user_files`` would refuse stops the stream at its start or its next batch.
     """
+    require_readable(spark, csv_dir)
     warehouse = Warehouse(spark, out_dir=out_dir)
 
     def plan_batch(lines: DataFrame) -> list[Change]:
+        require_readable(spark, csv_dir)
         loaded, rejected = split_lines(lines)
         return [append(IMPORTED_USERS, loaded), append(IMPORTED_USERS_QUARANTINE, rejected)]
 
-    lines = judge_lines(read_lines(pace.reader(spark), csv_dir))
+    lines = judge_lines(read_lines(pace.reader(spark), csv_dir, escaped_names))
     run_stream(warehouse, IMPORTED_USERS.name, lines, plan_batch, pace)
-    users = warehouse.read(IMPORTED_USERS)
+    users = imported_users(warehouse)
     return users.groupBy("table_name", "city").agg(F.count("*").alias("users_count"))

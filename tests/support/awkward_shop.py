@@ -281,6 +281,8 @@ def _files(shop):
     shop.csv_file("day 2/users.late.txt", f"{buyer},Nice", f"{buyer},Nice", "d@examplexcom")
     shop.csv_file("a=b/Café+100%25.csv", f"{'x' * 320},{'y' * 160}\r", f"a,{'y' * 161}")
     shop.csv_file("007", "a,b")
+    for path in ("d/_x.csv", "d/.x.csv", "_dir/x.csv", "x.csv.gz", "x.10:30.csv", "/../a//[*]:"):
+        shop.csv_file(path, "\ufeffmarked,Oslo", "\ufeffmarked,Nice", "")
     shop.csv_file("day 2/refused.csv", "x" * 321)
     queries = (None, "", "the of", "ITEM item", "café, иод!", "mechanical backlight", "zzz")
     for search_id, query_text in enumerate(queries):
