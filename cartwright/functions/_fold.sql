@@ -1,2 +1,2 @@
 -- Text without case and accents.
-strip_accents(lower($value))
+replace(strip_accents(lower($value)), 'ς', 'σ')

@@ -16,6 +16,20 @@ from cartwright.functions.evaluation import once
 
 _STRING_TOKEN = r'"(?:[^"\\]++|\\.)*+"'
 
+# The scalars of JSON, exactly as its grammar has them, and its white space.
+_SCALAR = (
+    r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"'
+    r"|-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][-+]?\d++)?+|true|false|null"
+)
+_WHITE_SPACE = " \t\r\n"
+
+_PARSER_LIMIT = 1_000
+"""Spark's parser gives up at so many levels or digits, so a shorter text is never beyond it."""
+
+_HIGH, _LOW = r"\\ud[89ab]..", r"\\ud[c-f].."
+_ALTERED_BY_PARSING = rf"(?i)\de|[\d.]{{38}}|{_HIGH}(?!{_LOW})|(?<!{_HIGH}){_LOW}"
+"""Finds every number that a variant holds only as a double, and every lone surrogate."""
+
 
 def is_well_formed(text: Column) -> Column:
     """Whether the text is exactly one JSON value; null for null.
@@ -26,7 +40,40 @@ def is_well_formed(text: Column) -> Column:
     """
     seal = F.xxhash64(text).cast("string")
     sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))
-    return F.when(text.isNotNull(), F.try_variant_get(sealed, "$[1]", "string").eqNullSafe(seal))
+    parses = F.try_variant_get(sealed, "$[1]", "string").eqNullSafe(seal)
+    is_beyond_parser = (F.octet_length(text) >= _PARSER_LIMIT) & _follows_grammar(text)
+    return F.when(text.isNotNull(), parses | is_beyond_parser)
+
+
+def _follows_grammar(text: Column) -> Column:
+    """A slower test of well-formedness that has no limit on depth or length.
+
+    Scalars and empty containers become ``v``. With its name, a brace becomes ``(`` and a comma ``;``.
+    What may follow what is then a regular pattern. With each separator read as closing one container
+    and opening another of its kind, the brackets also have to pair up.
+    """
+    outline = text
+    for pattern, replacement in (
+        (_STRING_TOKEN, '"'),
+        (r"[^\[\]{},:\"\s]++", "v"),
+        (r"\s++", ""),
+        (r'\{\}|\[\]|"(?!:)', "v"),
+        (r'\{":', "("),
+        (',":', ";"),
+    ):
+        outline = F.regexp_replace(outline, pattern, replacement)
+    brackets = F.regexp_replace(F.regexp_replace(outline, ",", "]["), ";", "}(")
+
+    def unpaired(stack: Column, bracket: Column) -> Column:
+        longer = F.concat(bracket, stack)
+        closes = longer.substr(1, 2).isin("][", "}(")
+        return F.when(closes, F.substr(stack, F.lit(2))).otherwise(longer)
+
+    return (
+        text.rlike(rf"\A(?:(?:{_SCALAR})(?![-\w])|[\[\]{{}},:{_WHITE_SPACE}])*+\z")
+        & outline.rlike(r"\A(?:[\[(]*+v[\]}]*+(?:[,;](?!\z)|\z))++\z")
+        & (F.aggregate(F.split(F.translate(brackets, "v", ""), ""), F.lit(""), unpaired) == "")
+    )
 
 
 def is_object_text(text: Column) -> Column:
@@ -55,7 +102,7 @@ def top_level_type(text: Column) -> Column:
 
 
 def _first_token(text: Column) -> Column:
-    return F.ltrim(text, F.lit(" \t\r\n")).substr(1, 1)
+    return F.ltrim(text, F.lit(_WHITE_SPACE)).substr(1, 1)
 
 
 def may_hold(text: Column, string: str) -> Column:
@@ -150,11 +197,45 @@ def appended(value: Column, string: str) -> Column:
 
 
 def replace_member(text: Column, name: str, value: Column) -> Column:
-    """An object's compact text with a new value for one top-level member, if it has that member."""
+    """An object's text with a new value for a top-level member that it has.
+
+    The result is compact, unless parsing could alter another member. Then the rest stays as spelled.
+    """
     members = F.try_variant_get(F.try_parse_json(text), "$", "map<string,variant>")
-    return compact(
-        F.transform_values(members, lambda key, old: F.when(key == name, value).otherwise(old))
-    )
+    rebuilt = F.transform_values(members, lambda key, old: F.when(key == name, value).otherwise(old))
+    spliced = _spliced(text, name, compact(value))
+    return F.when(text.rlike(_ALTERED_BY_PARSING), spliced).otherwise(compact(rebuilt))
+
+
+def _spliced(text: Column, name: str, new_text: Column) -> Column:
+    """Overwrite the characters of the value of the last top-level member with that name."""
+
+    def step(seen: Column, token: Column) -> Column:
+        at, is_top = seen.at + F.length(token), seen.depth == 1
+        spelled = F.try_parse_json(F.rtrim(token, F.lit(":"))).cast("string")
+        opens = is_top & token.endswith(":") & (spelled == name)
+        closes = is_top & token.isin(",", "}") & (seen.end < seen.start)
+        descent = token.isin("[", "{").cast("int") - token.isin("]", "}").cast("int")
+        return F.struct(
+            at.alias("at"),
+            (seen.depth + descent).alias("depth"),
+            F.when(opens, at).otherwise(seen.start).alias("start"),
+            F.when(closes, seen.at).otherwise(seen.end).alias("end"),
+        )
+
+    def overwritten(seen: Column) -> Column:
+        return F.overlay(text, new_text, seen.start + 1, seen.end - seen.start)
+
+    tokens = F.regexp_extract_all(text, F.lit(rf"(?s){_STRING_TOKEN}(?:\s*+:)?|[\w\s]++|."), 0)
+    nothing = F.expr("named_struct('at', 0, 'depth', 0, 'start', 0, 'end', 0)")
+    return F.aggregate(tokens, nothing, step, overwritten)
+
+
+def shape_of(text: Column) -> Column:
+    """The document with all its strings empty and all its numbers 0. Member names stay."""
+    emptied = F.regexp_replace(text, rf'({_STRING_TOKEN}\s*+:)|(?=(")){_STRING_TOKEN}', "$1$2$2")
+    before_number = rf'\G((?:{_STRING_TOKEN}|[^"\d-]++)*+)'
+    return F.regexp_replace(emptied, rf"{before_number}[-+.\deE]++", r"$1\0")
 
 
 def indented(text: Column) -> Column:

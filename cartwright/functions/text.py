@@ -17,10 +17,13 @@ STOP_WORDS = (
 
 _LAST_ACCENTED_CODE_POINT = 0x1FFFF
 
+# The one letter whose lower case depends on its place in a word, and the form that stands for both.
+_FINAL_SIGMA, _SIGMA = "ς", "σ"
+
 
 def fold_value(text: str) -> str:
     """Fold a Python string, such as a job argument, the way ``fold`` folds a column."""
-    parts = unicodedata.normalize("NFD", text.lower())
+    parts = unicodedata.normalize("NFD", text.lower().replace(_FINAL_SIGMA, _SIGMA))
     unmarked = "".join(part for part in parts if not unicodedata.category(part).startswith("M"))
     return unicodedata.normalize("NFC", unmarked)
 
@@ -28,7 +31,7 @@ def fold_value(text: str) -> str:
 @cache
 def _accented_and_base_characters() -> tuple[str, str]:
     """Every precomposed character left after lower-casing, and the base that it is built on."""
-    bases = {}
+    bases = {_FINAL_SIGMA: _SIGMA}
     for character in map(chr, range(_LAST_ACCENTED_CODE_POINT + 1)):
         if unicodedata.decomposition(character) and character == character.lower():
             base = fold_value(character)

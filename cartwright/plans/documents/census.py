@@ -1,15 +1,15 @@
 """Finding out what the JSON columns really hold."""
 
 import json
+import re
 from collections import Counter
 from collections.abc import Iterator
-from functools import cache
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwright.functions.json_values import top_level_type
+from cartwright.functions.json_values import is_well_formed, shape_of, top_level_type
 from cartwright.model.raw import (
     CUSTOMER_INTAKE,
     EVENT_FEED,
@@ -17,7 +17,7 @@ from cartwright.model.raw import (
     ORDER_REQUESTS,
     PRODUCT_INTAKE,
 )
-from cartwright.model.shop import CUSTOMERS, ORDER_EVENTS, ORDERS, PRODUCTS
+from cartwright.model.shop import STORED_JSON_COLUMNS
 from cartwright.operators.frames import union_all
 from cartwright.sources.warehouse import Shop
 
@@ -29,12 +29,6 @@ RAW_JSON_COLUMNS = (
     (ORDER_REQUESTS, "items_json"),
     (ORDER_REQUESTS, "delivery_details"),
 )
-STORED_JSON_COLUMNS = (
-    (CUSTOMERS, "preferences"),
-    (PRODUCTS, "attributes"),
-    (ORDERS, "delivery_details"),
-    (ORDER_EVENTS, "payload"),
-)
 
 
 def json_document_types(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,53 +59,57 @@ def json_member_census(spark: SparkSession, data_dir: str) -> DataFrame:
     the other jobs, a malformed document has no members.
     """
     shop = Shop(spark, data_dir)
-    partial_counts = union_all(
-        _path_counts(shop.read(table), column).withColumn("table_name", F.lit(table.name))
+    shapes = union_all(
+        shop.read(table).select(F.lit(table.name), shape_of(F.col(column))).toDF("table", "shape")
         for table, column in STORED_JSON_COLUMNS
     )
+    counted = shapes.groupBy("table", "shape").count()
+    partial_counts = _path_counts(counted.withColumn("is_sound", is_well_formed(F.col("shape"))))
     return partial_counts.groupBy("table_name", "json_path", "json_type").agg(
         F.sum("values_count").alias("values_count"), F.sum("rows_count").alias("rows_count")
     )
 
 
-def _path_counts(rows: DataFrame, column: str) -> DataFrame:
-    """Partial counts per Arrow batch, so that only a few rows per batch are shuffled.
+def _path_counts(shapes: DataFrame) -> DataFrame:
+    """Walk each distinct shape once. Documents themselves never leave the JVM.
 
-    Documents nest to any depth, which column expressions could follow only with a pass per level.
+    Shapes nest to any depth, which column expressions could follow only with a pass per level.
     """
-    type_names = {
-        dict: "OBJECT",
-        list: "ARRAY",
-        str: "STRING",
-        int: "NUMBER",
-        float: "NUMBER",
-        bool: "BOOLEAN",
-        type(None): "NULL",
-    }
-
-    def shape(text: str) -> tuple[tuple[str, str], ...]:
-        try:
-            values = [("$", json.loads(text))]
-        except ValueError:
-            return ()
-        for path, value in values:
-            if isinstance(value, dict):
-                values += [(f"{path}.{name}", child) for name, child in value.items()]
-            elif isinstance(value, list):
-                values += [(f"{path}[*]", child) for child in value]
-        return tuple((path, type_names[type(value)]) for path, value in values[1:])
+    tokens = re.compile(r'("[^"\\]*(?:\\.[^"\\]*)*")\s*:|(""|\w+|[][{}])')
+    type_names = {"{": "OBJECT", "[": "ARRAY", '""': "STRING", "0": "NUMBER", "null": "NULL"}
+
+    def entries(shape: str) -> Iterator[tuple[str, str]]:
+        # A value is its type and its children by name or place, so a repeated name counts once.
+        top, name = {}, None
+        open_containers = [top]
+        for quoted_name, token in tokens.findall(shape):
+            if quoted_name:
+                name = json.loads(quoted_name).encode(errors="backslashreplace").decode()
+            elif token in "]}":
+                open_containers.pop()
+            else:
+                siblings, children = open_containers[-1], {}
+                value = type_names.get(token, "BOOLEAN"), children
+                siblings[len(siblings) if name is None else name], name = value, None
+                if token in "[{":
+                    open_containers.append(children)
+        pending = [("$", top[0][1])]
+        for path, members in pending:
+            for key, (json_type, children) in members.items():
+                pending.append((f"{path}.{key}" if isinstance(key, str) else f"{path}[*]", children))
+                yield pending[-1][0], json_type
 
     def count_paths(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             value_counts, row_counts = Counter(), Counter()
-            for entries, documents in Counter(map(cache(shape), batch[column].dropna())).items():
-                for entry, repeats in Counter(entries).items():
-                    value_counts[entry] += documents * repeats
-                    row_counts[entry] += documents
+            for table, shape, documents, is_sound in batch.itertuples(index=False):
+                for entry, repeats in Counter(entries(shape) if is_sound else ()).items():
+                    value_counts[table, *entry] += documents * repeats
+                    row_counts[table, *entry] += documents
             yield pd.DataFrame(
                 [(*entry, value_counts[entry], row_counts[entry]) for entry in row_counts],
-                columns=["json_path", "json_type", "values_count", "rows_count"],
+                columns=["table_name", "json_path", "json_type", "values_count", "rows_count"],
             )
 
-    schema = "json_path string, json_type string, values_count bigint, rows_count bigint"
-    return rows.select(column).mapInPandas(count_paths, schema)
+    names = "table_name string, json_path string, json_type string"
+    return shapes.mapInPandas(count_paths, f"{names}, values_count bigint, rows_count bigint")

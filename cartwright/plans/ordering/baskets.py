@@ -8,14 +8,13 @@ from cartwright.model.raw import ORDER_REQUESTS
 from cartwright.plans.selections import product_columns
 from cartwright.sources.warehouse import Shop
 
-_LARGEST_BIGINT = 2**63 - 1
-
 
 def price_basket_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request's merged lines at current prices, marked ``ok``, ``short`` or ``unknown``.
 
     An element of a basket counts if its ``product_id`` and ``quantity`` are positive whole JSON
-    numbers. Each line is judged alone against the stored stock.
+    numbers. Each line is judged alone against the stored stock. An id, a quantity or a total that
+    its column cannot hold is null; the line is still listed, as ``unknown`` or ``short``.
     """
     shop = Shop(spark, data_dir)
     return priced_lines(distinct_requests(shop.read(ORDER_REQUESTS)), shop).drop("stock")
@@ -30,17 +29,18 @@ def priced_lines(requests: DataFrame, shop: Shop) -> DataFrame:
     """One line per request and product, with the product's price and ``stock``."""
     products = product_columns(shop, "price", "stock_quantity")
     quantity, stock = F.col("quantity"), F.col("stock_quantity")
-    availability = F.when(stock.isNull(), "unknown").when(quantity > stock, "short").otherwise("ok")
+    availability = F.when(stock.isNull(), "unknown").when(quantity <= stock, "ok").otherwise("short")
+    line_total = quantity.try_cast("decimal(27,0)") * F.col("price")
     return (
         _merged_lines(requests)
         .join(products, "product_id", "left")
         .select(
             "request_id",
             "product_id",
-            "quantity",
+            quantity.try_cast("bigint").alias("quantity"),
             "elements_merged",
             F.col("price").alias("unit_price"),
-            (quantity * F.col("price")).cast("decimal(30,2)").alias("line_total"),
+            line_total.try_cast("decimal(30,2)").alias("line_total"),
             availability.alias("availability"),
             stock.alias("stock"),
         )
@@ -50,32 +50,35 @@ def priced_lines(requests: DataFrame, shop: Shop) -> DataFrame:
 def _merged_lines(requests: DataFrame) -> DataFrame:
     """Sum ``quantity`` per request and product; elements without both are ignored.
 
-    Numbers beyond ``bigint`` are held at its maximum, which gets their request refused.
+    A sum of more than 38 digits is null. So is an id beyond ``bigint``, but only after its lines
+    have been told apart from those of other such ids.
     """
     numbers = {
         name: _positive_whole_number(member(F.col("item"), name))
         for name in ("product_id", "quantity")
     }
     is_complete = F.col("product_id").isNotNull() & F.col("quantity").isNotNull()
+    quantity = F.col("quantity").try_cast("decimal(38,0)")
+    all_fit = F.count(quantity) == F.count("quantity")
     # Filtering on the aggregate keeps Catalyst from reading each element's numbers twice.
     return (
         requests.select("request_id", F.explode(elements_of(F.col("items_json"))).alias("item"))
         .withColumns(numbers)
         .groupBy("request_id", "product_id")
         .agg(
-            F.coalesce(F.try_sum("quantity"), F.lit(_LARGEST_BIGINT)).alias("quantity"),
+            F.when(all_fit, F.try_sum(quantity)).alias("quantity"),
             F.count_if(is_complete).cast("int").alias("elements_merged"),
         )
         .where(F.col("elements_merged") > 0)
+        .withColumn("product_id", F.col("product_id").try_cast("bigint"))
     )
 
 
 def _positive_whole_number(value: Column) -> Column:
-    """The value of a JSON number if that is positive and whole; null for anything else."""
+    """One text for every spelling of a positive whole JSON number; null for anything else."""
     # Spark writes whole decimals as bare digits, and numbers given with an exponent as doubles.
     text = F.to_json(value)
     as_double = text.try_cast("double")
-    is_whole = text.rlike(r"^\d+$|\.0$|E") & (as_double == F.rint(as_double))
-    unusual = F.coalesce(value.try_cast("bigint"), F.lit(_LARGEST_BIGINT))
-    usual = F.when(text.rlike(r"^[1-9]\d{0,17}$"), text.cast("bigint"))
-    return usual.when(is_whole & (as_double > 0), unusual)
+    is_whole = text.rlike(r"\.0$|E") & (as_double == F.rint(as_double))
+    in_digits = F.coalesce(text.try_cast("decimal(38,0)").cast("string"), text)
+    return F.when(text.rlike(r"^[1-9]\d*$"), text).when(is_whole & (as_double > 0), in_digits)

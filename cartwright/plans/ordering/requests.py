@@ -47,7 +47,7 @@ def checked_requests(requests: DataFrame, lines: DataFrame, shop: Shop) -> DataF
     why_empty = F.when(is_array_text(F.col("items_json")), EMPTY_BASKET).otherwise(NOT_AN_ARRAY)
     fault = (
         F.when(F.col("items_count") == 0, why_empty)
-        .when(F.col("max_quantity") > MAX_QUANTITY, QUANTITY_OUT_OF_RANGE)
+        .when(~F.col("quantities_fit"), QUANTITY_OUT_OF_RANGE)
         .when(~F.col("is_active"), NO_ACTIVE_CUSTOMER)
         .when(F.col("missing_products") > 0, UNKNOWN_PRODUCTS)
     )
@@ -60,7 +60,7 @@ def checked_requests(requests: DataFrame, lines: DataFrame, shop: Shop) -> DataF
     return (
         checked.withColumns({"fault": fault, "is_storable": is_storable.eqNullSafe(True)})
         .withColumns({"reason": reason, "is_eligible": F.isnull("fault") & F.col("is_storable")})
-        .drop("fault", "is_storable", "is_active", "max_quantity")
+        .drop("fault", "is_storable", "is_active", "quantities_fit")
     )
 
 
@@ -72,7 +72,7 @@ def _with_baskets(requests: DataFrame, lines: DataFrame) -> DataFrame:
     }
     baskets = lines.groupBy("request_id").agg(
         *(count.cast("int").alias(name) for name, count in counts.items()),
-        F.max("quantity").alias("max_quantity"),
+        F.bool_and((F.col("quantity") <= MAX_QUANTITY).eqNullSafe(True)).alias("quantities_fit"),
         F.sum("line_total").alias("total_amount"),
     )
     return requests.join(baskets, "request_id", "left").fillna(0, list(counts))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cartwright.functions.addresses import format_address
 from cartwright.functions.json_values import number_text, string_value, with_members
 from cartwright.functions.labels import has_label, label_number
-from cartwright.functions.money import AMOUNT, TOTAL, total
+from cartwright.functions.money import AMOUNT, TOTAL
 from cartwright.functions.text import is_any_of
 from cartwright.model.layouts import ORDERS_BY_STATUS
 from cartwright.model.shop import (
@@ -100,23 +100,25 @@ def reconcile_payments(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A paid order should have been paid its total, and any other order nothing. An event counts if
     its payload has a text ``transaction_id`` and a numeric ``amount``, and each transaction counts
-    once.
+    once. An order whose logged amount is too large for its column is listed with a null there.
     """
     shop = Shop(spark, data_dir)
     signed = F.when(F.col("kind") == "paid", F.col("amount")).otherwise(-F.col("amount"))
+    exact_sum = F.when(F.count("amount") == F.count("*"), F.try_sum(signed)).try_cast(TOTAL)
     logged = (
         _transactions(shop)
         .groupBy("order_id")
-        .agg(F.count("*").alias("transactions_count"), total(signed).alias("logged_amount"))
+        .agg(F.count("*").alias("transactions_count"), exact_sum.alias("logged_amount"))
     )
     expected = F.when(F.col("payment_status") == "paid", F.col("total_amount")).otherwise(0)
     return (
         _orders(shop)
         .join(logged, "order_id", "left")
-        .fillna(0, ["transactions_count", "logged_amount"])
+        .withColumn("logged_amount", F.nvl2("transactions_count", "logged_amount", F.lit(0)))
+        .fillna({"transactions_count": 0})
         .select(*logged.columns, expected.cast(AMOUNT).alias("expected_amount"))
-        .withColumn("difference", (F.col("logged_amount") - F.col("expected_amount")).cast(TOTAL))
-        .where(F.col("difference") != 0)
+        .withColumn("difference", F.expr("logged_amount - expected_amount").try_cast(TOTAL))
+        .where(~F.col("difference").eqNullSafe(0))
     )
 
 
@@ -133,5 +135,5 @@ def _transactions(shop: Shop) -> DataFrame:
         .withColumn("amount", number_text(F.col("amount")))
         .dropna(subset=["transaction_id", "amount"])
         .groupBy("order_id", "kind", "transaction_id")
-        .agg(F.min_by(F.col("amount").try_cast(TOTAL), "id").alias("amount"))
+        .agg(F.min_by(F.col("amount").try_cast("decimal(38,2)"), "id").alias("amount"))
     )

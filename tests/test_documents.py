@@ -87,3 +87,15 @@ def test_a_malformed_document_does_not_stop_the_census(spark, shop):
     shop.event(1, payload='{"a": ')
     counted = rows_of(census.json_member_census(spark, shop.write()))
     assert counted == [(ORDER_EVENTS.name, "$.a", "NUMBER", 1, 1)]
+
+
+def test_the_census_takes_any_name_and_any_depth(spark, shop):
+    shop.event(1, payload='{"\\ud83d": 1, "n1": "x", "n1": [-2.5e3, "\\"3", true]}')
+    shop.customer(1, preferences='{"a": ' * 1_200 + "null" + "}" * 1_200)
+    counted = [row[1:] for row in rows_of(census.json_member_census(spark, shop.write()))]
+    assert counted[1_199:] == [
+        ("$" + ".a" * 1_200, "NULL", 1, 1),
+        ("$.\\ud83d", "NUMBER", 1, 1),
+        ("$.n1", "ARRAY", 1, 1),
+        *(("$.n1[*]", json_type, 1, 1) for json_type in ("BOOLEAN", "NUMBER", "STRING")),
+    ]

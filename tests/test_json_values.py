@@ -1,6 +1,7 @@
 """JSON expressions, against Python's ``json``. The malformed texts are made up for the tests."""
 
 import json
+from itertools import product
 
 import pytest
 from hypothesis import given, settings
@@ -57,6 +58,37 @@ def test_an_object_is_checked_to_its_full_depth_and_length(spark):
     assert evaluate(spark, json_values.is_object_text, objects) == [True, True, None]
 
 
+def test_json_beyond_the_parsers_limits_is_judged_like_any_other(spark):
+    parts = ("[", "]", "{", "}", ",", ":", '"a"', '"a":', "1", " ")
+    middles = ["".join(each) for length in range(5) for each in product(parts, repeat=length)]
+    middles += ['{"a":1,"b":[{},"\\""]}', '{"a":1,2}', '[1,"a":2]', '{"a":1,}', "01", "-1.5e+3"]
+    middles += ["null", "nul", "truefalse", "1-1", '"\t"', '"\\x"', "v", "1;1", '{"a":[1}]']
+
+    def python_accepts(text):
+        try:
+            json.loads(text)
+        except ValueError:
+            return False
+        return True
+
+    # A number of so many digits is beyond Spark's parser, just like great depth.
+    texts = [f'{{"n": 0.{"1" * 1_001}, "m": {middle}}}' for middle in middles]
+    verdicts = evaluate(spark, json_values.is_object_text, texts)
+    assert [m for m, text, ok in zip(middles, texts, verdicts) if ok != python_accepts(text)] == []
+    deep = '{"a": ' * 1_200 + "1" + "}" * 1_200
+    assert evaluate(spark, json_values.top_level_type, [deep, deep[:-1]]) == ["OBJECT", "MALFORMED"]
+
+
+def test_replacing_a_member_keeps_numbers_that_parsing_would_alter(spark):
+    template = '{"big": %s, "list" : 1, "far": 1e400, "li\\u0073t":%s, "in": {"list": "},"} }'
+
+    def replaced(text):
+        return json_values.replace_member(text, "list", F.parse_json(F.lit("[7]")))
+
+    given = template % ("1234567890" * 4 + "123", ' [{"list": [1, 2]}] ')
+    assert evaluate(spark, replaced, [given]) == [template % ("1234567890" * 4 + "123", "[7]")]
+
+
 def test_a_member_is_found_by_its_exact_path_and_its_last_value(spark):
     expected = {
         '{"a": {"b": 1}, "a": {"b": 2, "b": 3}}': "3",
