@@ -4,55 +4,67 @@ The result is that of serving the requests one by one. A running sum alone canno
 a refused request leaves its stock to later ones. The work is cut down in three ways:
 
 1. Claims on a product whose stock covers all its open claims can refuse nobody and are dropped.
-2. A parallel pass settles every request whose fate is certain: it is refused if a claim exceeds
-   the stock that is left, and accepted if its claims would fit even if all earlier open requests
-   were accepted too.
-3. A counted *stretch* of the earliest open claims is served in order by one task. That ends the
-   work, and it guarantees progress on chains in which each request depends on the one before. No
-   pass can shorten such a chain, so the stretch grows, up to a bound, while passes achieve little.
+2. Products that no open request ties together are independent. Each *component* of tied products
+   is counted, and those of a modest size are served in order, all side by side.
+3. In a larger component, a parallel pass settles every request whose fate is certain: it is refused
+   if a claim exceeds the stock that is left, and accepted if its claims would fit even if all
+   earlier open requests were accepted too. What remains falls into smaller components.
+
+No pass can shorten a chain in which each request depends on the one before. While passes achieve
+little, a counted *stretch* of each large component's earliest claims is served in between.
 """
 
 from collections.abc import Iterator
-from itertools import groupby
+from itertools import groupby, islice
 from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartwright.operators.frames import union_all
-from cartwright.operators.ordered import with_position
+from cartwright.operators.components import connected_components
+from cartwright.operators.frames import spread, union_all
 from cartwright.operators.running import sum_before, with_running
 from cartwright.sources.scratch import materialize
 
 REPLAY_LIMIT = 20_000
-"""The open claims that one task serves in order. Any more go through parallel passes."""
+"""The open claims of a component that are served in order at once. More go through passes."""
 
 MAX_STRETCH_GROWTH = 32
 
 CLAIM_COLUMNS = ("request_id", "product_id", "quantity", "stock")
 
 
-def refused_requests(claims: DataFrame, replay_limit: int = REPLAY_LIMIT) -> DataFrame:
+def refused_requests(claims: DataFrame, replay_limit: int | None = None) -> DataFrame:
     """The ``request_id`` of each request that meets too little stock.
 
     ``claims`` has one row per ``request_id`` and ``product_id``, with a positive ``quantity`` and
     the product's opening ``stock``. Lower request ids are served first.
     """
-    settled = []
-    open_claims = _contested(claims.withColumn("accepted", F.lit(None).cast("boolean")))
-    size, stretch, stalled = open_claims.count(), replay_limit, False
-    while size > stretch:
+    undecided = F.lit(None).cast("boolean").alias("accepted")
+    open_claims = _contested(claims.select(*CLAIM_COLUMNS, undecided))
+    replay_limit = replay_limit or REPLAY_LIMIT
+    tied, settled, stretch, stalled = _with_components(open_claims), [], replay_limit, False
+    while True:
+        oversized = tied.groupBy("component").count().where(F.col("count") > stretch)
+        components, size = oversized.agg(F.count("*"), F.sum("count")).first()
+        if not components:
+            settled.append(_replayed_verdicts(tied))
+            break
+        oversized = materialize(oversized)
+        large = materialize(tied.join(oversized, "component", "left_semi"))
+        if size < open_claims.count():
+            settled.append(_replayed_verdicts(tied.join(oversized, "component", "left_anti")))
         if stalled:
-            verdicts = _replayed_verdicts(_earliest(open_claims, stretch))
+            settled.append(_replayed_verdicts(_earliest(large, stretch)))
             stretch = min(2 * stretch, MAX_STRETCH_GROWTH * replay_limit)
         else:
-            verdicts = _certain_verdicts(open_claims)
-        settled.append(verdicts)
-        open_claims = _contested(open_claims.join(verdicts, "request_id", "left"))
-        size_before, size = size, open_claims.count()
-        stalled = not stalled and size_before - size < stretch
-    settled.append(_replayed_verdicts(open_claims))
+            settled.append(_certain_verdicts(large))
+        open_claims = _contested(large.join(settled[-1], "request_id", "left"))
+        has_thinned = not stalled and size - open_claims.count() >= components * stretch
+        # The old components stay valid, so they are split anew only when a pass has loosened them.
+        tied = _with_components(open_claims) if has_thinned else open_claims
+        stalled = not stalled and not has_thinned
     return union_all(settled).where(~F.col("accepted")).select("request_id")
 
 
@@ -72,7 +84,19 @@ def _contested(claims: DataFrame) -> DataFrame:
     )
     # Written first, because Spark splits a hot product only in a join of two plain inputs.
     contested = claims.where(is_open).drop("stock").join(materialize(scarce), "product_id")
-    return materialize(contested.select(*CLAIM_COLUMNS))
+    return materialize(contested.drop("accepted", "demand"))
+
+
+def _with_components(claims: DataFrame) -> DataFrame:
+    """Name each claim's ``component`` by the least product that requests tie its own to."""
+    leading = materialize(
+        claims.groupBy("request_id")
+        .agg(F.min("product_id").alias("first_product"), F.count("*").alias("products"))
+        .where(F.col("products") > 1)
+    )
+    ties = claims.join(leading, "request_id").select("product_id", "first_product")
+    named = claims.join(connected_components(ties).toDF("product_id", "least"), "product_id", "left")
+    return named.select(*CLAIM_COLUMNS, F.coalesce("least", "product_id").alias("component"))
 
 
 def _certain_verdicts(claims: DataFrame) -> DataFrame:
@@ -86,29 +110,34 @@ def _certain_verdicts(claims: DataFrame) -> DataFrame:
 
 
 def _earliest(claims: DataFrame, count: int) -> DataFrame:
-    """The earliest ``count`` claims and the rest of the last request among them."""
-    in_order = with_position(claims, ["request_id", "product_id"])
-    last_request = in_order.where(F.col("pos") == count).first()["request_id"]
-    return in_order.where(F.col("request_id") <= last_request).select(*CLAIM_COLUMNS)
+    """Each component's earliest ``count`` claims, and the rest of the last request among them."""
+    order = ["request_id", "product_id"]
+    queued = with_running(claims, ["component"], order, ahead=sum_before(F.lit(1)))
+    front = queued.where(F.col("ahead") < count).groupBy("component")
+    ends = materialize(front.agg(F.max("request_id").alias("last_request")))
+    return claims.join(ends, "component").where(F.col("request_id") <= F.col("last_request"))
 
 
 def _replayed_verdicts(claims: DataFrame) -> DataFrame:
-    """Serve a counted, bounded number of claims in order."""
+    """Serve components, each of a counted and bounded size, in order and side by side."""
+
+    def verdicts(rows: Iterator[tuple]) -> Iterator[dict]:
+        for _, component in groupby(rows, itemgetter(0)):
+            remaining = {}
+            for request, basket in groupby(component, itemgetter(1)):
+                after = {
+                    product: remaining.get(product, stock) - quantity
+                    for _, _, product, quantity, stock in basket
+                }
+                if accepted := min(after.values()) >= 0:
+                    remaining.update(after)
+                yield {"request_id": request, "accepted": accepted}
 
     def serve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
-        remaining, verdicts = {}, {}
-        for request, basket in groupby(rows, itemgetter(0)):
-            after = {
-                product: remaining.get(product, stock) - quantity
-                for _, product, quantity, stock in basket
-            }
-            verdicts[request] = min(after.values()) >= 0
-            if verdicts[request]:
-                remaining.update(after)
-        if verdicts:
-            columns = {"request_id": list(verdicts), "accepted": list(verdicts.values())}
-            yield pa.record_batch(columns)
-
-    in_order = claims.repartition(1).sortWithinPartitions("request_id")
+        served = verdicts(row for batch in batches for row in zip(*batch.to_pydict().values()))
+        while chunk := list(islice(served, REPLAY_LIMIT)):
+            yield pa.RecordBatch.from_pylist(chunk)
+
+    side_by_side = spread(claims.select("component", *CLAIM_COLUMNS), "component")
+    in_order = side_by_side.sortWithinPartitions("component", "request_id")
     return materialize(in_order.mapInArrow(serve, "request_id bigint, accepted boolean"))
