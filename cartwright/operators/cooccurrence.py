@@ -7,15 +7,20 @@ class's lowest few items can be anybody's best partners through large baskets al
 
 Large baskets are taken in *tiers* of similar size, and a tier's classes ignore all smaller
 baskets. A basket that holds the whole catalogue is thus one class, whatever else its items are in.
+
+A class's baskets are a sparse bitset. Blocks of classes that meet in a basket are scored against
+each other, and only each class's best few leave the task, so no table of pairs is ever shuffled.
 """
 
-from typing import NamedTuple
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartwright.operators.frames import spread, union_all
-from cartwright.operators.ordered import first_rows_per_key
+from cartwright.operators.ordered import first_rows_per_key, with_position
 from cartwright.sources.scratch import materialize
 
 MAX_DIRECT_BASKET = 512
@@ -23,14 +28,7 @@ MAX_DIRECT_BASKET = 512
 TIER_GROWTH = 8.0
 """How many times larger than those of the tier below a tier's baskets may be."""
 
-_CLASS_JOIN_SALTS = 32
-
-
-class _Tier(NamedTuple):
-    """Each item's class, and the tier's baskets that any two classes have ``shared``."""
-
-    classes: DataFrame
-    shared: DataFrame
+BLOCK_CLASSES = 2048
 
 
 def items_after(items: Column, index: Column) -> Column:
@@ -51,7 +49,7 @@ def top_partners(
     if large.isEmpty():
         candidates = _both_ways(_direct_pairs(members))
     else:
-        candidates = _tiered_candidates(members, large, count)
+        candidates = _tiered_candidates(members, large, count, min_together)
     frequent = candidates.where(F.col("together") >= min_together)
     return first_rows_per_key(frequent, ["item"], [F.desc("together"), "partner"], count)
 
@@ -72,76 +70,127 @@ def _both_ways(pairs: DataFrame) -> DataFrame:
     return pairs.select(F.inline(F.array(F.struct("item", "partner"), mirrored)), "together")
 
 
-def _tiered_candidates(members: DataFrame, large: DataFrame, count: int) -> DataFrame:
+def _tiered_candidates(
+    members: DataFrame, large: DataFrame, count: int, min_together: int
+) -> DataFrame:
     """Pairs that include each item's best partners, and give at least those their true count.
 
     A pair is counted in full where its smallest common basket is. If it is not among an item's
     best there, then enough partners beat it even without their own smaller baskets.
     """
-    large_members = materialize(members.join(large, "basket").distinct())
-    tiers, candidates = [], []
-    for number in sorted(large.agg(F.collect_set("tier")).first()[0], reverse=True):
-        classes = materialize(_item_classes(large_members.where(F.col("tier") >= number)))
-        # One more than asked for, since an item may find itself among its class's best partners.
-        leaders = materialize(first_rows_per_key(classes, ["item_class"], ["item"], count + 1))
-        delegates = large_members.join(leaders.where(F.col("pos") == 1), "item")
-        met = materialize(_class_pairs(delegates.where(F.col("tier") == number)))
-        candidates.append(_best_by_class(_with_tiers(met, tiers), classes, leaders, count + 1))
-        shared = met.select("item_class", "partner_class", "together")
-        tiers.append(_Tier(classes, shared.toDF("one_class", "other_class", "shared")))
-
-    direct = _direct_pairs(members.join(large, "basket", "left_anti"))
-    candidates.append(_both_ways(_with_tiers(direct, tiers)))
+    common = materialize(members.groupBy("item").count().where(F.col("count") >= min_together))
+    places = with_position(large, [F.desc("tier"), "basket"], "place", start=0).selectExpr(
+        "basket", "tier", "place DIV 64 AS word", "shiftleft(1L, int(place % 64)) AS bit"
+    )
+    in_large = materialize(members.join(places, "basket").join(common, "item", "left_semi"))
+    tiers = large.agg(F.collect_set("tier")).first()[0]
+    # One more than asked for, since an item may find itself among its class's best partners.
+    candidates = [_best_in_tier(in_large, tier, count + 1) for tier in tiers]
+    direct = materialize(_direct_pairs(members.join(large, "basket", "left_anti")))
+    candidates.append(_both_ways(_with_large_baskets(direct, _bitsets(in_large))))
     return union_all(candidates).groupBy("item", "partner").agg(F.max("together").alias("together"))
 
 
-def _item_classes(members: DataFrame) -> DataFrame:
-    """A 128-bit digest names each item's set of baskets without gathering the set."""
-    halves = (F.bit_xor(F.xxhash64(F.lit(half), "basket")).alias(half) for half in ("high", "low"))
-    return members.groupBy("item").agg(F.struct(*halves).alias("item_class"))
+def _bitsets(in_large: DataFrame, *more: Column) -> DataFrame:
+    """Each item's baskets, as the ``bits`` of those 64-bit words that have any."""
+    return materialize(in_large.groupBy("item", "word").agg(F.bit_or("bit").alias("bits"), *more))
 
 
-def _class_pairs(delegates: DataFrame) -> DataFrame:
-    """Count common baskets for one item per class. The salt spreads a basket over many tasks."""
-    own = delegates.select(
-        "basket", "item", "item_class", F.pmod(F.hash("item"), _CLASS_JOIN_SALTS).alias("salt")
+def _best_in_tier(in_large: DataFrame, tier: int, count: int) -> DataFrame:
+    """Find the best partners once per class, and hand them to each of its items."""
+    own_bits = F.bit_or(F.when(F.col("tier") == tier, F.col("bit"))).alias("own_bits")
+    bitsets = _bitsets(in_large.where(F.col("tier") >= tier), own_bits)
+    classes = _item_classes(bitsets)
+    delegates = bitsets.join(classes.where("item = delegate"), "item")
+    best_first = [F.desc("together"), "partner"]
+    best_classes = first_rows_per_key(_scored(delegates, count), ["delegate"], best_first, count)
+
+    leaders = materialize(first_rows_per_key(classes, ["delegate"], ["item"], count))
+    offers = (
+        materialize(best_classes)
+        .join(leaders.selectExpr("delegate AS partner", "item"), "partner")
+        .selectExpr("delegate", "item AS partner", "together")
     )
-    others = delegates.select(
-        "basket",
-        F.col("item").alias("partner"),
-        F.col("item_class").alias("partner_class"),
-        F.explode(F.sequence(F.lit(0), F.lit(_CLASS_JOIN_SALTS - 1))).alias("salt"),
+    best = materialize(first_rows_per_key(offers, ["delegate"], best_first, count))
+    paired = classes.join(best, "delegate").where("item != partner")
+    return paired.select("item", "partner", "together")
+
+
+def _item_classes(bitsets: DataFrame) -> DataFrame:
+    """Give each item of the tier its class's ``delegate``, the lowest item with the same baskets."""
+    # A 128-bit digest names each item's set of baskets without gathering the set.
+    halves = (F.bit_xor(F.xxhash64(F.lit(half), "word", "bits")) for half in range(2))
+    digests = materialize(
+        bitsets.groupBy("item")
+        .agg(F.array(*halves).alias("digest"), F.count("own_bits").alias("own_words"))
+        .where(F.col("own_words") > 0)
     )
-    return (
-        spread(own, "basket", "salt")
-        .join(spread(others, "basket", "salt"), ["basket", "salt"])
-        .groupBy("item", "item_class", "partner", "partner_class")
-        .agg(F.count("*").alias("together"))
+    delegates = materialize(digests.groupBy("digest").agg(F.min("item").alias("delegate")))
+    return materialize(digests.join(delegates, "digest").select("item", "delegate"))
+
+
+def _scored(delegates: DataFrame, count: int) -> DataFrame:
+    """For each class and each block that it may meet, the ``count`` classes that share the most."""
+
+    def best_of_blocks(own: pa.StructArray, other: pa.StructArray) -> pa.RecordBatch:
+        own_ids, own_words, own_bits = (field.to_numpy() for field in own.flatten())
+        other_ids, other_words, other_bits = (field.to_numpy() for field in other.flatten())
+        items, rows = np.unique(own_ids, return_inverse=True)
+        partners, columns = np.unique(other_ids, return_inverse=True)
+        shared = np.zeros((len(items), len(partners)), np.int64)
+        for word in np.intersect1d(own_words, other_words):
+            left, right = own_words == word, other_words == word
+            both = np.bitwise_and.outer(own_bits[left], other_bits[right]).view(np.uint64)
+            shared[np.ix_(rows[left], columns[right])] += np.bitwise_count(both)
+        kept = min(count, len(partners))
+        ranks = np.arange(len(partners)) - shared * len(partners)
+        best = np.argpartition(ranks, kept - 1, axis=1)[:, :kept]
+        found = np.repeat(items, kept), partners[best], np.take_along_axis(shared, best, axis=1)
+        return pa.record_batch([each.ravel() for each in found], ["delegate", "partner", "together"])
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from (best_of_blocks(own.values, other.values) for own, other in zip(*batch.columns))
+
+    schema = "delegate bigint, partner bigint, together bigint"
+    return _meeting_blocks(delegates).mapInArrow(score, schema).where(F.col("together") > 0)
+
+
+def _meeting_blocks(delegates: DataFrame) -> DataFrame:
+    """The bitsets of every two blocks of classes that have a basket of the tier in common."""
+    # Classes of one basket are numbered together, so that unrelated baskets seldom share a block.
+    first_basket = F.min(F.when(F.isnotnull("own_bits"), F.struct("word", "own_bits")))
+    firsts = materialize(delegates.groupBy("delegate").agg(first_basket.alias("first")))
+    numbered = with_position(firsts, ["first", "delegate"], "place", start=0)
+    placed = delegates.join(
+        numbered.selectExpr("delegate", f"place DIV {BLOCK_CLASSES} AS block"), "delegate"
     )
-
-
-def _with_tiers(pairs: DataFrame, tiers: list[_Tier]) -> DataFrame:
-    """Add to each pair's count the baskets that it shares in the given tiers."""
-    for classes, shared in tiers:
-        pairs = (
-            pairs.join(classes.toDF("item", "one_class"), "item", "left")
-            .join(classes.toDF("partner", "other_class"), "partner", "left")
-            .join(shared, ["one_class", "other_class"], "left")
-            .withColumn("together", F.col("together") + F.zeroifnull("shared"))
-            .drop("one_class", "other_class", "shared")
-        )
-    return pairs
-
-
-def _best_by_class(
-    class_pairs: DataFrame, classes: DataFrame, leaders: DataFrame, count: int
-) -> DataFrame:
-    """Find the best partners once per class, and hand them to each of its items."""
-    partners = leaders.select("item", "item_class").toDF("partner", "partner_class")
-    offers = class_pairs.drop("item", "partner").join(partners, "partner_class")
-    best = first_rows_per_key(offers, ["item_class"], [F.desc("together"), "partner"], count)
-    return (
-        classes.join(materialize(best), "item_class")
-        .where(F.col("item") != F.col("partner"))
-        .select("item", "partner", "together")
+    content = F.collect_list(F.struct(F.col("delegate").cast("bigint"), "word", "bits"))
+    blocks = materialize(placed.groupBy("block").agg(content.alias("own")))
+    reach = materialize(placed.groupBy("block", "word").agg(F.bit_or("own_bits").alias("bits")))
+    meetings = materialize(
+        spread(reach, "block")
+        .join(reach.toDF("other_block", "word", "other_bits"), "word")
+        .where("bits & other_bits != 0")
+        .select("block", "other_block")
+        .distinct()
+    )
+    both = meetings.join(blocks, "block").join(blocks.toDF("other_block", "other"), "other_block")
+    return spread(both, "block", "other_block").select("own", "other")
+
+
+def _with_large_baskets(pairs: DataFrame, bitsets: DataFrame) -> DataFrame:
+    """Add the large baskets that each pair shares, starting from the item that has fewer words."""
+    widths = materialize(bitsets.groupBy("item").count())
+    is_narrower = F.col("width") <= F.col("partner_width")
+    shared = (
+        pairs.join(widths.toDF("item", "width"), "item")
+        .join(widths.toDF("partner", "partner_width"), "partner")
+        .withColumn("narrow", F.when(is_narrower, F.col("item")).otherwise(F.col("partner")))
+        .withColumn("wide", F.when(is_narrower, F.col("partner")).otherwise(F.col("item")))
+        .join(bitsets.toDF("narrow", "word", "bits"), "narrow")
+        .join(bitsets.toDF("wide", "word", "wide_bits"), ["wide", "word"])
+        .selectExpr("item", "partner", "bit_count(bits & wide_bits) AS together")
     )
+    together = F.sum("together").alias("together")
+    return pairs.unionByName(shared).groupBy("item", "partner").agg(together)

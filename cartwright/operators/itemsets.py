@@ -72,8 +72,9 @@ def _with_longer_prefixes(projected: DataFrame) -> DataFrame:
 def _pruned(projected: DataFrame, frequent: DataFrame) -> DataFrame:
     """Keep the candidates that are frequent together with the prefix; no other can extend it."""
     extensions = frequent.groupBy("prefix").agg(F.collect_list("item").alias("extensions"))
+    # Written first, because Spark splits a hot prefix only in a join of two plain inputs.
     return (
-        projected.join(extensions.where(F.size("extensions") > 1), "prefix")
+        projected.join(materialize(extensions.where(F.size("extensions") > 1)), "prefix")
         .withColumn("rest", F.array_intersect("rest", "extensions"))
         .drop("extensions")
     )
