@@ -1,13 +1,15 @@
 """Looking customers up, and following their orders over time."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cartwright.functions.json_values import number_text, with_members
-from cartwright.functions.money import TOTAL
+from cartwright.functions.money import TOTAL, total
 from cartwright.functions.text import fold, fold_value
+from cartwright.functions.times import utc_month
 from cartwright.model.shop import CUSTOMERS, ORDERS
 from cartwright.operators.running import last_before, sum_before, with_running
+from cartwright.plans.selections import paid_orders
 from cartwright.sources.warehouse import Shop
 
 
@@ -45,6 +47,32 @@ def customer_order_history(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow each month's first-time paying customers: how many pay again later, and how much.
+
+    Months are those of payment, in UTC. Orders are summed per customer and month first, so no window
+    holds more rows than the calendar has months.
+    """
+    monthly = (
+        paid_orders(Shop(spark, data_dir))
+        .where(F.isnotnull("paid_at"))
+        .groupBy("customer_id", utc_month(F.col("paid_at")).alias("month"))
+        .agg(F.count("*").alias("orders"), total("total_amount").alias("amount"))
+        .withColumn("cohort_month", F.min("month").over(Window.partitionBy("customer_id")))
+    )
+    months_since = F.months_between("month", "cohort_month").cast("int").alias("months_since")
+    cohorts = monthly.groupBy("cohort_month", months_since).agg(
+        F.count("*").alias("buyers_count"),
+        F.sum("orders").alias("orders_count"),
+        total("amount").alias("paid_amount"),
+    )
+    # All of a cohort pay in its first month, so no later one has more buyers.
+    size = F.max("buyers_count").over(Window.partitionBy("cohort_month"))
+    keys, measures = cohorts.columns[:2], cohorts.columns[2:]
+    retention = (F.col("buyers_count") / size).alias("retention")
+    return cohorts.select(*keys, size.alias("cohort_size"), *measures, retention)
+
+
 def orders_over_customer_limit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders that stand although they exceed the limit in their customer's preferences.
 

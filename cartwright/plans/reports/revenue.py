@@ -12,9 +12,9 @@ Top product           among wanted lines                  among qualifying lines
 Accepted events       each once, for all period orders    once per qualifying line
 ====================  ==================================  ==================================
 
-Lines and events are read only within the range of the period orders' ids. They are reduced to one
-row per order, then to one per customer that holds the measures of both forms. Nothing fans out, so
-no count has to be made distinct.
+Lines and events are read only within the range of the period orders' ids, and only those orders'
+own lines go on to meet the catalogue. All is reduced to one row per order, then to one per customer
+that holds the measures of both forms. Nothing fans out, so no count has to be made distinct.
 """
 
 from dataclasses import dataclass
@@ -34,11 +34,12 @@ from cartwright.operators.keys import key_range
 from cartwright.operators.ordered import first_rows, first_rows_per_key
 from cartwright.plans.selections import (
     events_of,
-    largest_line_first,
     paid_orders,
     paid_sales,
+    period_sales,
     product_columns,
-    sales_covering,
+    ranked_product,
+    top_line_rank,
 )
 from cartwright.sources.scratch import materialize
 from cartwright.sources.warehouse import Shop
@@ -165,7 +166,7 @@ def revenue_report(shop: Shop, terms: ReportTerms, form: _Form = _ORIGINAL) -> D
     best_first = [F.desc("revenue"), F.desc("last_paid_at"), "customer_id"]
     best = first_rows(admitted, best_first, terms.limit).withColumns(
         {
-            "product_id": F.col(form.top_line)["top_product_id"],
+            "product_id": ranked_product(F.col(form.top_line)),
             "accepted_events_count": F.col(form.events),
         }
     )
@@ -208,7 +209,7 @@ def order_measures(shop: Shop, terms: ReportTerms) -> DataFrame:
     orders = paid_orders(shop, terms.period)
     events = events_of(shop, terms.event_types).select("order_id", F.lit(1).alias("events"))
     return (
-        stacked(orders, sales_covering(shop, terms.period), events)
+        stacked(orders, period_sales(shop, terms.period), events)
         .where(key_range(orders, "order_id"))
         .groupBy("order_id")
         .agg(
@@ -218,7 +219,7 @@ def order_measures(shop: Shop, terms: ReportTerms) -> DataFrame:
             F.sum(wanted(F.col("lines_count"))).alias("wanted_lines"),
             F.sum(wanted(F.col("units"))).alias("units"),
             F.sum(wanted(F.col("revenue"))).alias("amount"),
-            F.min(wanted(largest_line_first())).alias("top_line"),
+            F.max(wanted(top_line_rank())).alias("top_line"),
             F.sum("events").alias("events_count"),
         )
         .where(F.col("paid_at").isNotNull())
@@ -240,9 +241,9 @@ def _customer_measures(shop: Shop, terms: ReportTerms) -> DataFrame:
             F.sum(qualifying("amount")).cast(TOTAL).alias("revenue"),
             F.max(qualifying("paid_at")).alias("last_paid_at"),
             F.sum("spend").cast(TOTAL).alias(_ORIGINAL.threshold_base),
-            F.min("top_line").alias(_ORIGINAL.top_line),
+            F.max("top_line").alias(_ORIGINAL.top_line),
             F.sum("events_count").alias(_ORIGINAL.events),
-            F.min(qualifying("top_line")).alias(_REWRITTEN.top_line),
+            F.max(qualifying("top_line")).alias(_REWRITTEN.top_line),
             F.sum(F.col("events_count") * F.col("wanted_lines")).alias(_REWRITTEN.events),
         )
     )

@@ -9,6 +9,7 @@ from cartwright.functions.labels import has_label
 from cartwright.functions.money import AMOUNT, TOTAL
 from cartwright.functions.times import Period
 from cartwright.model.layouts import EVENTS_BY_TYPE, ORDERS_BY_PAYMENT
+from cartwright.model.ledgers import LEDGERS
 from cartwright.model.shop import ORDER_ITEMS, ORDERS, PRODUCTS
 from cartwright.model.table import Table, fields
 from cartwright.operators.keys import key_range
@@ -32,6 +33,8 @@ PAID_SALES = Table(
 )
 """The ``category_sales`` of paid orders, with their buyer and their possibly null ``paid_at``."""
 
+_ID_DIGITS = 20
+
 
 def product_columns(shop: Shop, *columns: str) -> DataFrame:
     """Columns of the catalogue, ready to be joined on ``product_id``."""
@@ -45,9 +48,12 @@ def paid_orders(shop: Shop, period: Period | None = None) -> DataFrame:
     return _paid_within(orders, period)
 
 
-def line_sales(shop: Shop) -> DataFrame:
-    """Every order line as a sale of its own, in the columns of ``category_sales``."""
-    lines = shop.read(ORDER_ITEMS).join(product_columns(shop, "category"), "product_id", "left")
+def line_sales(shop: Shop, orders: DataFrame | None = None) -> DataFrame:
+    """Every line, or those of some orders, as a sale in the columns of ``category_sales``."""
+    lines = shop.read(ORDER_ITEMS)
+    if orders is not None:
+        lines = lines.join(orders, "order_id", "left_semi")
+    lines = lines.join(product_columns(shop, "category"), "product_id", "left")
     return lines.select(
         "order_id",
         "category",
@@ -60,9 +66,17 @@ def line_sales(shop: Shop) -> DataFrame:
     )
 
 
-def largest_line_first() -> Column:
-    """Orders sales by their top line: the largest total, and of those the lowest product id."""
-    return F.struct((-F.col("top_line_total")).alias("negated_total"), "top_product_id")
+def top_line_rank() -> Column:
+    """A number that ranks sales by their top line: the largest total, then the lowest product id.
+
+    Spark can aggregate a number in a hash table, where a struct makes it sort.
+    """
+    return F.expr(f"top_line_total * 1E{_ID_DIGITS + 2}BD - top_product_id")
+
+
+def ranked_product(rank: Column) -> Column:
+    """The product id in a ``top_line_rank``."""
+    return (F.round(rank, -_ID_DIGITS) - rank).cast("bigint")
 
 
 def category_sales(shop: Shop) -> DataFrame:
@@ -77,7 +91,7 @@ def category_sales(shop: Shop) -> DataFrame:
         .agg(
             *sums,
             F.max("top_line_total").alias("top_line_total"),
-            F.min(largest_line_first())["top_product_id"].alias("top_product_id"),
+            ranked_product(F.max(top_line_rank())).alias("top_product_id"),
         )
     )
 
@@ -89,11 +103,11 @@ def paid_sales(shop: Shop) -> DataFrame:
     return PAID_SALES.conform(category_sales(shop).join(paid_orders(shop), "order_id"))
 
 
-def sales_covering(shop: Shop, period: Period) -> DataFrame:
-    """Sales that include all of the orders paid in the period, from the cheapest table for it."""
+def period_sales(shop: Shop, period: Period) -> DataFrame:
+    """The sales of the orders paid in the period, from the cheapest table for it."""
     if shop.is_current(PAID_SALES):
         return _paid_within(shop.read(PAID_SALES), period).drop("paid_at", "customer_id")
-    return line_sales(shop)
+    return line_sales(shop, paid_orders(shop, period))
 
 
 def history_near(shop: Shop, history: Table, key: str, batch: DataFrame) -> DataFrame:
@@ -102,6 +116,11 @@ def history_near(shop: Shop, history: Table, key: str, batch: DataFrame) -> Data
     return rows.where(key_range(batch, key)) if shop.is_published(history) else rows
 
 
+def ledgers_in_use(shop: Shop) -> list[Table]:
+    """The ledgers that have entries to follow when orders or products go or change their ids."""
+    return [ledger for ledger in LEDGERS if shop.is_published(ledger)]
+
+
 def events_of(shop: Shop, event_types: Sequence[str]) -> DataFrame:
     """The events of the types, however they are spelled. ``event_type_key`` is the folded type."""
     return shop.read_arranged(EVENTS_BY_TYPE).where(has_label("event_type_key", *event_types))
