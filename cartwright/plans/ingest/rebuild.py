@@ -8,6 +8,7 @@ from cartwright.model.shop import GENERATIONS, ORDER_ITEMS, SHOP_TABLES
 from cartwright.model.table import Table
 from cartwright.operators.frames import stacked, union_all
 from cartwright.operators.integrity import with_broken_rule
+from cartwright.plans.selections import ledgers_in_use
 from cartwright.sources.changes import replace
 from cartwright.sources.warehouse import Shop, Warehouse
 
@@ -28,7 +29,8 @@ def rebuild_shop_tables(
             replace(table, _judged(exports.read(table), table, warehouse), QUARANTINES[table])
             for table in tables
         )
-    warehouse.publish()
+    # Stock and points are those of the exports again, so what the ledgers recorded no longer holds.
+    warehouse.publish(replace(each, exports.read(each)) for each in ledgers_in_use(warehouse))
     return union_all(_summary(warehouse, table) for table in SHOP_TABLES)
 
 

@@ -9,6 +9,7 @@ from cartwright.operators.frames import union_all
 from cartwright.operators.integrity import having_parent, with_changed_ids, with_child_rows
 from cartwright.operators.keys import with_match
 from cartwright.operators.ordered import with_position
+from cartwright.plans.selections import ledgers_in_use
 from cartwright.session import run_concurrently
 from cartwright.sources.changes import Change, Planned, delete, replace
 from cartwright.sources.scratch import materialize
@@ -21,13 +22,14 @@ ID_MAPS = {
 }
 
 
-def plan_delete(shop: Shop, table: Table, condition: Column) -> Planned:
+def plan_delete(shop: Shop, table: Table, matching: Column | DataFrame) -> Planned:
     """Delete the matching rows that no restricting child names, with their cascading children.
 
+    Rows are named by a condition, or by a frame of their distinct ids.
     The result has each matching row's ``id``, the ``child_rows`` that block it, and ``deleted``.
     """
-    rows = shop.read(table)
-    candidates = rows.where(condition).select("id")
+    rows, is_condition = shop.read(table), isinstance(matching, Column)
+    candidates = (rows.where(matching) if is_condition else matching).select("id")
     blocking = [
         shop.read(child).select(F.col(key.column).alias("id"))
         for child, key in children_of(table)
@@ -36,12 +38,14 @@ def plan_delete(shop: Shop, table: Table, condition: Column) -> Planned:
     if blocking:
         candidates = materialize(with_child_rows(candidates, union_all(blocking)))
         deleted = candidates.where(F.col("child_rows") == 0)
-        changes = [_delete_naming(shop, table, "id", deleted)]
     else:
         deleted = candidates = candidates.withColumn("child_rows", F.lit(0).cast("bigint"))
-        changes = [delete(table, rows, condition)]
 
-    for child, key in children_of(table):
+    if is_condition and not blocking:
+        changes = [delete(table, rows, matching)]
+    else:
+        changes = [_delete_naming(shop, table, "id", deleted)]
+    for child, key in children_of(table, (*SHOP_TABLES, *ledgers_in_use(shop))):
         if key.cascades:
             changes.append(_delete_naming(shop, child, key.column, deleted))
     return Planned(candidates.withColumn("deleted", F.col("child_rows") == 0), changes)
@@ -88,7 +92,7 @@ def renumber_keys_cascade(
     """Number customers, products and orders from 1 without gaps, and update all their children.
 
     A foreign key without a parent becomes null, so that it cannot meet a renumbered row. The maps
-    from old to new ids are published with the five tables; receipts and other records of earlier
+    from old to new ids are published with the five tables and the ledgers; receipts of earlier
     runs keep the old ids. Returns the new keys of every order line.
     """
     warehouse = Warehouse(spark, data_dir, out_dir)
@@ -99,7 +103,7 @@ def renumber_keys_cascade(
 
     maps = dict(zip(ID_MAPS, run_concurrently(spark, id_map, ID_MAPS)))
     changes = [replace(ID_MAPS[table], rows) for table, rows in maps.items()]
-    for table in SHOP_TABLES:
+    for table in (*SHOP_TABLES, *ledgers_in_use(warehouse)):
         rows = warehouse.read(table)
         if table in maps:
             rows = with_changed_ids(rows, "id", maps[table])

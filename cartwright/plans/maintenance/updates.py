@@ -1,7 +1,7 @@
 """Set-based updates: each joins a table to one pre-aggregated row per key.
 
-Two of them add to stored values. Their report is published with the change and stays current for
-as long as the orders do, so a retry finds it and adds nothing a second time.
+Two of them add to stored values. They apply only what the ledgers lack, and publish their entries
+with the change, so an order counts once whichever jobs run, in whatever order and however often.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,11 +12,20 @@ from cartwright.functions.labels import has_label
 from cartwright.functions.money import AMOUNT, loyalty_points, total
 from cartwright.functions.text import fold_value
 from cartwright.model.layouts import ORDERS_BY_STATUS
-from cartwright.model.shop import CUSTOMERS, ORDER_ITEMS, ORDER_STATUSES, ORDERS, PRODUCTS
+from cartwright.model.ledgers import POINTS_LEDGER, STOCK_LEDGER
+from cartwright.model.shop import (
+    CUSTOMERS,
+    ORDER_ITEMS,
+    ORDER_STATUSES,
+    ORDERS,
+    POINTS_BITS,
+    PRODUCTS,
+)
 from cartwright.model.table import Table, fields
 from cartwright.operators.adjustments import updated_from
 from cartwright.operators.integrity import having_parent
-from cartwright.sources.changes import replace, update
+from cartwright.operators.keys import with_match
+from cartwright.sources.changes import append, replace, update
 from cartwright.sources.scratch import materialize
 from cartwright.sources.warehouse import Shop, Warehouse
 
@@ -25,8 +34,8 @@ STOCK_RECONCILIATION = Table(
     fields(products_demanded="bigint", products_changed="bigint", products_unknown="bigint"),
 )
 
-LOYALTY_BALANCES = Table(
-    "loyalty_balances",
+REFUSED_CREDITS = Table(
+    "refused_credits",
     fields(
         customer_id="bigint",
         orders_count="bigint",
@@ -34,16 +43,9 @@ LOYALTY_BALANCES = Table(
         points_earned="bigint",
         points_after="bigint",
     ),
-    built_from=(ORDERS,),
-)
-
-_MOVEMENT = fields(
-    product_id="bigint",
-    stock_before="bigint",
-    demand="bigint",
-    stock_after="bigint",
-    outcome="string",
+    sparse=True,
 )
+"""The customers whose balance could not hold what the last run had to credit them."""
 
 
 def backfill_search_columns(
@@ -61,22 +63,34 @@ def deduct_stock(
     """Deduct the demand of all orders in a status from each product whose stock covers it.
 
     Nothing is deducted in part. Returns every product as ``untouched``, ``deducted`` or ``short``.
-    ``stock_reconciliation`` sets the products changed against those demanded. A retry deducts
-    nothing, but orders are not marked: once any has changed, a run deducts all of them again.
+    ``stock_reconciliation`` sets the products changed against those demanded. Lines that have
+    taken their stock, here or when they were placed, are no demand any more.
     """
-    warehouse, report = Warehouse(spark, data_dir, out_dir), _movements_table(status)
-    if not warehouse.is_current(report):
-        warehouse.stage([replace(report, _stock_movements(warehouse, status))])
-        movements, is_deducted = warehouse.read(report), F.col("outcome") == "deducted"
-        reconciliation = movements.agg(
-            F.count_if(F.col("demand") > 0).alias("products_demanded"),
-            F.count_if(is_deducted).alias("products_changed"),
-            F.count_if(F.isnull("stock_before")).alias("products_unknown"),
-        )
-        new_stock = movements.where(is_deducted).select("product_id", "stock_after")
-        after = updated_from(warehouse.read(PRODUCTS), "stock_quantity", new_stock)
-        warehouse.publish([update(PRODUCTS, after), replace(STOCK_RECONCILIATION, reconciliation)])
-    return warehouse.read(report).where(F.isnotnull("stock_before"))
+    if fold_value(status) not in ORDER_STATUSES:
+        raise JobError(f"{status} is none of the order statuses: {', '.join(ORDER_STATUSES)}")
+    warehouse = Warehouse(spark, data_dir, out_dir)
+    orders = warehouse.read_arranged(ORDERS_BY_STATUS).where(has_label("status", status))
+    lines = having_parent(warehouse.read(ORDER_ITEMS), "order_id", orders)
+    waiting = lines.join(warehouse.read(STOCK_LEDGER), list(STOCK_LEDGER.key), "left_anti")
+    waiting = materialize(waiting.select(*STOCK_LEDGER.key, "quantity"))
+
+    movements = materialize(_stock_movements(warehouse, waiting))
+    is_deducted = F.col("outcome") == "deducted"
+    reconciliation = movements.agg(
+        F.count_if(F.col("demand") > 0).alias("products_demanded"),
+        F.count_if(is_deducted).alias("products_changed"),
+        F.count_if(F.isnull("stock_before")).alias("products_unknown"),
+    )
+    new_stock = movements.where(is_deducted).select("product_id", "stock_after")
+    taken = waiting.join(new_stock, "product_id", "left_semi")
+    warehouse.publish(
+        [
+            update(PRODUCTS, updated_from(warehouse.read(PRODUCTS), "stock_quantity", new_stock)),
+            append(STOCK_LEDGER, taken.withColumn("by_request", F.lit(False))),
+            replace(STOCK_RECONCILIATION, reconciliation),
+        ]
+    )
+    return movements.where(F.isnotnull("stock_before"))
 
 
 def rollup_order_totals(
@@ -105,36 +119,33 @@ def rollup_order_totals(
 
 
 def accrue_loyalty(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Credit every customer the points of all their orders, and return the balances.
+    """Credit every customer the points of their orders not yet credited, and return the balances.
 
-    Points are floored per order: two orders of 150.00 earn 2, not 3. A retry credits nothing, but
-    orders are not marked: once any has changed, a run credits all of them again.
+    Points are floored per order: two orders of 150.00 earn 2, not 3. A credit that the balance
+    column cannot hold is shown in full but not made, and is listed in ``refused_credits``.
     """
     warehouse = Warehouse(spark, data_dir, out_dir)
-    if not warehouse.is_current(LOYALTY_BALANCES):
-        warehouse.stage([replace(LOYALTY_BALANCES, _balances(warehouse))])
-        earners = warehouse.read(LOYALTY_BALANCES).where(F.col("points_earned") > 0)
-        new_points = earners.select("customer_id", "points_after")
-        credited = updated_from(warehouse.read(CUSTOMERS), "loyalty_points", new_points)
-        warehouse.publish([update(CUSTOMERS, credited)])
-    return warehouse.read(LOYALTY_BALANCES)
-
-
-def _movements_table(status: str) -> Table:
-    label = fold_value(status)
-    if label not in ORDER_STATUSES:
-        raise JobError(f"{status} is none of the order statuses: {', '.join(ORDER_STATUSES)}")
-    return Table(f"stock_movements_{label}", _MOVEMENT, built_from=(ORDERS, ORDER_ITEMS))
+    orders = warehouse.read(ORDERS).withColumnRenamed("id", "order_id")
+    credited = warehouse.read(POINTS_LEDGER).select("order_id")
+    points = F.when(F.col("is_credited"), 0).otherwise(loyalty_points(F.col("total_amount")))
+    dues = with_match(orders, "is_credited", "order_id", credited).withColumn("points", points)
+
+    balances = materialize(_balances(warehouse, dues).select(*REFUSED_CREDITS.columns))
+    earners, fits = balances.where("points_earned > 0"), F.col("points_after") < 2**POINTS_BITS
+    new_points = earners.where(fits).select("customer_id", "points_after")
+    warehouse.publish(
+        [
+            update(CUSTOMERS, updated_from(warehouse.read(CUSTOMERS), "loyalty_points", new_points)),
+            append(POINTS_LEDGER, dues.where("points > 0").join(new_points, "customer_id")),
+            replace(REFUSED_CREDITS, earners.where(~fits)),
+        ]
+    )
+    return balances
 
 
-def _stock_movements(shop: Shop, status: str) -> DataFrame:
+def _stock_movements(shop: Shop, lines: DataFrame) -> DataFrame:
     """One row per product that is stored or demanded. An unknown one has no ``stock_before``."""
-    orders = shop.read_arranged(ORDERS_BY_STATUS).where(has_label("status", status))
-    demands = (
-        having_parent(shop.read(ORDER_ITEMS), "order_id", orders)
-        .groupBy("product_id")
-        .agg(F.sum("quantity").alias("demand"))
-    )
+    demands = lines.groupBy("product_id").agg(F.sum("quantity").alias("demand"))
     before, demand = F.col("stock_before"), F.col("demand")
     outcome = F.when(demand == 0, "untouched").when(demand <= before, "deducted").otherwise("short")
     return (
@@ -147,14 +158,9 @@ def _stock_movements(shop: Shop, status: str) -> DataFrame:
     )
 
 
-def _balances(shop: Shop) -> DataFrame:
-    earnings = (
-        shop.read(ORDERS)
-        .groupBy("customer_id")
-        .agg(
-            F.count("*").alias("orders_count"),
-            F.sum(loyalty_points(F.col("total_amount"))).alias("points_earned"),
-        )
+def _balances(shop: Shop, dues: DataFrame) -> DataFrame:
+    earnings = dues.groupBy("customer_id").agg(
+        F.count("*").alias("orders_count"), F.sum("points").alias("points_earned")
     )
     return (
         shop.read(CUSTOMERS)

@@ -6,10 +6,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwright.functions.money import loyalty_points
 from cartwright.functions.times import batch_time, moment
 from cartwright.model.layouts import ORDERS_BY_STATUS
-from cartwright.model.shop import CUSTOMERS, ORDER_EVENTS, ORDER_ITEMS, ORDERS, PRODUCTS
+from cartwright.model.ledgers import POINTS_LEDGER, STOCK_LEDGER
+from cartwright.model.shop import CUSTOMERS, ORDER_EVENTS, ORDERS, PRODUCTS
 from cartwright.operators.adjustments import increased_by
 from cartwright.operators.integrity import having_parent
 from cartwright.operators.keys import with_new_ids
@@ -31,18 +31,20 @@ def cancel_unpaid_orders(
 ) -> DataFrame:
     """Cancel the older orders that are still new and unpaid, and free the stock that they hold.
 
-    Their loyalty points are withdrawn, as far as the customer still has them, and each order gets
-    a log event. All four tables are published together, and a second run finds nothing to cancel.
+    Only what the ledgers record is reversed, so an order that was loaded but never deducted or
+    credited frees nothing. Points are withdrawn as far as the customer still has them, and are not
+    earned again. Each order gets a log event, and a second run finds nothing to cancel.
     """
     warehouse = Warehouse(spark, data_dir, out_dir)
     is_unpaid = (F.col("status") == "new") & (F.col("payment_status") == "waiting")
     is_old = F.col("created_at") < moment(placed_before, "timestamp_ntz")
     overdue = materialize(warehouse.read_arranged(ORDERS_BY_STATUS).where(is_unpaid & is_old))
-    lines = materialize(having_parent(warehouse.read(ORDER_ITEMS), "order_id", overdue))
+    lines = materialize(having_parent(warehouse.read(STOCK_LEDGER), "order_id", overdue))
 
-    points = loyalty_points(F.col("total_amount")).alias("points_forfeited")
+    orders = overdue.select(F.col("id").alias("order_id"), "customer_id")
+    credits = orders.join(warehouse.read(POINTS_LEDGER), "order_id", "left")
     events = with_new_ids(
-        overdue.select(F.col("id").alias("order_id"), "customer_id", points),
+        credits.withColumn("points_forfeited", F.zeroifnull("points")),
         ["order_id"],
         warehouse.read(ORDER_EVENTS),
     ).withColumns(
@@ -61,6 +63,8 @@ def cancel_unpaid_orders(
             merge(ORDERS, overdue.withColumn("status", F.lit("cancelled"))),
             update(PRODUCTS, increased_by(warehouse.read(PRODUCTS), "stock_quantity", returned)),
             update(CUSTOMERS, debited.withColumn("loyalty_points", balance)),
+            merge(STOCK_LEDGER, lines.withColumn("quantity", F.lit(0))),
+            merge(POINTS_LEDGER, orders.withColumn("points", F.lit(0))),
             append(ORDER_EVENTS, ORDER_EVENTS.with_defaults(events, batch_time(now))),
         ]
     )

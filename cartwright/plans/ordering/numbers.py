@@ -45,33 +45,38 @@ COUNTERS = Table(
 
 
 def read_counters(shop: Shop) -> Counters:
-    """The counters from their table, or from the tables themselves if those have changed since."""
+    """The counters from their table, or from the tables themselves if those have changed since.
+
+    Ids follow the largest that is stored. The serial never falls, even when orders are deleted.
+    """
+    last = shop.read(COUNTERS).first() if shop.is_published(COUNTERS) else None
     if shop.is_current(COUNTERS):
-        return Counters(*shop.read(COUNTERS).first())
+        return Counters(*last)
     orders, lines, events = map(shop.read, COUNTERS.built_from)
     in_use = stacked(
         orders.select(F.col("id").alias("order_id"), _serial().alias("serial")),
         lines.select(F.col("id").alias("line_id")),
         events.select(F.col("id").alias("event_id")),
     )
-    return Counters(*in_use.agg(*(F.zeroifnull(F.max(name)) for name in Counters._fields)).first())
+    found = Counters(*in_use.agg(*(F.zeroifnull(F.max(name)) for name in Counters._fields)).first())
+    return found._replace(serial=max(found.serial, last.serial)) if last else found
 
 
-def with_order_numbers(in_order: Numbered, counters: Counters, stored: DataFrame) -> DataFrame:
+def with_order_numbers(in_order: Numbered, counters: Counters, issued: DataFrame) -> DataFrame:
     """Give orders that are numbered from 1 in ``pos`` an ``order_number`` that none has yet.
 
-    Numbers continue after the highest stored one. If that leaves too few, the lowest free ones
+    Numbers continue after the highest issued one. If that leaves too few, the lowest free ones
     are used instead.
     """
     new_orders, count = in_order
     if counters.serial + count < 10**DIGITS:
         return new_orders.withColumn("order_number", _order_number(F.col("pos") + counters.serial))
 
-    taken = stored.select(_serial().alias("serial")).dropna()
+    taken = issued.select(_serial().alias("serial")).dropna()
     enough = taken.count() + count
     if enough > 10**DIGITS:
         raise IntegrityError(f"Fewer than {count} order numbers are free")
-    candidates = stored.sparkSession.range(enough).toDF("serial")
+    candidates = issued.sparkSession.range(enough).toDF("serial")
     free = with_position(candidates.join(taken, "serial", "left_anti"), ["serial"])
     numbers = free.select("pos", _order_number(F.col("serial")).alias("order_number"))
     return new_orders.join(numbers, "pos")

@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 from cartwright.errors import IntegrityError, RefusedOrderError
 from cartwright.functions.money import AMOUNT, loyalty_points
 from cartwright.functions.times import batch_time, moment
+from cartwright.model.ledgers import POINTS_LEDGER, STOCK_LEDGER
 from cartwright.model.raw import ORDER_REQUESTS
 from cartwright.model.shop import CUSTOMERS, ORDER_EVENTS, ORDER_ITEMS, ORDERS, PRODUCTS
 from cartwright.model.table import Table, fields
 from cartwright.operators.adjustments import increased_by
 from cartwright.operators.allocation import refused_requests
-from cartwright.operators.frames import single_row
+from cartwright.operators.frames import single_row, union_all
 from cartwright.operators.keys import with_match
 from cartwright.operators.ordered import Numbered, numbered
 from cartwright.plans.ordering.baskets import distinct_requests, priced_lines
@@ -48,12 +49,6 @@ REJECTED_REQUESTS = Table(
     "rejected_requests", ORDER_REQUESTS.fields + fields(reason="string"), key=("request_id",)
 )
 
-STOCK_DEDUCTIONS = Table(
-    "stock_deductions",
-    fields(product_id="bigint", orders_count="bigint", units_sold="bigint", sold_at="timestamp"),
-)
-"""What each run has taken from each product's stock."""
-
 
 def place_orders(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, now: datetime | None = None
@@ -109,7 +104,8 @@ def plan_placement(shop: Shop, requests: DataFrame, now: datetime) -> Planned:
 
     counters = read_counters(shop)
     accepted = numbered(decided.where(F.col("reason").isNull()).drop("items_json"), ["request_id"])
-    orders = _new_orders(accepted, counters, shop.read(ORDERS))
+    issued = union_all(shop.read(table).select("order_number") for table in (ORDERS, RECEIPTS))
+    orders = _new_orders(accepted, counters, issued)
     lines, lines_count = _new_lines(orders, basket, counters)
     counters_after = counters.after(accepted.size, lines_count)
 
@@ -126,7 +122,8 @@ def plan_placement(shop: Shop, requests: DataFrame, now: datetime) -> Planned:
             update(CUSTOMERS, increased_by(shop.read(CUSTOMERS), "loyalty_points", earnings)),
             append(RECEIPTS, receipts),
             append(REJECTED_REQUESTS, decided.where(F.col("reason").isNotNull())),
-            append(STOCK_DEDUCTIONS, sold.withColumn("sold_at", moment(now))),
+            append(STOCK_LEDGER, lines.withColumn("by_request", F.lit(True))),
+            append(POINTS_LEDGER, receipts.withColumnRenamed("points_earned", "points")),
             replace(COUNTERS, single_row(shop.spark, **counters_after._asdict())),
         ],
     )
@@ -150,8 +147,8 @@ def _decided(checked: DataFrame, basket: DataFrame) -> DataFrame:
     return decided.withColumn("reason", F.coalesce("reason", sold_out))
 
 
-def _new_orders(accepted: Numbered, counters: Counters, stored: DataFrame) -> DataFrame:
-    return with_order_numbers(accepted, counters, stored).withColumns(
+def _new_orders(accepted: Numbered, counters: Counters, issued: DataFrame) -> DataFrame:
+    return with_order_numbers(accepted, counters, issued).withColumns(
         {
             "id": F.col("pos") + counters.order_id,
             "points_earned": loyalty_points(F.col("total_amount")),

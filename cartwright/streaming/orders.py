@@ -4,13 +4,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwright.functions.times import batch_time
+from cartwright.model.ledgers import STOCK_LEDGER
 from cartwright.model.raw import ORDER_REQUESTS
 from cartwright.model.shop import PRODUCTS
-from cartwright.plans.ordering.placement import STOCK_DEDUCTIONS, plan_placement
-from cartwright.sources.changes import Change
+from cartwright.model.table import Table, fields
+from cartwright.operators.frames import union_all
+from cartwright.plans.ordering.placement import RECEIPTS, REJECTED_REQUESTS, plan_placement
+from cartwright.sources.changes import Change, append
 from cartwright.sources.warehouse import Shop, Warehouse
 from cartwright.streaming.runner import Pace, run_stream
 
+LATE_REQUESTS = Table(
+    "late_requests", fields(request_id="bigint", served_after="bigint"), sparse=True
+)
+"""The requests that arrived when a later one had been served, and so met less stock than was due."""
+
 
 def stream_order_requests(
     spark: SparkSession,
@@ -23,23 +31,37 @@ def stream_order_requests(
 
     Each batch is placed like a run of ``place_orders``, against the stock that the batches before
     it left. If files arrive in request order, the outcome is that of one run over all of them. By
-    default a batch takes all waiting files, so the order among those does not matter.
+    default a batch takes all waiting files, so the order among those does not matter. A request
+    that comes after its turn is still served, and is reported in ``late_requests``.
 
     Returns what has been sold of every product through requests, and its remaining stock.
     """
     warehouse = Warehouse(spark, data_dir, out_dir)
 
     def plan_batch(requests: DataFrame) -> list[Change]:
-        return plan_placement(warehouse, requests, batch_time()).changes
+        changes = plan_placement(warehouse, requests, batch_time()).changes
+        return changes + _report_latecomers(warehouse, requests)
 
     requests = pace.reader(spark).schema(ORDER_REQUESTS.export_schema).parquet(requests_dir)
     run_stream(warehouse, ORDER_REQUESTS.name, requests, plan_batch, pace)
     return _sales_and_stock(warehouse)
 
 
+def _report_latecomers(shop: Shop, requests: DataFrame) -> list[Change]:
+    ids = requests.select("request_id").distinct()
+    served = union_all(shop.read(each).select("request_id") for each in (RECEIPTS, REJECTED_REQUESTS))
+    served = served.where(F.col("request_id") >= F.lit(ids.agg(F.min("request_id")).first()[0]))
+    (latest,) = served.agg(F.max("request_id")).first()
+    if latest is None:
+        return []
+    late = ids.where(F.col("request_id") < latest).join(served, "request_id", "left_anti")
+    return [append(LATE_REQUESTS, late.withColumn("served_after", F.lit(latest)))]
+
+
 def _sales_and_stock(shop: Shop) -> DataFrame:
-    sums = (F.sum(name).alias(name) for name in ("orders_count", "units_sold"))
-    sales = shop.read(STOCK_DEDUCTIONS).groupBy("product_id").agg(*sums)
+    sums = F.count("*").alias("orders_count"), F.sum("quantity").alias("units_sold")
+    sold = shop.read(STOCK_LEDGER).where("by_request AND quantity > 0")
+    sales = sold.groupBy("product_id").agg(*sums)
     return (
         shop.read(PRODUCTS)
         .withColumnRenamed("id", "product_id")

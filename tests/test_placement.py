@@ -9,6 +9,7 @@ from decimal import Decimal
 import pytest
 
 from cartwright.errors import IntegrityError, RefusedOrderError
+from cartwright.model.ledgers import STOCK_LEDGER
 from cartwright.model.shop import (
     CUSTOMERS,
     ORDER_EVENTS,
@@ -18,7 +19,9 @@ from cartwright.model.shop import (
     SHOP_TABLES,
 )
 from cartwright.plans.ingest.orders import load_orders_with_lines
+from cartwright.plans.maintenance.cascades import purge_cancelled_orders
 from cartwright.plans.ordering import placement, requests
+from cartwright.plans.ordering.baskets import price_basket_lines
 from cartwright.plans.ordering.cancellation import cancel_unpaid_orders
 from cartwright.plans.ordering.placement import REJECTED_REQUESTS, place_orders
 from cartwright.plans.ordering.stock import allocate_stock, stock_shortfalls
@@ -164,11 +167,17 @@ def test_cancelling_unpaid_orders_undoes_their_placement(spark, scarce_shop, out
     assert log[2:] == [(3, 2, "cancelled"), (4, 3, "cancelled")]
 
 
-def test_cancelling_takes_no_more_points_than_a_customer_has(spark, shop, out_dir):
-    shop.customer(1, loyalty_points=2)
-    shop.order(1, status="new", payment_status="waiting", total_amount=500)
-    cancel_unpaid_orders(spark, shop.write(), out_dir)
-    assert stored(spark, out_dir, CUSTOMERS, "loyalty_points") == [(0,)]
+def test_the_number_of_a_purged_order_is_not_issued_again(spark, shop, out_dir):
+    shop.customer(1)
+    shop.product(1)
+    shop.request(1, basket((1, 1)))
+    place_orders(spark, shop.write(), out_dir, NOON)
+    cancel_unpaid_orders(spark, out_dir, out_dir)
+    purge_cancelled_orders(spark, out_dir, out_dir)
+    shop.request(2, basket((1, 1)))
+    receipts = place_orders(spark, shop.write(), out_dir).select("order_id", "order_number")
+    assert rows_of(receipts) == [(1, "ORD-0000000001"), (1, "ORD-0000000002")]
+    assert stored(spark, out_dir, STOCK_LEDGER) == [(1, 1, 1, True)]
 
 
 def test_shortfalls_are_the_demand_beyond_the_opening_stock(spark, data_dir):
@@ -192,10 +201,17 @@ def test_numbers_too_large_for_any_column_refuse_their_request(spark, shop):
     shop.product(1)
     shop.request(1, basket((1, 2**62), (1, 2**62)))
     shop.request(2, basket((1, 10**50)))
-    shop.request(3, basket((10**30, 1), (1, 1)))
+    shop.request(3, basket((10**30, 1), (10**31, 2), (1, 1)))
     judged = requests.validate_order_requests(spark, shop.write()).select("request_id", "reason")
     assert rows_of(judged) == [
         (1, requests.QUANTITY_OUT_OF_RANGE),
         (2, requests.QUANTITY_OUT_OF_RANGE),
         (3, requests.UNKNOWN_PRODUCTS),
     ]
+    assert rows_of(price_basket_lines(spark, shop.write())) == [
+        (1, 1, None, 2, 10, 10 * 2**63, "short"),
+        (2, 1, None, 1, 10, None, "short"),
+        (3, 1, 1, 1, 10, 10, "ok"),
+        (3, None, 1, 1, None, None, "unknown"),
+        (3, None, 2, 1, None, None, "unknown"),
+    ]

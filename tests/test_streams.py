@@ -18,7 +18,7 @@ from cartwright.plans.ordering.placement import RECEIPTS, REJECTED_REQUESTS
 from cartwright.sources.warehouse import Warehouse
 from cartwright.sql_definitions import load_definitions
 from cartwright.streaming import events
-from cartwright.streaming.orders import stream_order_requests
+from cartwright.streaming.orders import LATE_REQUESTS, stream_order_requests
 from cartwright.streaming.prices import stream_price_updates
 from cartwright.streaming.runner import Pace
 from cartwright.streaming.shipments import stream_paid_to_shipped
@@ -124,6 +124,17 @@ def test_files_of_requests_that_wait_together_may_be_in_any_order(spark, shop, t
     assert stored(spark, out_dir, RECEIPTS, "request_id") == [(1,)]
 
 
+def test_a_request_that_comes_after_its_turn_is_reported(spark, shop, tmp_path, out_dir):
+    for request_id in (1, 3, 1, 2, 4):
+        shop.request(request_id, "[]")
+    inbox = Inbox(tmp_path / "inbox", shop.write(), ORDER_REQUESTS)
+    requests = read_export(shop.folder, ORDER_REQUESTS)
+    for file in (requests[:2], requests[2:]):
+        inbox.deliver(file)
+        stream_order_requests(spark, inbox.data_dir, str(inbox.path), out_dir)
+    assert stored(spark, out_dir, LATE_REQUESTS) == [(2, 3)]
+
+
 def test_streamed_requests_are_served_as_if_one_by_one(
     spark, sample_dir, tmp_path, out_dir, crashing
 ):
