@@ -7,10 +7,13 @@ from cartwright.functions.addresses import pack_address
 from cartwright.model.raw import EVENT_FEED
 from cartwright.model.shop import ORDER_EVENTS, ORDERS
 from cartwright.model.table import Table, fields
+from cartwright.operators.frames import stacked
+from cartwright.operators.integrity import having_parent
 from cartwright.operators.keys import with_match
-from cartwright.plans.ingest.admission import admit, if_loaded, is_loaded, judge, quarantine
+from cartwright.plans.ingest.admission import admit, if_loaded, is_loaded, judge, quarantine_of
 from cartwright.plans.selections import history_near
-from cartwright.sources.changes import Planned, append
+from cartwright.sources.changes import Planned, append, merge
+from cartwright.sources.scratch import materialize
 from cartwright.sources.warehouse import Shop, Warehouse
 
 MESSAGE_OUTCOMES = Table(
@@ -18,14 +21,15 @@ MESSAGE_OUTCOMES = Table(
     fields(message_id="bigint", outcome="string", event_id="bigint", ip_hex="string"),
     key=("message_id",),
 )
-"""What became of every message so far. The log has no message ids to recognise a copy by."""
+"""The messages that are settled for good. The log has no message ids to recognise a copy by."""
 
 
 def load_order_events(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Append each valid message of ``event_feed`` for a known order to the log, once.
 
     An unreadable address is stored as null and does not refuse the event. Returns one outcome per
-    message; a message that an earlier run has handled keeps the outcome it had then.
+    message; one that an earlier run has loaded keeps the outcome it had then. An orphan waits in
+    the quarantine, and is loaded and reported by the first run that finds its order.
     """
     warehouse = Warehouse(spark, data_dir, out_dir)
     return warehouse.carry_out(plan_event_load(warehouse))
@@ -35,19 +39,24 @@ def plan_event_load(shop: Shop) -> Planned:
     """The report and the changes of ``load_order_events``."""
     feed = shop.read(EVENT_FEED)
     handled = history_near(shop, MESSAGE_OUTCOMES, "message_id", feed)
-    messages = feed.dropDuplicates(["message_id"])
+    quarantine = quarantine_of(EVENT_FEED)
+    adopted = shop.read(quarantine).where(F.col("outcome") == "orphan")
+    if shop.is_published(quarantine):
+        adopted = materialize(having_parent(adopted, "order_id", shop.read(ORDERS)))
+    messages = feed.unionByName(EVENT_FEED.conform(adopted)).dropDuplicates(["message_id"])
     judged = judge_messages(messages.join(handled, "message_id", "left_anti"), shop.read(ORDERS))
     decided = admit(judged, EVENT_FEED, ORDER_EVENTS, shop.read(ORDER_EVENTS))
 
     events = decided.where(is_loaded()).withColumn("source_ip", F.col("packed_ip"))
     shown = if_loaded(event_id=F.col("id"), ip_hex=F.lower(F.hex("packed_ip")))
     outcomes = decided.select("message_id", "outcome", *shown)
+    judged_anew = stacked(decided.where(~is_loaded()), adopted.withColumn("outcome", F.lit("loaded")))
     return Planned(
         outcomes.unionByName(handled.join(messages, "message_id", "left_semi")),
         [
             append(ORDER_EVENTS, events),
-            append(MESSAGE_OUTCOMES, outcomes),
-            quarantine(EVENT_FEED, decided.where(~is_loaded())),
+            append(MESSAGE_OUTCOMES, outcomes.where(F.col("outcome") != "orphan")),
+            merge(quarantine, judged_anew, remove_if=is_loaded()),
         ],
     )
 

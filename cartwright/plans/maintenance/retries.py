@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwright.model.shop import ORDER_EVENTS
-from cartwright.sources.changes import replace
+from cartwright.sources.changes import merge
 from cartwright.sources.scratch import materialize
 from cartwright.sources.warehouse import Warehouse
 
@@ -17,12 +17,18 @@ def purge_retried_events(
     Retries inflate the event counts of the revenue report. Returns the events that had any.
     """
     warehouse = Warehouse(spark, data_dir, out_dir)
-    content = [name for name in ORDER_EVENTS.field_names if name != "id"]
+    events = warehouse.read(ORDER_EVENTS)
+    content = F.struct(*(name for name in ORDER_EVENTS.field_names if name != "id"))
+    # Only a digest is shuffled in place of the payloads. JSON would round the time.
+    exact = content.withField("created_at", F.unix_micros("created_at"))
+    digests = events.select("id", F.unhex(F.sha2(F.to_json(exact), 256)).alias("digest"))
     originals = materialize(
-        warehouse.read(ORDER_EVENTS)
-        .groupBy(*content)
-        .agg(F.min("id").alias("id"), (F.count("*") - 1).alias("retries_removed"))
+        digests.groupBy("digest")
+        .agg(F.min("id").alias("first_id"), (F.count("*") - 1).alias("retries_removed"))
+        .where(F.col("retries_removed") > 0)
     )
-    warehouse.publish([replace(ORDER_EVENTS, originals)])
-    retried = originals.where(F.col("retries_removed") > 0)
+    retries = digests.join(originals, "digest").where(F.col("id") != F.col("first_id"))
+    removed = materialize(events.join(retries, "id", "left_semi"))
+    warehouse.publish([merge(ORDER_EVENTS, removed, remove_if=F.lit(True))])
+    retried = events.join(originals.withColumnRenamed("first_id", "id"), "id")
     return retried.select("id", "order_id", "event_type", "retries_removed")

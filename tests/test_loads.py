@@ -5,7 +5,7 @@ from decimal import Decimal
 
 import pytest
 
-from cartwright.errors import AuditError
+from cartwright.errors import AuditError, JobError
 from cartwright.model import raw
 from cartwright.model.shop import CUSTOMERS, ORDER_EVENTS, ORDER_ITEMS, ORDERS, PRODUCTS
 from cartwright.plans.ingest import users
@@ -16,8 +16,10 @@ from cartwright.plans.ingest.orders import load_orders_with_lines
 from cartwright.plans.ingest.products import load_products, upsert_products
 from cartwright.plans.ingest.rebuild import QUARANTINES, rebuild_shop_tables
 from cartwright.plans.quality import audits
+from cartwright.sources.warehouse import Shop
+from cartwright.streaming.users import stream_user_files
 from tests.support.comparison import rows_of, stored
-from tests.support.shop_builder import NOON, intake_line
+from tests.support.shop_builder import NOON, ShopBuilder, intake_line
 
 NOW = datetime(2026, 7, 1, 8, 30, 0, 123_456)
 
@@ -162,6 +164,38 @@ def test_a_message_enters_the_log_once_however_often_it_is_loaded(spark, shop, o
     assert refused(spark, out_dir, raw.EVENT_FEED) == [(11, "orphan", None)]
 
 
+@pytest.mark.parametrize("is_sent_again", [False, True])
+def test_an_early_event_is_loaded_once_when_its_order_has_come(
+    spark, tmp_path, out_dir, is_sent_again
+):
+    today, tomorrow = ShopBuilder(tmp_path / "today"), ShopBuilder(tmp_path / "tomorrow")
+    today.message(7, order_id=1)
+    today.message(8, order_id=2)
+    load_order_events(spark, today.write(), out_dir)
+    tomorrow.order(1)
+    if is_sent_again:
+        tomorrow.message(7, order_id=1)
+    assert rows_of(load_order_events(spark, tomorrow.write(), out_dir)) == [(7, "loaded", 1, None)]
+    load_order_events(spark, tomorrow.write(), out_dir)
+    assert stored(spark, out_dir, ORDER_EVENTS, "id", "order_id") == [(1, 1)]
+    assert refused(spark, out_dir, raw.EVENT_FEED) == [(8, "orphan", None)]
+
+
+def test_a_final_sigma_does_not_hide_a_duplicate(spark, shop):
+    shop.customer(1, email="οδοσ@x.test")
+    shop.customer_intake(1, email="ΟΔΟΣ@x.test")
+    assert rows_of(load_customers(spark, shop.write()).select("outcome")) == [("duplicate",)]
+
+
+@pytest.mark.parametrize("job", [users.load_user_files, users.import_user_files, stream_user_files])
+def test_files_that_spark_would_leave_out_are_refused_by_name(spark, tmp_path, job):
+    (tmp_path / "_dir").mkdir()
+    for name in ("fine.csv", "_x.csv", ".x.csv", "_dir/x.csv", "x.10:30.csv"):
+        (tmp_path / name).write_text("a,Oslo\n")
+    with pytest.raises(JobError, match=r": \.x.csv, _dir/x.csv, _x.csv, x.10:30.csv$"):
+        job(spark, str(tmp_path))
+
+
 def test_every_csv_line_is_loaded_or_quarantined(spark, tmp_path, out_dir):
     folder = tmp_path / "files 100%"
     (folder / "city=deep").mkdir(parents=True)
@@ -191,6 +225,8 @@ def test_an_import_replaces_only_the_tables_that_its_files_name(spark, tmp_path,
 
     assert rows_of(users.read_imported_table(spark, out_dir, "007")) == [("user1", "Oslo")] * 2
     assert rows_of(users.read_imported_table(spark, out_dir, "Club+1")) == [("user0", "Oslo")]
+    untouched, replaced = Shop(spark, out_dir).release.tables[users.IMPORTED_USERS.name].parts
+    assert "part=r1-" in untouched and "part=r2-" in replaced
 
 
 @pytest.mark.parametrize(
