@@ -1,9 +1,12 @@
 """Inserting, updating and deleting rows of the five shop tables under their declared rules.
 
 Unlike a load, an edit quarantines nothing: if one row breaks a rule, no row is changed.
+
+Conditions compare text like the shop does, ignoring case and accents. Only JSON compares exactly.
 """
 
-from collections.abc import Mapping
+import dataclasses
+from collections.abc import Collection, Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,19 +14,36 @@ from pyspark.sql import functions as F
 
 from cartwright.errors import IntegrityError, JobError
 from cartwright.functions.addresses import pack_address
+from cartwright.functions.text import fold, is_any_of
 from cartwright.functions.times import batch_time
-from cartwright.model.shop import shop_table
+from cartwright.model.raw import CUSTOMER_INTAKE
+from cartwright.model.shop import CUSTOMERS, ORDER_EVENTS, PRODUCTS, STORED_JSON_COLUMNS, shop_table
 from cartwright.model.table import Table
 from cartwright.operators.frames import union_all
 from cartwright.operators.integrity import colliding_values, with_broken_rule
-from cartwright.operators.keys import with_new_ids
+from cartwright.operators.keys import with_match, with_new_ids
 from cartwright.plans.adhoc.queries import query_result
 from cartwright.plans.maintenance.cascades import plan_delete
-from cartwright.sources.changes import append, merge
+from cartwright.sources.changes import Planned, append, merge
 from cartwright.sources.scratch import materialize
 from cartwright.sources.warehouse import Shop, Warehouse
 
 
+@dataclasses.dataclass(frozen=True)
+class Edit:
+    """Set columns to Spark SQL ``values`` in the matching rows, or delete them if there are none.
+
+    A row matches if the Spark SQL condition ``where`` holds and, if a text ``column`` is named, that
+    equals ``one_of`` the given texts or of those in a one-column frame.
+    """
+
+    table: Table
+    values: Mapping[str, str] | None = None
+    where: str = "true"
+    column: str | None = None
+    one_of: Sequence[str] | DataFrame = ()
+
+
 def insert_rows(
     spark: SparkSession,
     data_dir: str,
@@ -41,7 +61,8 @@ def insert_rows(
     given = query_result(warehouse, query)
     _require_settable(table, given.columns)
     typed = _typed(table, table.with_defaults(given, batch_time(now)))
-    rows = _checked(warehouse, table, with_new_ids(typed, given.columns, warehouse.read(table)))
+    numbered = with_new_ids(typed, given.columns, warehouse.read(table))
+    rows = _checked(warehouse, table, numbered, table.field_names)
     warehouse.publish([append(table, rows)])
     return rows
 
@@ -59,12 +80,8 @@ def update_rows(
     Every expression sees the row as it was before. Derived columns follow by themselves.
     """
     warehouse, table = Warehouse(spark, data_dir, out_dir), shop_table(table_name)
-    _require_settable(table, list(values))
-    matching = warehouse.read(table).where(where)
-    updated = matching.withColumns({name: F.expr(value) for name, value in values.items()})
-    changed = _checked(warehouse, table, materialize(_typed(table, updated).subtract(matching)))
-    warehouse.publish([merge(table, changed)])
-    return changed
+    matching = materialize(_matching(warehouse, Edit(table, values, where)))
+    return warehouse.carry_out(_plan_update(warehouse, table, matching, values))
 
 
 def delete_rows(
@@ -74,8 +91,71 @@ def delete_rows(
 
     Orders take their lines and events with them. Customers and products stay while they are named.
     """
+    warehouse, table = Warehouse(spark, data_dir, out_dir), shop_table(table_name)
+    matching = materialize(_matching(warehouse, Edit(table, where=where)).select("id"))
+    return warehouse.carry_out(plan_delete(warehouse, table, matching))
+
+
+def edit_rows_where(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Tidy customers, catalogue and log by four conditional edits, in one transaction.
+
+    Buyers who registered again become active, ecru products are taken off sale, payment events get
+    one spelling, and status polls leave the log. Returns what ``apply_edits`` does.
+    """
     warehouse = Warehouse(spark, data_dir, out_dir)
-    return warehouse.carry_out(plan_delete(warehouse, shop_table(table_name), F.expr(where)))
+    registering = warehouse.read(CUSTOMER_INTAKE).select("email")
+    edits = [
+        Edit(CUSTOMERS, {"is_active": "true"}, column="email", one_of=registering),
+        Edit(PRODUCTS, {"stock_quantity": "0"}, column="color", one_of=["ecru"]),
+        Edit(ORDER_EVENTS, {"event_type": "'paid'"}, column="event_type", one_of=["paid"]),
+        Edit(ORDER_EVENTS, column="event_type", one_of=["status_polled"]),
+    ]
+    return apply_edits(warehouse, edits)
+
+
+def apply_edits(warehouse: Warehouse, edits: Sequence[Edit]) -> DataFrame:
+    """Make the edits in order, each seeing those before it, and publish them together or not at all.
+
+    Returns the ``id`` of each row that an edit matched, with the ``matched_text`` of the edit's
+    column as it was spelled before, and whether the row ``changed``.
+    """
+    reports = []
+    for number, edit in enumerate(edits, start=1):
+        matching = materialize(_matching(warehouse, edit))
+        if edit.values is None:
+            outcomes, changes = plan_delete(warehouse, edit.table, matching)
+            changed = outcomes.where("deleted")
+        else:
+            changed, changes = _plan_update(warehouse, edit.table, matching, edit.values)
+        warehouse.stage(changes)
+        text = F.col(edit.column) if edit.column else F.lit(None).cast("string")
+        report = matching.select("id", F.lit(number).alias("edit_no"), text.alias("matched_text"))
+        reports.append(with_match(report, "changed", "id", changed.select("id")))
+    warehouse.publish()
+    return union_all(reports).select("edit_no", "id", "matched_text", "changed")
+
+
+def _matching(shop: Shop, edit: Edit) -> DataFrame:
+    rows = shop.read(edit.table)
+    if isinstance(edit.one_of, DataFrame):
+        wanted = materialize(edit.one_of.select(fold(edit.one_of[0]).alias("wanted")).distinct())
+        rows = rows.join(wanted, fold(F.col(edit.column)) == F.col("wanted"), "left_semi")
+    elif edit.column:
+        rows = rows.where(is_any_of(F.col(edit.column), edit.one_of))
+    collated = {
+        name: F.col(name).cast("string collate UNICODE_CI_AI")
+        for name, data_type in edit.table.columns.items()
+        if data_type == "string" and (edit.table, name) not in STORED_JSON_COLUMNS
+    }
+    compared = rows.withColumn("_stored", F.struct("*")).withColumns(collated)
+    return compared.where(edit.where).select("_stored.*")
+
+
+def _plan_update(shop: Shop, table: Table, rows: DataFrame, values: Mapping[str, str]) -> Planned:
+    _require_settable(table, list(values))
+    updated = rows.withColumns({name: F.expr(value) for name, value in values.items()})
+    changed = _checked(shop, table, materialize(_typed(table, updated).subtract(rows)), values)
+    return Planned(changed, [merge(table, changed)])
 
 
 def _require_settable(table: Table, names: list[str]) -> None:
@@ -89,11 +169,16 @@ def _typed(table: Table, rows: DataFrame) -> DataFrame:
     return table.conform(rows)
 
 
-def _checked(shop: Shop, table: Table, rows: DataFrame) -> DataFrame:
-    """The rows in their stored spelling, if the table can take every one of them."""
+def _checked(shop: Shop, table: Table, rows: DataFrame, written: Collection[str]) -> DataFrame:
+    """The rows in their stored spelling, if the table can take every one of them.
+
+    Keys are checked only where a column of theirs is ``written``, so a stored orphan can be edited.
+    """
     others = shop.read(table).join(rows, "id", "left_anti")
-    broken = [with_broken_rule(rows, table, shop.read).select("broken_rule").dropna()]
-    for key in table.unique_keys:
+    references = tuple(key for key in table.foreign_keys if key.column in written)
+    judged = with_broken_rule(rows, dataclasses.replace(table, foreign_keys=references), shop.read)
+    broken = [judged.select("broken_rule").dropna()]
+    for key in (key for key in table.unique_keys if not set(key).isdisjoint(written)):
         rule = F.lit("_".join([*key, "unique"])).alias("broken_rule")
         broken.append(colliding_values(rows, others, table, key).select(rule))
     if counts := sorted(union_all(broken).groupBy("broken_rule").count().collect()):

@@ -7,10 +7,10 @@ import pytest
 
 from cartwright.errors import IntegrityError, JobError
 from cartwright.model.shop import CUSTOMERS, ORDER_EVENTS, ORDER_ITEMS, PRODUCTS
-from cartwright.plans.adhoc.edits import delete_rows, insert_rows, update_rows
+from cartwright.plans.adhoc.edits import Edit, apply_edits, delete_rows, insert_rows, update_rows
 from cartwright.plans.adhoc.queries import describe_tables, run_query
 from cartwright.plans.quality.statistics import profile_tables
-from cartwright.sources.warehouse import Shop
+from cartwright.sources.warehouse import Shop, Warehouse
 from tests.support.comparison import rows_of, stored
 from tests.support.shop_builder import NOON
 
@@ -120,3 +120,23 @@ def test_deletes_cascade_or_are_restricted_as_declared(spark, exports, out_dir):
     assert delete("shop_customers") == [(1, 0, True)]
     with pytest.raises(JobError, match="none of the shop's tables"):
         delete("event_feed")
+
+
+def test_conditions_ignore_case_and_accents_but_not_white_space(spark, exports, out_dir):
+    where = "email IN ('Ć1@SHOP.test', 'c2@shop.test ')"
+    changed = update_rows(spark, exports, CUSTOMERS.name, {"rating": "1"}, where, out_dir)
+    assert rows_of(changed.select("id", "email")) == [(1, "c1@shop.test")]
+    assert delete_rows(spark, exports, ORDER_EVENTS.name, "event_type = 'PÁID'").count() == 1
+
+
+def test_edits_see_each_other_and_are_published_together_or_not_at_all(spark, exports, out_dir):
+    renaming = Edit(CUSTOMERS, {"full_name": "'Zoë'"}, column="email", one_of=["C1@shop.test"])
+    rating = Edit(CUSTOMERS, {"rating": "5"}, where="full_name = 'ZOE'")
+    with pytest.raises(IntegrityError, match="price_min"):
+        apply_edits(Warehouse(spark, exports, out_dir), [renaming, Edit(PRODUCTS, {"price": "-1"})])
+    assert not Shop(spark, out_dir).published_tables()
+
+    report = apply_edits(Warehouse(spark, exports, out_dir), [renaming, rating, Edit(ORDER_EVENTS)])
+    assert rows_of(report) == [(1, 1, "c1@shop.test", True), (2, 1, None, False), (3, 1, None, True)]
+    assert stored(spark, out_dir, CUSTOMERS, "full_name") == [("Buyer c2",), ("Zoë",)]
+    assert stored(spark, out_dir, ORDER_EVENTS) == []
