@@ -1,18 +1,30 @@
 """Making prices unique, so that the catalogue can have a unique key and a cursor on price alone."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwright.errors import IntegrityError
 from cartwright.functions.money import CENT, PRICE
+from cartwright.functions.text import fold
+from cartwright.functions.times import batch_time
+from cartwright.model.raw import PRODUCT_INTAKE
 from cartwright.model.shop import PRODUCTS
+from cartwright.model.table import Table, fields
 from cartwright.operators.adjustments import updated_from
 from cartwright.operators.ordered import with_position
 from cartwright.operators.running import max_before, with_running_overall
 from cartwright.plans.catalog.browse import CHEAPEST_FIRST
-from cartwright.sources.changes import update
+from cartwright.plans.ingest.products import plan_product_load
+from cartwright.sources.changes import Change, replace, update
 from cartwright.sources.scratch import materialize
-from cartwright.sources.warehouse import Warehouse
+from cartwright.sources.warehouse import Shop, Warehouse, unique_mark
+
+REPEATED_PRICES = Table("repeated_prices", fields(price=PRICE, products_count="bigint"), sparse=True)
+"""The prices that kept the unique key from coming into force."""
+
+_OFFER = Table("price_offer", (PRODUCT_INTAKE["price"],))
 
 
 def separate_equal_prices(
@@ -34,6 +46,39 @@ def separate_equal_prices(
     return raised
 
 
+def enforce_unique_price(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, now: datetime | None = None
+) -> DataFrame:
+    """Separate the stored prices, then load only the new products whose sku and price are free.
+
+    Returns each ``product_intake`` row's outcome. From then on, loads refuse a price that is taken,
+    and any other write that would repeat one fails. If the stored prices cannot be separated within
+    their column, they all stay, ``repeated_prices`` lists the shared ones, and the key stays off.
+    """
+    warehouse = Warehouse(spark, data_dir, out_dir)
+    products = warehouse.read(PRODUCTS)
+    raised = materialize(_raised_prices(products).select("product_id", "new_price"))
+    if raised.where(F.isnull("new_price")).isEmpty():
+        warehouse.stage([update(PRODUCTS, updated_from(products, "price", raised))])
+    outcomes, changes = plan_product_load(warehouse, batch_time(now), unique_price=True)
+    warehouse.stage(changes)
+
+    holders = warehouse.read(PRODUCTS).groupBy("price").agg(F.count("*").alias("products_count"))
+    warehouse.stage([replace(REPEATED_PRICES, holders.where(F.col("products_count") > 1))])
+    is_unique = warehouse.read(REPEATED_PRICES).isEmpty()
+    warehouse.publish(marks={unique_mark(PRODUCTS, "price"): 1} if is_unique else None)
+    return outcomes.select("row_id", "outcome", "id", "price")
+
+
+def offered_prices(shop: Shop) -> Change:
+    """Give each product the price of its sku's last ``product_intake`` row that has a valid one."""
+    products, sku_key = shop.read(PRODUCTS), fold(F.col("sku")).alias("sku_key")
+    offers = shop.read(PRODUCT_INTAKE).where(_OFFER.first_violation().isNull())
+    newest = offers.groupBy(sku_key).agg(F.max_by(F.col("price").try_cast(PRICE), "row_id"))
+    new_prices = products.select("id", sku_key).join(newest, "sku_key").drop("sku_key")
+    return update(PRODUCTS, updated_from(products, "price", new_prices))
+
+
 def _raised_prices(products: DataFrame) -> DataFrame:
     """A product that is n places after another has to cost at least n cents more than it.
 

@@ -11,7 +11,8 @@ from cartwright.functions.text import fold
 from cartwright.functions.times import batch_time
 from cartwright.model.raw import PRODUCT_INTAKE
 from cartwright.model.shop import PRODUCTS
-from cartwright.operators.keys import with_new_ids
+from cartwright.operators.allocation import refused_requests
+from cartwright.operators.keys import with_match, with_new_ids
 from cartwright.plans.ingest.admission import admit, if_loaded, is_loaded, judge, quarantine
 from cartwright.sources.changes import Planned, append, merge
 from cartwright.sources.scratch import materialize
@@ -24,15 +25,19 @@ def load_products(
     """Append the valid products of ``product_intake`` whose sku is still free.
 
     Returns each row's outcome, with the new id and the typed values for loaded rows. The others
-    are quarantined. Prices may repeat. Loading a batch again adds nothing.
+    are quarantined. Prices may repeat until ``enforce_unique_price`` has run. Loading a batch again
+    adds nothing.
     """
     warehouse = Warehouse(spark, data_dir, out_dir)
     return warehouse.carry_out(plan_product_load(warehouse, batch_time(now)))
 
 
-def plan_product_load(shop: Shop, now: datetime) -> Planned:
+def plan_product_load(shop: Shop, now: datetime, unique_price: bool = False) -> Planned:
     """The report and the changes of ``load_products``."""
-    decided = admit(_judged_batch(shop), PRODUCT_INTAKE, PRODUCTS, shop.read(PRODUCTS))
+    if unique_price or shop.enforces_unique(PRODUCTS, "price"):
+        decided = _admitted_by_sku_and_price(_judged_batch(shop), shop.read(PRODUCTS))
+    else:
+        decided = admit(_judged_batch(shop), PRODUCT_INTAKE, PRODUCTS, shop.read(PRODUCTS))
     products = PRODUCTS.with_derived(PRODUCTS.with_defaults(_typed(decided), now))
     shown = if_loaded(
         sku=F.col("sku"),
@@ -91,6 +96,43 @@ def upsert_products(
     )
 
 
+def _admitted_by_sku_and_price(judged: DataFrame, stored: DataFrame) -> DataFrame:
+    """Settle the open outcomes as if row by row, where a refused row blocks nobody.
+
+    That is an allocation: each row asks for a sku and a price, and there is one of each free value.
+    """
+    keys = {
+        "sku_key": F.concat(F.lit("sku "), fold(F.col("sku"))),
+        "price_key": F.concat(F.lit("price "), F.col("price").try_cast(PRICE).cast("string")),
+    }
+    judged = materialize(judged)
+    sound = judged.where(F.isnull("outcome")).withColumns(keys).select("row_id", *keys)
+    for name, key in keys.items():
+        sound = with_match(sound, f"{name}_is_stored", name, stored.select(key).distinct())
+    sound = materialize(sound)
+    free = sound.where("NOT sku_key_is_stored AND NOT price_key_is_stored")
+    claims = free.selectExpr(
+        "row_id AS request_id",
+        "explode(array(sku_key, price_key)) AS product_id",
+        "1L AS quantity",
+        "1L AS stock",
+    )
+    winners = free.join(refused_requests(claims).toDF("row_id"), "row_id", "left_anti")
+    loaded = with_new_ids(winners, ["row_id"], stored)
+
+    holders = loaded.select("sku_key", "id", F.col("row_id").alias("holder"))
+    is_holder = F.col("holder") == F.col("row_id")
+    sku_is_taken = F.col("sku_key_is_stored") | (F.col("holder") < F.col("row_id"))
+    verdict = F.when(is_holder, "loaded").when(sku_is_taken, "duplicate_sku")
+    verdicts = sound.join(holders, "sku_key", "left").select(
+        "row_id",
+        F.when(is_holder, F.col("id")).alias("id"),
+        verdict.otherwise("duplicate_price").alias("verdict"),
+    )
+    settled = judged.join(materialize(verdicts), "row_id", "left")
+    return settled.withColumn("outcome", F.coalesce("outcome", "verdict"))
+
+
 def _judged_batch(shop: Shop) -> DataFrame:
     return judge(shop.read(PRODUCT_INTAKE), PRODUCT_INTAKE.first_violation())
 

@@ -1,4 +1,4 @@
-"""Separating equal prices, against raising them one by one."""
+"""Separating equal prices and keeping them unique, against doing so product by product."""
 
 import random
 from decimal import Decimal
@@ -8,9 +8,15 @@ import pytest
 from cartwright.errors import IntegrityError
 from cartwright.functions.money import CENT
 from cartwright.model.shop import PRODUCTS
-from cartwright.plans.catalog.prices import separate_equal_prices
+from cartwright.plans.adhoc.edits import update_rows
+from cartwright.plans.catalog.prices import (
+    REPEATED_PRICES,
+    enforce_unique_price,
+    separate_equal_prices,
+)
+from cartwright.plans.ingest.products import load_products
 from cartwright.sources.warehouse import Shop
-from tests.support.comparison import stored
+from tests.support.comparison import rows_of, stored
 
 
 @pytest.mark.usefixtures("many_partitions")
@@ -34,3 +40,37 @@ def test_a_price_that_cannot_rise_fails_the_run(spark, shop, out_dir):
     with pytest.raises(IntegrityError, match="1 products"):
         separate_equal_prices(spark, shop.write(), out_dir)
     assert not Shop(spark, out_dir).published_tables()
+
+
+def test_new_products_are_judged_as_if_row_by_row_and_the_key_stays_in_force(spark, shop, out_dir):
+    shop.product(1, price=3)
+    shop.product(2, price=3)
+    rng, skus, prices, expected = random.Random(2), {"p1", "p2"}, {3, Decimal("3.01")}, []
+    for row_id in range(150):
+        sku, price = f"p{rng.randrange(60)}", rng.randrange(280, 320) * CENT
+        shop.product_intake(row_id, sku=rng.choice([sku, sku.upper()]), price=str(price).rstrip("0."))
+        if sku in skus or price in prices:
+            expected.append((row_id, "duplicate_sku" if sku in skus else "duplicate_price", None, None))
+        else:
+            skus, prices = skus | {sku}, prices | {price}
+            expected.append((row_id, "loaded", len(skus), price))
+    shop.product_intake(150, price="1,5")
+    outcomes = rows_of(enforce_unique_price(spark, shop.write(), out_dir))
+    assert outcomes == [*expected, (150, "invalid", None, None)]
+
+    shop.product_intake(151, price="3.01")
+    enforce_unique_price(spark, shop.write(), out_dir)
+    assert rows_of(load_products(spark, out_dir, out_dir))[-1][:2] == (151, "duplicate_price")
+    with pytest.raises(IntegrityError, match="price would repeat"):
+        update_rows(spark, out_dir, PRODUCTS.name, {"price": "3"}, "id = 2", out_dir)
+    assert stored(spark, out_dir, PRODUCTS, "price") == [(price,) for price in sorted(prices)]
+
+
+def test_prices_that_cannot_be_separated_all_stay_and_are_reported(spark, shop, out_dir):
+    for key, price in enumerate(("1", "1", "99999999.99", "99999999.99")):
+        shop.product(key, price=price)
+    shop.product_intake(1, price="1.01")
+    outcomes = rows_of(enforce_unique_price(spark, shop.write(), out_dir))
+    assert outcomes == [(1, "loaded", 4, Decimal("1.01"))]
+    assert stored(spark, out_dir, REPEATED_PRICES) == [(1, 2), (Decimal("99999999.99"), 2)]
+    assert not Shop(spark, out_dir).enforces_unique(PRODUCTS, "price")
