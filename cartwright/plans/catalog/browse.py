@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 
 from cartwright.functions.json_values import as_list, string_value, strings_in, with_members
 from cartwright.functions.labels import has_label, list_pieces
-from cartwright.functions.text import is_any_of
-from cartwright.model.layouts import PRODUCTS_BY_CATEGORY
+from cartwright.model.layouts import PRODUCTS_BY_CATEGORY, PRODUCTS_BY_COLOR
 from cartwright.model.shop import PRODUCTS
 from cartwright.operators.ordered import with_position
 from cartwright.operators.paging import page_after, page_at
@@ -41,8 +40,8 @@ def products_in_categories(
 
 def products_in_color(spark: SparkSession, data_dir: str, color: str = "teal") -> DataFrame:
     """The products of one colour, however it is spelled. A warehouse parses no JSON for this."""
-    products = Shop(spark, data_dir).read(PRODUCTS).select("id", "sku", "title", "color")
-    return products.where(is_any_of(F.col("color"), [color]))
+    products = Shop(spark, data_dir).read_arranged(PRODUCTS_BY_COLOR)
+    return products.where(has_label("color_key", color)).select("id", "sku", "title", "color")
 
 
 def catalog_filter(

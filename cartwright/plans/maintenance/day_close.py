@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwright.functions.times import batch_time
+from cartwright.model.layouts import FILTER_LAYOUTS
 from cartwright.model.raw import (
     CUSTOMER_INTAKE,
     EVENT_FEED,
@@ -23,6 +24,7 @@ from cartwright.plans.ingest.customers import plan_customer_load
 from cartwright.plans.ingest.events import plan_event_load
 from cartwright.plans.ingest.orders import plan_order_load
 from cartwright.plans.ingest.products import plan_product_load
+from cartwright.plans.maintenance.layout import outdated_copies
 from cartwright.plans.ordering.placement import plan_placement
 from cartwright.plans.quality.statistics import TABLE_STATISTICS, exact_statistics
 from cartwright.plans.reports.revenue import REVENUE_REPORT, ReportTerms, revenue_report
@@ -50,7 +52,9 @@ def close_shop_day(
     terms: ReportTerms = ReportTerms(),
     now: datetime | None = None,
 ) -> DataFrame:
-    """Load all raw batches parents first, place orders, and refresh index, statistics and report.
+    """Load all raw batches parents first, place orders, and refresh all that is derived from them.
+
+    That is the search index, the statistics, the sorted copies and the revenue report.
 
     Each step is published together with its entry in ``day_close_log``. Calling the job again
     with the same ``out_dir`` and ``run_id`` resumes after the last published step. By default the
@@ -68,6 +72,7 @@ def close_shop_day(
         "place_orders": lambda shop: _plan_placement(shop, now),
         "search_index": plan_index,
         "statistics": lambda shop: _plan_table(TABLE_STATISTICS, exact_statistics(shop)),
+        "sorted_copies": _plan_copies,
         "revenue_report": lambda shop: _plan_table(REVENUE_REPORT, revenue_report(shop, terms)),
     }
 
@@ -99,6 +104,11 @@ def _plan_placement(shop: Shop, now: datetime) -> Planned:
     return Planned(served.withColumn("outcome", outcome), changes)
 
 
+def _plan_copies(shop: Shop) -> Planned:
+    changes = outdated_copies(shop, FILTER_LAYOUTS)
+    return Planned(shop.spark.range(len(changes)), changes)
+
+
 def _plan_table(table: Table, rows: DataFrame) -> Planned:
     rows = materialize(rows)
     return Planned(rows, [replace(table, rows)])

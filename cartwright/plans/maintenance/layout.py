@@ -1,23 +1,34 @@
 """Arranging the warehouse's files so that the usual queries read little."""
 
+from collections.abc import Iterable, Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartwright.errors import JobError
+from cartwright.functions.labels import has_label
 from cartwright.functions.money import total
 from cartwright.functions.times import utc_month
 from cartwright.model.layouts import (
     EVENTS_BY_TYPE,
+    FILTER_LAYOUTS,
+    LOOKUP_LAYOUTS,
     ORDERS_BY_PAYMENT,
     ORDERS_BY_STATUS,
     PRODUCTS_BY_CATEGORY,
+    PRODUCTS_BY_COLOR,
+    REFERENCE_LAYOUTS,
     Layout,
 )
-from cartwright.model.shop import ACCEPTED_EVENT_TYPES
+from cartwright.model.shop import ACCEPTED_EVENT_TYPES, ORDERS
 from cartwright.operators.frames import union_all
 from cartwright.plans.catalog.browse import BUDGET
+from cartwright.plans.catalog.prices import offered_prices
+from cartwright.plans.ingest.events import plan_event_load
+from cartwright.plans.maintenance.cascades import plan_delete
 from cartwright.plans.reports.revenue import REPORT_PERIOD
 from cartwright.plans.selections import PAID_SALES, paid_sales
-from cartwright.sources.changes import replace
+from cartwright.sources.changes import Change, merge, replace
 from cartwright.sources.warehouse import Shop, Warehouse
 
 
@@ -30,20 +41,70 @@ def write_clustered_tables(
     for as long as its table stays unchanged.
     """
     warehouse = Warehouse(spark, data_dir, out_dir)
-    is_affordable = F.col("price").between(*BUDGET)
-    was_paid_in_period = REPORT_PERIOD.contains(F.col("paid_at"))
-    probes = {
-        PRODUCTS_BY_CATEGORY: (F.col("category") == "electronics") & is_affordable,
-        ORDERS_BY_STATUS: F.col("status") == "paid",
-        ORDERS_BY_PAYMENT: (F.col("payment_status") == "paid") & was_paid_in_period,
-        EVENTS_BY_TYPE: F.col("event_type_key").isin(*ACCEPTED_EVENT_TYPES),
-    }
-    warehouse.publish(
-        replace(layout.table, layout.arrange(warehouse.read(layout.source))) for layout in probes
-    )
+    warehouse.publish(_copy(warehouse, layout) for layout in FILTER_LAYOUTS)
+    return _filters_probed(warehouse, status="paid")
+
+
+def refresh_clustered_tables(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Make the back office's routine changes, and bring the sorted copies up to date with them.
+
+    Paid orders become packed, cancelled ones go with their lines and events, the event feed is
+    loaded, and products take the newest price that ``product_intake`` offers. Tables and copies are
+    published together, so readers never lose the copies. Returns each copy's typical filter.
+    """
+    warehouse = Warehouse(spark, data_dir, out_dir)
+    warehouse.publish(outdated_copies(warehouse, FILTER_LAYOUTS))
+    purge = plan_delete(warehouse, ORDERS, F.col("status") == "cancelled")
+    warehouse.stage([*purge.changes, offered_prices(warehouse)])
+    paid = warehouse.read(ORDERS).where(F.col("status") == "paid")
+    packing = merge(ORDERS, paid.withColumn("status", F.lit("packed")))
+    warehouse.stage([packing, *plan_event_load(warehouse).changes])
+    warehouse.publish(outdated_copies(warehouse))
+    return _filters_probed(warehouse, status="packed").drop("probe_min_id", "probe_max_id")
+
+
+def write_lookup_tables(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    colors: Sequence[str] = ("teal", "ecru"),
+) -> DataFrame:
+    """Replace the copies for lookups by colour, customer, order and product, and try each one.
+
+    Products are looked up by the ``colors``, and the others by the value that their last row has.
+    ``products_in_color`` and ``look_up_rows`` use a copy for as long as its table stays unchanged.
+    """
+    warehouse = Warehouse(spark, data_dir, out_dir)
+    warehouse.publish(_copy(warehouse, layout) for layout in LOOKUP_LAYOUTS)
+    probes = {PRODUCTS_BY_COLOR: has_label("color_key", *colors)}
+    for layout in REFERENCE_LAYOUTS:
+        (value,) = warehouse.read(layout.table).agg(F.max_by(layout.columns[0], "id")).first()
+        probes[layout] = F.col(layout.columns[0]) == F.lit(value)
     return union_all(_probed(warehouse, layout, probe) for layout, probe in probes.items())
 
 
+def look_up_rows(
+    spark: SparkSession, data_dir: str, table_name: str, column: str, ids: Sequence[int]
+) -> DataFrame:
+    """The orders of some customers, the lines of some orders or products, or some orders' events."""
+    for layout in REFERENCE_LAYOUTS:
+        if (layout.source.name, layout.columns[0]) == (table_name, column):
+            return Shop(spark, data_dir).read_arranged(layout).where(F.col(column).isin(*ids))
+    raise JobError(f"{table_name}.{column} is not a foreign key")
+
+
+def outdated_copies(shop: Shop, required: Iterable[Layout] = ()) -> list[Change]:
+    """Replacements for the required copies, and any others that exist, unless they are current."""
+    existing = (each for each in FILTER_LAYOUTS + LOOKUP_LAYOUTS if shop.is_published(each.table))
+    layouts = dict.fromkeys([*required, *existing])
+    changes = [_copy(shop, each) for each in layouts if not shop.is_current(each.table)]
+    if shop.is_published(PAID_SALES) and not shop.is_current(PAID_SALES):
+        changes.append(replace(PAID_SALES, _sales_in_time_order(shop)))
+    return changes
+
+
 def write_paid_sales(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write what each paid order bought per category, sorted by the time of payment.
 
@@ -53,12 +114,32 @@ def write_paid_sales(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """
     warehouse = Warehouse(spark, data_dir, out_dir)
     return (
-        warehouse.store(PAID_SALES, paid_sales(warehouse).orderBy("paid_at", "order_id"))
+        warehouse.store(PAID_SALES, _sales_in_time_order(warehouse))
         .groupBy(utc_month(F.col("paid_at")).alias("month_start"))
         .agg(F.sum("lines_count").alias("lines_count"), total("revenue").alias("revenue"))
     )
 
 
+def _copy(shop: Shop, layout: Layout) -> Change:
+    return replace(layout.table, layout.arrange(shop.read(layout.source)))
+
+
+def _sales_in_time_order(shop: Shop) -> DataFrame:
+    return paid_sales(shop).orderBy("paid_at", "order_id")
+
+
+def _filters_probed(shop: Shop, status: str) -> DataFrame:
+    is_affordable = F.col("price").between(*BUDGET)
+    was_paid_in_period = REPORT_PERIOD.contains(F.col("paid_at"))
+    probes = {
+        PRODUCTS_BY_CATEGORY: (F.col("category") == "electronics") & is_affordable,
+        ORDERS_BY_STATUS: F.col("status") == status,
+        ORDERS_BY_PAYMENT: (F.col("payment_status") == "paid") & was_paid_in_period,
+        EVENTS_BY_TYPE: F.col("event_type_key").isin(*ACCEPTED_EVENT_TYPES),
+    }
+    return union_all(_probed(shop, layout, probe) for layout, probe in probes.items())
+
+
 def _probed(shop: Shop, layout: Layout, probe: Column) -> DataFrame:
     copy = shop.read(layout.table)
     found = copy.where(probe).agg(

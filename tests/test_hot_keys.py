@@ -16,7 +16,8 @@ from pathlib import Path
 import pytest
 
 from cartwright.jobs import all_jobs
-from cartwright.operators import running
+from cartwright.operators import allocation, running
+from cartwright.operators.cooccurrence import top_partners
 from cartwright.session import build_session, run_concurrently
 from tests.support.jvm import QUICK_START_JVM
 from tests.support.shop_builder import NOON, ShopBuilder, basket
@@ -24,6 +25,9 @@ from tests.support.shop_builder import NOON, ShopBuilder, basket
 ROWS = 18_000
 HOT_ROWS = ROWS // 3
 
+CHAINS, CHAIN_LENGTH = 200, 60
+LARGE_BASKETS, BASKET_SIZE = 20, 1_500
+
 JOB_NAMES = (
     "accrue_loyalty",
     "allocate_stock",
@@ -31,9 +35,12 @@ JOB_NAMES = (
     "audit_unique_keys",
     "catalog_page_index",
     "category_revenue_by_month",
+    "change_keys_cascade",
+    "customer_cohort_retention",
     "customer_order_history",
     "customer_revenue_report",
     "delivery_hour_load",
+    "enforce_unique_price",
     "event_traffic_by_network",
     "export_order_documents",
     "frequent_product_sets",
@@ -55,6 +62,7 @@ JOB_NAMES = (
     "stream_paid_to_shipped",
     "top_product_per_customer",
     "upsert_products",
+    "write_lookup_tables",
 )
 
 DELIVERY = {
@@ -82,7 +90,10 @@ AS_IF_HUGE = {
 
 
 def lopsided_shop(folder: Path) -> str:
-    """In every table, one value of each key and of each grouped column holds a third."""
+    """In every table, one value of each key and of each grouped column holds a third.
+
+    The most requested product has stock for only half of its requests.
+    """
     shop, rng = ShopBuilder(folder), random.Random(1)
     for key in range(1, ROWS + 1):
         hot_or_own = 1 if key % 3 == 0 else key
@@ -90,7 +101,8 @@ def lopsided_shop(folder: Path) -> str:
         event_type = rng.choice(("created", "paid", "shipped"))
         shop.customer(key, phone=str(hot_or_own))
         shop.customer_intake(key, email=f"new{hot_or_own}@shop.test")
-        shop.product(key, title=f"Mechanical m{key}", price=1_000 + hot_or_own, stock_quantity=ROWS)
+        stock = {"stock_quantity": HOT_ROWS // 2}
+        shop.product(key, title=f"Mechanical m{key}", price=1_000 + hot_or_own, **stock)
         shop.product_intake(key, sku=f"p{hot_or_own}" if key % 3 < 2 else f"n{key}")
         shop.order(key, hot_or_own, created_at=at, **ORDER_KINDS[key % len(ORDER_KINDS)])
         shop.order_intake(key, hot_or_own, order_number=f"N-{hot_or_own}")
@@ -106,6 +118,22 @@ def lopsided_shop(folder: Path) -> str:
     return shop.write(row_group_size=ROWS // 16)
 
 
+def serve_chains(spark, _):
+    """Independent chains, in which each request shares a product of one unit with the next."""
+    requests = spark.range(CHAINS * CHAIN_LENGTH).selectExpr("id", f"id + id DIV {CHAIN_LENGTH} AS p")
+    claims = requests.selectExpr("id", "explode(array(p, p + 1))", "1L", "1L")
+    refused = allocation.refused_requests(claims.toDF(*allocation.CLAIM_COLUMNS))
+    assert sorted(refused.collect()) == [(each,) for each in range(1, CHAINS * CHAIN_LENGTH, 2)]
+    return refused
+
+
+def pair_large_baskets(spark, _):
+    """Baskets that each hold another half of the items, so that hardly two items are alike."""
+    cells = spark.range(2 * BASKET_SIZE * LARGE_BASKETS).where("xxhash64(id) > 0")
+    members = cells.selectExpr(f"id % {LARGE_BASKETS} AS basket", f"id DIV {LARGE_BASKETS} AS item")
+    return top_partners(members, count=5, min_together=2)
+
+
 def run_jobs(data_dir: str, scratch: Path) -> None:
     (scratch / "events").mkdir()
     logged = {
@@ -118,14 +146,14 @@ def run_jobs(data_dir: str, scratch: Path) -> None:
         "spark.driver.extraJavaOptions": QUICK_START_JVM,
     }
     spark = build_session("local[8]", AS_IF_HUGE | logged)
-    running.MAX_WINDOW_ROWS = HOT_ROWS // 10
-    jobs = all_jobs()
+    running.MAX_WINDOW_ROWS = allocation.REPLAY_LIMIT = HOT_ROWS // 10
+    jobs = all_jobs() | {"chains": serve_chains, "baskets": pair_large_baskets}
 
     def run(name):
         spark.sparkContext.setLocalProperty("job_name", name)
         jobs[name](spark, data_dir).write.format("noop").mode("overwrite").save()
 
-    run_concurrently(spark, run, JOB_NAMES)
+    run_concurrently(spark, run, ["chains", "baskets", *JOB_NAMES])
     spark.stop()
 
 
@@ -150,3 +178,11 @@ def rows_read_by_tasks(tmp_path_factory):
 @pytest.mark.parametrize("name", JOB_NAMES)
 def test_a_hot_key_is_split_or_reduced_before_the_shuffle(rows_read_by_tasks, name):
     assert 0 < max(rows_read_by_tasks[name]) < HOT_ROWS / 2
+
+
+def test_independent_chains_of_requests_are_served_side_by_side(rows_read_by_tasks):
+    assert max(rows_read_by_tasks["chains"]) < 2 * CHAINS * CHAIN_LENGTH / 8
+
+
+def test_the_pairs_of_large_baskets_are_never_shuffled(rows_read_by_tasks):
+    assert sum(rows_read_by_tasks["baskets"]) < LARGE_BASKETS * BASKET_SIZE**2 / 100

@@ -10,10 +10,8 @@ from cartwright.model import layouts
 from cartwright.model.shop import ORDERS
 from cartwright.operators.frames import spread
 from cartwright.operators.keys import key_range
-from cartwright.plans.catalog.search_index import build_search_index
-from cartwright.plans.maintenance.layout import write_clustered_tables, write_paid_sales
 from cartwright.plans.reports.revenue import REPORT_PERIOD, ReportTerms, order_measures
-from cartwright.plans.selections import events_of, paid_orders, paid_sales
+from cartwright.plans.selections import events_of, paid_orders, paid_sales, period_sales
 from cartwright.sources.warehouse import Shop
 from tests.support.comparison import assert_same_rows, stored
 
@@ -33,8 +31,9 @@ def plan_of(capsys):
 def arranged_dir(spark, tiny_dir, tmp_path_factory):
     """A warehouse with sorted copies and a search index."""
     folder = str(tmp_path_factory.mktemp("arranged"))
-    for job in (write_clustered_tables, write_paid_sales, build_search_index):
-        job(spark, tiny_dir, folder)
+    copies = ("write_clustered_tables", "write_lookup_tables", "write_paid_sales")
+    for name in (*copies, "build_search_index"):
+        JOBS[name](spark, tiny_dir, folder)
     return folder
 
 
@@ -94,6 +93,27 @@ def test_the_report_reads_lines_and_events_only_near_its_orders(spark, shop, pla
     assert plan.count("GreaterThanOrEqual(order_id,5), LessThanOrEqual(order_id,8)") == 2
 
 
+def test_only_the_periods_lines_meet_the_catalogue_and_nothing_is_sorted(spark, shop, plan_of):
+    for key in range(1, 10):
+        shop.order(key, payment_status="paid" if key in (1, 9) else "waiting")
+        shop.line(key, 1)
+    tables = Shop(spark, shop.write())
+    assert period_sales(tables, REPORT_PERIOD).count() == 2
+    tree = plan_of(order_measures(tables, ReportTerms())).split("\n\n")[0]
+    assert tree.index("HashAggregate") < tree.index("LeftOuter") < tree.index("LeftSemi")
+    assert "SortAggregate" not in tree
+
+
+def test_lookups_reach_their_own_copies(spark, tiny_dir, arranged_dir, plan_of):
+    assert "EqualTo(color_key,teal)" in plan_of(JOBS["products_in_color"](spark, arranged_dir))
+    for layout in layouts.REFERENCE_LAYOUTS:
+        key = layout.columns[0]
+        lookup = layout.source.name, key, stored(spark, tiny_dir, layout.source, key)[0]
+        found = JOBS["look_up_rows"](spark, arranged_dir, *lookup)
+        assert f"EqualTo({key}," in plan_of(found) and layout.name in found.inputFiles()[0]
+        assert_same_rows(found, JOBS["look_up_rows"](spark, tiny_dir, *lookup))
+
+
 def test_few_rows_that_are_about_to_multiply_stay_in_many_tasks(spark):
     tasks = spread(spark.range(100), "id").select(F.spark_partition_id()).distinct()
     assert tasks.count() == int(spark.conf.get("spark.sql.shuffle.partitions"))
