@@ -1,6 +1,7 @@
 """Getting rows into and out of Spark, and comparing them with those that DuckDB computes."""
 
 import math
+import re
 from collections.abc import Callable, Sequence
 from pathlib import Path
 
@@ -40,7 +41,7 @@ def evaluate(spark: SparkSession, function: Callable[[Column], Column], values:
 
 def dicts_of(result: DataFrame | pa.Table) -> list[dict]:
     """The rows in their own order, with instants in UTC."""
-    table = result.toArrow() if isinstance(result, DataFrame) else result
+    table = _as_table(result)
     columns = [
         column.cast(pa.timestamp("us")) if pa.types.is_timestamp(column.type) else column
         for column in table.columns
@@ -60,14 +61,25 @@ def stored(spark: SparkSession, folder: str, table: Table, *columns: str) -> lis
 
 
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
-    """Both have the same columns and rows. Only floating-point values may differ, and barely."""
-    assert actual.schema.names == expected.schema.names
+    """Both have the same columns, types and rows. Only floating-point values may differ, barely."""
+    actual, expected = _as_table(actual), _as_table(expected)
+    assert _columns(actual) == _columns(expected), f"{_columns(actual)} != {_columns(expected)}"
     actual_rows, expected_rows = rows_of(actual), rows_of(expected)
     for got, wanted in zip(actual_rows, expected_rows):
         assert got == wanted or all(map(_agree, got, wanted)), f"{got} != {wanted}"
     assert len(actual_rows) == len(expected_rows)
 
 
+def _as_table(result: DataFrame | pa.Table) -> pa.Table:
+    return result.toArrow() if isinstance(result, DataFrame) else result
+
+
+def _columns(table: pa.Table) -> list[tuple[str, str]]:
+    """Names and types, without what only an engine chooses: zones, nullability, element names."""
+    engine_detail = r", tz=[^\]]*| not null|(?<=list<)\w*: "
+    return [(each.name, re.sub(engine_detail, "", str(each.type))) for each in table.schema]
+
+
 def _agree(got: object, wanted: object) -> bool:
     if isinstance(got, float) and isinstance(wanted, float):
         return math.isclose(got, wanted, rel_tol=1e-9)
