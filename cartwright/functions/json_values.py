@@ -27,8 +27,10 @@ _PARSER_LIMIT = 1_000
 """Spark's parser gives up at so many levels or digits, so a shorter text is never beyond it."""
 
 _HIGH, _LOW = r"\\ud[89ab]..", r"\\ud[c-f].."
-_ALTERED_BY_PARSING = rf"(?i)\de|[\d.]{{38}}|{_HIGH}(?!{_LOW})|(?<!{_HIGH}){_LOW}"
-"""Finds every number that a variant holds only as a double, and every lone surrogate."""
+_ALTERED_BY_PARSING = (
+    rf"(?i)\de[-+]?\d\d|[\d.]{{16}}e|[\d.]{{38}}|{_HIGH}(?!{_LOW})|(?<!{_HIGH}){_LOW}"
+)
+"""Finds every number that a variant might not hold exactly, and every lone surrogate."""
 
 
 def is_well_formed(text: Column) -> Column:
