@@ -34,6 +34,8 @@ MAX_STRETCH_GROWTH = 32
 
 CLAIM_COLUMNS = ("request_id", "product_id", "quantity", "stock")
 
+_REQUESTS_AT_ONCE = 100_000
+
 
 def refused_requests(claims: DataFrame, replay_limit: int | None = None) -> DataFrame:
     """The ``request_id`` of each request that meets too little stock.
@@ -89,14 +91,44 @@ def _contested(claims: DataFrame) -> DataFrame:
 
 def _with_components(claims: DataFrame) -> DataFrame:
     """Name each claim's ``component`` by the least product that requests tie its own to."""
-    leading = materialize(
-        claims.groupBy("request_id")
-        .agg(F.min("product_id").alias("first_product"), F.count("*").alias("products"))
-        .where(F.col("products") > 1)
+    least = connected_components(_ties(claims)).toDF("product_id", "least")
+    if least.isEmpty():
+        # Spark would drop the join only after its shuffle, and leave a hot product unsplit.
+        return claims.withColumn("component", F.col("product_id"))
+    component = F.coalesce("least", "product_id").alias("component")
+    return materialize(claims.join(least, "product_id", "left").select(*CLAIM_COLUMNS, component))
+
+
+def _ties(claims: DataFrame) -> DataFrame:
+    """Links between the products of each request, merged into stars as far as one task can see.
+
+    That leaves at most one link per product and chunk of requests, and few passes to connect them.
+    """
+
+    def stars(baskets: list[list]) -> dict[str, list]:
+        parents = {product: product for basket in baskets for product in basket}
+
+        def root(product):
+            while parents[product] != product:
+                parents[product] = product = parents[parents[product]]
+            return product
+
+        for basket in baskets:
+            roots = set(map(root, basket))
+            parents.update(dict.fromkeys(roots, min(roots)))
+        return {"product": list(parents), "root": list(map(root, parents))}
+
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+        baskets = ([product for _, product in basket] for _, basket in groupby(rows, itemgetter(0)))
+        while chunk := list(islice(baskets, _REQUESTS_AT_ONCE)):
+            yield pa.record_batch(stars(chunk))
+
+    kind = dict(claims.dtypes)["product_id"]
+    by_request = claims.select("request_id", "product_id").repartition("request_id")
+    return by_request.sortWithinPartitions("request_id").mapInArrow(
+        link, f"product {kind}, root {kind}"
     )
-    ties = claims.join(leading, "request_id").select("product_id", "first_product")
-    named = claims.join(connected_components(ties).toDF("product_id", "least"), "product_id", "left")
-    return named.select(*CLAIM_COLUMNS, F.coalesce("least", "product_id").alias("component"))
 
 
 def _certain_verdicts(claims: DataFrame) -> DataFrame:
@@ -135,7 +167,7 @@ def _replayed_verdicts(claims: DataFrame) -> DataFrame:
 
     def serve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         served = verdicts(row for batch in batches for row in zip(*batch.to_pydict().values()))
-        while chunk := list(islice(served, REPLAY_LIMIT)):
+        while chunk := list(islice(served, _REQUESTS_AT_ONCE)):
             yield pa.RecordBatch.from_pylist(chunk)
 
     side_by_side = spread(claims.select("component", *CLAIM_COLUMNS), "component")

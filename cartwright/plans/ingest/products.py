@@ -108,8 +108,9 @@ def _admitted_by_sku_and_price(judged: DataFrame, stored: DataFrame) -> DataFram
     judged = materialize(judged)
     sound = judged.where(F.isnull("outcome")).withColumns(keys).select("row_id", *keys)
     for name, key in keys.items():
-        sound = with_match(sound, f"{name}_is_stored", name, stored.select(key).distinct())
-    sound = materialize(sound)
+        # Written first, because Spark splits a hot value only in a join of two plain inputs.
+        taken = materialize(stored.select(key.alias(name)).distinct())
+        sound = materialize(with_match(sound, f"{name}_is_stored", name, taken))
     free = sound.where("NOT sku_key_is_stored AND NOT price_key_is_stored")
     claims = free.selectExpr(
         "row_id AS request_id",

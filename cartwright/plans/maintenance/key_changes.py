@@ -133,11 +133,16 @@ def _maps_for(table: Table, accepted: Mapping[Table, DataFrame]) -> dict[str, Da
 def _moved_rows(shop: Shop, table: Table, accepted: Mapping[Table, DataFrame]) -> DataFrame:
     """The rows that change, as they were, with the changing columns' next values in ``after``."""
     rows, maps = shop.read(table), _maps_for(table, accepted)
-    for column, id_map in maps.items():
-        rows = rows.join(id_map.toDF(column, f"new_{column}"), column, "left")
-    after = F.struct(*(F.coalesce(f"new_{column}", column).alias(column) for column in maps))
-    changing = rows.dropna("all", subset=[f"new_{column}" for column in maps])
-    return materialize(changing.select(*table.field_names, after.alias("after")))
+    # Spark would drop a join with an empty map only after its shuffle, and leave a hot id unsplit.
+    used = {column: id_map for column, id_map in maps.items() if not id_map.isEmpty()}
+    naming = (rows.join(used[each].toDF(each, "new_id"), each, "left_semi") for each in used)
+    rows = union_all([rows.limit(0), *naming]).dropDuplicates(list(table.key))
+    rows = materialize(rows.select(*table.field_names, F.struct(*maps).alias("after")))
+    for column, id_map in used.items():
+        after = F.col("after").withField(column, F.coalesce("new_id", column))
+        translated = rows.join(id_map.toDF(column, "new_id"), column, "left")
+        rows = materialize(translated.select(*table.field_names, after.alias("after")))
+    return rows
 
 
 def _changed_values(table: Table, moved: DataFrame, column: str) -> DataFrame:
