@@ -17,6 +17,7 @@ from operator import itemgetter
 from uuid import uuid4
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
@@ -30,7 +31,7 @@ from cartwright.llm.support.sequences import (
     window_minima,
     winnow,
 )
-from cartwright.llm.support.workers import flat_map, per_value, unfold
+from cartwright.llm.support.workers import flat_map, map_batches, per_value, unfold
 from cartwright.sources.scratch import materialize
 
 PAGE_WORDS = 1024
@@ -123,9 +124,8 @@ def _passages_per_document(texts: DataFrame, terms: PassageTerms) -> DataFrame:
     seed_schema = "doc_id long, seed long, word int, windows int, is_first boolean"
     seeds = materialize(unfold(texts, partial(_seeds, terms), seed_schema))
     aligned = _aligned(texts, _pairs(seeds), terms)
-    open_seeds = aligned.select(F.explode("open_seeds").alias("seed")).distinct()
     passages = aligned.select("doc_id", F.inline("passages")).unionByName(
-        _exact_repeats(texts, having_ids(seeds, materialize(open_seeds)), terms)
+        _exact_repeats(texts, seeds, aligned, terms)
     )
     fields = ["first_word", "end_word", "source_id", "identity"]
     listed = passages.groupBy("doc_id").agg(F.collect_list(F.struct(*fields)).alias("found"))
@@ -224,16 +224,23 @@ def _excerpts(texts: DataFrame, chains: DataFrame, terms: PassageTerms) -> DataF
     )
 
 
-def _exact_repeats(texts: DataFrame, open_seeds: DataFrame, terms: PassageTerms) -> DataFrame:
-    """The shortest passages around the open seeds that an earlier document holds word for word."""
+def _exact_repeats(
+    texts: DataFrame, seeds: DataFrame, aligned: DataFrame, terms: PassageTerms
+) -> DataFrame:
+    """The unaligned stretches around open seeds that an earlier document holds word for word."""
+    open_seeds = materialize(aligned.select(F.explode("open_seeds").alias("seed")).distinct())
     holders = materialize(
-        open_seeds.where("is_first").groupBy("doc_id").agg(F.collect_list("seed").alias("seeds"))
+        having_ids(seeds.where("is_first"), open_seeds)
+        .groupBy("doc_id")
+        .agg(F.collect_list("seed").alias("seeds"))
+        .join(aligned.select("doc_id", "passages"), "doc_id", "left")
     )
+    items = F.size("seeds") + 2 * F.zeroifnull(F.array_size("passages"))
     stretches = materialize(
-        unfold(
-            texts.join(broadcast_if_small(holders, F.size("seeds")), "doc_id"),
-            partial(_stretches, terms),
-            "doc_id long, content long, first_word int, end_word int",
+        map_batches(
+            texts.join(broadcast_if_small(holders, items), "doc_id"),
+            partial(_thinned_stretches, terms),
+            "doc_id long, content long, first_word int, end_word int, is_open boolean",
         )
     )
     first_holders = materialize(
@@ -241,7 +248,7 @@ def _exact_repeats(texts: DataFrame, open_seeds: DataFrame, terms: PassageTerms)
         .agg(F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last_id"))
         .where("source_id < last_id")
     )
-    repeats = stretches.join(first_holders, "content").where("doc_id > source_id")
+    repeats = stretches.where("is_open").join(first_holders, "content").where("doc_id > source_id")
     identity = F.lit(1.0).alias("identity")
     return repeats.select("doc_id", "first_word", "end_word", "source_id", identity)
 
@@ -311,8 +318,20 @@ def _align_document(
     yield doc_id, passages, np.unique(least_seeds[is_open])
 
 
-def _stretches(terms: PassageTerms, text: str, seeds: list[int]) -> tuple[np.ndarray, ...]:
-    """The hash and bounds of each run of ``min_words`` words whose least seed is a given one."""
+def _thinned_stretches(terms: PassageTerms, batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+    """An aligned stretch matters only as a source, so a batch passes on just its first holder."""
+    for batch in batches:
+        found = (_stretches(terms, **row) for row in batch.sort_by("doc_id").to_pylist())
+        _, contents, _, _, is_open = columns = list(map(np.concatenate, zip(*found)))
+        is_needed = is_open.copy()
+        is_needed[np.unique(contents, return_index=True)[1]] = True
+        yield [column[is_needed] for column in columns]
+
+
+def _stretches(
+    terms: PassageTerms, doc_id: int, text: str, seeds: list[int], passages: list[dict] | None
+) -> tuple[np.ndarray, ...]:
+    """Each run of ``min_words`` words whose least seed is given, and whether it is still open."""
     words = _word_hashes(text)
     contents = gram_hashes(words, terms.min_words).view(np.int64)
     least_seeds = window_minima(_seed_hashes(words, terms), terms.min_words - terms.seed_words + 1)
@@ -320,7 +339,12 @@ def _stretches(terms: PassageTerms, text: str, seeds: list[int]) -> tuple[np.nda
     starts = _run_starts(contents)
     ends = starts + np.diff(starts, append=len(contents)) + terms.min_words - 1
     wanted = np.isin(least_seeds[starts], seeds)
-    return contents[starts[wanted]], starts[wanted], ends[wanted]
+    starts, ends, is_uncut = starts[wanted], ends[wanted], np.ones(len(words), bool)
+    for passage in passages or ():
+        is_uncut[passage["first_word"] : passage["end_word"]] = False
+    uncut_before = np.append(0, np.cumsum(is_uncut))
+    is_open = uncut_before[ends] > uncut_before[starts]
+    return np.full(len(starts), doc_id), contents[starts], starts, ends, is_open
 
 
 def _merged(*fields: list) -> list[tuple]:
