@@ -17,7 +17,7 @@ MAX_FRUITLESS_EDITS = 4
 
 
 class Alignment(NamedTuple):
-    """Target words from ``first`` to before ``end``, and the edits that part them from the source."""
+    """Target words from ``first`` to before ``end``, and their edits against the source."""
 
     first: int
     end: int

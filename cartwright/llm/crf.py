@@ -72,7 +72,9 @@ class ChainLikelihood:
         forward, backward = scores.copy(), np.zeros_like(scores)
         for at in range(1, is_item.shape[1]):
             reached = np.logaddexp.reduce(forward[:, at - 1, :, None] + transitions, axis=1)
-            forward[:, at] = np.where(is_item[:, at, None], reached + scores[:, at], forward[:, at - 1])
+            forward[:, at] = np.where(
+                is_item[:, at, None], reached + scores[:, at], forward[:, at - 1]
+            )
         for at in range(is_item.shape[1] - 1, 0, -1):
             onward = transitions + (scores[:, at] + backward[:, at])[:, None]
             backward[:, at - 1] = np.logaddexp.reduce(onward, axis=2) * is_item[:, at, None]

@@ -64,7 +64,7 @@ def solve_relaxation(
 
 
 class _Basis:
-    """As many patterns as sizes, with their uses and the dual prices. It starts at one item a bin."""
+    """As many patterns as sizes, with uses and dual prices. It starts at one item a bin."""
 
     def __init__(self, wanted: np.ndarray) -> None:
         self.patterns, self._inverse = np.eye(len(wanted)), np.eye(len(wanted))

@@ -36,7 +36,9 @@ IMPLIED_ENDS = {
 
 # The words in a tag name, class, id or role that suggest what an element is for.
 ROLE_WORDS = {
-    "menu": "nav navbar navigation menu menubar breadcrumb breadcrumbs pagination pager toolbar toc",
+    "menu": (
+        "nav navbar navigation menu menubar breadcrumb breadcrumbs pagination pager toolbar toc"
+    ),
     "header": "header masthead topbar",
     "footer": "footer foot contentinfo copyright colophon legal",
     "sidebar": "aside sidebar side complementary widget rail related recommended trending popular",
@@ -61,7 +63,7 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 
 
 class Ancestry(NamedTuple):
-    """What the elements around a text say about it: their tags, and the furniture roles they name."""
+    """What the elements around a text say about it: their tags and furniture roles."""
 
     tags: frozenset[str] = frozenset()
     roles: frozenset[str] = frozenset()

@@ -114,7 +114,9 @@ class _PageMaker:
     def _furniture(self, kind: str, is_named: bool = False) -> str:
         chance = self._chance
         is_named = is_named or chance.random() < self._named_share
-        opening = chance.choice(FURNITURE_TAGS[kind] if is_named else ("div", "div", "section", "td"))
+        opening = chance.choice(
+            FURNITURE_TAGS[kind] if is_named else ("div", "div", "section", "td")
+        )
         if opening.startswith("p "):
             return _element(opening, self._words(3, 30))
         return _element(opening, self._furnishing(kind, most=120 if is_named else 45))
@@ -140,7 +142,9 @@ class _PageMaker:
                     _element("div", self._words(1, 3, 0)) + _element("p", self._words(3, most))
                     for _ in range(chance.randint(1, 5))
                 )
-                return chance.choice(["", heading]) + "".join(_element(frame, each) for each in said)
+                return chance.choice(["", heading]) + "".join(
+                    _element(frame, each) for each in said
+                )
         return chance.choice([text, paragraph, f'{text} <a href="/">{self._words(1, 3, 0)}</a>'])
 
     def _links(self, fewest: int, most: int) -> str:

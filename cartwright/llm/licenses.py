@@ -37,7 +37,9 @@ MIN_VOTE_SHARE = 0.5
 """Times the least coverage: the share of a template's fingerprints that makes it a candidate."""
 
 _FILTER_BITS = 18
-_MATCHES = "array<struct<license: string, template: string, coverage: double, start: int, end: int>>"
+_MATCHES = (
+    "array<struct<license: string, template: string, coverage: double, start: int, end: int>>"
+)
 
 
 class Match(NamedTuple):
@@ -123,7 +125,9 @@ class LicenseIndex:
             return []
         words, starts, ends = folded.split_words()
         votes = defaultdict(list)
-        for value, word in zip(folded.hashes[positions].tolist(), _words_at(positions, starts, ends)):
+        for value, word in zip(
+            folded.hashes[positions].tolist(), _words_at(positions, starts, ends)
+        ):
             for number, template_word in self._postings[value]:
                 votes[number].append(word - template_word)
 
@@ -133,7 +137,9 @@ class LicenseIndex:
             if not is_taken[first : last + 1].any():
                 is_taken[first : last + 1] = True
                 license_id, name, *_ = self._templates[number]
-                matches.append(Match(license_id, name, coverage, int(starts[first]), int(ends[last])))
+                matches.append(
+                    Match(license_id, name, coverage, int(starts[first]), int(ends[last]))
+                )
         return sorted(matches, key=lambda match: match.start)
 
     def _posted_positions(self, hashes: np.ndarray) -> list[int]:

@@ -104,11 +104,11 @@ class MultiIndex:
 
 
 def build_multi_index(embeddings: DataFrame, sample_values: int = 2**22) -> MultiIndex:
-    """Index every usable ``embedding``; the centroids are fitted on at most ``sample_values`` numbers.
+    """Index every usable ``embedding``; centroids come from at most ``sample_values`` numbers.
 
-    Vectors that are null or zero, hold a null or non-finite component, lack a ``vec_id``, or are not
-    of the most frequent length take no part. Rows that share an id count once, with the least of
-    their vectors. Other columns are ignored.
+    Vectors that are null or zero, hold a null or non-finite component, lack a ``vec_id``, or are
+    not of the most frequent length take no part. Rows that share an id count once, with the least
+    of their vectors. Other columns are ignored.
     """
     rows = one_row_per_id(embeddings.select("vec_id", "embedding"), "vec_id", "embedding")
     dimension = usual_dimension(rows.dropna(), "embedding")
@@ -141,7 +141,7 @@ def search(
     target_recall: float = 0.96,
     candidates: int | None = None,
 ) -> DataFrame:
-    """Each query's ``count`` nearest entries found: ``query_id``, ``rank``, ``vec_id`` and ``score``.
+    """Each query's ``count`` nearest found: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
     Queries are rows of ``vec_id`` and ``embedding``, and never find the entry with their own id.
     Those that could not be entries get no rows. The score is the inner product in double precision;
@@ -157,7 +157,9 @@ def search(
 
     # At most MAX_CENTROIDS squared rows.
     cell_shards = pa.table({"cell": np.arange(len(shards), dtype=np.int32), "shard": shards})
-    entries = index.entries.join(F.broadcast(queries.sparkSession.createDataFrame(cell_shards)), "cell")
+    entries = index.entries.join(
+        F.broadcast(queries.sparkSession.createDataFrame(cell_shards)), "cell"
+    )
     found = compare_in_tiles(
         probes,
         entries.select("vec_id", "embedding", "cell", "shard"),
@@ -194,7 +196,8 @@ def _candidates_for_recall(index: MultiIndex, queries: DataFrame, count: int, re
             yield [numbers.ravel(), cells.ravel(), scores[numbers, places].ravel()]
 
     scored = map_batches(index.entries, best_per_batch, "query int, cell int, score double")
-    true = first_rows_per_key(scored.where(F.col("score") > -np.inf), ["query"], [F.desc("score"), "cell"], count)
+    others = scored.where(F.col("score") > -np.inf)
+    true = first_rows_per_key(others, ["query"], [F.desc("score"), "cell"], count)
     depths = []
     for number, cells in true.groupBy("query").agg(F.collect_list("cell")).collect():
         order = np.argsort(np.add.outer(*index.quantiser.distances(vectors[number])), axis=None)
@@ -221,7 +224,9 @@ def _lifted_halves(scaled: np.ndarray) -> list[np.ndarray]:
     return np.array_split(np.column_stack([filler, scaled]), 2, axis=1)
 
 
-def _probes(index: MultiIndex, shards: np.ndarray, queries: DataFrame, candidates: int) -> DataFrame:
+def _probes(
+    index: MultiIndex, shards: np.ndarray, queries: DataFrame, candidates: int
+) -> DataFrame:
     """One row per query and shard, with the cells that the query visits there."""
     context = queries.sparkSession.sparkContext
     directory = context.broadcast((index.quantiser, index.cell_sizes.tolist(), shards.tolist()))
@@ -250,7 +255,9 @@ def _rerank(count: int, probes: pa.Table, entries: pa.Table) -> tuple:
     best_ids, best_scores = [], []
     for batch in probes.to_batches(_QUERIES_AT_ONCE):
         queries = as_matrix(batch["embedding"])
-        rough = _scores_in_visited_cells(queries, batch["cells"], vectors, entries["cell"].to_numpy())
+        rough = _scores_in_visited_cells(
+            queries, batch["cells"], vectors, entries["cell"].to_numpy()
+        )
         rough[batch["query_id"].to_numpy()[:, None] == ids] = -np.inf
         for query, scores in zip(queries, rough):
             # A matrix product may round equal vectors differently. Whatever could make the list is
@@ -270,7 +277,7 @@ def _rerank(count: int, probes: pa.Table, entries: pa.Table) -> tuple:
 def _scores_in_visited_cells(
     queries: np.ndarray, visits: pa.ListArray, vectors: np.ndarray, sorted_cells: np.ndarray
 ) -> np.ndarray:
-    """Inner products, by one matrix product per cell with its visitors; minus infinity elsewhere."""
+    """Scores, by one matrix product per cell and its visitors; minus infinity elsewhere."""
     scores = np.full((len(queries), len(vectors)), -np.inf)
     visitors, visited = pc.list_parent_indices(visits).to_numpy(), visits.flatten().to_numpy()
     for cell in np.intersect1d(visited, sorted_cells):
@@ -284,7 +291,9 @@ def _ranked(found: DataFrame, count: int, tiles: int) -> DataFrame:
     """Merge the tiles' lists, first in groups of a bounded size and then per query."""
     group = F.pmod(F.xxhash64("vec_id"), F.lit(int(tiles) // _TILES_PER_MERGE + 1))
     hits = F.zip_with(
-        "score", "vec_id", lambda score, each: F.struct((-score).alias("loss"), each.alias("vec_id"))
+        "score", "vec_id", lambda score, each: F.struct(
+            (-score).alias("loss"), each.alias("vec_id")
+        )
     )
     best = F.slice(F.sort_array(F.flatten(F.collect_list(hits))), 1, count).alias("best")
     merged = found.groupBy("query_id", group).agg(best).select("query_id", F.inline("best"))

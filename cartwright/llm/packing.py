@@ -64,7 +64,7 @@ class TextEncoder:
         return WordCache(self._encode_words)
 
     def _encode_words(self, words: pa.BinaryArray) -> pa.ListArray:
-        """A call costs more than a word does, so words go in groups and are told apart by offsets."""
+        """A call costs more than a word, so words go in groups and are told apart by offsets."""
         plain, ids, bounds = words.cast(pa.string()).to_pylist(), [], []
         for first in range(0, len(plain), _WORDS_PER_CALL):
             group = plain[first : first + _WORDS_PER_CALL]

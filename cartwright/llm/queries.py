@@ -68,7 +68,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's text less the passages that it repeats from earlier ones, and what was cut."""
+    """Each document's text less the passages it repeats from earlier ones, and what was cut."""
     return cut_repeated_passages(read_table(spark, data_dir, "documents").select("doc_id", "text"))
 
 
@@ -110,7 +110,9 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every page, by a model trained on common layouts and on marked-up pages."""
     pages = read_table(spark, data_dir, "pages")
     extracted = extract_main_text(pages, fit_extractor(label_by_markup(pages)))
-    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+    return extracted.select(
+        "page_id", "url", "text", F.length("text").cast("long").alias("n_chars")
+    )
 
 
 def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -115,7 +115,9 @@ def fingerprint_links(distinct: DataFrame, max_distance: int, tree_size: int) ->
     )
 
 
-def _components(texts: DataFrame, shingle_words: int, max_distance: int, tree_size: int) -> DataFrame:
+def _components(
+    texts: DataFrame, shingle_words: int, max_distance: int, tree_size: int
+) -> DataFrame:
     of_text = per_value(partial(fingerprint, shingle_words=shingle_words), "long")
     prints = materialize(texts.select("doc_id", of_text("text").alias("fingerprint")))
     distinct = materialize(
@@ -140,7 +142,9 @@ def _shards(distinct: DataFrame, max_distance: int, tree_size: int) -> DataFrame
         F.xxhash64(F.lit(mask), F.col("fingerprint").bitwiseAND(mask))
         for mask in bucket_masks(max_distance)
     ]
-    members = distinct.select(F.explode(F.array(buckets)).alias("bucket"), "first_id", "fingerprint")
+    members = distinct.select(
+        F.explode(F.array(buckets)).alias("bucket"), "first_id", "fingerprint"
+    )
     sizes = materialize(members.groupBy("bucket").count().where(F.col("count") > 1))
     shard = F.pmod(F.xxhash64("fingerprint"), F.ceil(F.col("count") / tree_size))
     return (

@@ -25,7 +25,7 @@ END_OF_DOCUMENT = 2
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The rows that do not score as toxic. Each is judged alone, and a null text as an empty one."""
+    """The rows that do not score as toxic. Each is judged alone, and a null text as empty."""
     model = fit_toxicity_model(training_documents(spark, data_dir, "toxic"))
     return docs.where(model.score("text") < TOXIC_FROM)
 

@@ -76,12 +76,14 @@ def compare_in_tiles(
     """Let every left row meet every right row of its key once, a pair of blocks at a time.
 
     Each side of a key is counted and dealt into blocks of about ``block_rows`` by its first column,
-    an id. A hot key therefore becomes many *tiles*, which spread over all tasks. ``compare`` takes a
-    tile's two blocks and returns result columns. Both sides are read twice.
+    an id. A hot key therefore becomes many *tiles*, which spread over all tasks. ``compare`` takes
+    a tile's two blocks and returns result columns. Both sides are read twice.
     """
     prepare_workers(left.sparkSession)
     keys, arrow_schema = list(keys), to_arrow_schema(StructType.fromDDL(schema))
-    sides = left.select(*keys, F.lit(True).alias("is_left")).union(right.select(*keys, F.lit(False)))
+    sides = left.select(
+        *keys, F.lit(True).alias("is_left")
+    ).union(right.select(*keys, F.lit(False)))
     counts = sides.groupBy(*keys).agg(
         F.ceil(F.count_if("is_left") / block_rows).alias("left_blocks"),
         F.ceil(F.count_if(~F.col("is_left")) / block_rows).alias("right_blocks"),

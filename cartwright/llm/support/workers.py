@@ -78,7 +78,9 @@ def flat_map(rows: DataFrame, function: Callable[..., Iterable[tuple]], schema:
     return map_batches(rows, apply, schema)
 
 
-def unfold(rows: DataFrame, function: Callable[..., Sequence[np.ndarray]], schema: str) -> DataFrame:
+def unfold(
+    rows: DataFrame, function: Callable[..., Sequence[np.ndarray]], schema: str
+) -> DataFrame:
     """``flat_map`` for many results per row, which ``function`` returns as one array per column.
 
     The first input column is not passed to it, but repeated in front of its results.

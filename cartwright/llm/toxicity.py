@@ -144,7 +144,7 @@ def _buckets(text: str) -> np.ndarray:
 
 
 def _texts_per_bucket(known: DataFrame) -> list[np.ndarray]:
-    """The buckets in use, at most ``2 ** HASH_BITS``, and their numbers of clean and toxic texts."""
+    """The buckets in use, at most ``2 ** HASH_BITS``, with their clean and toxic text counts."""
 
     def task_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         counts = np.zeros((2, 2**HASH_BITS), np.int32)

@@ -26,7 +26,9 @@ def test_links_and_groups_equal_those_of_all_pairs(spark, many_partitions):
     copies = [scattered[0]] * 60 + [(scattered[1][0] * 8, 1), (scattered[2][0], None)] * 2
     unusable = [None, [], [0.0] * 5, [None, 1, 1, 1, 1], [np.nan] * 5, [np.inf, 1, 1, 1, 1]]
     rows = [*scattered, *crowd, *copies, *((each, 0) for each in unusable * 2)]
-    given = embeddings(spark, ((key, *row) for key, row in zip(chance.permutation(len(rows)), rows)))
+    given = embeddings(
+        spark, ((key, *row) for key, row in zip(chance.permutation(len(rows)), rows))
+    )
     with duckdb.connect() as database:
         database.register("embeddings", given.toArrow())
         expected = rows_of(database.sql(EMBEDDING_DUPLICATES_SQL).to_arrow_table())

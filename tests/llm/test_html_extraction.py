@@ -30,6 +30,7 @@ STORY = f"<h1>Harbour reopens</h1><p>{OPENING}</p>{{}}<p>At last.</p><p>{CLOSING
 STORY_TEXT = f"Harbour reopens {OPENING} At last. {CLOSING}"
 LINKS = '<ul><li><a href="/">Home</a><li><a href="/n">News</a><li><a href="/s">Sport</a></ul>'
 REMARK = "<p>I have waited for this all winter and I must say that the new wall looks splendid.</p>"
+SCRAPS = "<p> </p> <li> <td> <tr> <a> </a> <div> </div> <svg/> <![ <!x < & x".split()
 
 LAYOUTS = {
     "semantic": f"<header><h1>Gazette</h1><nav>{LINKS}</nav></header><main><article>"
@@ -60,30 +61,42 @@ def chain_score(labels, evidence, transitions):
     return np.dot(labels, evidence) + sum(transitions[a][b] for a, b in zip(labels, labels[1:]))
 
 
-@given(st.lists(st.integers(-4, 4), max_size=7), st.lists(st.integers(-3, 3), min_size=4, max_size=4))
+@given(
+    st.lists(st.integers(-4, 4), max_size=7), st.lists(st.integers(-3, 3), min_size=4, max_size=4)
+)
 def test_viterbi_finds_the_best_of_all_labellings(evidence, steps):
     transitions = [steps[:2], steps[2:]]
     weights = {str(value): value for value in evidence}
     labels = ChainModel(weights, transitions).decode([[str(value)] for value in evidence])
-    scores = (chain_score(each, evidence, transitions) for each in product((0, 1), repeat=len(evidence)))
+    scores = (
+        chain_score(each, evidence, transitions) for each in product((0, 1), repeat=len(evidence))
+    )
     assert chain_score(labels, evidence, transitions) == max(scores)
 
 
 def test_the_likelihood_and_its_gradient_equal_enumeration():
-    chains = [([["a"], ["a", "b"], [], ["b"]], [1, 1, 0, 0]), ([["b"], ["a"]], [0, 1]), ([["a"]], [0])]
+    chains = [
+        ([["a"], ["a", "b"], [], ["b"]], [1, 1, 0, 0]), ([["b"], ["a"]], [0, 1]), ([["a"]], [0])
+    ]
 
     def enumerated(point):
-        weights, transitions, loss = dict(zip("ab", point)), point[2:].reshape(2, 2), point @ point / 4
+        weights, transitions, loss = (
+            dict(zip("ab", point)), point[2:].reshape(2, 2), point @ point / 4
+        )
         for items, labels in chains:
             evidence = [sum(map(weights.get, item)) for item in items]
             others = product((0, 1), repeat=len(items))
-            loss += np.logaddexp.reduce([chain_score(each, evidence, transitions) for each in others])
+            loss += np.logaddexp.reduce(
+                [chain_score(each, evidence, transitions) for each in others]
+            )
             loss -= chain_score(labels, evidence, transitions)
         return loss
 
     point = np.random.default_rng(1).normal(size=6)
     loss, gradient = ChainLikelihood(chains, penalty=0.5)(point)
-    slopes = [(enumerated(point + step) - enumerated(point - step)) / 2e-6 for step in np.eye(6) * 1e-6]
+    slopes = [
+        (enumerated(point + step) - enumerated(point - step)) / 2e-6 for step in np.eye(6) * 1e-6
+    ]
     assert loss == pytest.approx(enumerated(point)) and gradient == pytest.approx(slopes, abs=1e-6)
 
 
@@ -101,7 +114,7 @@ def test_leaf_blocks(html, texts):
     assert [block.text for block in leaf_blocks(html)] == texts
 
 
-@given(st.lists(st.sampled_from("<p> </p> <li> <td> <tr> <a> </a> <div> </div> <svg/> <![ <!x < & x".split())))
+@given(st.lists(st.sampled_from(SCRAPS)))
 def test_any_markup_can_be_described(parts):
     blocks = leaf_blocks("".join(parts))
     assert len(block_features(blocks)) == len(blocks)
@@ -117,7 +130,9 @@ def test_held_out_blocks_are_labelled_right(model):
     for html, main in islice(example_pages(900), 600, None):
         blocks = leaf_blocks(html)
         labels = model.decode(block_features(blocks))
-        outcomes += [label == (block.text in main.split("\n")) for block, label in zip(blocks, labels)]
+        outcomes += [
+            label == (block.text in main.split("\n")) for block, label in zip(blocks, labels)
+        ]
     assert np.mean(outcomes) > 0.98
 
 
@@ -131,7 +146,9 @@ def test_own_labels_decide_what_is_main_text(spark):
 def test_only_a_page_with_a_leading_article_labels_itself(spark):
     htmls = [f"<nav>{LINKS}</nav><article>{STORY.format('')}</article>", LAYOUTS["bare"], None]
     labels = dict(label_by_markup(pages(spark, htmls)).collect())
-    assert labels == dict(zip(htmls, [f"Harbour reopens\n{OPENING}\nAt last.\n{CLOSING}", None, None]))
+    assert labels == dict(
+        zip(htmls, [f"Harbour reopens\n{OPENING}\nAt last.\n{CLOSING}", None, None])
+    )
 
 
 def test_odd_repeated_and_very_long_pages(spark, model):

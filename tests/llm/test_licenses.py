@@ -22,7 +22,9 @@ def test_a_wide_band_gives_the_best_local_alignment(template, words):
     for wanted in template:
         above, row = row, [0]
         for at, word in enumerate(words):
-            row.append(max(0, above[at] + (2 if word == wanted else -1), above[at + 1] - 1, row[at] - 1))
+            row.append(
+                max(0, above[at] + (2 if word == wanted else -1), above[at + 1] - 1, row[at] - 1)
+            )
         best = max(best, *row)
     pairs = banded_alignment(template, words, 0, 10)
     edits = sum(max(b[0] - a[0], b[1] - a[1]) - 1 for a, b in zip(pairs, pairs[1:]))
@@ -67,7 +69,9 @@ def test_a_template_without_fingerprints_is_refused():
 
 
 def test_whole_texts_are_scanned_and_odd_ones_have_no_license(spark):
-    long_text = f"{prose(random.Random(2), 100_000)} Licensed under CC BY-NC 4.0. All rights reserved"
+    long_text = f"{
+        prose(random.Random(2), 100_000)
+    } Licensed under CC BY-NC 4.0. All rights reserved"
     rows = [(None, long_text)] * 2 + list(enumerate(ODD_TEXTS))
     given = documents(spark, rows).withColumn("licenses", F.lit("own"))
     found = scan_licenses(given).select("doc_id", "licenses").collect()

@@ -70,7 +70,9 @@ def test_sequences_hold_every_id_once(spark, many_partitions):
     rows = [*enumerate(texts), (0, texts[0]), (None, "no id")]
     given = documents(spark, rows).withColumns({"length": F.lit("x"), "start": F.lit("x")})
     pieces = cut_into_pieces(given, TextEncoder(WORD_FILE, drops_white_space=True), END, 256)
-    clashing = pieces.withColumns({name: F.lit("x") for name in ("size", "rank", "piece", "offset")})
+    clashing = pieces.withColumns(
+        {name: F.lit("x") for name in ("size", "rank", "piece", "offset")}
+    )
     packed = pack_pieces(clashing, 256, granularity=2)
     assert packed.select("size", "rank", "piece").distinct().collect() == [("x", "x", "x")]
 

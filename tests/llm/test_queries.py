@@ -25,7 +25,8 @@ LEADING_COLUMNS = {
     queries.toxicity_scores: SCORES,
     queries.license_findings: "doc_id bigint, licenses array<string>",
     queries.page_texts: "page_id bigint, url string, text string, n_chars bigint",
-    queries.embedding_duplicates: "vec_id bigint, n_links bigint, component_id bigint, kept boolean",
+    queries.embedding_duplicates: "vec_id bigint, n_links bigint, component_id bigint, "
+    "kept boolean",
 }
 
 
@@ -61,7 +62,9 @@ def test_packed_pieces_carry_the_checksums_of_their_ids(spark, sample_dir, texts
 
 
 def test_fingerprints_are_sixteen_hexadecimal_digits(spark, sample_dir, texts):
-    found = {row.doc_id: row.fingerprint for row in queries.simhash_groups(spark, sample_dir).collect()}
+    found = {
+        row.doc_id: row.fingerprint for row in queries.simhash_groups(spark, sample_dir).collect()
+    }
     assert found == {key: f"{fingerprint(text) % 2**64:016x}" for key, text in texts.items()}
 
 
@@ -72,7 +75,9 @@ def test_held_out_labels_are_predicted(spark, data_root, query, label):
     labels = column(data_root / "sf0.1", "labels", "doc_id", label)
     rows = query(spark, str(data_root / "sf0.1")).collect()
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 5 == 0) for row in rows)
-    hits = [row.predicted == labels[row.doc_id] for row in rows if row.held_out and row.doc_id in labels]
+    hits = [
+        row.predicted == labels[row.doc_id] for row in rows if row.held_out and row.doc_id in labels
+    ]
     assert np.mean(hits) > 0.98
 
 
@@ -81,8 +86,12 @@ def test_every_document_decodes_to_its_text(spark, sample_dir, texts):
 
 
 def test_the_documents_with_a_license_line_are_found(spark, sample_dir, texts):
-    found = {row.doc_id for row in queries.license_findings(spark, sample_dir).collect() if row.licenses}
-    assert found == {key for key, text in texts.items() if re.search("icense|rights reserved", text)}
+    found = {
+        row.doc_id for row in queries.license_findings(spark, sample_dir).collect() if row.licenses
+    }
+    assert found == {
+        key for key, text in texts.items() if re.search("icense|rights reserved", text)
+    }
 
 
 def test_page_texts_are_those_of_the_article_elements(spark, sample_dir):

@@ -65,7 +65,9 @@ def test_close_fingerprints_always_share_a_bucket(radius):
 
 
 @pytest.mark.parametrize("broadcast_limit", [0, 10**6])
-def test_a_dense_cluster_is_linked_across_shards(spark, many_partitions, monkeypatch, broadcast_limit):
+def test_a_dense_cluster_is_linked_across_shards(
+    spark, many_partitions, monkeypatch, broadcast_limit
+):
     monkeypatch.setattr(frames, "MAX_BROADCAST_ITEMS", broadcast_limit)
     chance, values = random.Random(2), set()
     for centre in (-(2**63), 12345678901234567):

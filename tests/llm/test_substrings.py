@@ -32,7 +32,9 @@ def test_chains_ascend_and_use_each_anchor_once(anchors):
     chains = list(collinear_chains(anchors, 15))
     assert sorted(anchor for chain in chains for anchor in chain) == anchors
     for chain in chains:
-        assert all(0 < b[0] - a[0] <= 15 and 0 < b[1] - a[1] <= 15 for a, b in zip(chain, chain[1:]))
+        assert all(
+            0 < b[0] - a[0] <= 15 and 0 < b[1] - a[1] <= 15 for a, b in zip(chain, chain[1:])
+        )
 
 
 @given(SYMBOLS, SYMBOLS, st.integers(0, 8))
@@ -48,7 +50,9 @@ def test_edit_distance_equals_the_full_table(one, other, limit):
 def test_an_alignment_breaks_at_unrelated_words():
     source = list(range(60))
     target = [*source[:30], *range(100, 120), *source[30:]]
-    assert list(align_chain(target, source, [(9, 9), (60, 40)], 10, 80)) == [(0, 30, 0), (50, 80, 0)]
+    assert list(
+        align_chain(target, source, [(9, 9), (60, 40)], 10, 80)
+    ) == [(0, 30, 0), (50, 80, 0)]
 
 
 def repeated_words(texts, length):

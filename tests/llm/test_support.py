@@ -81,6 +81,8 @@ def test_tiles_pair_every_row_once_and_split_a_hot_key(spark):
         pairs = list(product(left["id"].to_pylist(), right["id"].to_pylist()))
         return *zip(*pairs), [len(pairs)] * len(pairs)
 
-    met = rows_of(frames.compare_in_tiles(sides, sides, ["key"], 10, paired, "a long, b long, n long"))
+    met = rows_of(
+        frames.compare_in_tiles(sides, sides, ["key"], 10, paired, "a long, b long, n long")
+    )
     assert [row[:2] for row in met] == [(a, b) for a, x in rows for b, y in rows if x == y]
     assert max(row[2] for row in met) <= 20**2

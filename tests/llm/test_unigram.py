@@ -25,7 +25,9 @@ def encoded(vocabulary, *texts):
     return vocabulary.encode(pa.array(texts, pa.string()))
 
 
-@given(st.sets(st.binary(min_size=1, max_size=3) | st.text("ab", min_size=1).map(str.encode)), st.data())
+@given(st.sets(
+    st.binary(min_size=1, max_size=3) | st.text("ab", min_size=1).map(str.encode)
+), st.data())
 def test_the_trie_finds_every_key_everywhere(keys, data):
     values = {key: number for number, key in enumerate(sorted(keys))}
     text = b"".join(data.draw(st.lists(st.sampled_from([b"a", b"\0", *values]), min_size=1)))
@@ -59,7 +61,9 @@ def test_viterbi_finds_the_best_of_all_segmentations(longer_pieces, text):
 
 def test_a_tie_goes_to_the_longer_last_piece_and_strangers_to_bytes():
     pieces = dict(enumerate([("▁", -1), ("a", -1), ("b", -1), ("▁a", -2), ("ab", -2)], 256))
-    assert encoded(UnigramVocabulary(pieces, range(256)), "abé").to_pylist() == [[256, 260, 0xC3, 0xA9]]
+    assert encoded(
+        UnigramVocabulary(pieces, range(256)), "abé"
+    ).to_pylist() == [[256, 260, 0xC3, 0xA9]]
 
 
 def test_sentencepiece_in_unigram_mode_finds_the_same_path_or_a_worse_one():
@@ -82,7 +86,9 @@ def test_decoding_restores_any_text(texts):
 
 
 def test_odd_ids_decode_to_markers():
-    ids = pa.array([[1, 264, 2], [264, 0, None, -1, 10**6], [3 + 0xFF], [], None], pa.list_(pa.int32()))
+    ids = pa.array(
+        [[1, 264, 2], [264, 0, None, -1, 10**6], [3 + 0xFF], [], None], pa.list_(pa.int32())
+    )
     assert VOCABULARY.decode(ids).to_pylist() == ["a", "a" + " ⁇ " * 4, "�", "", None]
 
 
