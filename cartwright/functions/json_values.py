@@ -50,9 +50,9 @@ def is_well_formed(text: Column) -> Column:
 def _follows_grammar(text: Column) -> Column:
     """A slower test of well-formedness that has no limit on depth or length.
 
-    Scalars and empty containers become ``v``. With its name, a brace becomes ``(`` and a comma ``;``.
-    What may follow what is then a regular pattern. With each separator read as closing one container
-    and opening another of its kind, the brackets also have to pair up.
+    Scalars and empty containers become ``v``. With its name, a brace becomes ``(`` and a comma
+    ``;``. What may follow what is then a regular pattern. With each separator read as closing one
+    container and opening another of its kind, the brackets also have to pair up.
     """
     outline = text
     for pattern, replacement in (
@@ -201,10 +201,13 @@ def appended(value: Column, string: str) -> Column:
 def replace_member(text: Column, name: str, value: Column) -> Column:
     """An object's text with a new value for a top-level member that it has.
 
-    The result is compact, unless parsing could alter another member. Then the rest stays as spelled.
+    The result is compact, unless parsing could alter another member. Then the rest stays as
+    spelled.
     """
     members = F.try_variant_get(F.try_parse_json(text), "$", "map<string,variant>")
-    rebuilt = F.transform_values(members, lambda key, old: F.when(key == name, value).otherwise(old))
+    rebuilt = F.transform_values(
+        members, lambda key, old: F.when(key == name, value).otherwise(old)
+    )
     spliced = _spliced(text, name, compact(value))
     return F.when(text.rlike(_ALTERED_BY_PARSING), spliced).otherwise(compact(rebuilt))
 

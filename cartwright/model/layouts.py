@@ -70,7 +70,9 @@ EVENTS_BY_TYPE = Layout(
 )
 FILTER_LAYOUTS = (PRODUCTS_BY_CATEGORY, ORDERS_BY_STATUS, ORDERS_BY_PAYMENT, EVENTS_BY_TYPE)
 
-PRODUCTS_BY_COLOR = Layout("products_color", PRODUCTS, ("color_key",), folded={"color_key": "color"})
+PRODUCTS_BY_COLOR = Layout(
+    "products_color", PRODUCTS, ("color_key",), folded={"color_key": "color"}
+)
 REFERENCE_LAYOUTS = (
     Layout("orders_customer_created", ORDERS, ("customer_id", "created_at")),
     Layout("items_order_product", ORDER_ITEMS, ("order_id", "product_id")),

@@ -117,7 +117,7 @@ def _best_in_tier(in_large: DataFrame, tier: int, count: int) -> DataFrame:
 
 
 def _item_classes(bitsets: DataFrame) -> DataFrame:
-    """Give each item of the tier its class's ``delegate``, the lowest item with the same baskets."""
+    """Give each item of the tier its class's ``delegate``, the lowest with the same baskets."""
     # A 128-bit digest names each item's set of baskets without gathering the set.
     halves = (F.bit_xor(F.xxhash64(F.lit(half), "word", "bits")) for half in range(2))
     digests = materialize(
@@ -146,11 +146,15 @@ def _scored(delegates: DataFrame, count: int) -> DataFrame:
         ranks = np.arange(len(partners)) - shared * len(partners)
         best = np.argpartition(ranks, kept - 1, axis=1)[:, :kept]
         found = np.repeat(items, kept), partners[best], np.take_along_axis(shared, best, axis=1)
-        return pa.record_batch([each.ravel() for each in found], ["delegate", "partner", "together"])
+        return pa.record_batch(
+            [each.ravel() for each in found], ["delegate", "partner", "together"]
+        )
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from (best_of_blocks(own.values, other.values) for own, other in zip(*batch.columns))
+            yield from (
+                best_of_blocks(own.values, other.values) for own, other in zip(*batch.columns)
+            )
 
     schema = "delegate bigint, partner bigint, together bigint"
     return _meeting_blocks(delegates).mapInArrow(score, schema).where(F.col("together") > 0)

@@ -33,8 +33,8 @@ from cartwright.sources.warehouse import Shop, Warehouse
 class Edit:
     """Set columns to Spark SQL ``values`` in the matching rows, or delete them if there are none.
 
-    A row matches if the Spark SQL condition ``where`` holds and, if a text ``column`` is named, that
-    equals ``one_of`` the given texts or of those in a one-column frame.
+    A row matches if the Spark SQL condition ``where`` holds and, if a text ``column`` is named,
+    that equals ``one_of`` the given texts or of those in a one-column frame.
     """
 
     table: Table
@@ -114,7 +114,7 @@ def edit_rows_where(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 
 def apply_edits(warehouse: Warehouse, edits: Sequence[Edit]) -> DataFrame:
-    """Make the edits in order, each seeing those before it, and publish them together or not at all.
+    """Make the edits in order, each seeing those before it, and publish all of them or none.
 
     Returns the ``id`` of each row that an edit matched, with the ``matched_text`` of the edit's
     column as it was spelled before, and whether the row ``changed``.

@@ -21,7 +21,9 @@ from cartwright.sources.changes import Change, replace, update
 from cartwright.sources.scratch import materialize
 from cartwright.sources.warehouse import Shop, Warehouse, unique_mark
 
-REPEATED_PRICES = Table("repeated_prices", fields(price=PRICE, products_count="bigint"), sparse=True)
+REPEATED_PRICES = Table(
+    "repeated_prices", fields(price=PRICE, products_count="bigint"), sparse=True
+)
 """The prices that kept the unique key from coming into force."""
 
 _OFFER = Table("price_offer", (PRODUCT_INTAKE["price"],))

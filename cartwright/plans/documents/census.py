@@ -96,7 +96,9 @@ def _path_counts(shapes: DataFrame) -> DataFrame:
         pending = [("$", top[0][1])]
         for path, members in pending:
             for key, (json_type, children) in members.items():
-                pending.append((f"{path}.{key}" if isinstance(key, str) else f"{path}[*]", children))
+                pending.append(
+                    (f"{path}.{key}" if isinstance(key, str) else f"{path}[*]", children)
+                )
                 yield pending[-1][0], json_type
 
     def count_paths(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

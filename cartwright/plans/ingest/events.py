@@ -50,7 +50,9 @@ def plan_event_load(shop: Shop) -> Planned:
     events = decided.where(is_loaded()).withColumn("source_ip", F.col("packed_ip"))
     shown = if_loaded(event_id=F.col("id"), ip_hex=F.lower(F.hex("packed_ip")))
     outcomes = decided.select("message_id", "outcome", *shown)
-    judged_anew = stacked(decided.where(~is_loaded()), adopted.withColumn("outcome", F.lit("loaded")))
+    judged_anew = stacked(
+        decided.where(~is_loaded()), adopted.withColumn("outcome", F.lit("loaded"))
+    )
     return Planned(
         outcomes.unionByName(handled.join(messages, "message_id", "left_semi")),
         [

@@ -88,7 +88,7 @@ def write_lookup_tables(
 def look_up_rows(
     spark: SparkSession, data_dir: str, table_name: str, column: str, ids: Sequence[int]
 ) -> DataFrame:
-    """The orders of some customers, the lines of some orders or products, or some orders' events."""
+    """The orders of some customers, the lines of some orders or products, or orders' events."""
     for layout in REFERENCE_LAYOUTS:
         if (layout.source.name, layout.columns[0]) == (table_name, column):
             return Shop(spark, data_dir).read_arranged(layout).where(F.col(column).isin(*ids))

@@ -135,7 +135,9 @@ def accrue_loyalty(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     new_points = earners.where(fits).select("customer_id", "points_after")
     warehouse.publish(
         [
-            update(CUSTOMERS, updated_from(warehouse.read(CUSTOMERS), "loyalty_points", new_points)),
+            update(
+                CUSTOMERS, updated_from(warehouse.read(CUSTOMERS), "loyalty_points", new_points)
+            ),
             append(POINTS_LEDGER, dues.where("points > 0").join(new_points, "customer_id")),
             replace(REFUSED_CREDITS, earners.where(~fits)),
         ]

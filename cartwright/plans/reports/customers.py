@@ -50,8 +50,8 @@ def customer_order_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow each month's first-time paying customers: how many pay again later, and how much.
 
-    Months are those of payment, in UTC. Orders are summed per customer and month first, so no window
-    holds more rows than the calendar has months.
+    Months are those of payment, in UTC. Orders are summed per customer and month first, so no
+    window holds more rows than the calendar has months.
     """
     monthly = (
         paid_orders(Shop(spark, data_dir))

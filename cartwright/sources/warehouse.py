@@ -261,7 +261,9 @@ class Warehouse(Shop):
         replaced = {value or _EMPTY_PARTITION for value in values}
         folders = [each for part in (before.parts if before else []) for each in self._leaves(part)]
         kept = [each for each in folders if unquote(each.rpartition("=")[2]) not in replaced]
-        return Published.of(table, kept + self._leaves(self._write_part(table, table.conform(rows))))
+        return Published.of(
+            table, kept + self._leaves(self._write_part(table, table.conform(rows)))
+        )
 
     def _leaves(self, part: str) -> list[str]:
         """The partition folders of a part, which may be one of them itself."""

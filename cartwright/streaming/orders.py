@@ -17,7 +17,7 @@ from cartwright.streaming.runner import Pace, run_stream
 LATE_REQUESTS = Table(
     "late_requests", fields(request_id="bigint", served_after="bigint"), sparse=True
 )
-"""The requests that arrived when a later one had been served, and so met less stock than was due."""
+"""The requests that arrived when a later one had been served, and so out of their turn."""
 
 
 def stream_order_requests(
@@ -49,7 +49,9 @@ def stream_order_requests(
 
 def _report_latecomers(shop: Shop, requests: DataFrame) -> list[Change]:
     ids = requests.select("request_id").distinct()
-    served = union_all(shop.read(each).select("request_id") for each in (RECEIPTS, REJECTED_REQUESTS))
+    served = union_all(
+        shop.read(each).select("request_id") for each in (RECEIPTS, REJECTED_REQUESTS)
+    )
     served = served.where(F.col("request_id") >= F.lit(ids.agg(F.min("request_id")).first()[0]))
     (latest,) = served.agg(F.max("request_id")).first()
     if latest is None:

@@ -137,6 +137,8 @@ def test_edits_see_each_other_and_are_published_together_or_not_at_all(spark, ex
     assert not Shop(spark, out_dir).published_tables()
 
     report = apply_edits(Warehouse(spark, exports, out_dir), [renaming, rating, Edit(ORDER_EVENTS)])
-    assert rows_of(report) == [(1, 1, "c1@shop.test", True), (2, 1, None, False), (3, 1, None, True)]
+    assert rows_of(report) == [
+        (1, 1, "c1@shop.test", True), (2, 1, None, False), (3, 1, None, True)
+    ]
     assert stored(spark, out_dir, CUSTOMERS, "full_name") == [("Buyer c2",), ("Zoë",)]
     assert stored(spark, out_dir, ORDER_EVENTS) == []

@@ -120,7 +120,9 @@ def lopsided_shop(folder: Path) -> str:
 
 def serve_chains(spark, _):
     """Independent chains, in which each request shares a product of one unit with the next."""
-    requests = spark.range(CHAINS * CHAIN_LENGTH).selectExpr("id", f"id + id DIV {CHAIN_LENGTH} AS p")
+    requests = spark.range(CHAINS * CHAIN_LENGTH).selectExpr(
+        "id", f"id + id DIV {CHAIN_LENGTH} AS p"
+    )
     claims = requests.selectExpr("id", "explode(array(p, p + 1))", "1L", "1L")
     refused = allocation.refused_requests(claims.toDF(*allocation.CLAIM_COLUMNS))
     assert sorted(refused.collect()) == [(each,) for each in range(1, CHAINS * CHAIN_LENGTH, 2)]

@@ -24,7 +24,9 @@ def test_accepted_ids_reach_every_reference_and_refused_ones_get_a_reason(spark,
     for product in (1, 2, 30):
         shop.line(1, product)
     deduct_stock(spark, shop.write(), out_dir)
-    wishes = "VALUES (1, 10), (2, 1), (3, 30), (4, 40), (5, 40), (6, 1e30), (7, 70) t (old_id, new_id)"
+    wishes = (
+        "VALUES (1, 10), (2, 1), (3, 30), (4, 40), (5, 40), (6, 1e30), (7, 70) t (old_id, new_id)"
+    )
 
     assert rows_of(change_keys(spark, out_dir, PRODUCTS.name, wishes, out_dir)) == [
         (ORDER_ITEMS.name, "product_id", 1, 1, 10),

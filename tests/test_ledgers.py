@@ -50,7 +50,7 @@ def test_stock_and_points_are_conserved(spark, shop, out_dir, history):
         assert stored(spark, out_dir, CUSTOMERS, "loyalty_points") == [(points,)]
 
 
-def test_a_short_product_is_deducted_after_a_restock_and_new_ones_are_reported(spark, shop, out_dir):
+def test_a_short_product_is_deducted_after_a_restock_and_new_ones_are_listed(spark, shop, out_dir):
     shop.product(1, stock_quantity=1)
     shop.order(1, **UNPAID)
     shop.line(1, 1, quantity=4)

@@ -31,7 +31,9 @@ def test_best_partners_are_exact_for_baskets_of_any_size(
     spark, monkeypatch, max_direct_basket, min_together
 ):
     monkeypatch.setattr("cartwright.operators.cooccurrence.BLOCK_CLASSES", 50)
-    baskets = random_baskets([1, 2, 3] * 60 + [22] * 70 + [5, 9, 20, 30, 60, 150, 200, 220], items=220)
+    baskets = random_baskets(
+        [1, 2, 3] * 60 + [22] * 70 + [5, 9, 20, 30, 60, 150, 200, 220], items=220
+    )
     together = Counter(pair for items in baskets for pair in permutations(items, 2))
     expected = []
     for item in range(220):

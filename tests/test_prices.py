@@ -48,9 +48,13 @@ def test_new_products_are_judged_as_if_row_by_row_and_the_key_stays_in_force(spa
     rng, skus, prices, expected = random.Random(2), {"p1", "p2"}, {3, Decimal("3.01")}, []
     for row_id in range(150):
         sku, price = f"p{rng.randrange(60)}", rng.randrange(280, 320) * CENT
-        shop.product_intake(row_id, sku=rng.choice([sku, sku.upper()]), price=str(price).rstrip("0."))
+        shop.product_intake(
+            row_id, sku=rng.choice([sku, sku.upper()]), price=str(price).rstrip("0.")
+        )
         if sku in skus or price in prices:
-            expected.append((row_id, "duplicate_sku" if sku in skus else "duplicate_price", None, None))
+            expected.append(
+                (row_id, "duplicate_sku" if sku in skus else "duplicate_price", None, None)
+            )
         else:
             skus, prices = skus | {sku}, prices | {price}
             expected.append((row_id, "loaded", len(skus), price))

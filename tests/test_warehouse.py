@@ -39,7 +39,7 @@ def warehouse(spark, awkward_dir, out_dir):
     return Warehouse(spark, awkward_dir, out_dir)
 
 
-def test_appends_and_merges_add_up_when_merges_are_folded(spark, warehouse, out_dir, pairs, monkeypatch):
+def test_appends_and_merges_add_up_across_a_fold(spark, warehouse, out_dir, pairs, monkeypatch):
     monkeypatch.setattr(warehouse_module, "MAX_UPDATE_PARTS", 2)
     expected = {}
     for step in range(1, 6):

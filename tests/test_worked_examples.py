@@ -28,7 +28,9 @@ def worked_dir(tmp_path_factory):
     shop.product(3, price=100, stock_quantity=0, attributes='{"features": "quiet"}')
 
     swift = '{"city": "Oslo", "courier": {"company": "Swift", "tracking": 7}}'
-    window = {"delivery_date": DAY, "delivery_time_from": "09:30:00", "delivery_time_to": "11:00:00"}
+    window = {
+        "delivery_date": DAY, "delivery_time_from": "09:30:00", "delivery_time_to": "11:00:00"
+    }
     shop.order(1, 1, total_amount=120, status="shipped", delivery_details=swift, **window)
     for product, price in ((1, "30"), (2, "60"), (3, "30")):
         shop.line(1, product, unit_price=price)
@@ -156,7 +158,9 @@ EXPECTED = {
     ),
     "audit_unique_keys": (
         "key_name string, key_value string, stored_count bigint, intake_count bigint",
-        [("email", "c1@shop.test", 1, 1), ("order_product", "7:2", 0, 2), ("price", "100.00", 2, 0)],
+        [(
+            "email", "c1@shop.test", 1, 1
+        ), ("order_product", "7:2", 0, 2), ("price", "100.00", 2, 0)],
     ),
 }
 
