@@ -12,9 +12,12 @@ import numpy as np
 RELATIVE_GAP = 2e-4
 """The linear program stops this close to its lower bound, or within half a bin of it."""
 
-MAX_PRICING_ROUNDS = 200
+MAX_PRICING_ROUNDS = 1000
 PIVOTS_PER_ROUND = 64
 
+ROUNDING_THRESHOLDS = (1.0, 0.8, 0.65, 0.5, 0.5)
+"""The fraction from which a use is rounded up, for each solution in turn."""
+
 _EPSILON = 1e-7
 
 
@@ -33,10 +36,9 @@ def plan_patterns(demand: Mapping[int, int], capacity: int) -> list[Pattern]:
     if sizes[0] < 1 or sizes[-1] > capacity:
         raise ValueError(f"Item sizes must lie between 1 and {capacity}")
     wanted = np.array([demand[size] for size in sizes])
-    patterns, uses = solve_relaxation(sizes, wanted, capacity)
     return [
         Pattern({int(sizes[each]): int(pattern[each]) for each in np.flatnonzero(pattern)}, bins)
-        for pattern, bins in _rounded(patterns, uses, sizes, wanted, capacity)
+        for pattern, bins in _rounded(sizes, wanted, capacity)
     ]
 
 
@@ -106,10 +108,8 @@ def _priced_patterns(sizes: np.ndarray, prices: np.ndarray, capacity: int) -> np
     return content[capacity - sizes] + np.eye(len(sizes))
 
 
-def _rounded(
-    patterns: np.ndarray, uses: np.ndarray, sizes: np.ndarray, wanted: np.ndarray, capacity: int
-) -> list[tuple[np.ndarray, int]]:
-    """Round all uses down, then up while items remain, and pack the rest largest first."""
+def _rounded(sizes: np.ndarray, wanted: np.ndarray, capacity: int) -> list[tuple[np.ndarray, int]]:
+    """Round the uses, solve again for the items that are left, and pack the last largest first."""
     left, plan = wanted.copy(), []
 
     def take(pattern: np.ndarray, at_most: float) -> None:
@@ -118,12 +118,15 @@ def _rounded(
             left[used] -= bins * pattern[used]
             plan.append((pattern, bins))
 
-    whole = np.floor(uses + _EPSILON)
-    for pattern, bins in zip(patterns, whole):
-        take(pattern, bins)
-    for each in np.argsort(whole - uses, kind="stable"):
-        if uses[each] - whole[each] >= 0.5:
-            take(patterns[each], 1)
+    for round_up_from in ROUNDING_THRESHOLDS:
+        if not left.any():
+            break
+        is_left = left > 0
+        solved, uses = solve_relaxation(sizes[is_left], left[is_left], capacity)
+        patterns = np.zeros((len(solved), len(sizes)), np.int64)
+        patterns[:, is_left] = solved
+        for each in np.argsort(-uses, kind="stable"):
+            take(patterns[each], uses[each] + 1 - round_up_from + _EPSILON)
     while left.any():
         take(_largest_first(sizes, left, capacity), np.inf)
     return plan

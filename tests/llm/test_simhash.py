@@ -40,7 +40,8 @@ SELECT doc_id, bit_or(value) FROM voted GROUP BY doc_id
 
 
 def linked_groups(prints, radius):
-    close = (pair for pair in combinations(prints, 2) if hamming_distance(*map(prints.get, pair)) <= radius)
+    pairs = combinations(prints, 2)
+    close = (pair for pair in pairs if hamming_distance(*map(prints.get, pair)) <= radius)
     return components(prints, close)
 
 

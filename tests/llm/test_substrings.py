@@ -21,7 +21,9 @@ def test_the_fenwick_tree_scores_like_all_predecessors(anchors):
     expected = []
     for target, source in anchors:
         earlier = (
-            score - (target - t) - (source - s) for (t, s), score in zip(anchors, expected) if s < source
+            score - (target - t) - (source - s)
+            for (t, s), score in zip(anchors, expected)
+            if s < source
         )
         expected.append(30 + max([0, *earlier]))
     assert chain_scores(anchors, 30)[0] == expected

@@ -50,8 +50,8 @@ def test_viterbi_finds_the_best_of_all_segmentations(longer_pieces, text):
     pieces = dict(enumerate(scores.items(), 256))
 
     def best(rest):
-        options = (score + best(rest[len(each) :]) for each, score in scores.items() if rest.startswith(each))
-        return max(options, default=0)
+        fitting = filter(rest.startswith, scores)
+        return max((scores[each] + best(rest[len(each) :]) for each in fitting), default=0)
 
     (ids,) = encoded(UnigramVocabulary(pieces, range(256)), text).to_pylist()
     marked = f" {text}".replace(" ", "▁")
