@@ -107,11 +107,10 @@ def _admitted_by_sku_and_price(judged: DataFrame, stored: DataFrame) -> DataFram
     }
     judged = materialize(judged)
     sound = judged.where(F.isnull("outcome")).withColumns(keys).select("row_id", *keys)
-    for name, key in keys.items():
-        # Written first, because Spark splits a hot value only in a join of two plain inputs.
-        taken = materialize(stored.select(key.alias(name)).distinct())
-        sound = materialize(with_match(sound, f"{name}_is_stored", name, taken))
-    free = sound.where("NOT sku_key_is_stored AND NOT price_key_is_stored")
+    # Written first, because Spark splits a hot value only in a join of two plain inputs.
+    skus, prices = (materialize(stored.select(keys[name].alias(name)).distinct()) for name in keys)
+    sound = materialize(with_match(sound, "sku_is_stored", "sku_key", skus))
+    free = materialize(sound.where("NOT sku_is_stored").join(prices, "price_key", "left_anti"))
     claims = free.selectExpr(
         "row_id AS request_id",
         "explode(array(sku_key, price_key)) AS product_id",
@@ -123,7 +122,7 @@ def _admitted_by_sku_and_price(judged: DataFrame, stored: DataFrame) -> DataFram
 
     holders = loaded.select("sku_key", "id", F.col("row_id").alias("holder"))
     is_holder = F.col("holder") == F.col("row_id")
-    sku_is_taken = F.col("sku_key_is_stored") | (F.col("holder") < F.col("row_id"))
+    sku_is_taken = F.col("sku_is_stored") | (F.col("holder") < F.col("row_id"))
     verdict = F.when(is_holder, "loaded").when(sku_is_taken, "duplicate_sku")
     verdicts = sound.join(holders, "sku_key", "left").select(
         "row_id",
