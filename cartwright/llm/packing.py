@@ -48,7 +48,7 @@ class TextEncoder:
         """The ids of each whole text, without special tokens around them. Null counts as empty."""
         texts = texts.fill_null("")
         if self._drops_white_space:
-            return self._words.encode(pc.ascii_split_whitespace(texts))
+            return self._words.encode(pc.ascii_split_whitespace(texts), self._encode_words)
         encodings = self._tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
         return pa.array([encoding.ids for encoding in encodings], pa.list_(pa.int32()))
 
@@ -61,7 +61,7 @@ class TextEncoder:
 
     @cached_property
     def _words(self) -> WordCache:
-        return WordCache(self._encode_words)
+        return WordCache()
 
     def _encode_words(self, words: pa.BinaryArray) -> pa.ListArray:
         """A call costs more than a word, so words go in groups and are told apart by offsets."""

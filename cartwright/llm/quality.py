@@ -12,12 +12,12 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartwright.llm.support.fitting import sigmoid
 from cartwright.llm.support.sequences import code_points
-from cartwright.llm.support.workers import map_batches, prepare_workers
+from cartwright.llm.support.workers import map_batches, per_batch
 
 CHARACTER_KINDS = ("lower_case", "upper_case", "digit", "white_space", "sentence_mark", "symbol")
 STATISTICS = (
@@ -101,12 +101,8 @@ class QualityModel:
 
     def score(self, text: Column | str) -> Column:
         """The probability for a column of texts, each read whole. A null text counts as empty."""
-        prepare_workers(SparkSession.active())
-
-        def quality_score(texts: pa.Array) -> pa.Array:
-            return pa.array(self.probabilities(texts.to_pylist()))
-
-        return F.arrow_udf(quality_score, "double")(text)
+        scores = per_batch(lambda texts: pa.array(self.probabilities(texts.to_pylist())), "double")
+        return scores(text)
 
 
 def fit_quality_model(

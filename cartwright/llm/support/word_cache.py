@@ -11,25 +11,24 @@ MAX_CACHE_BYTES = 64 * 2**20
 
 _BYTES_AT_ONCE = 2**16
 
+WordEncoder = Callable[[pa.BinaryArray], pa.ListArray]
+"""Turns UTF-8 words into lists of 32-bit ids. One cache must always be given the same."""
 
-class WordCache:
-    """Encodes only the words that it has not met. It forgets the later half when it is full.
 
-    ``encode_words`` turns an array of UTF-8 words into an array of lists of 32-bit ids.
-    """
+class WordCache:
+    """Encodes only the words that it has not met. It forgets the later half when it is full."""
 
-    def __init__(self, encode_words: Callable[[pa.BinaryArray], pa.ListArray]) -> None:
-        self._encode_words = encode_words
+    def __init__(self) -> None:
         self._words = pa.array([], pa.binary())
         self._ids = pa.array([], pa.list_(pa.int32()))
 
-    def encode(self, texts: pa.ListArray) -> pa.ListArray:
+    def encode(self, texts: pa.ListArray, encode_words: WordEncoder) -> pa.ListArray:
         """For each list of words, the ids of all of them, one after the other."""
         coded = texts.values.cast(pa.binary()).dictionary_encode()
-        ids = self._ids_of_distinct(coded.dictionary).take(coded.indices)
+        ids = self._ids_of_distinct(coded.dictionary, encode_words).take(coded.indices)
         return pa.ListArray.from_arrays(ids.offsets.take(texts.offsets), ids.values)
 
-    def _ids_of_distinct(self, words: pa.BinaryArray) -> pa.ListArray:
+    def _ids_of_distinct(self, words: pa.BinaryArray, encode_words: WordEncoder) -> pa.ListArray:
         # The batch is the smaller side, so it is the one that gets hashed.
         in_batch = pc.index_in(self._words, value_set=words)
         places = np.full(len(words), -1)
@@ -39,7 +38,7 @@ class WordCache:
 
         chunks = np.cumsum(pc.binary_length(new).to_numpy()) // _BYTES_AT_ONCE
         bounds = [*np.unique(chunks, return_index=True)[1], len(new)]
-        new_ids = [self._encode_words(new[start:end]) for start, end in pairwise(bounds)]
+        new_ids = [encode_words(new[start:end]) for start, end in pairwise(bounds)]
         self._words = pa.concat_arrays([self._words, new])
         self._ids = pa.concat_arrays([self._ids, *new_ids])
         found = self._ids.take(places)

@@ -25,6 +25,7 @@ BATCH_BYTES = 4 * 2**20
 OUTPUT_BATCH_ROWS = 1024
 
 _ARCHIVE = "cartwright-workers.zip"
+_ARROW_POOL = pa.default_memory_pool()
 
 
 def prepare_workers(spark: SparkSession) -> None:
@@ -40,17 +41,27 @@ def prepare_workers(spark: SparkSession) -> None:
         context.addPyFile(f"{folder.qualified_path()}/{_ARCHIVE}")
 
 
+def per_batch(function: Callable[..., pa.Array], return_type: str) -> Callable[..., Column]:
+    """A column function that calls ``function`` with one array per column."""
+    prepare_workers(SparkSession.active())
+
+    def apply(*columns: pa.Array) -> pa.Array:
+        result = function(*columns)
+        _return_free_memory()
+        return result
+
+    return F.arrow_udf(apply, DataType.fromDDL(return_type))
+
+
 def per_value(function: Callable, return_type: str) -> Callable[..., Column]:
     """A column function that calls ``function`` with each row's values, nulls as ``None``."""
-    prepare_workers(SparkSession.active())
-    spark_type = DataType.fromDDL(return_type)
-    arrow_type = to_arrow_type(spark_type)
+    arrow_type = to_arrow_type(DataType.fromDDL(return_type))
 
     def apply(*columns: pa.Array) -> pa.Array:
         values = (column.to_pylist() for column in columns)
         return pa.array(list(map(function, *values)), arrow_type)
 
-    return F.arrow_udf(apply, spark_type)
+    return per_batch(apply, return_type)
 
 
 def map_batches(
@@ -63,6 +74,7 @@ def map_batches(
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in function(batch for batch in batches if batch.num_rows):
             yield pa.record_batch(list(columns), schema=arrow_schema)
+        _return_free_memory()
 
     return rows.mapInArrow(apply, schema)
 
@@ -95,6 +107,13 @@ def unfold(
     return map_batches(rows, apply, schema)
 
 
+def _return_free_memory() -> None:
+    """Workers outlive their tasks, and several idle ones would each hold on to their peak."""
+    _ARROW_POOL.release_unused()
+    pa.set_memory_pool(pa.system_memory_pool())
+    pa.system_memory_pool().release_unused()
+
+
 def _rows(batch: pa.RecordBatch) -> Iterator[tuple]:
     return zip(*(column.to_pylist() for column in batch.columns))
 

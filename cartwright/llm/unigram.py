@@ -12,12 +12,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
-from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from cartwright.llm.double_array import DoubleArrayTrie
 from cartwright.llm.support.word_cache import WordCache, joined_bytes
-from cartwright.llm.support.workers import prepare_workers
+from cartwright.llm.support.workers import per_batch
 
 SPACE_MARKER = "▁"
 UNKNOWN_TEXT = " ⁇ "
@@ -82,7 +81,8 @@ class UnigramVocabulary:
         cuts = np.flatnonzero(starts_word).astype(np.int32)
         buffers = [None, pa.py_buffer(cuts), pa.py_buffer(content)]
         words = pa.Array.from_buffers(pa.binary(), len(cuts) - 1, buffers)
-        ids = self._words.encode(pa.ListArray.from_arrays(np.searchsorted(cuts, bounds), words))
+        per_text = pa.ListArray.from_arrays(np.searchsorted(cuts, bounds), words)
+        ids = self._words.encode(per_text, self._encode_words)
         return pa.ListArray.from_arrays(ids.offsets, ids.values, mask=texts.is_null())
 
     def decode(self, ids: pa.ListArray) -> pa.StringArray:
@@ -99,7 +99,7 @@ class UnigramVocabulary:
 
     @cached_property
     def _words(self) -> WordCache:
-        return WordCache(self._encode_words)
+        return WordCache()
 
     def _encode_words(self, words: pa.BinaryArray) -> pa.ListArray:
         """Lay the words' pieces and bytes out as one lattice, and take the best path through it."""
@@ -146,7 +146,6 @@ class UnigramCodec:
     """Column functions over a vocabulary, which is broadcast once; neither shuffles anything."""
 
     def __init__(self, spark: SparkSession, vocabulary: UnigramVocabulary) -> None:
-        prepare_workers(spark)
         self._vocabulary = spark.sparkContext.broadcast(vocabulary)
 
     def encode(self, text: Column | str) -> Column:
@@ -156,7 +155,7 @@ class UnigramCodec:
         def ids_of(batch: pa.Array) -> pa.Array:
             return vocabulary.value.encode(batch)
 
-        return F.arrow_udf(ids_of, "array<int>")(text)
+        return per_batch(ids_of, "array<int>")(text)
 
     def decode(self, ids: Column | str) -> Column:
         """The text of each array of ids; null for null. A null or unknown id reads as `` ⁇ ``."""
@@ -165,4 +164,4 @@ class UnigramCodec:
         def text_of(batch: pa.Array) -> pa.Array:
             return vocabulary.value.decode(batch)
 
-        return F.arrow_udf(text_of, "string")(ids)
+        return per_batch(text_of, "string")(ids)

@@ -44,11 +44,15 @@ def test_minimise_finds_the_bottom_of_a_narrow_bowl():
 
 def test_a_full_word_cache_forgets_words_but_not_their_ids(monkeypatch):
     monkeypatch.setattr("cartwright.llm.support.word_cache.MAX_CACHE_BYTES", 100)
-    as_bytes = pa.list_(pa.int32())
-    cache = WordCache(lambda new: pa.array([list(word) for word in new.to_pylist()], as_bytes))
+    cache = WordCache()
+
+    def as_bytes(new):
+        return pa.array([list(word) for word in new.to_pylist()], pa.list_(pa.int32()))
+
     for first in range(0, 60, 6):
         texts = [[str(number).encode() for number in range(first, first + 12)], []]
-        assert cache.encode(pa.array(texts)).to_pylist() == [list(b"".join(each)) for each in texts]
+        encoded = cache.encode(pa.array(texts), as_bytes)
+        assert encoded.to_pylist() == [list(b"".join(each)) for each in texts]
 
 
 def test_only_a_counted_small_side_is_broadcast(spark, monkeypatch):
