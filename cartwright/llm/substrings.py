@@ -335,11 +335,14 @@ def _stretches(
     words = _word_hashes(text)
     contents = gram_hashes(words, terms.min_words).view(np.int64)
     least_seeds = window_minima(_seed_hashes(words, terms), terms.min_words - terms.seed_words + 1)
-    # One word said many times gives equal neighbours, which are reported as one stretch.
-    starts = _run_starts(contents)
-    ends = starts + np.diff(starts, append=len(contents)) + terms.min_words - 1
-    wanted = np.isin(least_seeds[starts], seeds)
-    starts, ends, is_uncut = starts[wanted], ends[wanted], np.ones(len(words), bool)
+    wanted = np.flatnonzero(np.isin(least_seeds, seeds))
+    # A phrase said over and over gives equal runs that overlap, which are reported as one stretch.
+    wanted = wanted[np.argsort(contents[wanted], kind="stable")]
+    is_new = np.ones(len(wanted) + 1, bool)
+    is_new[1:-1] = (np.diff(contents[wanted]) != 0) | (np.diff(wanted) >= terms.min_words)
+    starts, ends = wanted[is_new[:-1]], wanted[is_new[1:]] + terms.min_words
+
+    is_uncut = np.ones(len(words), bool)
     for passage in passages or ():
         is_uncut[passage["first_word"] : passage["end_word"]] = False
     uncut_before = np.append(0, np.cumsum(is_uncut))
