@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
+from cartwright.functions.evaluation import once
 from cartwright.llm.chaining import align_chain, collinear_chains
 from cartwright.llm.support.frames import broadcast_if_small, having_ids, one_row_per_id
 from cartwright.llm.support.sequences import (
@@ -107,7 +108,7 @@ def cut_repeated_passages(documents: DataFrame, terms: PassageTerms = PassageTer
     return (
         distinct.join(found, "doc_id", "left")
         # Only the texts that lose something travel to Python.
-        .withColumn(work, cut(F.when(F.isnotnull(work), F.col("text")), work))
+        .withColumn(work, once(cut(F.when(F.isnotnull(work), F.col("text")), work)))
         .withColumns(
             {
                 "text": F.coalesce(F.col(work)["text"], "text"),
