@@ -14,14 +14,23 @@ from cartwright.operators.ordered import first_rows_per_key, with_position
 from cartwright.operators.relevance import (
     best_first,
     document_frequencies,
+    may_hold_term,
     term_frequencies,
     term_occurrences,
     term_weight,
 )
-from cartwright.plans.catalog.search_index import INDEX_SIZE, POSTINGS, product_terms
+from cartwright.plans.catalog.search_index import (
+    INDEX_SIZE,
+    POSTINGS,
+    product_terms,
+    searchable_text,
+)
 from cartwright.sources.scratch import materialize
 from cartwright.sources.warehouse import Shop
 
+MAX_SCREENED_TERMS = 8
+"""Each term is another look at every text, and many terms together rule out few products."""
+
 
 def search_substring(spark: SparkSession, data_dir: str, word: str = "mechanical") -> DataFrame:
     """The products that hold a word, with where it was found.
@@ -82,8 +91,7 @@ def relevance_scores(shop: Shop, searches: DataFrame) -> DataFrame:
         products_count = shop.read(INDEX_SIZE).scalar()
     else:
         products = shop.read(PRODUCTS)
-        occurrences = restricted_to(product_terms(products), wanted_terms)
-        postings = materialize(term_frequencies(occurrences))
+        postings = materialize(term_frequencies(_occurrences_of(wanted_terms, products)))
         products_count = products.agg(F.count("*")).scalar()
 
     weights = document_frequencies(postings).select(
@@ -94,3 +102,12 @@ def relevance_scores(shop: Shop, searches: DataFrame) -> DataFrame:
         .groupBy("search_id", "product_id")
         .agg(F.sum(F.col("tf") * F.col("weight")).alias("score"))
     )
+
+
+def _occurrences_of(terms: DataFrame, products: DataFrame) -> DataFrame:
+    """Where the distinct terms occur. For a few terms, only likely products are tokenised."""
+    listed = [term for (term,) in terms.take(MAX_SCREENED_TERMS + 1)]
+    if len(listed) > MAX_SCREENED_TERMS:
+        return restricted_to(product_terms(products), terms)
+    likely = products.where(may_hold_term(searchable_text(), listed))
+    return product_terms(likely).where(F.col("term").isin(listed))
