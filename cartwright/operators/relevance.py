@@ -1,7 +1,5 @@
 """Term frequencies and TF-IDF relevance over any text column."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,13 +19,6 @@ def term_occurrences(rows: DataFrame, key: str, text: Column) -> DataFrame:
     return found.select(key, once(fold(F.col("word"))).alias("term")).where(is_term(F.col("term")))
 
 
-def may_hold_term(text: Column, terms: Sequence[str]) -> Column:
-    """Whether the folded text contains any of the terms, as it must to hold one as a word."""
-    if not terms:
-        return F.lit(False)
-    return fold(text).rlike("|".join(rf"\Q{term}\E" for term in terms))
-
-
 def term_frequencies(occurrences: DataFrame) -> DataFrame:
     """The postings: ``tf`` per term and key."""
     return occurrences.groupBy(*occurrences.columns).agg(F.count("*").alias("tf"))

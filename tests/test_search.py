@@ -56,18 +56,3 @@ def test_a_term_that_every_product_holds_scores_too_little_to_break_a_tie(spark,
     weight = math.log10(1.0001) ** 2
     found = search_ranked(spark, shop.write(), "the lamp lamp").select("pos", "id", "score")
     assert rows_of(found) == [(1, 1, pytest.approx(weight)), (2, 2, pytest.approx(2 * weight))]
-
-
-def test_screening_products_before_tokenising_loses_no_match(spark, shop, monkeypatch):
-    shop.product(1, title="CAFÉ table")
-    shop.product(2, title="Table", description="For the cafe\u0301.")
-    shop.product(3, title="ΟΔΟΣ'α")
-    shop.product(4, title="İZMİR rug")
-    shop.product(5, title="Cafeteria tray")
-    shop.product(6, title="Lamp")
-    data_dir, query = shop.write(), "café (οδος) izmir.*"
-    screened = search_ranked(spark, data_dir, query)
-    assert rows_of(screened.select("id")) == [(1,), (2,), (3,), (4,)]
-    assert search_ranked(spark, data_dir, "the").isEmpty()
-    monkeypatch.setattr("cartwright.plans.catalog.search.MAX_SCREENED_TERMS", 0)
-    assert_same_rows(screened, search_ranked(spark, data_dir, query))
