@@ -1,10 +1,11 @@
 """A toxicity classifier: logistic regression over character n-grams scaled by naive Bayes ratios.
 
-The method is that of Wang and Manning, "Baselines and Bigrams" (2012). A feature says whether a
-text holds an n-gram at all, so an insult weighs the same in a long text as in a short one.
+The method is that of Wang and Manning, "Baselines and Bigrams" (2012). A feature says how often a
+text holds an n-gram, against what a clean text of its length holds by chance. What insults share
+with harmless words thus does not add up in a long text, while an insult counts anywhere in it.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -19,59 +20,78 @@ from cartwright.llm.support.frames import bounded_sample
 from cartwright.llm.support.sequences import code_points
 from cartwright.llm.support.workers import map_batches, per_value
 
-GRAM_LENGTHS = (3, 4, 5, 6)
+GRAM_LENGTHS = (3, 4, 5, 6, 7)
 HASH_BITS = 22
 
+CHANCE_MARGIN = 16
+"""Words come in bursts, so a count is set against this multiple of what clean texts average."""
+
+SHORT_TEXT = 300
+"""In a text of this many characters an occurrence counts twice as much as in a very long one."""
+
 _MULTIPLIER = np.uint32(0x9E3779B1)
 _CHARACTERS_AT_ONCE = 2**20
 
+# Damped counts are summed in whole steps, so that their totals do not depend on partitioning.
+_STEPS = 16
+
+# One bucket past those of the n-grams counts the characters of the clean texts.
+_LENGTH_BUCKET = 2**HASH_BITS
+
 
 @dataclass(frozen=True)
 class ToxicityTraining:
     """How the classifier is fitted.
 
-    The ratios are counted over all labelled rows. ``smoothing`` is a number of imagined texts that
-    hold every n-gram, shared out in proportion to the classes. An n-gram becomes a feature if its
-    absolute log ratio reaches ``min_ratio``, since scaling would leave it no say below that.
-    The ``min_features`` strongest are taken in any case, as few labels give only weak ratios.
+    The ratios are counted over all labelled rows, each adding the logarithm of its own counts.
+    ``smoothing`` is a number of imagined texts that hold every n-gram, shared out in proportion to
+    the classes. An n-gram becomes a feature if its absolute log ratio reaches ``min_ratio``, since
+    scaling would leave it no say below that. The ``min_features`` strongest are taken in any case,
+    as few labels give only weak ratios.
 
     The weights are fitted on a sample of at most ``max_rows`` rows, and fewer if that many are
-    expected to hold more than ``max_entries`` features together.
+    expected to hold more than ``max_entries`` features together. With a ``balance`` of 0 all rows
+    weigh the same there, and with 1 both classes do.
     """
 
     smoothing: float = 20.0
     min_ratio: float = 1.0
     min_features: int = 512
     penalty: float = 0.3
+    balance: float = 0.5
     max_rows: int = 100_000
     max_entries: int = 4_000_000
 
 
-def gram_buckets(text: str | None) -> np.ndarray:
-    """The hash buckets of the character n-grams of a whole lower-cased text, maybe repeated."""
-    padded = f" {text or ''} ".lower()
-    if len(padded) <= _CHARACTERS_AT_ONCE:
-        return _buckets(padded)
-    seen = np.zeros(2**HASH_BITS, bool)
-    for start in range(0, len(padded), _CHARACTERS_AT_ONCE):
-        seen[_buckets(padded[start : start + _CHARACTERS_AT_ONCE + max(GRAM_LENGTHS)])] = True
-    return np.flatnonzero(seen)
+def gram_counts(text: str | None) -> tuple[np.ndarray, np.ndarray]:
+    """The hash buckets of the n-grams of a whole lower-cased text, and how often each occurs.
+
+    An n-gram lies within one word, and may include the space before and after it.
+    """
+    return _tally(_buckets_by_stretch(text))
 
 
 @dataclass(frozen=True)
 class GramFeatures:
-    """The buckets that serve as features, and their naive Bayes log-count ratios."""
+    """The buckets that serve as features, with their naive Bayes log-count ratios.
+
+    ``clean_rates`` are their occurrences per character of clean text.
+    """
 
     buckets: np.ndarray
     ratios: np.ndarray
+    clean_rates: np.ndarray
 
-    def held_by(self, text: str | None) -> np.ndarray:
-        """The numbers of the features that a text holds, each once."""
-        numbers = self._numbers.take(gram_buckets(text))
-        return np.unique(numbers[numbers >= 0])
+    def of(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
+        """The numbers of the features that a text holds, and their scaled values."""
+        stretches = map(self._numbers.take, _buckets_by_stretch(text))
+        held, counts = _tally(numbers[numbers >= 0] for numbers in stretches)
+        length = len(text or "")
+        usual = length / (length + SHORT_TEXT) + CHANCE_MARGIN * length * self.clean_rates[held]
+        return held, (np.log2(1 + counts / usual) * self.ratios[held]).astype(np.float32)
 
     def __reduce__(self) -> tuple:
-        return GramFeatures, (self.buckets, self.ratios)
+        return GramFeatures, (self.buckets, self.ratios, self.clean_rates)
 
     @cached_property
     def _numbers(self) -> np.ndarray:
@@ -90,8 +110,8 @@ class ToxicityModel:
 
     def probability(self, text: str | None) -> float:
         """How likely the text is toxic. A null or empty text holds no feature and gets the bias."""
-        held = self.features.held_by(text)
-        return float(sigmoid(self.bias + self.weights[held] @ self.features.ratios[held]))
+        held, values = self.features.of(text)
+        return float(sigmoid(self.bias + self.weights[held] @ values))
 
     def score(self, text: Column | str) -> Column:
         """The probability for a column of texts, each read whole."""
@@ -109,21 +129,17 @@ def fit_toxicity_model(
     known = labelled.select("doc_id", "text", "label").where(F.col("label").isin(0, 1))
     rows, toxic_rows = known.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
     if toxic_rows in (0, rows):
-        nothing = GramFeatures(np.empty(0, np.int64), np.empty(0))
+        nothing = GramFeatures(np.empty(0, np.int64), np.empty(0), np.empty(0))
         return ToxicityModel(nothing, np.empty(0), np.inf if toxic_rows else -np.inf)
 
-    buckets, clean, toxic = _texts_per_bucket(known)
-    ratios = log_count_ratios(clean, toxic, training.smoothing)
-    is_feature = np.abs(ratios) >= training.min_ratio
-    is_feature[np.argsort(-np.abs(ratios), kind="stable")[: training.min_features]] = True
-    features = GramFeatures(buckets[is_feature], ratios[is_feature])
-
-    entries_per_row = max(1.0, (clean + toxic)[is_feature].sum() / rows)
-    size = min(training.max_rows, int(np.ceil(training.max_entries / entries_per_row)))
-    held = per_value(features.held_by, "array<int>")("text").alias("held")
-    described = known.select(F.xxhash64("doc_id", "text").alias("draw"), "label", held)
-    sample = bounded_sample(described, ["draw"], size, rows).toArrow()
-    return _fit_weights(sample, features, training.penalty)
+    features, entries = _choose_features(known, training)
+    size = min(training.max_rows, int(np.ceil(training.max_entries / max(1.0, entries / rows))))
+    describe = per_value(features.of, "struct<held: array<int>, values: array<float>>")
+    draw = F.xxhash64("doc_id", "text").alias("draw")
+    described = known.select(draw, "label", describe("text").alias("features"))
+    sample = bounded_sample(described, ["draw"], size, rows).select("label", "features.*").toArrow()
+    toxic_weight = ((rows - toxic_rows) / toxic_rows) ** training.balance
+    return _fit_weights(sample, features, toxic_weight, training.penalty)
 
 
 def log_count_ratios(clean: np.ndarray, toxic: np.ndarray, smoothing: float) -> np.ndarray:
@@ -133,44 +149,84 @@ def log_count_ratios(clean: np.ndarray, toxic: np.ndarray, smoothing: float) ->
     return np.log((toxic / toxic_total + imagined) / (clean / clean_total + imagined))
 
 
-def _buckets(text: str) -> np.ndarray:
-    characters = np.maximum(code_points(text), ord(" "))
-    hashes, found = characters * _MULTIPLIER, []
-    for length in range(2, max(GRAM_LENGTHS) + 1):
-        hashes = (hashes[:-1] ^ characters[length - 1 :]) * _MULTIPLIER
-        if length in GRAM_LENGTHS:
-            found.append(hashes)
-    return np.concatenate(found) >> (32 - HASH_BITS)
-
-
-def _texts_per_bucket(known: DataFrame) -> list[np.ndarray]:
-    """The buckets in use, at most ``2 ** HASH_BITS``, with their clean and toxic text counts."""
+def _buckets_by_stretch(text: str | None) -> Iterator[np.ndarray]:
+    """For one stretch of the text after another, the buckets of the n-grams that begin in it."""
+    padded = f" {text or ''} ".lower()
+    for start in range(0, len(padded), _CHARACTERS_AT_ONCE):
+        stretch = padded[start : start + _CHARACTERS_AT_ONCE + max(GRAM_LENGTHS)]
+        characters = np.maximum(code_points(stretch), ord(" "))
+        hashes, in_word, found = characters * _MULTIPLIER, characters != ord(" "), []
+        is_wanted = np.ones(len(characters) - 1, bool)
+        is_wanted[_CHARACTERS_AT_ONCE:] = False
+        for length in range(2, max(GRAM_LENGTHS) + 1):
+            hashes = (hashes[:-1] ^ characters[length - 1 :]) * _MULTIPLIER
+            if length in GRAM_LENGTHS:
+                found.append(hashes.compress(is_wanted))
+            is_wanted = is_wanted[:-1] & in_word[length - 1 : -1]
+        yield np.concatenate(found) >> (32 - HASH_BITS)
+
+
+def _tally(stretches: Iterable[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values of one or more arrays, and how often each occurs in them."""
+    counted = (np.unique(stretch, return_counts=True) for stretch in stretches)
+    values, counts = next(counted)
+    for more_values, more_counts in counted:
+        values, places = np.unique(np.append(values, more_values), return_inverse=True)
+        counts = np.bincount(places, np.append(counts, more_counts)).astype(np.int64)
+    return values, counts
+
+
+def _choose_features(known: DataFrame, training: ToxicityTraining) -> tuple[GramFeatures, float]:
+    """The telling n-grams, and an upper bound on how many of them all rows hold together."""
+    totals = _bucket_totals(known)
+    buckets, clean, toxic, occurrences = (column.to_numpy()[:-1] for column in totals.columns)
+    clean_length = max(totals.column(3)[-1].as_py(), 1)
+    ratios = log_count_ratios(clean, toxic, training.smoothing * _STEPS)
+    chosen = np.abs(ratios) >= training.min_ratio
+    chosen[np.argsort(-np.abs(ratios), kind="stable")[: training.min_features]] = True
+    features = GramFeatures(buckets[chosen], ratios[chosen], occurrences[chosen] / clean_length)
+    return features, (clean[chosen].sum() + toxic[chosen].sum()) / _STEPS
+
+
+def _bucket_totals(known: DataFrame) -> pa.Table:
+    """Per bucket in use, its damped counts in both classes and its plain count in clean texts.
+
+    There are at most ``2 ** HASH_BITS`` such rows, followed by that of the length.
+    """
 
     def task_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        counts = np.zeros((2, 2**HASH_BITS), np.int32)
+        sums, clean_length = np.zeros((3, 2**HASH_BITS), np.uint32), 0
         for batch in batches:
             for text, label in zip(batch["text"].to_pylist(), batch["label"].to_pylist()):
-                # An index that is repeated in one assignment is raised only once.
-                counts[int(label)][gram_buckets(text)] += 1
-        used = np.flatnonzero(counts.any(axis=0))
-        yield used, *counts[:, used]
-
-    counts = map_batches(known.drop("doc_id"), task_counts, "bucket int, clean int, toxic int")
-    totals = counts.groupBy("bucket").sum("clean", "toxic").toArrow().sort_by("bucket")
-    return [column.to_numpy() for column in totals.columns]
-
-
-def _fit_weights(sample: pa.Table, features: GramFeatures, penalty: float) -> ToxicityModel:
+                buckets, counts = gram_counts(text)
+                sums[int(label)][buckets] += np.rint(_STEPS * np.log2(1 + counts)).astype(np.uint32)
+                if not label:
+                    sums[2][buckets] += counts.astype(np.uint32)
+                    clean_length += len(text or "")
+        used = np.flatnonzero(sums.any(axis=0))
+        yield used, *sums[:, used]
+        yield [_LENGTH_BUCKET], [0], [0], [clean_length]
+
+    schema = "bucket int, clean long, toxic long, occurrences long"
+    counts = map_batches(known.drop("doc_id"), task_counts, schema)
+    return counts.groupBy("bucket").sum("clean", "toxic", "occurrences").toArrow().sort_by("bucket")
+
+
+def _fit_weights(
+    sample: pa.Table, features: GramFeatures, toxic_weight: float, penalty: float
+) -> ToxicityModel:
     held, labels = sample["held"].combine_chunks(), sample["label"].to_numpy()
     rows, columns = pc.list_parent_indices(held).to_numpy(), held.flatten().to_numpy()
+    values = pc.list_flatten(sample["values"]).to_numpy()
+    row_weights = np.where(labels == 1, toxic_weight, 1.0)
 
     def penalised_loss(point: np.ndarray) -> tuple[float, np.ndarray]:
         weights, bias = point[:-1], point[-1]
-        margins = bias + np.bincount(rows, (weights * features.ratios)[columns], len(labels))
-        errors = sigmoid(margins) - labels
-        loss = (np.logaddexp(0, margins) - labels * margins).sum() + penalty * weights @ weights / 2
-        slopes = np.bincount(columns, errors[rows], len(weights)) * features.ratios
-        return loss, np.append(slopes + penalty * weights, errors.sum())
+        margins = bias + np.bincount(rows, weights[columns] * values, len(labels))
+        errors = row_weights * (sigmoid(margins) - labels)
+        loss = row_weights @ (np.logaddexp(0, margins) - labels * margins)
+        slopes = np.bincount(columns, errors[rows] * values, len(weights)) + penalty * weights
+        return loss + penalty * weights @ weights / 2, np.append(slopes, errors.sum())
 
     best = minimise(penalised_loss, len(features.buckets) + 1)
     return ToxicityModel(features, best[:-1], float(best[-1]))

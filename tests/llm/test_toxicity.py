@@ -1,13 +1,14 @@
 """The toxicity classifier, on texts whose insults are made up for the test."""
 
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from cartwright.llm import toxicity
-from cartwright.llm.toxicity import ToxicityTraining, fit_toxicity_model, gram_buckets
+from cartwright.llm.toxicity import ToxicityTraining, fit_toxicity_model, gram_counts
 from tests.llm.corpora import ODD_TEXTS, labelled, prose, words
 
 INSULTS = ("zwerch", "quyxel", "jochvy")
@@ -47,11 +48,36 @@ def test_odd_texts_score_as_clean(spark, model):
     assert all(0 <= score < 0.5 for (score,) in scores)
 
 
-def test_reading_in_stretches_loses_no_gram(monkeypatch):
+@pytest.mark.parametrize("stretch", [1, 7, 50])
+def test_reading_in_stretches_counts_every_gram_once(monkeypatch, stretch):
     text = prose(random.Random(5), 200)
-    whole = set(gram_buckets(text).tolist())
-    monkeypatch.setattr(toxicity, "_CHARACTERS_AT_ONCE", 50)
-    assert set(gram_buckets(text).tolist()) == whole
+    whole = gram_counts(text)
+    monkeypatch.setattr(toxicity, "_CHARACTERS_AT_ONCE", stretch)
+    assert np.array_equal(gram_counts(text), whole)
+
+
+def test_grams_are_those_of_each_word_between_its_spaces():
+    said = ["Banana", "a", "bandanas", "banana"]
+    grams = Counter(
+        padded[start : start + length]
+        for padded in (f" {word.lower()} " for word in said)
+        for length in toxicity.GRAM_LENGTHS
+        for start in range(len(padded) - length + 1)
+    )
+    _, counts = gram_counts("\n".join(said))
+    assert sorted(counts) == sorted(grams.values())
+
+
+def test_a_word_that_clean_texts_use_now_and_then_is_toxic_only_when_heaped_up(spark):
+    def texts(seed):
+        chance = random.Random(seed)
+        for number in range(300):
+            is_toxic = number % 5 == 0
+            said = words(chance, chance.randint(100, 300)) + ["zwerch"] * (1 + 11 * is_toxic)
+            yield " ".join(chance.sample(said, len(said))), int(is_toxic)
+
+    heaped = fit_toxicity_model(labelled(spark, texts(6)))
+    assert all(label == (heaped.probability(text) >= 0.5) for text, label in texts(7))
 
 
 def test_ratios_compare_the_shares_of_both_classes():
