@@ -22,28 +22,37 @@ def connected_components(edges: DataFrame) -> DataFrame:
     )
     links = materialize(links.distinct())
     while True:
-        links = _tightened(links)
-        if links.where("is_changed").isEmpty():
-            return links.select("node", F.col("parent").alias("component"))
+        lowest = _lowest_parents(links)
+        if lowest.where(~F.col("is_leaf")).isEmpty():
+            return links.toDF("node", "component")
+        links = _tightened(links, lowest.drop("is_leaf"))
 
 
-def _tightened(links: DataFrame) -> DataFrame:
-    """One pass over links that lead from a node to a smaller one, marking those it changed.
+def _lowest_parents(links: DataFrame) -> DataFrame:
+    """Each node's ``lowest`` parent, and whether it ``is_leaf``: that link is the only one it has.
+
+    Once all are leaves, every component is a star, so no further pass is needed to confirm it.
+    """
+    both_ends = links.union(links.select("parent", F.lit(None)))
+    is_leaf = (F.count("*") == 1).alias("is_leaf")
+    nodes = both_ends.groupBy("node").agg(F.min("parent").alias("lowest"), is_leaf)
+    # Written first, because Spark splits a hot parent only in a join of two plain inputs.
+    return materialize(nodes.where(F.isnotnull("lowest")))
+
+
+def _tightened(links: DataFrame, lowest: DataFrame) -> DataFrame:
+    """One pass over links that lead from a node to a smaller one.
 
     A node keeps only its lowest parent; its other parents are hooked to that one instead. Then
     every link skips to its parent's lowest parent.
     """
-    # Written first, because Spark splits a hot parent only in a join of two plain inputs.
-    lowest = materialize(links.groupBy("node").agg(F.min("parent").alias("lowest")))
     is_other_parent = F.col("parent") != F.col("lowest")
     hooked = links.join(lowest, "node").select(
         F.when(is_other_parent, F.col("parent")).otherwise(F.col("node")).alias("node"),
         F.col("lowest").alias("parent"),
-        is_other_parent.alias("was_hooked"),
     )
-    is_changed = F.col("was_hooked") | F.col("grandparent").isNotNull()
     return materialize(
         hooked.join(lowest.toDF("parent", "grandparent"), "parent", "left")
-        .groupBy("node", F.coalesce("grandparent", "parent").alias("parent"))
-        .agg(F.bool_or(is_changed).alias("is_changed"))
+        .select("node", F.coalesce("grandparent", "parent").alias("parent"))
+        .distinct()
     )
