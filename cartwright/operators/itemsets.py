@@ -3,6 +3,10 @@
 This follows Agarwal, Aggarwal and Prasad, "A Tree Projection Algorithm for Generation of Frequent
 Item Sets" (2001). MLlib's FP-growth has no bound on the size of a set, so a handful of large,
 similar baskets would make it enumerate exponentially many.
+
+Projecting a basket costs the square of its size, so the largest baskets are set aside. While they
+are too few to make a set frequent by themselves, every frequent set shows in the other baskets, at
+a threshold lowered by their number. Only those sets are then looked up in the large baskets.
 """
 
 import math
@@ -13,11 +17,19 @@ from pyspark.sql import functions as F
 
 from cartwright.operators.cooccurrence import items_after
 from cartwright.operators.frames import spread, union_all
+from cartwright.operators.ordered import with_position
 from cartwright.sources.scratch import materialize
 
+MAX_DIRECT_BASKET = 256
+"""A basket of up to this many frequent items is always projected."""
+
 
 def frequent_itemsets(
-    members: DataFrame, min_baskets: int, min_share: Fraction, max_size: int
+    members: DataFrame,
+    min_baskets: int,
+    min_share: Fraction,
+    max_size: int,
+    max_direct_basket: int = MAX_DIRECT_BASKET,
 ) -> DataFrame:
     """The sets of two to ``max_size`` items that enough baskets hold.
 
@@ -37,10 +49,31 @@ def frequent_itemsets(
         .groupBy("rest")
         .agg(F.count("*").alias("baskets"))
     )
-    # A row stands for the baskets that hold `prefix` and whose later candidate items are `rest`.
-    projected = materialize(spread(alike, "rest")).withColumn("prefix", F.slice("rest", 1, 0))
+    alike = materialize(spread(alike, "rest"))
+
+    size_limit, set_aside = _largest_baskets(alike, max_direct_basket, at_most=needed // 2)
+    is_large = F.size("rest") > size_limit
+    found = _sets_by_projection(alike.where(~is_large), needed - set_aside, max_size)
+    if set_aside:
+        found = _with_large_baskets(found, alike.where(is_large)).where(F.col("baskets") >= needed)
+    return found.withColumn("support", F.col("baskets") / all_baskets)
+
+
+def _largest_baskets(alike: DataFrame, least_limit: int, at_most: int) -> tuple[int, int]:
+    """A size that ``at_most`` baskets exceed, found by doubling, and how many exceed it."""
+    doublings = F.length(F.bin(F.floor((F.size("rest") - 1) / least_limit)))
+    larger = alike.where(F.size("rest") > least_limit)
+    needing = dict(larger.groupBy(doublings).sum("baskets").collect())
+    doubled, exceeding = 0, sum(needing.values())
+    while exceeding > at_most:
+        doubled += 1
+        exceeding -= needing.get(doubled, 0)
+    return least_limit * 2**doubled, exceeding
 
-    levels = []
+
+def _sets_by_projection(alike: DataFrame, needed: int, max_size: int) -> DataFrame:
+    # A row stands for the baskets that hold `prefix` and whose later candidate items are `rest`.
+    projected, levels = alike.withColumn("prefix", F.slice("rest", 1, 0)), []
     for _ in range(2, max_size + 1):
         if levels:
             projected = _pruned(projected, levels[-1])
@@ -51,12 +84,26 @@ def frequent_itemsets(
             .agg(F.sum("baskets").alias("baskets"))
         )
         levels.append(materialize(counts.where(F.col("baskets") >= needed)))
+    items = F.array_append("prefix", F.col("item")).alias("items")
+    return union_all(levels).select(items, "baskets")
 
-    return union_all(levels).select(
-        F.array_append("prefix", F.col("item")).alias("items"),
-        "baskets",
-        (F.col("baskets") / all_baskets).alias("support"),
+
+def _with_large_baskets(sets: DataFrame, large: DataFrame) -> DataFrame:
+    """Add the large baskets that hold each set, by intersecting its items' bitsets of baskets."""
+    singly = large.select("rest", F.explode(F.sequence(F.lit(1), "baskets")).alias("copy"))
+    places = with_position(singly, ["rest", "copy"], "place", start=0).selectExpr(
+        "explode(rest) AS item", "place DIV 64 AS word", "shiftleft(1L, int(place % 64)) AS bit"
+    )
+    bitsets = materialize(places.groupBy("item", "word").agg(F.bit_or("bit").alias("bits")))
+    in_large = (
+        sets.select("items", F.explode("items").alias("item"))
+        .join(bitsets, "item")
+        .groupBy("items", "word")
+        .agg(F.bit_count(F.bit_and("bits")).alias("baskets"), F.count("*").alias("present"))
+        .where(F.col("present") == F.size("items"))
+        .select("items", "baskets")
     )
+    return sets.unionByName(in_large).groupBy("items").agg(F.sum("baskets").alias("baskets"))
 
 
 def _with_longer_prefixes(projected: DataFrame) -> DataFrame:

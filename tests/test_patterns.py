@@ -55,8 +55,12 @@ def test_baskets_of_the_whole_catalogue_are_not_expanded_into_pairs(spark):
     assert rows_of(partners) == [(1, 900, 3), (2, 0, 2)]
 
 
-@pytest.mark.parametrize(("min_baskets", "needed"), [(1, 6), (9, 9)])
-def test_frequent_sets_are_those_that_counting_all_subsets_finds(spark, min_baskets, needed):
+@pytest.mark.parametrize(
+    ("min_baskets", "needed", "max_direct_basket"), [(1, 6, 256), (9, 9, 256), (1, 6, 2)]
+)
+def test_frequent_sets_are_those_that_counting_all_subsets_finds(
+    spark, min_baskets, needed, max_direct_basket
+):
     baskets = random_baskets([1, 2, 3, 5, 7] * 24 + [12] * 2, items=12)
     counts = Counter(
         subset
@@ -67,10 +71,33 @@ def test_frequent_sets_are_those_that_counting_all_subsets_finds(spark, min_bask
     expected = [(list(items), n, n / len(baskets)) for items, n in counts.items() if n >= needed]
     assert {len(items) for items, _, _ in expected} >= {2, 3}
 
-    found = frequent_itemsets(members_of(spark, baskets), min_baskets, Fraction(1, 24), max_size=4)
+    members = members_of(spark, baskets)
+    found = frequent_itemsets(members, min_baskets, Fraction(1, 24), 4, max_direct_basket)
     assert rows_of(found) == sorted(expected)
 
 
+def test_many_irregular_large_baskets_count_towards_frequent_sets(spark):
+    baskets = random_baskets([4] * 1_500 + [6, 7, 8] * 23, items=9)
+    counts = Counter(
+        each for items in baskets for size in (2, 3) for each in combinations(sorted(items), size)
+    )
+    needed = sorted(counts.values())[-18]
+    assert needed > 2 * 69
+    expected = sorted((list(items), count) for items, count in counts.items() if count >= needed)
+    found = frequent_itemsets(members_of(spark, baskets), needed, Fraction(0), 3, 4)
+    assert rows_of(found.drop("support")) == expected
+
+
+def test_baskets_of_the_whole_catalogue_are_not_expanded_into_sets(spark):
+    items = 50_000
+    everything = spark.range(2 * items).selectExpr("-1 - id % 2", "id DIV 2")
+    bought_alone = spark.range(3 * items).selectExpr("10 + id", "id DIV 3")
+    members = members_of(spark, [[5, 70, 900]] * 3 + [[5, 6]] * 2)
+    found = frequent_itemsets(members.union(everything).union(bought_alone), 5, Fraction(0), 4)
+    expected = [([5, 70], 5), ([5, 70, 900], 5), ([5, 900], 5), ([70, 900], 5)]
+    assert rows_of(found.drop("support")) == expected
+
+
 @pytest.mark.parametrize(
     "edges",
     [
