@@ -291,9 +291,9 @@ def _ranked(found: DataFrame, count: int, tiles: int) -> DataFrame:
     """Merge the tiles' lists, first in groups of a bounded size and then per query."""
     group = F.pmod(F.xxhash64("vec_id"), F.lit(int(tiles) // _TILES_PER_MERGE + 1))
     hits = F.zip_with(
-        "score", "vec_id", lambda score, each: F.struct(
-            (-score).alias("loss"), each.alias("vec_id")
-        )
+        "score",
+        "vec_id",
+        lambda score, each: F.struct((-score).alias("loss"), each.alias("vec_id")),
     )
     best = F.slice(F.sort_array(F.flatten(F.collect_list(hits))), 1, count).alias("best")
     merged = found.groupBy("query_id", group).agg(best).select("query_id", F.inline("best"))

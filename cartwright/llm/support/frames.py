@@ -81,9 +81,8 @@ def compare_in_tiles(
     """
     prepare_workers(left.sparkSession)
     keys, arrow_schema = list(keys), to_arrow_schema(StructType.fromDDL(schema))
-    sides = left.select(
-        *keys, F.lit(True).alias("is_left")
-    ).union(right.select(*keys, F.lit(False)))
+    left_keys = left.select(*keys, F.lit(True).alias("is_left"))
+    sides = left_keys.union(right.select(*keys, F.lit(False)))
     counts = sides.groupBy(*keys).agg(
         F.ceil(F.count_if("is_left") / block_rows).alias("left_blocks"),
         F.ceil(F.count_if(~F.col("is_left")) / block_rows).alias("right_blocks"),

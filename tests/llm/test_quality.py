@@ -46,9 +46,8 @@ def test_held_out_texts_are_told_apart_and_odd_ones_get_a_score(spark):
     training = labelled(spark, [*examples(2, 150), (None, 0), ("", 0), ("", 0)])
     model = fit_quality_model(training.withColumn("place", F.lit("x")))
     odd = [(text, None) for text in [*ODD_TEXTS, prose(random.Random(1), 100_000)]]
-    scored = labelled(
-        spark, [*examples(3, 100), *odd]
-    ).select("label", model.score("text")).collect()
+    texts = labelled(spark, [*examples(3, 100), *odd])
+    scored = texts.select("label", model.score("text")).collect()
     assert all(0 <= score <= 1 for _, score in scored)
     assert sum(label == (score >= 0.3) for label, score in scored) >= 198
 

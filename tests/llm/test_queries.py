@@ -79,6 +79,22 @@ def test_held_out_labels_are_predicted(spark, data_root, query, label):
         row.predicted == labels[row.doc_id] for row in rows if row.held_out and row.doc_id in labels
     ]
     assert np.mean(hits) > 0.98
+    assert np.mean([row.predicted for row in rows if row.held_out and labels.get(row.doc_id)]) > 0.9
+
+
+def test_nine_in_ten_true_neighbours_are_found_with_their_exact_scores(spark, data_root):
+    vectors = column(data_root / "sf0.1", "embeddings", "vec_id", "embedding")
+    ids, matrix = np.array(list(vectors)), np.array(list(vectors.values()))
+    true = set()
+    for query in ids[ids % queries.QUERY_STRIDE == 0]:
+        ranked = ids[np.lexsort((ids, -matrix @ vectors[query]))]
+        true |= {(query, other) for other in ranked[ranked != query][: queries.NEIGHBOURS]}
+
+    rows = queries.nearest_neighbours(spark, str(data_root / "sf0.1")).collect()
+    assert len(rows) == len(true)
+    assert np.mean([(row.query_id, row.vec_id) in true for row in rows]) >= 0.9
+    products = [np.dot(vectors[row.query_id], vectors[row.vec_id]) for row in rows]
+    assert [row.score for row in rows] == pytest.approx(products, abs=1e-12)
 
 
 def test_every_document_decodes_to_its_text(spark, sample_dir, texts):

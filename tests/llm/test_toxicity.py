@@ -42,9 +42,8 @@ def test_an_insult_at_the_very_end_of_a_long_text_counts(model):
 
 
 def test_odd_texts_score_as_clean(spark, model):
-    scores = labelled(
-        spark, [(text, 0) for text in ODD_TEXTS]
-    ).select(model.score("text")).collect()
+    odd = labelled(spark, [(text, 0) for text in ODD_TEXTS])
+    scores = odd.select(model.score("text")).collect()
     assert all(0 <= score < 0.5 for (score,) in scores)
 
 

@@ -61,9 +61,8 @@ def test_viterbi_finds_the_best_of_all_segmentations(longer_pieces, text):
 
 def test_a_tie_goes_to_the_longer_last_piece_and_strangers_to_bytes():
     pieces = dict(enumerate([("▁", -1), ("a", -1), ("b", -1), ("▁a", -2), ("ab", -2)], 256))
-    assert encoded(
-        UnigramVocabulary(pieces, range(256)), "abé"
-    ).to_pylist() == [[256, 260, 0xC3, 0xA9]]
+    ids = encoded(UnigramVocabulary(pieces, range(256)), "abé")
+    assert ids.to_pylist() == [[256, 260, 0xC3, 0xA9]]
 
 
 def test_sentencepiece_in_unigram_mode_finds_the_same_path_or_a_worse_one():
