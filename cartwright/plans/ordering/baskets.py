@@ -29,9 +29,9 @@ def priced_lines(requests: DataFrame, shop: Shop) -> DataFrame:
     """One line per request and product, with the product's price and ``stock``."""
     products = product_columns(shop, "price", "stock_quantity")
     quantity, stock = F.col("quantity"), F.col("stock_quantity")
-    availability = F.when(
-        stock.isNull(), "unknown"
-    ).when(quantity <= stock, "ok").otherwise("short")
+    availability = (
+        F.when(stock.isNull(), "unknown").when(quantity <= stock, "ok").otherwise("short")
+    )
     line_total = quantity.try_cast("decimal(27,0)") * F.col("price")
     return (
         _merged_lines(requests)
