@@ -19,6 +19,7 @@ from cartwright.llm.support.fitting import minimise, sigmoid
 from cartwright.llm.support.frames import bounded_sample
 from cartwright.llm.support.sequences import code_points
 from cartwright.llm.support.workers import map_batches, per_value
+from cartwright.sources.scratch import materialize
 
 GRAM_LENGTHS = (3, 4, 5, 6, 7)
 HASH_BITS = 22
@@ -35,9 +36,6 @@ _CHARACTERS_AT_ONCE = 2**20
 # Damped counts are summed in whole steps, so that their totals do not depend on partitioning.
 _STEPS = 16
 
-# One bucket past those of the n-grams counts the characters of the clean texts.
-_LENGTH_BUCKET = 2**HASH_BITS
-
 
 @dataclass(frozen=True)
 class ToxicityTraining:
@@ -142,11 +140,14 @@ def fit_toxicity_model(
     return _fit_weights(sample, features, toxic_weight, training.penalty)
 
 
-def log_count_ratios(clean: np.ndarray, toxic: np.ndarray, smoothing: float) -> np.ndarray:
-    """Per n-gram, the log of its smoothed share of the toxic counts over that of the clean ones."""
-    clean_total, toxic_total = max(clean.sum(), 1), max(toxic.sum(), 1)
+def log_count_ratios(counts: DataFrame, smoothing: float) -> DataFrame:
+    """Add ``ratio``, the log of a row's smoothed share of ``toxic`` over that of ``clean``."""
+    totals = counts.agg(F.sum("clean"), F.sum("toxic")).first()
+    clean_total, toxic_total = (total or 1 for total in totals)
     imagined = smoothing / (clean_total + toxic_total)
-    return np.log((toxic / toxic_total + imagined) / (clean / clean_total + imagined))
+    toxic_share = F.col("toxic") / toxic_total + imagined
+    clean_share = F.col("clean") / clean_total + imagined
+    return counts.withColumn("ratio", F.log(toxic_share / clean_share))
 
 
 def _buckets_by_stretch(text: str | None) -> Iterator[np.ndarray]:
@@ -178,20 +179,20 @@ def _tally(stretches: Iterable[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
 
 def _choose_features(known: DataFrame, training: ToxicityTraining) -> tuple[GramFeatures, float]:
     """The telling n-grams, and an upper bound on how many of them all rows hold together."""
-    totals = _bucket_totals(known)
-    buckets, clean, toxic, occurrences = (column.to_numpy()[:-1] for column in totals.columns)
-    clean_length = max(totals.column(3)[-1].as_py(), 1)
-    ratios = log_count_ratios(clean, toxic, training.smoothing * _STEPS)
-    chosen = np.abs(ratios) >= training.min_ratio
-    chosen[np.argsort(-np.abs(ratios), kind="stable")[: training.min_features]] = True
-    features = GramFeatures(buckets[chosen], ratios[chosen], occurrences[chosen] / clean_length)
-    return features, (clean[chosen].sum() + toxic[chosen].sum()) / _STEPS
+    totals = materialize(_bucket_totals(known))
+    clean_length = totals.where(F.isnull("bucket")).first().occurrences or 1
+    rated = log_count_ratios(totals.dropna(), training.smoothing * _STEPS)
+    is_telling = F.abs("ratio") >= training.min_ratio
+    strongest = rated.orderBy(F.abs("ratio").desc(), "bucket").limit(training.min_features)
+    chosen = rated.where(is_telling).union(strongest.where(~is_telling)).toArrow().sort_by("bucket")
+    buckets, clean, toxic, occurrences, ratios = (column.to_numpy() for column in chosen.columns)
+    return GramFeatures(buckets, ratios, occurrences / clean_length), (clean + toxic).sum() / _STEPS
 
 
-def _bucket_totals(known: DataFrame) -> pa.Table:
-    """Per bucket in use, its damped counts in both classes and its plain count in clean texts.
+def _bucket_totals(known: DataFrame) -> DataFrame:
+    """Per bucket in use, its damped counts in both classes and its ``occurrences`` in clean texts.
 
-    There are at most ``2 ** HASH_BITS`` such rows, followed by that of the length.
+    One more row, without a bucket, has the characters of the clean texts as its occurrences.
     """
 
     def task_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
@@ -205,11 +206,11 @@ def _bucket_totals(known: DataFrame) -> pa.Table:
                     clean_length += len(text or "")
         used = np.flatnonzero(sums.any(axis=0))
         yield used, *sums[:, used]
-        yield [_LENGTH_BUCKET], [0], [0], [clean_length]
+        yield [None], [0], [0], [clean_length]
 
     schema = "bucket int, clean long, toxic long, occurrences long"
     counts = map_batches(known.drop("doc_id"), task_counts, schema)
-    return counts.groupBy("bucket").sum("clean", "toxic", "occurrences").toArrow().sort_by("bucket")
+    return counts.groupBy("bucket").sum("clean", "toxic", "occurrences").toDF(*counts.columns)
 
 
 def _fit_weights(

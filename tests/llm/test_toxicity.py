@@ -79,8 +79,9 @@ def test_a_word_that_clean_texts_use_now_and_then_is_toxic_only_when_heaped_up(s
     assert all(label == (heaped.probability(text) >= 0.5) for text, label in texts(7))
 
 
-def test_ratios_compare_the_shares_of_both_classes():
-    ratios = toxicity.log_count_ratios(np.array([60, 20, 20]), np.array([2, 2, 6]), smoothing=0)
+def test_ratios_compare_the_shares_of_both_classes(spark):
+    counts = spark.createDataFrame([(60, 2), (20, 2), (20, 6)], "clean long, toxic long")
+    ratios = [row.ratio for row in toxicity.log_count_ratios(counts, smoothing=0).collect()]
     assert np.exp(ratios) == pytest.approx([1 / 3, 1, 3])
 
 
