@@ -7,10 +7,11 @@
 4. A seed's first holder may have only a fragment of a passage, and so hide its true source.
    Stretches that consist of borrowed seeds but were not aligned are therefore looked up again by
    the hashes of whole passages. No exact repeat is missed.
+5. Those steps settle the bulk cheaply, but edits can spoil all of a passage's sparse seeds. Around
+   the words that are left, ``edited_repeats`` searches with every seed, and one anchor is enough.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 from functools import partial
 from itertools import groupby
 from operator import itemgetter
@@ -20,10 +21,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest
 
 from cartwright.functions.evaluation import once
 from cartwright.llm.chaining import align_chain, collinear_chains
+from cartwright.llm.edited_repeats import edited_repeats
+from cartwright.llm.passages import CODE, PassageTerms, run_starts, word_hashes
 from cartwright.llm.support.frames import broadcast_if_small, having_ids, one_row_per_id
 from cartwright.llm.support.sequences import (
     code_points,
@@ -38,46 +40,10 @@ from cartwright.sources.scratch import materialize
 PAGE_WORDS = 1024
 """Sources are fetched in pages, so that a chain never drags a whole long document along."""
 
-_CODE = np.dtype("<u4")
 _PASSAGES = "array<struct<first_word: int, end_word: int, source_id: long, identity: double>>"
 _SPANS = "array<struct<start: int, end: int, words: int, source_id: long, identity: double>>"
 
 
-@dataclass(frozen=True)
-class PassageTerms:
-    """What counts as a repeated passage, and how densely texts are seeded to find it.
-
-    A passage has at least ``min_words`` words, and its identity, one less its word edits per word,
-    is at least ``min_identity``. Of every ``window`` consecutive runs of ``seed_words`` words, one
-    is a seed. Chains bridge, and alignments reach beyond their chain by, up to ``max_gap`` words.
-    """
-
-    min_words: int = 50
-    min_identity: float = 0.8
-    seed_words: int = 5
-    window: int = 16
-    max_gap: int = 80
-
-    def __post_init__(self) -> None:
-        if self.windows_per_passage < 1:
-            raise ValueError("A passage must be long enough for a whole window of seeds")
-
-    @property
-    def windows_per_passage(self) -> int:
-        """The winnowing windows that lie inside the shortest passage."""
-        return self.min_words - self.seed_words - self.window + 2
-
-    @property
-    def min_chain_span(self) -> int:
-        """How far apart a chain's outer anchors must be. Closer ones mark a mere stock phrase."""
-        return self.min_words // 5
-
-    @property
-    def max_gap_edits(self) -> int:
-        """The edits allowed between two anchors: those that the shortest passage may have."""
-        return round(self.min_words * (1 - self.min_identity))
-
-
 def find_repeated_passages(documents: DataFrame, terms: PassageTerms = PassageTerms()) -> DataFrame:
     """One row per passage that a document shares with one of a smaller ``doc_id``.
 
@@ -125,9 +91,14 @@ def _passages_per_document(texts: DataFrame, terms: PassageTerms) -> DataFrame:
     seed_schema = "doc_id long, seed long, word int, windows int, is_first boolean"
     seeds = materialize(unfold(texts, partial(_seeds, terms), seed_schema))
     aligned = _aligned(texts, _pairs(seeds), terms)
-    passages = aligned.select("doc_id", F.inline("passages")).unionByName(
-        _exact_repeats(texts, seeds, aligned, terms)
-    )
+    exact = _exact_repeats(texts, seeds, aligned, terms)
+    passages = materialize(aligned.select("doc_id", F.inline("passages")).unionByName(exact))
+    known = _merged_per_document(passages)
+    edited = edited_repeats(texts, known, terms)
+    return _merged_per_document(passages.unionByName(edited))
+
+
+def _merged_per_document(passages: DataFrame) -> DataFrame:
     fields = ["first_word", "end_word", "source_id", "identity"]
     listed = passages.groupBy("doc_id").agg(F.collect_list(F.struct(*fields)).alias("found"))
     merged = per_value(_merged, _PASSAGES)(*(f"found.{field}" for field in fields))
@@ -216,7 +187,7 @@ def _excerpts(texts: DataFrame, chains: DataFrame, terms: PassageTerms) -> DataF
         }
     )
     skipped, length = F.col("first") - page_start, F.col("end") - F.col("first")
-    codes = F.col("codes").substr(skipped * _CODE.itemsize + 1, length * _CODE.itemsize)
+    codes = F.col("codes").substr(skipped * CODE.itemsize + 1, length * CODE.itemsize)
     excerpt = F.struct("chain", "first", "source_id", "anchors", codes.alias("codes"))
     return (
         wanted.join(pages, ["source_id", "page"])
@@ -254,26 +225,15 @@ def _exact_repeats(
     return repeats.select("doc_id", "first_word", "end_word", "source_id", identity)
 
 
-def _word_hashes(text: str) -> np.ndarray:
-    words = text.encode().split()
-    return np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
-
-
 def _seed_hashes(words: np.ndarray, terms: PassageTerms) -> np.ndarray:
     return gram_hashes(words, terms.seed_words).view(np.int64)
 
 
-def _run_starts(values: np.ndarray) -> np.ndarray:
-    is_start = np.ones(len(values), bool)
-    is_start[1:] = values[1:] != values[:-1]
-    return np.flatnonzero(is_start)
-
-
 def _seeds(terms: PassageTerms, text: str) -> tuple[np.ndarray, ...]:
     """Each seed's hash, position, number of windows, and whether it is the first of its hash."""
-    hashes = _seed_hashes(_word_hashes(text), terms)
+    hashes = _seed_hashes(word_hashes(text), terms)
     chosen = winnow(hashes, terms.window)
-    starts = _run_starts(hashes[chosen])
+    starts = run_starts(hashes[chosen])
     positions = chosen[starts]
     is_first = np.zeros(len(positions), bool)
     is_first[np.unique(hashes[positions], return_index=True)[1]] = True
@@ -289,7 +249,7 @@ def _chains(
 
 
 def _pages(doc_id: int, text: str) -> Iterator[tuple]:
-    codes = _word_hashes(text).astype(_CODE)
+    codes = word_hashes(text).astype(CODE)
     for page, start in enumerate(range(0, len(codes), PAGE_WORDS)):
         yield doc_id, page, codes[start : start + PAGE_WORDS].tobytes()
 
@@ -297,11 +257,11 @@ def _pages(doc_id: int, text: str) -> Iterator[tuple]:
 def _align_document(
     terms: PassageTerms, doc_id: int, text: str, borrowed: list[int], excerpts: list[dict] | None
 ) -> Iterator[tuple]:
-    words = _word_hashes(text)
-    target, passages, is_covered = words.astype(_CODE).tolist(), [], np.zeros(len(words), bool)
+    words = word_hashes(text)
+    target, passages, is_covered = words.astype(CODE).tolist(), [], np.zeros(len(words), bool)
     for _, group in groupby(excerpts or [], itemgetter("chain")):
         head, *_ = pages = list(group)
-        source = np.frombuffer(b"".join(page["codes"] for page in pages), _CODE).tolist()
+        source = np.frombuffer(b"".join(page["codes"] for page in pages), CODE).tolist()
         chain = [(word, at - head["first"]) for word, at in zip(*head["anchors"])]
         for found in align_chain(target, source, chain, terms.max_gap_edits, terms.max_gap):
             length = found.end - found.first
@@ -333,7 +293,7 @@ def _stretches(
     terms: PassageTerms, doc_id: int, text: str, seeds: list[int], passages: list[dict] | None
 ) -> tuple[np.ndarray, ...]:
     """Each run of ``min_words`` words whose least seed is given, and whether it is still open."""
-    words = _word_hashes(text)
+    words = word_hashes(text)
     contents = gram_hashes(words, terms.min_words).view(np.int64)
     least_seeds = window_minima(_seed_hashes(words, terms), terms.min_words - terms.seed_words + 1)
     wanted = np.flatnonzero(np.isin(least_seeds, seeds))

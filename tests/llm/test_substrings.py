@@ -85,6 +85,40 @@ def test_no_exact_repeat_is_missed_behind_earlier_fragments(spark, many_partitio
     assert all(row.source_id < row.doc_id for row in found)
 
 
+def edited_copy(passage, places, kinds="s"):
+    """The passage with a word substituted, inserted or deleted at each place, by turns."""
+    copy = list(passage)
+    for number, at in enumerate(sorted(places, reverse=True)):
+        new = f"edit{at}"
+        copy[at : at + 1] = {"s": [new], "i": [new, copy[at]], "d": []}[kinds[number % len(kinds)]]
+    return copy
+
+
+def lost_copies(spark, chance, cases):
+    """Of cases that list earlier texts and then a copy, those whose copy is not found whole."""
+    texts, copies = [], {}
+    for number, case in enumerate(cases):
+        texts += [f"{prose(chance, 30)} {' '.join(each)} {prose(chance, 30)}" for each in case]
+        copies[len(texts) - 1] = number, 30 + len(case[-1])
+    for row in find_repeated_passages(documents(spark, enumerate(texts))).collect():
+        assert row.source_id < row.doc_id and row.identity >= 0.8
+        if row.doc_id in copies and row.first_word <= 30 and row.end_word >= copies[row.doc_id][1]:
+            del copies[row.doc_id]
+    return [number for number, _ in copies.values()]
+
+
+def test_edited_passages_are_found_down_to_the_least_identity(spark):
+    chance, cases = random.Random(3), []
+    for length in [51, 60, 75, 100] * 10:
+        inner = range(4, length - 4)
+        edits = [(inner[::step], "s") for step in (5, 6, 7, 10, 20)]
+        edits += [(inner[::7], "isd"), (chance.sample(inner[::3], length // 7), "s")]
+        for places, kinds in edits:
+            passage = words(chance, length)
+            cases.append([passage, edited_copy(passage, places, kinds)])
+    assert lost_copies(spark, chance, cases) == []
+
+
 def test_exact_and_fuzzy_passages_are_cut_and_all_else_stays(spark):
     chance = random.Random(2)
     passage = words(chance, 120)
