@@ -4,7 +4,7 @@ Every run of ``sure_words`` words is a seed here, and no passage can do without
 texts share is looked at once, at its start: where the same seed follows different words.
 
 Such a place travels with its *context*, the codes of the words around it. It is aligned with the
-first holder of its seed. An alignment gets past an edit only if a
+earlier holders of its seed, one per distinct context. An alignment gets past an edit only if a
 second shared run starts nearby, so holders are paired through those runs, and the many holders of
 a stock phrase never all meet.
 """
@@ -216,7 +216,7 @@ def _candidates(
             yield np.divmod(pairs[first : first + STEP_ROWS], len(seeds))
 
     is_source = np.zeros(len(seeds), bool)
-    is_source[run_starts(seeds)] = True
+    is_source[np.unique(codes.view(f"V{codes[0].nbytes}"), return_index=True)[1]] = True
     signatures, uncounted = _signatures(codes)
     least_shared, waiting = terms.min_words - 1 - 2 * terms.max_gap_edits, []
     for targets, sources in _with_second_run(terms, seeds, codes, uncut.any(axis=1), is_source):

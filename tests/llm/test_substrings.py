@@ -7,6 +7,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from cartwright.llm import edited_repeats
 from cartwright.llm.chaining import align_chain, chain_scores, collinear_chains, edit_distance
 from cartwright.llm.substrings import PassageTerms, cut_repeated_passages, find_repeated_passages
 from cartwright.llm.support import frames
@@ -119,6 +120,18 @@ def test_edited_passages_are_found_down_to_the_least_identity(spark):
     assert lost_copies(spark, chance, cases) == []
 
 
+def test_edited_passages_are_found_behind_earlier_fragments(spark, many_partitions, monkeypatch):
+    monkeypatch.setattr(frames, "MAX_BROADCAST_ITEMS", 0)
+    monkeypatch.setattr(edited_repeats, "BUCKET_BYTES", 50_000)
+    chance, cases = random.Random(4), []
+    for length, holders in [(50, 1), (60, 1), (80, 1), (200, 1)] * 10 + [(60, 150)]:
+        for places in (range(30, length - 4, 40), range(4, length - 4, 7)):
+            passage = words(chance, length)
+            fragments = [passage[at : at + 45] for at in range(0, length - 15, 15)]
+            cases.append([*fragments * holders, passage, edited_copy(passage, places)])
+    assert lost_copies(spark, chance, cases) == []
+
+
 def test_exact_and_fuzzy_passages_are_cut_and_all_else_stays(spark):
     chance = random.Random(2)
     passage = words(chance, 120)
