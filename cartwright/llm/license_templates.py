@@ -72,6 +72,46 @@ is free to copy, modify, publish, use, compile, sell, or distribute this softwar
 code form or as a compiled binary, for any purpose, commercial or non-commercial, and by any
 means."""
 
+_UNLICENSE_DEDICATION = """In jurisdictions that recognize copyright laws, the author or authors of
+this software dedicate any and all copyright interest in the software to the public domain. We make
+this dedication for the benefit of the public at large and to the detriment of our heirs and
+successors. We intend this dedication to be an overt act of relinquishment in perpetuity of all
+present and future rights to this software under copyright law."""
+
+_MIT_DISCLAIMER = """THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR
+IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR
+PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY
+CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING
+FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."""
+
+_UNLICENSE_DISCLAIMER = _MIT_DISCLAIMER.replace(" OR COPYRIGHT HOLDERS", "")
+
+_ISC_DISCLAIMER = """THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH
+REGARD TO THIS SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT
+SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY
+DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT,
+NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF
+THIS SOFTWARE."""
+
+_BSD_DISCLAIMER = """THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND
+ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF
+MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT
+HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR
+CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES;
+LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF
+LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE)
+ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH
+DAMAGE."""
+
+# What follows the grant in each short license, and key words that a disclaimer alone lacks.
+_ENDINGS = {
+    "MIT": (_MIT_DISCLAIMER, "granted"),
+    "ISC": (_ISC_DISCLAIMER, "granted notice"),
+    "BSD-2-Clause": (_BSD_DISCLAIMER, "retain reproduce"),
+    "BSD-3-Clause": (_BSD_DISCLAIMER, "retain reproduce endorse"),
+    "Unlicense": (f"{_UNLICENSE_DEDICATION} {_UNLICENSE_DISCLAIMER}", "unencumbered"),
+}
+
 _GNU_LICENSES = {
     "GPL-2.0": ("General", "2"),
     "GPL-3.0": ("General", "3"),
@@ -82,7 +122,7 @@ _GNU_LICENSES = {
 
 
 def standard_templates() -> list[Template]:
-    """The grants, file headers and one-line notices of common software and content licenses."""
+    """The grants, file headers and one-line notices of common licenses, and short ones whole."""
     terms = [
         Template("MIT", "terms", _MIT_TERMS),
         Template("ISC", "terms", _ISC_TERMS),
@@ -93,6 +133,11 @@ def standard_templates() -> list[Template]:
         Template("MPL-2.0", "header", _MPL_HEADER, "Mozilla 2"),
         Template("LicenseRef-Reserved", "notice", "All rights reserved", "All rights reserved"),
     ]
+    grants = {template.license: template.text for template in terms}
+    whole_texts = [
+        Template(spdx, "text", f"{grants[spdx]} {ending}", key_words)
+        for spdx, (ending, key_words) in _ENDINGS.items()
+    ]
     gnu_headers = [
         Template(spdx, "header", _GNU_HEADER.format(kind=kind, version=number), f"{kind} {number}")
         for spdx, (kind, number) in _GNU_LICENSES.items()
@@ -103,7 +148,7 @@ def standard_templates() -> list[Template]:
         for name, key_words in names.items()
         for lead_in in LEAD_INS
     ]
-    return terms + gnu_headers + notices
+    return terms + whole_texts + gnu_headers + notices
 
 
 def _commons_names() -> dict[str, dict[str, str]]:

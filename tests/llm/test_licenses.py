@@ -46,6 +46,28 @@ def test_an_edited_license_is_reported_with_its_coverage():
     assert match.license == "MIT" and 0.8 < match.coverage < 0.85
 
 
+@pytest.mark.parametrize(
+    ("spdx", "last_words"),
+    [
+        ("MIT", "DEALINGS IN THE SOFTWARE"),
+        ("ISC", "PERFORMANCE OF THIS SOFTWARE"),
+        ("BSD-2-Clause", "POSSIBILITY OF SUCH DAMAGE"),
+        ("BSD-3-Clause", "POSSIBILITY OF SUCH DAMAGE"),
+        ("Unlicense", "DEALINGS IN THE SOFTWARE"),
+    ],
+)
+def test_a_short_license_is_matched_to_the_end_of_its_disclaimer(spdx, last_words):
+    wordings = [" ".join(each.text.split()) for each in TEMPLATES if each.license == spdx]
+    whole = max(wordings, key=len)
+    (match,) = INDEX.scan(whole)
+    assert match[:4] == (spdx, "text", 1.0, 0) and whole[: match.end].endswith(last_words)
+
+    grant, disclaimer = whole.split("SOFTWARE IS PROVIDED")
+    (match,) = INDEX.scan(grant)
+    assert match.license == spdx and (match.template == "terms" or match.coverage < 1)
+    assert INDEX.scan(disclaimer) == []
+
+
 def test_each_repeat_of_a_notice_is_a_match():
     assert [match.start for match in INDEX.scan("All rights reserved. " * 3)] == [0, 21, 42]
 
