@@ -6,6 +6,7 @@ variant, in which SQL null means "absent" and is different from JSON null.
 
 import json
 import re
+from collections.abc import Callable
 from functools import cache
 
 import pandas as pd
@@ -43,10 +44,14 @@ def is_well_formed(text: Column) -> Column:
     seal = F.xxhash64(text).cast("string")
     sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))
     parses = F.try_variant_get(sealed, "$[1]", "string").eqNullSafe(seal)
-    is_beyond_parser = (F.octet_length(text) >= _PARSER_LIMIT) & _follows_grammar(text)
+    is_beyond_parser = _is_long(text) & _follows_grammar(text)
     return F.when(text.isNotNull(), parses | is_beyond_parser)
 
 
+def _is_long(text: Column) -> Column:
+    return F.octet_length(text) >= _PARSER_LIMIT
+
+
 def _follows_grammar(text: Column) -> Column:
     """A slower test of well-formedness that has no limit on depth or length.
 
@@ -115,13 +120,29 @@ def may_hold(text: Column, string: str) -> Column:
 def with_members(rows: DataFrame, column: str, **paths: str) -> DataFrame:
     """Add the values at dotted paths of a JSON column, parsing each document once."""
     parsed = rows.withColumn("_document", once(F.try_parse_json(column)))
-    found = {name: member(F.col("_document"), path) for name, path in paths.items()}
-    return parsed.withColumns(found).drop("_document")
+    text, document = F.col(column), F.col("_document")
+    refused = F.when(document.isNull() & _is_long(text) & _follows_grammar(text), text)
+    found = {
+        name: F.coalesce(member(document, path), _cut_member(F.col("_refused"), path))
+        for name, path in paths.items()
+    }
+    return parsed.withColumn("_refused", refused).withColumns(found).drop("_document", "_refused")
 
 
 def member_of(text: Column, path: str) -> Column:
     """The value at one dotted path of a document."""
-    return member(F.try_parse_json(text), path)
+    document = F.try_parse_json(text)
+    is_refused = _is_long(text) & document.isNull() & _follows_grammar(text)
+    return F.when(is_refused, _cut_member(text, path)).otherwise(member(document, path))
+
+
+def _cut_member(text: Column, path: str) -> Column:
+    """Parse only the value at a dotted path, for well-formed text that the parser refuses whole."""
+
+    def descend(outer: Column, name: Column) -> Column:
+        return _at_member(outer, name, lambda at, length: F.when(at > 1, outer.substr(at, length)))
+
+    return F.try_parse_json(F.aggregate(F.lit(path.split(".")), text, descend))
 
 
 def elements_of(text: Column) -> Column:
@@ -201,19 +222,25 @@ def appended(value: Column, string: str) -> Column:
 def replace_member(text: Column, name: str, value: Column) -> Column:
     """An object's text with a new value for a top-level member that it has.
 
-    The result is compact, unless parsing could alter another member. Then the rest stays as
-    spelled.
+    The result is compact, unless parsing fails or could alter another member. Then the rest stays
+    as spelled.
     """
     members = F.try_variant_get(F.try_parse_json(text), "$", "map<string,variant>")
     rebuilt = F.transform_values(
         members, lambda key, old: F.when(key == name, value).otherwise(old)
     )
     spliced = _spliced(text, name, compact(value))
-    return F.when(text.rlike(_ALTERED_BY_PARSING), spliced).otherwise(compact(rebuilt))
+    is_refused = _is_long(text) & members.isNull() & _follows_grammar(text)
+    return F.when(text.rlike(_ALTERED_BY_PARSING) | is_refused, spliced).otherwise(compact(rebuilt))
 
 
 def _spliced(text: Column, name: str, new_text: Column) -> Column:
     """Overwrite the characters of the value of the last top-level member with that name."""
+    return _at_member(text, name, lambda at, length: F.overlay(text, new_text, at, length))
+
+
+def _at_member(text: Column, name: str | Column, use: Callable[[Column, Column], Column]) -> Column:
+    """Hand ``use`` the position and length of the last top-level value of that name, or 1 and 0."""
 
     def step(seen: Column, token: Column) -> Column:
         at, is_top = seen.at + F.length(token), seen.depth == 1
@@ -228,12 +255,12 @@ def _spliced(text: Column, name: str, new_text: Column) -> Column:
             F.when(closes, seen.at).otherwise(seen.end).alias("end"),
         )
 
-    def overwritten(seen: Column) -> Column:
-        return F.overlay(text, new_text, seen.start + 1, seen.end - seen.start)
+    def found(seen: Column) -> Column:
+        return use(seen.start + 1, seen.end - seen.start)
 
     tokens = F.regexp_extract_all(text, F.lit(rf"(?s){_STRING_TOKEN}(?:\s*+:)?|[\w\s]++|."), 0)
     nothing = F.expr("named_struct('at', 0, 'depth', 0, 'start', 0, 'end', 0)")
-    return F.aggregate(tokens, nothing, step, overwritten)
+    return F.aggregate(tokens, nothing, step, found)
 
 
 def shape_of(text: Column) -> Column:

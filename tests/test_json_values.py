@@ -103,6 +103,30 @@ def test_a_member_is_found_by_its_exact_path_and_its_last_value(spark):
     assert found == list(expected.values())
 
 
+@pytest.mark.parametrize("branch", ["[" * 1_200 + "]" * 1_200, "1" * 1_200], ids=["deep", "long"])
+def test_members_beside_a_branch_beyond_the_parser_are_read_and_replaced(spark, branch):
+    expected = {
+        '{"a": {"b": 1}, "x": %s, "\\u0061" : {"b": 2, "b": ["},", 3] }}': '["},",3]',
+        '{"a": {"x": %s, "b": null}}': "null",
+        '{"a": [{"b": 1}], "x": %s}': None,
+        '{"x": {"a": {"b": 1}}, "y": %s}': None,
+        '{"a": {"b": 1}, "x": %s,}': None,
+    }
+    texts, wanted = [each % branch for each in expected], list(expected.values())
+    rows = spark.range(1).select(F.explode(F.lit(texts)).alias("text"))
+    found = json_values.with_members(rows, "text", b="a.b").select(
+        F.to_json("b"), F.to_json(json_values.member_of(F.col("text"), "a.b"))
+    )
+    assert found.collect() == list(zip(wanted, wanted))
+
+    def with_longer_list(text):
+        longer = json_values.appended(json_values.member_of(text, "list"), "z")
+        return json_values.replace_member(text, "list", longer)
+
+    replaced = evaluate(spark, with_longer_list, [f'{{"list":[1], "x": {branch}}}'])
+    assert replaced == [f'{{"list":[1,"z"], "x": {branch}}}']
+
+
 def test_holding_a_string_is_exact_and_direct(spark):
     texts = ['"1"', '["0", "1"]', "1", "[1]", '[["1"]]', '{"1": "1"}', "null", None]
     found = on_parsed(spark, lambda value: json_values.holds(value, "1"), texts)
