@@ -132,6 +132,21 @@ def test_edited_passages_are_found_behind_earlier_fragments(spark, many_partitio
     assert lost_copies(spark, chance, cases) == []
 
 
+def test_seeds_shared_by_chance_travel_without_their_contexts(spark, monkeypatch):
+    chance, shipped, flat_map = random.Random(5), [], edited_repeats.flat_map
+
+    def recorded(*arguments):
+        shipped.append(flat_map(*arguments))
+        return shipped[-1]
+
+    monkeypatch.setattr(edited_repeats, "flat_map", recorded)
+    vocabulary, passage = [f"word{number}" for number in range(30)], words(chance, 60)
+    texts = [chance.choices(vocabulary, k=300) for _ in range(200)]
+    copy = edited_copy(passage, range(4, 56, 5))
+    assert lost_copies(spark, chance, [[*texts, passage, copy]]) == []
+    assert 0 < shipped[0].count() < 200
+
+
 def test_exact_and_fuzzy_passages_are_cut_and_all_else_stays(spark):
     chance = random.Random(2)
     passage = words(chance, 120)
