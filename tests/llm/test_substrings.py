@@ -2,12 +2,14 @@
 
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from cartwright.llm import edited_repeats
+from cartwright.llm import context_pairs, edited_repeats
 from cartwright.llm.chaining import align_chain, chain_scores, collinear_chains, edit_distance
 from cartwright.llm.substrings import PassageTerms, cut_repeated_passages, find_repeated_passages
 from cartwright.llm.support import frames
@@ -147,6 +149,48 @@ def test_seeds_shared_by_chance_travel_without_their_contexts(spark, monkeypatch
     assert 0 < shipped[0].count() < 200
 
 
+def words_cut_around(texts, word):
+    """The words of the passages through the seed that consists of that word alone."""
+    terms, rows = PassageTerms(), []
+    for doc_id, text in enumerate(texts):
+        held = (at for at in range(len(text)) if text[at : at + 4] == [word] * 4)
+        places = [bound for at in held for bound in (at, at + 1)]
+        rows += edited_repeats._contexts(terms, 1, doc_id, " ".join(text), None, places)
+    names = ["bucket", "seed", "doc_id", "word", "codes", "uncut"]
+    found = edited_repeats._align_bucket(terms, pa.table(list(map(list, zip(*rows))), names))
+    return {(doc_id, at) for doc_id, first, end in zip(*found[:3]) for at in range(first, end)}
+
+
+def test_holders_of_one_repeated_word_are_not_all_aligned(monkeypatch):
+    aligned, best_passages = [], edited_repeats._best_passages
+
+    def counted(terms, targets, sources):
+        aligned.append(len(targets))
+        return best_passages(terms, targets, sources)
+
+    monkeypatch.setattr(edited_repeats, "_best_passages", counted)
+    # Stuttering texts, made up for the test.
+    texts = [[f"a{number}"] * 35 + ["la"] * 35 + [f"b{number}"] * 35 for number in range(60)]
+    assert words_cut_around(texts, "la") == set()
+    assert sum(aligned) < 100 * len(texts)
+
+
+@pytest.mark.parametrize("first_wave", [1, 256])
+def test_the_chosen_pairs_cut_what_all_pairs_would(monkeypatch, first_wave):
+    def all_pairs(terms, seeds, doc_ids, codes, uncut):
+        before = codes[:, terms.context_words - 1]
+        yield np.nonzero((doc_ids[:, None] > doc_ids) & (before[:, None] != before))
+
+    # Stuttering texts, made up for the test.
+    chance, vocabulary = random.Random(6), ["la", "la", "la", *"abcdefg"]
+    runs = [chance.choices(vocabulary, k=8) for _ in range(24)]
+    texts = [[word for word in each for _ in range(chance.randint(1, 28))] for each in runs]
+    monkeypatch.setattr(context_pairs, "FIRST_WAVE", first_wave)
+    found = words_cut_around(texts, "la")
+    monkeypatch.setattr(edited_repeats, "candidate_pairs", all_pairs)
+    assert found and found == words_cut_around(texts, "la")
+
+
 def test_exact_and_fuzzy_passages_are_cut_and_all_else_stays(spark):
     chance = random.Random(2)
     passage = words(chance, 120)
