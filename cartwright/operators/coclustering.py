@@ -8,6 +8,7 @@ two items are ever compared, so the work stays linear however popular an item is
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cartwright.operators.frames import never_broadcast
 from cartwright.operators.ordered import first_rows
 from cartwright.sources.scratch import materialize
 
@@ -21,9 +22,10 @@ def buyer_groups(purchases: DataFrame, groups: int, passes: int) -> DataFrame:
     buyer, item = purchases.columns
     popularity = purchases.groupBy(item).agg(F.count("*").alias("links"))
     seeds = first_rows(popularity, [F.desc("links"), item], groups)
-    labels = materialize(seeds.withColumnRenamed("pos", "group"))
-    for known, unknown in ([(item, buyer), (buyer, item)] * passes)[:-1]:
-        labels = _passed_on(labels, purchases, known, unknown)
+    seeds = materialize(seeds.withColumnRenamed("pos", "group"))
+    labels = _passed_on(seeds, purchases, item, buyer) if passes > 0 else seeds
+    for known, unknown in [(buyer, item), (item, buyer)] * (passes - 1):
+        labels = _passed_on(labels, never_broadcast(purchases), known, unknown)
     return labels.drop("links")
 
 

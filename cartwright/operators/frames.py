@@ -27,6 +27,15 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(int(initial or spark.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Mark one side of a join whose sides both grow with the data, so that it shuffles them.
+
+    Spark judges a side by its files. Columns of ids compress so well that millions of rows would
+    pass for a small table, and be gathered on the driver.
+    """
+    return rows.hint("merge")
+
+
 def single_row(spark: SparkSession, **values: object) -> DataFrame:
     """One row of a job's own values. As literals they need no Python worker to be read."""
     literals = (F.lit(value).alias(name) for name, value in values.items())

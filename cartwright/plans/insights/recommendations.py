@@ -13,7 +13,7 @@ from cartwright.functions.times import moment
 from cartwright.model.shop import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS
 from cartwright.model.table import Table, fields
 from cartwright.operators.coclustering import buyer_groups
-from cartwright.operators.frames import spread
+from cartwright.operators.frames import never_broadcast, spread
 from cartwright.operators.integrity import having_parent
 from cartwright.operators.ordered import first_rows_per_key
 from cartwright.operators.running import sum_before, with_running
@@ -57,17 +57,19 @@ def recommend_products(
     is_learned = F.col("first_bought_at") < moment(learn_before, "timestamp_ntz")
     owned = purchases.where(is_learned).select(*_PAIR)
 
+    groups = buyer_groups(owned, taste_groups, GROUPING_PASSES)
     customers = materialize(
         owned.groupBy("customer_id")
         .agg((F.count("*") + count).alias("ranks_needed"))
-        .join(buyer_groups(owned, taste_groups, GROUPING_PASSES), "customer_id", "left")
+        .join(never_broadcast(groups), "customer_id", "left")
     )
     offers = _offers(customers, materialize(_rankings(owned, customers)))
-    new_to_them = offers.join(owned, _PAIR, "left_anti")
+    new_to_them = offers.join(never_broadcast(owned), _PAIR, "left_anti")
     best = first_rows_per_key(new_to_them, ["customer_id"], [F.desc("score"), "product_id"], count)
 
     suggestions = warehouse.store(RECOMMENDATIONS, best)
-    hit_rate = _hit_rate(suggestions, purchases.where(~is_learned).join(customers, "customer_id"))
+    later = purchases.where(~is_learned).join(never_broadcast(customers), "customer_id")
+    hit_rate = _hit_rate(suggestions, later)
     report_metric(warehouse, "recommend_products", "hit_rate", hit_rate)
     return suggestions
 
@@ -75,10 +77,10 @@ def recommend_products(
 def _first_purchases(shop: Shop) -> DataFrame:
     """When each stored customer first bought each stored product on an order that stands."""
     live = shop.read(ORDERS).where(F.col("status") != "cancelled")
-    orders = having_parent(live, "customer_id", shop.read(CUSTOMERS))
+    orders = having_parent(live, "customer_id", never_broadcast(shop.read(CUSTOMERS)))
     return (
-        having_parent(shop.read(ORDER_ITEMS), "product_id", shop.read(PRODUCTS))
-        .join(orders.withColumnRenamed("id", "order_id"), "order_id")
+        having_parent(shop.read(ORDER_ITEMS), "product_id", never_broadcast(shop.read(PRODUCTS)))
+        .join(never_broadcast(orders.withColumnRenamed("id", "order_id")), "order_id")
         .groupBy(*_PAIR)
         .agg(F.min("created_at").alias("first_bought_at"))
     )
@@ -90,13 +92,13 @@ def _rankings(owned: DataFrame, customers: DataFrame) -> DataFrame:
     ``_EVERYONE`` ranks all products by the score that they have for a group that has not.
     """
     all_customers = customers.agg(F.count("*")).scalar()
-    owned_by_group = owned.join(customers, "customer_id")
+    owned_by_group = owned.join(never_broadcast(customers), "customer_id")
     buyers = materialize(owned_by_group.groupBy("group", "product_id").count())
     prior = PRIOR_CUSTOMERS * F.sum("count") / all_customers
     priors = buyers.groupBy("product_id").agg(prior.alias("score"))
     scores = materialize(
         buyers.dropna()
-        .join(priors, "product_id")
+        .join(never_broadcast(priors), "product_id")
         .select("group", "product_id", (F.col("count") + F.col("score")).alias("score"))
         .unionByName(priors.withColumn("group", F.lit(_EVERYONE)))
     )
@@ -118,7 +120,7 @@ def _offers(customers: DataFrame, rankings: DataFrame) -> DataFrame:
     return (
         spread(askers.withColumn("first_rank", F.explode(blocks)), "customer_id", "first_rank")
         .select("customer_id", "group", F.explode(ranks).alias("rank"))
-        .join(rankings, ["group", "rank"])
+        .join(never_broadcast(rankings), ["group", "rank"])
         .groupBy(*_PAIR)
         .agg(F.max("score").alias("score"))
     )
@@ -126,5 +128,6 @@ def _offers(customers: DataFrame, rankings: DataFrame) -> DataFrame:
 
 def _hit_rate(suggestions: DataFrame, later: DataFrame) -> Measure:
     was_suggested = F.col("pos").isNotNull().cast("int")
-    hits = later.join(suggestions, _PAIR, "left").groupBy("customer_id").agg(F.max(was_suggested))
+    matched = later.join(never_broadcast(suggestions), _PAIR, "left")
+    hits = matched.groupBy("customer_id").agg(F.max(was_suggested))
     return Measure(*hits.toDF("customer_id", "hit").agg(F.avg("hit"), F.count("*")).first())

@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from cartwright.jobs import all_jobs
@@ -119,6 +120,27 @@ def test_few_rows_that_are_about_to_multiply_stay_in_many_tasks(spark):
     assert tasks.count() == int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def test_recommending_broadcasts_no_table_that_grows(spark, tiny_dir, plan_of, monkeypatch):
+    plans = []
+
+    def record(owner, name, rows_of):
+        action = getattr(owner, name)
+
+        def recorded(self, *arguments):
+            plans.append(plan_of(rows_of(self)))
+            return action(self, *arguments)
+
+        monkeypatch.setattr(owner, name, recorded)
+
+    for name in ("parquet", "save"):
+        record(DataFrameWriter, name, lambda writer: writer._df)
+    record(type(spark.range(0)), "first", lambda rows: rows)
+    JOBS["recommend_products"](spark, tiny_dir)
+    keys = re.findall(r"\) BroadcastHashJoin.*\nLeft keys \[\d+\]: \[(.*)\]", "".join(plans))
+    # The products from which the groups grow, and the list of large groups.
+    assert [re.sub(r"#\w+", "", each) for each in keys] in (["product_id"], ["product_id", "group"])
+
+
 def test_a_batch_reads_only_its_own_range_of_a_history(spark, tiny_dir, plan_of):
     history = Shop(spark, tiny_dir).read(ORDERS).where(key_range(spark.range(5, 9), "id"))
     assert "GreaterThanOrEqual(id,5), LessThanOrEqual(id,8)" in plan_of(history)
