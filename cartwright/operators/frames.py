@@ -6,6 +6,9 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+ROWS_PER_TASK = 250_000
+"""So many rows of a few numbers each fit a task's hash tables with room to spare."""
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """The rows of one or more frames with the same columns."""
@@ -17,14 +20,16 @@ def stacked(*frames: DataFrame) -> DataFrame:
     return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), frames)
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Partition rows that are about to multiply.
+def spread(rows: DataFrame, *keys: str, size: int = 0) -> DataFrame:
+    """Partition rows that are about to multiply, or to take much more room than in the shuffle.
 
-    The number of partitions is stated, or Spark would merge them for being small as they are.
+    The number of partitions is stated, or Spark would merge them for being small as they are. It
+    grows with ``size``, the number of rows, where that is given.
     """
     spark = rows.sparkSession
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    return rows.repartition(int(initial or spark.conf.get("spark.sql.shuffle.partitions")), *keys)
+    configured = int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(max(configured, size // ROWS_PER_TASK + 1), *keys)
 
 
 def never_broadcast(rows: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from cartwright.model.layouts import EVENTS_BY_TYPE, ORDERS_BY_PAYMENT
 from cartwright.model.ledgers import LEDGERS
 from cartwright.model.shop import ORDER_ITEMS, ORDERS, PRODUCTS
 from cartwright.model.table import Table, fields
+from cartwright.operators.frames import spread
 from cartwright.operators.keys import key_range
 from cartwright.sources.warehouse import Shop
 
@@ -35,6 +36,10 @@ PAID_SALES = Table(
 
 _ID_DIGITS = 20
 
+_SHARES = 1_024
+_IDS_PER_SHARE = 256
+"""An order's lines are first summed in up to so many shares. Neighbouring ids stay together."""
+
 
 def product_columns(shop: Shop, *columns: str) -> DataFrame:
     """Columns of the catalogue, ready to be joined on ``product_id``."""
@@ -49,12 +54,13 @@ def paid_orders(shop: Shop, period: Period | None = None) -> DataFrame:
 
 
 def line_sales(shop: Shop, orders: DataFrame | None = None) -> DataFrame:
-    """Every line, or those of some orders, as a sale in the columns of ``category_sales``."""
+    """Every line, or those of some orders, with its id and the columns of ``category_sales``."""
     lines = shop.read(ORDER_ITEMS)
     if orders is not None:
         lines = lines.join(orders, "order_id", "left_semi")
     lines = lines.join(product_columns(shop, "category"), "product_id", "left")
     return lines.select(
+        F.col("id").alias("line_id"),
         "order_id",
         "category",
         F.lit(1).alias("lines_count"),
@@ -82,17 +88,22 @@ def ranked_product(rank: Column) -> Column:
 def category_sales(shop: Shop) -> DataFrame:
     """Sum lines per order and ``category``, which is null for products that are not stored.
 
-    However many lines an order has, it is a handful of rows from here on.
+    However many lines an order has, it is a handful of rows from here on. There are nearly as many
+    sums as lines, so the lines are counted, and no task gets more than a fixed number of them.
     """
-    sums = (F.sum(name).alias(name) for name in ("lines_count", "units", "revenue", "undiscounted"))
+    size = shop.read(ORDER_ITEMS).count()
+    sums = [F.sum(name).alias(name) for name in ("lines_count", "units", "revenue", "undiscounted")]
+    measures = [*sums, F.max("top_line_total").alias("top_line_total")]
+    share = F.pmod(F.hash(F.expr(f"line_id DIV {_IDS_PER_SHARE}")), F.lit(_SHARES))
+    shares = (
+        spread(line_sales(shop).withColumn("share", share), "order_id", "share", size=size)
+        .groupBy("order_id", "share", "category")
+        .agg(*measures, F.max(top_line_rank()).alias("rank"))
+    )
     return (
-        line_sales(shop)
+        spread(shares, "order_id", size=size)
         .groupBy("order_id", "category")
-        .agg(
-            *sums,
-            F.max("top_line_total").alias("top_line_total"),
-            ranked_product(F.max(top_line_rank())).alias("top_product_id"),
-        )
+        .agg(*measures, ranked_product(F.max("rank")).alias("top_product_id"))
     )
 
 
@@ -107,7 +118,7 @@ def period_sales(shop: Shop, period: Period) -> DataFrame:
     """The sales of the orders paid in the period, from the cheapest table for it."""
     if shop.is_current(PAID_SALES):
         return _paid_within(shop.read(PAID_SALES), period).drop("paid_at", "customer_id")
-    return line_sales(shop, paid_orders(shop, period))
+    return line_sales(shop, paid_orders(shop, period)).drop("line_id")
 
 
 def history_near(shop: Shop, history: Table, key: str, batch: DataFrame) -> DataFrame:

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from cartwright.jobs import all_jobs
 from cartwright.model import layouts
-from cartwright.model.shop import ORDERS
+from cartwright.model.shop import ORDER_ITEMS, ORDERS
+from cartwright.operators import frames
 from cartwright.operators.frames import spread
 from cartwright.operators.keys import key_range
 from cartwright.plans.reports.revenue import REPORT_PERIOD, ReportTerms, order_measures
@@ -141,6 +142,18 @@ def test_recommending_broadcasts_no_table_that_grows(spark, tiny_dir, plan_of, m
     assert [re.sub(r"#\w+", "", each) for each in keys] in (["product_id"], ["product_id", "group"])
 
 
+def stated_tasks(plan):
+    """The partitions of each shuffle by order that Spark may not merge."""
+    return list(map(int, re.findall(r"\(order_id#.*, (\d+)\), REPARTITION_BY_NUM", plan)))
+
+
+def test_sales_are_summed_in_more_tasks_as_lines_grow(spark, tiny_dir, plan_of, monkeypatch):
+    shop = Shop(spark, tiny_dir)
+    monkeypatch.setattr(frames, "ROWS_PER_TASK", 50)
+    tasks = shop.read(ORDER_ITEMS).count() // 50 + 1
+    assert stated_tasks(plan_of(paid_sales(shop))) == [tasks, tasks]
+
+
 def test_a_batch_reads_only_its_own_range_of_a_history(spark, tiny_dir, plan_of):
     history = Shop(spark, tiny_dir).read(ORDERS).where(key_range(spark.range(5, 9), "id"))
     assert "GreaterThanOrEqual(id,5), LessThanOrEqual(id,8)" in plan_of(history)
