@@ -154,6 +154,12 @@ def test_sales_are_summed_in_more_tasks_as_lines_grow(spark, tiny_dir, plan_of,
     assert stated_tasks(plan_of(paid_sales(shop))) == [tasks, tasks]
 
 
+def test_monthly_revenue_sums_orders_within_the_counted_tasks(spark, tiny_dir, plan_of):
+    plan = plan_of(JOBS["category_revenue_by_month"](spark, tiny_dir))
+    assert len(stated_tasks(plan)) == 2
+    assert not re.search(r"hashpartitioning\(month_start#.*order_id#", plan)
+
+
 def test_a_batch_reads_only_its_own_range_of_a_history(spark, tiny_dir, plan_of):
     history = Shop(spark, tiny_dir).read(ORDERS).where(key_range(spark.range(5, 9), "id"))
     assert "GreaterThanOrEqual(id,5), LessThanOrEqual(id,8)" in plan_of(history)
