@@ -118,31 +118,40 @@ def may_hold(text: Column, string: str) -> Column:
 
 
 def with_members(rows: DataFrame, column: str, **paths: str) -> DataFrame:
-    """Add the values at dotted paths of a JSON column, parsing each document once."""
-    parsed = rows.withColumn("_document", once(F.try_parse_json(column)))
-    text, document = F.col(column), F.col("_document")
-    refused = F.when(document.isNull() & _is_long(text) & _follows_grammar(text), text)
+    """Add the values at dotted paths of a JSON column, parsing each document once.
+
+    Of a well-formed document that the parser refuses whole, just those values are parsed.
+    """
+    text = F.col(column)
+
+    def parse_next(parsed: Column, names: Column) -> Column:
+        is_refused = F.get(parsed, 0).isNull() & _is_long(text) & _follows_grammar(text)
+        value = F.when((F.size(names) == 0) | is_refused, _cut_member(text, names))
+        return F.concat(parsed, F.array(value))
+
+    whole_then_parts = F.array(F.array(), *(F.lit(path.split(".")) for path in paths.values()))
+    values = F.aggregate(whole_then_parts, F.array().cast("array<variant>"), parse_next)
     found = {
-        name: F.coalesce(member(document, path), _cut_member(F.col("_refused"), path))
-        for name, path in paths.items()
+        name: F.coalesce(member(F.col("_values")[0], path), F.col("_values")[number])
+        for number, (name, path) in enumerate(paths.items(), start=1)
     }
-    return parsed.withColumn("_refused", refused).withColumns(found).drop("_document", "_refused")
+    return rows.withColumn("_values", once(values)).withColumns(found).drop("_values")
 
 
 def member_of(text: Column, path: str) -> Column:
     """The value at one dotted path of a document."""
-    document = F.try_parse_json(text)
+    document, names = F.try_parse_json(text), F.lit(path.split("."))
     is_refused = _is_long(text) & document.isNull() & _follows_grammar(text)
-    return F.when(is_refused, _cut_member(text, path)).otherwise(member(document, path))
+    return F.when(is_refused, _cut_member(text, names)).otherwise(member(document, path))
 
 
-def _cut_member(text: Column, path: str) -> Column:
-    """Parse only the value at a dotted path, for well-formed text that the parser refuses whole."""
+def _cut_member(text: Column, names: Column) -> Column:
+    """Parse only the value that the names lead to; without any, the whole text."""
 
     def descend(outer: Column, name: Column) -> Column:
         return _at_member(outer, name, lambda at, length: F.when(at > 1, outer.substr(at, length)))
 
-    return F.try_parse_json(F.aggregate(F.lit(path.split(".")), text, descend))
+    return F.try_parse_json(F.aggregate(names, text, descend))
 
 
 def elements_of(text: Column) -> Column:
@@ -244,7 +253,7 @@ def _at_member(text: Column, name: str | Column, use: Callable[[Column, Column],
 
     def step(seen: Column, token: Column) -> Column:
         at, is_top = seen.at + F.length(token), seen.depth == 1
-        spelled = F.try_parse_json(F.rtrim(token, F.lit(":"))).cast("string")
+        spelled = F.get_json_object(F.rtrim(token, F.lit(":")), "$")
         opens = is_top & token.endswith(":") & (spelled == name)
         closes = is_top & token.isin(",", "}") & (seen.end < seen.start)
         descent = token.isin("[", "{").cast("int") - token.isin("]", "}").cast("int")
