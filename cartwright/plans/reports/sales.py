@@ -7,8 +7,9 @@ from cartwright.functions.json_values import elements, member_of, strings_in
 from cartwright.functions.money import total
 from cartwright.functions.times import utc_date, utc_month
 from cartwright.model.shop import CUSTOMERS, ORDERS
+from cartwright.operators.frames import spread
 from cartwright.operators.ordered import first_rows_per_key
-from cartwright.plans.selections import paid_sales, product_columns
+from cartwright.plans.selections import most_paid_sales, paid_sales, product_columns, share_of
 from cartwright.sources.warehouse import Shop
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
@@ -44,19 +45,30 @@ def category_revenue_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Lines of products that are not stored count under ``unknown``.
     """
+    shop = Shop(spark, data_dir)
+    size, buyer = most_paid_sales(shop), ["month_start", "category", "customer_id"]
+    sums = [F.sum(name).alias(name) for name in ("units", "revenue", "undiscounted")]
+    orders_count = F.sum("orders_count").alias("orders_count")
     # Sales are summed per order first. Two distinct counts at once would triple the rows.
     own_and_all = F.array(F.coalesce("category", F.lit("unknown")), F.lit("all"))
     per_order = (
-        paid_sales(Shop(spark, data_dir))
+        paid_sales(shop)
         .where(F.isnotnull("paid_at"))
         .withColumn("month_start", utc_month(F.col("paid_at")))
         .withColumn("category", F.explode(own_and_all))
-        .groupBy("month_start", "category", "customer_id", "order_id")
-        .agg(*(F.sum(name).alias(name) for name in ("units", "revenue", "undiscounted")))
+        .groupBy(*buyer, "order_id")
+        .agg(*sums)
     )
-    return per_order.groupBy("month_start", "category").agg(
-        F.count("*").alias("orders_count"),
-        F.count_distinct("customer_id").alias("buyers_count"),
+    # Buyers grow with the shop, so their tasks are counted too. A frequent one is summed in shares.
+    shares = (
+        spread(per_order.withColumn("share", share_of("order_id")), *buyer, "share", size=size)
+        .groupBy(*buyer, "share")
+        .agg(*sums, F.count("*").alias("orders_count"))
+    )
+    per_buyer = spread(shares, *buyer, size=size).groupBy(*buyer).agg(*sums, orders_count)
+    return per_buyer.groupBy("month_start", "category").agg(
+        F.coalesce(F.sum("orders_count"), F.lit(0)).alias("orders_count"),
+        F.count("customer_id").alias("buyers_count"),
         F.sum("units").alias("units"),
         total("revenue").alias("revenue"),
         total(F.col("undiscounted") - F.col("revenue")).alias("discount_amount"),

@@ -55,10 +55,13 @@ def paid_orders(shop: Shop, period: Period | None = None) -> DataFrame:
 
 def line_sales(shop: Shop, orders: DataFrame | None = None) -> DataFrame:
     """Every line, or those of some orders, with its id and the columns of ``category_sales``."""
-    lines = shop.read(ORDER_ITEMS)
-    if orders is not None:
+    lines, categories = shop.read(ORDER_ITEMS), product_columns(shop, "category")
+    if orders is None:
+        # A task holds only its share of the catalogue, and the lines stream past it unsorted.
+        categories = categories.hint("shuffle_hash")
+    else:
         lines = lines.join(orders, "order_id", "left_semi")
-    lines = lines.join(product_columns(shop, "category"), "product_id", "left")
+    lines = lines.join(categories, "product_id", "left")
     return lines.select(
         F.col("id").alias("line_id"),
         "order_id",
@@ -85,6 +88,11 @@ def ranked_product(rank: Column) -> Column:
     return (F.round(rank, -_ID_DIGITS) - rank).cast("bigint")
 
 
+def share_of(id_column: str) -> Column:
+    """One of a fixed number of shares, over which the rows of a very frequent key can spread."""
+    return F.pmod(F.hash(F.expr(f"{id_column} DIV {_IDS_PER_SHARE}")), F.lit(_SHARES))
+
+
 def category_sales(shop: Shop) -> DataFrame:
     """Sum lines per order and ``category``, which is null for products that are not stored.
 
@@ -94,7 +102,7 @@ def category_sales(shop: Shop) -> DataFrame:
     size = shop.read(ORDER_ITEMS).count()
     sums = [F.sum(name).alias(name) for name in ("lines_count", "units", "revenue", "undiscounted")]
     measures = [*sums, F.max("top_line_total").alias("top_line_total")]
-    share = F.pmod(F.hash(F.expr(f"line_id DIV {_IDS_PER_SHARE}")), F.lit(_SHARES))
+    share = share_of("line_id")
     shares = (
         spread(line_sales(shop).withColumn("share", share), "order_id", "share", size=size)
         .groupBy("order_id", "share", "category")
@@ -111,7 +119,14 @@ def paid_sales(shop: Shop) -> DataFrame:
     """The rows of ``PAID_SALES``: as written if that table is up to date, and else computed."""
     if shop.is_current(PAID_SALES):
         return shop.read(PAID_SALES)
-    return PAID_SALES.conform(category_sales(shop).join(paid_orders(shop), "order_id"))
+    # The sums are in counted tasks, so they fit a hash table, and neither side has to be sorted.
+    sales = category_sales(shop).hint("shuffle_hash")
+    return PAID_SALES.conform(sales.join(paid_orders(shop), "order_id"))
+
+
+def most_paid_sales(shop: Shop) -> int:
+    """An upper bound on the rows of ``paid_sales``, found without computing them."""
+    return shop.read(PAID_SALES if shop.is_current(PAID_SALES) else ORDER_ITEMS).count()
 
 
 def period_sales(shop: Shop, period: Period) -> DataFrame:

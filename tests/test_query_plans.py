@@ -160,6 +160,20 @@ def test_monthly_revenue_sums_orders_within_the_counted_tasks(spark, tiny_dir, p
     assert not re.search(r"hashpartitioning\(month_start#.*order_id#", plan)
 
 
+def test_monthly_revenue_sorts_nothing_and_counts_buyers_in_more_tasks_as_lines_grow(
+    spark, shop, plan_of, many_partitions, monkeypatch
+):
+    monkeypatch.setattr(frames, "ROWS_PER_TASK", 2)
+    for key in range(1, 41):
+        shop.order(key * 1_000, key % 3, payment_status="paid")
+        shop.line(key * 1_000, 1)
+    report = JOBS["category_revenue_by_month"](spark, shop.write())
+    plan = plan_of(report)
+    by_buyer = re.findall(r"hashpartitioning\(.*customer_id#.*, (\d+)\), (\w+)", plan)
+    assert by_buyer == [("21", "REPARTITION_BY_NUM")] * 2 and "Sort" not in plan
+    assert report.select("orders_count", "buyers_count").collect() == [(40, 3)] * 2
+
+
 def test_a_batch_reads_only_its_own_range_of_a_history(spark, tiny_dir, plan_of):
     history = Shop(spark, tiny_dir).read(ORDERS).where(key_range(spark.range(5, 9), "id"))
     assert "GreaterThanOrEqual(id,5), LessThanOrEqual(id,8)" in plan_of(history)
