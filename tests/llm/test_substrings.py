@@ -1,6 +1,7 @@
 """Repeated passages, held to quadratic chaining, full edit tables and all word windows."""
 
 import random
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -11,8 +12,10 @@ from pyspark.sql import functions as F
 
 from cartwright.llm import context_pairs, edited_repeats
 from cartwright.llm.chaining import align_chain, chain_scores, collinear_chains, edit_distance
+from cartwright.llm.passages import word_hashes
 from cartwright.llm.substrings import PassageTerms, cut_repeated_passages, find_repeated_passages
 from cartwright.llm.support import frames
+from cartwright.llm.support.word_hashing import hashed_rows
 from tests.llm.corpora import ODD_TEXTS, documents, prose, words
 
 ANCHORS = st.dictionaries(st.integers(0, 90), st.integers(0, 90)).map(lambda x: sorted(x.items()))
@@ -175,6 +178,31 @@ def test_holders_of_one_repeated_word_are_not_all_aligned(monkeypatch):
     assert sum(aligned) < 100 * len(texts)
 
 
+def test_a_word_said_over_and_over_takes_no_context_each_time():
+    # Stuttering texts, made up for the test. Earlier passes have cut all but the first.
+    terms, rows, repeats = PassageTerms(), [], 2_000
+    for doc_id in range(50):
+        known = [{"first_word": 1, "end_word": repeats + 1}] if doc_id else None
+        text = f"start{doc_id} {'la ' * repeats} end{doc_id}"
+        rows += edited_repeats._contexts(terms, 1, doc_id, text, known, [1, repeats - 2])
+    names = ["bucket", "seed", "doc_id", "word", "codes", "uncut"]
+    bucket = pa.table(list(map(list, zip(*rows))), names)
+    tracemalloc.start()
+    found = edited_repeats._align_bucket(terms, bucket)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found == [[]] * 5
+    assert bucket.nbytes < 2 * 2**20 and peak < 30 * 2**20
+
+
+@given(st.lists(st.text() | st.text("ab \t\n\x0b\x0c\r\x08\x0e\x1c\x85é")))
+def test_a_batch_hashes_words_as_single_texts_do(texts):
+    texts = ["left out", *texts, " ".join("abcdefghijklmnopqrstu"[:end] for end in range(21))]
+    batch = pa.record_batch({"text": texts}).slice(1)
+    expected = [word_hashes(text).tolist() for text in texts[1:]]
+    assert [hashes.tolist() for (hashes,) in hashed_rows(batch)] == expected
+
+
 @pytest.mark.parametrize("first_wave", [1, 256])
 def test_the_chosen_pairs_cut_what_all_pairs_would(monkeypatch, first_wave):
     def all_pairs(terms, seeds, doc_ids, codes, uncut):
