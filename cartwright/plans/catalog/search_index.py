@@ -3,10 +3,11 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwright.functions.text import fold
+from cartwright.functions.text import MIN_TERM_LENGTH, fold
 from cartwright.model.raw import PRODUCT_INTAKE
 from cartwright.model.shop import PRODUCTS
 from cartwright.model.table import Table, fields
+from cartwright.operators.frames import spread
 from cartwright.operators.integrity import having_parent
 from cartwright.operators.relevance import document_frequencies, term_frequencies, term_occurrences
 from cartwright.sources.changes import Change, Planned, merge, replace
@@ -40,7 +41,10 @@ def product_terms(products: DataFrame) -> DataFrame:
 def product_postings(products: DataFrame) -> DataFrame:
     """The index entries of the given products."""
     # Shuffling the texts by product is much cheaper than shuffling their words to count them.
-    return term_frequencies(product_terms(products.repartition("id")))
+    # A text becomes many rows, so the tasks follow the most words that the texts can hold.
+    (size,) = products.agg(F.zeroifnull(F.sum(F.octet_length(searchable_text())))).first()
+    most_words = size // (MIN_TERM_LENGTH + 1)
+    return term_frequencies(product_terms(spread(products, "id", size=most_words)))
 
 
 def plan_index(shop: Shop) -> Planned:

@@ -1,7 +1,5 @@
 """Rows, nulls and distinct values of the columns that the shop looks rows up by."""
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -57,7 +55,7 @@ def profile_tables(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 def profile_tables_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """The statistics with estimated distinct counts: one scan per table, and only sketches move."""
-    return _statistics(Shop(spark, data_dir), "distinct_estimate", _estimate_distinct)
+    return _estimated_statistics(Shop(spark, data_dir))
 
 
 def profile_lookup_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,8 +69,28 @@ def profile_lookup_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def exact_statistics(shop: Shop) -> DataFrame:
-    """The rows of the statistics table."""
-    return _statistics(shop, "distinct_count", F.count_distinct)
+    """The rows of the statistics table.
+
+    Each column is read and counted alone. Several distinct counts in one aggregate would copy
+    every row once per count, each time with all the columns as its key.
+    """
+    return union_all(
+        _column_counts(shop, table, name) for table, names in KEY_COLUMNS.items() for name in names
+    )
+
+
+def _column_counts(shop: Shop, table: Table, name: str) -> DataFrame:
+    values = shop.read(table).select(table.compared(name).alias("value"), F.lit(1).alias("count"))
+    # Ids are unique, so counting them spares the largest shuffles.
+    if table.key != (name,):
+        values = values.groupBy("value").count()
+    return values.agg(
+        F.lit(table.name).alias("table_name"),
+        F.lit(name).alias("column_name"),
+        F.zeroifnull(F.sum("count")).alias("row_count"),
+        F.zeroifnull(F.sum(F.when(F.isnull("value"), F.col("count")))).alias("null_count"),
+        F.count("value").alias("distinct_count"),
+    )
 
 
 def _key_sizes(shop: Shop, table: Table, keys: list[tuple[str, ...]]) -> DataFrame:
@@ -99,16 +117,16 @@ def _estimate_distinct(value: Column) -> Column:
     return F.hll_sketch_estimate(sketch)
 
 
-def _statistics(shop: Shop, distinct_name: str, distinct: Callable[[Column], Column]) -> DataFrame:
+def _estimated_statistics(shop: Shop) -> DataFrame:
     def measures(table: Table, name: str) -> Column:
-        # Ids are unique, so counting them spares the largest shuffles.
-        values = F.count(name) if table.key == (name,) else distinct(table.compared(name))
+        # Ids are unique, so they need no sketch.
+        values = F.count(name) if table.key == (name,) else _estimate_distinct(table.compared(name))
         return F.struct(
             F.lit(table.name).alias("table_name"),
             F.lit(name).alias("column_name"),
             F.count("*").alias("row_count"),
             F.count_if(F.isnull(name)).alias("null_count"),
-            values.alias(distinct_name),
+            values.alias("distinct_estimate"),
         )
 
     profiles = union_all(

@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 
 from cartwright.jobs import all_jobs
 from cartwright.model import layouts
-from cartwright.model.shop import ORDER_ITEMS, ORDERS
+from cartwright.model.shop import ORDER_ITEMS, ORDERS, PRODUCTS
 from cartwright.operators import frames
 from cartwright.operators.frames import spread
 from cartwright.operators.keys import key_range
+from cartwright.plans.catalog.search_index import product_postings
+from cartwright.plans.quality.statistics import exact_statistics
 from cartwright.plans.reports.revenue import REPORT_PERIOD, ReportTerms, order_measures
 from cartwright.plans.selections import events_of, paid_orders, paid_sales, period_sales
 from cartwright.sources.warehouse import Shop
@@ -174,6 +176,22 @@ def test_monthly_revenue_sorts_nothing_and_counts_buyers_in_more_tasks_as_lines_
     assert report.select("orders_count", "buyers_count").collect() == [(40, 3)] * 2
 
 
+def test_exact_statistics_copy_no_row_per_column(spark, shop, plan_of):
+    for key in range(1, 7):
+        shop.order(key, key % 2)
+    statistics = exact_statistics(Shop(spark, shop.write()))
+    assert "Expand" not in plan_of(statistics)
+    assert ("shop_orders", "customer_id", 6, 0, 2) in statistics.collect()
+
+
+def test_terms_are_counted_in_more_tasks_as_texts_grow(spark, shop, plan_of, monkeypatch):
+    monkeypatch.setattr(frames, "ROWS_PER_TASK", 10)
+    shop.product(1, description="oak " * 300)
+    plan = plan_of(product_postings(Shop(spark, shop.write()).read(PRODUCTS)))
+    (tasks,) = re.findall(r"(\d+)\), REPARTITION_BY_NUM", plan)
+    assert int(tasks) > 30
+
+
 def test_a_batch_reads_only_its_own_range_of_a_history(spark, tiny_dir, plan_of):
     history = Shop(spark, tiny_dir).read(ORDERS).where(key_range(spark.range(5, 9), "id"))
     assert "GreaterThanOrEqual(id,5), LessThanOrEqual(id,8)" in plan_of(history)
