@@ -2,6 +2,7 @@
 
 import random
 import tracemalloc
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +11,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from cartwright.llm import context_pairs, edited_repeats
+from cartwright.llm import chaining, context_pairs, dense_seeds, edited_repeats, excerpts
 from cartwright.llm.chaining import align_chain, chain_scores, collinear_chains, edit_distance
 from cartwright.llm.passages import word_hashes
 from cartwright.llm.substrings import PassageTerms, cut_repeated_passages, find_repeated_passages
@@ -219,6 +220,119 @@ def test_the_chosen_pairs_cut_what_all_pairs_would(monkeypatch, first_wave):
     assert found and found == words_cut_around(texts, "la")
 
 
+def test_near_copies_are_aligned_in_small_buckets(spark, monkeypatch):
+    chance, shipped, flat_map = random.Random(7), [], edited_repeats.flat_map
+
+    def recorded(*arguments):
+        shipped.append(flat_map(*arguments))
+        return shipped[-1]
+
+    monkeypatch.setattr(edited_repeats, "flat_map", recorded)
+    passage = words(chance, 100)
+    copies = [edited_copy(passage, [chance.randrange(5, 95)]) for _ in range(700)]
+    assert lost_copies(spark, chance, [[passage, copies[0]], *([copy] for copy in copies)]) == []
+    places = [row[1] for row in shipped[0].groupBy("bucket").agg(F.sum(F.size("word"))).collect()]
+    assert sum(places) > 60_000 and max(places) < 30_000
+
+
+def test_a_frequent_seed_takes_little_more_memory_than_its_excerpts():
+    chance, terms, rows = np.random.default_rng(8), PassageTerms(), []
+    for doc_id in range(30_000):
+        text = chance.integers(2**63, size=130, dtype=np.uint64)
+        text[60:70] = range(10)
+        rows += edited_repeats._contexts(terms, 1, doc_id, text, None, [60, 61])
+    names = ["bucket", "seed", "doc_id", "word", "codes", "uncut"]
+    bucket = pa.table(list(map(list, zip(*rows))), names)
+    tracemalloc.start()
+    found = edited_repeats._align_bucket(terms, bucket)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found == [[]] * 5 and peak < 3.5 * bucket.nbytes
+
+
+def test_passages_and_sources_do_not_depend_on_the_size_of_steps(monkeypatch):
+    # Stuttering texts, made up for the test.
+    chance, terms, rows = random.Random(9), PassageTerms(), []
+    for doc_id in range(40):
+        runs = chance.choices("aabcde", k=8)
+        text = [word for word in runs for _ in range(chance.randint(1, 28))]
+        rows += edited_repeats._contexts(terms, 1, doc_id, " ".join(text), None, [0, len(text) - 3])
+    names = ["bucket", "seed", "doc_id", "word", "codes", "uncut"]
+    bucket = pa.table(list(map(list, zip(*rows))), names)
+    expected = sorted(zip(*edited_repeats._align_bucket(terms, bucket)))
+    monkeypatch.setattr(context_pairs, "STEP_PAIRS", 500)
+    monkeypatch.setattr(edited_repeats, "SCREENED_BYTES", 20_000)
+    monkeypatch.setattr(edited_repeats, "GROUP_ROWS", 100)
+    monkeypatch.setattr(excerpts, "MATCHED_RUNS", 100)
+    assert expected and sorted(zip(*edited_repeats._align_bucket(terms, bucket))) == expected
+
+
+def test_an_extension_gives_up_early_only_where_nothing_is_to_gain(monkeypatch):
+    chance, pairs = random.Random(10), []
+    for _ in range(3_000):
+        text = chance.choices(range(chance.choice([3, 50])), k=30)
+        places, kinds = chance.sample(range(30), 9), chance.sample("ssid", 3)
+        pairs.append((text, edited_copy(text, places, kinds)))
+    found = [chaining._extension(*pair) for pair in pairs]
+    monkeypatch.setattr(chaining, "_may_resume", lambda *_: True)
+    assert found == [chaining._extension(*pair) for pair in pairs]
+
+
+def test_the_best_passage_is_the_best_of_all_pairs_of_ends():
+    chance, terms = np.random.default_rng(11), PassageTerms()
+    targets = chance.integers(1, 2**31, (2_000, 120), np.uint32)
+    sources = targets + (chance.random(targets.shape) < chance.random((2_000, 4)).repeat(30, 1) / 2)
+    before = edited_repeats._firm_edits(targets.T[:60][::-1], sources.T[:60][::-1], 10)
+    after = edited_repeats._firm_edits(targets.T[60:], sources.T[60:], 10)
+    allowed = np.array([[length // 5 if length >= 50 else -1] for length in range(121)])
+    back, ahead = edited_repeats._best_ends(before, after, allowed)
+    firsts, ends, _ = edited_repeats._best_passages(terms, targets, sources)
+    assert 0 < np.count_nonzero(back + ahead) < len(targets)
+    assert (firsts.tolist(), ends.tolist()) == ((60 - back).tolist(), (60 + ahead).tolist())
+
+
+@pytest.mark.parametrize("is_screened", [False, True])
+def test_seeds_of_many_texts_arrive_as_each_text_alone_has_them(monkeypatch, is_screened):
+    monkeypatch.setattr(dense_seeds, "PACKED_SEEDS", 1)
+    chance, terms, rows, expected = random.Random(12), PassageTerms(), [], []
+    reach = 60 if is_screened else 120
+    for doc_id in [0, -(2**63), 2**63 - 1, *range(250, 290)]:
+        size = chance.choice([0, 3, 4, 9, 70, 600])
+        cuts = sorted({0, size, *chance.choices(range(size + 1), k=3)})
+        known = [bounds for bounds in zip(cuts, cuts[1:]) if chance.random() < 0.7]
+        uncut = set(range(size)).difference(*(range(*bounds) for bounds in known))
+        clues = sorted(chance.sample(range(size - 3), min(len(range(size - 3)), 12)))
+        for word in range(size - 3):
+            near = range(word - reach, word + reach)
+            if not is_screened or sum(at in near for at in clues) >= dense_seeds.least_clues(terms):
+                expected.append((doc_id, word, not uncut.isdisjoint(near)))
+        passages = [{"first_word": first, "end_word": end} for first, end in known] or None
+        places = [bound for at in clues for bound in (at, at + 1)]
+        rows.append((doc_id, prose(chance, size), passages, places))
+    batch = pa.record_batch(list(map(list, zip(*rows))), ["doc_id", "text", "passages", "places"])
+    seeded = partial(dense_seeds.suspect_seeds if is_screened else dense_seeds.tailed_seeds, terms)
+
+    def arrived(batches):
+        packed = dense_seeds.packed_seeds(seeded, 3, batches)
+        table = pa.concat_tables(pa.table(each, ["bucket", "widths", "planes"]) for each in packed)
+        return sorted(zip(*(column.tolist() for column in dense_seeds.unpacked_seeds(table))))
+
+    together = arrived([batch])
+    assert together == arrived(batch.slice(row, 1) for row in range(len(batch)))
+    assert sorted(seed[1:] for seed in together) == sorted(expected)
+
+
+def test_shuffles_are_short_lived_only_within_the_block(spark):
+    setting = frames.SHUFFLE_CLEANUP_SETTING
+    spark.conf.set(setting, "false")
+    with frames.short_lived_shuffles(spark):
+        assert spark.conf.get(setting) == "false"
+    spark.conf.unset(setting)
+    with frames.short_lived_shuffles(spark):
+        assert spark.conf.get(setting) == "true"
+    assert spark.conf.get(setting, None) is None
+
+
 def test_exact_and_fuzzy_passages_are_cut_and_all_else_stays(spark):
     chance = random.Random(2)
     passage = words(chance, 120)
